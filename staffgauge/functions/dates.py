@@ -1,10 +1,9 @@
-"""Dates from cell text and sheet names. Nothing here depends on the session's time zone."""
+"""Dates from cell text. Nothing here depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staffgauge.functions.text import SPACE
-from staffgauge.rules import DEFAULT_RULES, Rules
 
 # The years 1678 to 2261. Placeholders such as 31/12/9999 fall outside and so read as "no date".
 _YEAR = r"(2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])"
@@ -43,11 +42,3 @@ def inclusive_days(first: Column | str, last: Column | str) -> Column:
 def utc_day(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
-
-
-def sheet_month(sheet: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
-    """The first day of the month that a name such as ``Enero_26`` or ``ENERO_26_V2`` gives, else null."""
-    name, pattern = F.upper(sheet), r"\A([^_]*)_(\d\d)(?:_|\z)"
-    month = F.array_position(F.lit(list(rules.month_names)), F.regexp_extract(name, pattern, 1)).cast("int")
-    year = F.regexp_extract(name, pattern, 2).try_cast("int") + 2000
-    return F.when(month > 0, F.make_date(year, month, F.lit(1)))

@@ -8,6 +8,7 @@ from staffgauge.rules import DEFAULT_RULES, Rules
 
 # Decimals add up to the same total in any order, so a rerun on another cluster gives the same report.
 FTE = "decimal(18,6)"
+FTE_TOTAL = "decimal(38,6)"
 
 _NUMBER = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*\z"
 # Zero with any exponent, or an exponent so negative that the cast would work through millions of digits.

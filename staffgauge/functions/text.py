@@ -20,6 +20,14 @@ def normalize_id(text: Column | str) -> Column:
     return F.coalesce(F.upper(F.regexp_replace(text, "[^0-9Kk]+", "")), F.lit(""))
 
 
+def has_valid_check_character(person_id: str) -> Column:
+    """Whether a normal ID ends in the modulo-11 check character of its digits."""
+    digits = f"regexp_extract_all(substr(reverse({person_id}), 2), '[0-9]', 0)"
+    weighted = f"transform({digits}, (digit, place) -> int(digit) * (2 + pmod(place, 6)))"
+    expected = f"substr('0K987654321', 1 + pmod(aggregate({weighted}, 0, (sum, term) -> sum + term), 11), 1)"
+    return F.expr(f"{person_id} RLIKE '^[0-9]+[0-9K]$' AND right({person_id}, 1) = {expected}")
+
+
 def trim_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
     return F.regexp_replace(text, rf"\A{SPACE}+|(?<!{SPACE}){SPACE}++\z", "")
@@ -59,7 +67,7 @@ def display_name(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
 
 def header_text(cell: Column | str) -> Column:
     """A cell as headers are compared: trimmed, upper case, with plain spaces. Null gives ``""``."""
-    return F.coalesce(F.upper(F.replace(trim_space(cell), F.lit(" "), F.lit(" "))), F.lit(""))
+    return F.coalesce(F.upper(F.replace(trim_space(cell), F.lit("\xa0"), F.lit(" "))), F.lit(""))
 
 
 def matches_glob(name: Column, glob: str) -> Column:

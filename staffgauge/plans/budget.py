@@ -1,28 +1,14 @@
 """Which sheet of a budget workbook is in force, and how budgets move from month to month."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.functions.dates import sheet_month
+from staffgauge.functions.sheets import sheet_in_force, sheet_month
 from staffgauge.operators.periods import beside_previous
 from staffgauge.plans.cleaning import clean_stores
 from staffgauge.rules import DEFAULT_RULES, Rules
 
 
-def sheet_in_force() -> Column:
-    """Aggregate that picks among sheets with ``sheet``, ``sheet_index`` and ``budget_month``.
-
-    The latest month wins, even a future one, and within it the greatest name, so ``ENERO_26_V2`` beats
-    ``ENERO_26``. Without month sheets it is the first name with an underscore, else the first sheet.
-    """
-    return F.expr(
-        """coalesce(
-            (max(struct(budget_month, sheet)) FILTER (WHERE budget_month IS NOT NULL)).sheet,
-            min(struct(NOT contains(sheet, '_'), sheet_index, sheet)).sheet
-        )"""
-    )
-
-
 def rows_in_force(raw_budget: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of the sheet in force, from an export that has all sheets one after another."""
     sheets = raw_budget.groupBy("sheet").agg(F.min("src_row").alias("sheet_index"))

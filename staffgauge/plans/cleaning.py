@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffgauge.functions.dates import inclusive_days, parse_date, parse_timestamp
 from staffgauge.functions.numbers import parse_comma_number, parse_number
 from staffgauge.functions.text import display_name, normalize_id, normalize_text, store_key, trim_space
-from staffgauge.operators.columns import with_parsed
+from staffgauge.operators.columns import quoted, with_parsed
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import keep_last
 from staffgauge.rules import DEFAULT_RULES, Rules
@@ -56,16 +56,19 @@ class Screened:
 
 
 def clean_roster(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Normalize ID, store label and title, and add ``store_key``. Every row stays."""
+    """Normalize ID, store label and title, and add ``store_key`` after the label. Every row stays."""
     title = normalize_text("job_title") if "job_title" in raw.columns else F.lit("")
-    return raw.withColumns(
+    normal = raw.withColumns(
         {"person_id": normalize_id("person_id"), "store_label": normalize_text("store_label"), "job_title": title}
-    ).withColumn("store_key", store_key("store_label", rules))
+    )
+    columns = [quoted(name) for name in normal.columns]
+    columns.insert(normal.columns.index("store_label") + 1, store_key("store_label", rules).alias("store_key"))
+    return normal.select(*columns)
 
 
 def clean_employment_events(raw: DataFrame, time: str) -> DataFrame:
     """Type a hire or termination export, whose ``time`` column is month-first. Every row stays."""
-    return _with_person_id(raw).withColumn(time, parse_timestamp(time, day_first=False))
+    return with_person_id(raw).withColumn(time, parse_timestamp(time, day_first=False))
 
 
 def clean_stores(raw: DataFrame, scope: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -93,14 +96,14 @@ def screen_store_budget(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Screene
 
 def screen_hr_titles(raw: DataFrame) -> Screened:
     """A person's last HR row gives the title, even if it is blank."""
-    rows = _with_person_id(raw).withColumn("job_title", normalize_text("job_title"))
+    rows = with_person_id(raw).withColumn("job_title", normalize_text("job_title"))
     return Screened(rows, {"bad_key": F.expr("person_id != ''")}, "person_id", ("job_title",))
 
 
 def screen_overrides(raw: DataFrame) -> Screened:
     """Personal FTE values, from the HR list or the hand-kept list. Any number is accepted, zero included."""
     stated = raw.where("override_fte IS NOT NULL").where(trim_space("override_fte") != "")
-    rows = _with_person_id(with_parsed(stated, override_fte=parse_number("override_fte")))
+    rows = with_person_id(with_parsed(stated, override_fte=parse_number("override_fte")))
     tests = {"bad_key": F.expr("person_id != ''"), "bad_value": F.expr("override_fte IS NOT NULL")}
     return Screened(rows, tests, "person_id", ("override_fte",))
 
@@ -113,7 +116,7 @@ def screen_leaves(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
         end_date=parse_date("end_date", day_first=True),
         start_date=parse_date("start_date", day_first=True),
     )
-    rows = _with_person_id(dated).withColumns(
+    rows = with_person_id(dated).withColumns(
         {"leave_type": normalize_text("leave_type"), "leave_days": inclusive_days("start_date", "end_date")}
     )
     tests = {"bad_key": F.expr("person_id != ''"), "bad_value": F.expr("start_date IS NOT NULL")}
@@ -152,5 +155,6 @@ def leave_kinds(leave_type: str, rules: Rules = DEFAULT_RULES) -> dict[str, Colu
     }
 
 
-def _with_person_id(raw: DataFrame) -> DataFrame:
+def with_person_id(raw: DataFrame) -> DataFrame:
+    """Put ``person_id`` into normal form."""
     return with_parsed(raw, person_id=normalize_id("person_id"))

@@ -89,9 +89,9 @@ def override_fact(feeds: Feeds) -> Fact:
     return Fact("override_fte", rows, value, lambda name: F.max(name)["override_fte"])
 
 
-def leave_fact(leaves: DataFrame, as_of: date) -> Fact:
-    """A person's deciding ``leave`` on a day, in ranked form."""
-    return Fact("leave", leaves, ranked_leave(is_current(as_of)), F.max)
+def leave_fact(leaves: DataFrame, current: Column, name: str = "leave") -> Fact:
+    """A person's deciding leave in ranked form, given which leaves are ``current``."""
+    return Fact(name, leaves, ranked_leave(current), F.max)
 
 
 def actual_fte(on_long_leave: Column) -> Column:
@@ -111,10 +111,19 @@ def staff_on(feeds: Feeds, as_of: date) -> DataFrame:
 
     Only a current leave can change a weight, so the rest of the history is dropped before the shuffle.
     """
-    leave = leave_fact(feeds.leaves.where(is_current(as_of)), as_of)
+    leave = leave_fact(feeds.leaves.where(is_current(as_of)), F.lit(True))
     return apply_rules(counted_roster(feeds, override_fact(feeds), leave), feeds.rules)
 
 
+def posts(feeds: Feeds) -> DataFrame:
+    """One row per store key and person: ``full_fte`` without any leave, and the part a long one takes away."""
+    staff = counted_roster(feeds, override_fact(feeds)).where("store_key != ''")
+    present, absent = (actual_fte(F.lit(on_leave)) * F.col("copies") for on_leave in (False, True))
+    return staff.groupBy(*feeds.scope, "store_key", "person_id").agg(
+        F.sum(present).alias("full_fte"), F.sum(present - absent).alias("fte_at_risk")
+    )
+
+
 def undated_detail(feeds: Feeds, *facts: Fact) -> DataFrame:
     """The rows of the person detail with everything that does not depend on the evaluation date."""
     events = {"hired_at": feeds.hires, "terminated_at": feeds.terminations}
@@ -131,11 +140,17 @@ def undated_detail(feeds: Feeds, *facts: Fact) -> DataFrame:
     return lookup(detail, stores, "store_key", feeds.scope).drop("group_fte", "weight_source")
 
 
+def weigh_in_leaves(rows: DataFrame, leaves: DataFrame, as_of: date, scope: Sequence[str] = ()) -> DataFrame:
+    """Let further leaves compete with the ranked ``leave`` that each row already has."""
+    rivals = gather([*scope, "person_id"], [leave_fact(leaves, is_current(as_of), "_rival")])
+    return lookup(rows, rivals, "person_id", scope).withColumn("leave", F.greatest("leave", "_rival")).drop("_rival")
+
+
 def finish_detail(rows: DataFrame, rules: Rules) -> DataFrame:
     """The person detail, from undated rows that have been given their ranked ``leave``."""
     detail = apply_rules(rows, rules)
-    carried = [quoted(name) for name in detail.columns if name not in DETAIL_COLUMNS]
-    return detail.selectExpr(*carried, *DETAIL_COLUMNS)
+    carried = [quoted(name) for name in detail.columns if name not in ("src_row", *DETAIL_COLUMNS)]
+    return detail.selectExpr("src_row", *carried, *DETAIL_COLUMNS)
 
 
 def person_detail(feeds: Feeds, as_of: date) -> DataFrame:
@@ -143,7 +158,7 @@ def person_detail(feeds: Feeds, as_of: date) -> DataFrame:
 
     Rows without a store stay, and so do people who have been terminated but are still on the roster.
     """
-    return finish_detail(undated_detail(feeds, leave_fact(feeds.leaves, as_of)), feeds.rules)
+    return finish_detail(undated_detail(feeds, leave_fact(feeds.leaves, is_current(as_of))), feeds.rules)
 
 
 def matchable_stores(feeds: Feeds) -> DataFrame:
@@ -158,9 +173,12 @@ def store_totals(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFra
     )
 
 
-def against_budget(totals: DataFrame, stores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def against_budget(
+    totals: DataFrame, stores: DataFrame, scope: Sequence[str] = (), key: str = "store_key"
+) -> DataFrame:
     """The stores that have totals, with ``gap_fte``. A negative gap means understaffed."""
-    return totals.join(stores, list(keys)).withColumn("gap_fte", F.expr("actual_fte - authorized_fte"))
+    matched = lookup(totals, stores, key, scope, "inner")
+    return matched.withColumn("gap_fte", F.expr("actual_fte - authorized_fte"))
 
 
 def store_summary(feeds: Feeds, as_of: date) -> DataFrame:
@@ -168,17 +186,18 @@ def store_summary(feeds: Feeds, as_of: date) -> DataFrame:
 
     Staff is totalled by store key before it meets the budget, so a very large store is no hot join key.
     """
-    keys = [*feeds.scope, "store_key"]
-    totals = store_totals(staff_on(feeds, as_of), keys)
-    return against_budget(totals, matchable_stores(feeds), keys).select(*feeds.scope, *SUMMARY_COLUMNS)
+    totals = store_totals(staff_on(feeds, as_of), [*feeds.scope, "store_key"])
+    return against_budget(totals, matchable_stores(feeds), feeds.scope).select(*feeds.scope, *SUMMARY_COLUMNS)
 
 
 def summarize_detail(detail: DataFrame, stores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``store_summary`` from a person detail that already exists."""
     keys = [*scope, "store_code"]
-    totals = store_totals(detail.withColumn("copies", F.lit(1)), keys)
+    # A detail that was read back from CSV has null for the blank ID, which still counts as one head.
+    rows = detail.selectExpr(*keys, "coalesce(person_id, '') AS person_id", "actual_fte", "1 AS copies")
+    totals = store_totals(rows, keys)
     budgets = stores.select(*keys, "store_name", "authorized_fte")
-    return against_budget(totals, budgets, keys).select(*scope, *SUMMARY_COLUMNS)
+    return against_budget(totals, budgets, scope, "store_code").select(*scope, *SUMMARY_COLUMNS)
 
 
 def store_pivot(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Spark session defaults, and running independent actions side by side."""
+"""Spark session defaults, and helpers for how work reaches the cluster."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+import staffgauge
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,9 +28,34 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel[T, R](
-    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = 8
-) -> list[R]:
+def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply a Spark action to each item concurrently, so that small jobs share the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(action), items))
+    with ThreadPoolExecutor() as pool:
+        # Each call needs its own copy of the caller's job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def side_by_side[R](spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
+    """Run different Spark actions concurrently."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
+def task_count(rows: DataFrame, growth: int = 1) -> int:
+    """How many tasks suit a step over stored rows that is costly per row or multiplies them by ``growth``.
+
+    Spark sizes partitions by their input bytes, which would leave such a step to a few tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = rows.rdd.getNumPartitions()
+    return cores if partitions <= cores else partitions * growth
+
+
+def spread(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+    """Repartition stored rows by ``keys`` into ``task_count`` parts."""
+    return rows.repartition(task_count(rows, growth), *keys)
+
+
+def ship_with_tasks() -> None:
+    """Send this package's task functions along with the tasks, so that executors need no installation."""
+    cloudpickle.register_pickle_by_value(staffgauge)

@@ -1,5 +1,8 @@
 """File metadata and small marker files, on any file system that the session can read."""
 
+import re
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +49,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path behind a ``qualify``-ed URI, for Python tasks, which cannot call Hadoop."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
