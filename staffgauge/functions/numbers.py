@@ -10,9 +10,11 @@ from staffgauge.rules import DEFAULT_RULES, Rules
 FTE = "decimal(18,6)"
 FTE_TOTAL = "decimal(38,6)"
 
-_NUMBER = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*\z"
-# Zero with any exponent, or an exponent so negative that the cast would work through millions of digits.
-_VANISHING = r"\A(?:[+-]?[0.]++[eE].*|[^eE]++[eE]-0*+\d{6,})"
+_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_ZERO = r"[+-]?(?:0++\.?0*+|\.0++)"
+# A cast would stall or fail on an exponent of six digits. Such a value is either zero or far too large.
+_VANISHING = rf"\A{SPACE}*+(?:{_ZERO}[eE][+-]?\d++|{_DIGITS}[eE]-0*+\d{{6,}}){SPACE}*\z"
+_NUMBER = rf"\A{SPACE}*+({_DIGITS}(?:[eE][+-]?0*\d{{1,5}})?){SPACE}*\z"
 
 # The ways a title states its weekly hours, in order of precedence.
 _HOUR_FORMS = (r"PT *-? *(\d\d?)", r"PT *-? *(\d\d?)(?:HRS|HORAS)", r"PART *TIME *(\d\d?)")
@@ -21,7 +23,7 @@ _WORD = r"\p{L}\p{N}_"
 
 def parse_number(text: Column | str) -> Column:
     """A plain or scientific number, to six places. Words, commas, NaN and 10^12 or more give null."""
-    number = F.regexp_replace(F.regexp_extract(text, _NUMBER, 1), _VANISHING, "0")
+    number = F.regexp_extract(F.regexp_replace(text, _VANISHING, "0"), _NUMBER, 1)
     return F.nullif(number, F.lit("")).try_cast(FTE)
 
 

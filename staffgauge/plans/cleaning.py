@@ -58,7 +58,7 @@ class Screened:
 def clean_roster(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Normalize ID, store label and title, and add ``store_key`` after the label. Every row stays."""
     title = normalize_text("job_title") if "job_title" in raw.columns else F.lit("")
-    normal = raw.withColumns(
+    normal = raw.withColumnRenamed("store_key", "roster_store_key").withColumns(
         {"person_id": normalize_id("person_id"), "store_label": normalize_text("store_label"), "job_title": title}
     )
     columns = [quoted(name) for name in normal.columns]

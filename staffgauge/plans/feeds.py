@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staffgauge.plans import cleaning
 from staffgauge.plans.budget import rows_in_force
 from staffgauge.rules import DEFAULT_RULES, Rules
-from staffgauge.sources.exports import REPORT_TABLES, check_columns, read_tables
+from staffgauge.sources.exports import REPORT_TABLES, FeedError, check_columns, read_tables
 
 
 class Feeds:
@@ -93,9 +93,12 @@ class Feeds:
     def budget_rows(self) -> DataFrame:
         """The raw rows of the budget sheet that the run uses."""
         budget = self.raw["store_budget"]
-        if self.budget_sheet is not None:
-            return budget.where(F.col("sheet") == self.budget_sheet)
-        return budget if self.scope else rows_in_force(budget, self.rules)
+        if self.budget_sheet is None:
+            return budget if self.scope else rows_in_force(budget, self.rules)
+        named = budget.where(F.col("sheet") == self.budget_sheet)
+        if named.isEmpty():
+            raise FeedError(f"The budget has no sheet named {self.budget_sheet}")
+        return named
 
     @cached_property
     def stores(self) -> DataFrame:

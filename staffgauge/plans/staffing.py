@@ -207,9 +207,14 @@ def store_pivot(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def _roster(feeds: Feeds) -> DataFrame:
+    """The roster to report on. Further columns with a name that the report needs get the prefix ``roster_``."""
+    taken = {*DETAIL_COLUMNS, "group_fte", "weight_source", "leave"} - {"job_title"}
+    roster = feeds.roster
+    if clashing := [name for name in roster.columns if name.lower() in taken]:
+        roster = roster.withColumnsRenamed({name: f"roster_{name}" for name in clashing})
     if feeds.rules.collapse_duplicates:
-        return _last_per(feeds.roster, [*feeds.scope, "person_id", "store_key"])
-    return feeds.roster
+        return _last_per(roster, [*feeds.scope, "person_id", "store_key"])
+    return roster
 
 
 def _last_per(rows: DataFrame, keys: list[str]) -> DataFrame:

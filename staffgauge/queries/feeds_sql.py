@@ -34,7 +34,7 @@ def roster_of(source: str) -> str:
 def judged_budget(source: str) -> str:
     return f"""
         SELECT *, {key("master_name")} AS store_key, {display("master_name")} AS store_name,
-               CASE WHEN coalesce(store_code, '') !~ '50[A-Z0-9]{{3}}' THEN 'bad_key'
+               CASE WHEN regexp_full_match(store_code, '50[A-Z0-9]{{3}}') IS NOT TRUE THEN 'bad_key'
                     WHEN master_name = '' THEN 'blank_name'
                     WHEN authorized_fte IS NULL THEN 'bad_value'
                     WHEN authorized_fte NOT BETWEEN 0 AND 500 THEN 'out_of_range' END AS reason
@@ -177,7 +177,8 @@ IDS_UNKNOWN_TO_HR_SQL = with_tables(
     r"""
     SELECT person_id, roster_rows,
            CASE WHEN hr_person_id IS NOT NULL THEN 'leading_zeros'
-                WHEN person_id ~ '\d+[\dK]' AND (weighted + coalesce(try_cast(person_id[-1] AS INT), 10)) % 11 = 0
+                WHEN regexp_full_match(person_id, '\d+[\dK]')
+                     AND (weighted + coalesce(try_cast(person_id[-1] AS INT), 10)) % 11 = 0
                 THEN 'not_in_hr' ELSE 'bad_check_character' END AS cause,
            hr_person_id
     FROM unknown""",

@@ -39,8 +39,8 @@ def display(normal: str) -> str:
 
 
 def number(text: str) -> str:
-    pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return f"CASE WHEN {trimmed(text)} ~ '{pattern}' THEN try_cast({trimmed(text)} AS DECIMAL(18, 6)) END"
+    text, pattern = trimmed(text), r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DECIMAL(18, 6)) END"
 
 
 def moment(text: str, day_first: bool) -> str:
@@ -50,11 +50,12 @@ def moment(text: str, day_first: bool) -> str:
     def read(day: str) -> str:
         return f"try_strptime(translate({text}, '/T', '- '), ['{day}', '{day} %H:%M', '{day} %H:%M:%S'])"
 
-    value = rf"if({text} ~ '\d{{4}}.*', {read('%Y-%m-%d')}, {read('%d-%m-%Y' if day_first else '%m-%d-%Y')})"
-    return f"CASE WHEN {text} ~ '{shape}' AND year({value}) BETWEEN 1678 AND 2261 THEN {value} END"
+    year_last = read("%d-%m-%Y" if day_first else "%m-%d-%Y")
+    value = rf"if(regexp_matches({text}, '^\d{{4}}'), {read('%Y-%m-%d')}, {year_last})"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({value}) BETWEEN 1678 AND 2261 THEN {value} END"
 
 
 def month_of(sheet: str) -> str:
     month = f"list_position({list(SPANISH_MONTHS)}, split_part(upper({sheet}), '_', 1))"
     year = f"split_part({sheet}, '_', 2)"
-    return rf"CASE WHEN {year} ~ '\d\d' THEN make_date(2000 + {year}::INT, {month}, 1) END"
+    return rf"CASE WHEN regexp_full_match({year}, '\d\d') THEN make_date(2000 + {year}::INT, {month}, 1) END"

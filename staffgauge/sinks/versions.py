@@ -31,10 +31,12 @@ class VersionLog:
     def has(self, version: int) -> bool:
         return storage.exists(self.spark, f"{self._path(version)}/_SUCCESS")
 
-    def commit(self, version: int, rows: DataFrame) -> None:
-        """Write a version unless it is already there, replacing whatever a stopped attempt left."""
-        if not self.has(version):
-            rows.to(self.schema).write.parquet(self._path(version), mode="overwrite")
+    def commit(self, version: int, rows: DataFrame) -> bool:
+        """Write a version over whatever a stopped attempt left. Returns false if it was already there."""
+        if self.has(version):
+            return False
+        rows.to(self.schema).write.parquet(self._path(version), mode="overwrite")
+        return True
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these versions, each with its ``version``."""
@@ -62,14 +64,18 @@ class KeyedTable:
         self._values = [name for name in self._changes.schema.names if name not in keys]
         self._snapshot_every = snapshot_every
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, which have distinct keys, as the given version or the next one."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Insert or replace ``rows``, which have distinct keys, as the given version or the next one.
+
+        Returns false, without reading ``rows``, if that version has been applied before.
+        """
         snapshot, changes = self._live()
         if version is None:
             version = max([*snapshot, *changes], default=-1) + 1
-        self._changes.commit(version, rows)
+        is_new = self._changes.commit(version, rows)
         if len(changes) + 1 >= self._snapshot_every:
             self._snapshots.commit(version, self.read(before=version + 1))
+        return is_new
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those ``before`` a version; ``only`` limits them to the keys of some table."""

@@ -98,9 +98,10 @@ def _cell(field: T.StructField) -> Column:
         text = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
         cell = f"concat('{_TEXT_OPEN}', {text}, '{_TEXT_CLOSE}')"
     if isinstance(field.dataType, T.DateType | T.TimestampNTZType):
+        days, style = f"datediff(date({name}), DATE '1899-12-30')", 1
+        if isinstance(field.dataType, T.TimestampNTZType):
+            days, style = f"{days} + (hour({name}) * 3600 + minute({name}) * 60 + second({name})) / 86400", 2
         # Spreadsheet day numbers are only right from March 1900, so earlier dates stay text.
-        days = f"timestampdiff(SECOND, TIMESTAMP_NTZ '1899-12-30', cast({name} AS timestamp_ntz)) / 86400"
-        style = 1 if isinstance(field.dataType, T.DateType) else 2
         cell = f"""IF({days} >= 61, concat('<c s="{style}"><v>', {days}, '</v></c>'), {cell})"""
     return F.expr(f"coalesce({cell}, '<c/>')")
 

@@ -1,0 +1,208 @@
+"""Cell values of one binary workbook, .xls (97 to 2003) or .xlsb, as ``xlsx`` gives them. Runs inside a task.
+
+Record numbers and layouts are those of the published specifications [MS-CFB], [MS-XLS] and [MS-XLSB].
+"""
+
+import io
+from collections import defaultdict, deque
+from collections.abc import Iterator, Sequence
+from struct import iter_unpack, pack, unpack, unpack_from
+from zipfile import ZipFile
+
+from staffgauge.sources.xlsx import NumberStyles, SheetRow, main_part, package_links, put_cell, read_xlsx
+
+COMPOUND_FILE = bytes.fromhex("d0cf11e0a1b11ae1")
+
+# Records of an .xls file.
+BOF, EOF, CONTINUE, PASSWORD, DATE_SYSTEM = 0x809, 0x0A, 0x3C, 0x2F, 0x22
+SHEET, FORMAT, STYLE, STRINGS = 0x85, 0x41E, 0xE0, 0xFC
+SHARED, LABEL, NUMBER, PACKED, PACKED_RUN, FLAG, FORMULA, FORMULA_TEXT = 0xFD, 0x204, 0x203, 0x27E, 0xBD, 0x205, 6, 0x207
+# Records of an .xlsb file. Where there are two, the second is for the result of a formula.
+B_OPTIONS, B_SHEET, B_STRING, B_FORMAT, B_CELL_STYLES, B_STYLE = 153, 156, 19, 44, 617, 47
+B_ROW, B_PACKED, B_SHARED, B_FLAGS, B_NUMBERS, B_TEXTS = 0, 2, 7, (4, 10), (5, 9), (6, 8)
+
+
+def read_any(content: bytes) -> Iterator[SheetRow]:
+    """The rows of an .xlsx, .xls or .xlsb file, told apart by content because names often lie."""
+    if content.startswith(COMPOUND_FILE):
+        return _read_xls(_workbook_stream(content))
+    package = ZipFile(io.BytesIO(content))
+    return _read_xlsb(package) if main_part(package).endswith(".bin") else read_xlsx(content)
+
+
+def _read_xls(stream: bytes) -> Iterator[SheetRow]:
+    book = defaultdict(list)
+    for kind, pieces in _xls_records(stream, 0):
+        book[kind].append(pieces)
+    if PASSWORD in book:
+        raise ValueError("the workbook is encrypted")
+    strings = []
+    for table in map(_XlsText, book[STRINGS]):
+        strings += [table.string() for _ in range(table.skip(4).integer(4))]
+    styles = NumberStyles.of(
+        [style.skip(2).integer(2) for style in map(_XlsText, book[STYLE])],
+        {entry.integer(2): entry.string() for entry in map(_XlsText, book[FORMAT])},
+        any(option.integer(2) for option in map(_XlsText, book[DATE_SYSTEM])),
+    )
+    for index, tab in enumerate(map(_XlsText, book[SHEET])):
+        offset, name, rows = tab.integer(4), tab.skip(2).string(length_bytes=1), defaultdict(list)
+        for row, column, value in _xls_cells(_xls_records(stream, offset), strings, styles):
+            if value:
+                put_cell(rows[row], column, value)
+        yield from ((name, index, number, cells) for number, cells in rows.items())
+
+
+def _xls_cells(records: Iterator, strings: list[str], styles: NumberStyles) -> Iterator[tuple[int, int, str]]:
+    for kind, pieces in records:
+        if kind in (SHARED, LABEL, NUMBER, PACKED, PACKED_RUN, FLAG, FORMULA):
+            (row, column, style), value = unpack_from("<3H", pieces[0]), pieces[0][6:]
+        if kind == SHARED:
+            yield row, column, strings[unpack("<I", value)[0]]
+        elif kind in (LABEL, FORMULA_TEXT):
+            yield row, column, _XlsText(pieces).skip(6 if kind == LABEL else 0).string()
+        elif kind in (PACKED, PACKED_RUN):
+            entries = iter_unpack("<Hi", pieces[0][4 : None if kind == PACKED else -2])
+            yield from ((row, at, styles.text(_unpacked(code), own)) for at, (own, code) in enumerate(entries, column))
+        elif kind == NUMBER or (kind == FORMULA and value[6:8] != b"\xff\xff"):
+            yield row, column, styles.text(repr(unpack_from("<d", value)[0]), style)
+        elif (kind == FLAG and value[1] == 0) or (kind == FORMULA and value[0] == 1):
+            yield row, column, "TRUE" if value[0 if kind == FLAG else 2] else "FALSE"
+
+
+def _xls_records(stream: bytes, offset: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The records of the section at ``offset`` with their continuations, leaving out embedded charts."""
+    depth = 0
+    while True:
+        kind, pieces = unpack_from("<H", stream, offset)[0], []
+        while not pieces or stream[offset : offset + 2] == pack("<H", CONTINUE):
+            end = offset + 4 + unpack_from("<H", stream, offset + 2)[0]
+            pieces.append(stream[offset + 4 : end])
+            offset = end
+        depth += (kind == BOF) - (kind == EOF)
+        if depth <= 0:
+            return
+        if depth == 1:
+            yield kind, pieces
+
+
+class _XlsText:
+    """Reads across the pieces of a record. A text that crosses into a piece states its width anew there."""
+
+    def __init__(self, pieces: list[bytes]):
+        self._pieces = deque(map(io.BytesIO, pieces))
+
+    def integer(self, size: int) -> int:
+        data = self._pieces[0].read(size)
+        while len(data) < size:
+            self._pieces.popleft()
+            data += self._pieces[0].read(size - len(data))
+        return int.from_bytes(data, "little")
+
+    def skip(self, size: int) -> "_XlsText":
+        self.integer(size)
+        return self
+
+    def string(self, length_bytes: int = 2) -> str:
+        length, flags = self.integer(length_bytes), self.integer(1)
+        formatting = 4 * self.integer(2 if flags & 8 else 0) + self.integer(4 if flags & 4 else 0)
+        wide = b""
+        while True:
+            read, missing = self._pieces[0].read, 2 * length - len(wide)
+            wide += read(missing) if flags & 1 else read(missing // 2).decode("latin-1").encode("utf-16-le")
+            if len(wide) == 2 * length:
+                self.skip(formatting)
+                return wide.decode("utf-16-le", "replace")
+            self._pieces.popleft()
+            flags = self.integer(1)
+
+
+def _workbook_stream(content: bytes) -> bytes:
+    """The stream named Workbook in a compound file, whose sectors are linked like those of a small disk."""
+    size = 1 << unpack_from("<H", content, 30)[0]
+    directory, _, small_limit, small_links, _, extension, extensions = unpack_from("<7i", content, 48)
+    sectors, link_sectors = _split(content[size:], size), _integers(content[76:512])
+    for _ in range(min(extensions, len(sectors))):
+        *more, extension = _integers(sectors[extension])
+        link_sectors += more
+    links = _integers(b"".join(sectors[number] for number in link_sectors if number >= 0))
+    entries = _split(_chain(sectors, links, directory), 128)
+    for entry in entries:
+        if entry[:18].lower() == "workbook\0".encode("utf-16-le"):
+            start, length = unpack_from("<iI", entry, 116)
+            if length < small_limit:
+                small_sectors = _split(_chain(sectors, links, unpack_from("<i", entries[0], 116)[0]), 64)
+                sectors, links = small_sectors, _integers(_chain(sectors, links, small_links))
+            return _chain(sectors, links, start)[:length]
+    raise ValueError("the file holds no workbook of 1997 or later")
+
+
+def _chain(sectors: Sequence[bytes], links: Sequence[int], number: int) -> bytes:
+    found = []
+    while number >= 0:
+        if len(found) >= len(sectors):
+            raise ValueError("the file is truncated or its sectors form a loop")
+        found.append(sectors[number])
+        number = links[number]
+    return b"".join(found)
+
+
+def _read_xlsb(package: ZipFile) -> Iterator[SheetRow]:
+    book, links = list(_xlsb_records(package, main_part(package))), package_links(package, main_part(package))
+    parts = dict(links.values())
+    strings = [_wide(data, 1) for kind, data in _xlsb_records(package, parts.get("sharedStrings")) if kind == B_STRING]
+    looks = list(_xlsb_records(package, parts.get("styles")))
+    cell_looks = looks[next((at for at, (kind, _) in enumerate(looks) if kind == B_CELL_STYLES), 0) :]
+    styles = NumberStyles.of(
+        [unpack_from("<H", data, 2)[0] for kind, data in cell_looks if kind == B_STYLE],
+        {unpack_from("<H", data)[0]: _wide(data, 2) for kind, data in looks if kind == B_FORMAT},
+        any(data[0] & 1 for kind, data in book if kind == B_OPTIONS),
+    )
+    for index, tab in enumerate(data for kind, data in book if kind == B_SHEET):
+        link, rows = _wide(tab, 8), defaultdict(list)
+        for kind, data in _xlsb_records(package, links[link][1]):
+            if kind == B_ROW:
+                cells = rows[unpack_from("<I", data)[0]]
+            elif value := _xlsb_value(kind, data, strings, styles):
+                put_cell(cells, unpack_from("<I", data)[0], value)
+        yield from ((_wide(tab, 12 + 2 * len(link)), index, number, cells) for number, cells in rows.items() if cells)
+
+
+def _xlsb_value(kind: int, data: bytes, strings: list[str], styles: NumberStyles) -> str | None:
+    if kind == B_SHARED:
+        return strings[unpack_from("<I", data, 8)[0]]
+    if kind in B_FLAGS:
+        return "TRUE" if data[8] else "FALSE"
+    if kind == B_PACKED or kind in B_NUMBERS:
+        stored = _unpacked(unpack_from("<i", data, 8)[0]) if kind == B_PACKED else repr(unpack_from("<d", data, 8)[0])
+        return styles.text(stored, int.from_bytes(data[4:7], "little"))
+    return _wide(data, 8) if kind in B_TEXTS else None
+
+
+def _xlsb_records(package: ZipFile, part: str | None) -> Iterator[tuple[int, bytes]]:
+    content = package.read(part) if part else b""
+    source = io.BytesIO(content)
+
+    def number() -> int:
+        (byte,) = source.read(1)
+        return byte if byte < 128 else byte - 128 + (number() << 7)
+
+    while source.tell() < len(content):
+        yield number(), source.read(number())
+
+
+def _unpacked(code: int) -> str:
+    """A number stored in 30 bits, as an integer or the top of a double, and perhaps a hundredfold."""
+    number = code >> 2 if code & 2 else unpack("<d", pack("<ii", 0, code & ~3))[0]
+    return repr(number / 100 if code & 1 else number)
+
+
+def _wide(data: bytes, offset: int) -> str:
+    return data[offset + 4 :][: 2 * unpack_from("<I", data, offset)[0]].decode("utf-16-le", "replace")
+
+
+def _split(data: bytes, size: int) -> list[bytes]:
+    return [data[start : start + size] for start in range(0, len(data), size)]
+
+
+def _integers(data: bytes) -> list[int]:
+    return [number for (number,) in iter_unpack("<i", data)]

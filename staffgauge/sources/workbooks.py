@@ -56,6 +56,23 @@ def cells_of(grid: DataFrame, file_keys: Sequence[str] = ("file_id",)) -> DataFr
     return cells.select(*file_keys, "sheet_index", "src_row", "cell_index", "sheet", "value")
 
 
+def read_whole(content: bytes, reader: Reader) -> tuple[Iterable[SheetRow], str | None]:
+    """All of a file's rows, or none and the reason. Damage can surface as nearly any exception."""
+    if not content:
+        return (), "the file is empty"
+    try:
+        rows = reader(content)
+        held = list(islice(rows, ROWS_HELD))
+        if len(held) < ROWS_HELD:
+            return held, None
+        deque(rows, maxlen=0)
+    except MemoryError:
+        raise
+    except Exception as error:
+        return (), f"{type(error).__name__}: {error}"
+    return reader(content), None
+
+
 def _decode(batches: Iterator[pa.RecordBatch], reader: Reader) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in DECODED_SCHEMA.split(", ")]
     for records in batched(_records(batches, reader), ROWS_PER_BATCH):
@@ -67,7 +84,7 @@ def _records(batches: Iterator[pa.RecordBatch], reader: Reader) -> Iterator[tupl
         for values in zip(*batch.columns):
             *file, content = (value.as_py() for value in values)
             # A storage error says nothing about the file: it fails the task, which Spark then retries.
-            rows, reason = _read_whole(_fetch(content) if isinstance(content, str) else content, reader)
+            rows, reason = read_whole(_fetch(content) if isinstance(content, str) else content, reader)
             yield *file, "file", None, None, None, None, reason
             yield from ((*file, "row", *row, None) for row in rows)
 
@@ -76,20 +93,3 @@ def _fetch(uri: str) -> bytes:
     files, path = storage.task_file_system(uri)
     with files.open_input_file(path) as source:
         return source.read()
-
-
-def _read_whole(content: bytes, reader: Reader) -> tuple[Iterable[SheetRow], str | None]:
-    """All of a file's rows, or none and the reason. Damage can surface as nearly any exception."""
-    if not content:
-        return (), "the file is empty"
-    try:
-        rows = reader(content)
-        held = list(islice(rows, ROWS_HELD))
-        if len(held) < ROWS_HELD:
-            return held, None
-        deque(rows, maxlen=0)
-    except MemoryError:
-        raise
-    except Exception as error:
-        return (), f"{type(error).__name__}: {error}"
-    return reader(content), None

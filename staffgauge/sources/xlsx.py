@@ -60,8 +60,8 @@ class NumberStyles:
 def read_xlsx(content: bytes) -> Iterator[SheetRow]:
     """The non-empty rows of every sheet. Formulas give their stored result and errors count as empty."""
     with ZipFile(io.BytesIO(content)) as package:
-        book_part = next(path for kind, path in _links(package, "").values() if kind == "officeDocument")
-        book, links = ElementTree.fromstring(package.read(book_part)), _links(package, book_part)
+        book_part = main_part(package)
+        book, links = ElementTree.fromstring(package.read(book_part)), package_links(package, book_part)
         if not book.tag.endswith("workbook"):
             raise ValueError("the package holds no workbook")
         parts, space = dict(links.values()), book.tag.removesuffix("workbook")
@@ -76,6 +76,23 @@ def read_xlsx(content: bytes) -> Iterator[SheetRow]:
                     yield sheet.attrib["name"], index, number - 1, cells
 
 
+def main_part(package: ZipFile) -> str:
+    return dict(package_links(package, "").values())["officeDocument"]
+
+
+def package_links(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
+    """The kind and path of each part that ``part`` links to, by link ID."""
+    folder, name = posixpath.split(part)
+    links = ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    return {
+        link.attrib["Id"]: (
+            posixpath.basename(link.attrib["Type"]),
+            posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:],
+        )
+        for link in links
+    }
+
+
 def put_cell(cells: list[str | None], column: int, value: str) -> None:
     """Set a cell of a row, keeping the places of skipped cells."""
     if not 0 <= column < MAX_COLUMNS:
@@ -118,19 +135,6 @@ def _string(item: Element, space: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _links(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
-    """The kind and path of each part that ``part`` links to, by link ID."""
-    folder, name = posixpath.split(part)
-    links = ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    return {
-        link.attrib["Id"]: (
-            posixpath.basename(link.attrib["Type"]),
-            posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:],
-        )
-        for link in links
-    }
-
-
 def _stream(package: ZipFile, part: str | None, tag: str) -> Iterator[Element]:
     """The elements with one tag, each emptied after use so that a large sheet is never held whole."""
     if part is not None:

@@ -5,9 +5,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staffgauge.sinks.versions import KeyedTable
 from staffgauge.sources.exports import declared_schema
 
 
+def store_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
+    """Upsert what a streaming aggregate emits in one batch."""
+    if not table.upsert(updates, batch):
+        # The table already has a replayed batch, but Spark saves its own state only while the rows are read.
+        updates.write.format("noop").mode("append").save()
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there after a stop.
 

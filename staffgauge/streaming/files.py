@@ -1,5 +1,7 @@
 """Streams over arriving spreadsheet files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +10,7 @@ from staffgauge.sinks.versions import KeyedTable
 from staffgauge.sources.files import newest_files
 from staffgauge.sources.layouts import FEED_PATTERNS
 from staffgauge.sources.workbooks import DECODED_SCHEMA, FILE_COLUMNS, decode_workbooks
-from staffgauge.streaming.base import StreamJob
+from staffgauge.streaming.base import StreamJob, store_updates
 
 
 class SnapshotTracker(StreamJob):
@@ -23,7 +25,7 @@ class SnapshotTracker(StreamJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         choices = newest_files(arrivals).where("feed IS NOT NULL").select("*", "newest.*")
-        return choices.writeStream.outputMode("update").foreachBatch(self._choices.upsert)
+        return choices.writeStream.outputMode("update").foreachBatch(partial(store_updates, self._choices))
 
     def read(self) -> DataFrame:
         ready = F.expr(f"count(*) OVER (PARTITION BY folder) = {len(FEED_PATTERNS)}")

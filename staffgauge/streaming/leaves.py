@@ -1,6 +1,7 @@
 """Streams over arriving leave records."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_current, is_long_medical, ranked_leave, unpack_leave
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.sinks.versions import KeyedTable, VersionLog
-from staffgauge.streaming.base import StreamJob
+from staffgauge.streaming.base import StreamJob, store_updates
 
 
 def deciding_leaves(leaves: DataFrame, as_of: date, rules: Rules) -> DataFrame:
@@ -44,7 +45,7 @@ class PriorityLeaveTracker(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         people = deciding_leaves(screen_leaves(arrivals, self._rules).valid(), self._as_of, self._rules)
         changed = people.withColumnRenamed("leave_row", "src_row").writeStream.outputMode("update")
-        return changed.foreachBatch(self._people.upsert)
+        return changed.foreachBatch(partial(store_updates, self._people))
 
     def read(self) -> DataFrame:
         return self._people.read()
@@ -95,7 +96,7 @@ class StoreGapTracker(StreamJob):
         self._summaries.commit(0, staffing.against_budget(totals, staffing.matchable_stores(self._feeds)))
 
     def _apply(self, changed_people: DataFrame, batch: int) -> None:
-        self._people.upsert(changed_people, batch)
+        store_updates(self._people, changed_people, batch)
         absent = lookup(self._posts.read([0]), self._people.read().where("is_long_medical"), "person_id", how="inner")
         losses = absent.groupBy("store_key").agg(F.sum("fte_at_risk").alias("loss"))
         reduced = {name: F.expr(f"{name} - coalesce(loss, 0)") for name in ("actual_fte", "gap_fte")}

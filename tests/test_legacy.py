@@ -1,0 +1,111 @@
+"""Binary workbooks, assembled record by record for the tests."""
+
+import io
+from struct import pack
+from zipfile import ZipFile
+
+import pytest
+
+from staffgauge.sources.legacy import read_any
+from staffgauge.sources.workbooks import read_whole
+from tests.xlsx_files import workbook
+
+
+def record(kind: int, data: bytes = b"") -> bytes:
+    return pack("<HH", kind, len(data)) + data
+
+
+def section(*records: bytes) -> bytes:
+    return record(0x809, pack("<H14x", 0x600)) + b"".join(records) + record(0x0A)
+
+
+def xls(cells: list[bytes], *settings: bytes, first_link: int = -2) -> bytes:
+    """A one-sheet workbook whose stream is short enough to be kept in the compound file's small sectors."""
+
+    def head(offset: int) -> bytes:
+        return section(*settings, record(0x85, pack("<IHBB", offset, 0, 3, 0) + b"A\xf1o"))
+
+    def entry(name: str, start: int, size: int) -> bytes:
+        return pack("<116siQ", name.encode("utf-16-le"), start, size)
+
+    def links(*numbers: int) -> bytes:
+        return pack(f"<{len(numbers)}i", *numbers).ljust(512, b"\xff")
+
+    stream = (head(len(head(0))) + section(*cells)).ljust(1024, b"\0")
+    header = pack("<8s22xH16x7i", bytes.fromhex("d0cf11e0a1b11ae1"), 9, 1, 0, 4096, 2, 1, -2, 0) + links(0)[:436]
+    directory = (entry("Root Entry", 4, 1024) + entry("Workbook", 0, 1024)).ljust(512, b"\0")
+    return header + links(-3, first_link, -2, -2, 3) + directory + links(*range(1, 16), -2) + stream[512:] + stream[:512]
+
+
+def cell(kind: int, column: int, value: bytes, style: int = 0) -> bytes:
+    return record(kind, pack("<3H", 2, column, style) + value)
+
+
+def test_xls_numbers_flags_and_formulas():
+    styles = [record(0x41E, pack("<HHB", 164, 5, 0) + b"d/m/y"), *(record(0xE0, pack("<HH", 0, n)) for n in (0, 164))]
+    cells = [
+        cell(0x203, 0, pack("<d", 50123)),
+        cell(0x27E, 1, pack("<i", 68 << 2 | 3)),
+        record(0xBD, pack("<HHHiHiH", 2, 2, 0, 0x3FE00000, 1, 46058 << 2 | 2, 3)),
+        cell(0x205, 4, b"\1\0"),
+        cell(0x205, 5, b"\x2a\1"),
+        cell(0x06, 6, pack("<d", -1.5)),
+        cell(0x06, 7, b"\1\0\0\0\0\0\xff\xff"),
+        cell(0x06, 8, b"\0\0\0\0\0\0\xff\xff"),
+        record(0x207, pack("<HB", 2, 0) + b"ok"),
+        section(cell(0x203, 0, pack("<d", 99))),
+        cell(0x204, 9, pack("<HB", 1, 1) + "Ω".encode("utf-16-le")),
+    ]
+    values = ["50123", "0.68", "0.5", "2026-02-05 00:00:00", "TRUE", None, "-1.5", "FALSE", "ok", "Ω"]
+    assert list(read_any(xls(cells, *styles))) == [("Año", 0, 2, values)]
+
+
+def test_xls_strings_that_continue_in_another_width():
+    strings = [
+        record(0xFC, pack("<IIHBH", 2, 2, 4, 8, 1) + b"ab"),
+        record(0x3C, b"\1" + "🙂".encode("utf-16-le") + b"\0\0"),
+        record(0x3C, b"\0\0" + pack("<HB", 1, 0) + b"\xe9"),
+    ]
+    cells = [cell(0xFD, column, pack("<I", column)) for column in (0, 1)]
+    assert list(read_any(xls(cells, *strings))) == [("Año", 0, 2, ["ab🙂", "é"])]
+
+
+@pytest.mark.parametrize(
+    ("content", "reason"),
+    [(xls([], record(0x2F)), "encrypted"), (xls([], first_link=1), "loop"), (xls([])[:1500], "Error")],
+    ids=["encrypted", "looping", "truncated"],
+)
+def test_unusable_xls_files_give_a_reason(content, reason):
+    rows, found = read_whole(content, read_any)
+    assert not rows and reason in found
+
+
+def test_xlsb():
+    def item(kind: int, data: bytes = b"") -> bytes:
+        return bytes([kind] if kind < 128 else [kind & 127 | 128, kind >> 7]) + bytes([len(data)]) + data
+
+    def text(value: str) -> bytes:
+        return pack("<I", len(value)) + value.encode("utf-16-le")
+
+    def links(**targets: str) -> str:
+        return "<a>" + "".join(f'<b Id="{kind}" Type="x/{kind}" Target="{to}"/>' for kind, to in targets.items()) + "</a>"
+
+    values = [(7, 0, pack("<I", 0)), (3, 0, b"\x2a"), (2, 1, pack("<i", 1 << 2 | 2)), (9, 0, pack("<d", 0.25)), (8, 0, text("f")), (4, 0, b"\0")]
+    parts = {
+        "_rels/.rels": links(officeDocument="xl/workbook.bin"),
+        "xl/_rels/workbook.bin.rels": links(worksheet="s.bin", sharedStrings="t.bin", styles="u.bin"),
+        "xl/workbook.bin": item(153, b"\1\0\0\0") + item(156, bytes(8) + text("worksheet") + text("Año")),
+        "xl/t.bin": item(19, b"\0" + text(" ñ ")),
+        "xl/u.bin": item(47, pack("<HH", 0, 14)) + item(617) + item(47, pack("<HH", 0, 0)) + item(47, pack("<HH", 0, 14)),
+        "xl/s.bin": item(0, pack("<I", 4))
+        + b"".join(item(kind, pack("<II", at, style) + data) for at, (kind, style, data) in enumerate(values)),
+    }
+    content = io.BytesIO()
+    with ZipFile(content, "w") as package:
+        for name, data in parts.items():
+            package.writestr(name, data)
+    assert list(read_any(content.getvalue())) == [("Año", 0, 4, [" ñ ", None, "1904-01-02 00:00:00", "0.25", "f", "FALSE"])]
+
+
+def test_xlsx_is_read_too():
+    assert list(read_any(workbook({"A": {1: ["x"]}}))) == [("A", 0, 1, ["x"])]
