@@ -75,8 +75,7 @@ def run_upsert_hr(spark: SparkSession, args: Namespace) -> None:
 
 def run_merge_rosters(spark: SparkSession, args: Namespace) -> None:
     """Merge the new exports of a roster archive into the stored assignment history."""
-    archive = Feeds.read(spark, args.input, ["roster_archive"]).raw["roster_archive"]
-    masters.AssignmentHistory(spark, args.output).merge_archive(archive)
+    masters.AssignmentHistory(spark, args.output).merge_archive(Feeds.read(spark, args.input, ["roster_archive"]))
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:

@@ -13,6 +13,7 @@ from staffgauge.rules import DEFAULT_RULES, Rules
 
 # Spark's trim() and \s know only ASCII, but exports are full of no-break spaces.
 SPACE = r"\p{IsWhite_Space}"
+_SPACES = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c)[0] == "Z")
 
 
 def normalize_id(text: Column | str) -> Column:
@@ -30,7 +31,7 @@ def has_valid_check_character(person_id: str) -> Column:
 
 def trim_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(text, rf"\A{SPACE}+|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def normalize_text(text: Column | str) -> Column:

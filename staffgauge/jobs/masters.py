@@ -1,6 +1,6 @@
 """Stored tables that are brought up to date as exports arrive."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from staffgauge.operators.reduce import Fact, gather
 from staffgauge.plans import assignments, cleaning
 from staffgauge.plans.audits import dropped_rows
 from staffgauge.plans.feeds import Feeds
-from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import land
 from staffgauge.sinks.versions import KeyedTable, VersionLog
 
@@ -65,29 +64,29 @@ class AssignmentHistory:
 
     SCHEMA = "person_id string, store_key string, valid_from date, valid_to date, is_current boolean, exports int"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, folder: str):
         self._log = VersionLog(spark, folder, self.SCHEMA)
-        self._rules = rules
 
-    def merge(self, raw_export: DataFrame, export_date: date) -> None:
-        """Open the new and close the vanished assignments. Merging a date again changes nothing."""
+    def merge(self, roster: DataFrame, export_date: date) -> None:
+        """Open the new and close the vanished assignments of a clean roster. A date is merged only once."""
         version, merged = _version_of(export_date), self._log.versions()
         if version in merged:
             return
         if merged and version < merged[-1]:
             raise ValueError(f"The export of {export_date} is older than one already merged; rebuild the history")
         current = self._log.read(merged[-1:]).where("is_current")
-        export = cleaning.clean_roster(raw_export, self._rules)
-        self._log.commit(version, assignments.advance_assignments(current, export, export_date))
-
-    def merge_archive(self, raw_archive: DataFrame) -> list[date]:
-        """Merge, in date order, the exports of an archive that are still missing. Returns their dates."""
-        merged = F.date_format("export_date", "yyyyMMdd").cast("int").isin(self._log.versions())
-        # Dividing the archive by date once lets each merge read its own export only.
-        new = land(raw_archive.where(~merged).select("person_id", "store_label", "export_date"), "exports", "export_date")
-        days = distinct_days(new, "export_date").first().days
+        self._log.commit(version, assignments.advance_assignments(current, roster, export_date))
+
+    def merge_archive(self, feeds: Feeds) -> list[date]:
+        """Merge, in date order, the exports of the roster archive that are still missing. Returns their dates."""
+        merged = [datetime.strptime(f"{version:08}", "%Y%m%d").date() for version in self._log.versions()]
+        missing = feeds.raw["roster_archive"].where(~F.col("export_date").isin(merged))
+        # Cleaning the archive and dividing it by date once leaves each merge only its own export to read.
+        clean = cleaning.clean_roster(missing, feeds.rules).select("person_id", "store_key", "export_date")
+        exports = land(clean, "exports", "export_date")
+        days = distinct_days(exports, "export_date").first().days
         for day in days:
-            self.merge(new.where(F.col("export_date") == day), day)
+            self.merge(exports.where(F.col("export_date") == day), day)
         return days
 
     def read(self) -> DataFrame:

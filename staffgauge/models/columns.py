@@ -81,7 +81,8 @@ def _column_profiles(grid: DataFrame, tables: DataFrame) -> DataFrame:
             regexp_replace(regexp_replace(value, r'\p{L}[\p{L}\p{M} ]*', 'a'), r'\d', '9')
         )
     )"""
-    counts = cells.where("value != ''").selectExpr(*COLUMN, f"explode({clues}) AS clue").groupBy(*COLUMN, "clue").count()
+    found = cells.where("value != ''").selectExpr(*COLUMN, f"explode({clues}) AS clue")
+    counts = land(found.groupBy(*COLUMN, "clue").count(), "clues")
     totals = counts.groupBy(*COLUMN).agg(F.sum("count").alias("clues"))
     shares = lookup(counts, totals, "file_name", COLUMN[1:])
     return shares.selectExpr(*COLUMN, "clue", "ceil(1e6 * count / clues) AS share")

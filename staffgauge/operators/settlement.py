@@ -9,9 +9,9 @@ from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import stack
 from staffgauge.scratch import cut_lineage, land
 
-# A party deals in this many of its groups per pass and in the others during later passes. Up to this
-# number Spark applies the limit before the shuffle, so a party in very many groups is no hot key.
-GROUPS_PER_PASS = 1000
+# In one pass a party deals in at most LANES * GROUPS_PER_LANE of its groups; later passes take the rest.
+# Spark applies a limit of this size before the shuffle, so a party in very many groups is no hot key.
+LANES, GROUPS_PER_LANE = 128, 1000
 
 
 def settle(members: DataFrame) -> DataFrame:
@@ -48,9 +48,10 @@ def _two_sided(members: DataFrame) -> DataFrame:
 
 def _stakes(members: DataFrame, seed: int) -> DataFrame:
     """Divide each party's balance among its groups in rank order, giving each as much as it could use."""
-    ranked = Window.partitionBy("party").orderBy(F.xxhash64("group", F.lit(seed)), "group")
-    leading = members.withColumn("rank", F.row_number().over(ranked)).where(f"rank <= {GROUPS_PER_PASS}")
-    claimed = F.sum("faces").over(ranked.rowsBetween(Window.unboundedPreceding, 0))
+    order = F.xxhash64("group", F.lit(seed)), "group"
+    lane = Window.partitionBy("party", F.pmod(F.xxhash64("group"), F.lit(LANES))).orderBy(*order)
+    leading = members.withColumn("rank", F.row_number().over(lane)).where(f"rank <= {GROUPS_PER_LANE}")
+    claimed = F.sum("faces").over(Window.partitionBy("party").orderBy(*order))
     stakes = leading.withColumn("claimed", claimed).selectExpr(
         "group", "party", "balance > 0 AS gives", "least(faces, abs(balance) - (claimed - faces)) AS stake"
     )

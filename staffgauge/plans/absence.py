@@ -88,18 +88,25 @@ def monthly_store_absence(leaves: DataFrame, roster: DataFrame, stores: DataFram
 
 
 def leave_length_quantiles(leaves: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The spread of leave lengths per type. Quantiles come from a mergeable sketch, within 0.1% in rank."""
-    limit, percents = rules.long_leave_days, (25, 50, 75, 95)
-    spread = (
-        leaves.where("leave_days >= 1")
-        .groupBy("leave_type")
-        .agg(
-            F.expr("count(*) AS leaves"),
-            F.expr("min(leave_days) AS min_days"),
-            F.expr("max(leave_days) AS max_days"),
-            F.expr(f"count_if(leave_days > {limit}) AS over_{limit}_days"),
-            F.percentile_approx("leave_days", [percent / 100 for percent in percents], 1000).alias("quantiles"),
-        )
+    """The spread of leave lengths per type.
+
+    Lengths are whole days, so a count per length is a summary as small and as mergeable as a quantile
+    sketch. It is also faster to build, and the quantiles read from it have no error.
+    """
+    limit = rules.long_leave_days
+    histogram = leaves.where("leave_days >= 1").groupBy("leave_type", "leave_days").count()
+    ranked = histogram.selectExpr(
+        "*",
+        "sum(count) OVER (PARTITION BY leave_type ORDER BY leave_days) AS up_to",
+        "sum(count) OVER (PARTITION BY leave_type) AS total",
+    )
+    return ranked.groupBy("leave_type").agg(
+        F.expr("sum(count) AS leaves"),
+        F.expr("min(leave_days) AS min_days"),
+        F.expr("max(leave_days) AS max_days"),
+        F.expr(f"sum(IF(leave_days > {limit}, count, 0)) AS over_{limit}_days"),
+        *(
+            F.expr(f"min(leave_days) FILTER (WHERE 100 * up_to >= {percent} * total) AS p{percent}_days")
+            for percent in (25, 50, 75, 95)
+        ),
     )
-    quantiles = {f"p{percent}_days": F.get("quantiles", index) for index, percent in enumerate(percents)}
-    return spread.withColumns(quantiles).drop("quantiles")

@@ -1,6 +1,7 @@
 """The inputs of one report run, checked on arrival and cleaned on first use."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from functools import cached_property
 from typing import Self
 
@@ -46,8 +47,12 @@ class Feeds:
         return cls(read_tables(spark, folder, tables), rules, budget_sheet=budget_sheet)
 
     def replace(self, **raw: DataFrame) -> Self:
-        """The same run with some raw tables exchanged."""
-        return type(self)(self.raw | raw, self.rules, self.scope, self.budget_sheet)
+        """The same run with some raw tables exchanged. Plans already built for the others are kept."""
+        changed = copy(self)
+        changed.raw = self.raw | {table: check_columns(table, rows) for table, rows in raw.items()}
+        for name in [*raw, *(["budget_rows", "stores"] if "store_budget" in raw else [])]:
+            vars(changed).pop(name, None)
+        return changed
 
     @cached_property
     def roster(self) -> DataFrame:

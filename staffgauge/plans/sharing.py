@@ -4,6 +4,8 @@ The stores where one person has worked are all linked to each other. An agency I
 together, so links are never listed as pairs: such a set of stores is kept as one *circle*.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,29 +13,31 @@ from staffgauge.operators.components import connected_components
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import stack
 from staffgauge.operators.settlement import settle
-from staffgauge.scratch import cut_lineage
+from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.staffing import store_gaps
+from staffgauge.scratch import cut_lineages
 
 
-def staff_circles(stores: DataFrame, *rosters: DataFrame) -> DataFrame:
+def staff_circles(feeds: Feeds) -> DataFrame:
     """One row per ``circle`` and ``store_key`` in it, with the circle's smallest key as ``hub``.
 
     Only budgeted keys enter a person's set, which bounds it by the number of store codes. People with the
     same set share one circle.
     """
-    worked = stack(roster.select("person_id", "store_key") for roster in rosters).where("person_id != ''")
-    people = (
-        lookup(worked, stores.select("store_key"), "store_key", how="left_semi")
+    worked = stack(roster.select("person_id", "store_key") for roster in (feeds.roster, feeds.roster_archive))
+    return (
+        lookup(worked.where("person_id != ''"), feeds.stores.select("store_key"), "store_key", how="left_semi")
         .groupBy("person_id")
         .agg(F.expr("sort_array(collect_set(store_key)) AS keys"))
+        .groupBy("keys")
+        .agg(F.expr("min(person_id) AS circle"), F.expr("min(keys[0]) AS hub"))
+        .selectExpr("circle", "hub", "explode(keys) AS store_key")
     )
-    circles = people.groupBy("keys").agg(F.min("person_id").alias("circle"))
-    return circles.selectExpr("circle", "keys[0] AS hub", "keys").selectExpr("circle", "hub", "explode(keys) AS store_key")
 
 
-def sharing_clusters(stores: DataFrame, *rosters: DataFrame) -> DataFrame:
+def sharing_clusters(feeds: Feeds) -> DataFrame:
     """Each store's pool of directly or indirectly linked stores, and its number of direct neighbours."""
-    stores = cut_lineage(stores.select("store_code", "store_key"))
-    circles = cut_lineage(staff_circles(stores, *rosters))
+    stores, circles = cut_lineages(feeds.stores.select("store_code", "store_key"), staff_circles(feeds))
     pools = connected_components(circles.selectExpr("hub AS src", "store_key AS dst")).toDF("store_key", "pool")
     placed = stores.join(pools, "store_key", "left").join(_stores_in_reach(circles, stores), "store_key", "left")
     # A store where nobody has worked is a pool of its own. The number of store codes bounds the window.
@@ -46,10 +50,11 @@ def sharing_clusters(stores: DataFrame, *rosters: DataFrame) -> DataFrame:
     )
 
 
-def transfer_plan(summary: DataFrame, stores: DataFrame, *rosters: DataFrame) -> DataFrame:
+def transfer_plan(feeds: Feeds, as_of: date) -> DataFrame:
     """Moves of spare FTE to directly linked stores under budget, until no such move is left."""
-    gaps = cut_lineage(summary.select("store_code", "gap_fte").join(stores.select("store_code", "store_key"), "store_code"))
-    members = lookup(staff_circles(gaps, *rosters), gaps, "store_key", how="inner")
+    gaps = store_gaps(feeds, as_of).select("store_code", "store_key", "gap_fte")
+    gaps, circles = cut_lineages(gaps, staff_circles(feeds))
+    members = lookup(circles, gaps, "store_key", how="inner")
     moves = settle(members.selectExpr("circle AS group", "store_code AS party", "gap_fte AS balance"))
     return (
         moves.toDF("from_store", "to_store", "transfer_fte")
@@ -62,20 +67,22 @@ def transfer_plan(summary: DataFrame, stores: DataFrame, *rosters: DataFrame) ->
 def _stores_in_reach(circles: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store key, the number of distinct stores in its circles, its own included.
 
-    A circle is packed into a bitmap, with a key's bit given by its smallest code read in base 36. The
-    default codes fit 729 words. Keys shared by several stores get words of their own, which count that often.
+    Each circle becomes a bitmap, in which a key's bit is its smallest code read in base 36, and each key
+    unites the bitmaps of its circles. The default codes span three buckets at most, so the work is linear
+    in the size of a circle. Keys shared by several stores get bitmaps of their own, which count that often.
     """
     keys = stores.groupBy("store_key").agg(
         F.expr("bigint(conv(min(store_code), 36, 10)) AS slot"), F.expr("count(*) AS stores")
     )
-    words = (
+    bitmaps = (
         lookup(circles, keys, "store_key", how="inner")
-        .groupBy("circle", "stores", F.expr("slot DIV 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits"))
+        .groupBy("circle", "stores", F.bitmap_bucket_number("slot").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     )
+    # Sparse bitmaps compress so well that their measured size would wrongly invite a broadcast.
     unions = (
-        lookup(circles, words, "circle", how="inner")
-        .groupBy("store_key", "stores", "word")
-        .agg(F.expr("bit_or(bits) AS bits"))
+        lookup(circles, bitmaps.hint("merge"), "circle", how="inner")
+        .groupBy("store_key", "stores", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("keys"))
     )
-    return unions.groupBy("store_key").agg(F.expr("sum(stores * bit_count(bits)) AS in_reach"))
+    return unions.groupBy("store_key").agg(F.expr("sum(stores * keys) AS in_reach"))

@@ -181,13 +181,18 @@ def against_budget(
     return matched.withColumn("gap_fte", F.expr("actual_fte - authorized_fte"))
 
 
-def store_summary(feeds: Feeds, as_of: date) -> DataFrame:
-    """Headcount, capacity and gap of every staffed store.
+def store_gaps(feeds: Feeds, as_of: date) -> DataFrame:
+    """Every staffed store with all its budget columns, its headcount, capacity and gap.
 
     Staff is totalled by store key before it meets the budget, so a very large store is no hot join key.
     """
     totals = store_totals(staff_on(feeds, as_of), [*feeds.scope, "store_key"])
-    return against_budget(totals, matchable_stores(feeds), feeds.scope).select(*feeds.scope, *SUMMARY_COLUMNS)
+    return against_budget(totals, matchable_stores(feeds), feeds.scope)
+
+
+def store_summary(feeds: Feeds, as_of: date) -> DataFrame:
+    """The report's store table. Unstaffed stores and people without a store are not in it."""
+    return store_gaps(feeds, as_of).select(*feeds.scope, *SUMMARY_COLUMNS)
 
 
 def summarize_detail(detail: DataFrame, stores: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

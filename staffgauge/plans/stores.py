@@ -1,13 +1,13 @@
 """Where matching people to stores by name goes wrong."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.functions.text import normalize_text, store_key
 from staffgauge.operators.joins import lookup
-from staffgauge.operators.reduce import Fact, gather, row_count
+from staffgauge.operators.reduce import Fact, gather
 from staffgauge.operators.similarity import close_matches
-from staffgauge.rules import DEFAULT_RULES, Rules
+from staffgauge.plans.feeds import Feeds
 from staffgauge.scratch import cut_lineage
 
 
@@ -22,35 +22,34 @@ def with_key_sharing(stores: DataFrame) -> DataFrame:
     )
 
 
-def key_collisions(stores: DataFrame, roster: DataFrame) -> DataFrame:
+def key_collisions(feeds: Feeds) -> DataFrame:
     """Stores whose names give the same key, so that the report counts their staff at each of them."""
-    shared = with_key_sharing(stores.where("store_key != ''")).where("stores_sharing > 1")
-    return shared.join(roster.groupBy("store_key").count(), "store_key", "left").selectExpr(
+    shared = with_key_sharing(feeds.stores.where("store_key != ''")).where("stores_sharing > 1")
+    return shared.join(gather(["store_key"], [_roster_rows(feeds)]), "store_key", "left").selectExpr(
         "store_code",
         "store_key",
         "store_name",
         "authorized_fte",
         "stores_sharing",
         "is_last",
-        "coalesce(count, 0) AS roster_rows",
+        "coalesce(roster_rows, 0) AS roster_rows",
     )
 
 
-def unstaffed_stores(stores: DataFrame, roster: DataFrame, archive: DataFrame) -> DataFrame:
+def unstaffed_stores(feeds: Feeds) -> DataFrame:
     """Budgeted stores that the summary leaves out for lack of staff, and when they last had any."""
-    facts = [row_count("listed", roster), Fact("last_staffed_on", archive, F.col("export_date"), F.max)]
-    seen = lookup(stores, gather(["store_key"], facts), "store_key")
-    return seen.where("coalesce(listed, 0) = 0").select("store_code", "store_name", "authorized_fte", "last_staffed_on")
+    archived = _keyed_labels(feeds, "roster_archive", F.expr("max(export_date) AS export_date"))
+    facts = [_roster_rows(feeds), Fact("last_staffed_on", archived, F.col("export_date"), F.max)]
+    seen = lookup(feeds.stores, gather(["store_key"], facts), "store_key")
+    return seen.where("roster_rows IS NULL").select("store_code", "store_name", "authorized_fte", "last_staffed_on")
 
 
-def unmatched_labels(
-    roster: DataFrame, stores: DataFrame, raw_budget: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def unmatched_labels(feeds: Feeds) -> DataFrame:
     """Roster keys without a budgeted store, whose people drop out of the summary.
 
     The reason is ``not_in_force`` if some other sheet or an invalid row of the budget has the name.
     """
-    strays = lookup(roster, stores.select("store_key"), "store_key", how="left_anti")
+    strays = lookup(feeds.roster, feeds.stores.select("store_key"), "store_key", how="left_anti")
     sets = [["store_key", "store_label"], ["store_key", "person_id"]]
     counts = strays.groupingSets(sets, "store_key", "store_label", "person_id").count()
     keys = counts.groupBy("store_key").agg(
@@ -58,15 +57,15 @@ def unmatched_labels(
         F.expr("sum(count) FILTER (WHERE person_id IS NULL) AS roster_rows"),
         F.expr("count(person_id) AS people"),
     )
-    names = raw_budget.select("master_name").distinct()
-    known = names.select(store_key(normalize_text("master_name"), rules).alias("store_key")).distinct()
+    names = feeds.raw["store_budget"].select("master_name").distinct()
+    known = names.select(store_key(normalize_text("master_name"), feeds.rules).alias("store_key")).distinct()
     judged = lookup(keys, known.withColumn("reason", F.lit("not_in_force")), "store_key")
     return judged.withColumn("reason", F.expr("IF(store_key = '', 'blank', coalesce(reason, 'unknown'))"))
 
 
-def label_suggestions(roster: DataFrame, stores: DataFrame, edits: int = 2) -> DataFrame:
+def label_suggestions(feeds: Feeds, edits: int = 2) -> DataFrame:
     """For each roster key without a store, the nearest budget key within ``edits``, and how many tie."""
-    facts = [row_count("roster_rows", roster), Fact("code", stores, F.col("store_code"), F.min)]
+    facts = [_roster_rows(feeds), Fact("code", feeds.stores, F.col("store_code"), F.min)]
     keys = cut_lineage(gather(["store_key"], facts).where("store_key != ''"))
     strays = keys.where("code IS NULL").selectExpr("store_key AS probe", "roster_rows")
     known = keys.where("code IS NOT NULL").selectExpr("store_key AS target", "code")
@@ -85,3 +84,13 @@ def label_suggestions(roster: DataFrame, stores: DataFrame, edits: int = 2) -> D
         "best.distance AS distance",
         "coalesce(best.tied, 0) AS tied_keys",
     )
+
+
+def _keyed_labels(feeds: Feeds, table: str, aggregate: Column) -> DataFrame:
+    """Aggregate a roster by its raw labels and add their keys, so that each spelling is keyed only once."""
+    labels = feeds.raw[table].groupBy("store_label").agg(aggregate)
+    return labels.withColumn("store_key", store_key(normalize_text("store_label"), feeds.rules))
+
+
+def _roster_rows(feeds: Feeds) -> Fact:
+    return Fact("roster_rows", _keyed_labels(feeds, "roster", F.expr("count(*) AS uses")), F.col("uses"), F.sum)

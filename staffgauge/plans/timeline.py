@@ -11,7 +11,7 @@ from staffgauge.plans import staffing
 from staffgauge.plans.budget import monthly_sheets
 from staffgauge.plans.cleaning import clean_stores
 from staffgauge.plans.feeds import Feeds
-from staffgauge.plans.leaves import absences_by_day, overlaps
+from staffgauge.plans.leaves import absences_by_day, leave_periods, overlaps
 
 
 def daily_capacity(feeds: Feeds, first: date, last: date) -> DataFrame:
@@ -25,8 +25,7 @@ def daily_capacity(feeds: Feeds, first: date, last: date) -> DataFrame:
     clipped = F.expr(f"sequence(greatest(start_date, DATE '{first}'), least(end_date, DATE '{last}'))")
     leaves = feeds.leaves.where(overlaps(first, last)).where("end_date IS NULL OR end_date >= start_date")
     absences = (
-        absences_by_day(leaves, clipped, feeds.rules)
-        .where("is_long_medical OR is_vacation")
+        absences_by_day(leave_periods(leaves, feeds.rules), clipped)
         .groupBy("person_id")
         .agg(F.expr("collect_list(struct(as_of, is_long_medical, is_vacation)) AS days"))
     )
@@ -74,8 +73,9 @@ def staffing_history(feeds: Feeds) -> DataFrame:
     exports = distinct_days(archive, "export_date")
 
     covered = F.expr("filter(days, day -> start_date <= day AND (end_date IS NULL OR day <= end_date))")
-    leaves = feeds.leaves.withColumn("days", exports.scalar())
-    absences = absences_by_day(leaves, covered, rules).where("is_long_medical")
+    recent = feeds.leaves.where(F.isnull("end_date") | (F.col("end_date") >= F.get(exports.scalar(), 0)))
+    periods = leave_periods(recent, rules).withColumn("days", exports.scalar())
+    absences = absences_by_day(periods, covered).where("is_long_medical")
     past = feeds.replace(roster=archive.distinct())
     staff = lookup(
         staffing.counted_roster(past, staffing.override_fact(past)),

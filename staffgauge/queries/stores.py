@@ -20,36 +20,31 @@ def budget_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster labels that match no budgeted store, whose people silently drop out of the summary."""
-    feeds = Feeds.read(spark, data_dir, ["roster", "store_budget"])
-    return stores.unmatched_labels(feeds.roster, feeds.stores, feeds.raw["store_budget"])
+    return stores.unmatched_labels(Feeds.read(spark, data_dir, ["roster", "store_budget"]))
 
 
 def store_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store that each unmatched roster label most likely means."""
-    feeds = Feeds.read(spark, data_dir, ["roster", "store_budget"])
-    return stores.label_suggestions(feeds.roster, feeds.stores)
+    return stores.label_suggestions(Feeds.read(spark, data_dir, ["roster", "store_budget"]))
 
 
 def unstaffed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budgeted stores with nobody on the roster, and when they last had staff."""
     feeds = Feeds.read(spark, data_dir, ["store_budget", "roster", "roster_archive"])
-    return decimals_as_doubles(stores.unstaffed_stores(feeds.stores, feeds.roster, feeds.roster_archive))
+    return decimals_as_doubles(stores.unstaffed_stores(feeds))
 
 
 def store_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores whose names give the same key, so that their staff is counted at each of them."""
-    feeds = Feeds.read(spark, data_dir, ["store_budget", "roster"])
-    return decimals_as_doubles(stores.key_collisions(feeds.stores, feeds.roster))
+    return decimals_as_doubles(stores.key_collisions(Feeds.read(spark, data_dir, ["store_budget", "roster"])))
 
 
 def store_sharing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pools of stores that share or exchange staff, directly or through others."""
-    feeds = Feeds.read(spark, data_dir, ["store_budget", "roster", "roster_archive"])
-    return sharing.sharing_clusters(feeds.stores, feeds.roster, feeds.roster_archive)
+    return sharing.sharing_clusters(Feeds.read(spark, data_dir, ["store_budget", "roster", "roster_archive"]))
 
 
 def surplus_transfer_plan(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Proposed moves of spare FTE from stores over budget to stores under it that they share staff with."""
     feeds = Feeds.read(spark, data_dir, [*REPORT_TABLES, "roster_archive"])
-    plan = sharing.transfer_plan(store_summary(feeds, as_of), feeds.stores, feeds.roster, feeds.roster_archive)
-    return decimals_as_doubles(plan)
+    return decimals_as_doubles(sharing.transfer_plan(feeds, as_of))

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffgauge.session import in_parallel
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,6 +35,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cut_lineages(*tables: DataFrame) -> list[DataFrame]:
+    """``cut_lineage`` for several tables at the same time."""
+    _shared_root(tables[0].sparkSession)
+    return in_parallel(tables[0].sparkSession, cut_lineage, tables)
+
+
 def land(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table. Its readers get pruning and a measured size."""
     path = scratch_folder(rows.sparkSession, label)

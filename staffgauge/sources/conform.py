@@ -27,6 +27,8 @@ _LAYOUT_TYPE = """array<struct<
     fields: array<struct<name: string, headers: array<string>, position: int, required: boolean>>
 >>"""
 _NOT_EMPTY = "exists(cells, cell -> cell != '')"
+# A cheap test that spares most rows the normalizing of every cell.
+_MAY_BE_HEADER = "contains(upper(concat_ws('', cells)), coalesce(substring_index(header.equal, ' ', 1), ''))"
 _IS_HEADER = """
     (header.equal IS NULL OR IF(
         header.equal_at IS NULL, array_contains(headers, header.equal), get(headers, header.equal_at) = header.equal
@@ -97,7 +99,7 @@ def inspect_sheets(
     found = (
         _of_feeds(top, layouts)
         .join(specs, "feed")
-        .where(f"src_row BETWEEN header.first_row AND header.last_row AND {_NOT_EMPTY}")
+        .where(f"src_row BETWEEN header.first_row AND header.last_row AND {_MAY_BE_HEADER} AND {_NOT_EMPTY}")
         .transform(with_parsed, headers=F.transform("cells", header_text))
         .where(_IS_HEADER)
         .groupBy(*table)

@@ -61,6 +61,11 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A lone file of this size tends to be read by one task. Parsing its text costs several times more than
+# shuffling it, so it is shared out first. Larger files and folders of files are split by Spark.
+LONE_FILE_BYTES = range(2**20, 2**25)
+BYTES_PER_TASK = 2**17
+
 
 class Table(NamedTuple):
     """A table that the jobs read: its export, the columns it needs, and whether a run can go without it."""
@@ -99,13 +104,14 @@ def read_export(spark: SparkSession, folder: str, export: str) -> DataFrame:
     Unknown columns are kept. Absent ones stay absent instead of turning into nulls, so that
     ``check_columns`` can tell a lost column from an empty one.
     """
-    path = f"{folder}/{export}"
-    if storage.exists(spark, f"{path}.parquet"):
-        rows = spark.read.parquet(f"{path}.parquet")
-    elif storage.exists(spark, f"{path}.csv"):
-        rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(f"{path}.csv")
+    if storage.exists(spark, path := f"{folder}/{export}.parquet"):
+        rows = spark.read.parquet(path)
+    elif storage.exists(spark, path := f"{folder}/{export}.csv"):
+        rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
     else:
         raise FeedError(f"Feed {export} is missing from {folder}")
+    if (size := storage.file_size(spark, path)) in LONE_FILE_BYTES and "src_row" in rows.columns:
+        rows = rows.repartition(min(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "src_row")
     declared = SCHEMAS[export]
     casts = {
         name: F.col(quoted(name)).cast(declared[name])

@@ -145,17 +145,17 @@ def test_assignment_history(spark, tmp_path):
     days = [date(2026, month, 1) for month in (1, 2, 3, 4)]
     listed = [[("1", "A"), ("1", "a"), ("2", "A")], [("1", "OKM A"), ("2", "B")], [(None, "A")], [("1", "A")]]
     archive = export(spark, "roster_archive", [(day, n, *row) for day, rows in zip(days, listed) for n, row in enumerate(rows)])
-    history = masters.AssignmentHistory(spark, str(tmp_path))
+    feeds, history = Feeds({"roster_archive": archive}), masters.AssignmentHistory(spark, str(tmp_path))
 
-    assert history.merge_archive(archive.where("month(export_date) < 3")) == days[:2]
+    assert history.merge_archive(feeds.replace(roster_archive=archive.where("month(export_date) < 3"))) == days[:2]
     before = rows_of(history.read())
     with pytest.raises(SparkRuntimeException, match="stopped"):
-        history.merge(failing(archive, "person_id"), days[2])
+        history.merge(failing(feeds.roster_archive, "person_id"), days[2])
     assert_same_rows(history.read(), before)
-    assert history.merge_archive(archive) == days[2:]
-    history.merge(archive, days[3])
+    assert history.merge_archive(feeds) == days[2:]
+    history.merge(feeds.roster_archive, days[3])
     with pytest.raises(ValueError, match="older"):
-        history.merge(archive, date(2026, 1, 15))
+        history.merge(feeds.roster_archive, date(2026, 1, 15))
 
     expected = [
         ("1", "A", days[0], days[2], False, 2),

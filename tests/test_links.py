@@ -144,7 +144,8 @@ def test_surplus_transfer_plan(spark, data_dir):
 
 
 def test_settling_hubs_chains_and_large_groups_is_complete_and_repeatable(spark, configure, monkeypatch):
-    monkeypatch.setattr(settlement, "GROUPS_PER_PASS", 30)
+    monkeypatch.setattr(settlement, "LANES", 3)
+    monkeypatch.setattr(settlement, "GROUPS_PER_LANE", 10)
     random = Random(0)
     balances = {f"{n}": Decimal(random.randint(-3_000_000, 3_000_000)) / 10**6 for n in range(400)}
     balances |= {"rich": Decimal(900), "poor": Decimal(-900), "5": Decimal(0)}
