@@ -16,7 +16,7 @@ from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.session import build_session
 from staffgauge.sinks.reports import FORMAT_OPTIONS, ReportStore
 from staffgauge.sources.exports import REPORT_TABLES, STAFF_TABLES, FeedError, read_export
-from staffgauge.sources.files import list_files
+from staffgauge.sources.files import list_files, watch_files
 from staffgauge.sources.legacy import read_any
 from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.files import SnapshotTracker, WorkbookIngest
@@ -55,17 +55,19 @@ def run_restate(spark: SparkSession, args: Namespace) -> None:
 def run_folders(spark: SparkSession, args: Namespace) -> None:
     """Publish a report for every folder of spreadsheet files in the input folder."""
     files = read_export(spark, args.input, "workbooks") if args.from_table else list_files(spark, args.input)
-    reports, reader = ReportStore(spark, args.output), read_any if args.binary_formats else read_xlsx
+    reports = ReportStore(spark, args.output, split_by="folder" if args.split_folders else None)
+    reader = read_any if args.binary_formats else read_xlsx
     published, checks = folders.publish_folder_reports(files, reports, args.as_of, _rules(args), reader)
     if checks.where("folder_ok").isEmpty():
         raise FeedError(f"No folder is usable; see {reports.path('input_check', args.as_of)}")
+    daily.publish_diagnostics(published.person_detail, reports, args.as_of, ["folder"])
     if args.workbooks:
-        folders.export_workbooks(published, checks, reports.path("workbooks"), args.as_of)
+        folders.export_workbooks(published, checks, reports, args.as_of)
 
 
 def run_quarantine(spark: SparkSession, args: Namespace) -> None:
-    """Store the raw rows that cleaning drops, with their reasons."""
-    masters.quarantine_dropped_rows(_feeds(spark, args, SCREENED_TABLES), args.output)
+    """Publish the raw rows that cleaning drops, with their reasons."""
+    daily.publish_quarantine(_feeds(spark, args, SCREENED_TABLES), ReportStore(spark, args.output), args.as_of)
 
 
 def run_upsert_hr(spark: SparkSession, args: Namespace) -> None:
@@ -79,8 +81,10 @@ def run_merge_rosters(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
-    """Follow the Parquet files that arrive in the input folder with a streaming job."""
-    STREAM_JOBS[args.job](spark, args).start(args.input, args.every).awaitTermination()
+    """Follow the leave exports (Parquet) or folders of spreadsheet files that arrive in the input folder."""
+    job = STREAM_JOBS[args.job](spark, args)
+    from_files = job.export == "workbooks" and not args.from_table
+    job.start(watch_files(spark, args.input) if from_files else job.watch(args.input), args.every).awaitTermination()
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -101,9 +105,10 @@ STREAM_JOBS = {
 
 
 def build_parser() -> ArgumentParser:
-    dated, formatted, ruled = (ArgumentParser(add_help=False) for _ in range(3))
+    dated, formatted, filed, ruled = (ArgumentParser(add_help=False) for _ in range(4))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="evaluation date (today)")
     formatted.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    filed.add_argument("--from-table", action="store_true", help="take spreadsheet files from a workbooks table")
     ruled.add_argument("--long-leave-days", type=int, default=DEFAULT_RULES.long_leave_days)
     ruled.add_argument("--collapse-duplicates", action="store_true", help="count each person once per store")
     ruled.add_argument("--hr-titles-only", action="store_true", help="never fall back on the roster's titles")
@@ -127,14 +132,14 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
     command("restate", run_restate, dated, ruled)
-    from_files = command("folders", run_folders, dated, ruled)
+    from_files = command("folders", run_folders, dated, filed, ruled)
     from_files.add_argument("--workbooks", action="store_true", help="also write each folder's report as .xlsx")
     from_files.add_argument("--binary-formats", action="store_true", help="also read .xls and .xlsb files")
-    from_files.add_argument("--from-table", action="store_true", help="take the files from a workbooks table")
-    command("quarantine", run_quarantine, fed)
+    from_files.add_argument("--split-folders", action="store_true", help="give each folder its own output files")
+    command("quarantine", run_quarantine, dated, fed)
     command("upsert-hr", run_upsert_hr)
     command("merge-rosters", run_merge_rosters)
-    stream = command("stream", run_stream, dated, fed)
+    stream = command("stream", run_stream, dated, filed, fed)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     stream.add_argument("--feeds", help="folder of the other exports, for store-gap")
@@ -149,7 +154,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     if args.run is run_stream and args.job == "store-gap" and not args.feeds:
         parser.error("store-gap needs --feeds")
-    if args.run is run_query and args.as_of and "as_of" not in inspect.signature(ready_made_queries()[args.name]).parameters:
+    if args.run is run_query and args.as_of and not _has_date(ready_made_queries()[args.name]):
         parser.error(f"{args.name} has no evaluation date")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("staffgauge").setLevel(logging.INFO)
@@ -161,6 +166,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _has_date(query: Callable) -> bool:
+    return "as_of" in inspect.signature(query).parameters
+
+
 def _rules(args: Namespace) -> Rules:
     return Rules(
         long_leave_days=args.long_leave_days,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.operators.reduce import stack
 from staffgauge.plans import staffing
+from staffgauge.plans.audits import dropped_rows
 from staffgauge.plans.diagnostics import DIAGNOSTICS, weight_usage
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_current, overlaps, ranked_leave
@@ -18,6 +19,7 @@ from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import cut_lineage, land
 from staffgauge.session import in_parallel, side_by_side
 from staffgauge.sinks.reports import ReportStore
+from staffgauge.sources.exports import FeedError
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,12 @@ def publish_detail(
     """
     budgets = stores.select(*scope, "store_code", "store_name", "authorized_fte")
     with reports.publishing(as_of):
-        detail = reports.write("person_detail", as_of, detail)
+        detail, budgets = side_by_side(
+            reports.spark, lambda: reports.write("person_detail", as_of, detail), lambda: land(budgets, "stores")
+        )
         summary = staffing.summarize_detail(detail, budgets, scope).orderBy(*scope, "store_code")
         summary = reports.write("store_summary", as_of, summary)
-        pivot = reports.write("store_pivot", as_of, staffing.store_pivot(summary, scope).orderBy(*scope, "store_code"))
+        pivot = reports.write("store_pivot", as_of, staffing.store_pivot(summary, scope))
     log.info("Published the report for %s in %s", as_of, reports.folder)
     return Report(detail, summary, pivot)
 
@@ -52,17 +56,21 @@ def publish_report(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
     return publish_detail(staffing.person_detail(feeds, as_of), feeds.stores, reports, as_of, feeds.scope)
 
 
-def publish_diagnostics(detail: DataFrame, reports: ReportStore, as_of: date) -> dict[str, DataFrame]:
+def publish_diagnostics(detail: DataFrame, reports: ReportStore, as_of: date, scope: Sequence[str] = ()) -> None:
     """Publish unmapped titles, weight profile, common weights and mapping examples beside a report."""
-    usage = cut_lineage(weight_usage(detail))
-    tables = in_parallel(reports.spark, lambda name: reports.write(name, as_of, DIAGNOSTICS[name](usage)), DIAGNOSTICS)
-    return dict(zip(DIAGNOSTICS, tables))
+    usage = cut_lineage(weight_usage(detail, scope))
+    in_parallel(reports.spark, lambda name: reports.write(name, as_of, DIAGNOSTICS[name](usage, scope)), DIAGNOSTICS)
+
+
+def publish_quarantine(feeds: Feeds, reports: ReportStore, as_of: date) -> DataFrame:
+    """Publish the raw rows that cleaning drops, with their values and reasons, for the feeds' owners to fix."""
+    return reports.write("quarantine", as_of, dropped_rows(feeds))
 
 
 def run_daily(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
     """The daily run: the report and its diagnostics."""
     report = publish_report(feeds, reports, as_of)
-    publish_diagnostics(report.person_detail, reports, as_of)
+    publish_diagnostics(report.person_detail, reports, as_of, feeds.scope)
     return report
 
 
@@ -94,26 +102,30 @@ def backfill(feeds: Feeds, reports: ReportStore, first: date, last: date, at_onc
     return pending
 
 
-def restate(reports: ReportStore, as_of: date, late_leaves: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def restate(
+    reports: ReportStore, as_of: date, late_leaves: DataFrame, rules: Rules = DEFAULT_RULES, scope: Sequence[str] = ()
+) -> DataFrame:
     """Correct a date published as Parquet with clean leaves that were entered later. Returns each store's change.
 
     The late leaves compete with the deciding leave stored in the detail, so neither the leave history nor
     that day's other feeds are needed. The outcome equals a fresh run, and applying rows twice changes nothing.
     """
     if not reports.is_complete(as_of):
-        raise ValueError(f"{reports.folder} has no complete report for {as_of}; publish that date first")
-    stored_leave = F.when(F.expr("leave_row IS NOT NULL"), ranked_leave(F.col("leave_current"), "leave_start", "leave_row"))
-    first = reports.read("person_detail", as_of).withColumns({"leave": stored_leave, "_first_fte": F.col("actual_fte")})
-    # Both come from the files that are about to be replaced, so they are stored elsewhere first.
-    detail, stores = side_by_side(
-        reports.spark,
-        lambda: land(staffing.finish_detail(staffing.weigh_in_leaves(first, late_leaves, as_of), rules), "restated"),
-        lambda: land(reports.read("store_summary", as_of), "stores"),
+        raise FeedError(f"{reports.folder} has no complete report for {as_of}; publish that date first")
+    summary = reports.read("store_summary", as_of)
+    if unknown := set(summary.columns) - {*scope, *staffing.SUMMARY_COLUMNS}:
+        raise FeedError(f"The report is divided by {', '.join(unknown)}, so the late leaves must be too")
+    stored_leave = ranked_leave(F.col("leave_current"), "leave_start", "leave_row")
+    first = reports.read("person_detail", as_of).withColumns(
+        {"leave": F.when(F.isnotnull("leave_row"), stored_leave), "_first_fte": F.col("actual_fte")}
     )
-    publish_detail(detail.drop("_first_fte"), stores, reports, as_of)
+    restated = staffing.finish_detail(staffing.weigh_in_leaves(first, late_leaves, as_of, scope), rules)
+    # Both come from the files that are about to be replaced, so they are stored elsewhere first.
+    detail, stores = side_by_side(reports.spark, lambda: land(restated, "restated"), lambda: land(summary, "stores"))
+    publish_detail(detail.drop("_first_fte"), stores, reports, as_of, scope)
     return (
         detail.where("store_code IS NOT NULL")
-        .groupBy("store_code")
+        .groupBy(*scope, "store_code")
         .agg(
             F.expr("sum(_first_fte) AS first_fte"),
             F.expr("sum(actual_fte) AS restated_fte"),

@@ -14,7 +14,7 @@ from staffgauge.jobs.daily import Report, publish_report
 from staffgauge.plans.feeds import Feeds
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import cut_lineage, land
-from staffgauge.session import spread, task_count
+from staffgauge.session import side_by_side, spread, task_count
 from staffgauge.sinks.problems import log_problems, record_checks
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sinks.workbooks import Sheet, write_workbooks
@@ -47,9 +47,9 @@ def choose_files(files: DataFrame, path: str) -> DataFrame:
 
 
 def land_workbooks(files: DataFrame, path: str, reader: Reader = read_xlsx) -> DataFrame:
-    """Decode every file into a stored table and return it. Unreadable files are in it with their reason."""
+    """Decode every file into a new stored table and return it. Unreadable files are in it with their reason."""
     decoded = decode_workbooks(spread(files, "file_id"), reader)
-    decoded.write.parquet(path, mode="overwrite", partitionBy="kind")
+    decoded.write.parquet(path, partitionBy="kind")
     return files.sparkSession.read.schema(decoded.schema).parquet(path)
 
 
@@ -70,8 +70,10 @@ def check_folders(files: DataFrame, rules: Rules = DEFAULT_RULES, reader: Reader
                       WHEN reason IS NOT NULL THEN 'unreadable'
                       WHEN sheet IS NULL THEN 'no_sheet'
                       ELSE problem END"""
-    judged = conform.with_status(tables.withColumn("problem", F.expr(problem)))
-    return Intake(grid, judged.withColumn("folder_ok", F.expr("every(status != 'failed') OVER (PARTITION BY folder)")))
+    screened = conform.with_status(tables.withColumn("problem", F.expr(problem)))
+    return Intake(
+        grid, screened.withColumn("folder_ok", F.expr("every(status != 'failed') OVER (PARTITION BY folder)"))
+    )
 
 
 def folder_feeds(intake: Intake, rules: Rules = DEFAULT_RULES) -> Feeds:
@@ -79,7 +81,8 @@ def folder_feeds(intake: Intake, rules: Rules = DEFAULT_RULES) -> Feeds:
     fields, shared = conform.field_names(*REPORT_LAYOUTS), ["folder", "src_row"]
     rows = conform.data_rows(intake.grid, intake.checks.where("folder_ok"), fields, FILE_KEYS)
     others = F.when(F.expr("table_name = 'roster'"), F.to_json(conform.other_cells()))
-    rows = land(rows.select(*shared, "sheet", *fields, others.alias("other_cells"), "table_name"), "feeds", "table_name")
+    columns = [*shared, "sheet", *fields, others.alias("other_cells"), "table_name"]
+    rows = land(rows.select(*columns), "feeds", "table_name")
     extras = {"roster": ["other_cells"], "store_budget": ["sheet"]}
     raw = {
         layout.table_name: rows.where(f"table_name = '{layout.table_name}'").select(
@@ -100,13 +103,19 @@ def publish_folder_reports(
     """
     intake = check_folders(files, rules, reader)
     intake = intake._replace(checks=land(intake.checks, "checks"))
-    checks = reports.write("input_check", as_of, intake.checks.select(*CHECK_COLUMNS, "sheet", "missing_fields", "reason"))
-    log_problems(checks, "folder", reports.path("input_check", as_of))
-    return publish_report(folder_feeds(intake, rules), reports, as_of), checks
+    findings = intake.checks.select(*CHECK_COLUMNS, "sheet", "missing_fields", "reason")
+    report, checks = side_by_side(
+        reports.spark,
+        lambda: publish_report(folder_feeds(intake, rules), reports, as_of),
+        lambda: _publish_checks("input_check", findings, reports, as_of),
+    )
+    return report, checks
 
 
-def export_workbooks(report: Report, checks: DataFrame, folder: str, as_of: date, max_rows: int = MAX_ROWS) -> DataFrame:
-    """Hand each usable input folder its report as a three-sheet workbook, in a folder of its own.
+def export_workbooks(
+    report: Report, checks: DataFrame, reports: ReportStore, as_of: date, max_rows: int = MAX_ROWS
+) -> DataFrame:
+    """Hand each usable input folder its report as a three-sheet workbook, in ``workbooks/folder=<name>``.
 
     Returns each ``folder`` with the ``uri`` of its file, or with the ``problem`` that it has too many rows.
     """
@@ -114,12 +123,12 @@ def export_workbooks(report: Report, checks: DataFrame, folder: str, as_of: date
         Sheet(SHEET_NAMES[table], rows, "src_row" if table == "person_detail" else "store_code")
         for table, rows in report._asdict().items()
     ]
-    name = WORKBOOK_NAME.format(as_of=as_of)
+    folder, name = reports.path("workbooks"), WORKBOOK_NAME.format(as_of=as_of)
     written = write_workbooks(checks.where("folder_ok").select("folder").distinct(), sheets, folder, name, max_rows)
     outcome = written.selectExpr(
         "*", f"'{name}' AS file_name", "'workbook' AS table_name", "IF(uri IS NULL, 'too_many_rows', NULL) AS problem"
     )
-    return record_checks(conform.with_status(outcome), "folder", f"{folder}/export_check/as_of={as_of}")
+    return _publish_checks("export_check", conform.with_status(outcome), reports, as_of)
 
 
 def verify_workbooks(exported: DataFrame) -> DataFrame:
@@ -136,3 +145,9 @@ def verify_workbooks(exported: DataFrame) -> DataFrame:
             F.expr(f"sum(IF(src_row > 0, cast(get(cells, position) AS {FTE_TOTAL}), 0)) AS actual_fte"),
         )
     )
+
+
+def _publish_checks(table: str, checks: DataFrame, reports: ReportStore, as_of: date) -> DataFrame:
+    stored = reports.write(table, as_of, checks)
+    log_problems(stored, "folder", reports.path(table, as_of))
+    return stored

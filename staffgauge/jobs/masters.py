@@ -9,7 +9,6 @@ from staffgauge.functions.numbers import FTE
 from staffgauge.operators.periods import distinct_days
 from staffgauge.operators.reduce import Fact, gather
 from staffgauge.plans import assignments, cleaning
-from staffgauge.plans.audits import dropped_rows
 from staffgauge.plans.feeds import Feeds
 from staffgauge.scratch import land
 from staffgauge.sinks.versions import KeyedTable, VersionLog
@@ -95,18 +94,14 @@ class AssignmentHistory:
 
 
 def update_headcount_sketches(archive: DataFrame, path: str) -> DataFrame:
-    """Store a sketch per store for the exports in a clean archive, and return those of all stored exports."""
+    """Add a sketch per store and export of a clean archive to those at ``path``, and return them all.
+
+    Uniting sketches counts nobody twice, so exports may be added in parts or more than once.
+    """
     sketches = assignments.headcount_sketches(archive)
-    sketches.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "export_date")
+    sketches.write.parquet(path, mode="append")
     return archive.sparkSession.read.schema(sketches.schema).parquet(path)
 
 
-def quarantine_dropped_rows(feeds: Feeds, path: str) -> DataFrame:
-    """Replace the quarantine table with the rows that cleaning drops from these feeds, and return it."""
-    dropped = dropped_rows(feeds)
-    dropped.write.parquet(path, "overwrite", "table_name")
-    return dropped.sparkSession.read.schema(dropped.schema).parquet(path)
-
-
 def _version_of(export_date: date) -> int:
     return int(f"{export_date:%Y%m%d}")

@@ -18,12 +18,9 @@ def long_leave_risk(leaves: DataFrame, split: date, rules: Rules = DEFAULT_RULES
     The model learns from leaves that ended before ``split``. It sees a leave's type and how many long and
     short medical leaves the person had finished before it began, never the leave's own end.
     """
-    medical = land(
-        leaves.where("is_medical AND (leave_days >= 1) IS NOT FALSE").selectExpr(
-            "src_row", "person_id", "leave_type", "start_date", "end_date", f"leave_days > {rules.long_leave_days} AS is_long"
-        ),
-        "medical",
-    )
+    is_long = f"leave_days > {rules.long_leave_days} AS is_long"
+    sound = leaves.where("is_medical AND (leave_days >= 1) IS NOT FALSE")
+    medical = land(sound.selectExpr("src_row", "person_id", "leave_type", "start_date", "end_date", is_long), "medical")
     # One row per person and day bounds the running counts by the calendar, even for a shared ID.
     days = (
         medical.selectExpr("person_id", "stack(2, start_date, NULL, end_date, is_long) AS (day, ended_long)")

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from staffgauge.scratch import cut_lineage
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows in ascending ``order``, numbered from 1 in ``rank_no``."""
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The first ``count`` rows of each ``scope`` in ascending ``order``, numbered from 1 in ``rank_no``.
+
+    Either way, every task cuts its rows down to its own leaders before they are compared.
+    """
+    if scope:
+        rank_no = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
+        return rows.select(rank_no.alias("rank_no"), "*").where(f"rank_no <= {count}")
     entry = F.struct(F.struct(*order).alias("position"), F.struct(*rows.columns).alias("row"))
     leaders = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
     return leaders.select(F.posexplode("leaders")).selectExpr("pos + 1 AS rank_no", "col.row.*")

@@ -43,7 +43,9 @@ def masked_medical_leaves(
     reach = timedelta(limit)
     # Whether a spell through this day exceeds the limit is decided within that many days on either side.
     nearby = leaves.where(overlaps(as_of - reach, as_of + reach))
-    long_spells = medical_spells(nearby).where(f"spell_days > {limit} AND DATE '{as_of}' BETWEEN spell_start AND spell_end")
+    long_spells = medical_spells(nearby).where(
+        f"spell_days > {limit} AND DATE '{as_of}' BETWEEN spell_start AND spell_end"
+    )
     current = (
         leaves.where(is_current(as_of))
         .groupBy("person_id")

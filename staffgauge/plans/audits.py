@@ -64,7 +64,9 @@ def number_readings(feeds: Feeds) -> DataFrame:
 
 def date_readings(feeds: Feeds) -> DataFrame:
     """Every date text as read day-first and month-first, which shows the unreadable and the ambiguous."""
-    texts = stack(feeds.raw[table].unpivot([], names, "column_name", "raw_text") for table, names in DATE_COLUMNS.items())
+    texts = stack(
+        feeds.raw[table].unpivot([], names, "column_name", "raw_text") for table, names in DATE_COLUMNS.items()
+    )
     readings = {
         "day_first": parse_timestamp("raw_text", day_first=True),
         "month_first": parse_timestamp("raw_text", day_first=False),
@@ -91,7 +93,10 @@ def ids_unknown_to_hr(feeds: Feeds) -> DataFrame:
     ``leading_zeros``: HR has the same number, as ``hr_person_id``, with more or fewer zeros in front.
     ``bad_check_character``: the ID is mistyped. ``not_in_hr``: it is sound, and the person is missing.
     """
-    facts = [row_count("roster_rows", feeds.roster), row_count("hr_rows", cleaning.with_person_id(feeds.raw["hr_titles"]))]
+    facts = [
+        row_count("roster_rows", feeds.roster),
+        row_count("hr_rows", cleaning.with_person_id(feeds.raw["hr_titles"])),
+    ]
     ids = gather(["person_id"], facts).where("person_id != ''").withColumn("number", F.ltrim("person_id", F.lit("0")))
     # The window holds the distinct paddings of one number.
     twin = F.expr("min(IF(hr_rows > 0, person_id, NULL)) OVER (PARTITION BY number)")

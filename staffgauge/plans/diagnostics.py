@@ -1,8 +1,11 @@
 """Sanity checks on the weights of a run.
 
-All four read one small table, ``weight_usage``, which has a row per job title.
+All four read one small table, ``weight_usage``, which has a row per job title. With a ``scope``, each run
+gets its own figures.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,9 @@ from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.staffing import counted_roster, matchable_stores
 
 
-def weight_usage(rows: DataFrame, copies: str = "1") -> DataFrame:
+def weight_usage(rows: DataFrame, scope: Sequence[str] = (), copies: str = "1") -> DataFrame:
     """Each title with its group and weight: its ``row_count``, and the ``first_row`` of the roster with it."""
-    return rows.groupBy("job_title", "job_group", "nominal_fte").agg(
+    return rows.groupBy(*scope, "job_title", "job_group", "nominal_fte").agg(
         F.expr(f"sum({copies}) AS row_count"), F.expr("min(src_row) AS first_row")
     )
 
@@ -22,31 +25,32 @@ def weight_usage(rows: DataFrame, copies: str = "1") -> DataFrame:
 def detail_weight_usage(feeds: Feeds) -> DataFrame:
     """``weight_usage`` of the person detail, without building the detail."""
     sharing = matchable_stores(feeds).groupBy("store_key").agg(F.expr("count(*) AS stores"))
-    return weight_usage(lookup(counted_roster(feeds), sharing, "store_key"), "copies * coalesce(stores, 1)")
+    return weight_usage(lookup(counted_roster(feeds), sharing, "store_key"), copies="copies * coalesce(stores, 1)")
 
 
-def unmapped_titles(usage: DataFrame, count: int = 20) -> DataFrame:
+def unmapped_titles(usage: DataFrame, scope: Sequence[str] = (), count: int = 20) -> DataFrame:
     """The most frequent titles that the catalog lacks, and that therefore count as full time."""
-    missing = usage.where("job_group IS NULL AND job_title != ''").select("job_title", "row_count")
-    return top_rows(missing, [F.negate("row_count"), "job_title"], count).select("job_title", "row_count", "rank_no")
+    missing = usage.where("job_group IS NULL AND job_title != ''").select(*scope, "job_title", "row_count")
+    return top_rows(missing, [F.negate("row_count"), "job_title"], count, scope).select(*missing.columns, "rank_no")
 
 
-def common_fte_values(usage: DataFrame, count: int = 15) -> DataFrame:
+def common_fte_values(usage: DataFrame, scope: Sequence[str] = (), count: int = 15) -> DataFrame:
     """The most frequent nominal weights."""
-    return top_rows(_histogram(usage), [F.negate("row_count"), "nominal_fte"], count)
+    return top_rows(_histogram(usage, scope), [F.negate("row_count"), "nominal_fte"], count, scope)
 
 
-def mapping_examples(usage: DataFrame, count: int = 25) -> DataFrame:
+def mapping_examples(usage: DataFrame, scope: Sequence[str] = (), count: int = 25) -> DataFrame:
     """The first combinations of title, group and weight in roster order, for a person to look over."""
-    return top_rows(usage.drop("row_count"), ["first_row"], count)
+    return top_rows(usage.drop("row_count"), ["first_row"], count, scope)
 
 
-def fte_profile(usage: DataFrame) -> DataFrame:
+def fte_profile(usage: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the nominal weights.
 
     They come from the histogram, which has at most one value per line of the catalog and the factor sheet.
     """
-    totals = _histogram(usage).agg(
+    runs = _histogram(usage, scope).groupBy(*scope)
+    totals = runs.agg(
         F.expr("coalesce(sum(row_count), 0) AS n"),
         F.expr("double(sum(nominal_fte * row_count)) / sum(row_count) AS mean"),
         F.expr("percentile(nominal_fte, array(0, 0.25, 0.5, 0.75, 1), row_count) AS quartiles"),
@@ -55,6 +59,7 @@ def fte_profile(usage: DataFrame) -> DataFrame:
     squares = "aggregate(bins, 0D, (total, bin) -> total + bin.row_count * pow(bin.fte - mean, 2))"
     names = ("min_fte", "p25_fte", "p50_fte", "p75_fte", "max_fte")
     return totals.selectExpr(
+        *scope,
         "n AS row_count",
         "mean AS mean_fte",
         f"IF(n > 1, sqrt({squares} / (n - 1)), NULL) AS stddev_fte",
@@ -70,5 +75,5 @@ DIAGNOSTICS = {
 }
 
 
-def _histogram(usage: DataFrame) -> DataFrame:
-    return usage.groupBy("nominal_fte").agg(F.sum("row_count").alias("row_count"))
+def _histogram(usage: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return usage.groupBy(*scope, "nominal_fte").agg(F.sum("row_count").alias("row_count"))

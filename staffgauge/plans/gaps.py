@@ -80,7 +80,9 @@ def collapsed_summary(feeds: Feeds, as_of: date) -> DataFrame:
     A person's last roster row counts, and of stores that share a key only the last one keeps the staff.
     """
     people = staff_on(feeds, as_of).groupBy("store_key", "person_id")
-    per_person = people.agg(F.expr("sum(actual_fte * copies) AS reported"), F.expr("max_by(actual_fte, src_row) AS once"))
+    per_person = people.agg(
+        F.expr("sum(actual_fte * copies) AS reported"), F.expr("max_by(actual_fte, src_row) AS once")
+    )
     totals = per_person.groupBy("store_key").agg(
         F.expr("count(*) AS people"), F.expr("sum(reported) AS reported_fte"), F.expr("sum(once) AS once")
     )

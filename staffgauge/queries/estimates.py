@@ -1,4 +1,4 @@
-"""Learned estimates. Their default dates lie in the past, so each result carries the outcome to judge it by."""
+"""Learned estimates. Their default dates lie in the past, so each result carries the true outcome too."""
 
 from datetime import date
 
@@ -37,6 +37,6 @@ def store_absence_forecast(spark: SparkSession, data_dir: str, as_of: date = dat
 
 
 def infer_columns_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which column holds each field of every archived export, judged by its values instead of its header."""
+    """Which column holds each field of every archived export, going by its values instead of its header."""
     grid = read_export(spark, data_dir, "sheet_rows")
     return columns.infer_columns(grid, locate_tables(grid, ALL_LAYOUTS))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.functions.text import normalize_text
-from staffgauge.jobs.masters import quarantine_dropped_rows
+from staffgauge.jobs.daily import publish_quarantine
 from staffgauge.operators.columns import decimals_as_doubles
 from staffgauge.plans import audits, employment
 from staffgauge.plans.feeds import Feeds
@@ -13,6 +13,7 @@ from staffgauge.plans.leaves import is_current
 from staffgauge.plans.titles import with_title_hours
 from staffgauge.queries import DEFAULT_AS_OF
 from staffgauge.scratch import scratch_folder
+from staffgauge.sinks.reports import ReportStore
 
 
 def clean_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +79,10 @@ def clean_group_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(factors, "job_group", "group_fte", "src_row")
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every raw row that cleaning drops, with the reason, as stored in a quarantine table."""
     feeds = Feeds.read(spark, data_dir, audits.SCREENED_TABLES)
-    stored = quarantine_dropped_rows(feeds, scratch_folder(spark, "quarantine"))
+    stored = publish_quarantine(feeds, ReportStore(spark, scratch_folder(spark, "report")), as_of)
     return stored.select("table_name", "src_row", "reason", "winner_row")
 
 

@@ -31,7 +31,7 @@ def roster_of(source: str) -> str:
         FROM (SELECT * REPLACE ({_ID}, {normal_text("store_label")} AS store_label, {_TITLE}) FROM {source})"""
 
 
-def judged_budget(source: str) -> str:
+def screened_budget(source: str) -> str:
     return f"""
         SELECT *, {key("master_name")} AS store_key, {display("master_name")} AS store_name,
                CASE WHEN regexp_full_match(store_code, '50[A-Z0-9]{{3}}') IS NOT TRUE THEN 'bad_key'
@@ -43,14 +43,14 @@ def judged_budget(source: str) -> str:
                                 {number("authorized_fte")} AS authorized_fte) FROM {source})"""
 
 
-def judged_overrides(source: str) -> str:
+def screened_overrides(source: str) -> str:
     return f"""
         SELECT *, CASE WHEN person_id = '' THEN 'bad_key' WHEN override_fte IS NULL THEN 'bad_value' END AS reason
         FROM (SELECT * REPLACE ({_ID}, {number("override_fte")} AS override_fte)
               FROM {source} WHERE {normal_text("override_fte")} != '')"""
 
 
-def judged_leaves(source: str) -> str:
+def screened_leaves(source: str) -> str:
     return f"""
         SELECT *, (end_date - start_date + 1)::INT AS leave_days,
                CASE WHEN person_id = '' THEN 'bad_key' WHEN start_date IS NULL THEN 'bad_value' END AS reason
@@ -59,7 +59,7 @@ def judged_leaves(source: str) -> str:
                                 ({moment("end_date", True)})::DATE AS end_date) FROM {source})"""
 
 
-def judged_catalog(source: str, weight: str) -> str:
+def screened_catalog(source: str, weight: str) -> str:
     return f"""
         SELECT *, CASE WHEN job_title = '' THEN 'bad_key'
                        WHEN catalog_fte IS NULL THEN 'bad_value'
@@ -67,22 +67,25 @@ def judged_catalog(source: str, weight: str) -> str:
         FROM (SELECT * REPLACE ({_TITLE}, {_GROUP}, {number(weight)} AS catalog_fte) FROM {source})"""
 
 
-def last_valid(judged: str, keys: str, values: str) -> str:
+def last_valid(screened: str, keys: str, values: str) -> str:
     return f"""
-        SELECT {keys}, {values} FROM ({judged}) WHERE reason IS NULL
+        SELECT {keys}, {values} FROM ({screened}) WHERE reason IS NULL
         QUALIFY src_row = max(src_row) OVER (PARTITION BY {keys})"""
 
 
 def hours_of(title: str) -> str:
     forms = [r"PT *-? *(\d\d?)", r"PT *-? *(\d\d?)(?:HRS|HORAS)", r"PART *TIME *(\d\d?)"]
     edge = r"[^\pL\pN_]"
-    found = ", ".join(f"try_cast(regexp_extract({title}, '(?:^|{edge}){form}(?:$|{edge})', 1) AS INT)" for form in forms)
+    found = ", ".join(
+        f"try_cast(regexp_extract({title}, '(?:^|{edge}){form}(?:$|{edge})', 1) AS INT)" for form in forms
+    )
     return f"CASE WHEN coalesce({found}) BETWEEN 1 AND 44 THEN coalesce({found}) END"
 
 
-_JUDGED_TITLES = f"SELECT *, if(person_id = '', 'bad_key', NULL) AS reason FROM (SELECT src_row, {_ID}, {_TITLE} FROM raw_hr)"
-_JUDGED_CATALOG = judged_catalog("raw_job_catalog", "replace(catalog_fte, ',', '.')")
-_JUDGED_FACTORS = f"""
+_SCREENED_TITLES = f"""
+    SELECT *, if(person_id = '', 'bad_key', NULL) AS reason FROM (SELECT src_row, {_ID}, {_TITLE} FROM raw_hr)"""
+_SCREENED_CATALOG = screened_catalog("raw_job_catalog", "replace(catalog_fte, ',', '.')")
+_SCREENED_FACTORS = f"""
     SELECT *, CASE WHEN job_group IN ('', 'FTE AUTORIZADO', 'CARGO') THEN 'bad_key'
                    WHEN group_fte IS NULL THEN 'bad_value' END AS reason
     FROM (SELECT src_row, {_GROUP}, {number("group_fte")} AS group_fte FROM raw_group_factors)"""
@@ -92,7 +95,9 @@ CLEAN_ROSTER_SQL = f"""
     FROM ({roster_of("raw_roster")})"""
 
 CLEAN_STORE_BUDGET_SQL = last_valid(
-    judged_budget(_BUDGET_IN_FORCE), "store_code", "sheet, src_row, master_name, store_key, store_name, authorized_fte"
+    screened_budget(
+        _BUDGET_IN_FORCE
+    ), "store_code", "sheet, src_row, master_name, store_key, store_name, authorized_fte"
 )
 
 CLEAN_EMPLOYMENT_DATES_SQL = f"""
@@ -100,31 +105,32 @@ CLEAN_EMPLOYMENT_DATES_SQL = f"""
     UNION ALL
     SELECT 'termination', src_row, {_ID}, {moment("terminated_at", False)} FROM raw_terminations"""
 
-CLEAN_HR_TITLES_SQL = last_valid(_JUDGED_TITLES, "person_id", "job_title, src_row")
-CLEAN_OVERRIDES_SQL = last_valid(judged_overrides("raw_hr"), "person_id", "override_fte, src_row")
-CLEAN_OVERRIDE_LIST_SQL = last_valid(judged_overrides("raw_override_list"), "person_id", "override_fte, src_row")
-CLEAN_JOB_CATALOG_SQL = last_valid(_JUDGED_CATALOG, "job_title", "job_group, catalog_fte, src_row")
-CLEAN_GROUP_FACTORS_SQL = last_valid(_JUDGED_FACTORS, "job_group", "group_fte, src_row")
+CLEAN_HR_TITLES_SQL = last_valid(_SCREENED_TITLES, "person_id", "job_title, src_row")
+CLEAN_OVERRIDES_SQL = last_valid(screened_overrides("raw_hr"), "person_id", "override_fte, src_row")
+CLEAN_OVERRIDE_LIST_SQL = last_valid(screened_overrides("raw_override_list"), "person_id", "override_fte, src_row")
+CLEAN_JOB_CATALOG_SQL = last_valid(_SCREENED_CATALOG, "job_title", "job_group, catalog_fte, src_row")
+CLEAN_GROUP_FACTORS_SQL = last_valid(_SCREENED_FACTORS, "job_group", "group_fte, src_row")
 
 CLEAN_LEAVES_SQL = f"""
     SELECT src_row, person_id, leave_type, start_date, end_date, leave_days,
            contains(leave_type, 'LICEN') AS is_medical, contains(leave_type, 'VAC') AS is_vacation,
            DATE '{DEFAULT_AS_OF}' BETWEEN start_date AND coalesce(end_date, 'infinity') AS leave_current
-    FROM ({judged_leaves("raw_leaves")}) WHERE reason IS NULL"""
+    FROM ({screened_leaves("raw_leaves")}) WHERE reason IS NULL"""
 
 FEED_QUARANTINE_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, src_row, coalesce(reason, 'superseded') AS reason,
-           if(judged.reason IS NULL, winner, NULL) AS winner_row
-    FROM (SELECT *, max(if(reason IS NULL, src_row, NULL)) OVER (PARTITION BY {keys}) AS winner FROM ({judged})) judged
-    WHERE judged.reason IS NOT NULL OR src_row != winner"""
-    for table, judged, keys in [
-        ("store_budget", judged_budget(_BUDGET_IN_FORCE), "store_code"),
-        ("hr_titles", _JUDGED_TITLES, "person_id"),
-        ("overrides", judged_overrides("raw_hr"), "person_id"),
-        ("leaves", judged_leaves("raw_leaves"), "src_row"),
-        ("job_catalog", _JUDGED_CATALOG, "job_title"),
-        ("group_factors", _JUDGED_FACTORS, "job_group"),
+           if(screened.reason IS NULL, winner, NULL) AS winner_row
+    FROM (SELECT *, max(if(reason IS NULL, src_row, NULL)) OVER (PARTITION BY {keys}) AS winner
+          FROM ({screened})) screened
+    WHERE screened.reason IS NOT NULL OR src_row != winner"""
+    for table, screened, keys in [
+        ("store_budget", screened_budget(_BUDGET_IN_FORCE), "store_code"),
+        ("hr_titles", _SCREENED_TITLES, "person_id"),
+        ("overrides", screened_overrides("raw_hr"), "person_id"),
+        ("leaves", screened_leaves("raw_leaves"), "src_row"),
+        ("job_catalog", _SCREENED_CATALOG, "job_title"),
+        ("group_factors", _SCREENED_FACTORS, "job_group"),
     ]
 )
 
@@ -185,8 +191,10 @@ IDS_UNKNOWN_TO_HR_SQL = with_tables(
     hr=f"SELECT person_id FROM ({CLEAN_HR_TITLES_SQL})",
     unknown=f"""
         SELECT person_id, roster_rows,
-               (SELECT min(hr.person_id) FROM hr WHERE ltrim(hr.person_id, '0') = ltrim(r.person_id, '0')) AS hr_person_id,
-               list_sum([try_cast(person_id[-2 - i] AS INT) * (2 + i % 6) FOR i IN range(length(person_id) - 1)]) AS weighted
+               (SELECT min(hr.person_id) FROM hr
+                WHERE ltrim(hr.person_id, '0') = ltrim(r.person_id, '0')) AS hr_person_id,
+               list_sum([try_cast(person_id[-2 - i] AS INT) * (2 + i % 6)
+                         FOR i IN range(length(person_id) - 1)]) AS weighted
         FROM (SELECT person_id, count(*) AS roster_rows FROM ({CLEAN_ROSTER_SQL}) GROUP BY ALL) r
         WHERE person_id != '' AND person_id NOT IN (FROM hr)""",
 )
@@ -197,13 +205,14 @@ OVERRIDE_RECONCILIATION_SQL = f"""
                 WHEN hr_fte != list_fte THEN 'different' ELSE 'equal' END AS status
     FROM ({CLEAN_OVERRIDES_SQL}) hr FULL JOIN ({CLEAN_OVERRIDE_LIST_SQL}) listed USING (person_id)"""
 
+_EVENTS = f"SELECT person_id, event_at FROM ({CLEAN_EMPLOYMENT_DATES_SQL}) WHERE person_id != ''"
 # The clean tables under the names that the other modules use for them.
 CLEAN_TABLES = {
     "roster": CLEAN_ROSTER_SQL,
     "archive": roster_of("roster_archive"),
     "stores": CLEAN_STORE_BUDGET_SQL,
-    "hires": f"SELECT person_id, event_at FROM ({CLEAN_EMPLOYMENT_DATES_SQL}) WHERE event_type = 'hire' AND person_id != ''",
-    "terminations": f"SELECT person_id, event_at FROM ({CLEAN_EMPLOYMENT_DATES_SQL}) WHERE event_type != 'hire' AND person_id != ''",
+    "hires": f"{_EVENTS} AND event_type = 'hire'",
+    "terminations": f"{_EVENTS} AND event_type = 'termination'",
     "hr_titles": CLEAN_HR_TITLES_SQL,
     "overrides": CLEAN_OVERRIDES_SQL,
     "leaves": CLEAN_LEAVES_SQL,
@@ -212,7 +221,7 @@ CLEAN_TABLES = {
     "month_sheets": f"""
         SELECT {month_of("sheet")} AS budget_month, max(sheet) AS sheet FROM raw_store_budget
         WHERE budget_month IS NOT NULL GROUP BY 1""",
-    "sheet_stores": last_valid(judged_budget("raw_store_budget"), "sheet, store_code", "store_key, authorized_fte"),
+    "sheet_stores": last_valid(screened_budget("raw_store_budget"), "sheet, store_code", "store_key, authorized_fte"),
 }
 
 

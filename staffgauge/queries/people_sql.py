@@ -23,7 +23,8 @@ MASKED_MEDICAL_LEAVES_SQL = over_report(
     "FROM flagged WHERE is_hidden OR is_open_ended OR is_renewed",
     flagged=f"""
         SELECT person_id, leave_type AS chosen_type,
-               person_id IN (SELECT person_id FROM leaves WHERE is_medical AND leave_current AND leave_days > 15) AS is_hidden,
+               person_id IN (SELECT person_id FROM leaves
+                             WHERE is_medical AND leave_current AND leave_days > 15) AS is_hidden,
                person_id IN (SELECT person_id FROM leaves
                              WHERE is_medical AND end_date IS NULL AND start_date <= {_TODAY} - 15) AS is_open_ended,
                person_id IN (SELECT person_id FROM ({MEDICAL_LEAVE_SPELLS_SQL})

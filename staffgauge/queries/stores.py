@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from staffgauge.operators.columns import decimals_as_doubles
 from staffgauge.plans import budget, sharing, stores
 from staffgauge.plans.feeds import Feeds
-from staffgauge.plans.staffing import store_summary
 from staffgauge.queries import DEFAULT_AS_OF
 from staffgauge.sources.exports import REPORT_TABLES
 

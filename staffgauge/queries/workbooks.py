@@ -39,7 +39,7 @@ def export_report_workbooks(spark: SparkSession, data_dir: str, as_of: date = DE
     """Write each usable folder's report as a three-sheet workbook, and return the totals read back from it."""
     reports = ReportStore(spark, scratch_folder(spark, "report"))
     report, checks = folders.publish_folder_reports(_files(spark, data_dir), reports, as_of)
-    exported = folders.export_workbooks(report, checks, reports.path("workbooks"), as_of)
+    exported = folders.export_workbooks(report, checks, reports, as_of)
     return decimals_as_doubles(folders.verify_workbooks(exported))
 
 

@@ -16,12 +16,13 @@ def log_problems(checks: DataFrame, subject: str, location: str) -> None:
     kinds = checks.where("problem IS NOT NULL").groupBy("table_name", "problem", "status")
     for table, problem, status, count, example in sorted(kinds.agg(F.count("*"), F.min(subject)).collect()):
         level, outcome = (logging.WARNING, "treated as empty") if status == "empty" else (logging.ERROR, "failed")
-        log.log(level, "%s %s for %d input(s) such as %s: %s. See %s", table, outcome, count, example, problem, location)
+        message = "%s %s for %d input(s) such as %s: %s. See %s"
+        log.log(level, message, table, outcome, count, example, problem, location)
 
 
 def record_checks(checks: DataFrame, subject: str, path: str) -> DataFrame:
-    """Store the outcome of input checks, log the problems among them, and return the stored table."""
-    checks.write.parquet(path, mode="overwrite")
+    """Store the outcome of input checks in a new folder, log the problems, and return the stored table."""
+    checks.write.parquet(path)
     stored = checks.sparkSession.read.schema(checks.schema).parquet(path)
     log_problems(stored, subject, path)
     return stored

@@ -17,12 +17,17 @@ FORMAT_OPTIONS = {
 
 
 class ReportStore:
-    """Reads and writes report tables by evaluation date. Writing a date replaces it and touches no other."""
+    """Reads and writes report tables by evaluation date. Writing a date replaces it and touches no other.
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+    ``split_by`` names a column, such as ``folder``, whose values each get a subfolder within a date. That
+    suits handing them to different readers, at the price of many small files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet", split_by: str | None = None):
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self.split_by = split_by
         self._options = FORMAT_OPTIONS[file_format]
 
     def path(self, table: str, as_of: date | None = None) -> str:
@@ -30,7 +35,7 @@ class ReportStore:
 
     def write(self, table: str, as_of: date, rows: DataFrame) -> DataFrame:
         """Replace one date of a table, and return the rows as they are now stored."""
-        rows.write.save(self.path(table, as_of), self.file_format, "overwrite", **self._options)
+        rows.write.save(self.path(table, as_of), self.file_format, "overwrite", self.split_by, **self._options)
         return self.read(table, as_of, rows.schema)
 
     def read(self, table: str, as_of: date | None = None, schema: StructType | str | None = None) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Tables that change over time, kept as numbered Parquet folders.
+"""Tables that change over time, kept as numbered sets of Parquet files.
 
-A change never touches earlier folders, and a folder counts only once Spark has committed it. So a stopped
-job leaves the previous state readable, and repeating a version changes nothing. A table has one writer.
+Every write goes to a new folder, which counts only once a marker file names it. So a stopped job leaves the
+previous state readable, repeating a version changes nothing, and nothing is ever deleted. A table has one
+writer at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,53 +17,55 @@ from staffgauge.operators.reduce import keep_last
 
 
 class VersionLog:
-    """Folders ``version=<n>`` that all have one schema."""
+    """Numbered versions that all have one schema. Their rows are read with a ``version`` column."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self.spark = spark
-        self.folder = folder
-        self.schema = StructType.fromDDL(schema)
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(f"{schema}, version bigint")
+        self.columns = self._schema.names[:-1]
 
     def versions(self, start: int = 0) -> list[int]:
         """The committed versions from ``start`` on, in order."""
-        names = storage.list_names(self.spark, self.folder)
-        numbers = sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        names = storage.list_names(self._spark, f"{self._folder}/_versions")
+        numbers = sorted(int(name) for name in names if name.isdigit())
         return [number for number in numbers if number >= start and self.has(number)]
 
     def has(self, version: int) -> bool:
-        return storage.exists(self.spark, f"{self._path(version)}/_SUCCESS")
+        return bool(self._data_folder(version))
 
     def commit(self, version: int, rows: DataFrame) -> bool:
-        """Write a version over whatever a stopped attempt left. Returns false if it was already there."""
+        """Store ``rows`` as a version. Returns false, without reading them, if it is already there."""
         if self.has(version):
             return False
-        rows.to(self.schema).write.parquet(self._path(version), mode="overwrite")
+        name = f"{version}-{uuid.uuid4().hex}"
+        rows.withColumn("version", F.lit(version)).to(self._schema).write.parquet(f"{self._folder}/{name}")
+        storage.write_text(self._spark, f"{self._folder}/_versions/{version}", name)
         return True
 
     def read(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of these versions, each with its ``version``."""
-        schema = StructType(list(self.schema)).add("version", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        if not versions:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        return reader.parquet(*map(self._path, versions))
+        paths = [f"{self._folder}/{self._data_folder(version)}" for version in versions]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
+            return self._spark.range(1).select(*nulls).where("false")
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/version={version}"
+    def _data_folder(self, version: int) -> str | None:
+        return storage.read_text(self._spark, f"{self._folder}/_versions/{version}")
 
 
 class KeyedTable:
     """One row per key. An upsert writes only the changed rows, so its cost does not grow with the table.
 
     Every ``snapshot_every`` upserts the table is also written whole, which bounds what a reader must merge.
-    Folders older than the latest snapshot are no longer read and may be expired.
+    Versions older than the latest snapshot are no longer read and may be expired.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
         self._changes = VersionLog(spark, f"{folder}/changes", schema)
         self._snapshots = VersionLog(spark, f"{folder}/snapshots", schema)
         self._keys = list(keys)
-        self._values = [name for name in self._changes.schema.names if name not in keys]
+        self._values = [name for name in self._changes.columns if name not in keys]
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
@@ -87,7 +91,7 @@ class KeyedTable:
             rows = rows.join(only.select(*self._keys), self._keys, "left_semi")
         if len(snapshot) + len(changes) > 1:
             rows = keep_last(rows, self._keys, self._values, order="version")
-        return rows.select(*self._changes.schema.names)
+        return rows.select(*self._changes.columns)
 
     def _live(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""

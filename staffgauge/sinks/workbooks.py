@@ -26,6 +26,9 @@ from staffgauge.scratch import cut_lineage
 from staffgauge.session import ship_with_tasks
 from staffgauge.sources.xlsx import MAX_ROWS
 
+# A sheet with more rows might pass the 2 GB limit of plain zip files. Older programs cannot open Zip64.
+ZIP64_ROWS = 200_000
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -59,7 +62,8 @@ def write_workbooks(
     ship_with_tasks()
     spark, (key,) = books.sparkSession, books.columns
     counts = [row_count(f"rows_{index}", sheet.rows) for index, sheet in enumerate(sheets)]
-    fits = F.expr(" AND ".join(f"{count.name} < {max_rows}" for count in counts))
+    longest = F.array_max(F.array(*(count.name for count in counts)))
+    fits, is_large = longest < max_rows, longest > ZIP64_ROWS
     sizes = cut_lineage(gather([key], [row_count("wanted", books), *counts]).where("wanted > 0"))
 
     rendered = [
@@ -76,13 +80,13 @@ def write_workbooks(
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = (
         stack([openers, *rendered])
-        .join(sizes.where(fits), key, "left_semi")
+        .join(sizes.where(fits).select(key, is_large.alias("is_large")), key)
         .repartition(tasks, key)
         .sortWithinPartitions(key, "sheet_index", *(f"order_{index}" for index in range(len(sheets))), "xml")
     )
     headers = {sheet.name: sheet.rows.drop(key).columns for sheet in sheets}
     write = partial(_write_books, root=storage.qualify(spark, folder), key=key, file_name=file_name, headers=headers)
-    written = rows.select(key, "sheet_index", "xml").mapInArrow(write, f"{key} string, uri string")
+    written = rows.select(key, "is_large", "sheet_index", "xml").mapInArrow(write, f"{key} string, uri string")
     return cut_lineage(stack([written, sizes.where(~fits).select(key)]))
 
 
@@ -110,19 +114,19 @@ def _write_books(
     batches: Iterator[pa.RecordBatch], root: str, key: str, file_name: str, headers: dict[str, list[str]]
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for value, book_rows in groupby(rows, itemgetter(0)):
+    for (value, is_large), book_rows in groupby(rows, itemgetter(0, 1)):
         # The inner quoting keeps any value within one folder name; the outer makes that name part of a URI.
         uri = f"{root}/{key}={quote(quote(value, safe=''))}"
         files, folder = storage.task_file_system(uri)
         files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with files.open_output_stream(draft) as target:
-            _write_package(target, headers, book_rows)
+            _write_package(target, headers, book_rows, is_large)
         files.move(draft, f"{folder}/{file_name}")
         yield pa.record_batch({key: [value], "uri": [f"{uri}/{quote(file_name)}"]})
 
 
-def _write_package(target: BinaryIO, headers: dict[str, list[str]], rows: Iterable[tuple]) -> None:
+def _write_package(target: BinaryIO, headers: dict[str, list[str]], rows: Iterable[tuple], zip64: bool) -> None:
     sheet_parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(headers) + 1)]
     parts = dict.fromkeys(sheet_parts, "worksheet") | {"styles.xml": "styles"}
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(headers, 1))
@@ -132,12 +136,12 @@ def _write_package(target: BinaryIO, headers: dict[str, list[str]], rows: Iterab
         package.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
         package.writestr("xl/_rels/workbook.xml.rels", _links(parts))
         package.writestr("xl/styles.xml", _STYLES)
-        for part, names, (_, sheet_rows) in zip(sheet_parts, headers.values(), groupby(rows, itemgetter(1))):
+        for part, names, (_, sheet_rows) in zip(sheet_parts, headers.values(), groupby(rows, itemgetter(2))):
             header = "".join(_TEXT_OPEN + escape(name) + _TEXT_CLOSE for name in names)
-            with package.open(f"xl/{part}", "w") as sheet:
+            with package.open(f"xl/{part}", "w", force_zip64=zip64) as sheet:
                 sheet.write(f"<worksheet {_MAIN}><sheetData><row>{header}</row>".encode())
                 for chunk in batched(sheet_rows, 1000):
-                    text = "".join(f"<row>{cells}</row>" for _, _, cells in chunk if cells)
+                    text = "".join(f"<row>{cells}</row>" for *_, cells in chunk if cells)
                     sheet.write(text.translate(_UNSAFE).encode())
                 sheet.write(b"</sheetData></worksheet>")
 

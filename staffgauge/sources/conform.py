@@ -116,7 +116,7 @@ def inspect_sheets(
 
 
 def with_status(checks: DataFrame) -> DataFrame:
-    """Judge each table's ``problem``. An optional table may be ``empty``, but even it needs a readable file."""
+    """The ``status`` that follows from ``problem``. Even an optional table needs a readable file."""
     optional = F.col("table_name").isin(*(name for name, table in TABLES.items() if table.optional))
     tolerated = optional & F.expr("problem IN ('no_sheet', 'no_header', 'missing_columns')")
     return checks.withColumn("status", F.when(F.isnull("problem"), "ok").when(tolerated, "empty").otherwise("failed"))

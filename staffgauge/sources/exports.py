@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staffgauge import storage
-from staffgauge.operators.columns import quoted
 from staffgauge.session import in_parallel
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ SCHEMAS = {
     },
 }
 
-# RFC 4180 quoting with no trimming, so that text survives a round trip and opens in a spreadsheet.
+# RFC 4180 quoting with no trimming, so that text comes back unchanged and opens in a spreadsheet.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -60,6 +60,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+READ_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"enforceSchema": "false", "mode": "FAILFAST"}}
 
 # A lone file of this size tends to be read by one task. Parsing its text costs several times more than
 # shuffling it, so it is shared out first. Larger files and folders of files are split by Spark.
@@ -99,26 +100,27 @@ def declared_schema(export: str) -> str:
 
 
 def read_export(spark: SparkSession, folder: str, export: str) -> DataFrame:
-    """Read ``<export>.parquet``, else ``<export>.csv``, with the declared type for every declared column.
+    """Read ``<export>.parquet``, else ``<export>.csv``, with its declared schema.
 
-    Unknown columns are kept. Absent ones stay absent instead of turning into nulls, so that
-    ``check_columns`` can tell a lost column from an empty one.
+    Which columns exist is taken from the files. Unknown ones are kept, and absent ones stay absent instead
+    of turning into nulls, so that ``check_columns`` can tell a lost column from an empty one.
     """
-    if storage.exists(spark, path := f"{folder}/{export}.parquet"):
-        rows = spark.read.parquet(path)
-    elif storage.exists(spark, path := f"{folder}/{export}.csv"):
-        rows = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
-    else:
+    file_format = next((kind for kind in READ_OPTIONS if storage.exists(spark, f"{folder}/{export}.{kind}")), None)
+    if file_format is None:
         raise FeedError(f"Feed {export} is missing from {folder}")
-    if (size := storage.file_size(spark, path)) in LONE_FILE_BYTES and "src_row" in rows.columns:
-        rows = rows.repartition(min(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "src_row")
-    declared = SCHEMAS[export]
-    casts = {
-        name: F.col(quoted(name)).cast(declared[name])
-        for name, found in rows.dtypes
-        if declared.get(name, found) != found
-    }
-    return rows.withColumns(casts) if casts else rows
+    path, declared = f"{folder}/{export}.{file_format}", SCHEMAS[export]
+    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+    stored = reader.load(path)
+    for name, kind in stored.dtypes if file_format == "parquet" else []:
+        # Converting would hide damage: an ID stored as a number has already lost its leading zeros.
+        if declared.get(name, kind) != kind and (kind, declared[name]) != ("int", "bigint"):
+            raise FeedError(f"Feed {export} stores {name} as {kind} instead of {declared[name]}")
+    known = StructType.fromDDL(declared_schema(export))
+    schema = StructType([known[field.name] if field.name in declared else field for field in stored.schema])
+    rows = reader.schema(schema).load(path)
+    if (size := storage.file_size(spark, path)) in LONE_FILE_BYTES and "src_row" in schema.names:
+        return rows.repartition(min(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "src_row")
+    return rows
 
 
 def read_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, DataFrame]:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from staffgauge import storage
 from staffgauge.functions.text import matches_glob
@@ -37,12 +38,24 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     listing = (
         spark.createDataFrame(pa.table({"folder": [".", *folders]}))
         .repartition(spark.sparkContext.defaultParallelism, "folder")
-        .mapInArrow(partial(_list_folders, root=root), "folder string, file_name string, modified_at timestamp, uri string")
+        .mapInArrow(partial(_list_folders, root=root), from_arrow_schema(_LISTING))
     )
     # Storing the listing gives every later step the same view, whatever arrives during the run.
     return land(listing.withColumn("file_id", F.xxhash64("uri")), "listing")
 
 
+def watch_files(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the files that are moved, complete, into the folders directly below ``root``."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(f"{root}/*/*", "binaryFile", schema).selectExpr(
+        "xxhash64(path) AS file_id",
+        "split_part(path, '/', -2) AS folder",
+        "split_part(path, '/', -1) AS file_name",
+        "modificationTime AS modified_at",
+        "content AS file_bytes",
+    )
+
+
 def feed_of(file_name: str = "file_name") -> Column:
     """The feed whose pattern a file name matches, or null for a stray file."""
     name = F.col(file_name)

@@ -16,7 +16,8 @@ COMPOUND_FILE = bytes.fromhex("d0cf11e0a1b11ae1")
 # Records of an .xls file.
 BOF, EOF, CONTINUE, PASSWORD, DATE_SYSTEM = 0x809, 0x0A, 0x3C, 0x2F, 0x22
 SHEET, FORMAT, STYLE, STRINGS = 0x85, 0x41E, 0xE0, 0xFC
-SHARED, LABEL, NUMBER, PACKED, PACKED_RUN, FLAG, FORMULA, FORMULA_TEXT = 0xFD, 0x204, 0x203, 0x27E, 0xBD, 0x205, 6, 0x207
+SHARED, LABEL, NUMBER, FLAG = 0xFD, 0x204, 0x203, 0x205
+PACKED, PACKED_RUN, FORMULA, FORMULA_TEXT = 0x27E, 0xBD, 0x06, 0x207
 # Records of an .xlsb file. Where there are two, the second is for the result of a formula.
 B_OPTIONS, B_SHEET, B_STRING, B_FORMAT, B_CELL_STYLES, B_STYLE = 153, 156, 19, 44, 617, 47
 B_ROW, B_PACKED, B_SHARED, B_FLAGS, B_NUMBERS, B_TEXTS = 0, 2, 7, (4, 10), (5, 9), (6, 8)

@@ -36,11 +36,13 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far, from the stored tables."""
 
-    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Follow a folder of Parquet files: at an interval such as ``"1 minute"``, or until caught up."""
+    def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of the Parquet files that arrive in a folder, read with the export's declared schema."""
         reader = self.spark.readStream.schema(declared_schema(self.export))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run at an interval such as ``"1 minute"``, or else until everything that has arrived is applied."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(reader.parquet(inbox)).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()

@@ -100,7 +100,9 @@ class StoreGapTracker(StreamJob):
         absent = lookup(self._posts.read([0]), self._people.read().where("is_long_medical"), "person_id", how="inner")
         losses = absent.groupBy("store_key").agg(F.sum("fte_at_risk").alias("loss"))
         reduced = {name: F.expr(f"{name} - coalesce(loss, 0)") for name in ("actual_fte", "gap_fte")}
-        self._summaries.commit(batch + 1, self._summaries.read([0]).join(losses, "store_key", "left").withColumns(reduced))
+        self._summaries.commit(
+            batch + 1, self._summaries.read([0]).join(losses, "store_key", "left").withColumns(reduced)
+        )
 
 
 class LeaveIntakeMonitor(StreamJob):
@@ -145,7 +147,9 @@ class LeaveIntakeMonitor(StreamJob):
         known = self._leaves.read(before=batch, only=records).withColumnRenamed("first_day", "counted_on")
         moved = seen.join(known, self.LEAVE, "left").where("(first_day < counted_on) IS NOT FALSE").persist()
         try:
-            entries = moved.selectExpr("kind", "start_date", "stack(2, first_day, 1, counted_on, -1) AS (recorded_on, step)")
+            entries = moved.selectExpr(
+                "kind", "start_date", "stack(2, first_day, 1, counted_on, -1) AS (recorded_on, step)"
+            )
             steps = entries.where("recorded_on IS NOT NULL").selectExpr(
                 *self.DAY, "step AS new_leaves", "IF(start_date < recorded_on, step, 0) AS backdated_leaves"
             )

@@ -8,10 +8,49 @@ from random import Random
 
 from tests.xlsx_files import Book, workbook
 
-NAMES = ["Ñuñoa", "Ñuñoa", "Plaza–Sur", "Plaza Sur", "Nº 5", "Tienda OKM A", "Río", "Rios", "Mar", "—", "Local"]
-TITLES = ["Cajero", "Cajera", "Cajéro", "Cajero PT20", "Cajero PT30", "Cajera PT 30", "Jefe", "PT 45", "Part Time 22", "Aseo"]
+NAMES = [
+    "Ñuñoa",
+    "N\u0303un\u0303oa",
+    "Plaza–Sur",
+    "Plaza Sur",
+    "Nº 5",
+    "Tienda OKM A",
+    "Río",
+    "Rios",
+    "Mar",
+    "—",
+    "Local",
+]
+TITLES = [
+    "Cajero",
+    "Cajera",
+    "Cajéro",
+    "Cajero PT20",
+    "Cajero PT30",
+    "Cajera PT 30",
+    "Jefe",
+    "PT 45",
+    "Part Time 22",
+    "Aseo",
+]
 GROUPS = ["Caja", "Cája", "Jefatura", "Parcial", "Cargo", "FTE Autorizado", " ", None]
-NUMBERS = ["0", "1", ".5", " 0.25\xa0", "1e-1", "1.2", "1.2000005", "0.6818185", "-1", "0,5", "1.234,5", "NaN", "no", "", None]
+NUMBERS = [
+    "0",
+    "1",
+    ".5",
+    " 0.25\xa0",
+    "1e-1",
+    "1.2",
+    "1.2000005",
+    "0.6818185",
+    "-1",
+    "0,5",
+    "1.234,5",
+    "NaN",
+    "no",
+    "",
+    None,
+]
 BUDGETS = ["0", "2", "4.5", "12", "25", "40", "500", "500.1", "-1", "2,5", None]
 LEAVE_TYPES = ["Licencia médica", "licencia", "Licencia por vacuna", "Vacaciones", "Permiso", "", None]
 SHEETS = ["Borrador", "OCTUBRE_25", "diciembre_25", "FEBRERO_26", "FEBRERO_26_V2", "MARZO_2026", " ABRIL_26"]
@@ -51,7 +90,9 @@ class OddValues(Random):
     def leave(self) -> tuple:
         start = date(2026, 2, 5) + timedelta(self.choice([0, 1, -14, -15, -16, self.randrange(-150, 60)]))
         end = start + timedelta(self.choice([-2, -1, 0, 1, 7, 14, 14, 15, 15, 30]))
-        return self.person(), self.spell(self.choice(LEAVE_TYPES)), self.typed_date(start, True), self.typed_date(end, True)
+        return self.person(), self.spell(
+            self.choice(LEAVE_TYPES)
+        ), self.typed_date(start, True), self.typed_date(end, True)
 
     def recorded_at(self) -> datetime | None:
         hours = self.choice([0, -1, self.randrange(-3000, 500)])
@@ -73,16 +114,25 @@ class OddValues(Random):
         """One workbook for each feed, by the beginning of its file name."""
         national_id = ["Chile RUN - Rol Único Nacional National ID Information", "RUN"]
         budget = [[" Ceco", "CECO 2"], ["Nombre\xa0Maestra", "Nombre Maestra 2"], ["FTE Aut", "FTE"]]
-        leaves = [["Rut", "National ID"], ["Tipo Permiso", "Motivo"], ["Fecha Inicio", "Desde"], ["Fecha Fin", "Término"]]
+        leaves = [
+            ["Rut", "National ID"],
+            ["Tipo Permiso", "Motivo"],
+            ["Fecha Inicio", "Desde"],
+            ["Fecha Fin", "Término"],
+        ]
         catalog = [["Cargo"], ["Agrupa Cargo_2", "Agrupa Cargo"], ["FTE Teorico", "FTE Teórico"]]
 
         def weight():
             return self.choice(NUMBERS)
 
         def budget_sheet():
-            return self.table(self.choice([0, 3, 199]), budget, lambda: (self.code(), self.store(), self.choice(BUDGETS)))
+            return self.table(
+                self.choice([0, 3, 199]), budget, lambda: (self.code(), self.store(), self.choice(BUDGETS))
+            )
 
-        factors = {self.choice([2] * 8 + [49, 50]): [None, " cargo"]} | {60 + n: [weight(), group] for n, group in enumerate(GROUPS)}
+        factors = {self.choice([2] * 8 + [49, 50]): [None, " cargo"]} | {
+            60 + n: [weight(), group] for n, group in enumerate(GROUPS)
+        }
         return {
             "GestionAsistencia": {
                 self.choice(["Sheet1"] * 12 + ["sheet1"]): self.table(
@@ -91,8 +141,13 @@ class OddValues(Random):
                     lambda: (self.person(), self.store(), self.title()),
                 )
             },
-            "Activos_inactivos": {"B": self.table(0, [national_id, ["Employment Details Hire Date"]], self.event), "A": {0: ["x"]}},
-            "Copia_de_bajas": {"Hoja": self.table(0, [national_id, ["Employment Details Termination Date"]], self.event)},
+            "Activos_inactivos": {
+                "B": self.table(0, [national_id, ["Employment Details Hire Date"]], self.event),
+                "A": {0: ["x"]},
+            },
+            "Copia_de_bajas": {
+                "Hoja": self.table(0, [national_id, ["Employment Details Termination Date"]], self.event)
+            },
             "ListaEmpleados_Talana": {
                 "Hoja": self.table(
                     0,
@@ -104,7 +159,9 @@ class OddValues(Random):
             "00 - FTE AUTORIZADO": {name: budget_sheet() for name in self.sample(SHEETS, self.randint(1, 3))}
             | {"COMPOSICION FTE": factors},
             "Agrupador 5": {
-                "INCLS": self.table(3, [["Identificador", "Persona"], ["FTE INCLS", "FTE"]], lambda: (self.person(), weight())),
+                "INCLS": self.table(
+                    3, [["Identificador", "Persona"], ["FTE INCLS", "FTE"]], lambda: (self.person(), weight())
+                ),
                 "AGRUPADOR": self.table(4, catalog, lambda: (self.title(), self.choice(GROUPS), weight())),
             },
         }
@@ -116,7 +173,9 @@ class OddValues(Random):
             for name, book in self.books().items():
                 content = workbook(book)
                 if self.random() < (0.3 if edition else 0.98):
-                    files.append((f"{name}{edition}.xlsx", self.randrange(2), content[:200] if self.random() < 0.03 else content))
+                    files.append(
+                        (f"{name}{edition}.xlsx", self.randrange(2), content[:200] if self.random() < 0.03 else content)
+                    )
         return [(name, datetime(2026, 2, 5, hour, tzinfo=UTC), content) for name, hour, content in files]
 
 
@@ -128,7 +187,9 @@ def odd_exports(seed: int) -> dict[str, list[tuple]]:
         for row in odd.numbered(50, lambda: (odd.person(), odd.store(), odd.title()))
     ]
     files = [(folder, *file) for folder in ["", "../up", "a b%/ñ", *"ABCDEFGHI"] for file in odd.folder()]
-    archived = {f"{name}{n}.xls": book for n in range(12) for name, book in odd.books().items()} | {"x.xlsx": {"A": {0: ["x"]}}}
+    archived = {f"{name}{n}.xls": book for n in range(12) for name, book in odd.books().items()} | {
+        "x.xlsx": {"A": {0: ["x"]}}
+    }
     return {
         "raw_roster": odd.numbered(120, lambda: (odd.person(), odd.store(), odd.title(), *odd.choices(REMARKS, k=3))),
         "raw_hr": odd.numbered(70, lambda: (odd.person(), odd.title(), odd.choice(NUMBERS + [None] * 20))),

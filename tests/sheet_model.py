@@ -83,26 +83,38 @@ class Table:
 
     @property
     def missing(self) -> str | None:
-        names = [field.name for field in self.layout.fields if field.required and self.positions.get(field.name, 0) is None]
+        names = [
+            field.name for field in self.layout.fields if field.required and self.positions.get(field.name, 0) is None
+        ]
         return ",".join(sorted(names)) or None
 
     @property
     def problem(self) -> str | None:
-        failures = {"no_sheet": self.sheet is None, "no_header": self.header_row is None, "missing_columns": self.missing}
+        failures = {
+            "no_sheet": self.sheet is None,
+            "no_header": self.header_row is None,
+            "missing_columns": self.missing,
+        }
         return next((problem for problem, applies in failures.items() if applies), None)
 
     @property
     def rows(self) -> dict[int, list]:
         if self.problem:
             return {}
-        return {number: cells for number, cells in self.book[self.sheet].items() if number > self.header_row and any(cells)}
+        return {
+            number: cells for number, cells in self.book[self.sheet].items() if number > self.header_row and any(cells)
+        }
 
     def raw(self) -> list[tuple]:
         """Each data row as its number and the values of the fields."""
-        return [(number, *(cell_at(cells, at) for at in self.positions.values())) for number, cells in self.rows.items()]
+        return [
+            (number, *(cell_at(cells, at) for at in self.positions.values())) for number, cells in self.rows.items()
+        ]
 
     def _texts(self, number: int | None) -> list[str]:
-        return [(cell or "").replace("\xa0", " ").strip().upper() for cell in self.book.get(self.sheet, {}).get(number, [])]
+        return [
+            (cell or "").replace("\xa0", " ").strip().upper() for cell in self.book.get(self.sheet, {}).get(number, [])
+        ]
 
     def _position(self, field: Field) -> int | None:
         hits = (

@@ -31,14 +31,22 @@ def test_a_missing_feed_fails_before_anything_is_written(spark, tmp_path, caplog
 
 
 def test_backfill_as_csv_with_other_rules(chain_dir, tmp_path):
-    assert run(f"backfill --first 2026-02-04 --last {TODAY} --format csv --collapse-duplicates", chain_dir, tmp_path) == 0
+    assert run(
+        f"backfill --first 2026-02-04 --last {TODAY} --format csv --collapse-duplicates", chain_dir, tmp_path
+    ) == 0
     text = "".join(path.read_text("utf-8") for path in tmp_path.glob("store_summary/*/*.csv"))
     assert text.count("50B02,PLAZA–SUR,3,2.500000,2.450000,-0.050000\n") == 2
 
 
-def test_folders_to_workbooks(sample_dir, tmp_path):
+def test_folders_to_workbooks_and_diagnostics(spark, sample_dir, tmp_path):
     assert run(f"folders --from-table --workbooks --binary-formats --as-of {TODAY}", sample_dir, tmp_path) == 0
     assert list(tmp_path.glob("workbooks/folder=*/FTE_resultado_2026-02-05_000000.xlsx"))
+    detail, profile, common = (
+        spark.read.parquet(f"{tmp_path}/{table}") for table in ("person_detail", "fte_profile", "common_fte_values")
+    )
+    assert_same_rows(profile.select("folder", "row_count"), detail.groupBy("folder").count())
+    most_often = detail.groupBy("folder", "nominal_fte").count().groupBy("folder").max("count")
+    assert_same_rows(common.where("rank_no = 1").select("folder", "row_count"), most_often)
 
 
 def test_maintained_tables_streams_and_queries(spark, chain_dir, odd_dir, tmp_path):
@@ -51,7 +59,7 @@ def test_maintained_tables_streams_and_queries(spark, chain_dir, odd_dir, tmp_pa
     assert run("merge-rosters", odd_dir, tmp_path / "history") == 0
     assert not AssignmentHistory(spark, f"{tmp_path}/history").read().isEmpty()
     assert run("quarantine", chain_dir, tmp_path / "dropped") == 0
-    assert spark.read.parquet(f"{tmp_path}/dropped").count() == 10
+    assert spark.read.parquet(f"{tmp_path}/dropped/quarantine").count() == 10
     assert run("query store_summary --as-of 2026-03-01", chain_dir, tmp_path / "march") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/march").select("actual_fte"), [(3.2,), (3.45,)])
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from staffgauge.jobs import folders
+from staffgauge.plans.staffing import SUMMARY_COLUMNS
 from staffgauge.queries import feeds_sql, report_sql, workbooks
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sources.exports import SCHEMAS, declared_schema
@@ -31,7 +32,9 @@ class Folder:
             for _, _, name, _, content in self.candidates[layout.feed][:1]:
                 problem = "unreadable"
                 if b"PK\x05\x06" in content:
-                    table = self.tables[layout.table_name] = Table(layout, books_of((0, *r) for r in read_xlsx(content))[0])
+                    table = self.tables[layout.table_name] = Table(
+                        layout, books_of((0, *r) for r in read_xlsx(content))[0]
+                    )
                     problem = table.problem
             self.checks.append((layout.table_name, name, problem, status_of(layout.table_name, problem)))
         self.ok = all(status != "failed" for *_, status in self.checks)
@@ -56,7 +59,9 @@ def model_of(files: list[tuple]) -> dict[str, Folder]:
 def summaries(model: dict[str, Folder]) -> list[tuple]:
     usable = {name: folder for name, folder in model.items() if folder.ok}
     assert 0 < len(usable) < len(model)
-    return [(name, *row) for name, folder in usable.items() for row in folder.query("SELECT * EXCLUDE as_of FROM summary")]
+    return [
+        (name, *row) for name, folder in usable.items() for row in folder.query("SELECT * EXCLUDE as_of FROM summary")
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +88,12 @@ def test_each_folder_is_a_run_of_its_own(spark, data_dir, model):
 
 
 def test_exported_workbooks_hold_each_folders_report(spark, data_dir, model):
+    file_name = "FTE_resultado_2026-02-05_000000.xlsx"
     totals = " UNION ALL ".join(
-        f"SELECT '{sheet}', {index}, 'FTE_resultado_2026-02-05_000000.xlsx', count(*), coalesce(sum(actual_fte), 0) FROM {table}"
-        for index, (sheet, table) in enumerate([("BASE_PERSONA", "detail"), ("RESUMEN_TIENDAS", "summary"), ("PIVOT", "summary")])
+        f"SELECT '{sheet}', {index}, '{file_name}', count(*), coalesce(sum(actual_fte), 0) FROM {table}"
+        for index, (sheet, table) in enumerate(
+            [("BASE_PERSONA", "detail"), ("RESUMEN_TIENDAS", "summary"), ("PIVOT", "summary")]
+        )
     )
     expected = [(name, *row) for name, folder in model.items() if folder.ok for row in folder.query(totals)]
     assert_same_rows(workbooks.export_report_workbooks(spark, data_dir), expected)
@@ -101,10 +109,13 @@ def test_folders_on_storage(spark, sample_dir, tmp_path, caplog):
         path.write_bytes(content)
         os.utime(path, (0, modified_at.timestamp()))
 
-    reports = ReportStore(spark, str(tmp_path / "out"))
+    reports = ReportStore(spark, str(tmp_path / "out"), split_by="folder")
     report, checks = folders.publish_folder_reports(list_files(spark, str(tmp_path / "in put")), reports, TODAY)
 
-    assert_same_rows(report.store_summary, summaries(model_of(files)))
-    assert rows_of(checks.where(f"folder = '{spoiled}' AND table_name = 'roster'").select("reason")) == [("the file is empty",)]
+    assert_same_rows(report.store_summary.select("folder", *SUMMARY_COLUMNS), summaries(model_of(files)))
+    assert rows_of(
+        checks.where(f"folder = '{spoiled}' AND table_name = 'roster'").select("reason")
+    ) == [("the file is empty",)]
     assert f"roster failed for 1 input(s) such as {spoiled}: unreadable" in caplog.text
     assert reports.is_complete(TODAY)
+    assert list(tmp_path.glob(f"out/person_detail/as_of={TODAY}/folder=*/*.parquet"))

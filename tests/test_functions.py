@@ -33,12 +33,27 @@ def test_normal_id(spark):
 
 
 def test_check_character(spark):
-    cases = {"123456785": True, "123456784": False, "6K": True, "140": True, "019": True, "K6": False, "0": False, "": False}
+    cases = {
+        "123456785": True,
+        "123456784": False,
+        "6K": True,
+        "140": True,
+        "019": True,
+        "K6": False,
+        "0": False,
+        "": False,
+    }
     check(spark, text.has_valid_check_character, cases)
 
 
 def test_normal_text(spark):
-    cases = {" jefe \t de\xa0área\n": "JEFE DE ÁREA", "straße": "STRASSE", " a　\x85b": "A B", "​": "​", None: ""}
+    cases = {
+        " jefe \t de\xa0área\n": "JEFE DE ÁREA",
+        "straße": "STRASSE",
+        "\u2003a\u3000\x85b": "A B",
+        "\u200b": "\u200b",
+        None: "",
+    }
     check(spark, text.normalize_text, cases)
 
 
@@ -52,8 +67,8 @@ def test_store_key(spark):
         "OXXO-A": "OXXO A",
         "Local Nº 5": "N 5",
         "Local": "LOCAL",
-        "ＯＫＭ　Ｓｕｒ²": "SUR2",
-        "Ókm ́ (a)": "A",
+        "ＯＫＭ\u3000Ｓｕｒ²": "SUR2",
+        "Ókm \u0301 (a)": "A",
         "- OKM A": "OKM A",
         "Łódź": "ODZ",
         "店": "",
@@ -63,12 +78,25 @@ def test_store_key(spark):
 
 
 def test_display_name(spark):
-    cases = {"OXXO ÑUÑOA": "ÑUÑOA", "TIENDA VACÍA": "TIENDA VACÍA", "OKM OXXO A": "A", "OXXO OKM A": "OKM A", "OKM": "OKM"}
+    cases = {
+        "OXXO ÑUÑOA": "ÑUÑOA",
+        "TIENDA VACÍA": "TIENDA VACÍA",
+        "OKM OXXO A": "A",
+        "OXXO OKM A": "OKM A",
+        "OKM": "OKM",
+    }
     check(spark, text.display_name, cases)
 
 
 def test_only_the_star_is_special_in_a_file_pattern(spark):
-    cases = {"a_b.xls": True, "a_b\n1.xlsx": True, "aXb.xls": False, "A_b.xls": False, "a_bXxls": False, "~a_b.xls": False}
+    cases = {
+        "a_b.xls": True,
+        "a_b\n1.xlsx": True,
+        "aXb.xls": False,
+        "A_b.xls": False,
+        "a_bXxls": False,
+        "~a_b.xls": False,
+    }
     check(spark, lambda name: text.matches_glob(F.col(name), "a_b*.xls*"), cases)
 
 
@@ -79,7 +107,7 @@ def test_folding_is_right_for_every_settled_character(spark):
 
 
 @few_batches
-@given(st.lists(st.text(SETTLED | st.sampled_from(" \t\xa0ñ́"), max_size=12), min_size=25))
+@given(st.lists(st.text(SETTLED | st.sampled_from(" \t\xa0ñ\u0301"), max_size=12), min_size=25))
 def test_normal_text_is_stable_and_folds_like_python(spark, values):
     normal = {value: " ".join(re.findall(r"[\S\x1c-\x1f]+", value.upper())) for value in values}
     check(spark, lambda value: text.normalize_text(text.normalize_text(value)), normal)
@@ -104,10 +132,32 @@ def test_numbers_keep_six_places(spark, values):
 
 
 def test_hours_in_titles(spark):
-    stated = {"CAJERO PT30": 30, "PT - 20": 20, "PT25HRS": 25, "PARTTIME30": 30, "PT 22,5": 22, "PT20HRS PT 30": 30, "PT 44": 44}
-    unstated = ["PT", "PT 0", "PT 45 PT 20", "PT 100", "APT30", "ÑPT30", "𝐀PT30", "PT30H", "PT30_", "PART-TIME 30", "PT--3"]
+    stated = {
+        "CAJERO PT30": 30,
+        "PT - 20": 20,
+        "PT25HRS": 25,
+        "PARTTIME30": 30,
+        "PT 22,5": 22,
+        "PT20HRS PT 30": 30,
+        "PT 44": 44,
+    }
+    unstated = [
+        "PT",
+        "PT 0",
+        "PT 45 PT 20",
+        "PT 100",
+        "APT30",
+        "ÑPT30",
+        "𝐀PT30",
+        "PT30H",
+        "PT30_",
+        "PART-TIME 30",
+        "PT--3",
+    ]
     check(spark, numbers.weekly_hours, stated | dict.fromkeys(unstated))
-    check(spark, lambda title: numbers.hours_fte(numbers.weekly_hours(title)), {"PT25": 0.568182, "PT20": 0.454545, "": 1})
+    check(
+        spark, lambda title: numbers.hours_fte(numbers.weekly_hours(title)), {"PT25": 0.568182, "PT20": 0.454545, "": 1}
+    )
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -121,10 +171,14 @@ def test_dates(spark, configure, ansi):
         "2025-09-07 00:30": datetime(2025, 9, 7, 0, 30),
     }
     unreadable = ["29/2/2025", "5/2/26", "5/2-2026", "2026/02/05", "2026-02", "2026", "0/1/2026", "today", "", None]
-    bad_times = [f"2026-02-05{time}" for time in (" 24:00", " 9:5", " 9", " 9:05:60", " 9:05Z", "  9:05", " 9:05:00.5", "\nx")]
+    bad_times = [
+        f"2026-02-05{time}" for time in (" 24:00", " 9:5", " 9", " 9:05:60", " 9:05Z", "  9:05", " 9:05:00.5", "\nx")
+    ]
     expected = readable | dict.fromkeys(unreadable + bad_times)
     check(spark, lambda value: dates.parse_timestamp(value, day_first=True), expected)
-    check(spark, lambda value: dates.parse_date(value, day_first=True), {k: v and v.date() for k, v in expected.items()})
+    check(
+        spark, lambda value: dates.parse_date(value, day_first=True), {k: v and v.date() for k, v in expected.items()}
+    )
     month_first = {"05/02/2026": date(2026, 5, 2), "13/02/2026": None, "2026-02-05": date(2026, 2, 5)}
     check(spark, lambda value: dates.parse_date(value, day_first=False), month_first)
 
@@ -141,4 +195,8 @@ def test_utc_day_ignores_the_session_zone(spark):
 
 def test_month_sheets(spark):
     months = {"enero_26": date(2026, 1, 1), "DICIEMBRE_00_V2": date(2000, 12, 1), "MAYO_26_": date(2026, 5, 1)}
-    check(spark, sheets.sheet_month, months | dict.fromkeys(["MARZO_2026", " MAYO_26", "MAYO_26\n", "SETIEMBRE_25", "X", ""]))
+    check(
+        spark,
+        sheets.sheet_month,
+        months | dict.fromkeys(["MARZO_2026", " MAYO_26", "MAYO_26\n", "SETIEMBRE_25", "X", ""]),
+    )

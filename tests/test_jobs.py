@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from staffgauge import storage
 from staffgauge.jobs import daily, masters
 from staffgauge.plans import assignments, staffing
 from staffgauge.plans.feeds import Feeds
@@ -45,7 +46,9 @@ def failing(rows, column: str):
 def test_the_daily_run_publishes_tables_and_diagnostics(chain, reports):
     daily.run_daily(chain, reports, TODAY)
     assert_same_rows(reports.read("store_summary"), [(*row, TODAY) for row in SUMMARY])
-    assert_same_rows(reports.read("store_pivot", TODAY), [(code, name, *reversed(fte)) for code, name, _, *fte in SUMMARY])
+    assert_same_rows(
+        reports.read("store_pivot", TODAY), [(code, name, *reversed(fte)) for code, name, _, *fte in SUMMARY]
+    )
     assert rows_of(reports.read("unmapped_titles", TODAY)) == [("REPONEDOR", 2, 1)]
     assert rows_of(reports.read("common_fte_values", TODAY)) == [(1, 1.0, 7), (2, 0.45, 1), (3, 0.7, 1)]
     assert reports.read("fte_profile", TODAY).first().row_count == 9
@@ -107,10 +110,14 @@ def test_a_restated_date_equals_a_fresh_run(odd, reports):
     assert_same_rows(reports.read("store_pivot", TODAY), staffing.store_pivot(staffing.store_summary(odd, TODAY)))
 
 
-def test_the_quarantine_keeps_raw_values(chain, tmp_path):
-    stored = masters.quarantine_dropped_rows(chain, str(tmp_path))
+def test_the_quarantine_keeps_raw_values(chain, reports):
+    stored = daily.publish_quarantine(chain, reports, TODAY)
     row = stored.where("table_name = 'store_budget' AND src_row = 7").first()
-    assert (row.reason, row.raw_values["authorized_fte"], row.raw_values["master_name"]) == ("bad_value", "2,5", "Local Coma")
+    assert (row.reason, row.raw_values["authorized_fte"], row.raw_values["master_name"]) == (
+        "bad_value",
+        "2,5",
+        "Local Coma",
+    )
 
 
 def test_hr_batches_may_come_in_any_order_and_twice(spark, odd, tmp_path):
@@ -123,28 +130,34 @@ def test_hr_batches_may_come_in_any_order_and_twice(spark, odd, tmp_path):
     assert_same_rows(master.read(), expected)
 
 
-def test_a_keyed_table_survives_stops_replays_and_snapshots(spark, tmp_path):
+def test_a_keyed_table_survives_stops_replays_and_snapshots(spark, tmp_path, monkeypatch):
+    def stop_with_an_empty_marker(session, path, text, write_text=storage.write_text):
+        write_text(session, path, "")
+        raise InterruptedError
+
     schema = "key string, value int"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3), {}
     for version in range(7):
         changes = {"always": version, f"key {version % 4}": version}
         rows = frame(spark, schema, changes.items())
-        # What a stopped write leaves behind: data files without the mark of a commit.
-        rows.withColumn("value", F.lit(-1)).write.parquet(f"{tmp_path}/changes/version={version}")
-        (tmp_path / f"changes/version={version}/_SUCCESS").unlink()
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(storage, "write_text", stop_with_an_empty_marker)
+            table.upsert(rows.withColumn("value", F.lit(-1)))
         assert_same_rows(table.read(), expected.items())
         table.upsert(rows)
         table.upsert(rows.withColumn("value", F.lit(-2)), version)
         assert_same_rows(table.read(before=version), expected.items())
         expected |= changes
     assert_same_rows(table.read(), expected.items())
-    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"version=5", "version=6"}
+    assert {Path(path).parent.name.split("-")[0] for path in table.read().inputFiles()} == {"5", "6"}
 
 
 def test_assignment_history(spark, tmp_path):
     days = [date(2026, month, 1) for month in (1, 2, 3, 4)]
     listed = [[("1", "A"), ("1", "a"), ("2", "A")], [("1", "OKM A"), ("2", "B")], [(None, "A")], [("1", "A")]]
-    archive = export(spark, "roster_archive", [(day, n, *row) for day, rows in zip(days, listed) for n, row in enumerate(rows)])
+    archive = export(
+        spark, "roster_archive", [(day, n, *row) for day, rows in zip(days, listed) for n, row in enumerate(rows)]
+    )
     feeds, history = Feeds({"roster_archive": archive}), masters.AssignmentHistory(spark, str(tmp_path))
 
     assert history.merge_archive(feeds.replace(roster_archive=archive.where("month(export_date) < 3"))) == days[:2]

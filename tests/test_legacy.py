@@ -34,7 +34,9 @@ def xls(cells: list[bytes], *settings: bytes, first_link: int = -2) -> bytes:
     stream = (head(len(head(0))) + section(*cells)).ljust(1024, b"\0")
     header = pack("<8s22xH16x7i", bytes.fromhex("d0cf11e0a1b11ae1"), 9, 1, 0, 4096, 2, 1, -2, 0) + links(0)[:436]
     directory = (entry("Root Entry", 4, 1024) + entry("Workbook", 0, 1024)).ljust(512, b"\0")
-    return header + links(-3, first_link, -2, -2, 3) + directory + links(*range(1, 16), -2) + stream[512:] + stream[:512]
+    return header + links(
+        -3, first_link, -2, -2, 3
+    ) + directory + links(*range(1, 16), -2) + stream[512:] + stream[:512]
 
 
 def cell(kind: int, column: int, value: bytes, style: int = 0) -> bytes:
@@ -88,15 +90,26 @@ def test_xlsb():
         return pack("<I", len(value)) + value.encode("utf-16-le")
 
     def links(**targets: str) -> str:
-        return "<a>" + "".join(f'<b Id="{kind}" Type="x/{kind}" Target="{to}"/>' for kind, to in targets.items()) + "</a>"
-
-    values = [(7, 0, pack("<I", 0)), (3, 0, b"\x2a"), (2, 1, pack("<i", 1 << 2 | 2)), (9, 0, pack("<d", 0.25)), (8, 0, text("f")), (4, 0, b"\0")]
+        return "<a>" + "".join(
+            f'<b Id="{kind}" Type="x/{kind}" Target="{to}"/>' for kind, to in targets.items()
+        ) + "</a>"
+
+    values = [
+        (7, 0, pack("<I", 0)),
+        (3, 0, b"\x2a"),
+        (2, 1, pack("<i", 1 << 2 | 2)),
+        (9, 0, pack("<d", 0.25)),
+        (8, 0, text("f")),
+        (4, 0, b"\0"),
+    ]
     parts = {
         "_rels/.rels": links(officeDocument="xl/workbook.bin"),
         "xl/_rels/workbook.bin.rels": links(worksheet="s.bin", sharedStrings="t.bin", styles="u.bin"),
         "xl/workbook.bin": item(153, b"\1\0\0\0") + item(156, bytes(8) + text("worksheet") + text("Año")),
         "xl/t.bin": item(19, b"\0" + text(" ñ ")),
-        "xl/u.bin": item(47, pack("<HH", 0, 14)) + item(617) + item(47, pack("<HH", 0, 0)) + item(47, pack("<HH", 0, 14)),
+        "xl/u.bin": item(
+            47, pack("<HH", 0, 14)
+        ) + item(617) + item(47, pack("<HH", 0, 0)) + item(47, pack("<HH", 0, 14)),
         "xl/s.bin": item(0, pack("<I", 4))
         + b"".join(item(kind, pack("<II", at, style) + data) for at, (kind, style, data) in enumerate(values)),
     }
@@ -104,7 +117,9 @@ def test_xlsb():
     with ZipFile(content, "w") as package:
         for name, data in parts.items():
             package.writestr(name, data)
-    assert list(read_any(content.getvalue())) == [("Año", 0, 4, [" ñ ", None, "1904-01-02 00:00:00", "0.25", "f", "FALSE"])]
+    assert list(read_any(content.getvalue())) == [
+        ("Año", 0, 4, [" ñ ", None, "1904-01-02 00:00:00", "0.25", "f", "FALSE"])
+    ]
 
 
 def test_xlsx_is_read_too():

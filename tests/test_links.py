@@ -30,8 +30,12 @@ def close_pairs(left, right, edits: int) -> list[tuple]:
     assert len(alphabet) < 128
     with duckdb.connect() as database:
         for name, texts in {"a": left, "b": right}.items():
-            database.register(name, arrow_table("text string, coded string", [(t, t.translate(alphabet)) for t in texts]))
-        return database.sql(f"SELECT a.text, b.text, levenshtein(a.coded, b.coded) AS d FROM a, b WHERE d <= {edits}").fetchall()
+            database.register(
+                name, arrow_table("text string, coded string", [(t, t.translate(alphabet)) for t in texts])
+            )
+        return database.sql(
+            f"SELECT a.text, b.text, levenshtein(a.coded, b.coded) AS d FROM a, b WHERE d <= {edits}"
+        ).fetchall()
 
 
 def components_of(nodes, links) -> dict[str, set]:
@@ -75,7 +79,9 @@ def test_no_close_match_is_missed_at_any_length(spark, edits):
     random, limit = Random(edits), LONGEST_BY_DELETION
     stems = ["".join(random.choices("AB ñ", k=size)) for size in (0, 2, 7, limit - 1, limit, limit + 1, limit + 3, 200)]
     probes, targets = (
-        {misspelt(random, stem, random.randrange(4), "AB🙂") for stem in [*stems, "A" * 40] for _ in range(40)} for _ in range(2)
+        {
+            misspelt(random, stem, random.randrange(4), "AB🙂") for stem in [*stems, "A" * 40] for _ in range(40)
+        } for _ in range(2)
     )
     found = close_matches(frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets)), edits)
     assert_same_rows(found, close_pairs(probes, targets, edits))
@@ -95,7 +101,7 @@ def test_store_label_suggestions(spark, data_dir):
 
 def title_families(raw_titles) -> list[tuple]:
     counts = Counter(filter(None, (" ".join((title or "").upper().split()) for title in raw_titles)))
-    plain = {title: re.sub("[̀-ͯ]", "", unicodedata.normalize("NFKD", title)) for title in counts}
+    plain = {title: re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFKD", title)) for title in counts}
     forms = set(plain.values())
     links = [(a, b) for a, b, _ in close_pairs(forms, forms, 1) if re.findall("[0-9]", a) == re.findall("[0-9]", b)]
     groups, expected = components_of(forms, links), []
@@ -114,7 +120,7 @@ def test_title_variant_clusters(spark, data_dir):
 def test_title_families_with_swaps_digits_and_marks(spark, many_tasks):
     random = Random(0)
     titles = [misspelt(random, stem, random.randrange(3), "AÁ1:") for stem in ["CAJA 20", "JEFE:1", "X" * 300] * 40]
-    titles += ["QWZ", "WQZ", "́", "Y", "7", None, " "]
+    titles += ["QWZ", "WQZ", "\u0301", "Y", "7", None, " "]
     assert_same_rows(variant_clusters(frame(spark, "job_title string", zip(titles))), title_families(titles))
 
 
@@ -140,7 +146,9 @@ def test_surplus_transfer_plan(spark, data_dir):
     gaps = dict(rows_of(report.store_summary(spark, data_dir).select("store_code", "gap_fte")))
     plan = rows_of(stores.surplus_transfer_plan(spark, data_dir))
     assert all((gaps[giver], gaps[taker]) == (surplus, shortfall) for giver, taker, surplus, shortfall, _ in plan)
-    assert_settled(gaps, linked_stores(spark, data_dir)[1], [(giver, taker, amount) for giver, taker, *_, amount in plan])
+    assert_settled(
+        gaps, linked_stores(spark, data_dir)[1], [(giver, taker, amount) for giver, taker, *_, amount in plan]
+    )
 
 
 def test_settling_hubs_chains_and_large_groups_is_complete_and_repeatable(spark, configure, monkeypatch):

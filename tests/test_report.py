@@ -60,11 +60,16 @@ def test_collapsing_duplicates_gives_the_collapsed_summary(spark, odd_dir):
     feeds = Feeds.read(spark, odd_dir, rules=Rules(collapse_duplicates=True))
     summary = staffing.summarize_detail(staffing.person_detail(feeds, TODAY), feeds.stores)
     expected = collapsed_store_summary(spark, odd_dir).where("headcount > 0")
-    assert_same_rows(summary.select("store_code", "headcount", "actual_fte"), expected.select("store_code", "headcount", "collapsed_fte"))
+    assert_same_rows(
+        summary.select("store_code", "headcount", "actual_fte"),
+        expected.select("store_code", "headcount", "collapsed_fte"),
+    )
 
 
 def test_a_budget_sheet_can_be_named(feeds):
-    assert rows_of(Feeds(feeds.raw, budget_sheet="ENERO_26").stores.select("store_code", "authorized_fte")) == [("50A01", 7)]
+    assert rows_of(
+        Feeds(feeds.raw, budget_sheet="ENERO_26").stores.select("store_code", "authorized_fte")
+    ) == [("50A01", 7)]
     with pytest.raises(FeedError, match="no sheet named ENERO_27"):
         staffing.store_summary(Feeds(feeds.raw, budget_sheet="ENERO_27"), TODAY)
 
@@ -87,7 +92,12 @@ def test_a_roster_needs_no_title_column(feeds):
 
 @pytest.mark.parametrize(
     ("table", "column"),
-    [("roster", "store_label"), ("hr_titles", "job_title"), ("store_budget", "authorized_fte"), ("job_catalog", "job_group")],
+    [
+        ("roster", "store_label"),
+        ("hr_titles", "job_title"),
+        ("store_budget", "authorized_fte"),
+        ("job_catalog", "job_group"),
+    ],
 )
 def test_a_required_column_must_be_there(feeds, table, column):
     with pytest.raises(FeedError, match=f"lacks {column}"):

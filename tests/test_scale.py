@@ -37,12 +37,16 @@ def plan_of(rows: DataFrame, capsys, mode: str = "simple") -> str:
 
 
 def a_third_is_hot(spark) -> DataFrame:
-    return spark.range(60_000, numPartitions=8).selectExpr("id AS src_row", "IF(id % 3 = 0, 'hot', string(id)) AS key", "md5(string(id)) AS value")
+    return spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS src_row", "IF(id % 3 = 0, 'hot', string(id)) AS key", "md5(string(id)) AS value"
+    )
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, nothing_is_small, capsys):
     rows = a_third_is_hot(spark)
-    totals = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("value"), F.sum("count").alias("n"))
+    totals = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(
+        F.max("value"), F.sum("count").alias("n")
+    )
     assert max(row.n for row in totals.collect()) == 20_000**2
     assert "SortMergeJoin(skew=true)" in plan_of(totals, capsys)
 
@@ -50,7 +54,9 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, nothing_i
 def test_the_matches_of_a_hot_key_are_spread_over_all_tasks(spark, nothing_is_small):
     matches = a_third_is_hot(spark)
     keys = spark.range(1).selectExpr("explode(array('hot', '1', 'absent')) AS key")
-    joined = fan_out(lookup(keys, gather(["key"], [lanes_used("lanes", matches)]), "key"), matches, ["key"], "lanes", "value")
+    joined = fan_out(
+        lookup(keys, gather(["key"], [lanes_used("lanes", matches)]), "key"), matches, ["key"], "lanes", "value"
+    )
     per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 20_002
     assert max(per_task) < 20_000 / 5
@@ -63,7 +69,10 @@ def test_running_totals_across_ranges(spark, nothing_is_small):
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"), [(report.person_detail, report_sql.PERSON_DETAIL_SQL), (report.store_summary, report_sql.STORE_SUMMARY_SQL)],
+    ("query", "sql"), [
+        (report.person_detail, report_sql.PERSON_DETAIL_SQL),
+        (report.store_summary, report_sql.STORE_SUMMARY_SQL),
+    ],
     ids=["detail", "summary"],
 )
 def test_the_report_needs_no_python_window_or_growing_broadcast(spark, odd_dir, nothing_is_small, capsys, query, sql):

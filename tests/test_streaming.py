@@ -11,7 +11,7 @@ from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_long_medical, priority_leave
 from staffgauge.plans.staffing import store_summary
 from staffgauge.sources.exports import declared_schema
-from staffgauge.sources.files import latest_snapshot
+from staffgauge.sources.files import latest_snapshot, watch_files
 from staffgauge.sources.workbooks import read_whole
 from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.base import StreamJob
@@ -19,6 +19,7 @@ from staffgauge.streaming.files import SnapshotTracker, WorkbookIngest
 from staffgauge.streaming.leaves import LeaveIntakeMonitor, PriorityLeaveTracker, StoreGapTracker
 from tests.small_chain import TODAY
 from tests.support import arrow_table, assert_same_rows, export, read_rows, rows_of
+from tests.xlsx_files import workbook
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,7 @@ def deliver(job: StreamJob, inbox: Path, *batches: list[tuple]) -> None:
     inbox.mkdir(exist_ok=True)
     for rows in batches:
         pq.write_table(arrow_table(declared_schema(job.export), rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    job.start(str(inbox), files_per_batch=1).awaitTermination()
+    job.start(job.watch(str(inbox), files_per_batch=1)).awaitTermination()
 
 
 def run_with_a_crash(job: StreamJob, inbox: Path, rows: list[tuple]):
@@ -52,29 +53,49 @@ def test_every_workbook_lands_once(spark, odd_dir, tmp_path):
     assert_same_rows(run_with_a_crash(WorkbookIngest(spark, str(tmp_path)), tmp_path / "in", files), expected)
 
 
+def test_files_are_picked_up_from_input_folders(spark, tmp_path):
+    job, folder = WorkbookIngest(spark, str(tmp_path / "job")), tmp_path / "in" / "zona ñ"
+    folder.mkdir(parents=True)
+    for name, content in [("a b.xlsx", workbook({"A": {0: ["x", "y"]}})), ("notes.txt", b"text")]:
+        (folder / name).write_bytes(content)
+        job.start(watch_files(spark, str(folder.parent))).awaitTermination()
+    expected = [("zona ñ", "a b.xlsx", "landed", 1, 1, 2), ("zona ñ", "notes.txt", "quarantined", 0, 0, 0)]
+    assert_same_rows(job.read().drop("file_id"), expected)
+
+
 def test_the_newest_file_wins_whenever_it_arrives(spark, odd_dir, tmp_path):
     files = read_rows(odd_dir, "workbooks")
     batch = latest_snapshot(export(spark, "workbooks", files)).selectExpr(
         "folder", "feed", "candidates", "file_id", "modified_at", "min(candidates) OVER (PARTITION BY folder) > 0"
     )
-    assert_same_rows(run_with_a_crash(SnapshotTracker(spark, str(tmp_path)), tmp_path / "in", files), batch.where("candidates > 0"))
+    assert_same_rows(
+        run_with_a_crash(SnapshotTracker(spark, str(tmp_path)), tmp_path / "in", files), batch.where("candidates > 0")
+    )
 
 
 def test_the_deciding_leave_is_that_of_the_batch_job(spark, odd, odd_dir, tmp_path):
     job = PriorityLeaveTracker(spark, str(tmp_path), TODAY)
     batch = priority_leave(odd.leaves, TODAY).join(odd.leaves.groupBy("person_id").count(), "person_id")
-    expected = batch.select("person_id", "src_row", "leave_type", "leave_days", "leave_current", is_long_medical(), "count")
+    expected = batch.select(
+        "person_id", "src_row", "leave_type", "leave_days", "leave_current", is_long_medical(), "count"
+    )
     assert_same_rows(run_with_a_crash(job, tmp_path / "in", read_rows(odd_dir, "raw_leaves")), expected)
 
 
 def test_the_store_gap_ends_as_the_daily_report(spark, odd, odd_dir, tmp_path):
-    result = run_with_a_crash(StoreGapTracker(spark, str(tmp_path), TODAY, odd), tmp_path / "in", read_rows(odd_dir, "raw_leaves"))
+    result = run_with_a_crash(
+        StoreGapTracker(spark, str(tmp_path), TODAY, odd), tmp_path / "in", read_rows(odd_dir, "raw_leaves")
+    )
     assert_same_rows(result, store_summary(odd, TODAY).drop("store_name"))
 
 
 def test_a_longer_vacation_gives_capacity_back(spark, chain_dir, tmp_path):
     job, seen = StoreGapTracker(spark, str(tmp_path), TODAY, Feeds.read(spark, chain_dir)), []
-    for batches in ([], [[(1, "55", "Licencia", "1/2/2026", "20/2/2026")]], [[(2, "55", "Vacaciones", "1/2/2026", "21/2/2026")]]):
+    for batches in (
+        [],
+        [[(1, "55", "Licencia", "1/2/2026", "20/2/2026")]],
+        [[(2, "55", "Vacaciones", "1/2/2026", "21/2/2026")]],
+    ):
         deliver(job, tmp_path / "in", *batches)
         seen += rows_of(job.read().where("store_code = '50B02'").select("actual_fte"))
     assert seen == [(3.45,), (2.45,), (3.45,)]

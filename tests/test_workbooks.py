@@ -81,7 +81,7 @@ def test_broken_files_give_a_reason_and_no_rows(spark, tmp_path, monkeypatch, ro
     half_broken = package({"A": "<row><c><v>1</v></c></row>" * 3, "B": "<row><c>"})
     contents = [sound, b"", b"plain text", sound[:-30], half_broken]
     files = export(spark, "workbooks", [(n, "f", f"{n}.bin", NOON, content) for n, content in enumerate(contents)])
-    landed = land_workbooks(files, str(tmp_path))
+    landed = land_workbooks(files, str(tmp_path / "cells"))
     assert_same_rows(workbooks.cells_of(workbooks.grid_of(landed)), [(0, 0, 0, 0, "A", "x"), (0, 0, 2, 1, "A", "y")])
     outcomes = workbooks.outcomes_of(landed).selectExpr("file_id", "reason IS NULL")
     assert_same_rows(outcomes, [(n, n == 0) for n in range(5)])

@@ -12,12 +12,19 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 Book = Mapping[str, Mapping[int, Sequence[str | None]]]
 
 
-def package(sheets: Mapping[str, str], strings: str = "", styles: str = "", options: str = "", space: str = MAIN) -> bytes:
+def package(
+    sheets: Mapping[str, str], strings: str = "", styles: str = "", options: str = "", space: str = MAIN
+) -> bytes:
     """A workbook from the XML inside its parts. Sheet files are numbered against tab order."""
-    parts = {f"sheet{len(sheets) - n}.xml": ("worksheet", f"<sheetData>{rows}</sheetData>") for n, rows in enumerate(sheets.values())}
+    parts = {
+        f"sheet{len(sheets) - n}.xml": ("worksheet", f"<sheetData>{rows}</sheetData>")
+        for n, rows in enumerate(sheets.values())
+    }
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="{part}"/>' for name, part in zip(sheets, parts))
     parts |= {"text.xml": ("sharedStrings", strings), "look.xml": ("styles", styles)}
-    links = "".join(f'<Relationship Id="{part}" Type="{LINKS}/{kind}" Target="{part}"/>' for part, (kind, _) in parts.items())
+    links = "".join(
+        f'<Relationship Id="{part}" Type="{LINKS}/{kind}" Target="{part}"/>' for part, (kind, _) in parts.items()
+    )
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         root = f'<Relationship Id="a" Type="{LINKS}/officeDocument" Target="/xl/workbook.xml"/>'
@@ -37,6 +44,8 @@ def workbook(book: Book) -> bytes:
         return "<c/>" if text is None else f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>'
 
     def sheet(rows: Mapping[int, Sequence[str | None]]) -> str:
-        return "".join(f'<row r="{number + 1}">{"".join(map(cell, cells))}</row>' for number, cells in sorted(rows.items()))
+        return "".join(
+            f'<row r="{number + 1}">{"".join(map(cell, cells))}</row>' for number, cells in sorted(rows.items())
+        )
 
     return package({name: sheet(rows) for name, rows in book.items()})
