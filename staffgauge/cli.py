@@ -145,7 +145,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--feeds", help="folder of the other exports, for store-gap")
     query = command("query", run_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--as-of", type=date.fromisoformat, help="evaluation date, for a query that has one")
+    query.add_argument("--as-of", type=date.fromisoformat, help="replaces the date in the query's signature")
     return parser
 
 

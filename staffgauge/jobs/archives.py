@@ -21,17 +21,9 @@ def load_table(grid: DataFrame, layout: layouts.Layout, checks_path: str, rules:
 
 def load_rosters(grid: DataFrame, checks_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clean roster rows, with their unknown columns in ``other_headers`` and ``other_values``."""
-    raw = load_table(grid, layouts.ROSTER, checks_path).withColumn("others", conform.other_cells())
-    return cleaning.clean_roster(raw, rules).selectExpr(
-        "file_name",
-        "src_row",
-        "person_id",
-        "store_label",
-        "store_key",
-        "job_title",
-        "others.header AS other_headers",
-        "others.value AS other_values",
-    )
+    others = conform.other_columns(keep_empty=False)
+    roster = cleaning.clean_roster(load_table(grid, layouts.ROSTER, checks_path).withColumns(others), rules)
+    return roster.select("file_name", "src_row", "person_id", "store_label", "store_key", "job_title", *others)
 
 
 def load_leaves(grid: DataFrame, checks_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,7 +13,7 @@ from staffgauge.functions.numbers import FTE_TOTAL
 from staffgauge.jobs.daily import Report, publish_report
 from staffgauge.plans.feeds import Feeds
 from staffgauge.rules import DEFAULT_RULES, Rules
-from staffgauge.scratch import cut_lineage, land
+from staffgauge.scratch import land
 from staffgauge.session import side_by_side, spread, task_count
 from staffgauge.sinks.problems import log_problems, record_checks
 from staffgauge.sinks.reports import ReportStore
@@ -29,7 +29,7 @@ CHECK_COLUMNS = ("folder", "table_name", "file_name", "problem", "status", "fold
 
 # The workbook that the report's readers get: its name and the sheet of each table.
 WORKBOOK_NAME = "FTE_resultado_{as_of:%Y-%m-%d}_000000.xlsx"
-SHEET_NAMES = {"person_detail": "BASE_PERSONA", "store_summary": "RESUMEN_TIENDAS", "store_pivot": "PIVOT"}
+DETAIL_SHEET, SUMMARY_SHEET, PIVOT_SHEET = "BASE_PERSONA", "RESUMEN_TIENDAS", "PIVOT"
 
 
 class Intake(NamedTuple):
@@ -55,7 +55,7 @@ def land_workbooks(files: DataFrame, path: str, reader: Reader = read_xlsx) -> D
 
 def check_folders(files: DataFrame, rules: Rules = DEFAULT_RULES, reader: Reader = read_xlsx) -> Intake:
     """Decode each feed's newest file and check it. An older file never stands in for a broken newest one."""
-    chosen = cut_lineage(latest_snapshot(files).select(*FILE_KEYS, "feed"))
+    chosen = land(latest_snapshot(files).select(*FILE_KEYS, "feed"), "chosen")
     newest = files.join(chosen, FILE_KEYS, "left_semi").repartition(task_count(files), *FILE_KEYS)
     decoded = land(decode_workbooks(newest, reader), "grid")
     grid = grid_of(decoded)
@@ -70,20 +70,21 @@ def check_folders(files: DataFrame, rules: Rules = DEFAULT_RULES, reader: Reader
                       WHEN reason IS NOT NULL THEN 'unreadable'
                       WHEN sheet IS NULL THEN 'no_sheet'
                       ELSE problem END"""
-    screened = conform.with_status(tables.withColumn("problem", F.expr(problem)))
-    return Intake(
-        grid, screened.withColumn("folder_ok", F.expr("every(status != 'failed') OVER (PARTITION BY folder)"))
-    )
+    checks = conform.with_status(tables.withColumn("problem", F.expr(problem)))
+    return Intake(grid, checks.withColumn("folder_ok", F.expr("every(status != 'failed') OVER (PARTITION BY folder)")))
 
 
 def folder_feeds(intake: Intake, rules: Rules = DEFAULT_RULES) -> Feeds:
-    """The raw tables of all usable folders, cut out of the grid in one pass."""
+    """The raw tables of all usable folders, cut out of the grid in one pass.
+
+    Every folder's roster has further columns of its own, so they travel as lists of headers and values.
+    """
     fields, shared = conform.field_names(*REPORT_LAYOUTS), ["folder", "src_row"]
-    rows = conform.data_rows(intake.grid, intake.checks.where("folder_ok"), fields, FILE_KEYS)
-    others = F.when(F.expr("table_name = 'roster'"), F.to_json(conform.other_cells()))
-    columns = [*shared, "sheet", *fields, others.alias("other_cells"), "table_name"]
-    rows = land(rows.select(*columns), "feeds", "table_name")
-    extras = {"roster": ["other_cells"], "store_budget": ["sheet"]}
+    others = conform.other_columns(keep_empty=True)
+    carried = [F.when(F.expr("table_name = 'roster'"), column).alias(name) for name, column in others.items()]
+    found = conform.data_rows(intake.grid, intake.checks.where("folder_ok"), fields, FILE_KEYS)
+    rows = land(found.select(*shared, "sheet", *fields, *carried, "table_name"), "feeds", "table_name")
+    extras = {"roster": list(others), "store_budget": ["sheet"]}
     raw = {
         layout.table_name: rows.where(f"table_name = '{layout.table_name}'").select(
             *shared, *conform.field_names(layout), *extras.get(layout.table_name, [])
@@ -120,8 +121,9 @@ def export_workbooks(
     Returns each ``folder`` with the ``uri`` of its file, or with the ``problem`` that it has too many rows.
     """
     sheets = [
-        Sheet(SHEET_NAMES[table], rows, "src_row" if table == "person_detail" else "store_code")
-        for table, rows in report._asdict().items()
+        Sheet(DETAIL_SHEET, report.person_detail, "src_row", own_columns=("other_headers", "other_values")),
+        Sheet(SUMMARY_SHEET, report.store_summary, "store_code"),
+        Sheet(PIVOT_SHEET, report.store_pivot, "store_code"),
     ]
     folder, name = reports.path("workbooks"), WORKBOOK_NAME.format(as_of=as_of)
     written = write_workbooks(checks.where("folder_ok").select("folder").distinct(), sheets, folder, name, max_rows)

@@ -1,6 +1,6 @@
 """Stored tables that are brought up to date as exports arrive."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from staffgauge.plans import assignments, cleaning
 from staffgauge.plans.feeds import Feeds
 from staffgauge.scratch import land
 from staffgauge.sinks.versions import KeyedTable, VersionLog
+from staffgauge.sources.exports import FeedError
 
 
 class HrMaster:
@@ -68,17 +69,17 @@ class AssignmentHistory:
 
     def merge(self, roster: DataFrame, export_date: date) -> None:
         """Open the new and close the vanished assignments of a clean roster. A date is merged only once."""
-        version, merged = _version_of(export_date), self._log.versions()
-        if version in merged:
+        version, previous = export_date.toordinal(), self._log.latest()
+        if self._log.has(version):
             return
-        if merged and version < merged[-1]:
-            raise ValueError(f"The export of {export_date} is older than one already merged; rebuild the history")
-        current = self._log.read(merged[-1:]).where("is_current")
+        if previous and version < previous[0]:
+            raise FeedError(f"The export of {export_date} is older than one already merged; rebuild the history")
+        current = self._log.read(previous).where("is_current")
         self._log.commit(version, assignments.advance_assignments(current, roster, export_date))
 
     def merge_archive(self, feeds: Feeds) -> list[date]:
         """Merge, in date order, the exports of the roster archive that are still missing. Returns their dates."""
-        merged = [datetime.strptime(f"{version:08}", "%Y%m%d").date() for version in self._log.versions()]
+        merged = [date.fromordinal(version) for version in self._log.newest_first()]
         missing = feeds.raw["roster_archive"].where(~F.col("export_date").isin(merged))
         # Cleaning the archive and dividing it by date once leaves each merge only its own export to read.
         clean = cleaning.clean_roster(missing, feeds.rules).select("person_id", "store_key", "export_date")
@@ -89,7 +90,7 @@ class AssignmentHistory:
         return days
 
     def read(self) -> DataFrame:
-        merged = self._log.versions()
+        merged = list(self._log.newest_first())
         return self._log.read(merged).where(f"NOT is_current OR version = {max(merged, default=0)}").drop("version")
 
 
@@ -101,7 +102,3 @@ def update_headcount_sketches(archive: DataFrame, path: str) -> DataFrame:
     sketches = assignments.headcount_sketches(archive)
     sketches.write.parquet(path, mode="append")
     return archive.sparkSession.read.schema(sketches.schema).parquet(path)
-
-
-def _version_of(export_date: date) -> int:
-    return int(f"{export_date:%Y%m%d}")

@@ -19,7 +19,7 @@ from staffgauge.functions.text import (
 )
 from staffgauge.operators.reduce import gather, row_count, stack
 from staffgauge.plans import cleaning
-from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.sources.exports import TABLES
 
 LABEL_COLUMNS = {"roster": "store_label", "roster_archive": "store_label", "store_budget": "master_name"}
@@ -41,6 +41,7 @@ PERSON_COUNTS = {
 SCREENED_TABLES = ("store_budget", "hr_titles", "overrides", "leaves", "job_catalog", "group_factors")
 
 
+@single_run
 def label_keys(feeds: Feeds) -> DataFrame:
     """Every spelling of a store name with its normal, folded, keyed and displayed form."""
     texts = stack(feeds.raw[table].selectExpr(f"{name} AS raw_text") for table, name in LABEL_COLUMNS.items())
@@ -52,6 +53,7 @@ def label_keys(feeds: Feeds) -> DataFrame:
     return _count_texts(texts).withColumn("normal_text", normalize_text("raw_text")).withColumns(forms)
 
 
+@single_run
 def number_readings(feeds: Feeds) -> DataFrame:
     """Every FTE text as read strictly and with decimal commas, which shows the values lost to a comma."""
     texts = stack(
@@ -62,6 +64,7 @@ def number_readings(feeds: Feeds) -> DataFrame:
     return _count_texts(texts).withColumns(readings)
 
 
+@single_run
 def date_readings(feeds: Feeds) -> DataFrame:
     """Every date text as read day-first and month-first, which shows the unreadable and the ambiguous."""
     texts = stack(
@@ -75,6 +78,7 @@ def date_readings(feeds: Feeds) -> DataFrame:
     return read.withColumn("is_ambiguous", F.expr("(day_first != month_first) IS TRUE"))
 
 
+@single_run
 def id_coverage(feeds: Feeds) -> DataFrame:
     """Each person's rows per feed and number of ID spellings, to find people whom one system lacks."""
     ids = stack(feeds.raw[table].selectExpr("person_id AS spelling", f"'{table}' AS feed") for table in PERSON_COUNTS)
@@ -87,6 +91,7 @@ def id_coverage(feeds: Feeds) -> DataFrame:
     )
 
 
+@single_run
 def ids_unknown_to_hr(feeds: Feeds) -> DataFrame:
     """Roster IDs that the HR list lacks, so that no HR title or override reaches them, and the likely cause.
 
@@ -121,6 +126,7 @@ def reconcile_overrides(hr_overrides: DataFrame, listed_overrides: DataFrame) ->
     return both.withColumn("status", F.expr(status))
 
 
+@single_run
 def dropped_rows(feeds: Feeds) -> DataFrame:
     """Every raw row that cleaning drops, with the reason and its ``raw_values`` as they were typed."""
     rules = feeds.rules

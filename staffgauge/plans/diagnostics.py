@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.ranking import top_rows
-from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.staffing import counted_roster, matchable_stores
 
 
@@ -22,6 +22,7 @@ def weight_usage(rows: DataFrame, scope: Sequence[str] = (), copies: str = "1")
     )
 
 
+@single_run
 def detail_weight_usage(feeds: Feeds) -> DataFrame:
     """``weight_usage`` of the person detail, without building the detail."""
     sharing = matchable_stores(feeds).groupBy("store_key").agg(F.expr("count(*) AS stores"))

@@ -1,9 +1,10 @@
 """The inputs of one report run, checked on arrival and cleaned on first use."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import copy
-from functools import cached_property
-from typing import Self
+from functools import cached_property, reduce, wraps
+from operator import and_
+from typing import Concatenate, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,12 @@ class Feeds:
             vars(changed).pop(name, None)
         return changed
 
+    def select_run(self, **values: str) -> Self:
+        """One run out of many, by the values of its ``scope`` columns."""
+        chosen = reduce(and_, (F.col(name) == values[name] for name in self.scope))
+        raw = {table: rows.where(chosen).drop(*self.scope) for table, rows in self.raw.items()}
+        return type(self)(raw, self.rules, budget_sheet=self.budget_sheet)
+
     @cached_property
     def roster(self) -> DataFrame:
         return cleaning.clean_roster(self.raw["roster"], self.rules)
@@ -108,3 +115,15 @@ class Feeds:
     @cached_property
     def stores(self) -> DataFrame:
         return cleaning.clean_stores(self.budget_rows, [*self.scope, "sheet"], self.rules)
+
+
+def single_run[**P](plan: Callable[Concatenate[Feeds, P], DataFrame]) -> Callable[Concatenate[Feeds, P], DataFrame]:
+    """Mark a plan that would mix separate runs up, so that it refuses feeds with a ``scope``."""
+
+    @wraps(plan)
+    def checked(feeds: Feeds, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        if feeds.scope:
+            raise ValueError(f"{plan.__name__} takes one run at a time; pick one with Feeds.select_run")
+        return plan(feeds, *args, **kwargs)
+
+    return checked

@@ -10,12 +10,13 @@ from staffgauge.functions.numbers import ratio
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.ranking import running_totals
 from staffgauge.operators.reduce import stack
-from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.leaves import is_long_medical
 from staffgauge.plans.staffing import against_budget, matchable_stores, staff_on, store_summary, store_totals
 from staffgauge.plans.stores import with_key_sharing
 
 
+@single_run
 def gap_bridge(feeds: Feeds, as_of: date) -> DataFrame:
     """Each store's way from nominal to actual FTE: less long medical leave, plus what overrides change."""
     loss = F.when(is_long_medical(feeds.rules), F.col("nominal_fte")).otherwise(0)
@@ -35,6 +36,7 @@ def gap_bridge(feeds: Feeds, as_of: date) -> DataFrame:
     return against_budget(totals, matchable_stores(feeds)).select("store_code", *steps, "authorized_fte", "gap_fte")
 
 
+@single_run
 def job_mix(feeds: Feeds, as_of: date) -> DataFrame:
     """Each store's people and FTE by job group. Titles without a group form the group ``""``."""
     staff = staff_on(feeds, as_of).fillna({"job_group": ""})
@@ -58,6 +60,7 @@ def understaffed_ranking(summary: DataFrame) -> DataFrame:
     return ranked.select(*short.columns, "rank_no", ratio("running", "running_total").alias("running_share"))
 
 
+@single_run
 def leave_threshold_curve(feeds: Feeds, as_of: date) -> DataFrame:
     """How much store capacity the long-leave rule would remove at each limit at which that amount changes.
 
@@ -74,6 +77,7 @@ def leave_threshold_curve(feeds: Feeds, as_of: date) -> DataFrame:
     return curve.select(*lengths.columns, "removed_fte")
 
 
+@single_run
 def collapsed_summary(feeds: Feeds, as_of: date) -> DataFrame:
     """Reported FTE beside the FTE with every person counted once per store, in one pass over the feeds.
 
@@ -96,6 +100,7 @@ def collapsed_summary(feeds: Feeds, as_of: date) -> DataFrame:
     )
 
 
+@single_run
 def control_totals(feeds: Feeds, as_of: date) -> DataFrame:
     """One line that reconciles roster rows, detail rows and store totals."""
     staff = staff_on(feeds, as_of).withColumn("on_long_leave", is_long_medical(feeds.rules))
@@ -127,6 +132,7 @@ def control_totals(feeds: Feeds, as_of: date) -> DataFrame:
     )
 
 
+@single_run
 def compare_scenarios(baseline: Feeds, scenarios: Mapping[str, Feeds], as_of: date) -> DataFrame:
     """The store summary of each named variant of the feeds or rules, and its change against the baseline."""
     runs = stack(

@@ -13,11 +13,12 @@ from staffgauge.operators.components import connected_components
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import stack
 from staffgauge.operators.settlement import settle
-from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.staffing import store_gaps
 from staffgauge.scratch import cut_lineages
 
 
+@single_run
 def staff_circles(feeds: Feeds) -> DataFrame:
     """One row per ``circle`` and ``store_key`` in it, with the circle's smallest key as ``hub``.
 
@@ -35,6 +36,7 @@ def staff_circles(feeds: Feeds) -> DataFrame:
     )
 
 
+@single_run
 def sharing_clusters(feeds: Feeds) -> DataFrame:
     """Each store's pool of directly or indirectly linked stores, and its number of direct neighbours."""
     stores, circles = cut_lineages(feeds.stores.select("store_code", "store_key"), staff_circles(feeds))
@@ -50,6 +52,7 @@ def sharing_clusters(feeds: Feeds) -> DataFrame:
     )
 
 
+@single_run
 def transfer_plan(feeds: Feeds, as_of: date) -> DataFrame:
     """Moves of spare FTE to directly linked stores under budget, until no such move is left."""
     gaps = store_gaps(feeds, as_of).select("store_code", "store_key", "gap_fte")

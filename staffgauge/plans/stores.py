@@ -7,7 +7,7 @@ from staffgauge.functions.text import normalize_text, store_key
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import Fact, gather
 from staffgauge.operators.similarity import close_matches
-from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.scratch import cut_lineage
 
 
@@ -22,6 +22,7 @@ def with_key_sharing(stores: DataFrame) -> DataFrame:
     )
 
 
+@single_run
 def key_collisions(feeds: Feeds) -> DataFrame:
     """Stores whose names give the same key, so that the report counts their staff at each of them."""
     shared = with_key_sharing(feeds.stores.where("store_key != ''")).where("stores_sharing > 1")
@@ -36,6 +37,7 @@ def key_collisions(feeds: Feeds) -> DataFrame:
     )
 
 
+@single_run
 def unstaffed_stores(feeds: Feeds) -> DataFrame:
     """Budgeted stores that the summary leaves out for lack of staff, and when they last had any."""
     archived = _keyed_labels(feeds, "roster_archive", F.expr("max(export_date) AS export_date"))
@@ -44,6 +46,7 @@ def unstaffed_stores(feeds: Feeds) -> DataFrame:
     return seen.where("roster_rows IS NULL").select("store_code", "store_name", "authorized_fte", "last_staffed_on")
 
 
+@single_run
 def unmatched_labels(feeds: Feeds) -> DataFrame:
     """Roster keys without a budgeted store, whose people drop out of the summary.
 
@@ -63,6 +66,7 @@ def unmatched_labels(feeds: Feeds) -> DataFrame:
     return screened.withColumn("reason", F.expr("IF(store_key = '', 'blank', coalesce(reason, 'unknown'))"))
 
 
+@single_run
 def label_suggestions(feeds: Feeds, edits: int = 2) -> DataFrame:
     """For each roster key without a store, the nearest budget key within ``edits``, and how many tie."""
     facts = [_roster_rows(feeds), Fact("code", feeds.stores, F.col("store_code"), F.min)]

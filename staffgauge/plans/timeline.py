@@ -10,10 +10,11 @@ from staffgauge.operators.periods import distinct_days
 from staffgauge.plans import staffing
 from staffgauge.plans.budget import monthly_sheets
 from staffgauge.plans.cleaning import clean_stores
-from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.leaves import absences_by_day, leave_periods, overlaps
 
 
+@single_run
 def daily_capacity(feeds: Feeds, first: date, last: date) -> DataFrame:
     """Every staffed store's capacity and gap on each day from ``first`` to ``last``.
 
@@ -64,6 +65,7 @@ def understaffing_streaks(capacity: DataFrame) -> DataFrame:
     return streaks.drop("streak")
 
 
+@single_run
 def staffing_history(feeds: Feeds) -> DataFrame:
     """The store summary of every archived roster, on its export date and with the budget of its time.
 

@@ -10,7 +10,7 @@ from staffgauge.operators.components import connected_components
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import stack
 from staffgauge.operators.similarity import one_edit_links
-from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.staffing import roster_weights, weigh_titles
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import cut_lineage
@@ -22,6 +22,7 @@ def with_title_hours(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     return stated.withColumn("title_fte", hours_fte(F.col("weekly_hours"), rules))
 
 
+@single_run
 def weight_disagreements(feeds: Feeds) -> DataFrame:
     """Titles whose weight contradicts the hours they state. A positive excess overstates capacity."""
     titles = roster_weights(feeds).groupBy("job_title", "nominal_fte", "weight_source").count()
@@ -37,6 +38,7 @@ def weight_disagreements(feeds: Feeds) -> DataFrame:
     )
 
 
+@single_run
 def source_conflicts(feeds: Feeds) -> DataFrame:
     """Pairs of differing roster and HR titles, and the FTE that preferring the HR title adds."""
     hr_titles = feeds.hr_titles.selectExpr("person_id", "job_title AS hr_title")

@@ -5,9 +5,11 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffgauge import storage
+from staffgauge.operators.columns import quoted
 from staffgauge.sources.exports import CSV_OPTIONS
 
 FORMAT_OPTIONS = {
@@ -34,8 +36,11 @@ class ReportStore:
         return f"{self.folder}/{table}" + (f"/as_of={as_of:%Y-%m-%d}" if as_of else "")
 
     def write(self, table: str, as_of: date, rows: DataFrame) -> DataFrame:
-        """Replace one date of a table, and return the rows as they are now stored."""
-        rows.write.save(self.path(table, as_of), self.file_format, "overwrite", self.split_by, **self._options)
+        """Replace one date of a table, and return the rows as they are now stored. CSV holds lists as JSON."""
+        if self.file_format == "csv":
+            nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+            rows = rows.withColumns({name: F.to_json(quoted(name)) for name in nested})
+        rows.write.options(**self._options).save(self.path(table, as_of), self.file_format, "overwrite", self.split_by)
         return self.read(table, as_of, rows.schema)
 
     def read(self, table: str, as_of: date | None = None, schema: StructType | str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,17 @@ class VersionLog:
         self._schema = StructType.fromDDL(f"{schema}, version bigint")
         self.columns = self._schema.names[:-1]
 
-    def versions(self, start: int = 0) -> list[int]:
-        """The committed versions from ``start`` on, in order."""
-        names = storage.list_names(self._spark, f"{self._folder}/_versions")
-        numbers = sorted(int(name) for name in names if name.isdigit())
-        return [number for number in numbers if number >= start and self.has(number)]
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The committed versions. Markers are filed by the hundred, so recent ones are found without listing all."""
+        markers = f"{self._folder}/_versions"
+        for hundred in self._numbers_in(markers):
+            for version in self._numbers_in(f"{markers}/{hundred}"):
+                if (before is None or version < before) and self.has(version):
+                    yield version
+
+    def latest(self, before: int | None = None) -> list[int]:
+        """The newest committed version in a list, which is empty if there is none."""
+        return list(islice(self.newest_first(before), 1))
 
     def has(self, version: int) -> bool:
         return bool(self._data_folder(version))
@@ -40,7 +47,7 @@ class VersionLog:
             return False
         name = f"{version}-{uuid.uuid4().hex}"
         rows.withColumn("version", F.lit(version)).to(self._schema).write.parquet(f"{self._folder}/{name}")
-        storage.write_text(self._spark, f"{self._folder}/_versions/{version}", name)
+        storage.write_text(self._spark, self._marker(version), name)
         return True
 
     def read(self, versions: Sequence[int]) -> DataFrame:
@@ -51,7 +58,13 @@ class VersionLog:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _data_folder(self, version: int) -> str | None:
-        return storage.read_text(self._spark, f"{self._folder}/_versions/{version}")
+        return storage.read_text(self._spark, self._marker(version))
+
+    def _marker(self, version: int) -> str:
+        return f"{self._folder}/_versions/{version // 100}/{version}"
+
+    def _numbers_in(self, folder: str) -> list[int]:
+        return sorted((int(name) for name in storage.list_names(self._spark, folder) if name.isdigit()), reverse=True)
 
 
 class KeyedTable:
@@ -95,6 +108,6 @@ class KeyedTable:
 
     def _live(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
-        snapshot = [number for number in self._snapshots.versions() if before is None or number < before][-1:]
-        changes = self._changes.versions(start=snapshot[0] + 1 if snapshot else 0)
-        return snapshot, [number for number in changes if before is None or number < before]
+        snapshot = self._snapshots.latest(before)
+        taken_at = max(snapshot, default=-1)
+        return snapshot, list(takewhile(lambda version: version > taken_at, self._changes.newest_first(before)))

@@ -15,7 +15,7 @@ from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,11 +44,16 @@ _UNSAFE = {code: f"_x{code:04X}_" for code in [*range(9), *range(11, 32), 0xFFFE
 
 
 class Sheet(NamedTuple):
-    """A sheet of every workbook. ``rows`` has the key column, which is not written, and the ``order`` column."""
+    """A sheet of every workbook. ``rows`` has the key column, which is not written, and the ``order`` column.
+
+    Where each workbook has further columns of its own, ``own_columns`` names two lists of text in ``rows``:
+    their headers and their values.
+    """
 
     name: str
     rows: DataFrame
     order: str
+    own_columns: tuple[str, str] | tuple[()] = ()
 
 
 def write_workbooks(
@@ -66,52 +71,55 @@ def write_workbooks(
     fits, is_large = longest < max_rows, longest > ZIP64_ROWS
     sizes = cut_lineage(gather([key], [row_count("wanted", books), *counts]).where("wanted > 0"))
 
-    rendered = [
-        sheet.rows.select(
-            key,
-            F.lit(index).alias("sheet_index"),
-            F.col(sheet.order).alias(f"order_{index}"),
-            F.concat(*(_cell(field) for field in sheet.rows.drop(key).schema)).alias("xml"),
-        )
-        for index, sheet in enumerate(sheets)
-    ]
-    # One row without cells per key and sheet makes sure that sheets without data are written too.
-    openers = books.withColumn("sheet_index", F.explode(F.lit(list(range(len(sheets))))))
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = (
-        stack([openers, *rendered])
+        stack(_sheet_rows(books, sheet, index) for index, sheet in enumerate(sheets))
         .join(sizes.where(fits).select(key, is_large.alias("is_large")), key)
         .repartition(tasks, key)
         .sortWithinPartitions(key, "sheet_index", *(f"order_{index}" for index in range(len(sheets))), "xml")
+        .select(key, "is_large", "sheet_index", "xml")
     )
-    headers = {sheet.name: sheet.rows.drop(key).columns for sheet in sheets}
-    write = partial(_write_books, root=storage.qualify(spark, folder), key=key, file_name=file_name, headers=headers)
-    written = rows.select(key, "is_large", "sheet_index", "xml").mapInArrow(write, f"{key} string, uri string")
-    return cut_lineage(stack([written, sizes.where(~fits).select(key)]))
-
-
-def _cell(field: T.StructField) -> Column:
-    """A column as cell XML: numbers, flags and dates keep their kind, and the rest is text."""
-    name = quoted(field.name)
-    if isinstance(field.dataType, T.NumericType):
-        cell = f"IF(abs(double({name})) < double('inf'), concat('<c><v>', {name}, '</v></c>'), NULL)"
-    elif isinstance(field.dataType, T.BooleanType):
-        cell = f"""concat('<c t="b"><v>', int({name}), '</v></c>')"""
+    names = [sheet.name for sheet in sheets]
+    write = partial(_write_books, root=storage.qualify(spark, folder), key=key, file_name=file_name, sheets=names)
+    return cut_lineage(stack([rows.mapInArrow(write, f"{key} string, uri string"), sizes.where(~fits).select(key)]))
+
+
+def _sheet_rows(books: DataFrame, sheet: Sheet, index: int) -> DataFrame:
+    """The ``xml`` of every row. Each book gets a header row, which has a null order and so sorts first."""
+    (key,) = books.columns
+    fields = sheet.rows.drop(key, *sheet.own_columns).schema
+    header = [F.lit("".join(_TEXT_OPEN + escape(name) + _TEXT_CLOSE for name in fields.names))]
+    cells = [F.expr(_cell(quoted(field.name), field.dataType)) for field in fields]
+    if sheet.own_columns:
+        names, values = sheet.own_columns
+        books = books.join(sheet.rows.groupBy(key).agg(F.max(names).alias(names)), key, "left")
+        for row, texts in [(header, names), (cells, values)]:
+            row.append(F.expr(f"concat_ws('', transform({texts}, text -> {_cell('text', T.StringType())}))"))
+    data = sheet.rows.select(key, F.struct(sheet.order).alias(f"order_{index}"), F.concat(*cells).alias("xml"))
+    return stack([data, books.select(key, F.concat(*header).alias("xml"))]).withColumn("sheet_index", F.lit(index))
+
+
+def _cell(value: str, kind: T.DataType) -> str:
+    """SQL for a value as cell XML: numbers, flags and dates keep their kind, and the rest is text."""
+    if isinstance(kind, T.NumericType):
+        cell = f"IF(abs(double({value})) < double('inf'), concat('<c><v>', {value}, '</v></c>'), NULL)"
+    elif isinstance(kind, T.BooleanType):
+        cell = f"""concat('<c t="b"><v>', int({value}), '</v></c>')"""
     else:
-        text = f"regexp_replace(string({name}), '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+        text = f"regexp_replace(string({value}), '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
         text = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
         cell = f"concat('{_TEXT_OPEN}', {text}, '{_TEXT_CLOSE}')"
-    if isinstance(field.dataType, T.DateType | T.TimestampNTZType):
-        days, style = f"datediff(date({name}), DATE '1899-12-30')", 1
-        if isinstance(field.dataType, T.TimestampNTZType):
-            days, style = f"{days} + (hour({name}) * 3600 + minute({name}) * 60 + second({name})) / 86400", 2
+    if isinstance(kind, T.DateType | T.TimestampNTZType):
+        days, style = f"datediff(date({value}), DATE '1899-12-30')", 1
+        if isinstance(kind, T.TimestampNTZType):
+            days, style = f"{days} + (hour({value}) * 3600 + minute({value}) * 60 + second({value})) / 86400", 2
         # Spreadsheet day numbers are only right from March 1900, so earlier dates stay text.
         cell = f"""IF({days} >= 61, concat('<c s="{style}"><v>', {days}, '</v></c>'), {cell})"""
-    return F.expr(f"coalesce({cell}, '<c/>')")
+    return f"coalesce({cell}, '<c/>')"
 
 
 def _write_books(
-    batches: Iterator[pa.RecordBatch], root: str, key: str, file_name: str, headers: dict[str, list[str]]
+    batches: Iterator[pa.RecordBatch], root: str, key: str, file_name: str, sheets: list[str]
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for (value, is_large), book_rows in groupby(rows, itemgetter(0, 1)):
@@ -121,27 +129,26 @@ def _write_books(
         files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with files.open_output_stream(draft) as target:
-            _write_package(target, headers, book_rows, is_large)
+            _write_package(target, sheets, book_rows, is_large)
         files.move(draft, f"{folder}/{file_name}")
         yield pa.record_batch({key: [value], "uri": [f"{uri}/{quote(file_name)}"]})
 
 
-def _write_package(target: BinaryIO, headers: dict[str, list[str]], rows: Iterable[tuple], zip64: bool) -> None:
-    sheet_parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(headers) + 1)]
+def _write_package(target: BinaryIO, sheets: list[str], rows: Iterable[tuple], zip64: bool) -> None:
+    sheet_parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(sheets) + 1)]
     parts = dict.fromkeys(sheet_parts, "worksheet") | {"styles.xml": "styles"}
-    tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(headers, 1))
+    tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(sheets, 1))
     with ZipFile(target, "w", ZIP_DEFLATED) as package:
         package.writestr("[Content_Types].xml", _content_types(parts | {"workbook.xml": "sheet.main"}))
         package.writestr("_rels/.rels", _links({"xl/workbook.xml": "officeDocument"}))
         package.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
         package.writestr("xl/_rels/workbook.xml.rels", _links(parts))
         package.writestr("xl/styles.xml", _STYLES)
-        for part, names, (_, sheet_rows) in zip(sheet_parts, headers.values(), groupby(rows, itemgetter(2))):
-            header = "".join(_TEXT_OPEN + escape(name) + _TEXT_CLOSE for name in names)
+        for part, (_, sheet_rows) in zip(sheet_parts, groupby(rows, itemgetter(2))):
             with package.open(f"xl/{part}", "w", force_zip64=zip64) as sheet:
-                sheet.write(f"<worksheet {_MAIN}><sheetData><row>{header}</row>".encode())
+                sheet.write(f"<worksheet {_MAIN}><sheetData>".encode())
                 for chunk in batched(sheet_rows, 1000):
-                    text = "".join(f"<row>{cells}</row>" for *_, cells in chunk if cells)
+                    text = "".join(f"<row>{cells}</row>" for *_, cells in chunk)
                     sheet.write(text.translate(_UNSAFE).encode())
                 sheet.write(b"</sheetData></worksheet>")
 

@@ -40,6 +40,7 @@ _POSITIONS = """
         transform(field.headers, wanted -> array_position(transform(
             headers, text -> IF(startswith(wanted, '='), text = substr(wanted, 2), contains(text, wanted))
         ), true)), 0L), 0)) - 1)))"""
+_IS_NO_FIELD = "array_position(map_values(positions), at) = 0"
 _MISSING = "array_join(sort_array(filter(fields, field -> field.required AND positions[field.name] IS NULL).name), ',')"
 
 
@@ -131,15 +132,14 @@ def data_rows(
     return rows.where(f"src_row > header_row AND {_NOT_EMPTY}").withColumns(values)
 
 
-def other_cells() -> Column:
-    """For ``data_rows``: the ``header`` and ``value`` of each non-empty cell that is no field, left to right."""
-    return F.expr(
-        """array_compact(transform(cells, (value, index) -> IF(
-            value != '' AND array_position(map_values(positions), index) = 0,
-            struct(coalesce(get(headers, index), '') AS header, value),
-            NULL
-        )))"""
-    )
+def other_columns(keep_empty: bool) -> dict[str, Column]:
+    """For ``data_rows``: ``other_headers`` and ``other_values`` of the columns that are no field, left to right."""
+    wanted = "true" if keep_empty else "column.cells != ''"
+    others = f"filter(arrays_zip(headers, cells), (column, at) -> {wanted} AND {_IS_NO_FIELD})"
+    return {
+        "other_headers": F.expr(f"transform({others}.headers, text -> coalesce(text, ''))"),
+        "other_values": F.expr(f"{others}.cells"),
+    }
 
 
 def field_names(*layouts: Layout) -> list[str]:

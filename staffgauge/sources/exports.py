@@ -57,10 +57,11 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
     "multiLine": "true",
+    "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"enforceSchema": "false", "mode": "FAILFAST"}}
+READ_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"enforceSchema": "false"}}
 
 # A lone file of this size tends to be read by one task. Parsing its text costs several times more than
 # shuffling it, so it is shared out first. Larger files and folders of files are split by Spark.

@@ -87,7 +87,7 @@ class StoreGapTracker(StreamJob):
         return deciding_leaves(current, self._as_of, rules).writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return self._summaries.read(self._summaries.versions()[-1:]).drop("store_key", "version")
+        return self._summaries.read(self._summaries.latest()).drop("store_key", "version")
 
     def _store_baseline(self) -> None:
         self._posts.commit(0, staffing.posts(self._feeds))
@@ -100,9 +100,8 @@ class StoreGapTracker(StreamJob):
         absent = lookup(self._posts.read([0]), self._people.read().where("is_long_medical"), "person_id", how="inner")
         losses = absent.groupBy("store_key").agg(F.sum("fte_at_risk").alias("loss"))
         reduced = {name: F.expr(f"{name} - coalesce(loss, 0)") for name in ("actual_fte", "gap_fte")}
-        self._summaries.commit(
-            batch + 1, self._summaries.read([0]).join(losses, "store_key", "left").withColumns(reduced)
-        )
+        summary = self._summaries.read([0]).join(losses, "store_key", "left").withColumns(reduced)
+        self._summaries.commit(batch + 1, summary)
 
 
 class LeaveIntakeMonitor(StreamJob):

@@ -55,6 +55,7 @@ BUDGETS = ["0", "2", "4.5", "12", "25", "40", "500", "500.1", "-1", "2,5", None]
 LEAVE_TYPES = ["Licencia médica", "licencia", "Licencia por vacuna", "Vacaciones", "Permiso", "", None]
 SHEETS = ["Borrador", "OCTUBRE_25", "diciembre_25", "FEBRERO_26", "FEBRERO_26_V2", "MARZO_2026", " ABRIL_26"]
 REMARKS = [None, "", " x ", 'a "b", c\\', "one\ntwo\r\nthree\rfour", "\\", '"', '""', "#1", "🙂", "null", "\t"]
+REMARKS += ["a\x00b", "\x00", "\ufeffa", "\x1a", "a\u2028b\x85", "\\N", "\r", "\n", '\\"', "x" * 10_000]
 BAD_DATES = [None, "", "31/02/2026", "31/12/9999", "1/2/26", "1/2-2026", "2026-02-05 24:00", "46058", "2025-09-07 0:30"]
 
 

@@ -5,7 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from staffgauge.plans import diagnostics, staffing
+from staffgauge.plans import diagnostics, gaps, staffing
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import priority_leave
 from staffgauge.queries.report import collapsed_store_summary
@@ -66,6 +66,15 @@ def test_collapsing_duplicates_gives_the_collapsed_summary(spark, odd_dir):
     )
 
 
+def test_analyses_of_one_run_refuse_many(feeds):
+    runs = F.explode(F.lit(["north", "south"]))
+    both = Feeds({table: rows.withColumn("folder", runs) for table, rows in feeds.raw.items()}, scope=["folder"])
+    with pytest.raises(ValueError, match="one run at a time"):
+        gaps.gap_bridge(both, TODAY)
+    expected = [("50A01", 4, 3.7, 2, 0.5, 2.2, 4, -1.8), ("50B02", 4, 3.45, 0, 0, 3.45, 2.5, 0.95)]
+    assert_same_rows(gaps.gap_bridge(both.select_run(folder="north"), TODAY), expected)
+
+
 def test_a_budget_sheet_can_be_named(feeds):
     assert rows_of(
         Feeds(feeds.raw, budget_sheet="ENERO_26").stores.select("store_code", "authorized_fte")
@@ -118,6 +127,12 @@ def test_exports_may_be_csv_but_not_missing(spark, feeds, chain_dir, tmp_path):
     assert_same_rows(staffing.store_summary(Feeds.read(spark, folder), TODAY), SUMMARY)
 
 
+def test_ids_stored_as_numbers_are_refused(spark, tmp_path):
+    spark.range(1).selectExpr("int(id) AS src_row", "1e8 AS person_id").write.parquet(f"{tmp_path}/raw_hr.parquet")
+    with pytest.raises(FeedError, match="stores person_id as double instead of string"):
+        Feeds.read(spark, str(tmp_path), ["hr_titles"])
+
+
 def test_leave_priority_in_ties(spark, feeds):
     leaves = [
         (1, "1", "open", "1/3/2026", None),

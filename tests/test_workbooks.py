@@ -127,6 +127,20 @@ def test_written_values_come_back_unchanged(spark, tmp_path):
     assert b"<c><v>0.681818</v></c>" in ZipFile(tmp_path / files[0]).read("xl/worksheets/sheet1.xml")
 
 
+def test_each_workbook_can_have_columns_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("staffgauge.sinks.workbooks.ZIP64_ROWS", 1)
+    rows = frame(
+        spark,
+        "folder string, names array<string>, values array<string>, n int",
+        [("a", ["X", "Y"], [None, "<y>"], None), ("a", ["X", "Y", ""], ["x", None, "z"], 1), ("b", [], [], 2)],
+    )
+    sheet = Sheet("A", rows, "n", own_columns=("names", "values"))
+    written = write_workbooks(frame(spark, "folder string", zip("abc")), [sheet], str(tmp_path), "out.xlsx")
+    books = {"a": [["n", "X", "Y"], [None, None, "<y>"], ["1", "x", None, "z"]], "b": [["n"], ["2"]], "c": [["n"]]}
+    expected = [(book, "A", number, cells) for book, lines in books.items() for number, cells in enumerate(lines)]
+    assert_same_rows(read_back(written), expected)
+
+
 def test_a_rerun_replaces_the_file_and_rows_are_never_cut(spark, tmp_path):
     books = frame(spark, "folder string", [("small",), ("large",)])
     for value in (1, 2):
