@@ -1,12 +1,15 @@
 """Recognizing a field by what its column holds, where the header is renamed or misleading."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.functions.dates import parse_date
 from staffgauge.operators.joins import lookup
 from staffgauge.scratch import land
-from staffgauge.sources.conform import resolved_fields
+from staffgauge.sources.conform import layout_table, locate_tables, resolved_fields
+from staffgauge.sources.layouts import Layout
 
 TABLE = ["file_name", "table_name"]
 COLUMN = [*TABLE, "cell_index"]
@@ -14,17 +17,22 @@ COLUMN = [*TABLE, "cell_index"]
 HEADER_ADVANTAGE = 2
 
 
-def infer_columns(grid: DataFrame, tables: DataFrame, min_confidence: float = 0.25) -> DataFrame:
-    """Propose the column of each field of the located ``tables`` from the cell values alone.
+def infer_columns(grid: DataFrame, layouts: Sequence[Layout], min_confidence: float = 0.25) -> DataFrame:
+    """Propose the column of each field of each table in a grid, from the cell values alone.
 
-    Most exports have sound headers, so they show what each field looks like. Every cell gives a few clues,
-    and a column's ``confidence`` for a field is how often its clues belong to that field in the other
-    columns of the archive. The ``verdict`` compares the proposal with the column that the headers name:
+    Columns whose whole header is one of the expected names show what each field looks like. Every cell gives
+    a few clues, and a column's ``confidence`` for a field is how often its clues belong to that field in the
+    other columns of the archive. The ``verdict`` compares the proposal with the column that the headers name:
     ``confirmed``, ``contradicted``, ``recovered`` where they name none, or ``undecided`` without a proposal.
     """
-    tables = land(tables.where("header_row IS NOT NULL"), "tables")
+    tables = land(locate_tables(grid, layouts).where("header_row IS NOT NULL"), "tables")
     by_header = resolved_fields(tables)
-    labels = by_header.groupBy(*COLUMN).agg(F.min("field_name").alias("label"))
+    # Partial matches teach nothing: many exports with the same misleading header would vouch for each other.
+    is_trusted = """exists(fields, field -> field.name = field_name AND (
+        field.position IS NOT NULL OR arrays_overlap(field.headers, array(header_text, concat('=', header_text)))
+    ))"""
+    trusted = by_header.join(layout_table(grid.sparkSession, layouts), "table_name").where(is_trusted)
+    labels = trusted.groupBy(*COLUMN).agg(F.min("field_name").alias("label"))
     profiles = land(_column_profiles(grid, tables).join(labels, COLUMN, "left").fillna({"label": ""}), "profiles")
 
     # A table has a handful of fields, so that is the length of a clue's list.

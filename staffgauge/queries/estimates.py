@@ -8,7 +8,6 @@ from staffgauge.models import columns, forecast, job_groups, risks
 from staffgauge.plans.employment import employment_spells
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.staffing import roster_weights
-from staffgauge.sources.conform import locate_tables
 from staffgauge.sources.exports import WEIGHT_TABLES, read_export
 from staffgauge.sources.layouts import ALL_LAYOUTS
 
@@ -38,5 +37,4 @@ def store_absence_forecast(spark: SparkSession, data_dir: str, as_of: date = dat
 
 def infer_columns_from_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column holds each field of every archived export, going by its values instead of its header."""
-    grid = read_export(spark, data_dir, "sheet_rows")
-    return columns.infer_columns(grid, locate_tables(grid, ALL_LAYOUTS))
+    return columns.infer_columns(read_export(spark, data_dir, "sheet_rows"), ALL_LAYOUTS)
