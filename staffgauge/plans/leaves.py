@@ -9,11 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffgauge.operators.columns import with_parsed
 from staffgauge.plans.cleaning import leave_kinds
 from staffgauge.rules import DEFAULT_RULES, Rules
 
-LONG_MEDICAL, VACATION = 1, 2
-
 
 def overlaps(first: date, last: date) -> Column:
     """Whether a leave has begun by ``last`` and is not over before ``first``."""
@@ -74,35 +73,27 @@ def priority_leave(leaves: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES)
     )
 
 
-def leave_periods(leaves: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per person and distinct period, with the ``effect`` and ``priority`` it has while current.
-
-    ``effect`` is LONG_MEDICAL, VACATION, both or neither, as bits. Of equal periods only the earliest row can
-    ever decide, so length and start are left to rank by, and these fit one number. That keeps the much
-    larger aggregate of ``absences_by_day`` free of sorting.
-    """
-    periods = leaves.groupBy("person_id", "start_date", "end_date").agg(F.max(ranked_leave(F.lit(True))).alias("leave"))
-    effect = is_long_medical(rules).cast("int") * LONG_MEDICAL + F.col("is_vacation").cast("int") * VACATION
-    priority = F.expr("shiftleft(bigint(coalesce(leave_days, 0)), 32) + unix_date(start_date)")
-    return unpack_leave(periods, rules).select(
-        "person_id", "start_date", "end_date", effect.alias("effect"), priority.alias("priority")
-    )
-
-
-def absences_by_day(periods: DataFrame, days: Column) -> DataFrame:
+def absences_by_day(leaves: DataFrame, days: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The people and ``as_of`` days whose deciding leave ``is_long_medical`` or ``is_vacation``.
 
-    ``days`` lists, for each row of ``leave_periods``, the days of interest on which it is current.
+    ``days`` lists, for each leave, the days of interest on which it is current. Of a person's leaves with
+    the same list only the best can ever decide. That bounds each person's rows by the days of interest,
+    so they can be spelt out day by day within one partition, and these rows are never shuffled.
     """
+    contenders = (
+        with_parsed(leaves, covered=days)
+        .where("array_size(covered) > 0")
+        .groupBy("person_id", "covered")
+        .agg(F.max(ranked_leave(F.lit(True))).alias("leave"))
+        .repartition("person_id")
+    )
+    # Contenders differ in length or start, and ranking by one number keeps the aggregate free of sorting.
+    priority = F.expr("shiftleft(bigint(coalesce(leave_days, 0)), 32) + unix_date(leave_start)")
     return (
-        periods.withColumn("as_of", F.explode(days))
+        unpack_leave(contenders, rules)
+        .withColumns({"is_long_medical": is_long_medical(rules), "priority": priority})
+        .withColumn("as_of", F.explode("covered"))
         .groupBy("person_id", "as_of")
-        .agg(F.max_by("effect", "priority").alias("effect"))
-        .where("effect != 0")
-        .selectExpr(
-            "person_id",
-            "as_of",
-            f"effect & {LONG_MEDICAL} != 0 AS is_long_medical",
-            f"effect & {VACATION} != 0 AS is_vacation",
-        )
+        .agg(*(F.max_by(flag, "priority").alias(flag) for flag in ("is_long_medical", "is_vacation")))
+        .where("is_long_medical OR is_vacation")
     )

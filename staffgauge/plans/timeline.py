@@ -5,64 +5,73 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffgauge.functions.dates import inclusive_days
 from staffgauge.operators.joins import lookup
-from staffgauge.operators.periods import distinct_days
+from staffgauge.operators.periods import distinct_days, number_spells, run_of_days
 from staffgauge.plans import staffing
 from staffgauge.plans.budget import monthly_sheets
 from staffgauge.plans.cleaning import clean_stores
 from staffgauge.plans.feeds import Feeds, single_run
-from staffgauge.plans.leaves import absences_by_day, leave_periods, overlaps
+from staffgauge.plans.leaves import absences_by_day, overlaps
 
 
 @single_run
-def daily_capacity(feeds: Feeds, first: date, last: date) -> DataFrame:
-    """Every staffed store's capacity and gap on each day from ``first`` to ``last``.
+def capacity_stretches(feeds: Feeds, first: date, last: date) -> DataFrame:
+    """Every staffed store's capacity and gap from ``first`` to ``last``, in stretches ``since`` to ``until``.
 
-    Only leaves depend on the day, so a store's figure is its full capacity less that day's losses. People
-    get a row for the days they are absent, and only stores get one for every day.
+    Only leaves depend on the day. So a store starts at its full capacity, takes a step whenever someone's
+    absence begins or ends, and its figures are the running sums of those steps.
     """
     if first > last:
         raise ValueError(f"The range from {first} to {last} is empty")
-    clipped = F.expr(f"sequence(greatest(start_date, DATE '{first}'), least(end_date, DATE '{last}'))")
+    start, end, flags = f"DATE '{first}'", f"DATE '{last}'", ["is_long_medical", "is_vacation"]
     leaves = feeds.leaves.where(overlaps(first, last)).where("end_date IS NULL OR end_date >= start_date")
     absences = (
-        absences_by_day(leave_periods(leaves, feeds.rules), clipped)
+        absences_by_day(leaves, F.expr(f"sequence(greatest(start_date, {start}), least(end_date, {end}))"), feeds.rules)
+        .withColumn("run", run_of_days("as_of", "person_id", *flags))
+        .groupBy("person_id", *flags, "run")
+        .agg(F.expr("min(as_of) AS away_on"), F.expr("max(as_of) + 1 AS back_on"))
         .groupBy("person_id")
-        .agg(F.expr("collect_list(struct(as_of, is_long_medical, is_vacation)) AS days"))
+        .agg(F.collect_list(F.struct("away_on", "back_on", *flags)).alias("absences"))
     )
-    # A person's list has at most one entry per day. The null entry, without a day, carries the full capacity.
-    entries = lookup(staffing.posts(feeds), absences, "person_id").selectExpr(
-        "store_key", "full_fte", "fte_at_risk", "inline_outer(array_append(days, NULL))"
-    )
-    changes = entries.groupBy("store_key", "as_of").agg(
-        F.expr("sum(IF(as_of IS NULL, full_fte, IF(is_long_medical, -fte_at_risk, 0))) AS actual_fte"),
-        F.expr("count_if(is_long_medical) AS on_long_leave"),
-        F.expr("count_if(is_vacation) AS on_vacation"),
-    )
-    days = F.expr(f"IF(as_of IS NULL, sequence(DATE '{first}', DATE '{last}'), array(as_of))")
-    totals = (
-        changes.withColumn("as_of", F.explode(days))
-        .groupBy("store_key", "as_of")
-        .agg(*(F.sum(name).alias(name) for name in ("actual_fte", "on_long_leave", "on_vacation")))
-    )
-    return staffing.against_budget(totals, staffing.matchable_stores(feeds)).select(
-        "store_code", "as_of", "actual_fte", "gap_fte", "on_long_leave", "on_vacation"
+    # A person's list has at most one entry per day. The null entry added to it carries their full capacity.
+    steps = (
+        lookup(staffing.posts(feeds), absences, "person_id")
+        .selectExpr("store_key", "full_fte", "fte_at_risk", "inline_outer(array_append(absences, NULL))")
+        .selectExpr("*", f"stack(2, coalesce(away_on, {start}), 1, back_on, -1) AS (since, sign)")
+        .where(f"since <= {end}")
+        .groupBy("store_key", "since")
+        .agg(
+            F.expr("sum(IF(away_on IS NULL, full_fte, IF(is_long_medical, -sign * fte_at_risk, 0))) AS actual_fte"),
+            F.expr("sum(IF(is_long_medical, sign, 0)) AS on_long_leave"),
+            F.expr("sum(IF(is_vacation, sign, 0)) AS on_vacation"),
+        )
     )
+    in_time = Window.partitionBy("store_key").orderBy("since")
+    levels = {name: F.sum(name).over(in_time) for name in ("actual_fte", "on_long_leave", "on_vacation")}
+    until = F.coalesce(F.date_sub(F.lead("since").over(in_time), 1), F.expr(end))
+    stretches = staffing.against_budget(steps.withColumns(levels | {"until": until}), staffing.matchable_stores(feeds))
+    return stretches.select("store_code", "since", "until", "actual_fte", "gap_fte", "on_long_leave", "on_vacation")
 
 
-def understaffing_streaks(capacity: DataFrame) -> DataFrame:
-    """The unbroken stretches of days on which a store of ``daily_capacity`` is under budget."""
-    day_no = F.row_number().over(Window.partitionBy("store_code").orderBy("as_of"))
-    short = capacity.where("gap_fte < 0").withColumn("streak", F.date_sub("as_of", day_no))
-    streaks = short.groupBy("store_code", "streak").agg(
-        F.expr("min(as_of) AS first_day"),
-        F.expr("max(as_of) AS last_day"),
-        F.expr("int(count(*)) AS streak_days"),
+def daily_capacity(stretches: DataFrame) -> DataFrame:
+    """``capacity_stretches`` with one row per store and ``as_of`` day."""
+    figures = stretches.drop("store_code", "since", "until").columns
+    return stretches.selectExpr("store_code", "explode(sequence(since, until)) AS as_of", *figures)
+
+
+def understaffing_streaks(stretches: DataFrame) -> DataFrame:
+    """The unbroken runs of days on which a store of ``capacity_stretches`` is under budget."""
+    short = stretches.where("gap_fte < 0").withColumn("days", inclusive_days("since", "until"))
+    streaks = number_spells(short, ["store_code"], "since", "until").groupBy("store_code", "spell_no")
+    return streaks.agg(
+        F.expr("min(since) AS first_day"),
+        F.expr("max(until) AS last_day"),
+        F.expr("int(sum(days)) AS streak_days"),
         F.expr("min(gap_fte) AS worst_gap_fte"),
-        F.expr("min(struct(gap_fte, as_of)).as_of AS worst_day"),
-        F.expr("sum(-gap_fte) AS missing_fte_days"),
-    )
-    return streaks.drop("streak")
+        F.expr("min(struct(gap_fte, since)).since AS worst_day"),
+        F.expr("sum(-gap_fte * days) AS missing_fte_days"),
+    ).drop("spell_no")
 
 
 @single_run
@@ -76,8 +85,7 @@ def staffing_history(feeds: Feeds) -> DataFrame:
 
     covered = F.expr("filter(days, day -> start_date <= day AND (end_date IS NULL OR day <= end_date))")
     recent = feeds.leaves.where(F.isnull("end_date") | (F.col("end_date") >= F.get(exports.scalar(), 0)))
-    periods = leave_periods(recent, rules).withColumn("days", exports.scalar())
-    absences = absences_by_day(periods, covered).where("is_long_medical")
+    absences = absences_by_day(recent.withColumn("days", exports.scalar()), covered, rules).where("is_long_medical")
     past = feeds.replace(roster=archive.distinct())
     staff = lookup(
         staffing.counted_roster(past, staffing.override_fact(past)),

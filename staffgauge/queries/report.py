@@ -122,13 +122,14 @@ def leave_threshold_curve(spark: SparkSession, data_dir: str, as_of: date = DEFA
 
 def daily_store_capacity(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each store's capacity and gap on every day of the quarter, as leaves start and end."""
-    return decimals_as_doubles(timeline.daily_capacity(Feeds.read(spark, data_dir), *_quarter(as_of)))
+    stretches = timeline.capacity_stretches(Feeds.read(spark, data_dir), *_quarter(as_of))
+    return decimals_as_doubles(stretches).transform(timeline.daily_capacity)
 
 
 def understaffing_streaks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The unbroken stretches of days in the quarter on which a store is under budget."""
-    capacity = timeline.daily_capacity(Feeds.read(spark, data_dir), *_quarter(as_of))
-    return decimals_as_doubles(timeline.understaffing_streaks(capacity))
+    stretches = timeline.capacity_stretches(Feeds.read(spark, data_dir), *_quarter(as_of))
+    return decimals_as_doubles(timeline.understaffing_streaks(stretches))
 
 
 def staffing_history(spark: SparkSession, data_dir: str) -> DataFrame:
