@@ -42,11 +42,11 @@ class Screened:
     def dropped(self) -> DataFrame:
         """The rows that do not count, with their ``reason`` and, if superseded, the ``winner_row``."""
         failures = [F.when(~test.eqNullSafe(True), reason) for reason, test in self.tests.items()]
-        screened = self.rows.withColumn("reason", F.coalesce(*failures))
+        tested = self.rows.withColumn("reason", F.coalesce(*failures))
         if self.key is None:
-            return screened.where("reason IS NOT NULL").withColumn("winner_row", F.lit(None).cast("bigint"))
+            return tested.where("reason IS NOT NULL").withColumn("winner_row", F.lit(None).cast("bigint"))
         winners = self.valid().groupBy(self.key).agg(F.max("src_row").alias("winner_row"))
-        losers = lookup(screened, winners, self.key).where("reason IS NOT NULL OR src_row < winner_row")
+        losers = lookup(tested, winners, self.key).where("reason IS NOT NULL OR src_row < winner_row")
         return losers.withColumns(
             {
                 "reason": F.expr("coalesce(reason, 'superseded')"),

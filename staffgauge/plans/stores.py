@@ -62,8 +62,8 @@ def unmatched_labels(feeds: Feeds) -> DataFrame:
     )
     names = feeds.raw["store_budget"].select("master_name").distinct()
     known = names.select(store_key(normalize_text("master_name"), feeds.rules).alias("store_key")).distinct()
-    screened = lookup(keys, known.withColumn("reason", F.lit("not_in_force")), "store_key")
-    return screened.withColumn("reason", F.expr("IF(store_key = '', 'blank', coalesce(reason, 'unknown'))"))
+    explained = lookup(keys, known.withColumn("reason", F.lit("not_in_force")), "store_key")
+    return explained.withColumn("reason", F.expr("IF(store_key = '', 'blank', coalesce(reason, 'unknown'))"))
 
 
 @single_run

@@ -109,15 +109,12 @@ def read_export(spark: SparkSession, folder: str, export: str) -> DataFrame:
     file_format = next((kind for kind in READ_OPTIONS if storage.exists(spark, f"{folder}/{export}.{kind}")), None)
     if file_format is None:
         raise FeedError(f"Feed {export} is missing from {folder}")
-    path, declared = f"{folder}/{export}.{file_format}", SCHEMAS[export]
+    path = f"{folder}/{export}.{file_format}"
     reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
-    stored = reader.load(path)
-    for name, kind in stored.dtypes if file_format == "parquet" else []:
-        # Converting would hide damage: an ID stored as a number has already lost its leading zeros.
-        if declared.get(name, kind) != kind and (kind, declared[name]) != ("int", "bigint"):
-            raise FeedError(f"Feed {export} stores {name} as {kind} instead of {declared[name]}")
-    known = StructType.fromDDL(declared_schema(export))
-    schema = StructType([known[field.name] if field.name in declared else field for field in stored.schema])
+    stored, declared = reader.load(path).schema, StructType.fromDDL(declared_schema(export))
+    if file_format == "parquet":
+        _check_types(export, stored)
+    schema = StructType([declared[field.name] if field.name in declared.names else field for field in stored])
     rows = reader.schema(schema).load(path)
     if (size := storage.file_size(spark, path)) in LONE_FILE_BYTES and "src_row" in schema.names:
         return rows.repartition(min(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "src_row")
@@ -142,3 +139,12 @@ def check_columns(table: str, raw: DataFrame) -> DataFrame:
         raise FeedError(f"Feed {export} lacks {', '.join(missing)}, which table {table} needs")
     log.warning("Feed %s lacks %s; table %s is treated as empty", export, ", ".join(missing), table)
     return raw.where("false").withColumns({name: F.lit(None).cast(SCHEMAS[export][name]) for name in missing})
+
+
+def _check_types(export: str, stored: StructType) -> None:
+    """Converting instead would hide damage: an ID stored as a number has already lost its leading zeros."""
+    for field in stored:
+        found = field.dataType.simpleString()
+        wanted = SCHEMAS[export].get(field.name, found)
+        if found != wanted and (found, wanted) != ("int", "bigint"):
+            raise FeedError(f"Feed {export} stores {field.name} as {found} instead of {wanted}")

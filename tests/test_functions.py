@@ -33,6 +33,7 @@ def test_normal_id(spark):
 
 
 def test_check_character(spark):
+    # These IDs are made up for the test.
     cases = {
         "123456785": True,
         "123456784": False,
