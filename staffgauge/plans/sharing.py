@@ -82,7 +82,7 @@ def _stores_in_reach(circles: DataFrame, stores: DataFrame) -> DataFrame:
         .groupBy("circle", "stores", F.bitmap_bucket_number("slot").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     )
-    # Sparse bitmaps compress so well that their measured size would wrongly invite a broadcast.
+    # Spark estimates a binary value at 100 bytes. A bitmap has 4 kB, so the estimate must not decide on a broadcast.
     unions = (
         lookup(circles, bitmaps.hint("merge"), "circle", how="inner")
         .groupBy("store_key", "stores", "bucket")

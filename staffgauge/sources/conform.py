@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staffgauge.functions.sheets import sheet_in_force, sheet_month
 from staffgauge.functions.text import header_text
 from staffgauge.operators.columns import with_parsed
+from staffgauge.operators.joins import lookup
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.sources.exports import TABLES
 from staffgauge.sources.files import feed_of
@@ -127,7 +128,8 @@ def data_rows(
     grid: DataFrame, tables: DataFrame, fields: Sequence[str] = (), file_keys: Sequence[str] = BY_NAME
 ) -> DataFrame:
     """The non-empty rows below the header of each sound table, with one raw column for each of ``fields``."""
-    rows = grid.join(tables.where("status = 'ok'"), [*file_keys, "sheet"])
+    within = [key for key in (*file_keys, "sheet") if key != "file_name"]
+    rows = lookup(grid, tables.where("status = 'ok'"), "file_name", within, "inner")
     values = {name: F.expr(f"get(cells, positions['{name}'])") for name in fields}
     return rows.where(f"src_row > header_row AND {_NOT_EMPTY}").withColumns(values)
 

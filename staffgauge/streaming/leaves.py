@@ -143,7 +143,7 @@ class LeaveIntakeMonitor(StreamJob):
     def _apply(self, records: DataFrame, batch: int) -> None:
         records.persist()
         seen = records.groupBy(*self.LEAVE, "kind").agg(F.min("recorded_on").alias("first_day"))
-        known = self._leaves.read(before=batch, only=records).withColumnRenamed("first_day", "counted_on")
+        known = self._leaves.read(before=batch, only=seen).withColumnRenamed("first_day", "counted_on")
         moved = seen.join(known, self.LEAVE, "left").where("(first_day < counted_on) IS NOT FALSE").persist()
         try:
             entries = moved.selectExpr(
