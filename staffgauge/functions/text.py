@@ -18,7 +18,7 @@ _SPACES = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unico
 
 def normalize_id(text: Column | str) -> Column:
     """A national ID as digits and ``K`` only, so ``1.000.002-k`` is ``1000002K``. Null gives ``""``."""
-    return F.coalesce(F.upper(F.regexp_replace(text, "[^0-9Kk]+", "")), F.lit(""))
+    return F.coalesce(F.replace(F.regexp_replace(text, "[^0-9Kk]+", ""), F.lit("k"), F.lit("K")), F.lit(""))
 
 
 def has_valid_check_character(person_id: str) -> Column:

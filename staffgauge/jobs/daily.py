@@ -14,7 +14,7 @@ from staffgauge.plans import staffing
 from staffgauge.plans.audits import dropped_rows
 from staffgauge.plans.diagnostics import DIAGNOSTICS, weight_usage
 from staffgauge.plans.feeds import Feeds
-from staffgauge.plans.leaves import is_current, overlaps, ranked_leave
+from staffgauge.plans.leaves import is_current, overlaps, repack_leave
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import cut_lineage, land
 from staffgauge.session import in_parallel, side_by_side
@@ -115,10 +115,7 @@ def restate(
     summary = reports.read("store_summary", as_of)
     if unknown := set(summary.columns) - {*scope, *staffing.SUMMARY_COLUMNS}:
         raise FeedError(f"The report is divided by {', '.join(unknown)}, so the late leaves must be too")
-    stored_leave = ranked_leave(F.col("leave_current"), "leave_start", "leave_row")
-    first = reports.read("person_detail", as_of).withColumns(
-        {"leave": F.when(F.isnotnull("leave_row"), stored_leave), "_first_fte": F.col("actual_fte")}
-    )
+    first = repack_leave(reports.read("person_detail", as_of)).withColumn("_first_fte", F.col("actual_fte"))
     restated = staffing.finish_detail(staffing.weigh_in_leaves(first, late_leaves, as_of, scope), rules)
     # Both come from the files that are about to be replaced, so they are stored elsewhere first.
     detail, stores = side_by_side(reports.spark, lambda: land(restated, "restated"), lambda: land(summary, "stores"))

@@ -117,7 +117,11 @@ def screen_leaves(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
         start_date=parse_date("start_date", day_first=True),
     )
     rows = with_person_id(dated).withColumns(
-        {"leave_type": normalize_text("leave_type"), "leave_days": inclusive_days("start_date", "end_date")}
+        {
+            "raw_type": F.col("leave_type"),
+            "leave_type": normalize_text("leave_type"),
+            "leave_days": inclusive_days("start_date", "end_date"),
+        }
     )
     tests = {"bad_key": F.expr("person_id != ''"), "bad_value": F.expr("start_date IS NOT NULL")}
     return Screened(rows.withColumns(leave_kinds("leave_type", rules)), tests)

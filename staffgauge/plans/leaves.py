@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffgauge.functions.text import normalize_text
 from staffgauge.operators.columns import with_parsed
 from staffgauge.plans.cleaning import leave_kinds
 from staffgauge.rules import DEFAULT_RULES, Rules
@@ -23,17 +24,18 @@ def is_current(as_of: date) -> Column:
     return overlaps(as_of, as_of)
 
 
-def ranked_leave(current: Column, start: str = "start_date", row: str = "src_row") -> Column:
+def ranked_leave(current: Column, start: str = "start_date", row: str = "src_row", text: str = "raw_type") -> Column:
     """A leave in priority order: current, then longest with open-ended last, latest start, earliest row.
 
-    The type plays no part, so a longer vacation outranks a medical leave.
+    The type plays no part, so a longer vacation outranks a medical leave. It travels as it was typed, and
+    only the winner's is normalized.
     """
     return F.struct(
         current.alias("leave_current"),
         "leave_days",
         F.expr(f"{start} AS start_date"),
         F.expr(f"~{row} AS inverted_row"),
-        "leave_type",
+        F.expr(f"{text} AS raw_type"),
     )
 
 
@@ -42,11 +44,17 @@ def unpack_leave(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     columns = {
         "leave_row": F.expr("~leave.inverted_row"),
         "leave_start": F.expr("leave.start_date"),
-        "leave_type": F.expr("leave.leave_type"),
+        "leave_type": F.when(F.isnotnull("leave"), normalize_text("leave.raw_type")),
         "leave_current": F.expr("leave.leave_current"),
         "leave_days": F.expr("leave.leave_days"),
     }
-    return rows.withColumns(columns | leave_kinds("leave.leave_type", rules)).drop("leave")
+    return rows.withColumns(columns).withColumns(leave_kinds("leave_type", rules)).drop("leave")
+
+
+def repack_leave(rows: DataFrame) -> DataFrame:
+    """The reverse of ``unpack_leave``, which lets a stored choice compete again."""
+    stored = ranked_leave(F.col("leave_current"), "leave_start", "leave_row", "leave_type")
+    return rows.withColumn("leave", F.when(F.isnotnull("leave_row"), stored))
 
 
 def is_long_medical(rules: Rules = DEFAULT_RULES) -> Column:
