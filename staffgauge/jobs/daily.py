@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -33,22 +34,32 @@ class Report(NamedTuple):
 
 
 def publish_detail(
-    detail: DataFrame, stores: DataFrame, reports: ReportStore, as_of: date, scope: Sequence[str] = ()
+    detail: DataFrame,
+    stores: DataFrame,
+    reports: ReportStore,
+    as_of: date,
+    scope: Sequence[str] = (),
+    diagnose: bool = False,
 ) -> Report:
     """Write a person detail, then the summary from the stored detail, then the pivot from the stored summary.
 
-    So the feeds are read once, and the three tables agree with each other.
+    So the feeds are read once, and the three tables agree with each other. ``diagnose`` adds the diagnostics.
     """
-    budgets = stores.select(*scope, "store_code", "store_name", "authorized_fte")
+    spark, budgets = reports.spark, stores.select(*scope, "store_code", "store_name", "authorized_fte")
+
+    def publish_totals() -> Report:
+        summary = staffing.summarize_detail(stored, budgets, scope).orderBy(*scope, "store_code")
+        summary = reports.write("store_summary", as_of, summary)
+        return Report(stored, summary, reports.write("store_pivot", as_of, staffing.store_pivot(summary, scope)))
+
     with reports.publishing(as_of):
-        detail, budgets = side_by_side(
-            reports.spark, lambda: reports.write("person_detail", as_of, detail), lambda: land(budgets, "stores")
+        stored, budgets = side_by_side(
+            spark, partial(reports.write, "person_detail", as_of, detail), partial(land, budgets, "stores")
         )
-        summary = staffing.summarize_detail(detail, budgets, scope).orderBy(*scope, "store_code")
-        summary = reports.write("store_summary", as_of, summary)
-        pivot = reports.write("store_pivot", as_of, staffing.store_pivot(summary, scope))
+        diagnostics = [partial(publish_diagnostics, stored, reports, as_of, scope)] if diagnose else []
+        report, *_ = side_by_side(spark, publish_totals, *diagnostics)
     log.info("Published the report for %s in %s", as_of, reports.folder)
-    return Report(detail, summary, pivot)
+    return report
 
 
 def publish_report(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
@@ -69,9 +80,8 @@ def publish_quarantine(feeds: Feeds, reports: ReportStore, as_of: date) -> DataF
 
 def run_daily(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
     """The daily run: the report and its diagnostics."""
-    report = publish_report(feeds, reports, as_of)
-    publish_diagnostics(report.person_detail, reports, as_of, feeds.scope)
-    return report
+    detail = staffing.person_detail(feeds, as_of)
+    return publish_detail(detail, feeds.stores, reports, as_of, feeds.scope, diagnose=True)
 
 
 def backfill(feeds: Feeds, reports: ReportStore, first: date, last: date, at_once: int = 4) -> list[date]:

@@ -6,6 +6,7 @@ import pytest
 
 from staffgauge.cli import main, ready_made_queries
 from staffgauge.jobs.masters import AssignmentHistory, HrMaster
+from staffgauge.session import in_parallel
 from staffgauge.streaming.leaves import PriorityLeaveTracker
 from tests.small_chain import SMALL_CHAIN, SUMMARY, TODAY
 from tests.support import assert_same_rows, rows_of, write_exports
@@ -70,7 +71,8 @@ def test_arguments_that_make_no_sense(command):
         run(command, "in", "out")
 
 
-@pytest.mark.parametrize("name", ready_made_queries())
-def test_tables_without_rows(spark, empty_dir, name):
-    totals = {"fte_profile": [(0, *[None] * 7)], "report_control_totals": [(0,) * 11]}
-    assert rows_of(ready_made_queries()[name](spark, empty_dir)) == totals.get(name, [])
+def test_tables_without_rows(spark, empty_dir):
+    queries = ready_made_queries()
+    results = in_parallel(spark, lambda query: rows_of(query(spark, empty_dir)), queries.values())
+    with_rows = {name: rows for name, rows in zip(queries, results) if rows}
+    assert with_rows == {"fte_profile": [(0, *[None] * 7)], "report_control_totals": [(0,) * 11]}
