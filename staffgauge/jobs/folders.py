@@ -21,7 +21,7 @@ from staffgauge.sinks.workbooks import Sheet, write_workbooks
 from staffgauge.sources import conform
 from staffgauge.sources.files import latest_snapshot
 from staffgauge.sources.layouts import REPORT_LAYOUTS
-from staffgauge.sources.workbooks import Reader, decode_workbooks, grid_of, outcomes_of
+from staffgauge.sources.workbooks import FILE_COLUMNS, Reader, decode_workbooks, grid_of, outcomes_of
 from staffgauge.sources.xlsx import MAX_ROWS, read_xlsx
 
 FILE_KEYS = ["folder", "file_name"]
@@ -55,8 +55,8 @@ def land_workbooks(files: DataFrame, path: str, reader: Reader = read_xlsx) -> D
 
 def check_folders(files: DataFrame, rules: Rules = DEFAULT_RULES, reader: Reader = read_xlsx) -> Intake:
     """Decode each feed's newest file and check it. An older file never stands in for a broken newest one."""
-    chosen = land(latest_snapshot(files).select(*FILE_KEYS, "feed"), "chosen")
-    newest = files.join(chosen, FILE_KEYS, "left_semi").repartition(task_count(files), *FILE_KEYS)
+    chosen = land(latest_snapshot(files).select(*FILE_COLUMNS, "feed"), "chosen")
+    newest = files.join(chosen, list(FILE_COLUMNS), "left_semi").repartition(task_count(files), *FILE_KEYS)
     decoded = land(decode_workbooks(newest, reader), "grid")
     grid = grid_of(decoded)
 

@@ -33,20 +33,20 @@ def close_matches(probes: DataFrame, targets: DataFrame, edits: int) -> DataFram
     return measured.where("distance >= 0").distinct()
 
 
-def one_edit_links(texts: DataFrame, text: str, block: str) -> DataFrame:
-    """Edges (``src``, ``dst``) that connect the distinct texts of a ``block`` that are one edit apart.
+def one_edit_links(texts: DataFrame, node: str, text: str, block: str) -> DataFrame:
+    """Edges (``src``, ``dst``) between the ``node`` IDs of those texts of a ``block`` that are one edit apart.
 
     A text is signed with a wildcard in place of, and between, each of its characters. All texts with the
     same signature are within one edit of each other, so linking each to the smallest connects them without
-    listing their pairs. A signature has at most one text per character of the alphabet.
+    listing their pairs. A signature has at most one distinct text per character of the alphabet.
     """
     gaps = (
-        spread(texts, text, growth=16)
+        spread(texts, node, growth=16)
         .withColumn("_kept", F.expr(f"explode(sequence(0, length({text})))"))
         .withColumn("_skipped", F.expr("explode(array(0, 1))"))
     )
     pattern = f"concat_ws(':', {block}, _kept, overlay({text}, '', _kept + 1, _skipped))"
-    signed = gaps.selectExpr(f"{text} AS dst", f"unhex(md5({pattern})) AS signature")
+    signed = gaps.selectExpr(f"{node} AS dst", f"unhex(md5({pattern})) AS signature")
     linked = signed.select(F.min("dst").over(Window.partitionBy("signature")).alias("src"), "dst")
     return linked.where("src != dst")
 

@@ -61,10 +61,11 @@ def variant_clusters(*tables: DataFrame) -> DataFrame:
     """
     spellings = stack(table.select("job_title") for table in tables).groupBy("job_title").count()
     counted = spellings.groupBy(normalize_text("job_title").alias("job_title")).agg(F.expr("sum(count) AS row_count"))
-    # The mark keeps a title that folds to nothing from being a blank node; it changes no distance.
-    node = F.concat(F.lit("#"), fold_accents("job_title"))
-    titles = cut_lineage(counted.where("job_title != ''").withColumn("node", node))
-    links = one_edit_links(titles.withColumn("digits", F.regexp_replace("node", "[^0-9]+", "")), "node", "digits")
+    folded = counted.where("job_title != ''").withColumn("folded", fold_accents("job_title"))
+    titles = cut_lineage(
+        folded.selectExpr("*", "md5(folded) AS node", "regexp_replace(folded, '[^0-9]', '') AS digits")
+    )
+    links = one_edit_links(titles, "node", "folded", "digits")
     members = titles.join(connected_components(links), "node", "left").selectExpr(
         "job_title", "row_count", "coalesce(component, node) AS family"
     )

@@ -177,7 +177,8 @@ class OddValues(Random):
                     files.append(
                         (f"{name}{edition}.xlsx", self.randrange(2), content[:200] if self.random() < 0.03 else content)
                     )
-        return [(name, datetime(2026, 2, 5, hour, tzinfo=UTC), content) for name, hour, content in files]
+        dated = [(name, datetime(2026, 2, 5, hour, tzinfo=UTC), content) for name, hour, content in files]
+        return [*dated, (dated[-1][0], datetime(2020, 1, 1, tzinfo=UTC), b"an older file of the same name")]
 
 
 def odd_exports(seed: int) -> dict[str, list[tuple]]:
@@ -194,9 +195,12 @@ def odd_exports(seed: int) -> dict[str, list[tuple]]:
     return {
         "raw_roster": odd.numbered(120, lambda: (odd.person(), odd.store(), odd.title(), *odd.choices(REMARKS, k=3))),
         "raw_hr": odd.numbered(70, lambda: (odd.person(), odd.title(), odd.choice(NUMBERS + [None] * 20))),
-        "raw_hires": odd.numbered(90, odd.event),
+        "raw_hires": [*odd.numbered(90, odd.event), (1000, "11K", "1678-01-01"), (1001, "12K", "2261-12-31 23:59")],
         "raw_terminations": odd.numbered(70, odd.event),
-        "raw_leaves": odd.numbered(260, lambda: (*odd.leave(), None, odd.recorded_at())),
+        "raw_leaves": [
+            *odd.numbered(260, lambda: (*odd.leave(), None, odd.recorded_at())),
+            *((1000 + n, f"{n}K", "Licencia", "31/1/1900", "31/12/2261", None, None) for n in (11, 12, 13)),
+        ],
         "raw_store_budget": [
             *odd.numbered(300, lambda: (odd.choice(SHEETS), odd.code(), odd.store(), odd.choice(BUDGETS))),
             (1000, "ENERO_26", "TOTAL", None, "9"),

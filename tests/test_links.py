@@ -120,6 +120,7 @@ def test_title_variant_clusters(spark, data_dir):
 def test_title_families_with_swaps_digits_and_marks(spark, many_tasks):
     random = Random(0)
     titles = [misspelt(random, stem, random.randrange(3), "AÁ1:") for stem in ["CAJA 20", "JEFE:1", "X" * 300] * 40]
+    titles += ["Z" * 5000, "Z" * 4999 + "Y"]
     titles += ["QWZ", "WQZ", "\u0301", "Y", "7", None, " "]
     assert_same_rows(variant_clusters(frame(spark, "job_title string", zip(titles))), title_families(titles))
 
