@@ -57,12 +57,13 @@ def run_folders(spark: SparkSession, args: Namespace) -> None:
     files = read_export(spark, args.input, "workbooks") if args.from_table else list_files(spark, args.input)
     reports = ReportStore(spark, args.output, split_by="folder" if args.split_folders else None)
     reader = read_any if args.binary_formats else read_xlsx
-    published, checks = folders.publish_folder_reports(files, reports, args.as_of, _rules(args), reader)
-    if checks.where("folder_ok").isEmpty():
+    intake = folders.publish_input_check(files, reports, args.as_of, _rules(args), reader)
+    # Stopping here keeps a mistyped input path from replacing the day's report with an empty one.
+    if intake.usable_folders().isEmpty():
         raise FeedError(f"No folder is usable; see {reports.path('input_check', args.as_of)}")
-    daily.publish_diagnostics(published.person_detail, reports, args.as_of, ["folder"])
+    published = daily.run_daily(folders.folder_feeds(intake, _rules(args)), reports, args.as_of)
     if args.workbooks:
-        folders.export_workbooks(published, checks, reports, args.as_of)
+        folders.export_workbooks(published, intake, reports, args.as_of)
 
 
 def run_quarantine(spark: SparkSession, args: Namespace) -> None:

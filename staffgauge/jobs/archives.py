@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from staffgauge.plans import cleaning
 from staffgauge.rules import DEFAULT_RULES, Rules
-from staffgauge.sinks.problems import record_checks
+from staffgauge.sinks.problems import record_findings
 from staffgauge.sources import conform, layouts
 from staffgauge.sources.files import feed_of
 
 
 def load_table(grid: DataFrame, layout: layouts.Layout, checks_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The raw rows of one table, from every file that has it in usable form."""
-    tables = record_checks(conform.locate_tables(grid, [layout], rules=rules), "file_name", checks_path)
+    tables = record_findings(conform.locate_tables(grid, [layout], rules=rules), "file_name", checks_path)
     return conform.data_rows(grid, tables, conform.field_names(layout))
 
 
@@ -55,7 +55,7 @@ def load_budgets(grid: DataFrame, checks_path: str, rules: Rules = DEFAULT_RULES
         .withColumn("is_latest", month == F.max(month).over(Window.partitionBy("file_name")))
         .select("file_name", "sheet", "budget_month", "is_latest", F.lit(layout.table_name).alias("table_name"))
     )
-    tables = record_checks(conform.inspect_sheets(grid, sheets, [layout]), "file_name", checks_path)
+    tables = record_findings(conform.inspect_sheets(grid, sheets, [layout]), "file_name", checks_path)
     raw = conform.data_rows(grid, tables, conform.field_names(layout))
     return cleaning.clean_stores(raw, ["file_name", "sheet", "budget_month", "is_latest"], rules).select(
         "file_name", "sheet", "store_code", "budget_month", "is_latest", "store_key", "store_name", "authorized_fte"

@@ -14,8 +14,8 @@ from staffgauge.jobs.daily import Report, publish_report
 from staffgauge.plans.feeds import Feeds
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import land
-from staffgauge.session import side_by_side, spread, task_count
-from staffgauge.sinks.problems import log_problems, record_checks
+from staffgauge.session import spread, task_count
+from staffgauge.sinks.problems import log_problems, record_findings
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sinks.workbooks import Sheet, write_workbooks
 from staffgauge.sources import conform
@@ -38,12 +38,15 @@ class Intake(NamedTuple):
     grid: DataFrame
     checks: DataFrame
 
+    def usable_folders(self) -> DataFrame:
+        return self.checks.where("folder_ok").select("folder").distinct()
+
 
 def choose_files(files: DataFrame, path: str) -> DataFrame:
     """Store ``latest_snapshot`` at ``path`` and return it. A feed without a file is an error of its folder."""
     problem = F.expr("IF(candidates = 0, 'no_file', NULL)")
     checks = latest_snapshot(files).withColumns({"table_name": F.col("feed"), "problem": problem})
-    return record_checks(conform.with_status(checks), "folder", path).drop("table_name", "problem", "status")
+    return record_findings(conform.with_status(checks), "folder", path).drop("table_name", "problem", "status")
 
 
 def land_workbooks(files: DataFrame, path: str, reader: Reader = read_xlsx) -> DataFrame:
@@ -94,27 +97,23 @@ def folder_feeds(intake: Intake, rules: Rules = DEFAULT_RULES) -> Feeds:
     return Feeds(raw, rules, scope=["folder"])
 
 
-def publish_folder_reports(
+def publish_input_check(
     files: DataFrame, reports: ReportStore, as_of: date, rules: Rules = DEFAULT_RULES, reader: Reader = read_xlsx
-) -> tuple[Report, DataFrame]:
-    """Publish the three tables, with a ``folder`` column, for every usable folder.
+) -> Intake:
+    """Check the folders, and publish as ``input_check`` the file chosen for each table and what is wrong with it."""
+    grid, checks = check_folders(files, rules, reader)
+    checks = land(checks, "checks")
+    _publish_findings("input_check", checks.select(*CHECK_COLUMNS, "sheet", "missing_fields", "reason"), reports, as_of)
+    return Intake(grid, checks)
 
-    Also publishes and returns ``input_check``: the file chosen for each folder and table, and what is
-    wrong with it, if anything.
-    """
-    intake = check_folders(files, rules, reader)
-    intake = intake._replace(checks=land(intake.checks, "checks"))
-    findings = intake.checks.select(*CHECK_COLUMNS, "sheet", "missing_fields", "reason")
-    report, checks = side_by_side(
-        reports.spark,
-        lambda: publish_report(folder_feeds(intake, rules), reports, as_of),
-        lambda: _publish_checks("input_check", findings, reports, as_of),
-    )
-    return report, checks
+
+def publish_folder_reports(intake: Intake, reports: ReportStore, as_of: date, rules: Rules = DEFAULT_RULES) -> Report:
+    """Publish the three tables, with a ``folder`` column, for every usable folder."""
+    return publish_report(folder_feeds(intake, rules), reports, as_of)
 
 
 def export_workbooks(
-    report: Report, checks: DataFrame, reports: ReportStore, as_of: date, max_rows: int = MAX_ROWS
+    report: Report, intake: Intake, reports: ReportStore, as_of: date, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Hand each usable input folder its report as a three-sheet workbook, in ``workbooks/folder=<name>``.
 
@@ -126,11 +125,11 @@ def export_workbooks(
         Sheet(PIVOT_SHEET, report.store_pivot, "store_code"),
     ]
     folder, name = reports.path("workbooks"), WORKBOOK_NAME.format(as_of=as_of)
-    written = write_workbooks(checks.where("folder_ok").select("folder").distinct(), sheets, folder, name, max_rows)
+    written = write_workbooks(intake.usable_folders(), sheets, folder, name, max_rows)
     outcome = written.selectExpr(
         "*", f"'{name}' AS file_name", "'workbook' AS table_name", "IF(uri IS NULL, 'too_many_rows', NULL) AS problem"
     )
-    return _publish_checks("export_check", conform.with_status(outcome), reports, as_of)
+    return _publish_findings("export_check", conform.with_status(outcome), reports, as_of)
 
 
 def verify_workbooks(exported: DataFrame) -> DataFrame:
@@ -149,7 +148,7 @@ def verify_workbooks(exported: DataFrame) -> DataFrame:
     )
 
 
-def _publish_checks(table: str, checks: DataFrame, reports: ReportStore, as_of: date) -> DataFrame:
+def _publish_findings(table: str, checks: DataFrame, reports: ReportStore, as_of: date) -> DataFrame:
     stored = reports.write(table, as_of, checks)
     log_problems(stored, "folder", reports.path(table, as_of))
     return stored

@@ -31,15 +31,15 @@ def input_folder_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_staffing_report(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the report of every usable input folder from its files, and return the store summaries."""
     reports = ReportStore(spark, scratch_folder(spark, "report"))
-    report, _ = folders.publish_folder_reports(_files(spark, data_dir), reports, as_of)
-    return decimals_as_doubles(report.store_summary)
+    intake = folders.publish_input_check(_files(spark, data_dir), reports, as_of)
+    return decimals_as_doubles(folders.publish_folder_reports(intake, reports, as_of).store_summary)
 
 
 def export_report_workbooks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write each usable folder's report as a three-sheet workbook, and return the totals read back from it."""
     reports = ReportStore(spark, scratch_folder(spark, "report"))
-    report, checks = folders.publish_folder_reports(_files(spark, data_dir), reports, as_of)
-    exported = folders.export_workbooks(report, checks, reports, as_of)
+    intake = folders.publish_input_check(_files(spark, data_dir), reports, as_of)
+    exported = folders.export_workbooks(folders.publish_folder_reports(intake, reports, as_of), intake, reports, as_of)
     return decimals_as_doubles(folders.verify_workbooks(exported))
 
 

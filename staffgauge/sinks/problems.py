@@ -20,7 +20,7 @@ def log_problems(checks: DataFrame, subject: str, location: str) -> None:
         log.log(level, message, table, outcome, count, example, problem, location)
 
 
-def record_checks(checks: DataFrame, subject: str, path: str) -> DataFrame:
+def record_findings(checks: DataFrame, subject: str, path: str) -> DataFrame:
     """Store the outcome of input checks in a new folder, log the problems, and return the stored table."""
     checks.write.parquet(path)
     stored = checks.sparkSession.read.schema(checks.schema).parquet(path)

@@ -7,9 +7,11 @@ import pytest
 from staffgauge.cli import main, ready_made_queries
 from staffgauge.jobs.masters import AssignmentHistory, HrMaster
 from staffgauge.session import in_parallel
+from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.leaves import PriorityLeaveTracker
 from tests.small_chain import SMALL_CHAIN, SUMMARY, TODAY
 from tests.support import assert_same_rows, rows_of, write_exports
+from tests.xlsx_files import workbook
 
 
 def run(command: str, source, target) -> int:
@@ -50,6 +52,38 @@ def test_folders_to_workbooks_and_diagnostics(spark, sample_dir, tmp_path):
     assert_same_rows(common.where("rank_no = 1").select("folder", "row_count"), most_often)
 
 
+def test_a_single_folder_of_spreadsheets(spark, tmp_path, caplog):
+    def sheet(header_row: int, headers: list[str], export: str, skip: int = 1) -> dict:
+        rows = [row[skip:] for row in SMALL_CHAIN[export] if "ENERO_26" not in row]
+        return dict(enumerate([headers, *rows], header_row))
+
+    person = "Chile RUN - Rol Único Nacional National ID Information"
+    books = {
+        "GestionAsistencia": {"Sheet1": sheet(1, ["Identificador", "Grupo", "Cargo"], "raw_roster")},
+        "Activos_inactivos": {"A": sheet(0, [person, "Employment Details Hire Date"], "raw_hires")},
+        "Copia_de_bajas": {"A": sheet(0, [person, "Employment Details Termination Date"], "raw_terminations")},
+        "ListaEmpleados_Talana": {"A": sheet(0, ["Rut", "Puesto", "Inclusion"], "raw_hr")},
+        "PermisosAsignados": {"A": sheet(0, ["Rut", "Motivo", "Desde", "Hasta"], "raw_leaves")},
+        "Agrupador 5": {"AGRUPADOR": sheet(4, ["Cargo", "Agrupa Cargo_2", "FTE Teorico"], "raw_job_catalog")},
+        "00 - FTE AUTORIZADO": {
+            "COMPOSICION FTE": sheet(2, ["Factor", "Cargo"], "raw_group_factors"),
+            "FEBRERO_26": sheet(6, ["Ceco", "Nombre Maestra", "FTE Aut"], "raw_store_budget", skip=2),
+        },
+    }
+    command, source = f"folders --workbooks --as-of {TODAY}", tmp_path / "input"
+    source.mkdir()
+    assert run(command, source, tmp_path) == 1
+    assert "No folder is usable" in caplog.text
+    assert not (tmp_path / "store_summary").exists()
+
+    for name, book in books.items():
+        (source / f"{name}.xlsx").write_bytes(workbook(book))
+    assert run(command, source, tmp_path) == 0
+    (result,) = tmp_path.glob("workbooks/*/*.xlsx")
+    summary = [cells for name, _, _, cells in read_xlsx(result.read_bytes()) if name == "RESUMEN_TIENDAS"]
+    assert [(code, name, *map(float, figures)) for code, name, *figures in summary[1:]] == SUMMARY
+
+
 def test_maintained_tables_streams_and_queries(spark, chain_dir, odd_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{chain_dir}/raw_leaves.parquet", tmp_path / "inbox")

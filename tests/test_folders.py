@@ -110,7 +110,8 @@ def test_folders_on_storage(spark, sample_dir, tmp_path, caplog):
         os.utime(path, (0, modified_at.timestamp()))
 
     reports = ReportStore(spark, str(tmp_path / "out"), split_by="folder")
-    report, checks = folders.publish_folder_reports(list_files(spark, str(tmp_path / "in put")), reports, TODAY)
+    intake = folders.publish_input_check(list_files(spark, str(tmp_path / "in put")), reports, TODAY)
+    report, checks = folders.publish_folder_reports(intake, reports, TODAY), reports.read("input_check", TODAY)
 
     assert_same_rows(report.store_summary.select("folder", *SUMMARY_COLUMNS), summaries(model_of(files)))
     assert rows_of(
