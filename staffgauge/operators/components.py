@@ -24,8 +24,6 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     ship_with_tasks()
     pieces = edges.select("src", "dst").hint("rebalance", "src")
     stars = cut_lineage(pieces.mapInPandas(partial(_contract, level=level), "node string, centre string"))
-    if stars.rdd.getNumPartitions() <= 1:
-        return stars.withColumnRenamed("centre", "component")
     first_centre = F.expr(f"min(struct(xxhash64(centre, {level}), centre)).centre AS component")
     chosen = stars.groupBy("node").agg(first_centre)
     links = stars.join(chosen, "node").selectExpr("component AS src", "centre AS dst")
