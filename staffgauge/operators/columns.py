@@ -17,6 +17,14 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows
 
 
+def free_name(wanted: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def quoted(name: str) -> str:
     """A column name in a form that is safe in SQL text, whatever dots or spaces it has."""
     return "`" + name.replace("`", "``") + "`"

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffgauge.operators.columns import free_name
 from staffgauge.operators.reduce import Fact
 
 LANES = 1024
@@ -23,9 +24,12 @@ def lookup(
     and no later step relies on its partitioning, which fails as soon as an aggregate on the same key
     adjoins it. Joining on a derived column keeps both conditions true wherever the join is used.
     """
-    match = F.expr(f"nullif({key}, '')")
-    matches = table.withColumn("_match", match).drop(key)
-    return rows.withColumn("_match", match).join(matches, [*scope, "_match"], how).drop("_match")
+    return _join_on_derived(rows, table, key, F.expr(f"nullif({key}, '')"), scope, how)
+
+
+def join_splittable(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``lookup`` for an integer ``key``."""
+    return _join_on_derived(rows, table, key, F.bitwise_not(key), (), how)
 
 
 def lanes_used(name: str, matches: DataFrame) -> Fact:
@@ -44,5 +48,13 @@ def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str], lanes: str
     return rows.withColumn(lanes, F.explode_outer(lanes)).join(salted, [*keys, lanes], "left").drop(lanes)
 
 
+def _join_on_derived(
+    rows: DataFrame, table: DataFrame, key: str, derived: Column, scope: Sequence[str], how: str
+) -> DataFrame:
+    match = free_name("_match", rows, table)
+    matches = table.withColumn(match, derived).drop(key)
+    return rows.withColumn(match, derived).join(matches, [*scope, match], how).drop(match)
+
+
 def _lane() -> Column:
     return F.expr(f"int(pmod(xxhash64(src_row), {LANES}))")

@@ -4,6 +4,7 @@ The calendar bounds every group here: a key is reduced to one row per day before
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,15 @@ def distinct_days(rows: DataFrame, day: str) -> DataFrame:
     return rows.agg(F.sort_array(F.collect_set(day)).alias("days"))
 
 
+def days_before(day: str, days: Sequence[date], counted: int = 0) -> str:
+    """SQL for how many of the sorted ``days`` lie before the SQL expression ``day``, by binary search."""
+    if not days:
+        return str(counted)
+    middle = len(days) // 2
+    lower, upper = days_before(day, days[:middle], counted), days_before(day, days[middle + 1 :], counted + middle + 1)
+    return f"IF({day} <= DATE '{days[middle]}', {lower}, {upper})"
+
+
 def beside_previous(rows: DataFrame, calendar: DataFrame, period: str, previous: str) -> DataFrame:
     """Line up each period's rows with those of the period before, ready for grouping by ``period``.
 

@@ -4,6 +4,7 @@ Unlike a ranking window, an aggregate shrinks every key within each task before
 a third of all rows sends one row per task.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -35,9 +36,13 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def gather(keys: Sequence[str], facts: Sequence[Fact]) -> DataFrame:
     """One column per fact, for every key that any fact has rows for.
 
-    This is the full outer join of several aggregates, in one shuffle and without a join.
+    This is the full outer join of several aggregates, in one shuffle and without a join. Facts about the same
+    ``rows`` read them once.
     """
-    stacked = stack(fact.rows.select(*keys, fact.value.alias(fact.name)) for fact in facts)
+    values = defaultdict(list)
+    for fact in facts:
+        values[fact.rows].append(fact.value.alias(fact.name))
+    stacked = stack(rows.select(*keys, *columns) for rows, columns in values.items())
     return stacked.groupBy(*keys).agg(*(fact.combine(fact.name).alias(fact.name) for fact in facts))
 
 
