@@ -9,9 +9,8 @@ from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import stack
 from staffgauge.scratch import cut_lineage, land
 
-# In one pass a party deals in at most LANES * GROUPS_PER_LANE of its groups; later passes take the rest.
-# Spark applies a limit of this size before the shuffle, so a party in very many groups is no hot key.
-LANES, GROUPS_PER_LANE = 128, 1000
+# A party's groups are summed in 2 ** LANE_BITS ranges of their rank, so a party in very many is no hot key.
+LANE_BITS = 7
 
 
 def settle(members: DataFrame) -> DataFrame:
@@ -48,11 +47,13 @@ def _two_sided(members: DataFrame) -> DataFrame:
 
 def _stakes(members: DataFrame, seed: int) -> DataFrame:
     """Divide each party's balance among its groups in rank order, giving each as much as it could use."""
-    order = F.xxhash64("group", F.lit(seed)), "group"
-    lane = Window.partitionBy("party", F.pmod(F.xxhash64("group"), F.lit(LANES))).orderBy(*order)
-    leading = members.withColumn("rank", F.row_number().over(lane)).where(f"rank <= {GROUPS_PER_LANE}")
-    claimed = F.sum("faces").over(Window.partitionBy("party").orderBy(*order))
-    stakes = leading.withColumn("claimed", claimed).selectExpr(
+    rank = F.xxhash64("group", F.lit(seed))
+    ranked = members.withColumns({"rank": rank, "lane": F.shiftright(rank, 64 - LANE_BITS)})
+    lanes = ranked.groupBy("party", "lane").agg(F.sum("faces").alias("in_lane"))
+    so_far = F.sum("in_lane").over(Window.partitionBy("party").orderBy("lane"))
+    offsets = lanes.select("party", "lane", (so_far - F.col("in_lane")).alias("before_lane"))
+    claimed = F.col("before_lane") + F.sum("faces").over(Window.partitionBy("party", "lane").orderBy("rank", "group"))
+    stakes = ranked.join(offsets, ["party", "lane"]).withColumn("claimed", claimed).selectExpr(
         "group", "party", "balance > 0 AS gives", "least(faces, abs(balance) - (claimed - faces)) AS stake"
     )
     return stakes.where("stake > 0")

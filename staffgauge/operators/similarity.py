@@ -6,33 +6,35 @@ Texts meet in an equi-join on signatures that any two close texts are certain to
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffgauge.operators.joins import join_splittable
+from staffgauge.scratch import cut_lineage
 from staffgauge.session import spread
 
-# Texts up to this length are signed by their deletion variants, longer ones by their segments.
-LONGEST_BY_DELETION = 48
-
 
 def close_matches(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
     """Every ``probe`` and ``target`` within ``edits`` (Levenshtein) of each other, with their ``distance``.
 
-    Only near-equal texts share a deletion variant, so a common beginning such as a chain's name creates no
-    large bucket. The number of variants grows with a power of the length, which is why long texts use
-    segments instead. Both inputs are read twice and should be stored tables.
+    Both inputs are read more than once and should be stored tables.
     """
-    probes, targets = spread(probes, "probe", growth=64), spread(targets, "target", growth=64)
-    limit = LONGEST_BY_DELETION
-    asked = _deletion_variants(probes.where(f"length(probe) <= {limit}"), "probe", edits).unionByName(
-        _shifted_segments(probes.where(f"length(probe) > {limit}"), "probe", edits, slack=edits)
-    )
-    offered = _deletion_variants(targets.where(f"length(target) <= {limit + edits}"), "target", edits).unionByName(
-        _shifted_segments(targets.where(f"length(target) > {limit - edits}"), "target", edits, slack=0)
-    )
-    # Size estimates ignore explode, so without the hint Spark would broadcast millions of signatures.
-    candidates = asked.join(offered.hint("merge"), "signature").drop("signature")
-    measured = candidates.withColumn("distance", F.levenshtein("probe", "target", edits))
+    measured = match_candidates(probes, targets, edits).withColumn("distance", F.levenshtein("probe", "target", edits))
     return measured.where("distance >= 0").distinct()
 
 
+def match_candidates(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    """The pairs that become equal by deleting up to ``edits`` characters from each, once for every way.
+
+    Only near-equal texts do, so a long common part such as a chain's name creates no large bucket. The first
+    edit between two texts lies where their beginnings part, and the last where their endings do. Deletions are
+    tried only at such forks, of which a text has few however long it is.
+    """
+    texts = probes.selectExpr("probe AS text", "true AS asks").union(targets.selectExpr("target", "false"))
+    signed = _deletion_variants(cut_lineage(_with_forks(texts)), edits)
+    asked = signed.where("asks").selectExpr("text AS probe", "signature")
+    offered = signed.where("NOT asks").selectExpr("text AS target", "signature")
+    # Size estimates ignore explode, so without the hint Spark would broadcast millions of signatures.
+    return asked.join(offered.hint("merge"), "signature").drop("signature")
+
+
 def one_edit_links(texts: DataFrame, node: str, text: str, block: str) -> DataFrame:
     """Edges (``src``, ``dst``) between the ``node`` IDs of those texts of a ``block`` that are one edit apart.
 
@@ -51,30 +53,35 @@ def one_edit_links(texts: DataFrame, node: str, text: str, block: str) -> DataFr
     return linked.where("src != dst")
 
 
-def _deletion_variants(rows: DataFrame, text: str, edits: int) -> DataFrame:
-    """Sign each row with what is left after deleting up to ``edits`` characters, from left to right."""
-    variants = rows.selectExpr("*", f"{text} AS _variant", "1 AS _from")
-    for _ in range(edits):
-        # The position past the end deletes nothing. Within a run of one letter, only the first is deleted.
-        variants = (
-            variants.withColumn("_at", F.expr("explode(sequence(_from, length(_variant) + 1))"))
-            .where("_at = _from OR substr(_variant, _at, 1) != substr(_variant, _at - 1, 1)")
-            .withColumns({"_variant": F.expr("overlay(_variant, '', _at, 1)"), "_from": F.expr("_at")})
+def _with_forks(texts: DataFrame) -> DataFrame:
+    """Add ``heads`` and ``tails``: the lengths of a text's beginnings, and endings, after which texts differ."""
+    steps = (
+        spread(texts, "text", growth=4)
+        .selectExpr("unhex(md5(text)) AS id", "stack(2, true, text, false, reverse(text)) AS (forward, read)")
+        .withColumn("kept", F.expr("explode(sequence(0, length(read)))"))
+        .selectExpr(
+            "id", "forward", "kept", "xxhash64(forward, left(read, kept)) AS stem", "hash(substr(read, kept + 1, 1)) AS next"
         )
-    return variants.select(*rows.columns, F.xxhash64("_variant").alias("signature"))
-
+    )
+    forks = steps.groupBy("stem").agg(F.expr("min(next) != max(next) AS forks")).where("forks")
+    lengths = join_splittable(steps, forks, "stem", "left_semi").groupBy("id").agg(
+        F.expr("collect_set(kept) FILTER (WHERE forward) AS heads"),
+        F.expr("collect_set(kept) FILTER (WHERE NOT forward) AS tails"),
+    )
+    return texts.withColumn("id", F.expr("unhex(md5(text))")).join(lengths, "id", "left").drop("id")
 
-def _shifted_segments(rows: DataFrame, text: str, edits: int, slack: int) -> DataFrame:
-    """Sign each row with the segments of a text up to ``slack`` longer or shorter, shifted by up to ``slack``.
 
-    Of ``edits + 1`` segments at least one survives the edits whole (Li, Deng, Wang and Feng, PVLDB 2011).
-    """
-    parts = edits + 1
-    start, end = f"_size * _part DIV {parts}", f"_size * (_part + 1) DIV {parts}"
-    segment = f"substr({text}, int({start}) + _shift + 1, int({end} - {start}))"
-    return (
-        rows.withColumn("_size", F.expr(f"explode(sequence(length({text}) - {slack}, length({text}) + {slack}))"))
-        .withColumn("_part", F.expr(f"explode(sequence(0, {edits}))"))
-        .withColumn("_shift", F.expr(f"explode(sequence(-{slack}, {slack}))"))
-        .selectExpr(*rows.columns, f"xxhash64(_size, _part, {segment}) AS signature")
-    )
+def _deletion_variants(forked: DataFrame, edits: int) -> DataFrame:
+    """Sign each text with what is left after deleting up to ``edits`` characters, from left to right."""
+    variants = spread(forked, "text", growth=8).selectExpr("*", "text AS variant", "1 AS last_cut")
+    first, between = "transform(heads, kept -> kept + 1)", "sequence(1, length(variant) + 1)"
+    # Where one text is the other with a run inserted, the last deletion simply follows the one before.
+    last = "array_append(transform(tails, kept -> length(variant) - kept), last_cut)"
+    for places in [first, *[between] * (edits - 2), last][:edits]:
+        variants = (
+            variants.withColumn("cut", F.expr(f"explode_outer(array_append({places}, NULL))"))
+            .where("cut IS NULL OR cut BETWEEN last_cut AND length(variant)")
+            .withColumn("variant", F.expr("coalesce(overlay(variant, '', cut, 1), variant)"))
+            .withColumn("last_cut", F.coalesce("cut", "last_cut"))
+        )
+    return variants.select("text", "asks", F.xxhash64("variant").alias("signature")).distinct()

@@ -16,6 +16,7 @@ from staffgauge.operators.settlement import settle
 from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.staffing import store_gaps
 from staffgauge.scratch import cut_lineages
+from staffgauge.session import shuffle_tasks
 
 
 @single_run
@@ -70,22 +71,25 @@ def transfer_plan(feeds: Feeds, as_of: date) -> DataFrame:
 def _stores_in_reach(circles: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store key, the number of distinct stores in its circles, its own included.
 
-    Each circle becomes a bitmap, in which a key's bit is its smallest code read in base 36, and each key
-    unites the bitmaps of its circles. The default codes span three buckets at most, so the work is linear
-    in the size of a circle. Keys shared by several stores get bitmaps of their own, which count that often.
+    Each circle becomes a sparse bitmap of 64-bit words, in which a key's bit is its smallest code read in base
+    36, and each key unites the words of its circles. A circle of two stores has two words at most, and one of all
+    46,656 codes has 729. Keys shared by several stores get words of their own, which count that often.
     """
     keys = stores.groupBy("store_key").agg(
         F.expr("bigint(conv(min(store_code), 36, 10)) AS slot"), F.expr("count(*) AS stores")
     )
-    bitmaps = (
+    words = (
         lookup(circles, keys, "store_key", how="inner")
-        .groupBy("circle", "stores", F.bitmap_bucket_number("slot").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        .groupBy("circle", "stores", F.expr("slot DIV 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
+        .groupBy("circle")
+        .agg(F.collect_list(F.struct("stores", "word", "bits")).alias("words"))
     )
-    # Spark estimates a binary value at 100 bytes. A bitmap has 4 kB, so the estimate must not decide on a broadcast.
     unions = (
-        lookup(circles, bitmaps.hint("merge"), "circle", how="inner")
-        .groupBy("store_key", "stores", "bucket")
-        .agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("keys"))
+        lookup(circles, words, "circle", how="inner")
+        .repartition(shuffle_tasks(circles.sparkSession), "store_key")
+        .select("store_key", F.inline("words"))
+        .groupBy("store_key", "stores", "word")
+        .agg(F.expr("bit_count(bit_or(bits)) AS keys"))
     )
     return unions.groupBy("store_key").agg(F.expr("sum(stores * keys) AS in_reach"))

@@ -74,7 +74,8 @@ def label_suggestions(feeds: Feeds, edits: int = 2) -> DataFrame:
     strays = keys.where("code IS NULL").selectExpr("store_key AS probe", "roster_rows")
     known = keys.where("code IS NOT NULL").selectExpr("store_key AS target", "code")
     nearest = (
-        close_matches(strays.select("probe"), known, edits)
+        close_matches(strays, known, edits)
+        .join(known, "target")
         .groupBy("probe", "distance")
         .agg(F.expr("min(struct(target, code)) AS first"), F.expr("count(*) AS tied"))
         .groupBy("probe")

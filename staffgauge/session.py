@@ -41,19 +41,18 @@ def side_by_side[R](spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     return in_parallel(spark, lambda action: action(), actions)
 
 
-def task_count(rows: DataFrame, growth: int = 1) -> int:
-    """How many tasks suit a step over stored rows that is costly per row or multiplies them by ``growth``.
+def spread(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+    """Repartition stored rows by ``keys``, for a step that is costly per row or multiplies them by ``growth``.
 
     Spark sizes partitions by their input bytes, which would leave such a step to a few tasks.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = rows.rdd.getNumPartitions()
-    return cores if partitions <= cores else partitions * growth
+    return rows.repartition(max(cores, rows.rdd.getNumPartitions() * growth), *keys)
 
 
-def spread(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
-    """Repartition stored rows by ``keys`` into ``task_count`` parts."""
-    return rows.repartition(task_count(rows, growth), *keys)
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, and at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def ship_with_tasks() -> None:

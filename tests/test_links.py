@@ -6,18 +6,21 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import permutations
 from random import Random
+from string import ascii_uppercase
 
 import duckdb
 import pytest
 
 from staffgauge.operators import settlement
 from staffgauge.operators.components import connected_components
-from staffgauge.operators.similarity import LONGEST_BY_DELETION, close_matches
+from staffgauge.operators.similarity import close_matches, match_candidates
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.titles import variant_clusters
 from staffgauge.queries import people, report, stores
 from tests.support import arrow_table, assert_same_rows, frame, read_rows, rows_of
 
+ALL_SIZES = (0, 2, 7, 47, 48, 49, 51, 200)
+
 
 @pytest.fixture
 def many_tasks(configure):
@@ -74,10 +77,10 @@ def assert_settled(balances: dict, links: set, transfers: list[tuple]) -> None:
     assert not [(a, b) for a, b in links if left.get(a, 0) > 0 > left.get(b, 0)]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_no_close_match_is_missed_at_any_length(spark, edits):
-    random, limit = Random(edits), LONGEST_BY_DELETION
-    stems = ["".join(random.choices("AB ñ", k=size)) for size in (0, 2, 7, limit - 1, limit, limit + 1, limit + 3, 200)]
+@pytest.mark.parametrize(("edits", "sizes"), [(1, ALL_SIZES), (2, ALL_SIZES), (3, (0, 2, 7, 12))])
+def test_no_close_match_is_missed_at_any_length(spark, edits, sizes):
+    random = Random(edits)
+    stems = ["".join(random.choices("AB ñ", k=size)) for size in sizes]
     probes, targets = (
         {
             misspelt(random, stem, random.randrange(4), "AB🙂") for stem in [*stems, "A" * 40] for _ in range(40)
@@ -87,6 +90,16 @@ def test_no_close_match_is_missed_at_any_length(spark, edits):
     assert_same_rows(found, close_pairs(probes, targets, edits))
 
 
+def test_long_keys_with_one_prefix_give_few_candidates(spark):
+    random, chain = Random(0), "SUPERMERCADOS UNIDOS DEL VALLE CENTRAL SUCURSAL "
+    targets = {chain + "".join(random.choices(ascii_uppercase, k=6)) for _ in range(1000)}
+    probes = {misspelt(random, target, random.randrange(4), "AB") for target in targets}
+    tables = frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets))
+    assert match_candidates(*tables, 2).distinct().count() < 2 * len(probes)
+    assert match_candidates(*tables, 2).count() < 100 * len(probes)
+    assert_same_rows(close_matches(*tables, 2), close_pairs(probes, targets, 2))
+
+
 def test_store_label_suggestions(spark, data_dir):
     feeds = Feeds.read(spark, data_dir, ["roster", "store_budget"])
     codes = dict(sorted(rows_of(feeds.stores.where("store_key != ''").select("store_key", "store_code")), reverse=True))
@@ -153,8 +166,6 @@ def test_surplus_transfer_plan(spark, data_dir):
 
 
 def test_settling_hubs_chains_and_large_groups_is_complete_and_repeatable(spark, configure, monkeypatch):
-    monkeypatch.setattr(settlement, "LANES", 3)
-    monkeypatch.setattr(settlement, "GROUPS_PER_LANE", 10)
     random = Random(0)
     balances = {f"{n}": Decimal(random.randint(-3_000_000, 3_000_000)) / 10**6 for n in range(400)}
     balances |= {"rich": Decimal(900), "poor": Decimal(-900), "5": Decimal(0)}
@@ -166,4 +177,5 @@ def test_settling_hubs_chains_and_large_groups_is_complete_and_repeatable(spark,
     transfers = rows_of(settlement.settle(frame(spark, schema, rows)))
     assert_settled(balances, {pair for group in groups for pair in permutations(group, 2)}, transfers)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(settlement, "LANE_BITS", 1)
     assert_same_rows(settlement.settle(frame(spark, schema, rows[::-1])), transfers)
