@@ -1,10 +1,11 @@
 """Normal forms of IDs, free text, store names and headers."""
 
 import re
-import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
-from itertools import groupby
+from itertools import filterfalse, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from staffgauge.rules import DEFAULT_RULES, Rules
 # Spark's trim() and \s know only ASCII, but exports are full of no-break spaces.
 SPACE = r"\p{IsWhite_Space}"
 _SPACES = "\t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c)[0] == "Z")
+_GLOSSARY_MARK = "\x1e"
 
 
 def normalize_id(text: Column | str) -> Column:
@@ -40,15 +42,8 @@ def normalize_text(text: Column | str) -> Column:
 
 
 def fold_accents(text: Column | str) -> Column:
-    """Decompose (NFKD) and drop combining marks: ``Ñ`` gives ``N`` and ``º`` gives ``o``. Null gives ``""``.
-
-    Spark has no normalization function, so this calls the ICU library that ships with it. Spark accepts
-    such calls in projections and filters only: select the result before joining or aggregating on it.
-    """
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), F.coalesce(text, F.lit("")), F.lit(True)
-    )
-    return F.regexp_replace(decomposed, _combining_marks(), "")
+    """Decompose (NFKD) and drop combining marks: ``Ñ`` gives ``N`` and ``º`` gives ``o``. Null gives ``""``."""
+    return _replace_characters(F.coalesce(text, F.lit("")), _foldings())
 
 
 def store_key(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
@@ -58,7 +53,9 @@ def store_key(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     ``PLAZA SUR``.
     """
     noise = f"{_leading_words(rules.key_prefixes)}[^A-Z0-9]*|[^A-Z0-9]+"
-    return F.trim(F.regexp_replace(fold_accents(name), noise, " "))
+    # A character that folds to no letter, digit or space of a key is noise whether it is folded or not.
+    folded = _replace_characters(F.coalesce(name, F.lit("")), _foldings("A-Z0-9 " + re.escape("".join(rules.key_prefixes))))
+    return F.trim(F.regexp_replace(folded, noise, " "))
 
 
 def display_name(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
@@ -81,10 +78,52 @@ def _leading_words(words: tuple[str, ...]) -> str:
     return r"\A" + "".join(f"(?:{re.escape(word)} +)?" for word in words)
 
 
+class _Replacements(NamedTuple):
+    """Characters and what they become: one character, several (listed in a ``glossary``), or none."""
+
+    single: str
+    single_results: str
+    expanding: str
+    glossary: str
+    vanishing: str
+
+
+def _replace_characters(text: Column, table: _Replacements) -> Column:
+    """Spark can neither normalize nor look up a replacement. For the rare character that expands, the glossary
+    is appended to the text, so that a look-ahead finds the character's entry; the same pattern removes it again.
+    """
+    entry_or_glossary = rf"(?s)({table.expanding})(?=.*\1([^\n]*))|{_GLOSSARY_MARK}[^{_GLOSSARY_MARK}]*+\z"
+    expanded = F.regexp_replace(F.concat(text, F.lit(_GLOSSARY_MARK + table.glossary)), entry_or_glossary, "$2")
+    spelt_out = F.when(text.rlike(table.expanding), expanded).otherwise(text)
+    replaced = F.regexp_replace(F.translate(spelt_out, table.single, table.single_results), table.vanishing, "")
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(replaced)
+
+
+@cache
+def _foldings(of_interest: str = r"\s\S") -> _Replacements:
+    """The characters that folding removes, or changes into something with a character of the class ``of_interest``."""
+    folded = {old: new for old, new in _folded_characters().items() if not new or re.search(f"[{of_interest}]", new)}
+    single = {old: new for old, new in folded.items() if len(new) == 1}
+    expanding = {old: new for old, new in folded.items() if len(new) > 1}
+    return _Replacements(
+        single="".join(single),
+        single_results="".join(single.values()),
+        expanding=_character_class(expanding),
+        glossary="".join(f"{old}{new}\n" for old, new in expanding.items()),
+        vanishing=_character_class(old for old, new in folded.items() if not new),
+    )
+
+
 @cache
-def _combining_marks() -> str:
-    """A character class of the marks that attach to a letter, which excludes vowel signs and the like."""
-    points = (point for point in range(sys.maxunicode) if unicodedata.combining(chr(point)))
-    runs = (list(run) for _, run in groupby(enumerate(points), lambda pair: pair[1] - pair[0]))
-    ranges = "".join(f"{chr(run[0][1])}-{chr(run[-1][1])}" for run in runs)
-    return rf"[\p{{M}}&&[{ranges}]]"
+def _folded_characters() -> dict[str, str]:
+    """Only marks that attach to a letter are dropped, which excludes vowel signs and the like."""
+    # No character beyond the first three planes decomposes or combines.
+    characters = map(chr, range(0x30000))
+    changing = (c for c in characters if unicodedata.combining(c) or not unicodedata.is_normalized("NFKD", c))
+    return {c: "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFKD", c))) for c in changing}
+
+
+def _character_class(characters: Iterable[str]) -> str:
+    """A pattern for these non-ASCII characters, given in order. ASCII is ruled out first, since ranges are tried in turn."""
+    runs = (list(run) for _, run in groupby(enumerate(characters), lambda pair: ord(pair[1]) - pair[0]))
+    return rf"(?=\P{{ASCII}})[{''.join(f'{run[0][1]}-{run[-1][1]}' for run in runs)}]"

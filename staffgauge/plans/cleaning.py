@@ -62,8 +62,8 @@ def clean_roster(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         {"person_id": normalize_id("person_id"), "store_label": normalize_text("store_label"), "job_title": title}
     )
     columns = [quoted(name) for name in normal.columns]
-    columns.insert(normal.columns.index("store_label") + 1, store_key("store_label", rules).alias("store_key"))
-    return normal.select(*columns)
+    columns.insert(normal.columns.index("store_label") + 1, "store_key")
+    return with_parsed(normal, store_key=store_key("store_label", rules)).select(*columns)
 
 
 def clean_employment_events(raw: DataFrame, time: str) -> DataFrame:
@@ -73,8 +73,8 @@ def clean_employment_events(raw: DataFrame, time: str) -> DataFrame:
 
 def clean_stores(raw: DataFrame, scope: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stores of a budget sheet, with their match key and display name. ``scope`` tells sheets apart."""
-    names = {"store_key": store_key("master_name", rules), "store_name": display_name("master_name", rules)}
-    return screen_store_budget(raw, rules).latest(scope).withColumns(names)
+    keyed = with_parsed(screen_store_budget(raw, rules).latest(scope), store_key=store_key("master_name", rules))
+    return keyed.withColumn("store_name", display_name("master_name", rules))
 
 
 def screen_store_budget(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Screened:
