@@ -1,29 +1,38 @@
 """Intermediate results on shared storage, where they outlive any executor.
 
-Everything goes below ``spark.checkpoint.dir``. Returned DataFrames read these files lazily, so the library
-leaves their removal to the retention policy of that folder.
+Everything goes below ``spark.checkpoint.dir``, or below the warehouse folder in a session that names none.
+Returned DataFrames read these files lazily, so the library leaves their removal to that folder's retention policy.
 """
 
-import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.session import in_parallel
 
+# A program that runs Spark on one machine may name another folder for sessions without spark.checkpoint.dir.
+local_default: Callable[[], str] | None = None
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="staffgauge-")
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _default_root(spark)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _default_root(spark: SparkSession) -> str:
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    if is_local and local_default:
+        return local_default()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not is_local and warehouse.startswith("file:"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{warehouse}/staffgauge-scratch"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that no other run uses."""
     return f"{_shared_root(spark)}/staffgauge-{label}-{uuid.uuid4().hex}"

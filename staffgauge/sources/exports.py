@@ -2,14 +2,19 @@
 
 import logging
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from staffgauge import storage
-from staffgauge.session import in_parallel
+from staffgauge.operators.reduce import stack
+from staffgauge.scratch import land
+from staffgauge.session import in_parallel, shuffle_tasks
 
 log = logging.getLogger(__name__)
 
@@ -61,12 +66,14 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-READ_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS | {"enforceSchema": "false"}}
-
-# A lone file of this size tends to be read by one task. Parsing its text costs several times more than
-# shuffling it, so it is shared out first. Larger files and folders of files are split by Spark.
-LONE_FILE_BYTES = range(2**20, 2**25)
-BYTES_PER_TASK = 2**17
+# What a column of each type reads as where its Parquet file lacks it. No real cell has these values.
+ABSENT = {
+    "string": "'[absent 5d0c7e1f]'",
+    "binary": "X'005D0C7E1F00'",
+    "bigint": "-6704871239547810023L",
+    "date": "DATE '1599-03-07'",
+    "timestamp": "TIMESTAMP '1901-03-07 05:11:13.000017Z'",
+}
 
 
 class Table(NamedTuple):
@@ -100,25 +107,34 @@ def declared_schema(export: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[export].items())
 
 
+def needed_columns(export: str) -> list[str]:
+    """The columns that some job cannot do without, so that nulls must not stand in for them."""
+    needed = {name for table in TABLES.values() if table.export == export for name in ("src_row", *table.required)}
+    return [name for name, kind in SCHEMAS[export].items() if kind in ABSENT and (name in needed or not needed)]
+
+
+def marking_absence(export: str, schema: StructType) -> tuple[StructType, dict[str, Column]]:
+    """A schema under which needed columns that a Parquet file lacks read as ABSENT, and a test for each of them."""
+    marks = {name: ABSENT[SCHEMAS[export][name]] for name in needed_columns(export) if name in schema.names}
+    fields = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marks[field.name]})
+        if field.name in marks
+        else field
+        for field in schema
+    ]
+    return StructType(fields), {name: F.expr(f"{name} <=> {mark}") for name, mark in marks.items()}
+
+
 def read_export(spark: SparkSession, folder: str, export: str) -> DataFrame:
-    """Read ``<export>.parquet``, else ``<export>.csv``, with its declared schema.
+    """Read ``<export>.parquet``, else ``<export>.csv``, with its declared schema. Either may be a folder of parts.
 
-    Which columns exist is taken from the files. Unknown ones are kept, and absent ones stay absent instead
-    of turning into nulls, so that ``check_columns`` can tell a lost column from an empty one.
+    Which columns exist is taken from the files, and unknown ones are kept. A needed column that any part lacks is
+    left out instead of turning into nulls, so that ``check_columns`` can tell a lost column from an empty one.
     """
-    file_format = next((kind for kind in READ_OPTIONS if storage.exists(spark, f"{folder}/{export}.{kind}")), None)
-    if file_format is None:
-        raise FeedError(f"Feed {export} is missing from {folder}")
-    path = f"{folder}/{export}.{file_format}"
-    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
-    stored, declared = reader.load(path).schema, StructType.fromDDL(declared_schema(export))
-    if file_format == "parquet":
-        _check_types(export, stored)
-    schema = StructType([declared[field.name] if field.name in declared.names else field for field in stored])
-    rows = reader.schema(schema).load(path)
-    if (size := storage.file_size(spark, path)) in LONE_FILE_BYTES and "src_row" in schema.names:
-        return rows.repartition(min(size // BYTES_PER_TASK, spark.sparkContext.defaultParallelism), "src_row")
-    return rows
+    for suffix, read in {"parquet": _read_parquet, "csv": _read_csv}.items():
+        if storage.exists(spark, path := f"{folder}/{export}.{suffix}"):
+            return read(spark, path, export)
+    raise FeedError(f"Feed {export} is missing from {folder}")
 
 
 def read_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict[str, DataFrame]:
@@ -129,18 +145,55 @@ def read_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> dict
     return {table: opened[export] for table, export in exports.items()}
 
 
+def missing_columns(table: str, raw: DataFrame) -> list[str]:
+    return [name for name in ("src_row", *TABLES[table].required) if name not in raw.columns]
+
+
 def check_columns(table: str, raw: DataFrame) -> DataFrame:
     """Return ``raw`` if it has the table's columns. If not, fail, or warn and go without an optional table."""
-    export, required, optional = TABLES[table]
-    missing = [name for name in ("src_row", *required) if name not in raw.columns]
-    if not missing:
+    export, _, optional = TABLES[table]
+    if not (missing := missing_columns(table, raw)):
         return raw
+    lacking, found = ", ".join(missing), ", ".join(raw.columns)
     if not optional:
-        raise FeedError(f"Feed {export} lacks {', '.join(missing)}, which table {table} needs")
-    log.warning("Feed %s lacks %s; table %s is treated as empty", export, ", ".join(missing), table)
+        raise FeedError(f"Feed {export} lacks {lacking}, which table {table} needs. Columns found: {found}")
+    log.warning("Feed %s lacks %s; table %s is treated as empty. Columns found: %s", export, lacking, table, found)
     return raw.where("false").withColumns({name: F.lit(None).cast(SCHEMAS[export][name]) for name in missing})
 
 
+def _read_parquet(spark: SparkSession, path: str, export: str) -> DataFrame:
+    merged = spark.read.parquet(path, mergeSchema=True)
+    _check_types(export, merged.schema)
+    schema, lost = _declared_types(export, merged.schema), []
+    # The schema of a lone file is its own. Among several, Parquet's statistics skip those that have every column.
+    if len(merged.inputFiles()) > 1:
+        marked, tests = marking_absence(export, schema)
+        lacking = spark.read.schema(marked).parquet(path).where(reduce(or_, tests.values(), F.lit(False)))
+        names = F.array(*(F.max(F.when(absent, name)) for name, absent in tests.items()))
+        lost = lacking.agg(F.array_compact(names), F.count("*")).first()[0]
+    return spark.read.schema(schema).parquet(path).drop(*lost)
+
+
+def _read_csv(spark: SparkSession, path: str, export: str) -> DataFrame:
+    """Cells may hold line breaks, so Spark cannot split a file. Its rows are dealt out and stored once instead."""
+    starts = spark.read.text(path).where("_metadata.file_block_start = 0")
+    numbered = starts.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
+    headers = numbered.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    parts = []
+    for _, files in sorted(headers.groupBy("header").agg(F.collect_list("file")).collect()):
+        reader, paths = spark.read.options(**CSV_OPTIONS, enforceSchema=False), [unquote(file) for file in files]
+        parts.append(reader.csv(paths, _declared_types(export, reader.csv(paths).schema)))
+    if not parts:
+        return spark.range(0).select()
+    lost = [name for name in needed_columns(export) if any(name not in part.columns for part in parts)]
+    return land(stack(parts).drop(*lost).repartition(shuffle_tasks(spark)), export)
+
+
+def _declared_types(export: str, stored: StructType) -> StructType:
+    declared = StructType.fromDDL(declared_schema(export))
+    return StructType([declared[field.name] if field.name in declared.names else field for field in stored])
+
+
 def _check_types(export: str, stored: StructType) -> None:
     """Converting instead would hide damage: an ID stored as a number has already lost its leading zeros."""
     for field in stored:

@@ -16,13 +16,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a file; 0 for a folder."""
-    files, location = _locate(spark, path)
-    status = files.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, so that it means the same on every machine."""
     files, location = _locate(spark, path)
