@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staffgauge.plans import cleaning
 from staffgauge.plans.budget import rows_in_force
 from staffgauge.rules import DEFAULT_RULES, Rules
-from staffgauge.sources.exports import REPORT_TABLES, FeedError, check_columns, read_tables
+from staffgauge.sources.exports import REPORT_TABLES, FeedError, check_columns, missing_columns, read_tables
 
 
 class Feeds:
@@ -20,7 +20,7 @@ class Feeds:
 
     ``scope`` names columns that divide every table into separate runs, such as an input folder. Nothing
     matches across them, and each run's budget must already be reduced to one sheet. Otherwise the budget
-    is ``budget_sheet``, by default the latest month's.
+    is ``budget_sheet``, by default the latest month's. ``lost`` names the optional tables that lack a column.
     """
 
     def __init__(
@@ -31,8 +31,9 @@ class Feeds:
         budget_sheet: str | None = None,
     ):
         self.raw = {table: check_columns(table, rows) for table, rows in raw.items()}
+        self.lost = {table for table, rows in raw.items() if missing_columns(table, rows)}
         self.rules = rules
-        self.scope = tuple(scope)
+        self.scope = self.roster_scope = tuple(scope)
         self.budget_sheet = budget_sheet
 
     @classmethod
@@ -51,10 +52,17 @@ class Feeds:
         """The same run with some raw tables exchanged. Plans already built for the others are kept."""
         changed = copy(self)
         changed.raw = self.raw | {table: check_columns(table, rows) for table, rows in raw.items()}
-        for name in [*raw, *(["budget_rows", "stores"] if "store_budget" in raw else [])]:
+        changed.lost = self.lost - set(raw) | {table for table, rows in raw.items() if missing_columns(table, rows)}
+        for name in [*raw, "hr_rows", *(["budget_rows", "stores"] if "store_budget" in raw else [])]:
             vars(changed).pop(name, None)
         return changed
 
+    def over_archive(self) -> Self:
+        """The same run with all archived exports as its roster, each a roster of its own."""
+        past = self.replace(roster=self.raw["roster_archive"].distinct())
+        past.roster_scope = (*self.scope, "export_date")
+        return past
+
     def select_run(self, **values: str) -> Self:
         """One run out of many, by the values of its ``scope`` columns."""
         chosen = reduce(and_, (F.col(name) == values[name] for name in self.scope))
@@ -81,6 +89,13 @@ class Feeds:
     def leaves(self) -> DataFrame:
         return cleaning.screen_leaves(self.raw["leaves"], self.rules).valid()
 
+    @cached_property
+    def hr_rows(self) -> dict[str, DataFrame]:
+        """The rows with an ID behind ``hr_titles`` and ``overrides``; one table if both come from one export."""
+        raw = {table: self.raw[table] for table in ("hr_titles", "overrides") if table in self.raw}
+        identified = {rows: cleaning.with_person_id(rows).where("person_id != ''") for rows in set(raw.values())}
+        return {table: identified[rows] for table, rows in raw.items()}
+
     @cached_property
     def hr_titles(self) -> DataFrame:
         return cleaning.screen_hr_titles(self.raw["hr_titles"]).latest(self.scope)

@@ -1,18 +1,18 @@
 """Views that explain and reconcile one day's report."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
+from math import prod
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.functions.numbers import ratio
 from staffgauge.operators.joins import lookup
 from staffgauge.operators.ranking import running_totals
-from staffgauge.operators.reduce import stack
 from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.leaves import is_long_medical
-from staffgauge.plans.staffing import against_budget, matchable_stores, staff_on, store_summary, store_totals
+from staffgauge.plans.staffing import against_budget, matchable_stores, staff_on, store_totals
 from staffgauge.plans.stores import with_key_sharing
 
 
@@ -133,13 +133,23 @@ def control_totals(feeds: Feeds, as_of: date) -> DataFrame:
 
 
 @single_run
-def compare_scenarios(baseline: Feeds, scenarios: Mapping[str, Feeds], as_of: date) -> DataFrame:
-    """The store summary of each named variant of the feeds or rules, and its change against the baseline."""
-    runs = stack(
-        store_summary(feeds, as_of).withColumn("scenario", F.lit(name).cast("string"))
-        for name, feeds in [(None, baseline), *scenarios.items()]
+def compare_losses(baseline: Feeds, scenarios: Mapping[str, Collection[str]], as_of: date) -> DataFrame:
+    """The store summary without the optional tables that each scenario has ``lost``, against the baseline.
+
+    A lost table only takes a term out of each roster row's weight, so one pass over the feeds serves them all.
+    """
+
+    def total_without(lost: Collection[str]) -> Column:
+        override = F.lit(None) if "overrides" in lost else F.col("override_fte")
+        away = F.lit("leaves" not in lost) & is_long_medical(baseline.rules)
+        events = [table for table in ("hires", "terminations") if table not in lost]
+        copies = prod(F.expr(f"greatest(_{table}, 1)") for table in events if not baseline.rules.collapse_duplicates)
+        return F.sum(F.coalesce(override, F.when(away, 0), "nominal_fte") * copies)
+
+    runs = (F.struct(F.lit(name).alias("scenario"), total_without(lost).alias("actual_fte")) for name, lost in scenarios.items())
+    totals = staff_on(baseline, as_of).groupBy("store_key").agg(
+        F.expr("count(DISTINCT person_id) AS headcount"), total_without(()).alias("whole"), F.array(*runs).alias("runs")
+    )
+    return against_budget(totals.select("*", F.inline("runs")), matchable_stores(baseline)).selectExpr(
+        "scenario", "store_code", "headcount", "actual_fte", "gap_fte", "actual_fte - whole AS change_fte"
     )
-    baseline_fte = F.sum(F.expr("IF(scenario IS NULL, actual_fte, 0)")).over(Window.partitionBy("store_code"))
-    change = (F.col("actual_fte") - baseline_fte).alias("change_fte")
-    compared = runs.select("scenario", "store_code", "headcount", "actual_fte", "gap_fte", change)
-    return compared.where("scenario IS NOT NULL")

@@ -11,14 +11,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.operators.columns import quoted
+from staffgauge.functions.numbers import parse_number
+from staffgauge.functions.text import normalize_text
+from staffgauge.operators.columns import free_name, quoted
 from staffgauge.operators.joins import fan_out, lanes_used, lookup
 from staffgauge.operators.reduce import Fact, gather, keep_last, row_count
-from staffgauge.plans.cleaning import screen_hr_titles, screen_overrides
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_current, is_long_medical, ranked_leave, unpack_leave
 from staffgauge.rules import Rules
 
+ROSTER_COLUMNS = ("src_row", "person_id", "store_label", "store_key", "job_title")
 # What the person detail adds after the roster's own columns. leave_row and leave_start identify the
 # deciding leave, so that a late leave can be weighed against it without the leave history.
 DETAIL_COLUMNS = (
@@ -62,14 +64,14 @@ def roster_weights(feeds: Feeds, *facts: Fact) -> DataFrame:
 
     The HR list's title is preferred, because the roster's is often blank or out of date.
     """
-    hr_rows = screen_hr_titles(feeds.raw["hr_titles"]).valid()
-    hr_title = Fact("_hr", hr_rows, F.struct("src_row", "job_title"), F.max)
+    titles = feeds.hr_rows["hr_titles"], F.struct("src_row", "job_title")
+    hr_title = Fact("hr_title", *titles, lambda name: normalize_text(F.max(name)["job_title"]))
     people = gather([*feeds.scope, "person_id"], [hr_title, *facts])
     fallback = "job_title" if feeds.rules.roster_title_fallback else "''"
     titled = lookup(_roster(feeds), people, "person_id", feeds.scope).withColumn(
-        "job_title", F.expr(f"IF(_hr.job_title != '', _hr.job_title, {fallback})")
+        "job_title", F.expr(f"IF(hr_title != '', hr_title, {fallback})")
     )
-    return weigh_titles(titled.drop("_hr"), feeds)
+    return weigh_titles(titled.drop("hr_title"), feeds)
 
 
 def counted_roster(feeds: Feeds, *facts: Fact) -> DataFrame:
@@ -84,9 +86,9 @@ def counted_roster(feeds: Feeds, *facts: Fact) -> DataFrame:
 
 def override_fact(feeds: Feeds) -> Fact:
     """A person's last valid ``override_fte``."""
-    rows = screen_overrides(feeds.raw["overrides"]).valid()
-    value = F.struct("src_row", "override_fte")
-    return Fact("override_fte", rows, value, lambda name: F.max(name)["override_fte"])
+    number = parse_number("override_fte")
+    value = F.when(F.isnotnull(number), F.struct("src_row", number.alias("fte")))
+    return Fact("override_fte", feeds.hr_rows["overrides"], value, lambda name: F.max(name)["fte"])
 
 
 def leave_fact(leaves: DataFrame, current: Column, name: str = "leave") -> Fact:
@@ -125,7 +127,10 @@ def posts(feeds: Feeds) -> DataFrame:
 
 
 def undated_detail(feeds: Feeds, *facts: Fact) -> DataFrame:
-    """The rows of the person detail with everything that does not depend on the evaluation date."""
+    """The rows of the person detail with everything that does not depend on the evaluation date.
+
+    The roster's further columns can be long free text. They are joined on last, so they cross a single shuffle.
+    """
     events = {"hired_at": feeds.hires, "terminated_at": feeds.terminations}
     facts = (override_fact(feeds), *facts)
     if feeds.rules.collapse_duplicates:
@@ -137,13 +142,15 @@ def undated_detail(feeds: Feeds, *facts: Fact) -> DataFrame:
         for time, rows in events.items():
             detail = fan_out(detail, rows, [*feeds.scope, "person_id"], f"_{time}_lanes", time)
     stores = matchable_stores(feeds).select(*feeds.scope, "store_key", "store_code", "authorized_fte")
-    return lookup(detail, stores, "store_key", feeds.scope).drop("group_fte", "weight_source")
+    detail = lookup(detail, stores, "store_key", feeds.scope).drop("group_fte", "weight_source")
+    return _with_further_columns(detail, feeds)
 
 
 def weigh_in_leaves(rows: DataFrame, leaves: DataFrame, as_of: date, scope: Sequence[str] = ()) -> DataFrame:
     """Let further leaves compete with the ranked ``leave`` that each row already has."""
-    rivals = gather([*scope, "person_id"], [leave_fact(leaves, is_current(as_of), "_rival")])
-    return lookup(rows, rivals, "person_id", scope).withColumn("leave", F.greatest("leave", "_rival")).drop("_rival")
+    rival = free_name("_rival", rows)
+    rivals = gather([*scope, "person_id"], [leave_fact(leaves, is_current(as_of), rival)])
+    return lookup(rows, rivals, "person_id", scope).withColumn("leave", F.greatest("leave", rival)).drop(rival)
 
 
 def finish_detail(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -161,9 +168,10 @@ def person_detail(feeds: Feeds, as_of: date) -> DataFrame:
     return finish_detail(undated_detail(feeds, leave_fact(feeds.leaves, is_current(as_of))), feeds.rules)
 
 
-def matchable_stores(feeds: Feeds) -> DataFrame:
-    """The stores that get staff: all of them, or the last of each key when duplicates are collapsed."""
-    return _last_per(feeds.stores, [*feeds.scope, "store_key"]) if feeds.rules.collapse_duplicates else feeds.stores
+def matchable_stores(feeds: Feeds, stores: DataFrame | None = None) -> DataFrame:
+    """The run's stores, or these, that get staff: all, or a sheet's last of each key when duplicates are collapsed."""
+    stores = feeds.stores if stores is None else stores
+    return _last_per(stores, [*feeds.scope, "sheet", "store_key"]) if feeds.rules.collapse_duplicates else stores
 
 
 def store_totals(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -212,16 +220,24 @@ def store_pivot(summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def _roster(feeds: Feeds) -> DataFrame:
-    """The roster to report on. Further columns with a name that the report needs get the prefix ``roster_``."""
-    taken = {*DETAIL_COLUMNS, "group_fte", "weight_source", "leave"} - {"job_title"}
-    roster = feeds.roster
-    if clashing := [name for name in roster.columns if name.lower() in taken]:
-        roster = roster.withColumnsRenamed({name: f"roster_{name}" for name in clashing})
+    """The rows to report on, with the columns that the rules read."""
+    roster = feeds.roster.select(*feeds.roster_scope, *ROSTER_COLUMNS)
     if feeds.rules.collapse_duplicates:
-        return _last_per(roster, [*feeds.scope, "person_id", "store_key"])
+        return _last_per(roster, [*feeds.roster_scope, "person_id", "store_key"])
     return roster
 
 
+def _with_further_columns(detail: DataFrame, feeds: Feeds) -> DataFrame:
+    """Put the roster's other columns in their places. One with a name that the report needs gets the prefix ``roster_``."""
+    row, roster = [*feeds.roster_scope, "src_row"], feeds.roster
+    taken = {*DETAIL_COLUMNS, "leave"} - {"job_title"}
+    renamed = {name: free_name(f"roster_{name}", roster) for name in roster.columns if name.lower() in taken}
+    further = feeds.raw["roster"].withColumnsRenamed(renamed | {"store_key": "roster_store_key"})
+    order = [renamed.get(name, name) for name in roster.columns]
+    joined = detail.join(further.drop("person_id", "store_label", "job_title"), row)
+    return joined.select(*map(quoted, dict.fromkeys([*order, *detail.columns])))
+
+
 def _last_per(rows: DataFrame, keys: list[str]) -> DataFrame:
     others = [quoted(name) for name in rows.columns if name not in (*keys, "src_row")]
     return keep_last(rows, keys, others).select(*map(quoted, rows.columns))

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from staffgauge.functions.dates import inclusive_days
 from staffgauge.operators.joins import lookup
-from staffgauge.operators.periods import distinct_days, number_spells, run_of_days
+from staffgauge.operators.periods import number_spells, run_of_days
 from staffgauge.plans import staffing
-from staffgauge.plans.budget import monthly_sheets
-from staffgauge.plans.cleaning import clean_stores
 from staffgauge.plans.feeds import Feeds, single_run
 from staffgauge.plans.leaves import absences_by_day, overlaps
 
@@ -72,34 +70,3 @@ def understaffing_streaks(stretches: DataFrame) -> DataFrame:
         F.expr("min(struct(gap_fte, since)).since AS worst_day"),
         F.expr("sum(-gap_fte * days) AS missing_fte_days"),
     ).drop("spell_no")
-
-
-@single_run
-def staffing_history(feeds: Feeds) -> DataFrame:
-    """The store summary of every archived roster, on its export date and with the budget of its time.
-
-    All exports go through one plan, so the other feeds are read once however many exports there are.
-    """
-    archive, budget, rules = feeds.raw["roster_archive"], feeds.raw["store_budget"], feeds.rules
-    exports = distinct_days(archive, "export_date")
-
-    covered = F.expr("filter(days, day -> start_date <= day AND (end_date IS NULL OR day <= end_date))")
-    recent = feeds.leaves.where(F.isnull("end_date") | (F.col("end_date") >= F.get(exports.scalar(), 0)))
-    absences = absences_by_day(recent.withColumn("days", exports.scalar()), covered, rules).where("is_long_medical")
-    past = feeds.replace(roster=archive.distinct())
-    staff = lookup(
-        staffing.counted_roster(past, staffing.override_fact(past)),
-        absences.withColumnRenamed("as_of", "export_date"),
-        "person_id",
-        ["export_date"],
-    ).withColumn("actual_fte", staffing.actual_fte(F.col("is_long_medical")))
-
-    months = monthly_sheets(budget, rules).agg(F.collect_list(F.struct("budget_month", "sheet")))
-    sheets = exports.select(F.explode("days").alias("export_date"), months.scalar().alias("months")).selectExpr(
-        "export_date", "array_max(filter(months, month -> month.budget_month <= export_date)).sheet AS sheet"
-    )
-    stores = clean_stores(budget, ["sheet"], rules).join(F.broadcast(sheets), "sheet")
-    totals = staffing.store_totals(staff, ["export_date", "store_key"])
-    return staffing.against_budget(totals, stores, ["export_date"]).select(
-        "export_date", "store_code", "sheet", "headcount", "authorized_fte", "actual_fte", "gap_fte"
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.jobs.daily import publish_report, run_daily
 from staffgauge.operators.columns import decimals_as_doubles
-from staffgauge.plans import diagnostics, gaps, staffing, timeline
+from staffgauge.plans import diagnostics, gaps, history, staffing, timeline
 from staffgauge.plans.feeds import Feeds
 from staffgauge.queries import DEFAULT_AS_OF
 from staffgauge.scratch import scratch_folder
@@ -134,8 +134,16 @@ def understaffing_streaks(spark: SparkSession, data_dir: str, as_of: date = DEFA
 
 def staffing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store summary of every archived roster, each with the budget of its time."""
-    tables = ["roster_archive" if table == "roster" else table for table in REPORT_TABLES]
-    return decimals_as_doubles(timeline.staffing_history(Feeds.read(spark, data_dir, tables)))
+    return decimals_as_doubles(history.staffing_history(_archived_feeds(spark, data_dir)))
+
+
+def gap_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each store's gap moved between roster exports: who joined, left, moved or stayed, and the budget."""
+    return decimals_as_doubles(history.gap_changes(_archived_feeds(spark, data_dir)))
+
+
+def _archived_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    return Feeds.read(spark, data_dir, ["roster_archive" if table == "roster" else table for table in REPORT_TABLES])
 
 
 def _weight_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from staffgauge.plans import diagnostics, gaps, staffing
 from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.history import staffing_history
 from staffgauge.plans.leaves import priority_leave
 from staffgauge.queries.report import collapsed_store_summary
 from staffgauge.rules import Rules
-from staffgauge.sources.exports import CSV_OPTIONS, FeedError
+from staffgauge.sources.exports import CSV_OPTIONS, REPORT_TABLES, FeedError
 from tests.small_chain import SUMMARY, TODAY
 from tests.support import assert_same_rows, export, frame, rows_of
 
@@ -66,6 +67,18 @@ def test_collapsing_duplicates_gives_the_collapsed_summary(spark, odd_dir):
     )
 
 
+def test_the_collapsed_history_is_one_collapsed_report_per_export(spark, odd_dir):
+    rules = Rules(collapse_duplicates=True)
+    raw = Feeds.read(spark, odd_dir, [*REPORT_TABLES, "roster_archive"]).raw
+    found, expected = rows_of(staffing_history(Feeds(raw, rules))), []
+    for day, sheet in {(row[0], row[2]) for row in found}:
+        roster = raw["roster_archive"].where(F.col("export_date") == day).distinct()
+        summary = staffing.store_summary(Feeds(raw | {"roster": roster}, rules, budget_sheet=sheet), day)
+        expected += [(day, code, sheet, *figures) for code, _, *figures in rows_of(summary)]
+    assert len({row[0] for row in found}) > 1
+    assert_same_rows(found, expected)
+
+
 def test_analyses_of_one_run_refuse_many(feeds):
     runs = F.explode(F.lit(["north", "south"]))
     both = Feeds({table: rows.withColumn("folder", runs) for table, rows in feeds.raw.items()}, scope=["folder"])
@@ -85,7 +98,7 @@ def test_a_budget_sheet_can_be_named(feeds):
 
 @pytest.mark.parametrize("collapse", [False, True])
 def test_further_roster_columns_are_carried_through(feeds, collapse):
-    names = ["N.º de `turno`", "copies", "leave", "group_fte", "weight_source", "last", "store_key"]
+    names = ["N.º de `turno`", "copies", "leave", "group_fte", "weight_source", "last", "store_key", "_match"]
     roster = feeds.raw["roster"].select("*", *(F.lit(f" {name} ").alias(name) for name in [*names, "store_code"]))
     detail = staffing.person_detail(Feeds(feeds.raw | {"roster": roster}, Rules(collapse_duplicates=collapse)), TODAY)
     first = detail.where("src_row = 1").first().asDict()
