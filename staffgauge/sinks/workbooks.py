@@ -5,7 +5,7 @@ bounds what one task gets of a key, and keys beyond it are set aside before the
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -23,12 +23,9 @@ from staffgauge import storage
 from staffgauge.operators.columns import quoted
 from staffgauge.operators.reduce import gather, row_count, stack
 from staffgauge.scratch import cut_lineage
-from staffgauge.session import ship_with_tasks
+from staffgauge.session import ship_with_tasks, shuffle_tasks
 from staffgauge.sources.xlsx import MAX_ROWS
 
-# A sheet with more rows might pass the 2 GB limit of plain zip files. Older programs cannot open Zip64.
-ZIP64_ROWS = 200_000
-
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -47,13 +44,14 @@ class Sheet(NamedTuple):
     """A sheet of every workbook. ``rows`` has the key column, which is not written, and the ``order`` column.
 
     Where each workbook has further columns of its own, ``own_columns`` names two lists of text in ``rows``:
-    their headers and their values.
+    their headers and their values. ``headers`` picks the other columns to write, in order, and names them.
     """
 
     name: str
     rows: DataFrame
     order: str
     own_columns: tuple[str, str] | tuple[()] = ()
+    headers: Mapping[str, str] | None = None
 
 
 def write_workbooks(
@@ -67,17 +65,15 @@ def write_workbooks(
     ship_with_tasks()
     spark, (key,) = books.sparkSession, books.columns
     counts = [row_count(f"rows_{index}", sheet.rows) for index, sheet in enumerate(sheets)]
-    longest = F.array_max(F.array(*(count.name for count in counts)))
-    fits, is_large = longest < max_rows, longest > ZIP64_ROWS
+    fits = F.array_max(F.array(*(count.name for count in counts))) < max_rows
     sizes = cut_lineage(gather([key], [row_count("wanted", books), *counts]).where("wanted > 0"))
 
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = (
         stack(_sheet_rows(books, sheet, index) for index, sheet in enumerate(sheets))
-        .join(sizes.where(fits).select(key, is_large.alias("is_large")), key)
-        .repartition(tasks, key)
+        .join(sizes.where(fits).select(key), key)
+        .repartition(shuffle_tasks(spark), key)
         .sortWithinPartitions(key, "sheet_index", *(f"order_{index}" for index in range(len(sheets))), "xml")
-        .select(key, "is_large", "sheet_index", "xml")
+        .select(key, "sheet_index", "xml")
     )
     names = [sheet.name for sheet in sheets]
     write = partial(_write_books, root=storage.qualify(spark, folder), key=key, file_name=file_name, sheets=names)
@@ -87,9 +83,9 @@ def write_workbooks(
 def _sheet_rows(books: DataFrame, sheet: Sheet, index: int) -> DataFrame:
     """The ``xml`` of every row. Each book gets a header row, which has a null order and so sorts first."""
     (key,) = books.columns
-    fields = sheet.rows.drop(key, *sheet.own_columns).schema
-    header = [F.lit("".join(_TEXT_OPEN + escape(name) + _TEXT_CLOSE for name in fields.names))]
-    cells = [F.expr(_cell(quoted(field.name), field.dataType)) for field in fields]
+    headers = sheet.headers or {name: name for name in sheet.rows.drop(key, *sheet.own_columns).columns}
+    header = [F.lit("".join(_TEXT_OPEN + escape(text) + _TEXT_CLOSE for text in headers.values()))]
+    cells = [F.expr(_cell(quoted(name), sheet.rows.schema[name].dataType)) for name in headers]
     if sheet.own_columns:
         names, values = sheet.own_columns
         books = books.join(sheet.rows.groupBy(key).agg(F.max(names).alias(names)), key, "left")
@@ -106,7 +102,7 @@ def _cell(value: str, kind: T.DataType) -> str:
     elif isinstance(kind, T.BooleanType):
         cell = f"""concat('<c t="b"><v>', int({value}), '</v></c>')"""
     else:
-        text = f"regexp_replace(string({value}), '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+        text = f"regexp_replace(nullif(string({value}), ''), '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
         text = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
         cell = f"concat('{_TEXT_OPEN}', {text}, '{_TEXT_CLOSE}')"
     if isinstance(kind, T.DateType | T.TimestampNTZType):
@@ -122,19 +118,19 @@ def _write_books(
     batches: Iterator[pa.RecordBatch], root: str, key: str, file_name: str, sheets: list[str]
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for (value, is_large), book_rows in groupby(rows, itemgetter(0, 1)):
+    for value, book_rows in groupby(rows, itemgetter(0)):
         # The inner quoting keeps any value within one folder name; the outer makes that name part of a URI.
         uri = f"{root}/{key}={quote(quote(value, safe=''))}"
         files, folder = storage.task_file_system(uri)
         files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with files.open_output_stream(draft) as target:
-            _write_package(target, sheets, book_rows, is_large)
+            _write_package(target, sheets, book_rows)
         files.move(draft, f"{folder}/{file_name}")
         yield pa.record_batch({key: [value], "uri": [f"{uri}/{quote(file_name)}"]})
 
 
-def _write_package(target: BinaryIO, sheets: list[str], rows: Iterable[tuple], zip64: bool) -> None:
+def _write_package(target: BinaryIO, sheets: list[str], rows: Iterable[tuple]) -> None:
     sheet_parts = [f"worksheets/sheet{number}.xml" for number in range(1, len(sheets) + 1)]
     parts = dict.fromkeys(sheet_parts, "worksheet") | {"styles.xml": "styles"}
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(sheets, 1))
@@ -144,8 +140,9 @@ def _write_package(target: BinaryIO, sheets: list[str], rows: Iterable[tuple], z
         package.writestr("xl/workbook.xml", f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>')
         package.writestr("xl/_rels/workbook.xml.rels", _links(parts))
         package.writestr("xl/styles.xml", _STYLES)
-        for part, (_, sheet_rows) in zip(sheet_parts, groupby(rows, itemgetter(2))):
-            with package.open(f"xl/{part}", "w", force_zip64=zip64) as sheet:
+        for part, (_, sheet_rows) in zip(sheet_parts, groupby(rows, itemgetter(1))):
+            # A sheet's size is unknown while it is streamed, and plain zip entries end at 2 GB.
+            with package.open(f"xl/{part}", "w", force_zip64=True) as sheet:
                 sheet.write(f"<worksheet {_MAIN}><sheetData>".encode())
                 for chunk in batched(sheet_rows, 1000):
                     text = "".join(f"<row>{cells}</row>" for *_, cells in chunk)

@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,11 +18,15 @@ from staffgauge import storage
 from staffgauge.functions.text import matches_glob
 from staffgauge.scratch import land
 from staffgauge.session import ship_with_tasks
+from staffgauge.sources.exports import FeedError
 from staffgauge.sources.layouts import FEED_PATTERNS
 
 _LISTING = pa.schema(
     {"folder": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "uri": pa.string()}
 )
+LISTING_SCHEMA = "file_id bigint, folder string, file_name string, modified_at timestamp, uri string"
+# So many file IDs take about 100 MB as a broadcast.
+BROADCAST_FILES = 4_000_000
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -32,11 +36,12 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     empty files, so an older export would stand in for a newest one that came out empty.
     """
     ship_with_tasks()
+    if not storage.exists(spark, root):
+        raise FeedError(f"There is no input folder {root}")
     root = storage.qualify(spark, root).rstrip("/")
-    files, path = storage.task_file_system(root)
-    folders = [info.base_name for info in files.get_file_info(FileSelector(path)) if info.type == FileType.Directory]
     listing = (
-        spark.createDataFrame(pa.table({"folder": [".", *folders]}))
+        spark.range(1, numPartitions=1)
+        .mapInArrow(partial(_name_folders, root=root), "folder string")
         .repartition(spark.sparkContext.defaultParallelism, "folder")
         .mapInArrow(partial(_list_folders, root=root), from_arrow_schema(_LISTING))
     )
@@ -44,16 +49,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return land(listing.withColumn("file_id", F.xxhash64("uri")), "listing")
 
 
-def watch_files(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the files that are moved, complete, into the folders directly below ``root``."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.load(f"{root}/*/*", "binaryFile", schema).selectExpr(
-        "xxhash64(path) AS file_id",
-        "split_part(path, '/', -2) AS folder",
-        "split_part(path, '/', -1) AS file_name",
-        "modificationTime AS modified_at",
-        "content AS file_bytes",
-    )
+def record_arrivals(spark: SparkSession, root: str, ledger: str) -> None:
+    """Append the files below ``root`` that are not in it yet to the Parquet folder ``ledger``, which streams read."""
+    files = list_files(spark, root)
+    if storage.exists(spark, ledger):
+        files = files.join(spark.read.schema(LISTING_SCHEMA).parquet(ledger), "uri", "left_anti")
+    if not (files.isEmpty() and storage.exists(spark, ledger)):
+        files.write.parquet(ledger, mode="append")
 
 
 def feed_of(file_name: str = "file_name") -> Column:
@@ -83,6 +85,27 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
     )
 
 
+def two_newest(files: DataFrame) -> DataFrame:
+    """The newest file (``is_new``) and the one before it, of each folder's feeds that have both."""
+    listed = files.select("folder", feed_of().alias("feed"), "file_id", "file_name", "modified_at").where("feed IS NOT NULL")
+    feed = Window.partitionBy("folder", "feed")
+    rank = F.row_number().over(feed.orderBy(F.desc("modified_at"), "file_name", "file_id"))
+    leading = listed.withColumn("rank", rank).where("rank <= 2").withColumn("files", F.count("*").over(feed))
+    return leading.where("files = 2").selectExpr("folder", "feed", "file_id", "file_name", "rank = 1 AS is_new")
+
+
+def only_chosen(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The files whose ``file_id`` is in a stored table. Their bytes stay in place if the IDs can be broadcast."""
+    ids = chosen.select("file_id")
+    return files.join(F.broadcast(ids) if ids.count() <= BROADCAST_FILES else ids, "file_id", "left_semi")
+
+
+def _name_folders(_: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    files, path = storage.task_file_system(root)
+    folders = [info.base_name for info in files.get_file_info(FileSelector(path)) if info.type == FileType.Directory]
+    yield pa.record_batch({"folder": [".", *folders]})
+
+
 def _list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():

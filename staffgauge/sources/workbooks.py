@@ -4,16 +4,18 @@ A *grid* has a row for each non-empty sheet row: the columns that identify its f
 ``sheet_index``, ``src_row`` and ``cells``.
 """
 
-from collections import deque
+import marshal
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge import storage
+from staffgauge.operators.reduce import stack
 from staffgauge.session import ship_with_tasks
 from staffgauge.sources.xlsx import SheetRow, read_xlsx
 
@@ -25,20 +27,21 @@ DECODED_SCHEMA = (
     "sheet string, sheet_index int, src_row bigint, cells array<string>, reason string"
 )
 _DECODED_TYPES = (pa.int64(), *[pa.string()] * 4, pa.int32(), pa.int64(), pa.list_(pa.string()), pa.string())
-# A file with more rows than this is read twice, to check it and to emit it, instead of being held in memory.
-ROWS_HELD = 200_000
 ROWS_PER_BATCH = 10_000
+# Decoding a file costs about a hundred times as much as reading it, so this many tasks share each input split.
+LANES = 8
 
 
 def decode_workbooks(files: DataFrame, reader: Reader = read_xlsx) -> DataFrame:
-    """Decode a table or stream of files where they lie; see ``spread`` for evening out the work first.
+    """Decode a table or stream of files where they lie, without shuffling their bytes.
 
     Each file gives one record of ``kind`` "file", with a ``reason`` if it is unreadable, and a readable one
     also gives its grid as records of kind "row". A broken file never fails the job or leaves part of its rows.
     """
     ship_with_tasks()
     content = "file_bytes" if "file_bytes" in files.columns else "uri"
-    return files.select(*FILE_COLUMNS, content).mapInArrow(partial(_decode, reader=reader), DECODED_SCHEMA)
+    lanes = stack(files.where(f"pmod(xxhash64(file_id), {LANES}) = {lane}") for lane in range(LANES))
+    return lanes.select(*FILE_COLUMNS, content).mapInArrow(partial(_decode, reader=reader), DECODED_SCHEMA)
 
 
 def grid_of(decoded: DataFrame) -> DataFrame:
@@ -57,20 +60,19 @@ def cells_of(grid: DataFrame, file_keys: Sequence[str] = ("file_id",)) -> DataFr
 
 
 def read_whole(content: bytes, reader: Reader) -> tuple[Iterable[SheetRow], str | None]:
-    """All of a file's rows, or none and the reason. Damage can surface as nearly any exception."""
+    """All of a file's rows, or none and the reason. Damage can surface as nearly any exception.
+
+    The rows wait in compressed batches until the file has proved sound, so they take about as much memory as it does.
+    """
     if not content:
         return (), "the file is empty"
     try:
-        rows = reader(content)
-        held = list(islice(rows, ROWS_HELD))
-        if len(held) < ROWS_HELD:
-            return held, None
-        deque(rows, maxlen=0)
+        held = [zlib.compress(marshal.dumps(rows), 1) for rows in batched(reader(content), ROWS_PER_BATCH)]
     except MemoryError:
         raise
     except Exception as error:
         return (), f"{type(error).__name__}: {error}"
-    return reader(content), None
+    return (row for rows in held for row in marshal.loads(zlib.decompress(rows))), None
 
 
 def _decode(batches: Iterator[pa.RecordBatch], reader: Reader) -> Iterator[pa.RecordBatch]:

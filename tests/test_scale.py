@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from staffgauge.operators.joins import fan_out, lanes_used, lookup
 from staffgauge.operators.ranking import running_totals
 from staffgauge.operators.reduce import gather
+from staffgauge.plans.feeds import Feeds
 from staffgauge.queries import report, report_sql, sheets
 from staffgauge.scratch import land, scratch_folder
 from staffgauge.sources.exports import read_export
-from staffgauge.sources.files import latest_snapshot
+from staffgauge.sources.files import latest_snapshot, only_chosen
+from staffgauge.sources.workbooks import decode_workbooks
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -91,6 +93,33 @@ def test_the_summary_reads_the_leaves_once_and_no_free_text(spark, odd_dir, caps
     assert len(re.findall(r"regexp_replace\((start|end)_date", plan)) == 2
 
 
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"\) Exchange\nInput.*", plan)
+
+
+def test_the_detail_shuffles_free_text_once_and_reads_hr_once(spark, odd_dir, nothing_is_small, capsys):
+    plan = plan_of(report.person_detail(spark, odd_dir), capsys, "formatted")
+    assert sum("remarks" in columns for columns in shuffled_columns(plan)) == 1
+    assert plan.count("raw_hr.parquet") == 1
+
+
+def test_a_date_filter_passes_the_store_key(spark, odd_dir, capsys):
+    archive = Feeds.read(spark, odd_dir, ["roster_archive"]).roster_archive
+    plan = plan_of(archive.where("export_date = DATE '2026-01-31'"), capsys, "formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(export_date,2026-01-31\)", plan)
+
+
+def test_file_contents_are_never_shuffled(spark, odd_dir, nothing_is_small, capsys):
+    files = read_export(spark, odd_dir, "workbooks")
+    plan = plan_of(decode_workbooks(only_chosen(files, latest_snapshot(files))), capsys, "formatted")
+    assert shuffled_columns(plan) and not any("file_bytes" in columns for columns in shuffled_columns(plan))
+
+
+def test_a_lookup_keeps_a_column_with_its_helpers_name(spark):
+    rows = spark.range(1).selectExpr("'a' AS key", "'mine' AS _match")
+    assert rows_of(lookup(rows, spark.range(1).selectExpr("'a' AS key", "7 AS value"), "key")) == [("a", "mine", 7)]
+
+
 def test_choosing_files_and_headers_reads_as_little_as_it_can(spark, odd_dir, capsys):
     assert "file_bytes" not in plan_of(latest_snapshot(read_export(spark, odd_dir, "workbooks")), capsys, "formatted")
     assert "LessThanOrEqual(src_row,199)" in plan_of(sheets.locate_headers(spark, odd_dir), capsys, "formatted")

@@ -74,9 +74,9 @@ def test_dates_counted_from_1904():
     assert list(read_xlsx(content)) == [("A", 0, 0, ["1904-01-02 00:00:00"])]
 
 
-@pytest.mark.parametrize("rows_held", [1, 100])
-def test_broken_files_give_a_reason_and_no_rows(spark, tmp_path, monkeypatch, rows_held):
-    monkeypatch.setattr(workbooks, "ROWS_HELD", rows_held)
+@pytest.mark.parametrize("rows_per_batch", [1, 100])
+def test_broken_files_give_a_reason_and_no_rows(spark, tmp_path, monkeypatch, rows_per_batch):
+    monkeypatch.setattr(workbooks, "ROWS_PER_BATCH", rows_per_batch)
     sound = workbook({"A": {0: ["x"], 2: [None, "y"]}})
     half_broken = package({"A": "<row><c><v>1</v></c></row>" * 3, "B": "<row><c>"})
     contents = [sound, b"", b"plain text", sound[:-30], half_broken]
@@ -127,8 +127,15 @@ def test_written_values_come_back_unchanged(spark, tmp_path):
     assert b"<c><v>0.681818</v></c>" in ZipFile(tmp_path / files[0]).read("xl/worksheets/sheet1.xml")
 
 
-def test_each_workbook_can_have_columns_of_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("staffgauge.sinks.workbooks.ZIP64_ROWS", 1)
+def test_a_sheet_of_few_wide_rows_is_written_as_zip64(spark, tmp_path):
+    rows = frame(spark, "folder string, text string", [("a", "wide " * 6000)] * 3)
+    write_workbooks(rows.select("folder").distinct(), [Sheet("A", rows, "text")], str(tmp_path), "out.xlsx")
+    path, part = tmp_path / "folder=a/out.xlsx", "xl/worksheets/sheet1.xml"
+    extra_field = ZipFile(path).getinfo(part).header_offset + 30 + len(part)
+    assert path.read_bytes()[extra_field : extra_field + 2] == b"\x01\x00"
+
+
+def test_each_workbook_can_have_columns_of_its_own(spark, tmp_path):
     rows = frame(
         spark,
         "folder string, names array<string>, values array<string>, n int",
