@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffgauge.operators.columns import free_name
 from staffgauge.operators.reduce import stack
 from staffgauge.plans import staffing
 from staffgauge.plans.audits import dropped_rows
@@ -24,6 +25,9 @@ from staffgauge.sources.exports import FeedError
 
 log = logging.getLogger(__name__)
 
+# Made from a published report, and so out of date once that is replaced.
+DERIVED_TABLES = ("workbooks", "export_check", "chain_person_detail", "chain_store_summary", "stores_set_aside")
+
 
 class Report(NamedTuple):
     """The three tables of one date, as published."""
@@ -43,7 +47,8 @@ def publish_detail(
 ) -> Report:
     """Write a person detail, then the summary from the stored detail, then the pivot from the stored summary.
 
-    So the feeds are read once, and the three tables agree with each other. ``diagnose`` adds the diagnostics.
+    So the feeds are read once, and the three tables agree with each other. They replace the date's earlier ones
+    together or not at all. ``diagnose`` adds the diagnostics.
     """
     spark, budgets = reports.spark, stores.select(*scope, "store_code", "store_name", "authorized_fte")
 
@@ -53,6 +58,7 @@ def publish_detail(
         return Report(stored, summary, reports.write("store_pivot", as_of, staffing.store_pivot(summary, scope)))
 
     with reports.publishing(as_of):
+        reports.withdraw(as_of, *DERIVED_TABLES)
         stored, budgets = side_by_side(
             spark, partial(reports.write, "person_detail", as_of, detail), partial(land, budgets, "stores")
         )
@@ -70,7 +76,8 @@ def publish_report(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
 def publish_diagnostics(detail: DataFrame, reports: ReportStore, as_of: date, scope: Sequence[str] = ()) -> None:
     """Publish unmapped titles, weight profile, common weights and mapping examples beside a report."""
     usage = cut_lineage(weight_usage(detail, scope))
-    in_parallel(reports.spark, lambda name: reports.write(name, as_of, DIAGNOSTICS[name](usage, scope)), DIAGNOSTICS)
+    with reports.publishing(as_of):
+        in_parallel(reports.spark, lambda name: reports.write(name, as_of, DIAGNOSTICS[name](usage, scope)), DIAGNOSTICS)
 
 
 def publish_quarantine(feeds: Feeds, reports: ReportStore, as_of: date) -> DataFrame:
@@ -125,19 +132,19 @@ def restate(
     summary = reports.read("store_summary", as_of)
     if unknown := set(summary.columns) - {*scope, *staffing.SUMMARY_COLUMNS}:
         raise FeedError(f"The report is divided by {', '.join(unknown)}, so the late leaves must be too")
-    first = repack_leave(reports.read("person_detail", as_of)).withColumn("_first_fte", F.col("actual_fte"))
-    restated = staffing.finish_detail(staffing.weigh_in_leaves(first, late_leaves, as_of, scope), rules)
-    # Both come from the files that are about to be replaced, so they are stored elsewhere first.
-    detail, stores = side_by_side(reports.spark, lambda: land(restated, "restated"), lambda: land(summary, "stores"))
-    publish_detail(detail.drop("_first_fte"), stores, reports, as_of, scope)
+    first = repack_leave(reports.read("person_detail", as_of))
+    first_fte = free_name("_first_fte", first)
+    rivalled = staffing.weigh_in_leaves(first.withColumn(first_fte, F.col("actual_fte")), late_leaves, as_of, scope)
+    detail = land(staffing.finish_detail(rivalled, rules), "restated")
+    publish_detail(detail.drop(first_fte), summary, reports, as_of, scope)
     return (
         detail.where("store_code IS NOT NULL")
         .groupBy(*scope, "store_code")
         .agg(
-            F.expr("sum(_first_fte) AS first_fte"),
+            F.expr(f"sum({first_fte}) AS first_fte"),
             F.expr("sum(actual_fte) AS restated_fte"),
-            F.expr("sum(actual_fte - _first_fte) AS change_fte"),
-            F.expr("count(DISTINCT IF(actual_fte != _first_fte, person_id, NULL)) AS people_changed"),
+            F.expr(f"sum(actual_fte - {first_fte}) AS change_fte"),
+            F.expr(f"count(DISTINCT IF(actual_fte != {first_fte}, person_id, NULL)) AS people_changed"),
         )
     )
 

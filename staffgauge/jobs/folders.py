@@ -3,34 +3,29 @@
 Each folder is a run of its own: nothing matches across folders, and a failed folder stops no other.
 """
 
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.functions.numbers import FTE_TOTAL
 from staffgauge.jobs.daily import Report, publish_report
 from staffgauge.plans.feeds import Feeds
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import land
-from staffgauge.session import spread, task_count
+from staffgauge.session import side_by_side
 from staffgauge.sinks.problems import log_problems, record_findings
 from staffgauge.sinks.reports import ReportStore
-from staffgauge.sinks.workbooks import Sheet, write_workbooks
 from staffgauge.sources import conform
-from staffgauge.sources.files import latest_snapshot
-from staffgauge.sources.layouts import REPORT_LAYOUTS
-from staffgauge.sources.workbooks import FILE_COLUMNS, Reader, decode_workbooks, grid_of, outcomes_of
-from staffgauge.sources.xlsx import MAX_ROWS, read_xlsx
+from staffgauge.sources.files import feed_of, latest_snapshot, only_chosen
+from staffgauge.sources.layouts import REPORT_LAYOUTS, STORE_BUDGET
+from staffgauge.sources.workbooks import Reader, decode_workbooks, grid_of, outcomes_of
+from staffgauge.sources.xlsx import read_xlsx
 
 FILE_KEYS = ["folder", "file_name"]
 CHECK_COLUMNS = ("folder", "table_name", "file_name", "problem", "status", "folder_ok")
 
-# The workbook that the report's readers get: its name and the sheet of each table.
-WORKBOOK_NAME = "FTE_resultado_{as_of:%Y-%m-%d}_000000.xlsx"
-DETAIL_SHEET, SUMMARY_SHEET, PIVOT_SHEET = "BASE_PERSONA", "RESUMEN_TIENDAS", "PIVOT"
-
 
 class Intake(NamedTuple):
     """The ``grid`` of every feed's newest file, and the ``checks``: one row per folder and table."""
@@ -51,30 +46,63 @@ def choose_files(files: DataFrame, path: str) -> DataFrame:
 
 def land_workbooks(files: DataFrame, path: str, reader: Reader = read_xlsx) -> DataFrame:
     """Decode every file into a new stored table and return it. Unreadable files are in it with their reason."""
-    decoded = decode_workbooks(spread(files, "file_id"), reader)
+    decoded = decode_workbooks(files, reader)
     decoded.write.parquet(path, partitionBy="kind")
     return files.sparkSession.read.schema(decoded.schema).parquet(path)
 
 
-def check_folders(files: DataFrame, rules: Rules = DEFAULT_RULES, reader: Reader = read_xlsx) -> Intake:
+def check_folders(
+    files: DataFrame, rules: Rules = DEFAULT_RULES, reader: Reader = read_xlsx, budget_sheet: str | None = None
+) -> Intake:
     """Decode each feed's newest file and check it. An older file never stands in for a broken newest one."""
-    chosen = land(latest_snapshot(files).select(*FILE_COLUMNS, "feed"), "chosen")
-    newest = files.join(chosen, list(FILE_COLUMNS), "left_semi").repartition(task_count(files), *FILE_KEYS)
-    decoded = land(decode_workbooks(newest, reader), "grid")
-    grid = grid_of(decoded)
+    chosen = land(latest_snapshot(files), "chosen")
+    return check_decoded(chosen, land(decode_workbooks(only_chosen(files, chosen), reader), "grid"), rules, budget_sheet)
+
+
+def check_decoded(chosen: DataFrame, decoded: DataFrame, rules: Rules, budget_sheet: str | None = None) -> Intake:
+    """Check the ``decoded`` files of a ``latest_snapshot``.
 
-    expected = chosen.join(conform.layout_table(files.sparkSession, REPORT_LAYOUTS), "feed")
+    ``budget_sheet`` takes the place of the latest month's sheet, and a folder that lacks it fails with "no_sheet".
+    """
+    named = {} if budget_sheet is None else {STORE_BUDGET: replace(STORE_BUDGET, wanted_sheet=budget_sheet)}
+    grid, layouts = grid_of(decoded), [named.get(layout, layout) for layout in REPORT_LAYOUTS]
+    expected = chosen.join(conform.layout_table(chosen.sparkSession, layouts), "feed")
     tables = (
-        expected.select(*FILE_KEYS, "table_name")
+        expected.select(*FILE_KEYS, "table_name", "modified_at")
         .join(outcomes_of(decoded), FILE_KEYS, "left")
-        .join(conform.locate_tables(grid, REPORT_LAYOUTS, FILE_KEYS, rules), [*FILE_KEYS, "table_name"], "left")
+        .join(conform.locate_tables(grid, layouts, FILE_KEYS, rules), [*FILE_KEYS, "table_name"], "left")
     )
     problem = """CASE WHEN file_name IS NULL THEN 'no_file'
                       WHEN reason IS NOT NULL THEN 'unreadable'
                       WHEN sheet IS NULL THEN 'no_sheet'
                       ELSE problem END"""
     checks = conform.with_status(tables.withColumn("problem", F.expr(problem)))
-    return Intake(grid, checks.withColumn("folder_ok", F.expr("every(status != 'failed') OVER (PARTITION BY folder)")))
+    folder_ok = F.expr("every(status != 'failed') OVER (PARTITION BY folder)")
+    return Intake(grid, land(checks.withColumn("folder_ok", folder_ok), "checks"))
+
+
+def rejection_findings(files: DataFrame, intake: Intake) -> DataFrame:
+    """For each table with a problem, what was found instead: stray files, other sheets, or other headers."""
+    rejected = intake.checks.where("problem IS NOT NULL")
+    strays = files.where(F.isnull(feed_of())).join(rejected.where("problem = 'no_file'"), "folder", "left_semi")
+    strays = strays.groupBy("folder").agg(F.expr("sort_array(collect_set(file_name)) AS strays"))
+    sheets = conform.list_sheets(intake.grid.join(rejected, FILE_KEYS, "left_semi"), FILE_KEYS).groupBy(*FILE_KEYS)
+    sheets = sheets.agg(F.expr("sort_array(collect_list(struct(sheet_index, sheet))).sheet AS sheets"))
+    resolved = "sort_array(filter(map_entries(positions), field -> field.value IS NOT NULL))"
+
+    def listed(name: str, values: str, problem: str) -> str:
+        return f"coalesce(IF(problem = '{problem}', {values}, NULL), array()) AS {name}"
+
+    return rejected.join(strays, "folder", "left").join(sheets, FILE_KEYS, "left").selectExpr(
+        *CHECK_COLUMNS[:-1],
+        listed("stray_files", "strays", "no_file"),
+        "coalesce(sheets, array()) AS sheets_found",
+        "sheet",
+        "header_row",
+        listed("headers_found", "array_remove(headers, '')", "missing_columns"),
+        listed("fields_found", f"transform({resolved}, f -> f.key || '=' || headers[f.value])", "missing_columns"),
+        listed("missing_fields", "split(missing_fields, ',')", "missing_columns"),
+    )
 
 
 def folder_feeds(intake: Intake, rules: Rules = DEFAULT_RULES) -> Feeds:
@@ -97,58 +125,32 @@ def folder_feeds(intake: Intake, rules: Rules = DEFAULT_RULES) -> Feeds:
     return Feeds(raw, rules, scope=["folder"])
 
 
-def publish_input_check(
-    files: DataFrame, reports: ReportStore, as_of: date, rules: Rules = DEFAULT_RULES, reader: Reader = read_xlsx
-) -> Intake:
-    """Check the folders, and publish as ``input_check`` the file chosen for each table and what is wrong with it."""
-    grid, checks = check_folders(files, rules, reader)
-    checks = land(checks, "checks")
-    _publish_findings("input_check", checks.select(*CHECK_COLUMNS, "sheet", "missing_fields", "reason"), reports, as_of)
-    return Intake(grid, checks)
-
-
-def publish_folder_reports(intake: Intake, reports: ReportStore, as_of: date, rules: Rules = DEFAULT_RULES) -> Report:
-    """Publish the three tables, with a ``folder`` column, for every usable folder."""
-    return publish_report(folder_feeds(intake, rules), reports, as_of)
-
+def publish_input_check(files: DataFrame, intake: Intake, reports: ReportStore, as_of: date) -> None:
+    """Publish as ``input_check`` the file and sheet chosen for each table, and its ``rejection_findings``."""
+    checks = intake.checks.select(*CHECK_COLUMNS, "sheet", "missing_fields", "headers", "reason")
+    with reports.publishing(as_of):
+        side_by_side(
+            reports.spark,
+            lambda: publish_findings("input_check", checks, reports, as_of),
+            lambda: reports.write("rejection_findings", as_of, rejection_findings(files, intake)),
+        )
 
-def export_workbooks(
-    report: Report, intake: Intake, reports: ReportStore, as_of: date, max_rows: int = MAX_ROWS
-) -> DataFrame:
-    """Hand each usable input folder its report as a three-sheet workbook, in ``workbooks/folder=<name>``.
 
-    Returns each ``folder`` with the ``uri`` of its file, or with the ``problem`` that it has too many rows.
-    """
-    sheets = [
-        Sheet(DETAIL_SHEET, report.person_detail, "src_row", own_columns=("other_headers", "other_values")),
-        Sheet(SUMMARY_SHEET, report.store_summary, "store_code"),
-        Sheet(PIVOT_SHEET, report.store_pivot, "store_code"),
-    ]
-    folder, name = reports.path("workbooks"), WORKBOOK_NAME.format(as_of=as_of)
-    written = write_workbooks(intake.usable_folders(), sheets, folder, name, max_rows)
-    outcome = written.selectExpr(
-        "*", f"'{name}' AS file_name", "'workbook' AS table_name", "IF(uri IS NULL, 'too_many_rows', NULL) AS problem"
-    )
-    return _publish_findings("export_check", conform.with_status(outcome), reports, as_of)
-
-
-def verify_workbooks(exported: DataFrame) -> DataFrame:
-    """Read exported workbooks back, and count the data rows and actual FTE of each sheet."""
-    files = exported.where("uri IS NOT NULL").withColumn("file_id", F.xxhash64("uri"))
-    grid = land(grid_of(decode_workbooks(spread(files, "file_id"))), "exported")
-    sheet = ["folder", "sheet", "sheet_index", "file_name"]
-    headers = grid.where("src_row = 0").selectExpr(*sheet, "int(array_position(cells, 'actual_fte')) - 1 AS position")
-    return (
-        grid.join(headers, sheet)
-        .groupBy(*sheet)
-        .agg(
-            F.expr("count_if(src_row > 0) AS data_rows"),
-            F.expr(f"sum(IF(src_row > 0, cast(get(cells, position) AS {FTE_TOTAL}), 0)) AS actual_fte"),
+def publish_folder_reports(
+    files: DataFrame, intake: Intake, reports: ReportStore, as_of: date, rules: Rules = DEFAULT_RULES
+) -> Report:
+    """Publish the input check and, with a ``folder`` column, the three tables of every usable folder."""
+    with reports.publishing(as_of):
+        _, report = side_by_side(
+            reports.spark,
+            lambda: publish_input_check(files, intake, reports, as_of),
+            lambda: publish_report(folder_feeds(intake, rules), reports, as_of),
         )
-    )
+    return report
 
 
-def _publish_findings(table: str, checks: DataFrame, reports: ReportStore, as_of: date) -> DataFrame:
+def publish_findings(table: str, checks: DataFrame, reports: ReportStore, as_of: date) -> DataFrame:
+    """Publish the outcome of checks per folder, log the problems, and return the stored table."""
     stored = reports.write(table, as_of, checks)
     log_problems(stored, "folder", reports.path(table, as_of))
     return stored

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.jobs import folders
+from staffgauge.jobs import chain, comparisons, folders, handover
+from staffgauge.jobs.daily import Report
 from staffgauge.operators.columns import decimals_as_doubles
 from staffgauge.queries import DEFAULT_AS_OF
 from staffgauge.scratch import scratch_folder
@@ -28,19 +29,55 @@ def input_folder_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return folders.check_folders(_files(spark, data_dir)).checks.select(*folders.CHECK_COLUMNS)
 
 
+def rejected_file_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was found in place of each missing file, sheet or column, so that the folder's owner can mend it."""
+    files = _files(spark, data_dir)
+    return folders.rejection_findings(files, folders.check_folders(files))
+
+
+def export_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's newest export against the one before: rows, keys added, dropped and changed, and the layout."""
+    return comparisons.export_drift(_files(spark, data_dir))
+
+
 def workbook_staffing_report(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the report of every usable input folder from its files, and return the store summaries."""
-    reports = ReportStore(spark, scratch_folder(spark, "report"))
-    intake = folders.publish_input_check(_files(spark, data_dir), reports, as_of)
-    return decimals_as_doubles(folders.publish_folder_reports(intake, reports, as_of).store_summary)
+    report, _, _ = _publish(spark, data_dir, as_of)
+    return decimals_as_doubles(report.store_summary)
+
+
+def chain_consolidation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Merge the folders' reports into one for the chain, with each store once, and return its summary."""
+    return decimals_as_doubles(chain.consolidate(*_publish(spark, data_dir, as_of), as_of))
+
+
+def budget_sheet_scenarios(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each folder's staff against every sheet of its budget, so that a future month need not decide today's gap."""
+    return decimals_as_doubles(comparisons.budget_scenarios(folders.check_folders(_files(spark, data_dir)), as_of))
 
 
 def export_report_workbooks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write each usable folder's report as a three-sheet workbook, and return the totals read back from it."""
-    reports = ReportStore(spark, scratch_folder(spark, "report"))
-    intake = folders.publish_input_check(_files(spark, data_dir), reports, as_of)
-    exported = folders.export_workbooks(folders.publish_folder_reports(intake, reports, as_of), intake, reports, as_of)
-    return decimals_as_doubles(folders.verify_workbooks(exported))
+    exported = handover.export_workbooks(*_publish(spark, data_dir, as_of), as_of)
+    return decimals_as_doubles(handover.verify_workbooks(exported))
+
+
+def readers_workbook_layout(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the workbooks under their readers' own headers, and return every such column as read back.
+
+    Readers find the person sheet's columns by name, so only the other sheets have a ``cell_index``.
+    """
+    report, intake, reports = _publish(spark, data_dir, as_of)
+    exported = handover.export_workbooks(report, intake, reports, as_of, handover.READERS_HEADERS)
+    position = f"IF(sheet = '{handover.DETAIL_SHEET}', NULL, cell_index) AS cell_index"
+    columns = handover.verify_columns(exported, report, handover.READERS_HEADERS)
+    return decimals_as_doubles(columns.selectExpr("folder", "sheet", "header", position, "filled_cells", "total"))
+
+
+def _publish(spark: SparkSession, data_dir: str, as_of: date) -> tuple[Report, folders.Intake, ReportStore]:
+    files, reports = _files(spark, data_dir), ReportStore(spark, scratch_folder(spark, "report"))
+    intake = folders.check_folders(files)
+    return folders.publish_folder_reports(files, intake, reports, as_of), intake, reports
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

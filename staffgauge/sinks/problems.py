@@ -11,13 +11,18 @@ log = logging.getLogger(__name__)
 def log_problems(checks: DataFrame, subject: str, location: str) -> None:
     """Log one line per table and kind of problem, with a count and an example from column ``subject``.
 
-    ``checks`` has ``table_name``, ``problem`` and ``status``, and is stored whole at ``location``.
+    ``checks`` has ``table_name``, ``problem`` and ``status``, and is stored whole at ``location``. If it also has
+    ``missing_fields`` and ``headers``, the example says which columns it lacks and which it has.
     """
+    example = F.col(subject)
+    if "headers" in checks.columns:
+        found = F.concat(F.lit("(lacks "), "missing_fields", F.lit("; has "), F.col("headers").cast("string"), F.lit(")"))
+        example = F.concat_ws(" ", example, found)
     kinds = checks.where("problem IS NOT NULL").groupBy("table_name", "problem", "status")
-    for table, problem, status, count, example in sorted(kinds.agg(F.count("*"), F.min(subject)).collect()):
+    for table, problem, status, count, first in sorted(kinds.agg(F.count("*"), F.min(example)).collect()):
         level, outcome = (logging.WARNING, "treated as empty") if status == "empty" else (logging.ERROR, "failed")
         message = "%s %s for %d input(s) such as %s: %s. See %s"
-        log.log(level, message, table, outcome, count, example, problem, location)
+        log.log(level, message, table, outcome, count, first, problem, location)
 
 
 def record_findings(checks: DataFrame, subject: str, path: str) -> DataFrame:

@@ -1,8 +1,16 @@
-"""A folder of published reports: ``<table>/as_of=<date>``, and a status file for each date."""
+"""A folder of published reports, in which each date switches from one run to the next in a single step.
 
+A run writes its tables to ``runs/as_of=<date>/<run>/<table>`` and then adds a marker ``published/<date>/<n>``,
+which says where every table of that date lies. Readers follow the highest whole marker. Nothing is overwritten,
+so a run that stops at any point leaves the date as it was. A date has one writer at a time.
+"""
+
+import json
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from staffgauge import storage
 from staffgauge.operators.columns import quoted
-from staffgauge.sources.exports import CSV_OPTIONS
+from staffgauge.operators.reduce import stack
+from staffgauge.sources.exports import CSV_OPTIONS, FeedError
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -18,10 +27,17 @@ FORMAT_OPTIONS = {
 }
 
 
+class _Run(NamedTuple):
+    """A run that is under way: its folder, and the marker that it will leave."""
+
+    path: str
+    tables: dict[str, dict]
+
+
 class ReportStore:
     """Reads and writes report tables by evaluation date. Writing a date replaces it and touches no other.
 
-    ``split_by`` names a column, such as ``folder``, whose values each get a subfolder within a date. That
+    ``split_by`` names a column, such as ``folder``, whose values each get a subfolder within a table. That
     suits handing them to different readers, at the price of many small files.
     """
 
@@ -30,33 +46,85 @@ class ReportStore:
         self.folder = folder
         self.file_format = file_format
         self.split_by = split_by
-        self._options = FORMAT_OPTIONS[file_format]
+        self._running: dict[date, _Run] = {}
 
-    def path(self, table: str, as_of: date | None = None) -> str:
-        return f"{self.folder}/{table}" + (f"/as_of={as_of:%Y-%m-%d}" if as_of else "")
+    @contextmanager
+    def publishing(self, as_of: date) -> Iterator[None]:
+        """Publish all that the block writes for a date together, if it runs to its end. Blocks may be nested."""
+        if as_of in self._running:
+            yield
+            return
+        number = max(self._marker_numbers(as_of), default=0) + 1
+        run = _Run(f"runs/as_of={as_of}/{number}-{uuid.uuid4().hex[:8]}", self._published(as_of))
+        self._running[as_of] = run
+        try:
+            yield
+            storage.write_text(self.spark, f"{self.folder}/published/{as_of}/{number}", json.dumps(run.tables))
+        finally:
+            del self._running[as_of]
 
     def write(self, table: str, as_of: date, rows: DataFrame) -> DataFrame:
         """Replace one date of a table, and return the rows as they are now stored. CSV holds lists as JSON."""
         if self.file_format == "csv":
             nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
             rows = rows.withColumns({name: F.to_json(quoted(name)) for name in nested})
-        rows.write.options(**self._options).save(self.path(table, as_of), self.file_format, "overwrite", self.split_by)
-        return self.read(table, as_of, rows.schema)
+        with self.publishing(as_of):
+            path = self.reserve(table, as_of, format=self.file_format, schema=rows.schema.jsonValue())
+            rows.write.save(path, self.file_format, partitionBy=self.split_by, **FORMAT_OPTIONS[self.file_format])
+            return self._load(self._running[as_of].tables[table])
 
-    def read(self, table: str, as_of: date | None = None, schema: StructType | str | None = None) -> DataFrame:
-        """One date of a table, or all of them with an ``as_of`` column. CSV needs a ``schema`` to be typed."""
-        return self.spark.read.load(self.path(table, as_of), self.file_format, schema, **self._options)
+    def reserve(self, table: str, as_of: date, **description) -> str:
+        """Within ``publishing``: the new folder for a table whose files the caller writes."""
+        run = self._running[as_of]
+        run.tables[table] = {"path": f"{run.path}/{table}", **description}
+        return self.path(table, as_of)
 
-    @contextmanager
-    def publishing(self, as_of: date) -> Iterator[None]:
-        """Mark a date as unfinished, and as complete once the block has run to its end."""
-        storage.write_text(self.spark, self._status_path(as_of), "unfinished")
-        yield
-        storage.write_text(self.spark, self._status_path(as_of), "complete")
+    def withdraw(self, as_of: date, *tables: str) -> None:
+        """Stop publishing these tables for a date."""
+        with self.publishing(as_of):
+            for table in tables:
+                self._running[as_of].tables.pop(table, None)
+
+    def read(self, table: str, as_of: date | None = None) -> DataFrame:
+        """One published date of a table, or all of them with an ``as_of`` column."""
+        entries = {day: self._published(day).get(table) for day in ([as_of] if as_of else self.dates())}
+        if not any(entries.values()):
+            raise FeedError(f"{self.folder} has no published {table} for {as_of or 'any date'}")
+        if as_of:
+            return self._load(entries[as_of])
+        return stack(self._load(entry).withColumn("as_of", F.lit(day)) for day, entry in entries.items() if entry)
+
+    def path(self, table: str, as_of: date) -> str:
+        """Where the files of a table lie, as published or as this store's run is about to publish them."""
+        tables = self._running[as_of].tables if as_of in self._running else self._published(as_of)
+        return f"{self.folder}/{tables[table]['path']}"
+
+    def dates(self) -> list[date]:
+        return [date.fromisoformat(name) for name in storage.list_names(self.spark, f"{self.folder}/published")]
+
+    def tables(self, as_of: date) -> set[str]:
+        return set(self._published(as_of))
 
     def is_complete(self, as_of: date) -> bool:
-        """Whether all tables of a date come from one finished run."""
-        return storage.read_text(self.spark, self._status_path(as_of)) == "complete"
+        """Whether the report of a date has been published."""
+        return {"person_detail", "store_summary", "store_pivot"} <= self.tables(as_of)
+
+    def unused_runs(self, as_of: date) -> list[str]:
+        """The folders of a date's replaced and stopped runs, which a retention job may remove between runs."""
+        used = {entry["path"].rpartition("/")[0] for entry in self._published(as_of).values()}
+        runs = (f"runs/as_of={as_of}/{name}" for name in storage.list_names(self.spark, f"{self.folder}/runs/as_of={as_of}"))
+        return [f"{self.folder}/{run}" for run in runs if run not in used]
+
+    def _load(self, entry: dict) -> DataFrame:
+        path, file_format, schema = f"{self.folder}/{entry['path']}", entry["format"], StructType.fromJson(entry["schema"])
+        return self.spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
+
+    def _marker_numbers(self, as_of: date) -> list[int]:
+        return [int(name) for name in storage.list_names(self.spark, f"{self.folder}/published/{as_of}") if name.isdigit()]
 
-    def _status_path(self, as_of: date) -> str:
-        return f"{self.folder}/_status/{as_of:%Y-%m-%d}"
+    def _published(self, as_of: date) -> dict[str, dict]:
+        for number in sorted(self._marker_numbers(as_of), reverse=True):
+            # A marker that was cut off is not valid JSON.
+            with suppress(json.JSONDecodeError):
+                return json.loads(storage.read_text(self.spark, f"{self.folder}/published/{as_of}/{number}"))
+        return {}

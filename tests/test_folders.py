@@ -87,6 +87,11 @@ def test_each_folder_is_a_run_of_its_own(spark, data_dir, model):
     assert_same_rows(workbooks.workbook_staffing_report(spark, data_dir), summaries(model))
 
 
+def test_the_default_scenario_is_the_report(spark, data_dir, model):
+    default = workbooks.budget_sheet_scenarios(spark, data_dir).where("is_default")
+    assert_same_rows(default.select("folder", *SUMMARY_COLUMNS), summaries(model))
+
+
 def test_exported_workbooks_hold_each_folders_report(spark, data_dir, model):
     file_name = "FTE_resultado_2026-02-05_000000.xlsx"
     totals = " UNION ALL ".join(
@@ -110,8 +115,9 @@ def test_folders_on_storage(spark, sample_dir, tmp_path, caplog):
         os.utime(path, (0, modified_at.timestamp()))
 
     reports = ReportStore(spark, str(tmp_path / "out"), split_by="folder")
-    intake = folders.publish_input_check(list_files(spark, str(tmp_path / "in put")), reports, TODAY)
-    report, checks = folders.publish_folder_reports(intake, reports, TODAY), reports.read("input_check", TODAY)
+    listed = list_files(spark, str(tmp_path / "in put"))
+    report = folders.publish_folder_reports(listed, folders.check_folders(listed), reports, TODAY)
+    checks = reports.read("input_check", TODAY)
 
     assert_same_rows(report.store_summary.select("folder", *SUMMARY_COLUMNS), summaries(model_of(files)))
     assert rows_of(
@@ -119,4 +125,4 @@ def test_folders_on_storage(spark, sample_dir, tmp_path, caplog):
     ) == [("the file is empty",)]
     assert f"roster failed for 1 input(s) such as {spoiled}: unreadable" in caplog.text
     assert reports.is_complete(TODAY)
-    assert list(tmp_path.glob(f"out/person_detail/as_of={TODAY}/folder=*/*.parquet"))
+    assert list(tmp_path.glob(f"out/runs/as_of={TODAY}/*/person_detail/folder=*/*.parquet"))

@@ -35,7 +35,7 @@ def reports(spark, tmp_path):
 
 
 def files_of(reports: ReportStore, day: date) -> set[Path]:
-    return set(Path(reports.folder).glob(f"*/as_of={day}/part-*"))
+    return set(Path(reports.folder).glob(f"runs/as_of={day}/*/*/part-*"))
 
 
 def failing(rows, column: str):
@@ -65,8 +65,30 @@ def test_a_rerun_replaces_its_own_date_only_even_with_nothing(chain, reports):
     assert_same_rows(daily.published_totals(reports), expected)
 
 
-def test_a_failed_rerun_leaves_the_date_marked_unfinished(chain, reports):
-    daily.publish_report(chain, reports, TODAY)
+@pytest.mark.parametrize("stop_at", ["person_detail", "store_summary", "store_pivot", "marker"])
+def test_a_stopped_rerun_leaves_the_date_as_it_was(chain, reports, monkeypatch, stop_at):
+    def write(table, as_of, rows, write=reports.write):
+        return write(table, as_of, failing(rows, "store_code") if table == stop_at else rows)
+
+    def write_half(spark, path, text, write_text=storage.write_text):
+        write_text(spark, path, text[: len(text) // 2])
+        raise InterruptedError("stopped")
+
+    daily.publish_report(chain.replace(leaves=chain.raw["leaves"].where("false")), reports, TODAY)
+    before = rows_of(daily.published_totals(reports))
+    with monkeypatch.context() as patch, pytest.raises((SparkRuntimeException, InterruptedError), match="stopped"):
+        patch.setattr(reports, "write", write)
+        patch.setattr(storage, "write_text", write_half)
+        daily.restate(reports, TODAY, chain.leaves)
+    assert_same_rows(daily.published_totals(reports), before)
+    assert len(before) == 3 and len(reports.unused_runs(TODAY)) == 1
+
+    daily.restate(reports, TODAY, chain.leaves)
+    assert_same_rows(reports.read("store_summary", TODAY), SUMMARY)
+    assert len(reports.unused_runs(TODAY)) == 2
+
+
+def test_a_date_that_was_never_finished_cannot_be_restated(chain, reports):
     with pytest.raises(SparkRuntimeException, match="stopped"):
         daily.publish_detail(staffing.person_detail(chain, TODAY), failing(chain.stores, "store_name"), reports, TODAY)
     assert not reports.is_complete(TODAY)
@@ -77,7 +99,7 @@ def test_a_failed_rerun_leaves_the_date_marked_unfinished(chain, reports):
 def test_csv_summary_files_are_in_store_code_order(spark, odd, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     daily.publish_report(odd, ReportStore(spark, str(tmp_path), "csv"), TODAY)
-    parts = [path.read_text("utf-8").splitlines() for path in sorted(tmp_path.glob("store_summary/*/*.csv"))]
+    parts = [path.read_text("utf-8").splitlines() for path in sorted(tmp_path.rglob("store_summary/*.csv"))]
     codes = [line.split(",")[0] for lines in parts for line in lines[1:]]
     assert len(parts) > 1 and all(lines[0].startswith("store_code,") for lines in parts)
     assert codes == sorted(codes)
