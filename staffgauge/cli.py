@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.jobs import daily, folders, masters
+from staffgauge.jobs import chain, comparisons, daily, folders, handover, masters
 from staffgauge.plans.audits import SCREENED_TABLES
 from staffgauge.plans.feeds import Feeds
 from staffgauge.queries import estimates, feeds, people, report, sheets, stores, workbooks
@@ -16,11 +16,12 @@ from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.session import build_session
 from staffgauge.sinks.reports import FORMAT_OPTIONS, ReportStore
 from staffgauge.sources.exports import REPORT_TABLES, STAFF_TABLES, FeedError, read_export
-from staffgauge.sources.files import list_files, watch_files
+from staffgauge.sources.files import list_files
 from staffgauge.sources.legacy import read_any
 from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.files import SnapshotTracker, WorkbookIngest
 from staffgauge.streaming.leaves import LeaveIntakeMonitor, PriorityLeaveTracker, StoreGapTracker
+from staffgauge.streaming.reports import FolderReportRefresh
 
 log = logging.getLogger(__name__)
 
@@ -49,21 +50,41 @@ def run_restate(spark: SparkSession, args: Namespace) -> None:
     """Correct a published date with the late leaves in the input folder."""
     late = _feeds(spark, args, ["leaves"])
     reports = ReportStore(spark, args.output)
-    reports.write("restatement", args.as_of, daily.restate(reports, args.as_of, late.leaves, late.rules))
+    with reports.publishing(args.as_of):
+        reports.write("restatement", args.as_of, daily.restate(reports, args.as_of, late.leaves, late.rules))
 
 
 def run_folders(spark: SparkSession, args: Namespace) -> None:
     """Publish a report for every folder of spreadsheet files in the input folder."""
-    files = read_export(spark, args.input, "workbooks") if args.from_table else list_files(spark, args.input)
+    files, rules, as_of = _files(spark, args), _rules(args), args.as_of
     reports = ReportStore(spark, args.output, split_by="folder" if args.split_folders else None)
-    reader = read_any if args.binary_formats else read_xlsx
-    intake = folders.publish_input_check(files, reports, args.as_of, _rules(args), reader)
+    intake = folders.check_folders(files, rules, read_any if args.binary_formats else read_xlsx, args.budget_sheet)
     # Stopping here keeps a mistyped input path from replacing the day's report with an empty one.
     if intake.usable_folders().isEmpty():
-        raise FeedError(f"No folder is usable; see {reports.path('input_check', args.as_of)}")
-    published = daily.run_daily(folders.folder_feeds(intake, _rules(args)), reports, args.as_of)
-    if args.workbooks:
-        folders.export_workbooks(published, intake, reports, args.as_of)
+        folders.publish_input_check(files, intake, reports, as_of)
+        raise FeedError(f"No folder is usable; see {reports.path('input_check', as_of)}")
+    with reports.publishing(as_of):
+        published = folders.publish_folder_reports(files, intake, reports, as_of, rules)
+        daily.publish_diagnostics(published.person_detail, reports, as_of, ["folder"])
+        if args.chain:
+            chain.consolidate(published, intake, reports, as_of)
+        if args.workbooks or args.readers_headers:
+            headers = handover.READERS_HEADERS if args.readers_headers else None
+            handover.export_workbooks(published, intake, reports, as_of, headers)
+
+
+def run_drift(spark: SparkSession, args: Namespace) -> None:
+    """Publish how each feed's newest export differs from the one before, for every folder in the input folder."""
+    ReportStore(spark, args.output).write("export_drift", args.as_of, comparisons.export_drift(_files(spark, args)))
+
+
+def run_locate(spark: SparkSession, args: Namespace) -> None:
+    """Print where each published table of a date lies, and which run folders are no longer used."""
+    reports = ReportStore(spark, args.output)
+    for table in sorted(reports.tables(args.as_of)):
+        print(table, reports.path(table, args.as_of), sep="\t")
+    for path in reports.unused_runs(args.as_of):
+        print("(unused)", path, sep="\t")
 
 
 def run_quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -84,8 +105,10 @@ def run_merge_rosters(spark: SparkSession, args: Namespace) -> None:
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the leave exports (Parquet) or folders of spreadsheet files that arrive in the input folder."""
     job = STREAM_JOBS[args.job](spark, args)
-    from_files = job.export == "workbooks" and not args.from_table
-    job.start(watch_files(spark, args.input) if from_files else job.watch(args.input), args.every).awaitTermination()
+    if job.export == "workbooks" and not args.from_table:
+        job.follow_folders(args.input, args.every)
+    else:
+        job.run(job.watch(args.input), args.every)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -97,6 +120,9 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 STREAM_JOBS = {
     "ingest": lambda spark, args: WorkbookIngest(spark, args.output),
     "snapshots": lambda spark, args: SnapshotTracker(spark, args.output),
+    "folder-reports": lambda spark, args: FolderReportRefresh(
+        spark, args.output, args.as_of, _rules(args), args.budget_sheet
+    ),
     "leave-intake": lambda spark, args: LeaveIntakeMonitor(spark, args.output, _rules(args)),
     "priority-leave": lambda spark, args: PriorityLeaveTracker(spark, args.output, args.as_of, _rules(args)),
     "store-gap": lambda spark, args: StoreGapTracker(
@@ -133,10 +159,16 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
     command("restate", run_restate, dated, ruled)
-    from_files = command("folders", run_folders, dated, filed, ruled)
+    from_files = command("folders", run_folders, dated, filed, fed)
     from_files.add_argument("--workbooks", action="store_true", help="also write each folder's report as .xlsx")
+    from_files.add_argument("--readers-headers", action="store_true", help="write those under the readers' headers")
+    from_files.add_argument("--chain", action="store_true", help="also merge the folders into one report")
     from_files.add_argument("--binary-formats", action="store_true", help="also read .xls and .xlsb files")
     from_files.add_argument("--split-folders", action="store_true", help="give each folder its own output files")
+    command("drift", run_drift, dated, filed)
+    locate = commands.add_parser("locate", help=run_locate.__doc__, description=run_locate.__doc__, parents=[dated])
+    locate.add_argument("--output", required=True)
+    locate.set_defaults(run=run_locate)
     command("quarantine", run_quarantine, dated, fed)
     command("upsert-hr", run_upsert_hr)
     command("merge-rosters", run_merge_rosters)
@@ -179,5 +211,9 @@ def _rules(args: Namespace) -> Rules:
     )
 
 
+def _files(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_export(spark, args.input, "workbooks") if args.from_table else list_files(spark, args.input)
+
+
 def _feeds(spark: SparkSession, args: Namespace, tables: Sequence[str] = REPORT_TABLES) -> Feeds:
     return Feeds.read(spark, args.input, tables, _rules(args), args.budget_sheet)

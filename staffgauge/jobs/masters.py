@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgauge.functions.numbers import FTE
+from staffgauge.functions.numbers import FTE, parse_number
+from staffgauge.functions.text import normalize_text
 from staffgauge.operators.periods import distinct_days
 from staffgauge.operators.reduce import Fact, gather
 from staffgauge.plans import assignments, cleaning
@@ -28,16 +29,12 @@ class HrMaster:
 
         An older row never overwrites a newer one, so batches may come in any order and more than once.
         """
-        raw = Feeds({"hr_titles": raw_hr, "overrides": raw_hr}).raw
-        titles, overrides = cleaning.screen_hr_titles(raw["hr_titles"]), cleaning.screen_overrides(raw["overrides"])
-        batch = gather(
-            ["person_id"],
-            [
-                Fact("title", titles.valid(), F.struct("src_row", "job_title"), F.max),
-                Fact("override", overrides.valid(), F.struct("src_row", "override_fte"), F.max),
-            ],
-        )
-        compared = batch.join(self._table.read(), "person_id", "left").selectExpr(
+        rows, number = Feeds({"hr_titles": raw_hr, "overrides": raw_hr}).hr_rows, parse_number("override_fte")
+        title = F.struct("src_row", normalize_text("job_title").alias("job_title"))
+        override = F.when(F.isnotnull(number), F.struct("src_row", number.alias("override_fte")))
+        facts = [Fact("title", rows["hr_titles"], title, F.max), Fact("override", rows["overrides"], override, F.max)]
+        batch = land(gather(["person_id"], facts), "hr-batch")
+        compared = batch.join(self._table.read(only=batch), "person_id", "left").selectExpr(
             "*",
             "(title.src_row > title_row) IS NOT FALSE AS new_title",
             "override IS NOT NULL AND (override.src_row > override_row) IS NOT FALSE AS new_override",

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 from staffgauge import storage
 from staffgauge.operators.reduce import keep_last
 
+HASH_BUCKETS = 1024
+
 
 class VersionLog:
     """Numbered versions that all have one schema. Their rows are read with a ``version`` column."""
@@ -68,19 +70,33 @@ class VersionLog:
 
 
 class KeyedTable:
-    """One row per key. An upsert writes only the changed rows, so its cost does not grow with the table.
+    """One row per key. Upserts and lookups touch only the rows concerned, so their cost does not grow with the table.
 
+    Rows are stored in order of ``bucket``, a SQL expression over the keys that has a bounded number of integer
+    values; by default a hash of the first key. Parquet's indexes then let a lookup skip all other buckets.
     Every ``snapshot_every`` upserts the table is also written whole, which bounds what a reader must merge.
     Versions older than the latest snapshot are no longer read and may be expired.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], snapshot_every: int = 20):
-        self._changes = VersionLog(spark, f"{folder}/changes", schema)
-        self._snapshots = VersionLog(spark, f"{folder}/snapshots", schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        bucket: str | None = None,
+        snapshot_every: int = 20,
+    ):
+        self._changes = VersionLog(spark, f"{folder}/changes", f"{schema}, bucket int")
+        self._snapshots = VersionLog(spark, f"{folder}/snapshots", f"{schema}, bucket int")
+        self._columns = self._changes.columns[:-1]
         self._keys = list(keys)
-        self._values = [name for name in self._changes.columns if name not in keys]
+        self._bucket = F.expr(bucket or f"pmod(xxhash64({keys[0]}), {HASH_BUCKETS})").cast("int").alias("bucket")
         self._snapshot_every = snapshot_every
 
+    def has(self, version: int) -> bool:
+        return self._changes.has(version)
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace ``rows``, which have distinct keys, as the given version or the next one.
 
@@ -89,22 +105,35 @@ class KeyedTable:
         snapshot, changes = self._live()
         if version is None:
             version = max([*snapshot, *changes], default=-1) + 1
-        is_new = self._changes.commit(version, rows)
+        is_new = self._changes.commit(version, self._clustered(rows))
         if len(changes) + 1 >= self._snapshot_every:
-            self._snapshots.commit(version, self.read(before=version + 1))
+            self._snapshots.commit(version, self._clustered(self.read(before=version + 1)))
         return is_new
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version; ``only`` limits them to the keys of some table."""
+        """The current rows, or those ``before`` a version.
+
+        ``only`` limits them to the keys of a stored or cached table, which needs the key columns of the bucket.
+        """
         snapshot, changes = self._live(before)
         rows = self._changes.read(changes)
         if snapshot:
             rows = rows.union(self._snapshots.read(snapshot))
-        if only is not None:
-            rows = rows.join(only.select(*self._keys), self._keys, "left_semi")
+        if only is not None and (snapshot or changes):
+            buckets = ", ".join(str(bucket) for (bucket,) in only.select(self._bucket).distinct().collect())
+            keys = [key for key in self._keys if key in only.columns]
+            touched = rows.where(f"bucket IN ({buckets})" if buckets else "false")
+            rows = touched.join(only.select(*keys), keys, "left_semi")
         if len(snapshot) + len(changes) > 1:
-            rows = keep_last(rows, self._keys, self._values, order="version")
-        return rows.select(*self._changes.columns)
+            rows = keep_last(rows, self._keys, [name for name in self._columns if name not in self._keys], "version")
+        return rows.select(*self._columns)
+
+    def changed_in(self, version: int) -> DataFrame:
+        """The rows that one upsert wrote."""
+        return self._changes.read([version]).select(*self._columns)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._columns, self._bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket")
 
     def _live(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""

@@ -1,12 +1,23 @@
 """What the streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from staffgauge.sinks.versions import KeyedTable
-from staffgauge.sources.exports import declared_schema
+from staffgauge.sources.exports import TABLES, declared_schema, marking_absence
+from staffgauge.sources.files import LISTING_SCHEMA, record_arrivals
+
+log = logging.getLogger(__name__)
+
+POLL_SECONDS = 30
 
 
 def store_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
@@ -37,12 +48,46 @@ class StreamJob(ABC):
         """The result so far, from the stored tables."""
 
     def watch(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of the Parquet files that arrive in a folder, read with the export's declared schema."""
-        reader = self.spark.readStream.schema(declared_schema(self.export))
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+        """The rows of the Parquet files that arrive in a folder, read with the export's declared schema.
+
+        A file that lacks a needed column stops the stream, or counts as empty if the report can go without its feed.
+        """
+        schema, tests = marking_absence(self.export, StructType.fromDDL(declared_schema(self.export)))
+        reader = self.spark.readStream.schema(schema)
+        rows = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
+        lacking = reduce(or_, tests.values())
+        lost = F.concat_ws(", ", *(F.when(absent, name) for name, absent in tests.items()))
+        problem = F.format_string(f"Feed {self.export} lacks %s in %s", lost, "_metadata.file_name")
+        if any(table.optional for table in TABLES.values() if table.export == self.export):
+            noted = rows.withColumn("problem", F.when(lacking, problem))
+            return noted.observe("inputs", F.collect_set("problem")).where("problem IS NULL").drop("problem")
+        return rows.where(F.isnull(F.assert_true(~lacking, problem)))
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until everything that has arrived is applied."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
+
+    def run(self, arrivals: DataFrame, every: str | None = None, poll: Callable[[], None] = lambda: None) -> None:
+        """``start`` the job and wait for its end, warning of unusable files and calling ``poll`` meanwhile."""
+        query, warned = self.start(arrivals, every), -1
+        try:
+            while True:
+                ended = query.awaitTermination(POLL_SECONDS)
+                for progress in query.recentProgress:
+                    if progress.batchId > warned and "inputs" in progress.observedMetrics:
+                        warned = progress.batchId
+                        for problem in progress.observedMetrics["inputs"][0]:
+                            log.warning("%s; that file is treated as empty", problem)
+                if ended:
+                    return
+                poll()
+        finally:
+            query.stop()
+
+    def follow_folders(self, root: str, every: str | None = None) -> None:
+        """``run`` the job over the files that are moved, complete and under new names, into the folders below ``root``."""
+        poll = partial(record_arrivals, self.spark, root, f"{self.folder}/arrivals")
+        poll()
+        self.run(self.spark.readStream.schema(LISTING_SCHEMA).parquet(f"{self.folder}/arrivals"), every, poll)

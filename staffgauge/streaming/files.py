@@ -41,7 +41,7 @@ class WorkbookIngest(StreamJob):
     export = "workbooks"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        decoded = decode_workbooks(arrivals.repartition(self.spark.sparkContext.defaultParallelism, "file_id"))
+        decoded = decode_workbooks(arrivals)
         return decoded.writeStream.format("parquet").partitionBy("kind").option("path", f"{self.folder}/landed")
 
     def landed(self) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staffgauge.functions.dates import utc_day
 from staffgauge.functions.numbers import FTE, FTE_TOTAL
-from staffgauge.operators.joins import lookup
 from staffgauge.operators.reduce import stack
 from staffgauge.plans import staffing
 from staffgauge.plans.cleaning import screen_leaves
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_current, is_long_medical, ranked_leave, unpack_leave
 from staffgauge.rules import DEFAULT_RULES, Rules
-from staffgauge.sinks.versions import KeyedTable, VersionLog
+from staffgauge.scratch import land
+from staffgauge.sinks.versions import KeyedTable
 from staffgauge.streaming.base import StreamJob, store_updates
 
 
@@ -54,8 +54,8 @@ class PriorityLeaveTracker(StreamJob):
 class StoreGapTracker(StreamJob):
     """The store summary of one date, kept current as leaves arrive while the other feeds stay fixed.
 
-    The first start stores the report without leaves. After each batch, the people whose deciding leave is
-    now a long medical one are taken off that baseline, so capacity also returns when a leave is outranked.
+    The first start stores the report without leaves. Each batch then looks up only the people whose deciding
+    leave became, or ceased to be, a long medical one, and adjusts only their stores.
     """
 
     export = "raw_leaves"
@@ -63,45 +63,45 @@ class StoreGapTracker(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: date, feeds: Feeds):
         super().__init__(spark, f"{folder}/as_of={as_of}")
         self._as_of, self._feeds = as_of, feeds
-        self._posts = VersionLog(
-            spark,
-            f"{self.folder}/posts",
-            f"store_key string, person_id string, full_fte {FTE_TOTAL}, fte_at_risk {FTE_TOTAL}",
+        posts = f"person_id string, store_key string, full_fte {FTE_TOTAL}, fte_at_risk {FTE_TOTAL}"
+        summary = (
+            f"store_code string, store_key string, headcount bigint, authorized_fte {FTE}, "
+            f"actual_fte {FTE_TOTAL}, gap_fte {FTE_TOTAL}"
         )
+        self._posts = KeyedTable(spark, f"{self.folder}/posts", posts, ["person_id", "store_key"])
         self._people = KeyedTable(
             spark, f"{self.folder}/people", "person_id string, is_long_medical boolean", ["person_id"]
         )
-        # Version 0 is the baseline, and version n + 1 the summary after batch n.
-        self._summaries = VersionLog(
-            spark,
-            f"{self.folder}/summary",
-            f"store_code string, store_key string, headcount bigint, authorized_fte {FTE}, "
-            f"actual_fte {FTE_TOTAL}, gap_fte {FTE_TOTAL}",
-        )
+        # Version 0 is the baseline, and version n + 1 holds the stores that batch n changed.
+        self._summary = KeyedTable(spark, f"{self.folder}/summary", summary, ["store_key", "store_code"])
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        if not self._summaries.has(0):
+        if not self._summary.has(0):
             self._store_baseline()
         rules = self._feeds.rules
         current = screen_leaves(arrivals, rules).valid().where(is_current(self._as_of))
         return deciding_leaves(current, self._as_of, rules).writeStream.outputMode("update").foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        return self._summaries.read(self._summaries.latest()).drop("store_key", "version")
+        return self._summary.read().drop("store_key")
 
     def _store_baseline(self) -> None:
-        self._posts.commit(0, staffing.posts(self._feeds))
-        by_store = self._posts.read([0]).groupBy("store_key")
+        self._posts.upsert(staffing.posts(self._feeds), 0)
+        by_store = self._posts.read().groupBy("store_key")
         totals = by_store.agg(F.expr("count(*) AS headcount"), F.expr("sum(full_fte) AS actual_fte"))
-        self._summaries.commit(0, staffing.against_budget(totals, staffing.matchable_stores(self._feeds)))
+        self._summary.upsert(staffing.against_budget(totals, staffing.matchable_stores(self._feeds)), 0)
 
     def _apply(self, changed_people: DataFrame, batch: int) -> None:
         store_updates(self._people, changed_people, batch)
-        absent = lookup(self._posts.read([0]), self._people.read().where("is_long_medical"), "person_id", how="inner")
-        losses = absent.groupBy("store_key").agg(F.sum("fte_at_risk").alias("loss"))
-        reduced = {name: F.expr(f"{name} - coalesce(loss, 0)") for name in ("actual_fte", "gap_fte")}
-        summary = self._summaries.read([0]).join(losses, "store_key", "left").withColumns(reduced)
-        self._summaries.commit(batch + 1, summary)
+        now = self._people.changed_in(batch)
+        earlier = self._people.read(before=batch, only=now).toDF("person_id", "was_away")
+        flipped = land(now.join(earlier, "person_id", "left").where("is_long_medical != (was_away IS TRUE)"), "flipped")
+        posts = self._posts.read(only=flipped).join(flipped, "person_id")
+        step = F.expr("sum(IF(is_long_medical, -fte_at_risk, fte_at_risk)) AS step")
+        steps = land(posts.groupBy("store_key").agg(step), "steps")
+        stores = self._summary.read(before=batch + 1, only=steps).join(steps, "store_key")
+        adjusted = {name: F.expr(f"{name} + step") for name in ("actual_fte", "gap_fte")}
+        self._summary.upsert(stores.withColumns(adjusted), batch + 1)
 
 
 class LeaveIntakeMonitor(StreamJob):
@@ -123,7 +123,9 @@ class LeaveIntakeMonitor(StreamJob):
         self._rules = rules
         leaves = "person_id string, leave_type string, start_date date, end_day string, first_day date"
         days = "recorded_on date, kind string, records bigint, new_leaves bigint, backdated_leaves bigint"
-        self._leaves = KeyedTable(spark, f"{folder}/leaves", leaves, self.LEAVE)
+        # Arriving records start in few, recent months, so even a large batch leaves most of the history unread.
+        month = "12 * year(start_date) + month(start_date)"
+        self._leaves = KeyedTable(spark, f"{folder}/leaves", leaves, self.LEAVE, bucket=month)
         self._days = KeyedTable(spark, f"{folder}/days", days, self.DAY)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:

@@ -7,9 +7,11 @@ import pytest
 from staffgauge.cli import main, ready_made_queries
 from staffgauge.jobs.masters import AssignmentHistory, HrMaster
 from staffgauge.session import in_parallel
+from staffgauge.sinks.reports import ReportStore
 from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.leaves import PriorityLeaveTracker
 from tests.small_chain import SMALL_CHAIN, SUMMARY, TODAY
+from tests.small_folder import BOOKS
 from tests.support import assert_same_rows, rows_of, write_exports
 from tests.xlsx_files import workbook
 
@@ -18,12 +20,14 @@ def run(command: str, source, target) -> int:
     return main([*command.split(), "--input", str(source), "--output", str(target)])
 
 
-def test_daily_and_restate(spark, chain_dir, tmp_path):
+def test_daily_and_restate(spark, chain_dir, tmp_path, capsys):
     early = write_exports(tmp_path / "early", SMALL_CHAIN | {"raw_leaves": []})
     assert run(f"daily --as-of {TODAY}", early, tmp_path) == 0
     assert run(f"restate --as-of {TODAY}", chain_dir, tmp_path) == 0
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/store_summary/as_of={TODAY}"), SUMMARY)
-    changes = spark.read.parquet(f"{tmp_path}/restatement/as_of={TODAY}")
+    assert main(["locate", "--as-of", str(TODAY), "--output", str(tmp_path)]) == 0
+    paths = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert_same_rows(spark.read.parquet(paths["store_summary"]), SUMMARY)
+    changes = spark.read.parquet(paths["restatement"])
     assert_same_rows(changes, [("50A01", 3.2, 2.2, -1, 1), ("50B02", 3.45, 3.45, 0, 0)])
 
 
@@ -37,49 +41,32 @@ def test_backfill_as_csv_with_other_rules(chain_dir, tmp_path):
     assert run(
         f"backfill --first 2026-02-04 --last {TODAY} --format csv --collapse-duplicates", chain_dir, tmp_path
     ) == 0
-    text = "".join(path.read_text("utf-8") for path in tmp_path.glob("store_summary/*/*.csv"))
+    text = "".join(path.read_text("utf-8") for path in tmp_path.glob("runs/*/*/store_summary/*.csv"))
     assert text.count("50B02,PLAZA–SUR,3,2.500000,2.450000,-0.050000\n") == 2
 
 
 def test_folders_to_workbooks_and_diagnostics(spark, sample_dir, tmp_path):
-    assert run(f"folders --from-table --workbooks --binary-formats --as-of {TODAY}", sample_dir, tmp_path) == 0
-    assert list(tmp_path.glob("workbooks/folder=*/FTE_resultado_2026-02-05_000000.xlsx"))
-    detail, profile, common = (
-        spark.read.parquet(f"{tmp_path}/{table}") for table in ("person_detail", "fte_profile", "common_fte_values")
-    )
+    assert run(f"folders --from-table --readers-headers --chain --binary-formats --as-of {TODAY}", sample_dir, tmp_path) == 0
+    assert list(tmp_path.glob("runs/*/*/workbooks/folder=*/FTE_resultado_2026-02-05_000000.xlsx"))
+    reports = ReportStore(spark, str(tmp_path))
+    assert {"chain_store_summary", "rejection_findings", "workbooks"} <= reports.tables(TODAY)
+    detail, profile, common = map(reports.read, ("person_detail", "fte_profile", "common_fte_values"))
     assert_same_rows(profile.select("folder", "row_count"), detail.groupBy("folder").count())
     most_often = detail.groupBy("folder", "nominal_fte").count().groupBy("folder").max("count")
     assert_same_rows(common.where("rank_no = 1").select("folder", "row_count"), most_often)
 
 
 def test_a_single_folder_of_spreadsheets(spark, tmp_path, caplog):
-    def sheet(header_row: int, headers: list[str], export: str, skip: int = 1) -> dict:
-        rows = [row[skip:] for row in SMALL_CHAIN[export] if "ENERO_26" not in row]
-        return dict(enumerate([headers, *rows], header_row))
-
-    person = "Chile RUN - Rol Único Nacional National ID Information"
-    books = {
-        "GestionAsistencia": {"Sheet1": sheet(1, ["Identificador", "Grupo", "Cargo"], "raw_roster")},
-        "Activos_inactivos": {"A": sheet(0, [person, "Employment Details Hire Date"], "raw_hires")},
-        "Copia_de_bajas": {"A": sheet(0, [person, "Employment Details Termination Date"], "raw_terminations")},
-        "ListaEmpleados_Talana": {"A": sheet(0, ["Rut", "Puesto", "Inclusion"], "raw_hr")},
-        "PermisosAsignados": {"A": sheet(0, ["Rut", "Motivo", "Desde", "Hasta"], "raw_leaves")},
-        "Agrupador 5": {"AGRUPADOR": sheet(4, ["Cargo", "Agrupa Cargo_2", "FTE Teorico"], "raw_job_catalog")},
-        "00 - FTE AUTORIZADO": {
-            "COMPOSICION FTE": sheet(2, ["Factor", "Cargo"], "raw_group_factors"),
-            "FEBRERO_26": sheet(6, ["Ceco", "Nombre Maestra", "FTE Aut"], "raw_store_budget", skip=2),
-        },
-    }
-    command, source = f"folders --workbooks --as-of {TODAY}", tmp_path / "input"
+    command, source = f"folders --workbooks --budget-sheet FEBRERO_26 --as-of {TODAY}", tmp_path / "input"
     source.mkdir()
     assert run(command, source, tmp_path) == 1
     assert "No folder is usable" in caplog.text
-    assert not (tmp_path / "store_summary").exists()
+    assert not ReportStore(spark, str(tmp_path)).is_complete(TODAY)
 
-    for name, book in books.items():
+    for name, book in BOOKS.items():
         (source / f"{name}.xlsx").write_bytes(workbook(book))
     assert run(command, source, tmp_path) == 0
-    (result,) = tmp_path.glob("workbooks/*/*.xlsx")
+    (result,) = tmp_path.glob("runs/*/*/workbooks/*/*.xlsx")
     summary = [cells for name, _, _, cells in read_xlsx(result.read_bytes()) if name == "RESUMEN_TIENDAS"]
     assert [(code, name, *map(float, figures)) for code, name, *figures in summary[1:]] == SUMMARY
 

@@ -1,23 +1,28 @@
 """Streams end where the batch jobs do, whatever the batches, their order, and stops in between."""
 
+import os
 from collections import Counter
 from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_long_medical, priority_leave
 from staffgauge.plans.staffing import store_summary
+from staffgauge.sinks.reports import ReportStore
 from staffgauge.sources.exports import declared_schema
-from staffgauge.sources.files import latest_snapshot, watch_files
+from staffgauge.sources.files import latest_snapshot, list_files
 from staffgauge.sources.workbooks import read_whole
 from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.base import StreamJob
 from staffgauge.streaming.files import SnapshotTracker, WorkbookIngest
 from staffgauge.streaming.leaves import LeaveIntakeMonitor, PriorityLeaveTracker, StoreGapTracker
-from tests.small_chain import TODAY
+from staffgauge.streaming.reports import FolderReportRefresh
+from tests.small_chain import SUMMARY, TODAY
+from tests.small_folder import BOOKS, ROSTER, at, files_in
 from tests.support import arrow_table, assert_same_rows, export, read_rows, rows_of
 from tests.xlsx_files import workbook
 
@@ -31,7 +36,7 @@ def deliver(job: StreamJob, inbox: Path, *batches: list[tuple]) -> None:
     inbox.mkdir(exist_ok=True)
     for rows in batches:
         pq.write_table(arrow_table(declared_schema(job.export), rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-    job.start(job.watch(str(inbox), files_per_batch=1)).awaitTermination()
+    job.run(job.watch(str(inbox), files_per_batch=1))
 
 
 def run_with_a_crash(job: StreamJob, inbox: Path, rows: list[tuple]):
@@ -47,7 +52,8 @@ def run_with_a_crash(job: StreamJob, inbox: Path, rows: list[tuple]):
 def test_every_workbook_lands_once(spark, odd_dir, tmp_path):
     files, expected = read_rows(odd_dir, "workbooks"), []
     for *file, _, content in files:
-        rows, reason = read_whole(content, read_xlsx)
+        decoded, reason = read_whole(content, read_xlsx)
+        rows = list(decoded)
         cells = sum(value is not None for *_, values in rows for value in values)
         expected.append((*file, "quarantined" if reason else "landed", len({row[1] for row in rows}), len(rows), cells))
     assert_same_rows(run_with_a_crash(WorkbookIngest(spark, str(tmp_path)), tmp_path / "in", files), expected)
@@ -56,13 +62,72 @@ def test_every_workbook_lands_once(spark, odd_dir, tmp_path):
 def test_files_are_picked_up_from_input_folders(spark, tmp_path):
     job, folder = WorkbookIngest(spark, str(tmp_path / "job")), tmp_path / "in" / "zona ñ"
     folder.mkdir(parents=True)
-    for name, content in [("a b.xlsx", workbook({"A": {0: ["x", "y"]}})), ("notes.txt", b"text")]:
+    for name, content in [("a b.xlsx", workbook({"A": {0: ["x", "y"]}})), ("notes.txt", b"")]:
         (folder / name).write_bytes(content)
-        job.start(watch_files(spark, str(folder.parent))).awaitTermination()
+        job.follow_folders(str(folder.parent))
     expected = [("zona ñ", "a b.xlsx", "landed", 1, 1, 2), ("zona ñ", "notes.txt", "quarantined", 0, 0, 0)]
     assert_same_rows(job.read().drop("file_id"), expected)
 
 
+def test_an_empty_newest_file_wins_as_in_the_batch_job(spark, tmp_path):
+    job, folder = SnapshotTracker(spark, str(tmp_path / "job")), tmp_path / "in" / "north"
+    folder.mkdir(parents=True)
+    job.follow_folders(str(folder.parent))
+    for hour, content in [(1, workbook(BOOKS[ROSTER])), (2, b"")]:
+        (folder / f"{ROSTER} {hour}.xlsx").write_bytes(content)
+        os.utime(folder / f"{ROSTER} {hour}.xlsx", (0, at(hour).timestamp()))
+        job.follow_folders(str(folder.parent))
+    batch = latest_snapshot(list_files(spark, str(folder.parent))).where("candidates = 2")
+    assert_same_rows(job.read().drop("folder_ready"), batch.drop("file_name"))
+    assert rows_of(job.read().select("modified_at")) == [(at(2),)]
+
+
+def test_folder_reports_are_published_redone_and_withdrawn(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped")
+
+    job, inbox = FolderReportRefresh(spark, str(tmp_path), TODAY), tmp_path / "in"
+    late_roster, *rest = files_in("late", BOOKS, 2)
+    deliver(job, inbox, [*rest, *files_in("calm", BOOKS, 2), *files_in("spoilt", BOOKS, 2), *files_in("odd", {"x": b""})])
+    whole, nothing = (9, 2, 5.65, -0.85), (0, 0, 0, 0)
+    states = {"late": ("waiting", at(2), *nothing), "odd": ("waiting", None, *nothing)}
+    states |= dict.fromkeys(["calm", "spoilt"], ("published", at(2), *whole))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr("staffgauge.streaming.reports._states_of", stop)
+        harmless = files_in("calm", {ROSTER: b"older"}, 1) + files_in("calm", {"stray": b""}, 3)
+        deliver(job, inbox, [late_roster, *harmless, *files_in("spoilt", {ROSTER: b""}, 3)])
+    assert_same_rows(job.read().drop("reasons"), [(name, *state) for name, state in states.items()])
+    assert_same_rows(job.report().store_summary, [(name, *row) for name in ("calm", "spoilt") for row in SUMMARY])
+
+    deliver(job, inbox)
+    states |= {"late": ("published", at(2), *whole), "spoilt": ("failed", at(3), *nothing)}
+    assert_same_rows(job.read().drop("reasons"), [(name, *state) for name, state in states.items()])
+    assert_same_rows(job.report().store_summary, [(name, *row) for name in ("calm", "late") for row in SUMMARY])
+    assert job.read().where("folder = 'spoilt'").first().reasons == ["roster: unreadable"]
+    redone = ReportStore(spark, f"{job.folder}/reports/1").read("store_summary", TODAY)
+    assert set(rows_of(redone.select("folder"))) == {("late",)}
+
+
+def test_a_leave_file_that_lacks_a_column_counts_as_empty(spark, tmp_path, caplog):
+    job, inbox = PriorityLeaveTracker(spark, str(tmp_path), TODAY), tmp_path / "in"
+    inbox.mkdir()
+    leave = arrow_table(declared_schema("raw_leaves"), [(1, "11", "Licencia", "1/2/2026")])
+    pq.write_table(leave.drop_columns("end_date"), inbox / "cut.parquet")
+    deliver(job, inbox, [(2, "22", "Licencia", "1/2/2026")])
+    assert rows_of(job.read().select("person_id")) == [("22",)]
+    assert "Feed raw_leaves lacks end_date in cut.parquet; that file is treated as empty" in caplog.text
+
+
+def test_a_file_table_that_lacks_a_column_stops_the_stream(spark, tmp_path):
+    job, inbox = SnapshotTracker(spark, str(tmp_path)), tmp_path / "in"
+    inbox.mkdir()
+    files = arrow_table(declared_schema("workbooks"), files_in("f", {ROSTER: b""}))
+    pq.write_table(files.drop_columns("modified_at"), inbox / "cut.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks modified_at in cut.parquet"):
+        deliver(job, inbox)
+
+
 def test_the_newest_file_wins_whenever_it_arrives(spark, odd_dir, tmp_path):
     files = read_rows(odd_dir, "workbooks")
     batch = latest_snapshot(export(spark, "workbooks", files)).selectExpr(
