@@ -56,12 +56,3 @@ def one_per_id(docs: DataFrame, *scope: str) -> DataFrame:
     """One row for each ``doc_id`` that is not null: the one with the greatest text."""
     rank = F.row_number().over(Window.partitionBy(*scope, "doc_id").orderBy(F.desc("text")))
     return unboxed(boxed(docs.where("doc_id IS NOT NULL"), rank=rank).where("rank = 1"))
-
-
-def join_splittable(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on an integer ``key`` in a way that lets adaptive execution split a hot key of ``rows``.
-
-    It will not split a join that shares its partitioning with an aggregate, so the join uses a derived column.
-    """
-    derived = F.bitwise_not(key)
-    return rows.withColumn("_key", derived).join(table.withColumn("_key", derived).drop(key), "_key", how).drop("_key")

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import Runs, scramble, word_hashes
-from staffgauge.llm.frames import finish_phase, join_splittable, one_per_id
+from staffgauge.llm.frames import finish_phase, one_per_id
 from staffgauge.llm.stripes import ANSWERS, STRIPE_BYTES, Stripes, pack_answers, pack_questions, texts_of, unpack
 from staffgauge.operators.components import connected_components
+from staffgauge.operators.joins import join_splittable
 
 # A row weighs its shingles plus ROW_WEIGHT, so a block's weight bounds both its entries and its rows.
 ROW_WEIGHT = 1024

@@ -10,7 +10,8 @@ Everything here is a built-in Spark function.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.llm.frames import WORD, boxed, finish_phase, id_order, join_splittable, unboxed
+from staffgauge.llm.frames import WORD, boxed, finish_phase, id_order, unboxed
+from staffgauge.operators.joins import join_splittable
 
 # The hash of the text tells apart rows that share an ID.
 DOCUMENT = ["doc", "version"]
@@ -80,7 +81,10 @@ def _suspects(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _variants(suspects: DataFrame) -> DataFrame:
-    """The ``variant`` keys of each line, and which character of the window is ``cut``: from 1, or 0 for none."""
+    """The ``variant`` keys of each line, and which character of the window is ``cut``: from 1, or 0 for none.
+
+    ``head`` and ``tail`` count the characters before and after the window.
+    """
     deleted, window, width = F.col("deleted"), F.col("window"), F.col("width")
     windows = (
         suspects.withColumn("length", F.length("line"))
@@ -90,6 +94,8 @@ def _variants(suspects: DataFrame) -> DataFrame:
         .select(
             "place",
             "deleted",
+            F.expr("window * width AS head"),
+            F.expr("greatest(length - deleted - (window + 1) * width, 0) AS tail"),
             _context(deleted, window, width).alias("context"),
             F.substr("line", window * width + 1, width + deleted).alias("piece"),
         )
@@ -97,7 +103,8 @@ def _variants(suspects: DataFrame) -> DataFrame:
     cuts = _contested(finish_phase(windows, "line-windows")).withColumn(
         "cut", F.expr("explode(sequence(deleted, deleted * length(piece)))")
     )
-    return cuts.selectExpr("place", "cut", "xxhash64(context, if(cut = 0, piece, overlay(piece, '', cut, 1))) AS variant")
+    variant = "xxhash64(context, if(cut = 0, piece, overlay(piece, '', cut, 1))) AS variant"
+    return cuts.selectExpr("place", "head", "tail", "cut", variant)
 
 
 def _near_repeats(suspects: DataFrame) -> DataFrame:
@@ -110,11 +117,13 @@ def _near_repeats(suspects: DataFrame) -> DataFrame:
     candidates = (
         variants.join(earliest.hint("merge"), "variant")
         .where("earlier < place AND (cut = earlier_cut OR cut = 0 OR earlier_cut = 0)")
-        .select("place", "earlier")
-        .distinct()
+        .dropDuplicates(["place", "earlier"])
     )
     pairs = candidates.join(suspects, "place").join(suspects.toDF("earlier", "earlier_line"), "earlier")
-    return pairs.where(F.levenshtein("line", "earlier_line", 1) >= 0).select("place.*")
+    # Spark's edit distance takes quadratic time even with a bound, so it gets the windows only.
+    windows = (F.expr(f"substr({line}, head + 1, length({line}) - head - tail)") for line in ("line", "earlier_line"))
+    same_outside = "left(line, head) = left(earlier_line, head) AND right(line, tail) = right(earlier_line, tail)"
+    return pairs.where(same_outside).where(F.levenshtein(*windows, 1) >= 0).select("place.*")
 
 
 def _rewrite(marked: DataFrame) -> DataFrame:

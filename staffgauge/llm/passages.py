@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import code_points, scramble, sliding
-from staffgauge.llm.frames import boxed, finish_phase, id_order, join_splittable, prepare_python_tasks, unboxed
+from staffgauge.llm.frames import boxed, finish_phase, id_order, prepare_python_tasks, unboxed
+from staffgauge.operators.joins import join_splittable
 
 # The hash is h = (h << 1) + GEAR[character] in 16 bits, so it forgets a character after 16 steps.
 GEAR_WINDOW = 16
