@@ -73,7 +73,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(octet_length(text), 0) + 1L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
         "'rows' AS law",
-        "sha1(text) AS text",
+        "text",
     )
     return assign_shards(entries, TRAINING_RING).drop("text").withColumn("grown_shard", F.lit(None).cast("int"))
 
