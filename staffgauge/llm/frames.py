@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffgauge.operators.columns import quoted
+from staffgauge.operators.columns import free_name, quoted
 from staffgauge.scratch import land
 from staffgauge.session import ship_with_tasks
 
@@ -54,5 +54,6 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
 
 def one_per_id(docs: DataFrame, *scope: str) -> DataFrame:
     """One row for each ``doc_id`` that is not null: the one with the greatest text."""
-    rank = F.row_number().over(Window.partitionBy(*scope, "doc_id").orderBy(F.desc("text")))
-    return unboxed(boxed(docs.where("doc_id IS NOT NULL"), rank=rank).where("rank = 1"))
+    rank = free_name("rank", docs)
+    place = F.row_number().over(Window.partitionBy(*scope, "doc_id").orderBy(F.desc("text")))
+    return docs.where("doc_id IS NOT NULL").withColumn(rank, place).where(F.col(rank) == 1).drop(rank)
