@@ -6,6 +6,7 @@ fixes where the window would stand, stretches that do not fit the document are d
 word by word. Everything here is a built-in Spark function.
 """
 
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from staffgauge.llm.frames import boxed, finish_phase, id_order, unboxed
 from staffgauge.operators.columns import with_parsed
 
-# ASCII digits, lower-case letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Words lie between ASCII characters other than letters and digits. Those are listed one by one, which lets
+# Java test them in a bit set; it would try ranges in turn.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # The hash of the text tells apart rows that share an ID.
 DOCUMENT = ["doc", "version"]
 
@@ -44,7 +45,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     ID. Items with one ID are listed once. An item without an ID hits words but is not listed.
     """
     hits = _hits(docs, benchmark, matching)
-    marked = _keyed(docs, n_words=F.regexp_count("text", F.lit(f"[A-Z{WORD[:-1]}]+"))).join(hits, DOCUMENT, "left")
+    marked = _keyed(docs, n_words=F.regexp_count("text", F.lit(WORD))).join(hits, DOCUMENT, "left")
     lists = {name: F.coalesce(name, F.array().cast(hits.schema[name].dataType)) for name in ("hit_words", "items")}
     return unboxed(marked, n_words=F.coalesce("n_words", F.lit(0)).cast("long"), **lists)
 
@@ -59,7 +60,8 @@ def _keyed(docs: DataFrame, **helpers: Column) -> DataFrame:
 
 
 def _with_words(rows: DataFrame, text: str) -> DataFrame:
-    return with_parsed(rows, words=F.regexp_extract_all(F.translate(text, UPPER_CASE, UPPER_CASE.lower()), F.lit(WORD), 0))
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return with_parsed(rows, words=F.regexp_extract_all(lowered, F.lit(WORD), 0))
 
 
 def _shingles(rows: DataFrame, longest: int) -> DataFrame:
