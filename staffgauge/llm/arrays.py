@@ -53,9 +53,8 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(words.offsets, words.values)
 
 
-def word_hashes(texts: pa.Array) -> Runs:
-    """A 64-bit hash for each of ``split_words``."""
-    words = split_words(texts)
+def word_hashes(words: pa.ListArray) -> Runs:
+    """A 64-bit hash for each word."""
     coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
     return Runs(hashes[coded.indices.to_numpy()], words.value_lengths().to_numpy().astype(np.int64))

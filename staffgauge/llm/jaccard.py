@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.llm.arrays import Runs, scramble, word_hashes
+from staffgauge.llm.arrays import Runs, scramble, split_words, word_hashes
 from staffgauge.llm.frames import finish_phase, one_per_id
 from staffgauge.llm.stripes import ANSWERS, STRIPE_BYTES, Stripes, pack_answers, pack_questions, texts_of, unpack
 from staffgauge.operators.components import connected_components
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 def shingle_sets(texts: pa.Array, width: int) -> Runs:
     """Each text's distinct shingle hashes, in ascending order."""
-    words = word_hashes(texts)
+    words = word_hashes(split_words(texts))
     # Zeros after each text fill up the only shingle of a short one, and keep the texts apart.
     spaced = np.zeros(len(words.values) + width * (len(texts) + 1), np.uint64)
     spaced[np.arange(len(words.values)) + width * words.owners()] = words.values

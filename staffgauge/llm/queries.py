@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgauge.llm.contamination import mark_contamination
-from staffgauge.llm.frames import finish_phase
 from staffgauge.llm.jaccard import similarity_classes
 from staffgauge.llm.language import fit_languages, identify_languages
 from staffgauge.llm.lines import drop_repeated_lines
 from staffgauge.llm.mixing import Margin, Mixture, keyword_topic, mix, token_count
 from staffgauge.llm.passages import drop_repeated_passages
-from staffgauge.llm.scoring import ppm_scores, train_ppm, unigram_scores
+from staffgauge.llm.scoring import count_corpus, score_documents
 from staffgauge.llm.sharding import Ring, assign_shards
 
 TRAINING_RING = Ring(shards=16)
@@ -86,9 +85,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's PPM and unigram scores, by models that have not seen the fifth that is ``held_out``."""
     docs = read_table(spark, data_dir)
-    training = docs.where(~in_fold(1))
-    baseline = finish_phase(unigram_scores(docs, training), "unigram-scores")
-    scores = baseline.join(ppm_scores(docs, train_ppm(training)), "doc_id")
+    scores = score_documents(docs, count_corpus(docs.where(~in_fold(1))))
     return scores.select("doc_id", in_fold(1).alias("held_out"), *scores.columns[1:])
 
 

@@ -2,13 +2,12 @@
 
 The context trie is a table. A key packs a byte and the bytes before it into one integer, so a node's parent and
 its shorter context are a shift and a mask away. The trie is counted over all training text and is never pruned,
-collected or broadcast. A word-unigram model is here too, as the baseline to compare scores with.
+collected or broadcast. Word counts share the table, under negative keys, as the baseline to compare scores with.
 
 Both models read a text as its words, with A-Z in lower case and one space between them, and then an end.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from math import log10
 from typing import NamedTuple
 
@@ -25,56 +24,66 @@ from staffgauge.llm.stripes import ANSWERS, STRIPE_BYTES, Stripes, pack_answers,
 SYMBOLS = 256
 # No UTF-8 text has this byte. It ends a text, and fills the context before its start.
 BOUNDARY = 0xFF
-END_OF_TEXT = 0
+WORD_FLAG = END_OF_TEXT = -(2**63)
 # Keys are spread over buckets by their remainder modulo this prime, which Spark and NumPy compute alike.
 SPREAD = 2_654_435_761
 
-KeysOf = Callable[[pa.Array], Runs]
 
-
-class ContextTrie(NamedTuple):
-    """``counts`` has the frequency ``n`` of each ``key`` of ``order + 1`` bytes. Counts of two corpora add up."""
+class CorpusCounts(NamedTuple):
+    """The frequency ``n`` of each ``key``: a word, or ``order + 1`` bytes. The counts of two corpora add up."""
 
     counts: DataFrame
     order: int
 
 
-def train_ppm(training: DataFrame, order: int = 4) -> ContextTrie:
-    """Count every byte of ``text`` after its ``order`` predecessors. A null text is empty; repeated rows count again."""
+def count_corpus(training: DataFrame, order: int = 4) -> CorpusCounts:
+    """Count every word, and every byte after its ``order`` predecessors. Null is empty; repeated rows count again."""
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
-    return ContextTrie(finish_phase(_count_keys(training, partial(byte_grams, order=order)), "ppm-trie"), order)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys in _keys(batch["text"], order):
+                yield pa.record_batch(list(np.unique(keys.values, return_counts=True)), ["key", "n"])
 
-def ppm_scores(docs: DataFrame, trie: ContextTrie, stripe_bytes: int = STRIPE_BYTES) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` (log10 of the text's probability), and its code length as ``bits_per_byte``.
+    prepare_python_tasks(training.sparkSession)
+    partial = training.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "key long, n long")
+    return CorpusCounts(finish_phase(partial.groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts"), order)
 
-    A null text is empty, and is scored on its end alone. Repeated rows and rows without an ID each get a score,
-    and other columns are ignored. An untrained trie gives every byte 1/256.
-    """
-    grams_of = partial(byte_grams, order=trie.order)
-    unseen = _count_keys(docs, grams_of).withColumn("n", F.lit(0).cast("long"))
-    grams = finish_phase(trie.counts.unionByName(unseen).groupBy("key").agg(F.sum("n").alias("n")), "ppm-grams")
-    table = finish_phase(log_probabilities(grams, trie.order), "ppm-probabilities")
-    sums = _sum_values(docs, grams_of, table, stripe_bytes)
-    return sums.selectExpr("doc_id", "total AS score", "-total / log10(2) / n_keys AS bits_per_byte")
 
+def score_documents(docs: DataFrame, model: CorpusCounts, stripe_bytes: int = STRIPE_BYTES) -> DataFrame:
+    """Per row: ``doc_id``, the PPM ``score`` (log10 of the text's probability), and that as ``bits_per_byte``.
 
-def unigram_scores(docs: DataFrame, training: DataFrame, stripe_bytes: int = STRIPE_BYTES) -> DataFrame:
-    """Per row: ``n_tokens``, ``n_known``, ``train_tokens``, and ``base_score`` under add-one-half word counts.
+    Beside them stands the ``base_score`` of word counts plus one half, in which all unknown words share a count:
+    over the text's ``n_tokens`` (its words and its end), of which ``n_known`` are among the ``train_tokens``.
 
-    The end of a text is a token, and all unknown words share one. Odd rows fare as in ``ppm_scores``.
+    A null text is empty, and is scored on its end alone. Repeated rows and rows without an ID each get a score,
+    and other columns are ignored. An untrained model gives every byte 1/256.
     """
-    counts = finish_phase(_count_keys(training, _tokens), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    stripes = Stripes.deal(docs, stripe_bytes)
+    order, buckets = model.order, stripes.count
+    questions = finish_phase(stripes.ask(lambda stripe: _ask(stripe, order, buckets)), "scored-keys")
+    asked = questions.groupBy("bucket").applyInArrow(_asked_grams, "key long, n long")
+    grams = model.counts.where("key >= 0").unionByName(asked).groupBy("key").agg(F.sum("n").alias("n"))
+    words = model.counts.where("key < 0")
+    gains = words.selectExpr("key", "log10(2 * n + 1) AS value")
+    table = log_probabilities(finish_phase(grams, "trie"), order).unionByName(gains)
+    by_bucket = table.withColumn("bucket", F.pmod("key", F.lit(SPREAD)) % buckets).groupBy("bucket")
+    sums = stripes.receive(
+        questions.groupBy("bucket").cogroup(by_bucket).applyInArrow(_look_up, ANSWERS),
+        lambda stripe, answers: _add_up(stripe, np.frombuffer(answers), order, buckets),
+        "doc_id long, n_tokens long, n_known long, gain double, n_bytes long, score double",
+    )
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unknown = log10(0.5 / (tokens + 0.5 * (distinct + 1)))
-    gains = counts.selectExpr("key", "log10(2 * n + 1) AS value")
-    return _sum_values(docs, _tokens, gains, stripe_bytes).select(
+    return sums.select(
         "doc_id",
-        F.col("n_keys").alias("n_tokens"),
-        F.col("n_found").alias("n_known"),
+        "n_tokens",
+        "n_known",
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("total") + F.col("n_keys") * unknown).alias("base_score"),
+        (F.col("gain") + F.col("n_tokens") * unknown).alias("base_score"),
+        "score",
+        F.expr("-score / log10(2) / n_bytes AS bits_per_byte"),
     )
 
 
@@ -104,9 +113,16 @@ def log_probabilities(grams: DataFrame, order: int) -> DataFrame:
     return weighed.selectExpr("key", "log10(weight / mass) AS value")
 
 
-def byte_grams(texts: pa.Array, order: int) -> Runs:
-    """One key for each byte of each text and for its end."""
+def _keys(texts: pa.Array, order: int) -> tuple[Runs, Runs]:
+    """Each text's tokens, and its bytes in their contexts."""
     words = split_words(texts)
+    hashes = word_hashes(words)
+    tokens = np.insert(hashes.values.view(np.int64) | WORD_FLAG, hashes.offsets()[1:], END_OF_TEXT)
+    return Runs(tokens, hashes.lengths + 1), _byte_grams(words, order)
+
+
+def _byte_grams(words: pa.ListArray, order: int) -> Runs:
+    """One key for each byte of each text and for its end."""
     joined = pc.binary_join(words, pa.scalar(" ", words.type.value_type)).cast(pa.large_binary()).to_pylist()
     lengths = np.array([len(text) + 1 for text in joined], np.int64)
     boundary = bytes([BOUNDARY])
@@ -119,50 +135,43 @@ def byte_grams(texts: pa.Array, order: int) -> Runs:
     return keys
 
 
-def _tokens(texts: pa.Array) -> Runs:
-    words = word_hashes(texts)
-    return Runs(np.insert(words.values.view(np.int64), words.offsets()[1:], END_OF_TEXT), words.lengths + 1)
+def _asking_order(distinct: np.ndarray, buckets: int) -> np.ndarray:
+    by_key = np.argsort(distinct)
+    return by_key[np.argsort((distinct[by_key] % SPREAD % buckets).astype(np.min_scalar_type(buckets)), kind="stable")]
 
 
-def _count_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(pc.value_counts(pa.array(keys_of(batch["text"]).values)).flatten(), ["key", "n"])
+def _ask(stripe: pa.Table, order: int, buckets: int) -> pa.Table:
+    distinct = np.concatenate([pc.unique(pa.array(keys.values)) for keys in _keys(texts_of(stripe), order)])
+    asked = distinct[_asking_order(distinct, buckets)]
+    return pack_questions(stripe, asked % SPREAD % buckets, asked)
 
-    prepare_python_tasks(docs.sparkSession)
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _asked_grams(questions: pa.Table) -> pa.Table:
+    distinct = pc.unique(pa.array(unpack(questions["keys"], np.int64).values)).to_numpy()
+    return pa.table({"key": distinct[distinct >= 0], "n": np.zeros(np.count_nonzero(distinct >= 0), np.int64)})
 
-def _sum_values(docs: DataFrame, keys_of: KeysOf, table: DataFrame, stripe_bytes: int) -> DataFrame:
-    """Per row: ``n_keys``, how many of them are a ``key`` of the table, and the ``total`` of their values."""
-    stripes = Stripes.deal(docs, stripe_bytes)
-    buckets = stripes.count
-
-    def asking_order(distinct: np.ndarray) -> np.ndarray:
-        order = np.argsort(distinct)
-        return order[np.argsort((distinct[order] % SPREAD % buckets).astype(np.min_scalar_type(buckets)), kind="stable")]
-
-    def ask(stripe: pa.Table) -> pa.Table:
-        distinct = pc.unique(pa.array(keys_of(texts_of(stripe)).values)).to_numpy()
-        asked = distinct[asking_order(distinct)]
-        return pack_questions(stripe, asked % SPREAD % buckets, asked)
-
-    def answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
-        keys = unpack(questions["keys"], np.int64)
-        values = entries["value"].take(pc.index_in(pa.array(keys.values), entries["key"].combine_chunks()))
-        return pack_answers(questions, Runs(values.fill_null(np.nan).to_numpy(), keys.lengths))
-
-    def finish(stripe: pa.Table, answers: bytes) -> pa.Table:
-        keys = keys_of(texts_of(stripe))
-        coded = pa.array(keys.values).dictionary_encode()
-        values = np.empty(len(coded.dictionary))
-        values[asking_order(coded.dictionary.to_numpy())] = np.frombuffer(answers)
-        codes, starts = coded.indices.to_numpy(), keys.offsets()[:-1]
-        found = np.add.reduceat(~np.isnan(values)[codes], starts, dtype=np.int64)
-        total = np.add.reduceat(np.nan_to_num(values)[codes], starts)
-        return pa.table({"doc_id": stripe["doc_id"], "n_keys": keys.lengths, "n_found": found, "total": total})
 
-    by_bucket = table.withColumn("bucket", F.pmod("key", F.lit(SPREAD)) % buckets).groupBy("bucket")
-    answers = stripes.ask(ask).groupBy("bucket").cogroup(by_bucket).applyInArrow(answer, ANSWERS)
-    return stripes.receive(answers, finish, "doc_id long, n_keys long, n_found long, total double")
+def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """Only unknown words are missing from the table, and they gain nothing."""
+    keys = unpack(questions["keys"], np.int64)
+    values = entries["value"].take(pc.index_in(pa.array(keys.values), entries["key"].combine_chunks()))
+    return pack_answers(questions, Runs(values.fill_null(0).to_numpy(), keys.lengths))
+
+
+def _add_up(stripe: pa.Table, answers: np.ndarray, order: int, buckets: int) -> pa.Table:
+    tokens, grams = _keys(texts_of(stripe), order)
+    coded_tokens, coded_grams = (pa.array(keys.values).dictionary_encode() for keys in (tokens, grams))
+    values = np.empty_like(answers)
+    values[_asking_order(np.concatenate([coded_tokens.dictionary, coded_grams.dictionary]), buckets)] = answers
+    gains = values.take(coded_tokens.indices)
+    logs = values[len(coded_tokens.dictionary) :].take(coded_grams.indices)
+    return pa.table(
+        {
+            "doc_id": stripe["doc_id"],
+            "n_tokens": tokens.lengths,
+            "n_known": np.add.reduceat(gains > 0, tokens.offsets()[:-1], dtype=np.int64),
+            "gain": np.add.reduceat(gains, tokens.offsets()[:-1]),
+            "n_bytes": grams.lengths,
+            "score": np.add.reduceat(logs, grams.offsets()[:-1]),
+        }
+    )

@@ -8,9 +8,9 @@ from random import Random
 import pytest
 
 from staffgauge.llm.queries import language_model_scores
-from staffgauge.llm.scoring import log_probabilities, ppm_scores, train_ppm, unigram_scores
+from staffgauge.llm.scoring import count_corpus, log_probabilities, score_documents
 from tests.llm.corpora import corpus, prose, with_clashes, words_of
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 class Textbook:
@@ -46,14 +46,14 @@ def test_scores_are_those_of_the_textbook_model(spark, planned_as_large, order):
     training = [prose(random, random.randrange(60), lang) for lang in ["aa", "bb"] * 20] + [None, "", "a", "a"]
     texts = [prose(random, 30, lang) for lang in ["aa", "bb", "cc"] * 5] + training[:3]
     texts += [None, "", " \n", "K", "ka\x00🙂", "  KALO\tmi ", prose(random, 8000)]
-    trie = train_ppm(corpus(spark, enumerate(training)), order)
-    found = ppm_scores(with_clashes(corpus(spark, enumerate(texts)), "score"), trie, stripe_bytes=4000)
+    trie = count_corpus(corpus(spark, enumerate(training)), order)
+    found = score_documents(with_clashes(corpus(spark, enumerate(texts)), "score"), trie, stripe_bytes=4000)
     model = Textbook(training, order)
     assert dict(rows_of(found.select("doc_id", "score"))) == pytest.approx(dict(enumerate(map(model.score, texts))))
 
 
 def test_every_context_has_a_whole_distribution(spark):
-    counts = dict(rows_of(train_ppm(corpus(spark, [(1, prose(Random(0), 300))]), order=2).counts))
+    counts = dict(rows_of(count_corpus(corpus(spark, [(1, prose(Random(0), 300))]), order=2).counts.where("key >= 0")))
     contexts = [int.from_bytes(context) for context in (b"ka", b"za", b"zz", b"\xff\xff")]
     asked = {context * 256 + byte: 0 for context in contexts for byte in range(256)}
     found = dict(rows_of(log_probabilities(frame(spark, "key long, n long", (asked | counts).items()), 2)))
@@ -76,9 +76,9 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
 
 def test_untrained_models_and_odd_ids(spark):
     nothing, docs = corpus(spark, []), corpus(spark, [(None, "ab"), (1, "ab"), (1, "ab")])
-    assert rows_of(ppm_scores(docs, train_ppm(nothing, 1)).select("bits_per_byte")) == [(pytest.approx(8),)] * 3
-    assert rows_of(unigram_scores(docs, nothing).drop("doc_id")) == [(2, 0, 0, 0)] * 3
+    scores = score_documents(docs, count_corpus(nothing, 1)).drop("score")
+    assert_same_rows(scores, [(doc, 2, 0, 0, 0.0, 8.0) for doc in (None, 1, 1)])
 
 
 def test_no_rows(spark):
-    assert rows_of(ppm_scores(corpus(spark, []), train_ppm(corpus(spark, [(1, "ab")]), 1))) == []
+    assert rows_of(score_documents(corpus(spark, []), count_corpus(corpus(spark, [(1, "ab")]), 1))) == []
