@@ -29,7 +29,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     Equal rows are one message. A null text is empty, a null role is "unknown", and messages without a turn come
     last. Those without ``conv_id`` form one conversation. Equal turns are ordered by hash. Other columns are ignored.
     """
-    rows = messages.selectExpr("conv_id", "bigint(turn)", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text")
+    rows = messages.selectExpr(
+        "conv_id", "bigint(turn)", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
+    )
     digests = (F.xxhash64(F.lit(half), F.isnull("conv_id"), *rows.columns) for half in (0, 1))
     rows = rows.distinct().withColumn("id", F.array(F.coalesce("turn", F.lit(LARGEST_ID)), *digests))
     parsed = finish_phase(_parse(rows), "messages")
@@ -93,7 +95,8 @@ def _branches(links: DataFrame) -> DataFrame:
     They list the root, and each step down to a reply that is not its parent's first. A chain of first replies adds
     nothing, however long. Such a step comes after the chain that it leaves, and the later its parent the sooner.
     """
-    firsts = finish_phase(links.where("parent IS NOT NULL").groupBy("parent").agg(F.min("id").alias("id")), "first-replies")
+    replies = links.where("parent IS NOT NULL")
+    firsts = finish_phase(replies.groupBy("parent").agg(F.min("id").alias("id")), "first-replies")
     step = "CASE WHEN parent IS NULL THEN id WHEN is_first THEN array() ELSE concat(transform(parent, n -> ~n), id) END"
     paths = links.join(firsts.selectExpr("id", "true AS is_first"), "id", "left")
     paths = finish_phase(paths.selectExpr("conv_id", "id", "parent AS above", f"{step} AS branches"), "reply-paths")

@@ -67,7 +67,8 @@ def _with_words(rows: DataFrame, text: str) -> DataFrame:
 def _shingles(rows: DataFrame, longest: int) -> DataFrame:
     """One row for each run of ``width`` of the ``words``, with its ``position`` and its hash as ``shingle``."""
     parts = ", ".join(f"if({offset} < width, words[position + {offset}], NULL)" for offset in range(longest))
-    positions = rows.where("size(words) >= width").withColumn("position", F.expr("explode(sequence(0, size(words) - width))"))
+    every_start = F.expr("explode(sequence(0, size(words) - width))")
+    positions = rows.where("size(words) >= width").withColumn("position", every_start)
     return positions.withColumns({"shingle": F.expr(f"xxhash64({parts})"), "n_words": F.size("words")})
 
 
@@ -110,7 +111,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFram
     in_place = "filter(sequence(1, size(words) - width + 1), i -> slice(words, i, width) = slice(stretch, i, width))"
     verified = stretches.join(windows, "window").where(f"size({in_place}) >= needed")
     covered = verified.withColumn("hit_words", F.expr("sequence(start, start + size(words) - 1)"))
-    merged = (F.expr(f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}") for name in ("hit_words", "items"))
+    merged = (
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("hit_words", "items")
+    )
     return finish_phase(covered.groupBy(*DOCUMENT).agg(*merged), "benchmark-hits")
 
 
@@ -118,7 +121,8 @@ def _occurrences(texts: DataFrame, members: DataFrame, matching: Matching) -> Da
     """Every place in the corpus at which a shingle of the benchmark stands."""
     wanted = members.select("width", "shingle").distinct()
     per_width = dict(wanted.groupBy("width").count().collect())
-    wanted = wanted.select("shingle").hint("broadcast" if sum(per_width.values()) <= matching.broadcast_shingles else "merge")
+    is_small = sum(per_width.values()) <= matching.broadcast_shingles
+    wanted = wanted.select("shingle").hint("broadcast" if is_small else "merge")
     words = _with_words(texts, "text").withColumn("width", F.explode(F.lit(sorted(per_width)).cast("array<int>")))
     shingles = _shingles(words, matching.shingle_words).select(*DOCUMENT, "n_words", "position", "shingle")
     return shingles.join(wanted, "shingle", "left_semi")
@@ -129,4 +133,5 @@ def _prefixes(members: DataFrame, found: DataFrame) -> DataFrame:
     counted = members.join(found.groupBy("shingle").count(), "shingle", "left")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle", "offset")))
     ordered = counted.groupBy("window", "length", "needed").agg(by_rarity.alias("ordered"))
-    return ordered.selectExpr("window", "length", "inline(slice(ordered, 1, size(ordered) - needed + 1))").where("count > 0")
+    prefixes = ordered.selectExpr("window", "length", "inline(slice(ordered, 1, size(ordered) - needed + 1))")
+    return prefixes.where("count > 0")

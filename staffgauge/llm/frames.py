@@ -36,8 +36,8 @@ def finish_phase(rows: DataFrame, label: str) -> DataFrame:
 
 
 def id_order() -> Column:
-    """``doc_id`` as a join key that is never null. Rows without one come after all others."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LARGEST_ID))
+    """``doc_id`` as a join key that is never null. Rows without one get the largest IDs, by a hash of their text."""
+    return F.coalesce(F.col("doc_id").cast("long"), LARGEST_ID - F.shiftrightunsigned(F.xxhash64("text"), 8))
 
 
 def boxed(rows: DataFrame, **helpers: Column) -> DataFrame:

@@ -105,18 +105,19 @@ def _matrix_rows(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         asked, counts = np.unique(counters(shingle_sets(texts_of(stripe), join.shingle_words)), return_counts=True)
         return pack_questions(stripe, asked >> np.uint64(32), asked.astype(np.uint32), counts.astype(np.uint32))
 
-    def finish(stripe: pa.Table, answers: bytes) -> pa.Table:
+    def finish(stripe: pa.Table, answers: np.ndarray) -> pa.Table:
         sets = shingle_sets(texts_of(stripe), join.shingle_words)
-        levels = np.frombuffer(answers, np.uint8)[np.unique(counters(sets), return_inverse=True)[1]]
+        levels = answers[np.unique(counters(sets), return_inverse=True)[1]]
         texts = stripe["text"].to_pylist()
-        described = [_describe(*row, join.percent) for row in zip(texts, sets.split(), Runs(levels, sets.lengths).split())]
+        rows = zip(texts, sets.split(), Runs(levels, sets.lengths).split())
+        described = [_describe(*row, join.percent) for row in rows]
         fields = {"digest": pa.binary(), "anchor": pa.int64(), "n_shared": pa.int64(), "prefix": pa.list_(pa.int64())}
         linkable = pa.array(described, pa.struct(fields | {"text": pa.string()}))
         return pa.table({"doc_id": stripe["doc_id"], "n_shingles": sets.lengths, "linkable": linkable})
 
     answers = stripes.ask(ask).groupBy("bucket").applyInArrow(_column_levels, ANSWERS)
     linkable = "struct<digest binary, anchor long, n_shared long, prefix array<long>, text string>"
-    rows = stripes.receive(answers, finish, f"doc_id long, n_shingles long, linkable {linkable}")
+    rows = stripes.receive(answers, np.uint8, finish, f"doc_id long, n_shingles long, linkable {linkable}")
     return rows.select("doc_id", "n_shingles", "linkable.*")
 
 

@@ -62,7 +62,8 @@ def fit_languages(labelled: DataFrame, centroids: int = 4, sample_per_language:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     idf = _inverse_frequencies(rows, sum(size[2] for size in sizes))
     # Thinning to about twice the sample first keeps all other texts out of the shuffle.
-    rates = F.create_map(*(F.lit(value) for lang, n, _ in sizes for value in (lang, 2 * (sample_per_language + 16) / n)))
+    wanted = 2 * (sample_per_language + 16)
+    rates = F.create_map(*(F.lit(value) for lang, texts, _ in sizes for value in (lang, wanted / texts)))
     drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     thinned = drawn.where(F.col("draw") <= rates.cast("map<string, double>")[F.col("lang")]).distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
@@ -151,7 +152,9 @@ def _fit(sample: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
     centroids = _spherical_kmeans(vectors, count)
     profile = {0.0: 0.0}
     for length in EXCERPT_LENGTHS:
-        excerpts = [whole if len(text) <= length else _vector(text[-length:], idf) for text, whole in zip(texts, vectors)]
+        excerpts = [
+            whole if len(text) <= length else _vector(text[-length:], idf) for text, whole in zip(texts, vectors)
+        ]
         size = np.median([len(features) for features, _ in excerpts])
         profile[float(size)] = float(np.median(_cosines(excerpts, centroids).max(axis=1)))
     curve = [list(axis) for axis in zip(*sorted(profile.items()))]

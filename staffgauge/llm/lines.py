@@ -30,7 +30,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     keyed = boxed(docs, doc=id_order(), version=F.xxhash64("text"))
     lines = _lines(keyed)
-    halves = [_context(F.lit(deleted), F.lit(half), _half_width(F.lit(deleted))) for deleted in (0, 1) for half in (0, 1)]
+    both = F.lit(0), F.lit(1)
+    halves = [_context(deleted, half, _half_width(deleted)) for deleted in both for half in both]
     distinct = lines.groupBy("digest", "check", F.array(*halves).alias("contexts")).agg(
         F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("copies")
     )

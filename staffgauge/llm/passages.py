@@ -52,7 +52,8 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     @F.arrow_udf("text string, spans array<struct<start long, end long>>")
     def rewrite(texts: pa.Array, seen: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        rows = [_cut_out(text or "", digests or [], chunking) for text, digests in zip(texts.to_pylist(), seen.to_pylist())]
+        pairs = zip(texts.to_pylist(), seen.to_pylist())
+        rows = [_cut_out(text or "", digests or [], chunking) for text, digests in pairs]
         return pa.array(rows, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
     texts = docs.select(id_order().alias("doc"), F.col("text").cast("string")).where("text != ''")

@@ -71,7 +71,8 @@ def score_documents(docs: DataFrame, model: CorpusCounts, stripe_bytes: int = ST
     by_bucket = table.withColumn("bucket", F.pmod("key", F.lit(SPREAD)) % buckets).groupBy("bucket")
     sums = stripes.receive(
         questions.groupBy("bucket").cogroup(by_bucket).applyInArrow(_look_up, ANSWERS),
-        lambda stripe, answers: _add_up(stripe, np.frombuffer(answers), order, buckets),
+        np.float64,
+        lambda stripe, answers: _add_up(stripe, answers, order, buckets),
         "doc_id long, n_tokens long, n_known long, gain double, n_bytes long, score double",
     )
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

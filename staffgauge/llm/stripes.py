@@ -3,7 +3,8 @@
 A row per n-gram would shuffle many times the corpus. Instead, documents are dealt by ID into stripes of a few
 megabytes, and keys by hash into as many buckets. A stripe sends each bucket one packed row of its distinct keys
 and gets their values back in the same order. A key that is in every document costs one entry per stripe, and
-stripes and buckets keep their size as the corpus grows.
+stripes and buckets keep their size as the corpus grows. The packed rows get thinner, though: beyond a terabyte,
+raise ``stripe_bytes`` as far as memory allows. A task needs about 50 times that much.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,11 +42,13 @@ class Stripes(NamedTuple):
     def ask(self, questions_of: Callable[[pa.Table], pa.Table]) -> DataFrame:
         return self.rows.groupBy("stripe").applyInArrow(questions_of, QUESTIONS)
 
-    def receive(self, answers: DataFrame, finish: Callable[[pa.Table, bytes], pa.Table], schema: str) -> DataFrame:
+    def receive(
+        self, answers: DataFrame, dtype: type, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
         """Give ``finish`` each stripe and the answers to its keys, in the order in which it asked."""
 
         def with_answers(stripe: pa.Table, replies: pa.Table) -> pa.Table:
-            return finish(stripe, b"".join(replies.sort_by("bucket")["answer"].to_pylist()))
+            return finish(stripe, unpack(replies.sort_by("bucket")["answer"], dtype).values)
 
         # Both readers of the stripes share one shuffle. The aliases only tell the two sides' columns apart.
         again = self.rows.select(*(F.col(name).alias(name) for name in self.rows.columns))
@@ -55,7 +59,9 @@ def texts_of(rows: pa.Table) -> pa.Array:
     return rows["text"].combine_chunks()
 
 
-def pack_questions(stripe: pa.Table, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray | None = None) -> pa.Table:
+def pack_questions(
+    stripe: pa.Table, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray | None = None
+) -> pa.Table:
     """One row of QUESTIONS per bucket, from keys that are sorted by their ``buckets``."""
     asked, lengths = np.unique(buckets.astype(np.int64), return_counts=True)
     return pa.table(
@@ -73,10 +79,12 @@ def pack_answers(questions: pa.Table, answers: Runs) -> pa.Table:
 
 
 def unpack(packed: pa.ChunkedArray, dtype: type) -> Runs:
-    pieces = packed.to_pylist()
-    lengths = np.array([len(piece) for piece in pieces], np.int64) // np.dtype(dtype).itemsize
-    return Runs(np.frombuffer(b"".join(pieces), dtype), lengths)
+    pieces = packed.cast(pa.large_binary()).combine_chunks()
+    (whole,) = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), pa.scalar(b"", pieces.type))
+    lengths = pc.binary_length(pieces).to_numpy() // np.dtype(dtype).itemsize
+    return Runs(np.frombuffer(whole.as_py(), dtype), lengths)
 
 
 def _pack(runs: Runs) -> pa.Array:
-    return pa.array([run.tobytes() for run in runs.split()], pa.binary())
+    offsets = pa.array(runs.offsets() * runs.values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(runs.lengths), [None, offsets, pa.py_buffer(runs.values.tobytes())])

@@ -74,7 +74,8 @@ def test_odd_rows(spark):
     random = Random(0)
     passage, long = prose(random, 30), prose(random, 60_000)
     items = [(1, None), (2, "..."), (10, passage), (10, passage), (9, passage), (None, "Solo"), (3, "two words")]
-    docs = [(1, None), (2, ""), (None, "solo!"), (4, "TWO-words"), (4, "TWO-words"), (4, "two"), (5, f"{long} {passage}")]
+    docs = [(1, None), (2, ""), (None, "solo!"), (4, "TWO-words"), (4, "TWO-words"), (4, "two")]
+    docs.append((5, f"{long} {passage}"))
     marked = mark_contamination(with_clashes(corpus(spark, docs), "items"), with_clashes(frame(spark, ITEMS, items)))
     assert_clashes_survive(marked)
     assert_same_rows(marked.select("doc_id", "n_words", "hit_words", "items"), brute_force(docs, items))

@@ -47,7 +47,8 @@ def test_short_and_long_texts_and_a_second_script_are_accepted(spark, model):
 
 
 def test_other_languages_are_rejected(spark, model):
-    texts = ["Γρήγορη καφέ αλεπού πηδά πάνω από τον σκύλο", "Zły żółw wypycha pszczyńskie wywózki przy dwóch wydźwiękach"]
+    texts = ["Γρήγορη καφέ αλεπού πηδά πάνω από τον σκύλο"]
+    texts.append("Zły żółw wypycha pszczyńskie wywózki przy dwóch wydźwiękach")
     docs = corpus(spark, enumerate([*texts, "kalo mita nuri"]))
     assert rows_of(drop_unidentified(docs, model)) == [(2, "kalo mita nuri")]
     assert {lang for (lang,) in rows_of(identify_languages(docs, model).select("lang_pred"))} <= set(SYLLABLES)
@@ -63,7 +64,8 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + ½ 🙂"), (None, "kalo"), (5, "schein"), (5, "schein")]
     found = identify_languages(with_clashes(corpus(spark, rows), "score"), model)
     assert_clashes_survive(found)
-    expected = [(doc, "und", False, True) for doc in (1, 2, 3)] + [(None, "aa", True, False), *[(5, "bb", True, False)] * 2]
+    expected = [(doc, "und", False, True) for doc in (1, 2, 3)]
+    expected += [(None, "aa", True, False), (5, "bb", True, False), (5, "bb", True, False)]
     assert_same_rows(found.selectExpr("doc_id", "lang_pred", "score > 0", "rejected"), expected)
 
 

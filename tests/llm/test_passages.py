@@ -61,7 +61,8 @@ def test_in_the_sample_corpus_only_repeats_go_and_no_long_one_stays(spark, sampl
 def test_odd_rows(spark):
     random = Random(0)
     long, twice, twin = prose(random, 150_000), prose(random, 100) + " ", prose(random, 100)
-    rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (5, long), (None, long), (6, twin), (6, twin), (7, twice * 2)]
+    rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (5, long), (None, long)]
+    rows += [(6, twin), (6, twin), (7, twice * 2)]
     cleaned = drop_repeated_passages(with_clashes(corpus(spark, rows), "removed_chars", "seen"))
     assert_clashes_survive(cleaned)
     assert_same_rows(cleaned.where("NOT doc_id <=> 7").select("doc_id", "text"), [*rows[:5], (None, ""), *rows[6:8]])

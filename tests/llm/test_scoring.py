@@ -57,7 +57,8 @@ def test_every_context_has_a_whole_distribution(spark):
     contexts = [int.from_bytes(context) for context in (b"ka", b"za", b"zz", b"\xff\xff")]
     asked = {context * 256 + byte: 0 for context in contexts for byte in range(256)}
     found = dict(rows_of(log_probabilities(frame(spark, "key long, n long", (asked | counts).items()), 2)))
-    assert [sum(10 ** found[context * 256 + byte] for byte in range(256)) for context in contexts] == pytest.approx([1] * 4)
+    for context in contexts:
+        assert sum(10 ** found[context * 256 + byte] for byte in range(256)) == pytest.approx(1)
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
@@ -70,7 +71,8 @@ def test_the_sample_corpus(spark, sample_dir, sample_texts):
     for row in found:
         own = tokens[row.doc_id]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(token in counts for token in own), total)
-        assert row.base_score == pytest.approx(sum(log10((counts[t] + 0.5) / (total + (len(counts) + 1) / 2)) for t in own))
+        mass = total + (len(counts) + 1) / 2
+        assert row.base_score == pytest.approx(sum(log10((counts[token] + 0.5) / mass) for token in own))
     assert sorted(row.bits_per_byte for row in found if row.held_out)[len(held_out) // 2] < 2.7
 
 
