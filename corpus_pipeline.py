@@ -2,8 +2,12 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
 the last return some of their rows, with all columns unchanged. A table without rows stays one.
+
+    spark-submit corpus_pipeline.py --input corpus/ --output shards/
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.llm.contamination import drop_contaminated
@@ -12,7 +16,8 @@ from staffgauge.llm.jaccard import drop_near_duplicates
 from staffgauge.llm.language import drop_unidentified, fit_languages
 from staffgauge.llm.mixing import drawn_rows
 from staffgauge.llm.queries import TRAINING_RING, read_table, training_mixture
-from staffgauge.llm.sharding import assign_shards
+from staffgauge.llm.sharding import assign_shards, write_shards
+from staffgauge.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = finish_phase(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.input), args.output)
+
+
+if __name__ == "__main__":
+    main()
