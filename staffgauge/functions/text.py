@@ -54,7 +54,8 @@ def store_key(name: Column | str, rules: Rules = DEFAULT_RULES) -> Column:
     """
     noise = f"{_leading_words(rules.key_prefixes)}[^A-Z0-9]*|[^A-Z0-9]+"
     # A character that folds to no letter, digit or space of a key is noise whether it is folded or not.
-    folded = _replace_characters(F.coalesce(name, F.lit("")), _foldings("A-Z0-9 " + re.escape("".join(rules.key_prefixes))))
+    foldings = _foldings("A-Z0-9 " + re.escape("".join(rules.key_prefixes)))
+    folded = _replace_characters(F.coalesce(name, F.lit("")), foldings)
     return F.trim(F.regexp_replace(folded, noise, " "))
 
 
@@ -124,6 +125,6 @@ def _folded_characters() -> dict[str, str]:
 
 
 def _character_class(characters: Iterable[str]) -> str:
-    """A pattern for these non-ASCII characters, given in order. ASCII is ruled out first, since ranges are tried in turn."""
+    """A pattern for these sorted non-ASCII characters. ASCII is ruled out first, since ranges are tried in turn."""
     runs = (list(run) for _, run in groupby(enumerate(characters), lambda pair: ord(pair[1]) - pair[0]))
     return rf"(?=\P{{ASCII}})[{''.join(f'{run[0][1]}-{run[-1][1]}' for run in runs)}]"

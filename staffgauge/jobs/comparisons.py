@@ -43,7 +43,9 @@ def budget_scenarios(intake: Intake, as_of: date, rules: Rules = DEFAULT_RULES)
     """
     others_ok = F.expr("every(status != 'failed' OR table_name = 'store_budget') OVER (PARTITION BY folder)")
     checks = intake.checks.withColumn("folder_ok", others_ok).where("folder_ok")
-    budgets = checks.where("table_name = 'store_budget'").selectExpr(*FILE_KEYS, "table_name", "folder_ok", "sheet AS taken")
+    budgets = checks.where("table_name = 'store_budget'").selectExpr(
+        *FILE_KEYS, "table_name", "folder_ok", "sheet AS taken"
+    )
     sheets = conform.list_sheets(intake.grid, FILE_KEYS, rules).join(budgets, FILE_KEYS)
     sheets = land(conform.inspect_sheets(intake.grid, sheets, [STORE_BUDGET], FILE_KEYS), "budget-sheets")
     tables = checks.where("table_name != 'store_budget'").unionByName(sheets, allowMissingColumns=True)
@@ -82,7 +84,8 @@ def export_drift(files: DataFrame, rules: Rules = DEFAULT_RULES, reader: Reader
 
 
 def _key_changes(rows: DataFrame, table: list[str]) -> DataFrame:
-    read = F.coalesce(*(F.when(F.col("table_name") == layout.table_name, _as_read(layout)) for layout in REPORT_LAYOUTS))
+    per_table = (F.when(F.col("table_name") == layout.table_name, _as_read(layout)) for layout in REPORT_LAYOUTS)
+    read = F.coalesce(*per_table)
     versions = with_parsed(rows, read=read).groupBy(*table, "read.key", "read.content")
     keys = versions.agg(F.expr("count_if(is_new) AS new"), F.expr("count_if(NOT is_new) AS old")).groupBy(*table, "key")
     return (
@@ -99,6 +102,7 @@ def _key_changes(rows: DataFrame, table: list[str]) -> DataFrame:
 
 
 def _as_read(layout: Layout) -> Column:
-    values = {name: FIELD_READERS.get(name, normalize_text)(name).cast("string") for name in conform.field_names(layout)}
+    fields = conform.field_names(layout)
+    values = {name: FIELD_READERS.get(name, normalize_text)(name).cast("string") for name in fields}
     key = values.pop(ROW_KEYS.get(layout.table_name, "person_id"))
     return F.struct(key.alias("key"), F.array(*values.values()).alias("content"))

@@ -26,7 +26,14 @@ from staffgauge.sources.exports import FeedError
 log = logging.getLogger(__name__)
 
 # Made from a published report, and so out of date once that is replaced.
-DERIVED_TABLES = ("workbooks", "export_check", "chain_person_detail", "chain_store_summary", "stores_set_aside")
+DERIVED_TABLES = (
+    "workbooks",
+    "export_check",
+    "restatement",
+    "chain_person_detail",
+    "chain_store_summary",
+    "stores_set_aside",
+)
 
 
 class Report(NamedTuple):
@@ -77,7 +84,9 @@ def publish_diagnostics(detail: DataFrame, reports: ReportStore, as_of: date, sc
     """Publish unmapped titles, weight profile, common weights and mapping examples beside a report."""
     usage = cut_lineage(weight_usage(detail, scope))
     with reports.publishing(as_of):
-        in_parallel(reports.spark, lambda name: reports.write(name, as_of, DIAGNOSTICS[name](usage, scope)), DIAGNOSTICS)
+        in_parallel(
+            reports.spark, lambda name: reports.write(name, as_of, DIAGNOSTICS[name](usage, scope)), DIAGNOSTICS
+        )
 
 
 def publish_quarantine(feeds: Feeds, reports: ReportStore, as_of: date) -> DataFrame:

@@ -56,7 +56,8 @@ def check_folders(
 ) -> Intake:
     """Decode each feed's newest file and check it. An older file never stands in for a broken newest one."""
     chosen = land(latest_snapshot(files), "chosen")
-    return check_decoded(chosen, land(decode_workbooks(only_chosen(files, chosen), reader), "grid"), rules, budget_sheet)
+    decoded = land(decode_workbooks(only_chosen(files, chosen), reader), "grid")
+    return check_decoded(chosen, decoded, rules, budget_sheet)
 
 
 def check_decoded(chosen: DataFrame, decoded: DataFrame, rules: Rules, budget_sheet: str | None = None) -> Intake:

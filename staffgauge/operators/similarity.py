@@ -60,7 +60,11 @@ def _with_forks(texts: DataFrame) -> DataFrame:
         .selectExpr("unhex(md5(text)) AS id", "stack(2, true, text, false, reverse(text)) AS (forward, read)")
         .withColumn("kept", F.expr("explode(sequence(0, length(read)))"))
         .selectExpr(
-            "id", "forward", "kept", "xxhash64(forward, left(read, kept)) AS stem", "hash(substr(read, kept + 1, 1)) AS next"
+            "id",
+            "forward",
+            "kept",
+            "xxhash64(forward, left(read, kept)) AS stem",
+            "hash(substr(read, kept + 1, 1)) AS next",
         )
     )
     forks = steps.groupBy("stem").agg(F.expr("min(next) != max(next) AS forks")).where("forks")

@@ -146,7 +146,10 @@ def compare_losses(baseline: Feeds, scenarios: Mapping[str, Collection[str]], as
         copies = prod(F.expr(f"greatest(_{table}, 1)") for table in events if not baseline.rules.collapse_duplicates)
         return F.sum(F.coalesce(override, F.when(away, 0), "nominal_fte") * copies)
 
-    runs = (F.struct(F.lit(name).alias("scenario"), total_without(lost).alias("actual_fte")) for name, lost in scenarios.items())
+    runs = (
+        F.struct(F.lit(name).alias("scenario"), total_without(lost).alias("actual_fte"))
+        for name, lost in scenarios.items()
+    )
     totals = staff_on(baseline, as_of).groupBy("store_key").agg(
         F.expr("count(DISTINCT person_id) AS headcount"), total_without(()).alias("whole"), F.array(*runs).alias("runs")
     )

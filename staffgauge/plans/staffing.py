@@ -228,7 +228,7 @@ def _roster(feeds: Feeds) -> DataFrame:
 
 
 def _with_further_columns(detail: DataFrame, feeds: Feeds) -> DataFrame:
-    """Put the roster's other columns in their places. One with a name that the report needs gets the prefix ``roster_``."""
+    """Put back the roster's other columns. One with a name that the report needs gets the prefix ``roster_``."""
     row, roster = [*feeds.roster_scope, "src_row"], feeds.roster
     taken = {*DETAIL_COLUMNS, "leave"} - {"job_title"}
     renamed = {name: free_name(f"roster_{name}", roster) for name in roster.columns if name.lower() in taken}

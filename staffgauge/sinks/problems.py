@@ -16,7 +16,7 @@ def log_problems(checks: DataFrame, subject: str, location: str) -> None:
     """
     example = F.col(subject)
     if "headers" in checks.columns:
-        found = F.concat(F.lit("(lacks "), "missing_fields", F.lit("; has "), F.col("headers").cast("string"), F.lit(")"))
+        found = F.expr("concat('(lacks ', missing_fields, '; has ', string(headers), ')')")
         example = F.concat_ws(" ", example, found)
     kinds = checks.where("problem IS NOT NULL").groupBy("table_name", "problem", "status")
     for table, problem, status, count, first in sorted(kinds.agg(F.count("*"), F.min(example)).collect()):

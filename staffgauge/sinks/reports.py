@@ -112,15 +112,18 @@ class ReportStore:
     def unused_runs(self, as_of: date) -> list[str]:
         """The folders of a date's replaced and stopped runs, which a retention job may remove between runs."""
         used = {entry["path"].rpartition("/")[0] for entry in self._published(as_of).values()}
-        runs = (f"runs/as_of={as_of}/{name}" for name in storage.list_names(self.spark, f"{self.folder}/runs/as_of={as_of}"))
+        day = f"runs/as_of={as_of}"
+        runs = (f"{day}/{name}" for name in storage.list_names(self.spark, f"{self.folder}/{day}"))
         return [f"{self.folder}/{run}" for run in runs if run not in used]
 
     def _load(self, entry: dict) -> DataFrame:
-        path, file_format, schema = f"{self.folder}/{entry['path']}", entry["format"], StructType.fromJson(entry["schema"])
+        path, file_format = f"{self.folder}/{entry['path']}", entry["format"]
+        schema = StructType.fromJson(entry["schema"])
         return self.spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
 
     def _marker_numbers(self, as_of: date) -> list[int]:
-        return [int(name) for name in storage.list_names(self.spark, f"{self.folder}/published/{as_of}") if name.isdigit()]
+        names = storage.list_names(self.spark, f"{self.folder}/published/{as_of}")
+        return [int(name) for name in names if name.isdigit()]
 
     def _published(self, as_of: date) -> dict[str, dict]:
         for number in sorted(self._marker_numbers(as_of), reverse=True):

@@ -87,7 +87,7 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
 
 def two_newest(files: DataFrame) -> DataFrame:
     """The newest file (``is_new``) and the one before it, of each folder's feeds that have both."""
-    listed = files.select("folder", feed_of().alias("feed"), "file_id", "file_name", "modified_at").where("feed IS NOT NULL")
+    listed = files.withColumn("feed", feed_of()).where("feed IS NOT NULL")
     feed = Window.partitionBy("folder", "feed")
     rank = F.row_number().over(feed.orderBy(F.desc("modified_at"), "file_name", "file_id"))
     leading = listed.withColumn("rank", rank).where("rank <= 2").withColumn("files", F.count("*").over(feed))

@@ -31,7 +31,12 @@ class FolderReportRefresh(StreamJob):
     export = "workbooks"
 
     def __init__(
-        self, spark: SparkSession, folder: str, as_of: date, rules: Rules = DEFAULT_RULES, budget_sheet: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: date,
+        rules: Rules = DEFAULT_RULES,
+        budget_sheet: str | None = None,
     ):
         super().__init__(spark, f"{folder}/as_of={as_of}")
         self._as_of, self._rules, self._budget_sheet = as_of, rules, budget_sheet
@@ -71,7 +76,8 @@ class FolderReportRefresh(StreamJob):
             return
         offered = latest_snapshot(files)
         rank = "struct(file_id IS NULL, -unix_micros(modified_at), file_name, file_id)"
-        held = self._choices.read(before=batch, only=files.select("folder")).selectExpr("folder", "feed", f"{rank} AS held")
+        stored = self._choices.read(before=batch, only=files.select("folder"))
+        held = stored.selectExpr("folder", "feed", f"{rank} AS held")
         winners = offered.join(held, ["folder", "feed"], "left").where(f"held IS NULL OR {rank} < held")
         self._choices.upsert(winners.withColumn("batch", F.lit(batch)), batch)
         changed = self._choices.changed_in(batch)

@@ -8,7 +8,8 @@ from staffgauge.cli import ready_made_queries
 from staffgauge.session import in_parallel
 from tests.support import assert_same_rows, rows_of, write_exports
 
-OCTOBER_31, NOVEMBER, DECEMBER, DECEMBER_31 = date(2025, 10, 31), date(2025, 11, 1), date(2025, 12, 1), date(2025, 12, 31)
+OCTOBER_31, DECEMBER_31 = date(2025, 10, 31), date(2025, 12, 31)
+NOVEMBER, DECEMBER = date(2025, 11, 1), date(2025, 12, 1)
 MARCH_31 = date(2026, 3, 31)
 
 
@@ -33,7 +34,11 @@ EXPORTS = {
         (8, "ENERO_26_V2", "50D04", "Tienda Gama", "4"),
         (9, "ENERO_26_V2", "50E05", "Vacia", "1"),
     ],
-    "raw_job_catalog": [(1, "Jefe", "Lider", "1"), (2, "Cajero PT22", "Caja", "0,5"), (3, "Cajero PT11", "Caja", "0,25")],
+    "raw_job_catalog": [
+        (1, "Jefe", "Lider", "1"),
+        (2, "Cajero PT22", "Caja", "0,5"),
+        (3, "Cajero PT11", "Caja", "0,25"),
+    ],
     "raw_group_factors": [(1, "0.5", "Caja")],
     "raw_roster": [
         (1, "1-9", "Alfa", "Jefe"),
@@ -228,7 +233,10 @@ EXPECTED = {
         ("", "", 1, 1, "blank"),
     ],
     "unstaffed_stores": [("50E05", "VACIA", 1, OCTOBER_31)],
-    "store_key_collisions": [("50C03", "GAMA", "GAMA", 2, 2, False, 1), ("50D04", "GAMA", "TIENDA GAMA", 4, 2, True, 1)],
+    "store_key_collisions": [
+        ("50C03", "GAMA", "GAMA", 2, 2, False, 1),
+        ("50D04", "GAMA", "TIENDA GAMA", 4, 2, True, 1),
+    ],
 }
 
 

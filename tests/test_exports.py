@@ -23,7 +23,7 @@ def in_two_parts(request, spark, tmp_path):
         folder.mkdir(parents=True)
         for part in (0, 1):
             table = arrow_table(declared_schema(export), SMALL_CHAIN[export][part::2])
-            columns = [name for name in table.column_names[::-1] if name != lost] if part == damaged else table.column_names
+            columns = table.drop_columns(lost).column_names[::-1] if part == damaged else table.column_names
             WRITERS[suffix](table.select(columns), folder / f"part-{part}.{suffix}")
         return str(folder.parent)
 
@@ -42,13 +42,15 @@ def test_an_optional_feed_is_empty_if_one_file_lacks_a_column(spark, in_two_part
 
 def test_other_columns_may_come_and_go(spark, in_two_parts):
     leaves = Feeds.read(spark, in_two_parts("raw_leaves", "remarks"), ["leaves"]).raw["leaves"]
-    assert_same_rows(leaves.select("src_row", "end_date", "remarks"), [(r[0], r[4], None) for r in SMALL_CHAIN["raw_leaves"]])
+    expected = [(row[0], row[4], None) for row in SMALL_CHAIN["raw_leaves"]]
+    assert_same_rows(leaves.select("src_row", "end_date", "remarks"), expected)
 
 
 def test_a_large_csv_file_is_cleaned_by_many_tasks(spark, tmp_path):
     rows = [(n, f"{n}-1", "Licencia", "1/2/2026", None, "two\nlines " * 100) for n in range(36_000)]
     pyarrow.csv.write_csv(arrow_table(declared_schema("raw_leaves"), rows), tmp_path / "raw_leaves.csv")
     assert (tmp_path / "raw_leaves.csv").stat().st_size > 2**25
-    per_task = dict(rows_of(Feeds.read(spark, str(tmp_path), ["leaves"]).leaves.groupBy(F.spark_partition_id()).count()))
+    leaves = Feeds.read(spark, str(tmp_path), ["leaves"]).leaves
+    per_task = dict(rows_of(leaves.groupBy(F.spark_partition_id()).count()))
     assert sum(per_task.values()) == len(rows)
     assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)

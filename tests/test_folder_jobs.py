@@ -80,8 +80,12 @@ def test_drift_ignores_spelling_and_sees_lost_rows(spark):
 def test_the_chain_takes_each_store_from_the_newest_roster(reports):
     later = BOOKS | {ROSTER: roster_of(("1-1", "Plaza Sur"), ("9-9", "Plaza Sur"))}
     rows = files_in("old", BOOKS, 1) + files_in("new b", later, 2) + files_in("new a", later, 2)
-    summary = chain.consolidate(*publish(reports, rows + files_in("failed", {ROSTER: later[ROSTER]}, 3)), reports, TODAY)
-    expected = [("50A01", "old", *SUMMARY[0][1:], 1, 0, 1), ("50B02", "new a", "PLAZA–SUR", 2, 2.5, 2, -0.5, 3, 1.45, 1)]
+    rows += files_in("failed", {ROSTER: later[ROSTER]}, 3)
+    summary = chain.consolidate(*publish(reports, rows), reports, TODAY)
+    expected = [
+        ("50A01", "old", *SUMMARY[0][1:], 1, 0, 1),
+        ("50B02", "new a", "PLAZA–SUR", 2, 2.5, 2, -0.5, 3, 1.45, 1),
+    ]
     assert_same_rows(summary, expected)
     detail = reports.read("chain_person_detail", TODAY).groupBy("store_code").sum("actual_fte")
     assert_same_rows(detail, summary.select("store_code", "actual_fte"))
@@ -90,7 +94,8 @@ def test_the_chain_takes_each_store_from_the_newest_roster(reports):
 
 
 def test_workbooks_under_the_readers_headers(reports):
-    roster = roster_of(("007-7", "Plaza Sur", "", "x"), ("1-1", "Ñuñoa"), headers=("Identificador", "Grupo", "Cargo", "Tipo"))
+    headers = ("Identificador", "Grupo", "Cargo", "Tipo")
+    roster = roster_of(("007-7", "Plaza Sur", "", "x"), ("1-1", "Ñuñoa"), headers=headers)
     report, intake = publish(reports, files_in("f", BOOKS | {ROSTER: roster}))
     exported = handover.export_workbooks(report, intake, reports, TODAY, handover.READERS_HEADERS)
     (path,) = Path(reports.path("workbooks", TODAY)).glob("*/*.xlsx")

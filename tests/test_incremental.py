@@ -60,7 +60,8 @@ def test_a_batch_of_the_leave_intake(spark, tmp_path, share_read):
 
 
 def test_a_batch_of_the_store_gap(spark, chain_dir, tmp_path, share_read):
-    roster = spark.range(ROWS).selectExpr("id AS src_row", PERSON, "IF(id % 2 = 0, 'Plaza Sur', 'Nunoa') AS store_label")
+    store = "IF(id % 2 = 0, 'Plaza Sur', 'Nunoa') AS store_label"
+    roster = spark.range(ROWS).selectExpr("id AS src_row", PERSON, store)
     job = StoreGapTracker(spark, str(tmp_path / "job"), TODAY, Feeds.read(spark, chain_dir).replace(roster=roster))
     deliver(job, tmp_path / "in", export(spark, "raw_leaves", []))()
     leave = export(spark, "raw_leaves", [(1, "1", "Licencia", "1/2/2026", "28/2/2026")])

@@ -88,7 +88,7 @@ def test_folder_reports_are_published_redone_and_withdrawn(spark, tmp_path, monk
 
     job, inbox = FolderReportRefresh(spark, str(tmp_path), TODAY), tmp_path / "in"
     late_roster, *rest = files_in("late", BOOKS, 2)
-    deliver(job, inbox, [*rest, *files_in("calm", BOOKS, 2), *files_in("spoilt", BOOKS, 2), *files_in("odd", {"x": b""})])
+    deliver(job, inbox, rest + files_in("calm", BOOKS, 2) + files_in("spoilt", BOOKS, 2) + files_in("odd", {"x": b""}))
     whole, nothing = (9, 2, 5.65, -0.85), (0, 0, 0, 0)
     states = {"late": ("waiting", at(2), *nothing), "odd": ("waiting", None, *nothing)}
     states |= dict.fromkeys(["calm", "spoilt"], ("published", at(2), *whole))
