@@ -70,7 +70,8 @@ class ReportStore:
             rows = rows.withColumns({name: F.to_json(quoted(name)) for name in nested})
         with self.publishing(as_of):
             path = self.reserve(table, as_of, format=self.file_format, schema=rows.schema.jsonValue())
-            rows.write.save(path, self.file_format, partitionBy=self.split_by, **FORMAT_OPTIONS[self.file_format])
+            writer = rows.write.options(**FORMAT_OPTIONS[self.file_format])
+            writer.save(path, self.file_format, partitionBy=self.split_by)
             return self._load(self._running[as_of].tables[table])
 
     def reserve(self, table: str, as_of: date, **description) -> str:

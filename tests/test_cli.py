@@ -82,7 +82,7 @@ def test_maintained_tables_streams_and_queries(spark, chain_dir, odd_dir, tmp_pa
     assert run("merge-rosters", odd_dir, tmp_path / "history") == 0
     assert not AssignmentHistory(spark, f"{tmp_path}/history").read().isEmpty()
     assert run("quarantine", chain_dir, tmp_path / "dropped") == 0
-    assert spark.read.parquet(f"{tmp_path}/dropped/quarantine").count() == 10
+    assert ReportStore(spark, f"{tmp_path}/dropped").read("quarantine").count() == 10
     assert run("query store_summary --as-of 2026-03-01", chain_dir, tmp_path / "march") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/march").select("actual_fte"), [(3.2,), (3.45,)])
 
