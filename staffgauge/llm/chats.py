@@ -5,14 +5,19 @@ message of its conversation that first said it, which tells what each message re
 whose depth-first order is found by pointer doubling. Everything here is a built-in Spark function.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.frames import LARGEST_ID, finish_phase
 from staffgauge.operators.columns import with_parsed
+from staffgauge.operators.joins import lookup
 from staffgauge.operators.ranking import running_totals
+from staffgauge.operators.reduce import stack
 
-QUOTE_MARKS = r"\A[ \t]*+>[> \t]*+"
+# What may stand before a quoted line, and the blanks that passages are compared without.
+QUOTE_MARKS, BLANKS = "> \t", " \t\xa0"
 # The line that introduces a quote, in English, French, German and Spanish.
 ATTRIBUTION = r"(?iU)\b(?:wrote|a écrit|schrieb|escribió)\b[^:]{0,200}:\s*\z"
 # The ChatML layout of one turn, from its role and text.
@@ -29,20 +34,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     Equal rows are one message. A null text is empty, a null role is "unknown", and messages without a turn come
     last. Those without ``conv_id`` form one conversation. Equal turns are ordered by hash. Other columns are ignored.
     """
-    rows = messages.selectExpr(
-        "conv_id", "bigint(turn)", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
-    )
-    digests = (F.xxhash64(F.lit(half), F.isnull("conv_id"), *rows.columns) for half in (0, 1))
-    rows = rows.distinct().withColumn("id", F.array(F.coalesce("turn", F.lit(LARGEST_ID)), *digests))
-    parsed = finish_phase(_parse(rows), "messages")
-    passages = parsed.select("id", F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min("id").alias("parent"))
-    quoted = passages.where("level > 0").join(finish_phase(originals, "originals"), "passage").where("parent < id")
-    evidence = quoted.groupBy("id", "parent", "level").agg(F.sum("length").alias("length"))
-    parents = evidence.groupBy("id").agg(F.expr("max(struct(-level, length, parent)).parent AS parent"))
-    return parsed.join(parents, "id", "left").selectExpr(
-        "conv_id", "turn", "role", "body", "parent[0] AS reply_to", "id", "parent"
-    )
+    parsed = _parse(messages)
+    return _with_bodies(_links(parsed), parsed).select("conv_id", "turn", "role", "body", "reply_to", "id", "parent")
 
 
 def build_conversations(messages: DataFrame, part_messages: int = 1000, template: str = TURN_TEMPLATE) -> DataFrame:
@@ -51,42 +44,68 @@ def build_conversations(messages: DataFrame, part_messages: int = 1000, template
     Each message is followed by its replies, earliest first, and theirs. Messages that reply to none keep the order
     of their turns. A conversation of over ``part_messages`` messages goes on in further rows, numbered by ``part``.
     """
-    linked = finish_phase(link_quotes(messages), "linked-messages")
-    ordered = _branches(linked.select("conv_id", "id", "parent"))
-    numbered = running_totals(ordered, ["conv_id", "branches", "id"], number=F.lit(1))
-    numbered = finish_phase(numbered.select("id", F.array("conv_id").alias("conversation"), "number"), "reply-order")
-    starts = finish_phase(numbered.groupBy("conversation").agg(F.min("number").alias("start")), "conversation-starts")
-    placed = numbered.join(starts, "conversation").selectExpr("id", "number - start AS position").join(linked, "id")
+    parsed = _parse(messages)
+    numbered = running_totals(_branches(_links(parsed)), ["conversation", "branches", "id"], number=F.lit(1))
+    numbered = finish_phase(numbered.select("conversation", "id", "parent", "number"), "reply-order")
+    starts = numbered.groupBy("conversation").agg(F.min("number").alias("start"))
+    positions = lookup(numbered, starts, "conversation").withColumn("position", F.expr("number - start"))
+    placed = _with_bodies(positions, parsed)
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", "role", "body")))
     parts = placed.groupBy("conv_id", F.expr(f"position DIV {part_messages} AS part")).agg(in_order.alias("messages"))
     turns = F.transform("messages", lambda message: F.format_string(template, message["role"], message["body"]))
     return parts.withColumns({"n_messages": F.size("messages"), "text": F.array_join(turns, "")})
 
 
-def _parse(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``body`` and its ``passages``: all lines, and all paragraphs of several lines."""
+def _parse(messages: DataFrame) -> DataFrame:
+    """Each message's ``body`` and its ``passages``: all lines, and all paragraphs of several lines."""
 
     def split_marks(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, QUOTE_MARKS, 0), F.lit(">"))
-        plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"(?U)\s+", " "))
+        said = F.ltrim(line, F.lit(QUOTE_MARKS))
+        level = F.regexp_count(F.left(line, F.octet_length(line) - F.octet_length(said)), F.lit(">"))
+        plain = F.lower(reduce(F.replace, map(F.lit, BLANKS), said))
         return F.struct(level.alias("level"), plain.alias("plain"), line.alias("raw"))
 
     def mark_attribution(line: Column, number: Column) -> Column:
         following = F.when(F.get("lines", number + 1)["raw"] == "", number + 2).otherwise(number + 1)
-        introduces = (F.get("lines", following)["level"] > line["level"]) & line["plain"].rlike(ATTRIBUTION)
+        introduces = (F.get("lines", following)["level"] > line["level"]) & line["raw"].rlike(ATTRIBUTION)
         return F.when(introduces, line.withField("plain", F.lit("")).withField("level", F.lit(-1))).otherwise(line)
 
     breaks = """filter(sequence(0, size(lines)), i -> i IN (0, size(lines))
         OR lines[i].level != lines[i - 1].level OR lines[i].plain = '' OR lines[i - 1].plain = '')"""
     paragraphs = """transform(
         filter(zip_with(breaks, slice(breaks, 2, size(breaks)), (a, b) -> struct(a, b - a AS n)), run -> run.n > 1),
-        run -> struct(lines[run.a].level, array_join(slice(lines, run.a + 1, run.n).plain, ' ') AS plain, '' AS raw))"""
+        run -> struct(lines[run.a].level, array_join(slice(lines, run.a + 1, run.n).plain, '') AS plain, '' AS raw))"""
     passages = f"""transform(filter(concat(lines, {paragraphs}), p -> p.plain != ''), p -> struct(
-        p.level, length(p.plain) AS length, unhex(md5(concat_ws(':', string(array(conv_id)), p.plain))) AS passage))"""
-    rows = with_parsed(rows, lines=F.transform(F.split("text", r"\r?\n"), split_marks))
+        p.level, length(p.plain) AS length, xxhash64(p.plain) AS passage))"""
+    rows = messages.selectExpr(
+        "conv_id",
+        "to_json(array(conv_id)) AS conversation",
+        "bigint(turn)",
+        "coalesce(role, 'unknown') AS role",
+        r"replace(coalesce(text, ''), '\r\n', '\n') AS text",
+    )
+    digests = [F.xxhash64(F.lit(half), *rows.columns) for half in (0, 1)]
+    rows = rows.withColumn("id", F.array(F.coalesce("turn", F.lit(LARGEST_ID)), *digests))
+    rows = with_parsed(rows, lines=F.transform(F.split("text", "\n"), split_marks))
     rows = with_parsed(rows, lines=F.transform("lines", mark_attribution), breaks=F.expr(breaks))
     body = r"btrim(array_join(filter(lines, line -> line.level = 0).raw, '\n'), '\n') AS body"
-    return rows.selectExpr("conv_id", "turn", "role", "id", body, f"{passages} AS passages")
+    parsed = rows.selectExpr("conv_id", "conversation", "turn", "role", "id", body, f"{passages} AS passages")
+    return finish_phase(parsed, "messages")
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    """The ``conversation``, ``id`` and ``parent`` of each distinct message."""
+    passages, said = parsed.select("conversation", "id", F.inline("passages")), ["conversation", "passage"]
+    originals = finish_phase(passages.where("level = 0").groupBy(*said).agg(F.min("id").alias("parent")), "originals")
+    quoted = passages.where("level > 0").join(originals, said).where("parent < id")
+    evidence = quoted.groupBy("conversation", "id", "parent", "level").agg(F.sum("length").alias("length"))
+    choices = stack([evidence, parsed.select("conversation", "id")]).groupBy("conversation", "id")
+    return finish_phase(choices.agg(F.expr("max(struct(-level, length, parent)).parent AS parent")), "replies")
+
+
+def _with_bodies(links: DataFrame, parsed: DataFrame) -> DataFrame:
+    bodies = parsed.select("id", "conv_id", "turn", "role", "body").dropDuplicates(["id"])
+    return links.join(bodies, "id").withColumn("reply_to", F.col("parent")[0])
 
 
 def _branches(links: DataFrame) -> DataFrame:
@@ -99,11 +118,11 @@ def _branches(links: DataFrame) -> DataFrame:
     firsts = finish_phase(replies.groupBy("parent").agg(F.min("id").alias("id")), "first-replies")
     step = "CASE WHEN parent IS NULL THEN id WHEN is_first THEN array() ELSE concat(transform(parent, n -> ~n), id) END"
     paths = links.join(firsts.selectExpr("id", "true AS is_first"), "id", "left")
-    paths = finish_phase(paths.selectExpr("conv_id", "id", "parent AS above", f"{step} AS branches"), "reply-paths")
+    paths = finish_phase(paths.selectExpr(*links.columns, "parent AS above", f"{step} AS branches"), "reply-paths")
     while not (climbing := paths.where("above IS NOT NULL")).isEmpty():
         ancestors = paths.selectExpr("id AS above", "above AS higher", "branches AS upper")
         doubled = climbing.join(ancestors, "above").selectExpr(
-            "conv_id", "id", "higher AS above", "concat(upper, branches) AS branches"
+            *links.columns, "higher AS above", "concat(upper, branches) AS branches"
         )
         paths = finish_phase(paths.where("above IS NULL").unionByName(doubled), "reply-paths")
     return paths.drop("above")
