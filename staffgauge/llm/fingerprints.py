@@ -6,7 +6,7 @@ characters always share an anchor. A fingerprint lists all anchors with their po
 """
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import code_points, sliding
-from staffgauge.llm.frames import boxed, prepare_python_tasks, unboxed
+from staffgauge.llm.frames import boxed, prepare_python_tasks, task_text, unboxed
 
 # One anchor of a fingerprint: its hash, and its distance in characters from the anchor before.
 ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
@@ -46,17 +46,16 @@ def fingerprint_documents(
     for name in against:
         added |= {f"{name}_fingerprint": "string", f"near_{name}": "double"}
 
-    def compare(text: str | None, *others: str | None) -> tuple:
+    def compare(text: str, *others: str) -> tuple:
         own = fingerprint(text, syncmers)
         prints = [fingerprint(other, syncmers) for other in others]
         return own, *(value for other in prints for value in (other, likeness(own, other)))
 
     @F.arrow_udf(", ".join(f"`{name}` {kind}" for name, kind in added.items()))
-    def compare_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([compare(*texts) for texts in batch.to_pylist()], pa.struct(added.items()))
+    def compare_rows(rows: pa.Array) -> pa.Array:
+        return pa.array([compare(*texts) for texts in rows.to_pylist()], pa.struct(added.items()))
 
-    texts = F.array(F.col("text"), *against.values()).cast("array<string>")
+    texts = F.array(task_text(), *map(task_text, against.values()))
     return unboxed(boxed(docs, found=compare_rows(texts)), **{name: F.col("found")[name] for name in added})
 
 

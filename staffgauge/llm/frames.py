@@ -21,6 +21,11 @@ def prepare_python_tasks(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, str(4 << 20))
 
 
+def task_text(text: Column | str = "text") -> Column:
+    """A text as Python tasks get it: empty for null, and with bytes that are no UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def finish_phase(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` in the shared folder and release the shuffle files that made them.
 

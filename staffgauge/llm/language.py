@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import code_points
-from staffgauge.llm.frames import boxed, prepare_python_tasks, unboxed
+from staffgauge.llm.frames import boxed, prepare_python_tasks, task_text, unboxed
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
@@ -55,7 +55,8 @@ def fit_languages(labelled: DataFrame, centroids: int = 4, sample_per_language:
     on at most ``sample_per_language`` distinct texts that are picked by hash.
     """
     prepare_python_tasks(labelled.sparkSession)
-    rows = labelled.selectExpr("string(lang)", "string(text)").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    rows = rows.select(F.col("lang").cast("string"), task_text().alias("text"))
     distinct_texts = rows.groupBy("lang").agg(F.approx_count_distinct("text"), F.count("*"))
     sizes = distinct_texts.limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
@@ -106,7 +107,7 @@ def _classifier(spark: SparkSession, model: LanguageModel, tolerance: float) ->
         answer = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
         return pa.array([fitted.classify(text, tolerance) for text in texts.to_pylist()], answer)
 
-    return classify(F.col("text").cast("string"))
+    return classify(task_text())
 
 
 def _gram_counts(text: str | None) -> Vector:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import code_points, scramble, sliding
-from staffgauge.llm.frames import boxed, finish_phase, id_order, prepare_python_tasks, unboxed
+from staffgauge.llm.frames import boxed, finish_phase, id_order, prepare_python_tasks, task_text, unboxed
 from staffgauge.operators.joins import join_splittable
 
 # The hash is h = (h << 1) + GEAR[character] in 16 bits, so it forgets a character after 16 steps.
@@ -53,15 +53,15 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     def rewrite(texts: pa.Array, seen: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "end": pa.int64()})
         pairs = zip(texts.to_pylist(), seen.to_pylist())
-        rows = [_cut_out(text or "", digests or [], chunking) for text, digests in pairs]
+        rows = [_cut_out(text, digests or [], chunking) for text, digests in pairs]
         return pa.array(rows, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
-    texts = docs.select(id_order().alias("doc"), F.col("text").cast("string")).where("text != ''")
+    texts = docs.select(id_order().alias("doc"), task_text().alias("text"))
     listed = finish_phase(texts.mapInArrow(list_digests, "doc long, digests array<long>"), "chunks")
     seen = finish_phase(_seen_before(listed.select("doc", F.explode("digests").alias("digest"))), "seen-chunks")
     marked = boxed(docs, doc=id_order()).join(seen, "doc", "left")
     return unboxed(
-        marked.withColumn("cut", rewrite(F.col("row.text").cast("string"), "seen")),
+        marked.withColumn("cut", rewrite(task_text("row.text"), "seen")),
         text=F.coalesce("cut.text", "row.text"),
         removed_chars=F.expr("aggregate(cut.spans, 0L, (total, span) -> total + span.end - span.start)"),
         removed_spans=F.col("cut.spans"),

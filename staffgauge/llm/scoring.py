@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import Runs, split_words, word_hashes
-from staffgauge.llm.frames import finish_phase, prepare_python_tasks
+from staffgauge.llm.frames import finish_phase, prepare_python_tasks, task_text
 from staffgauge.llm.stripes import ANSWERS, STRIPE_BYTES, Stripes, pack_answers, pack_questions, texts_of, unpack
 
 SYMBOLS = 256
@@ -47,7 +47,7 @@ def count_corpus(training: DataFrame, order: int = 4) -> CorpusCounts:
                 yield pa.record_batch(list(np.unique(keys.values, return_counts=True)), ["key", "n"])
 
     prepare_python_tasks(training.sparkSession)
-    partial = training.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "key long, n long")
+    partial = training.select(task_text().alias("text")).mapInArrow(count, "key long, n long")
     return CorpusCounts(finish_phase(partial.groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts"), order)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import Runs
-from staffgauge.llm.frames import prepare_python_tasks
+from staffgauge.llm.frames import prepare_python_tasks, task_text
 
 STRIPE_BYTES = 4 << 20
 QUESTIONS = "bucket long, stripe long, keys binary, counts binary"
@@ -33,7 +33,7 @@ class Stripes(NamedTuple):
     @classmethod
     def deal(cls, docs: DataFrame, stripe_bytes: int) -> "Stripes":
         prepare_python_tasks(docs.sparkSession)
-        texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), task_text().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
         count = size // stripe_bytes + 1
         stripe = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(count))

@@ -61,5 +61,11 @@ def test_odd_rows(spark):
     assert anchors(fingerprint(long))[1][-1] > len(long) - 60
 
 
+def test_bytes_that_are_no_text_are_read_as_replacement_characters(spark):
+    # The bytes are damaged on purpose.
+    damaged = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    assert rows_of(fingerprint_documents(damaged).select("fingerprint")) == [(fingerprint("a\ufffdb"),)]
+
+
 def test_no_rows(spark):
     assert rows_of(fingerprint_documents(corpus(spark, []))) == []
