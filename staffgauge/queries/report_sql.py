@@ -148,14 +148,50 @@ UNDERSTAFFING_STREAKS_SQL = f"""
           FROM ({DAILY_STORE_CAPACITY_SQL}))
     WHERE gap_fte < 0 GROUP BY store_code, breaks"""
 
+# The report for each archived export. The budget sheet's name travels as the store's.
+_HISTORY_TABLES = {
+    "roster": f"SELECT DISTINCT ON (export_date, src_row) * FROM ({CLEAN_TABLES['archive']})",
+    "days": "SELECT DISTINCT export_date AS as_of FROM roster_archive",
+    "placed": """
+        SELECT export_date AS as_of, w.*, store_code, sheet AS store_name, authorized_fte
+        FROM weights w ASOF JOIN month_sheets ON export_date >= budget_month
+        JOIN sheet_stores USING (sheet, store_key) WHERE store_key != ''""",
+}
+
 STAFFING_HISTORY_SQL = over_report(
     """
     SELECT as_of AS export_date, store_code, store_name AS sheet, headcount, authorized_fte, actual_fte, gap_fte
     FROM summary""",
-    roster=f"SELECT DISTINCT ON (export_date, src_row) * FROM ({CLEAN_TABLES['archive']})",
-    days="SELECT DISTINCT export_date AS as_of FROM roster_archive",
-    placed="""
-        SELECT export_date AS as_of, w.*, store_code, sheet AS store_name, authorized_fte
-        FROM weights w ASOF JOIN month_sheets ON export_date >= budget_month
-        JOIN sheet_stores USING (sheet, store_key) WHERE store_key != ''""",
+    **_HISTORY_TABLES,
+)
+
+GAP_CHANGE_ATTRIBUTION_SQL = over_report(
+    """
+    SELECT moves.*, coalesce(new.authorized_fte, 0) - coalesce(old.authorized_fte, 0) AS budget_change_fte,
+           coalesce(new.gap_fte, 0) - coalesce(old.gap_fte, 0) AS gap_change_fte
+    FROM moves LEFT JOIN summary new ON (new.as_of, new.store_code) = (export_date, moves.store_code)
+    LEFT JOIN summary old ON (old.as_of, old.store_code) = (previous_date, moves.store_code)""",
+    **_HISTORY_TABLES,
+    steps="""
+        SELECT as_of AS export_date, lag(as_of) OVER (ORDER BY as_of) AS previous_date FROM days
+        WHERE as_of >= (SELECT min(budget_month) FROM month_sheets) QUALIFY previous_date IS NOT NULL""",
+    posts="""
+        SELECT as_of, store_code, person_id, sum(actual_fte) AS fte
+        FROM detail WHERE store_code IS NOT NULL GROUP BY ALL""",
+    paired="""
+        SELECT export_date, store_code, previous_date, new.fte AS new_fte, old.fte AS old_fte,
+               person_id = '' OR new.fte + old.fte IS NOT NULL AS stayed,
+               (if(new.fte IS NULL, export_date, previous_date), person_id) IN (SELECT (as_of, person_id) FROM posts)
+                   AS elsewhere
+        FROM (FROM posts JOIN steps ON as_of = export_date) new
+        FULL JOIN (FROM posts JOIN steps ON as_of = previous_date) old
+            USING (export_date, previous_date, store_code, person_id)""",
+    moves="""
+        SELECT export_date, store_code, previous_date,
+               coalesce(sum(new_fte) FILTER (NOT stayed AND NOT elsewhere), 0) AS joined_fte,
+               coalesce(sum(new_fte) FILTER (NOT stayed AND elsewhere), 0) AS moved_in_fte,
+               coalesce(sum(old_fte) FILTER (NOT stayed AND NOT elsewhere), 0) AS left_fte,
+               coalesce(sum(old_fte) FILTER (NOT stayed AND elsewhere), 0) AS moved_out_fte,
+               sum(if(stayed, coalesce(new_fte, 0) - coalesce(old_fte, 0), 0)) AS stayed_change_fte
+        FROM paired GROUP BY ALL""",
 )

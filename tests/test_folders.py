@@ -15,7 +15,7 @@ from staffgauge.sources.exports import SCHEMAS, declared_schema
 from staffgauge.sources.files import list_files
 from staffgauge.sources.layouts import FEED_PATTERNS, REPORT_LAYOUTS
 from staffgauge.sources.xlsx import read_xlsx
-from tests.sheet_model import Table, belongs_to, books_of, status_of
+from tests.sheet_model import Table, belongs_to, books_of, month_of, status_of
 from tests.small_chain import TODAY
 from tests.support import arrow_table, assert_same_rows, read_rows, rows_of
 
@@ -24,6 +24,7 @@ class Folder:
     """One input folder, worked through file by file."""
 
     def __init__(self, files: list[tuple]):
+        self.files = files
         newest_first = sorted(files, key=lambda file: (-file[3].timestamp(), file[2]))
         self.candidates = {feed: [f for f in newest_first if belongs_to(f[2], feed)] for feed in FEED_PATTERNS}
         self.tables, self.checks = {}, []
@@ -87,9 +88,33 @@ def test_each_folder_is_a_run_of_its_own(spark, data_dir, model):
     assert_same_rows(workbooks.workbook_staffing_report(spark, data_dir), summaries(model))
 
 
-def test_the_default_scenario_is_the_report(spark, data_dir, model):
-    default = workbooks.budget_sheet_scenarios(spark, data_dir).where("is_default")
-    assert_same_rows(default.select("folder", *SUMMARY_COLUMNS), summaries(model))
+def test_every_budget_sheet_is_a_run_of_its_own(spark, odd_dir):
+    expected = []
+    for name, folder in model_of(read_rows(odd_dir, "workbooks")).items():
+        if all(status != "failed" for table, *_, status in folder.checks if table != "store_budget"):
+            default = folder.tables["store_budget"]
+            for sheet in default.book:
+                folder.tables["store_budget"] = Table(default.layout, default.book, sheet)
+                flags = sheet == default.sheet, (month_of(sheet) or TODAY) > TODAY
+                expected += [(name, sheet, *row, *flags) for row in folder.query("SELECT * EXCLUDE as_of FROM summary")]
+    assert len({row[-2] for row in expected}) == 2
+    assert_same_rows(workbooks.budget_sheet_scenarios(spark, odd_dir), expected)
+
+
+def test_rejected_file_findings(spark, data_dir, model):
+    expected = []
+    for name, folder in model.items():
+        strays = sorted({f[2] for f in folder.files if not any(belongs_to(f[2], feed) for feed in FEED_PATTERNS)})
+        for table_name, file_name, problem, status in folder.checks:
+            table, lists = folder.tables.get(table_name), [[], [], []]
+            if problem == "missing_columns":
+                fields = [f"{f}={table.headers[at]}" for f, at in sorted(table.positions.items()) if at is not None]
+                lists = [list(filter(None, table.headers)), fields, table.missing.split(",")]
+            place = (list(table.book), table.sheet, table.header_row) if table else ([], None, None)
+            if problem:
+                found = strays if problem == "no_file" else []
+                expected.append((name, table_name, file_name, problem, status, found, *place, *lists))
+    assert_same_rows(workbooks.rejected_file_findings(spark, data_dir), expected)
 
 
 def test_exported_workbooks_hold_each_folders_report(spark, data_dir, model):
