@@ -80,13 +80,12 @@ def _leading_words(words: tuple[str, ...]) -> str:
 
 
 class _Replacements(NamedTuple):
-    """Characters and what they become: one character, several (listed in a ``glossary``), or none."""
+    """Characters that become one character or none, as ``translate`` takes them, and those that become several."""
 
     single: str
     single_results: str
     expanding: str
     glossary: str
-    vanishing: str
 
 
 def _replace_characters(text: Column, table: _Replacements) -> Column:
@@ -96,7 +95,7 @@ def _replace_characters(text: Column, table: _Replacements) -> Column:
     entry_or_glossary = rf"(?s)({table.expanding})(?=.*\1([^\n]*))|{_GLOSSARY_MARK}[^{_GLOSSARY_MARK}]*+\z"
     expanded = F.regexp_replace(F.concat(text, F.lit(_GLOSSARY_MARK + table.glossary)), entry_or_glossary, "$2")
     spelt_out = F.when(text.rlike(table.expanding), expanded).otherwise(text)
-    replaced = F.regexp_replace(F.translate(spelt_out, table.single, table.single_results), table.vanishing, "")
+    replaced = F.translate(spelt_out, table.single, table.single_results)
     return F.when(F.octet_length(text) == F.length(text), text).otherwise(replaced)
 
 
@@ -107,11 +106,10 @@ def _foldings(of_interest: str = r"\s\S") -> _Replacements:
     single = {old: new for old, new in folded.items() if len(new) == 1}
     expanding = {old: new for old, new in folded.items() if len(new) > 1}
     return _Replacements(
-        single="".join(single),
+        single="".join([*single, *(old for old, new in folded.items() if not new)]),
         single_results="".join(single.values()),
         expanding=_character_class(expanding),
         glossary="".join(f"{old}{new}\n" for old, new in expanding.items()),
-        vanishing=_character_class(old for old, new in folded.items() if not new),
     )
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.operators.joins import join_splittable
-from staffgauge.scratch import cut_lineage
-from staffgauge.session import spread
+from staffgauge.session import shuffle_tasks
 
 
 def close_matches(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
@@ -28,7 +27,7 @@ def match_candidates(probes: DataFrame, targets: DataFrame, edits: int) -> DataF
     tried only at such forks, of which a text has few however long it is.
     """
     texts = probes.selectExpr("probe AS text", "true AS asks").union(targets.selectExpr("target", "false"))
-    signed = _deletion_variants(cut_lineage(_with_forks(texts)), edits)
+    signed = _deletion_variants(_with_forks(texts), edits)
     asked = signed.where("asks").selectExpr("text AS probe", "signature")
     offered = signed.where("NOT asks").selectExpr("text AS target", "signature")
     # Size estimates ignore explode, so without the hint Spark would broadcast millions of signatures.
@@ -43,7 +42,7 @@ def one_edit_links(texts: DataFrame, node: str, text: str, block: str) -> DataFr
     listing their pairs. A signature has at most one distinct text per character of the alphabet.
     """
     gaps = (
-        spread(texts, node, growth=16)
+        texts.repartition(shuffle_tasks(texts.sparkSession), node)
         .withColumn("_kept", F.expr(f"explode(sequence(0, length({text})))"))
         .withColumn("_skipped", F.expr("explode(array(0, 1))"))
     )
@@ -55,37 +54,42 @@ def one_edit_links(texts: DataFrame, node: str, text: str, block: str) -> DataFr
 
 def _with_forks(texts: DataFrame) -> DataFrame:
     """Add ``heads`` and ``tails``: the lengths of a text's beginnings, and endings, after which texts differ."""
+    # Spark sizes partitions by their input bytes, which would leave the multiplying of rows to a few tasks.
+    tasks = shuffle_tasks(texts.sparkSession)
     steps = (
-        spread(texts, "text", growth=4)
-        .selectExpr("unhex(md5(text)) AS id", "stack(2, true, text, false, reverse(text)) AS (forward, read)")
+        texts.repartition(tasks, "text")
+        .withColumn("id", F.expr("unhex(md5(text))"))
+        .selectExpr("asks", "id", "stack(2, true, text, false, reverse(text)) AS (forward, read)")
         .withColumn("kept", F.expr("explode(sequence(0, length(read)))"))
-        .selectExpr(
-            "id",
-            "forward",
-            "kept",
-            "xxhash64(forward, left(read, kept)) AS stem",
-            "hash(substr(read, kept + 1, 1)) AS next",
-        )
+        .withColumn("stem", F.expr("xxhash64(forward, left(read, kept))"))
     )
-    forks = steps.groupBy("stem").agg(F.expr("min(next) != max(next) AS forks")).where("forks")
-    lengths = join_splittable(steps, forks, "stem", "left_semi").groupBy("id").agg(
-        F.expr("collect_set(kept) FILTER (WHERE forward) AS heads"),
-        F.expr("collect_set(kept) FILTER (WHERE NOT forward) AS tails"),
+    # The empty beginning always counts as a fork, and its row carries the text.
+    forks = steps.withColumn("next", F.expr("hash(substr(read, kept + 1, 1))")).groupBy("stem")
+    forks = forks.agg(F.expr("min(next) != max(next) OR min(kept) = 0 AS forks")).where("forks")
+    narrow = steps.withColumn("text", F.expr("IF(forward AND kept = 0, read, NULL)")).drop("read")
+    return (
+        join_splittable(narrow, forks, "stem", "left_semi")
+        .repartition(tasks, "id")
+        .groupBy("id", "asks")
+        .agg(
+            F.expr("max(text) AS text"),
+            F.expr("collect_set(kept) FILTER (WHERE forward) AS heads"),
+            F.expr("collect_set(kept) FILTER (WHERE NOT forward) AS tails"),
+        )
     )
-    return texts.withColumn("id", F.expr("unhex(md5(text))")).join(lengths, "id", "left").drop("id")
 
 
 def _deletion_variants(forked: DataFrame, edits: int) -> DataFrame:
     """Sign each text with what is left after deleting up to ``edits`` characters, from left to right."""
-    variants = spread(forked, "text", growth=8).selectExpr("*", "text AS variant", "1 AS last_cut")
+    variants = forked.selectExpr("*", "text AS variant", "1 AS last_cut")
     first, between = "transform(heads, kept -> kept + 1)", "sequence(1, length(variant) + 1)"
     # Where one text is the other with a run inserted, the last deletion simply follows the one before.
     last = "array_append(transform(tails, kept -> length(variant) - kept), last_cut)"
     for places in [first, *[between] * (edits - 2), last][:edits]:
         variants = (
-            variants.withColumn("cut", F.expr(f"explode_outer(array_append({places}, NULL))"))
+            variants.withColumn("cut", F.expr(f"explode(array_append({places}, NULL))"))
             .where("cut IS NULL OR cut BETWEEN last_cut AND length(variant)")
             .withColumn("variant", F.expr("coalesce(overlay(variant, '', cut, 1), variant)"))
             .withColumn("last_cut", F.coalesce("cut", "last_cut"))
         )
-    return variants.select("text", "asks", F.xxhash64("variant").alias("signature")).distinct()
+    return variants.select("id", "text", "asks", F.xxhash64("variant").alias("signature")).distinct()
