@@ -3,7 +3,8 @@
 With A the document-by-shingle incidence matrix, A·Aᵀ holds every overlap. Nearly all of it is zero or too small:
 
 1. Column counts show how many of a row's shingles occur anywhere else. Too few, and the row cannot link.
-2. Equal rows become one, and rows are put into blocks of bounded weight, with like rows together.
+2. Rows of one size with the same shared shingles overlap alike with all others, so one stands for them. That
+   merges copies and filled-in templates. The rest are put into blocks of bounded weight, like rows together.
 3. Two rows can link only if they share one of their rarest shingles and their sizes leave room for it. A row
    is sent to the tile (its block, another block) only if that holds for some row of the other block.
 4. Each tile is multiplied in one task, and returns a link count and one spanning edge per row, never its pairs.
@@ -50,16 +51,20 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
         raise ValueError("percent must be from 1 to 100, and a shingle needs at least one word")
     rows = finish_phase(_matrix_rows(docs, join), "jaccard-rows")
     linkable = rows.where("anchor IS NOT NULL")
-    sets = linkable.groupBy("digest", "anchor", "n_shingles").agg(
+    sets = linkable.groupBy("digest", "anchor", "n_shingles", "n_shared").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     sets = finish_phase(_with_blocks(sets, join.block_weight), "jaccard-sets")
-    routes = _routes(sets.join(linkable.select("doc_id", "n_shared", "prefix"), "doc_id"), join.percent)
+    routes = _routes(sets.join(linkable.select("doc_id", "prefix"), "doc_id"), join.percent)
     tiles = routes.join(linkable.select("doc_id", "text"), "doc_id").groupBy("low", "high")
     stars = tiles.applyInArrow(lambda tile: _multiply(tile, join), "doc_id long, root long, n_links long")
     linked = _components(finish_phase(stars, "jaccard-stars"))
+    # Merged rows have just their shared shingles in common with each other, which may be too few.
+    mutual = f"{100 + join.percent} * n_shared >= {2 * join.percent} * n_shingles"
     classes = sets.join(linked, "doc_id", "left").selectExpr(
-        "digest", "coalesce(component_id, doc_id) AS component_id", "copies - 1 + coalesce(n_links, 0) AS n_links"
+        "digest",
+        f"coalesce(component_id, if({mutual}, doc_id, NULL)) AS component_id",
+        f"coalesce(n_links, 0) + if({mutual}, copies - 1, 0) AS n_links",
     )
     members = linkable.select("doc_id", "digest").join(classes, "digest")
     return rows.select("doc_id", "n_shingles").join(members, "doc_id", "left").selectExpr(
@@ -142,7 +147,8 @@ def _describe(text: str, shingles: np.ndarray, levels: np.ndarray, percent: int)
     prefix = np.argsort(levels, kind="stable")[len(shingles) - shared : len(shingles) - needed + 1]
     signed = shingles.view(np.int64)
     anchor = signed[prefix[levels[prefix].argmax()]]
-    return xxhash.xxh3_128_digest(shingles.tobytes()), anchor, shared, signed[prefix], text
+    digest = xxhash.xxh3_128_digest(shingles[levels > 0].tobytes(), seed=len(shingles))
+    return digest, anchor, shared, signed[prefix], text
 
 
 def _with_blocks(sets: DataFrame, block_weight: int) -> DataFrame:

@@ -51,6 +51,17 @@ def test_large_groups_over_many_stripes_and_blocks(spark, planned_as_large, widt
     assert_same_rows(similarity_classes(corpus(spark, texts.items()), join), brute_force(texts, width, percent))
 
 
+def test_filled_in_templates_link_with_each_other_through_their_template_or_not_at_all(spark):
+    def filled(first: int, own_words: int) -> list[str]:
+        template = numbered(first, first + 44)
+        return [template + "".join(f" {first}-{doc}-{n}" for n in range(own_words)) for doc in range(9)]
+
+    texts = dict(enumerate([*filled(0, 2), *filled(100, 10), numbered(100, 144), *filled(200, 10)]))
+    found = rows_of(similarity_classes(corpus(spark, texts.items())))
+    assert_same_rows(found, brute_force(texts))
+    assert Counter(links for *_, links in found) == {8: 9, 1: 9, 9: 1, 0: 9}
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "A b"), (5, " a\x0bB "), (6, "a b c"), (7, "É"), (8, "é")]
     rows += [(9, numbered(0, 8)), (10, numbered(0, 7)), (11, numbered(0, 6)), (12, "x " * 50), (13, "x x x x x")]
