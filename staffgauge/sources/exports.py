@@ -66,10 +66,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# What a column of each type reads as where its Parquet file lacks it. No real cell has these values.
+# What a column of each type reads as where its Parquet file lacks it. These values lie outside the range of real
+# cells, so a file's statistics rule them out unread.
 ABSENT = {
-    "string": "'[absent 5d0c7e1f]'",
-    "binary": "X'005D0C7E1F00'",
+    "string": "'\U0010ffff absent'",
     "bigint": "-6704871239547810023L",
     "date": "DATE '1599-03-07'",
     "timestamp": "TIMESTAMP '1901-03-07 05:11:13.000017Z'",
@@ -165,7 +165,7 @@ def _read_parquet(spark: SparkSession, path: str, export: str) -> DataFrame:
     merged = spark.read.parquet(path, mergeSchema=True)
     _check_types(export, merged.schema)
     schema, lost = _declared_types(export, merged.schema), []
-    # The schema of a lone file is its own. Among several, Parquet's statistics skip those that have every column.
+    # The schema of a lone file is its own. Among several, any might lack a column that the others have.
     if len(merged.inputFiles()) > 1:
         marked, tests = marking_absence(export, schema)
         lacking = spark.read.schema(marked).parquet(path).where(reduce(or_, tests.values(), F.lit(False)))
