@@ -1,6 +1,5 @@
 """Operators that prepare text corpora for training language models.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Each operator's docstring says what it makes
-of nulls, empty texts, ties and repeated rows. Two rules hold for all: a table without rows gives a result
-without rows, and an input column that has the name of an added column is replaced by it.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Each operator's docstring says what it makes of
+nulls, empty and long texts, ties, repeated rows, empty tables and further columns.
 """

@@ -42,7 +42,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     those windows' items; both are sorted. Words are compared with A-Z in lower case and without ASCII punctuation.
 
     Null and empty texts have no words, in either table. Each document row is judged by its own text, whatever its
-    ID. Items with one ID are listed once. An item without an ID hits words but is not listed.
+    ID. Items with one ID are listed once. An item without an ID hits words but is not listed. Texts of any length
+    are searched whole, and an empty benchmark hits nothing.
+    Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     hits = _hits(docs, benchmark, matching)
     marked = _keyed(docs, n_words=F.regexp_count("text", F.lit(WORD))).join(hits, DOCUMENT, "left")

@@ -37,6 +37,8 @@ def fingerprint_documents(
     Each ``name`` of ``against`` adds ``<name>_fingerprint`` and ``near_<name>``, the ``likeness`` of the two.
     A null text counts as empty, and has the empty fingerprint. A text too short to have an anchor is its own
     anchor, so it resembles only its copies. Rows are independent: repeated rows repeat, and IDs are not read.
+    A fingerprint covers its whole text and grows with it.
+    Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     if not 0 < syncmers.s < syncmers.k <= syncmers.s + 255:
         raise ValueError("s must be positive, and k from s + 1 to s + 255")

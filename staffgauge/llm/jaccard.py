@@ -45,7 +45,8 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 
     A text's set is its distinct runs of ``shingle_words`` words, A-Z lower-cased; a shorter text is one shingle.
     A similarity of exactly ``percent`` links. Null and blank texts have the empty set and link with nothing.
-    Rows without an ID are left out, and of rows with one ID the greatest text counts. Other columns are ignored.
+    Rows without an ID are left out, and of rows with one ID the greatest text counts. Texts of any length count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < join.percent <= 100 or join.shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and a shingle needs at least one word")

@@ -86,7 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
 
     A text is rejected if its cosine is under ``tolerance`` times the usual one. Null texts, texts without a
     letter, and all texts under a model that learned nothing are "und", score 0 and are rejected. A tie goes to
-    the first language by name. Only ``text`` is read, so repeated rows get the same answer.
+    the first language by name. Only ``text`` is read, whole at any length, so repeated rows get the same answer.
+    Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     found = boxed(docs, found=_classifier(docs.sparkSession, model, tolerance))
     return unboxed(found, **{name: F.col("found")[name] for name in ("lang_pred", "score", "rejected")})

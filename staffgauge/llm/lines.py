@@ -27,6 +27,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Blank lines always stay, and a null text stays null with no lines. Rows without an ID come last. Rows equal
     in ID and text are one document and each gets its result; other ties are settled by a hash of the text.
+    Lines of any length count whole.
+    Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     keyed = boxed(docs, doc=id_order(), version=F.xxhash64("text"))
     lines = _lines(keyed)

@@ -55,7 +55,8 @@ def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Draw documents at their ``calibrated_rates``. Adds ``rate``, and ``epoch``, which numbers a row's draws from 0.
 
     The draw is a hash of ID, text and ``seed``, so it survives retries, and repeated rows share their fate. Null
-    is an attribute value like any other. A null or empty text weighs one token.
+    is an attribute value like any other. A null or empty text weighs one token, and a long one all of its own.
+    Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     return unboxed(_draw(docs, mixture, seed), rate=F.col("rate"), epoch=F.col("epoch"))
 

@@ -38,7 +38,8 @@ def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     ``end`` count characters of the original text from 0, the end excluded.
 
     Null and empty texts stay as they are. Rows without an ID come last. Rows with one ID are not before each
-    other, so repeated rows get the same result.
+    other, so repeated rows get the same result. Texts of any length are chunked whole.
+    Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     if min(chunking) < 1:
         raise ValueError("max_chunk and min_span must be positive")

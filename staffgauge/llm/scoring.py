@@ -58,7 +58,8 @@ def score_documents(docs: DataFrame, model: CorpusCounts, stripe_bytes: int = ST
     over the text's ``n_tokens`` (its words and its end), of which ``n_known`` are among the ``train_tokens``.
 
     A null text is empty, and is scored on its end alone. Repeated rows and rows without an ID each get a score,
-    and other columns are ignored. An untrained model gives every byte 1/256.
+    and other columns are ignored. Texts of any length are scored whole. An empty table gives no rows, and a model
+    trained on one gives every byte 1/256.
     """
     stripes = Stripes.deal(docs, stripe_bytes)
     order, buckets = model.order, stripes.count

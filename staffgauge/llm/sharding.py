@@ -54,8 +54,9 @@ def arrival(point: int) -> int:
 def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:
     """Add each row's ``shard`` and its ``slot``, which numbers a shard's rows from 0 in shuffled order.
 
-    A row without an ID is placed by its text; otherwise the text, null or not, does not matter. Rows with one
-    ID each get a slot, in the order of their texts' hashes. ``docs`` is read twice and must not change between.
+    A row without an ID is placed by its text; otherwise the text, be it null, empty or long, does not matter. Rows
+    with one ID each get a slot, in the order of their texts' hashes. ``docs`` is read twice and must not change.
+    Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     if min(ring.shards, ring.virtual_nodes, ring.points) < 1 or ring.slack < 0:
         raise ValueError("A ring needs shards, virtual nodes and points, and its slack cannot be negative")
