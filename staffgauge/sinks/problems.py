@@ -14,15 +14,15 @@ def log_problems(checks: DataFrame, subject: str, location: str) -> None:
     ``checks`` has ``table_name``, ``problem`` and ``status``, and is stored whole at ``location``. If it also has
     ``missing_fields`` and ``headers``, the example says which columns it lacks and which it has.
     """
-    example = F.col(subject)
+    example = F.concat_ws(": ", subject, "problem")
     if "headers" in checks.columns:
         found = F.expr("concat('(lacks ', missing_fields, '; has ', string(headers), ')')")
         example = F.concat_ws(" ", example, found)
     kinds = checks.where("problem IS NOT NULL").groupBy("table_name", "problem", "status")
-    for table, problem, status, count, first in sorted(kinds.agg(F.count("*"), F.min(example)).collect()):
+    for table, _, status, count, first in sorted(kinds.agg(F.count("*"), F.min(example)).collect()):
         level, outcome = (logging.WARNING, "treated as empty") if status == "empty" else (logging.ERROR, "failed")
-        message = "%s %s for %d input(s) such as %s: %s. See %s"
-        log.log(level, message, table, outcome, count, first, problem, location)
+        message = "%s %s for %d input(s) such as %s. See %s"
+        log.log(level, message, table, outcome, count, first, location)
 
 
 def record_findings(checks: DataFrame, subject: str, path: str) -> DataFrame:

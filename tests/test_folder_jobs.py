@@ -40,7 +40,7 @@ def test_findings_say_what_was_there_instead(reports, caplog):
         ("leaves", "missing_columns", "empty", [], ["A"], "A", 0, headers, fields, ["end_date", "leave_type"]),
     ]
     assert_same_rows(reports.read("rejection_findings", TODAY).drop("folder", "file_name"), expected)
-    assert "such as f (lacks end_date,leave_type; has [SUELDO BRUTO, , DESDE, NOTA, NOTA])" in caplog.text
+    assert "f: missing_columns (lacks end_date,leave_type; has [SUELDO BRUTO, , DESDE, NOTA, NOTA])" in caplog.text
 
 
 def test_a_named_budget_sheet_is_used_and_none_stands_in(reports):
