@@ -3,20 +3,24 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
 the last return some of their rows, with all columns unchanged. A table without rows stays one.
 
-    spark-submit corpus_pipeline.py --input corpus/ --output shards/
+    spark-submit corpus_pipeline.py --input corpus/ --output shards/ --work stages/
 """
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffgauge import storage
 from staffgauge.llm.contamination import drop_contaminated
-from staffgauge.llm.frames import finish_phase
 from staffgauge.llm.jaccard import drop_near_duplicates
 from staffgauge.llm.language import drop_unidentified, fit_languages
 from staffgauge.llm.mixing import drawn_rows
 from staffgauge.llm.queries import TRAINING_RING, read_table, training_mixture
 from staffgauge.llm.sharding import assign_shards, write_shards
+from staffgauge.llm.stages import input_signature, stored_once
+from staffgauge.scratch import scratch_folder
 from staffgauge.session import build_session
 
 
@@ -57,20 +61,40 @@ STAGES = [
 ]
 
 
+def stage_results(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> dict[str, DataFrame]:
+    """What each of the STAGES makes of ``documents``. Each result is written as Parquet and read again.
+
+    They go to a new shared folder, or below ``work_dir``. There, stages that an earlier run finished on the same
+    input files are not run again. Name another folder after changing a stage or its settings.
+    """
+    docs, results = read_table(spark, sf_dir), {}
+    if work_dir:
+        folder = f"{work_dir}/{input_signature(docs, read_table(spark, sf_dir, 'benchmark'))}"
+    else:
+        folder = scratch_folder(spark, "pipeline")
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = results[name] = stored_once(spark, f"{folder}/{number}-{name}", partial(stage, spark, docs, sf_dir))
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the STAGES to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = finish_phase(stage(spark, docs, sf_dir), name)
-    return docs
+    """The ``documents`` that pass all STAGES, with their shards and slots."""
+    *_, sharded = stage_results(spark, sf_dir).values()
+    return sharded
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new folder for the shards")
-    args = parser.parse_args()
-    write_shards(run(build_session(), args.input), args.output)
+    parser.add_argument("--work", help="shared folder for the stages' results, from which a stopped run goes on")
+    args, spark = parser.parse_args(arguments), SparkSession.getActiveSession() or build_session()
+    if storage.exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    results = {"input": read_table(spark, args.input)} | stage_results(spark, args.input, args.work)
+    write_shards(results["sharding"], args.output)
+    for name, docs in results.items():
+        print(f"{name}: {docs.count():,} documents")
 
 
 if __name__ == "__main__":

@@ -1,5 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,18 +29,24 @@ def task_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a query's shuffle files are released as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def finish_phase(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` in the shared folder and release the shuffle files that made them.
 
     A job of several phases then needs the disk of its largest phase, and a lost executor costs one phase at most.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return land(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def id_order() -> Column:

@@ -1,9 +1,11 @@
 """Each stage of the corpus pipeline removes what it is there for, and nothing else."""
 
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from staffgauge.llm.frames import finish_phase
@@ -49,3 +51,52 @@ def test_stage_by_stage(spark, folder):
 def test_no_documents(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "text", "lang", "source", "shard", "slot"] and result.isEmpty()
+
+
+@pytest.fixture
+def calls(monkeypatch) -> list[str]:
+    """Swaps the stages for cheap ones that each drop one ID, and lists the calls to them."""
+    made = []
+
+    def drop(name, doc_id, spark, docs, sf_dir):
+        made.append(name)
+        return docs.where(docs.doc_id != doc_id)
+
+    stages = [(name, partial(drop, name, doc_id)) for doc_id, name in enumerate(["first", "second"])]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, corpus_pipeline.STAGES[-1]])
+    return made
+
+
+def write_documents(folder: str, count: int) -> None:
+    rows = [(doc, prose(Random(doc), 10), "aa", "web") for doc in range(count)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), f"{folder}/documents.parquet")
+
+
+def test_a_stopped_run_goes_on_unless_its_input_changed(spark, folder, calls, monkeypatch):
+    def kept() -> list[int]:
+        sharded = corpus_pipeline.stage_results(spark, folder, f"{folder}/work")["sharding"]
+        return sorted(row.doc_id for row in sharded.collect())
+
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 3, 'stopped') IS NULL")
+
+    write_documents(folder, 4)
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="stopped"):
+        patch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], ("second", stop_while_writing)])
+        kept()
+    assert kept() == kept() == [2, 3] and calls == ["first", "second"]
+    write_documents(folder, 5)
+    assert kept() == [2, 3, 4] and calls == ["first", "second"] * 2
+
+
+def test_the_command_line_reports_each_stage_and_refuses_a_used_folder(spark, folder, calls, capsys):
+    write_documents(folder, 34)
+    arguments = ["--input", folder, "--output", f"{folder}/shards"]
+    corpus_pipeline.main(arguments)
+    counts = {"input": 34, "first": 33, "second": 32, "sharding": 32}
+    assert capsys.readouterr().out.splitlines() == [f"{name}: {count} documents" for name, count in counts.items()]
+    sizes = spark.read.parquet(f"{folder}/shards").groupBy("shard").count()
+    assert dict(rows_of(sizes)) == dict.fromkeys(range(16), 2)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert calls == ["first", "second"]
