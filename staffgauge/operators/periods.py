@@ -22,11 +22,6 @@ def number_spells(periods: DataFrame, keys: Sequence[str], first: str, last: str
     return marked.withColumn("spell_no", spell_no).drop("_opens")
 
 
-def run_of_days(day: str, *keys: str) -> Column:
-    """A value that consecutive days of one key share, for rows with distinct days per key."""
-    return F.date_sub(day, F.row_number().over(Window.partitionBy(*keys).orderBy(day)))
-
-
 def day_bits(first: str, last: str, frame_first: str, frame_last: str) -> Column:
     """One bit for each day of a frame (a week, a month) that a period overlapping it covers.
 

@@ -81,6 +81,34 @@ def priority_leave(leaves: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES)
     )
 
 
+def absence_stretches(leaves: DataFrame, first: date, last: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each person's ``absences`` from ``first`` to ``last``: ``away_on``, ``back_on`` and the deciding leave's flags.
+
+    The deciding leave can change only where one of the person's leaves begins or ends, so it is chosen once per
+    such boundary. Of leaves that cover the same days only the best is listed, so the calendar bounds each list.
+    """
+    flags = ["is_long_medical", "is_vacation"]
+    covered = f"greatest(start_date, DATE '{first}') AS away_on", f"least(end_date, DATE '{last}') + 1 AS back_on"
+    contenders = (
+        leaves.where(overlaps(first, last))
+        .where("end_date IS NULL OR end_date >= start_date")
+        .groupBy("person_id", *map(F.expr, covered))
+        .agg(F.max(ranked_leave(F.lit(True))).alias("leave"))
+    )
+    flagged = unpack_leave(contenders, rules).withColumn("is_long_medical", is_long_medical(rules))
+    entries = F.collect_list(F.struct("leave_days", "leave_start", "away_on", "back_on", *flags))
+    listed = flagged.groupBy("person_id").agg(F.sort_array(entries, asc=False).alias("leaves"))
+    listed = with_parsed(listed, bounds=F.sort_array(F.array_union("leaves.away_on", "leaves.back_on")))
+
+    def stretch(day: Column, number: Column) -> Column:
+        deciding = F.get(F.filter("leaves", lambda leave: (leave["away_on"] <= day) & (day < leave["back_on"])), 0)
+        days = day.alias("away_on"), F.get("bounds", number + 1).alias("back_on")
+        return F.struct(*days, *(deciding[flag].alias(flag) for flag in flags))
+
+    absences = F.filter(F.transform("bounds", stretch), lambda away: away["is_long_medical"] | away["is_vacation"])
+    return listed.select("person_id", absences.alias("absences"))
+
+
 def absences_by_day(leaves: DataFrame, days: Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The people and ``as_of`` days whose deciding leave ``is_long_medical`` or ``is_vacation``.
 

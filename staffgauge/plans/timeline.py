@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from staffgauge.functions.dates import inclusive_days
 from staffgauge.operators.joins import lookup
-from staffgauge.operators.periods import number_spells, run_of_days
+from staffgauge.operators.periods import number_spells
 from staffgauge.plans import staffing
 from staffgauge.plans.feeds import Feeds, single_run
-from staffgauge.plans.leaves import absences_by_day, overlaps
+from staffgauge.plans.leaves import absence_stretches
 
 
 @single_run
@@ -22,16 +22,8 @@ def capacity_stretches(feeds: Feeds, first: date, last: date) -> DataFrame:
     """
     if first > last:
         raise ValueError(f"The range from {first} to {last} is empty")
-    start, end, flags = f"DATE '{first}'", f"DATE '{last}'", ["is_long_medical", "is_vacation"]
-    leaves = feeds.leaves.where(overlaps(first, last)).where("end_date IS NULL OR end_date >= start_date")
-    absences = (
-        absences_by_day(leaves, F.expr(f"sequence(greatest(start_date, {start}), least(end_date, {end}))"), feeds.rules)
-        .withColumn("run", run_of_days("as_of", "person_id", *flags))
-        .groupBy("person_id", *flags, "run")
-        .agg(F.expr("min(as_of) AS away_on"), F.expr("max(as_of) + 1 AS back_on"))
-        .groupBy("person_id")
-        .agg(F.collect_list(F.struct("away_on", "back_on", *flags)).alias("absences"))
-    )
+    start, end = f"DATE '{first}'", f"DATE '{last}'"
+    absences = absence_stretches(feeds.leaves, first, last, feeds.rules)
     # A person's list has at most one entry per day. The null entry added to it carries their full capacity.
     steps = (
         lookup(staffing.posts(feeds), absences, "person_id")
