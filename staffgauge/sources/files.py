@@ -24,7 +24,7 @@ from staffgauge.sources.layouts import FEED_PATTERNS
 _LISTING = pa.schema(
     {"folder": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "uri": pa.string()}
 )
-LISTING_SCHEMA = "file_id bigint, folder string, file_name string, modified_at timestamp, uri string"
+LISTING_SCHEMA = "file_id bigint, folder string, file_name string, modified_at timestamp, uri string, replaces boolean"
 # So many file IDs take about 100 MB as a broadcast.
 BROADCAST_FILES = 4_000_000
 
@@ -46,16 +46,21 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         .mapInArrow(partial(_list_folders, root=root), from_arrow_schema(_LISTING))
     )
     # Storing the listing gives every later step the same view, whatever arrives during the run.
-    return land(listing.withColumn("file_id", F.xxhash64("uri")), "listing")
+    return land(listing.withColumn("file_id", F.xxhash64("uri", "modified_at")), "listing")
 
 
 def record_arrivals(spark: SparkSession, root: str, ledger: str) -> None:
-    """Append the files below ``root`` that are not in it yet to the Parquet folder ``ledger``, which streams read."""
-    files = list_files(spark, root)
-    if storage.exists(spark, ledger):
-        files = files.join(spark.read.schema(LISTING_SCHEMA).parquet(ledger), "uri", "left_anti")
-    if not (files.isEmpty() and storage.exists(spark, ledger)):
-        files.write.parquet(ledger, mode="append")
+    """Append the files below ``root`` that are not in it yet to the Parquet folder ``ledger``, which streams read.
+
+    A file that is saved again under its name arrives again, with a new ``file_id`` and with ``replaces`` set.
+    """
+    if not storage.exists(spark, ledger):
+        spark.createDataFrame([], LISTING_SCHEMA).write.parquet(ledger)
+    recorded = spark.read.schema(LISTING_SCHEMA).parquet(ledger)
+    known = recorded.selectExpr("uri", "true AS replaces").distinct()
+    files = list_files(spark, root).join(recorded, ["uri", "modified_at"], "left_anti")
+    if not files.isEmpty():
+        files.join(known, "uri", "left").write.parquet(ledger, mode="append")
 
 
 def feed_of(file_name: str = "file_name") -> Column:
@@ -67,10 +72,12 @@ def feed_of(file_name: str = "file_name") -> Column:
 def newest_files(files: DataFrame) -> DataFrame:
     """Per folder and feed, the number of ``candidates`` and the ``newest`` one; the smaller name wins a tie.
 
-    Stray files gather under a null feed. This is a plain aggregate, so it works on a stream too.
+    Stray files gather under a null feed, and a file that ``replaces`` another is no further candidate. This is a
+    plain aggregate, so it works on a stream too.
     """
+    candidates = F.expr("count_if(replaces IS NOT TRUE)" if "replaces" in files.columns else "count(*)")
     newest = "min(struct(-unix_micros(modified_at) AS age, file_name, file_id, modified_at)) AS newest"
-    return files.groupBy("folder", feed_of().alias("feed")).agg(F.expr("count(*) AS candidates"), F.expr(newest))
+    return files.groupBy("folder", feed_of().alias("feed")).agg(candidates.alias("candidates"), F.expr(newest))
 
 
 def latest_snapshot(files: DataFrame) -> DataFrame:

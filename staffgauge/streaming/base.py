@@ -87,7 +87,7 @@ class StreamJob(ABC):
             query.stop()
 
     def follow_folders(self, root: str, every: str | None = None) -> None:
-        """``run`` the job over the files that are moved, whole and under new names, into folders below ``root``."""
+        """``run`` the job over the files that are moved whole into folders below ``root``, under new or old names."""
         poll = partial(record_arrivals, self.spark, root, f"{self.folder}/arrivals")
         poll()
         self.run(self.spark.readStream.schema(LISTING_SCHEMA).parquet(f"{self.folder}/arrivals"), every, poll)
