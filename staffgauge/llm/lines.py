@@ -18,12 +18,13 @@ DOCUMENT = ["doc", "version"]
 PLACE = [*DOCUMENT, "line_no"]
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_length: int = 1) -> DataFrame:
     """Remove from ``text`` every line within one edit of an earlier line anywhere in the corpus.
 
     An edit inserts, deletes or replaces a character. Lines end at line feeds, and come in order of ``doc_id``
     and position. The earlier line counts even if it is removed in turn. Adds ``n_lines``, and the numbers (from
-    0) of the lines removed as ``exact_repeats`` and as ``near_repeats``.
+    0) of the lines removed as ``exact_repeats`` and as ``near_repeats``. Lines of fewer than ``min_length``
+    characters take no part; raise it for code or lists, whose brackets and numbers are all one edit apart.
 
     Blank lines always stay, and a null text stays null with no lines. Rows without an ID come last. Rows equal
     in ID and text are one document and each gets its result; other ties are settled by a hash of the text.
@@ -31,7 +32,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     keyed = boxed(docs, doc=id_order(), version=F.xxhash64("text"))
-    lines = _lines(keyed)
+    lines = _lines(keyed).where(F.col("length") >= min_length)
     both = F.lit(0), F.lit(1)
     halves = [_context(deleted, half, _half_width(deleted)) for deleted in both for half in both]
     distinct = lines.groupBy("digest", "check", F.array(*halves).alias("contexts")).agg(

@@ -59,5 +59,11 @@ def test_odd_rows(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines"), [*expected, (5, long, 1), (6, "", 1), (7, "ofur", 2)])
 
 
+def test_short_lines_can_be_spared(spark):
+    rows = [(1, "ñ🙂\n}\nabc\n}"), (2, "ñ🙂\n]\nñ🙂!\nab\nabd\nabc")]
+    cleaned = drop_repeated_lines(corpus(spark, rows), min_length=3)
+    assert_same_rows(cleaned, [(*rows[0], 4, [], []), (2, "ñ🙂\n]\nñ🙂!\nab", 6, [5], [4])])
+
+
 def test_no_rows(spark):
     assert rows_of(drop_repeated_lines(corpus(spark, []))) == []
