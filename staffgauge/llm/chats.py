@@ -32,7 +32,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     ``id`` and ``parent`` are keys that sort by turn. Quotes whose original is missing go too, but link nothing.
 
     Equal rows are one message. A null text is empty, a null role is "unknown", and messages without a turn come
-    last. Those without ``conv_id`` form one conversation. Equal turns are ordered by hash. Other columns are ignored.
+    last. Those without ``conv_id`` form one conversation. Equal turns are ordered by hash. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
     """
     parsed = _parse(messages)
     return _with_bodies(_links(parsed), parsed).select("conv_id", "turn", "role", "body", "reply_to", "id", "parent")
@@ -44,6 +45,8 @@ def build_conversations(messages: DataFrame, part_messages: int = 1000, template
     Each message is followed by its replies, earliest first, and theirs. Messages that reply to none keep the order
     of their turns. A conversation of over ``part_messages`` messages goes on in further rows, numbered by ``part``.
     """
+    if part_messages < 1:
+        raise ValueError("A part needs at least one message")
     parsed = _parse(messages)
     numbered = running_totals(_branches(_links(parsed)), ["conversation", "branches", "id"], number=F.lit(1))
     numbered = finish_phase(numbered.select("conversation", "id", "parent", "number"), "reply-order")

@@ -3,6 +3,8 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from staffgauge.llm.chats import build_conversations, link_quotes
 from tests.llm.corpora import prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
@@ -65,3 +67,8 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert rows_of(build_conversations(frame(spark, MESSAGES, []))) == []
+
+
+def test_parts_cannot_be_empty(spark):
+    with pytest.raises(ValueError, match="at least one message"):
+        build_conversations(frame(spark, MESSAGES, []), part_messages=0)
