@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import code_points, sliding
 from staffgauge.llm.frames import boxed, prepare_python_tasks, task_text, unboxed
+from staffgauge.session import ship_with_tasks
 
 # One anchor of a fingerprint: its hash, and its distance in characters from the anchor before.
 ANCHOR = np.dtype([("hash", "<u4"), ("gap", "u1")])
@@ -61,6 +62,33 @@ def fingerprint_documents(
     return unboxed(boxed(docs, found=compare_rows(texts)), **{name: F.col("found")[name] for name in added})
 
 
+def likeness_of(first: Column | str, second: Column | str) -> Column:
+    """The ``likeness`` of two columns of stored fingerprints, without their texts. Null counts as empty."""
+    ship_with_tasks()
+
+    @F.arrow_udf("double")
+    def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        pairs = zip(firsts.fill_null("").to_pylist(), seconds.fill_null("").to_pylist())
+        return pa.array([likeness(*pair) for pair in pairs], pa.float64())
+
+    return compare(first, second)
+
+
+def anchors_of(fingerprints: Column | str) -> Column:
+    """The ``anchor`` hashes of stored fingerprints, each with its ``position``. Null counts as empty.
+
+    Joined on ``anchor``, the rows of a passage that two texts share all differ in position by the same amount.
+    """
+    ship_with_tasks()
+
+    @F.arrow_udf("array<struct<anchor long, position long>>")
+    def decode(encoded: pa.Array) -> pa.Array:
+        rows = [list(zip(*map(np.ndarray.tolist, anchors(text)))) for text in encoded.fill_null("").to_pylist()]
+        return pa.array(rows, pa.list_(pa.struct({"anchor": pa.int64(), "position": pa.int64()})))
+
+    return decode(fingerprints)
+
+
 def fingerprint(text: str | None, syncmers: Syncmers = Syncmers()) -> str:
     if not text:
         return ""

@@ -8,7 +8,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import code_points
-from staffgauge.llm.fingerprints import Syncmers, anchors, fingerprint, fingerprint_documents, likeness, run_hashes
+from staffgauge.llm.fingerprints import (
+    Syncmers,
+    anchors,
+    anchors_of,
+    fingerprint,
+    fingerprint_documents,
+    likeness,
+    likeness_of,
+    run_hashes,
+)
 from tests.llm.corpora import assert_clashes_survive, corpus, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -69,3 +78,18 @@ def test_bytes_that_are_no_text_are_read_as_replacement_characters(spark):
 
 def test_no_rows(spark):
     assert rows_of(fingerprint_documents(corpus(spark, []))) == []
+
+
+def test_stored_fingerprints_are_compared_and_aligned_without_their_texts(spark):
+    random = Random(0)
+    passage, lead = prose(random, 200), "🙂" + prose(random, 50, "bb")
+    texts = {1: passage, 2: lead + passage, 3: prose(random, 200, "cc"), 4: None}
+    stored = fingerprint_documents(corpus(spark, texts.items())).selectExpr("doc_id", "nullif(fingerprint, '') AS kept")
+
+    near = dict(rows_of(stored.select("doc_id", likeness_of("kept", F.lit(fingerprint(passage))))))
+    assert 0.7 < near.pop(2) < 1 and near == {1: 1, 3: 0, 4: 0}
+
+    placed = stored.select("doc_id", F.inline(anchors_of("kept")))
+    shared = placed.join(placed.toDF("other", "anchor", "other_position"), "anchor").where("doc_id < other")
+    shifts = shared.selectExpr("doc_id", "other", "other_position - position").distinct()
+    assert rows_of(shifts) == [(1, 2, len(lead))]
