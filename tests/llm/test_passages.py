@@ -58,6 +58,14 @@ def test_in_the_sample_corpus_only_repeats_go_and_no_long_one_stays(spark, sampl
     assert removals > 100
 
 
+def test_repeats_of_just_over_fifty_words_are_found(spark, sample_texts):
+    random = Random(0)
+    passages = [" ".join(words[-51:]) for text in sample_texts.values() if len(words := text.split()) > 120]
+    texts = [f"{random.randbytes(40).hex()} {passage} {random.randbytes(40).hex()}" for passage in passages * 2]
+    later = drop_repeated_passages(corpus(spark, enumerate(texts))).where(f"doc_id >= {len(passages)}")
+    assert len(passages) > 100 and rows_of(later.where("removed_chars = 0").select("text")) == []
+
+
 def test_odd_rows(spark):
     random = Random(0)
     long, twice, twin = prose(random, 150_000), prose(random, 100) + " ", prose(random, 100)
