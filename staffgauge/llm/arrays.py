@@ -1,5 +1,7 @@
 """NumPy views of texts, for use inside tasks."""
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+PORTION_BYTES = 4 << 20
+
 
 class Runs(NamedTuple):
     """The values of several texts laid end to end, and how many belong to each text."""
@@ -25,6 +29,13 @@ class Runs(NamedTuple):
         return [self.values[start:end] for start, end in zip(offsets, offsets[1:])]
 
 
+def portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of PORTION_BYTES and one text at most, which bound the memory that work on them takes."""
+    sizes = pc.binary_length(texts).to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // PORTION_BYTES, prepend=-1))
+    return (texts[start:end] for start, end in pairwise([*starts, len(texts)]))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, with the shifts and multipliers of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
