@@ -1,8 +1,11 @@
 """The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``) and ``benchmark.parquet``.
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
+``benchmark.parquet`` and ``embeddings.parquet`` (``vec_id``, ``embedding``, ``label``).
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,16 @@ from staffgauge.llm.contamination import mark_contamination
 from staffgauge.llm.jaccard import similarity_classes
 from staffgauge.llm.language import fit_languages, identify_languages
 from staffgauge.llm.lines import drop_repeated_lines
+from staffgauge.llm.manifest import audit, build_manifest
 from staffgauge.llm.mixing import Margin, Mixture, keyword_topic, mix, token_count
+from staffgauge.llm.negatives import mine_hard_negatives
 from staffgauge.llm.passages import drop_repeated_passages
+from staffgauge.llm.pieces import PieceModel, decode_ids, encode_texts
 from staffgauge.llm.scoring import count_corpus, score_documents
 from staffgauge.llm.sharding import Ring, assign_shards
 
 TRAINING_RING = Ring(shards=16)
+PIECE_MODEL = "piece_bpe_32k.model"
 # Text that marks a document's topic. The first topic that matches is taken.
 TOPIC_KEYWORDS = {
     "legal": ["License", "license", "Copyright", "rights reserved"],
@@ -100,3 +107,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(sort_array(cast(items AS array<string>)), ','), 256) AS items_sha256",
         "size(hit_words) > 0 AS contaminated",
     )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of pieces, digests of their IDs and of the decoded text, and the bytes they span.
+
+    The PIECE_MODEL lies in ``tokenizer_dir``, by default the folder that the variable TOKENIZER_DIR names.
+    """
+    model = PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = encode_texts(read_table(spark, data_dir).select("doc_id", "text"), model, add_end=True)
+    return encoded.select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        F.expr("sha2(concat_ws(' ', cast(ids AS array<string>)), 256) AS ids_sha256"),
+        F.sha2(decode_ids("ids", model), 256).alias("decoded_sha256"),
+        F.expr("bigint(element_at(ends, -1) - starts[0]) AS spanned_bytes"),
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives among all rows for each of five positives of every fiftieth ID."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def manifest_audit(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's place in the Merkle manifest of ``docs``, and whether its row in ``copy`` still proves it."""
+    siblings = "sha2(concat_ws('', transform(proof, step -> step.before || step.after)), 256) AS proof_sha256"
+    audited = audit(build_manifest(docs), copy)
+    return audited.selectExpr("doc_id", "leaf", "subroot", "root", siblings, "folded_root", "verified")

@@ -1,4 +1,4 @@
-"""Two results of ``queries`` in DuckDB SQL. They compare everything with everything, so they suit small tables only."""
+"""Results of ``queries`` in DuckDB SQL. They compare everything with everything, so they suit small tables only."""
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -46,3 +46,68 @@ BENCHMARK_CONTAMINATION_SQL = f"""
            sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
     FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN hits USING (doc_id)
     GROUP BY doc_id, n_words"""
+
+TRAINING_TRIPLES_SQL = """
+    WITH
+    vectors AS (
+        SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS vector
+        FROM embeddings WHERE label IS NOT NULL AND len(vector) = len(embedding)),
+    scores AS (
+        SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+               coalesce(list_sum([a.vector[i] * b.vector[i] FOR i IN range(1, len(a.vector) + 1)]), 0)::BIGINT AS score
+        FROM vectors a JOIN vectors b ON a.vec_id != b.vec_id WHERE a.vec_id % 50 = 0),
+    positives AS (
+        SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE is_alike
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+    SELECT anchor_id, positive_id,
+           (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+           vec_id AS negative_id, positive_score, score AS negative_score
+    FROM positives JOIN scores USING (anchor_id)
+    WHERE NOT is_alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+    QUALIFY rank <= 3"""
+
+_LEAF = " || ".join(
+    f"coalesce(strlen({name}::VARCHAR) || ':' || {name}, '-')"
+    for name in ("doc_id", "source", "lang", "n_chars", "text")
+)
+
+
+def _levels(name: str, foot: str) -> str:
+    """All nodes of the trees over ``foot``. Each node stands for ``span`` of the foot's places."""
+    return f"""{name} AS (
+        SELECT tree, place, digest, 1::BIGINT AS span, count(*) OVER (PARTITION BY tree) AS width FROM {foot}
+        UNION ALL
+        SELECT tree, place // 3, sha256(string_agg(digest, '' ORDER BY place)), span * 3, (width + 2) // 3
+        FROM {name} WHERE width > 1 GROUP BY tree, place // 3, span, width)"""
+
+
+def _steps(part: int, nodes: str, tree: str, place: str) -> str:
+    """For each leaf and level, the siblings before and after the node above ``place``."""
+    return f"""
+        SELECT doc_id, {part} AS part, span,
+               coalesce(string_agg(n.digest, '' ORDER BY n.place) FILTER (n.place < {place} // span), '') AS before,
+               coalesce(string_agg(n.digest, '' ORDER BY n.place) FILTER (n.place > {place} // span), '') AS after
+        FROM leaves JOIN {nodes} n ON n.tree = {tree} AND n.place // 3 = {place} // span // 3 AND width > 1
+        GROUP BY doc_id, span"""
+
+
+# Audits the table ``copy`` against the manifest of ``documents``.
+MANIFEST_AUDIT_SQL = f"""
+    WITH RECURSIVE
+    leaves AS (
+        SELECT doc_id, sha256({_LEAF}) AS digest, dense_rank() OVER (ORDER BY source NULLS FIRST) - 1 AS tree,
+               row_number() OVER (PARTITION BY source ORDER BY doc_id) - 1 AS place
+        FROM documents),
+    {_levels("lower_nodes", "leaves")},
+    subroots AS (SELECT 0 AS tree, tree AS place, digest FROM lower_nodes WHERE width = 1),
+    {_levels("upper_nodes", "subroots")},
+    steps AS ({_steps(0, "lower_nodes", "leaves.tree", "leaves.place")}
+        UNION ALL {_steps(1, "upper_nodes", "0", "leaves.tree")}),
+    proofs AS (SELECT doc_id, list(before || '*' || after ORDER BY part, span) AS proof FROM steps GROUP BY doc_id)
+    SELECT doc_id, leaves.digest AS leaf, subroots.digest AS subroot,
+           (SELECT digest FROM upper_nodes WHERE width = 1) AS root,
+           sha256(replace(coalesce(array_to_string(proof, ''), ''), '*', '')) AS proof_sha256,
+           list_reduce(list_prepend(found, proof), lambda node, step: sha256(replace(step, '*', node))) AS folded_root,
+           folded_root IS NOT DISTINCT FROM (SELECT digest FROM upper_nodes WHERE width = 1) AS verified
+    FROM leaves JOIN subroots ON subroots.place = leaves.tree LEFT JOIN proofs USING (doc_id)
+    LEFT JOIN (SELECT doc_id, sha256({_LEAF}) AS found FROM copy) USING (doc_id)"""

@@ -6,20 +6,37 @@ import pytest
 from staffgauge.llm import queries, queries_sql
 from tests.support import assert_same_rows
 
+# The damage is made up for the test.
+SPOILT_COPY = """
+    SELECT doc_id, source, lang, n_chars, IF(doc_id % 3 = 0, text || '!', text) AS text
+    FROM {documents} WHERE doc_id != 7"""
+
+
+def triples(spark, data_dir):
+    return queries.training_triples(queries.read_table(spark, data_dir, "embeddings"))
+
+
+def audit_of_a_spoilt_copy(spark, data_dir):
+    docs = queries.read_table(spark, data_dir)
+    return queries.manifest_audit(docs, spark.sql(SPOILT_COPY, documents=docs))
+
 
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
         (queries.near_duplicate_classes, queries_sql.NEAR_DUPLICATE_CLASSES_SQL),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION_SQL),
+        (triples, queries_sql.TRAINING_TRIPLES_SQL),
+        (audit_of_a_spoilt_copy, queries_sql.MANIFEST_AUDIT_SQL),
     ],
-    ids=["near duplicates", "contamination"],
+    ids=["near duplicates", "contamination", "triples", "manifest"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, sql):
     result = query(spark, sample_dir)
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        database.sql(SPOILT_COPY.format(documents="documents")).create_view("copy")
         expected = database.sql(sql)
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
