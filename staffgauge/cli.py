@@ -17,8 +17,6 @@ from staffgauge.session import build_session
 from staffgauge.sinks.reports import FORMAT_OPTIONS, ReportStore
 from staffgauge.sources.exports import REPORT_TABLES, STAFF_TABLES, FeedError, read_export
 from staffgauge.sources.files import list_files
-from staffgauge.sources.legacy import read_any
-from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.files import SnapshotTracker, WorkbookIngest
 from staffgauge.streaming.leaves import LeaveIntakeMonitor, PriorityLeaveTracker, StoreGapTracker
 from staffgauge.streaming.reports import FolderReportRefresh
@@ -58,7 +56,7 @@ def run_folders(spark: SparkSession, args: Namespace) -> None:
     """Publish a report for every folder of spreadsheet files in the input folder."""
     files, rules, as_of = _files(spark, args), _rules(args), args.as_of
     reports = ReportStore(spark, args.output, split_by="folder" if args.split_folders else None)
-    intake = folders.check_folders(files, rules, read_any if args.binary_formats else read_xlsx, args.budget_sheet)
+    intake = folders.check_folders(files, rules, args.budget_sheet)
     # Stopping here keeps a mistyped input path from replacing the day's report with an empty one.
     if intake.usable_folders().isEmpty():
         folders.publish_input_check(files, intake, reports, as_of)
@@ -163,7 +161,6 @@ def build_parser() -> ArgumentParser:
     from_files.add_argument("--workbooks", action="store_true", help="also write each folder's report as .xlsx")
     from_files.add_argument("--readers-headers", action="store_true", help="write those under the readers' headers")
     from_files.add_argument("--chain", action="store_true", help="also merge the folders into one report")
-    from_files.add_argument("--binary-formats", action="store_true", help="also read .xls and .xlsb files")
     from_files.add_argument("--split-folders", action="store_true", help="give each folder its own output files")
     command("drift", run_drift, dated, filed)
     locate = commands.add_parser("locate", help=run_locate.__doc__, description=run_locate.__doc__, parents=[dated])

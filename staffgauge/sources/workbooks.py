@@ -6,8 +6,7 @@ A *grid* has a row for each non-empty sheet row: the columns that identify its f
 
 import marshal
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -19,8 +18,6 @@ from staffgauge.operators.reduce import stack
 from staffgauge.session import ship_with_tasks
 from staffgauge.sources.xlsx import SheetRow, read_xlsx
 
-Reader = Callable[[bytes], Iterator[SheetRow]]
-
 FILE_COLUMNS = ("file_id", "folder", "file_name")
 DECODED_SCHEMA = (
     "file_id bigint, folder string, file_name string, kind string, "
@@ -32,7 +29,7 @@ ROWS_PER_BATCH = 10_000
 LANES = 8
 
 
-def decode_workbooks(files: DataFrame, reader: Reader = read_xlsx) -> DataFrame:
+def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode a table or stream of files where they lie, without shuffling their bytes.
 
     Each file gives one record of ``kind`` "file", with a ``reason`` if it is unreadable, and a readable one
@@ -41,7 +38,7 @@ def decode_workbooks(files: DataFrame, reader: Reader = read_xlsx) -> DataFrame:
     ship_with_tasks()
     content = "file_bytes" if "file_bytes" in files.columns else "uri"
     lanes = stack(files.where(f"pmod(xxhash64(file_id), {LANES}) = {lane}") for lane in range(LANES))
-    return lanes.select(*FILE_COLUMNS, content).mapInArrow(partial(_decode, reader=reader), DECODED_SCHEMA)
+    return lanes.select(*FILE_COLUMNS, content).mapInArrow(_decode, DECODED_SCHEMA)
 
 
 def grid_of(decoded: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def cells_of(grid: DataFrame, file_keys: Sequence[str] = ("file_id",)) -> DataFr
     return cells.select(*file_keys, "sheet_index", "src_row", "cell_index", "sheet", "value")
 
 
-def read_whole(content: bytes, reader: Reader) -> tuple[Iterable[SheetRow], str | None]:
+def read_whole(content: bytes) -> tuple[Iterable[SheetRow], str | None]:
     """All of a file's rows, or none and the reason. Damage can surface as nearly any exception.
 
     The rows wait in compressed batches until the file has proved sound, so they take about as much memory as it does.
@@ -67,7 +64,7 @@ def read_whole(content: bytes, reader: Reader) -> tuple[Iterable[SheetRow], str
     if not content:
         return (), "the file is empty"
     try:
-        held = [zlib.compress(marshal.dumps(rows), 1) for rows in batched(reader(content), ROWS_PER_BATCH)]
+        held = [zlib.compress(marshal.dumps(rows), 1) for rows in batched(read_xlsx(content), ROWS_PER_BATCH)]
     except MemoryError:
         raise
     except Exception as error:
@@ -75,18 +72,18 @@ def read_whole(content: bytes, reader: Reader) -> tuple[Iterable[SheetRow], str
     return (row for rows in held for row in marshal.loads(zlib.decompress(rows))), None
 
 
-def _decode(batches: Iterator[pa.RecordBatch], reader: Reader) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [column.split()[0] for column in DECODED_SCHEMA.split(", ")]
-    for records in batched(_records(batches, reader), ROWS_PER_BATCH):
+    for records in batched(_records(batches), ROWS_PER_BATCH):
         yield pa.record_batch([pa.array(values, kind) for values, kind in zip(zip(*records), _DECODED_TYPES)], names)
 
 
-def _records(batches: Iterator[pa.RecordBatch], reader: Reader) -> Iterator[tuple]:
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for values in zip(*batch.columns):
             *file, content = (value.as_py() for value in values)
             # A storage error says nothing about the file: it fails the task, which Spark then retries.
-            rows, reason = read_whole(_fetch(content) if isinstance(content, str) else content, reader)
+            rows, reason = read_whole(_fetch(content) if isinstance(content, str) else content)
             yield *file, "file", None, None, None, None, reason
             yield from ((*file, "row", *row, None) for row in rows)
 

@@ -60,8 +60,8 @@ class NumberStyles:
 def read_xlsx(content: bytes) -> Iterator[SheetRow]:
     """The non-empty rows of every sheet. Formulas give their stored result and errors count as empty."""
     with ZipFile(io.BytesIO(content)) as package:
-        book_part = main_part(package)
-        book, links = ElementTree.fromstring(package.read(book_part)), package_links(package, book_part)
+        book_part = _main_part(package)
+        book, links = ElementTree.fromstring(package.read(book_part)), _package_links(package, book_part)
         if not book.tag.endswith("workbook"):
             raise ValueError("the package holds no workbook")
         parts, space = dict(links.values()), book.tag.removesuffix("workbook")
@@ -76,11 +76,11 @@ def read_xlsx(content: bytes) -> Iterator[SheetRow]:
                     yield sheet.attrib["name"], index, number - 1, cells
 
 
-def main_part(package: ZipFile) -> str:
-    return dict(package_links(package, "").values())["officeDocument"]
+def _main_part(package: ZipFile) -> str:
+    return dict(_package_links(package, "").values())["officeDocument"]
 
 
-def package_links(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
+def _package_links(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and path of each part that ``part`` links to, by link ID."""
     folder, name = posixpath.split(part)
     links = ElementTree.fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels")))
@@ -93,7 +93,7 @@ def package_links(package: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def put_cell(cells: list[str | None], column: int, value: str) -> None:
+def _put_cell(cells: list[str | None], column: int, value: str) -> None:
     """Set a cell of a row, keeping the places of skipped cells."""
     if not 0 <= column < MAX_COLUMNS:
         raise ValueError(f"column {column} is outside the sheet")
@@ -125,7 +125,7 @@ def _cells(row: Element, space: str, strings: list[str], styles: NumberStyles) -
             moment = datetime.fromisoformat(value if "-" in value else f"1899-12-30T{value.lstrip('T')}")
             value = (moment.replace(tzinfo=None) + timedelta(seconds=0.5)).isoformat(" ", "seconds")
         if value:
-            put_cell(cells, column - 1, value)
+            _put_cell(cells, column - 1, value)
     return cells
 
 

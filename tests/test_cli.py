@@ -46,7 +46,7 @@ def test_backfill_as_csv_with_other_rules(chain_dir, tmp_path):
 
 
 def test_folders_to_workbooks_and_diagnostics(spark, sample_dir, tmp_path):
-    command = f"folders --from-table --readers-headers --chain --binary-formats --as-of {TODAY}"
+    command = f"folders --from-table --readers-headers --chain --as-of {TODAY}"
     assert run(command, sample_dir, tmp_path) == 0
     assert list(tmp_path.glob("runs/*/*/workbooks/folder=*/FTE_resultado_2026-02-05_000000.xlsx"))
     reports = ReportStore(spark, str(tmp_path))

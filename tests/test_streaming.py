@@ -16,7 +16,6 @@ from staffgauge.sinks.reports import ReportStore
 from staffgauge.sources.exports import declared_schema
 from staffgauge.sources.files import latest_snapshot, list_files
 from staffgauge.sources.workbooks import read_whole
-from staffgauge.sources.xlsx import read_xlsx
 from staffgauge.streaming.base import StreamJob
 from staffgauge.streaming.files import SnapshotTracker, WorkbookIngest
 from staffgauge.streaming.leaves import LeaveIntakeMonitor, PriorityLeaveTracker, StoreGapTracker
@@ -52,7 +51,7 @@ def run_with_a_crash(job: StreamJob, inbox: Path, rows: list[tuple]):
 def test_every_workbook_lands_once(spark, odd_dir, tmp_path):
     files, expected = read_rows(odd_dir, "workbooks"), []
     for *file, _, content in files:
-        decoded, reason = read_whole(content, read_xlsx)
+        decoded, reason = read_whole(content)
         rows = list(decoded)
         cells = sum(value is not None for *_, values in rows for value in values)
         expected.append((*file, "quarantined" if reason else "landed", len({row[1] for row in rows}), len(rows), cells))
