@@ -1,6 +1,8 @@
 """Feeds that arrive as Parquet or CSV tables, with their declared schemas."""
 
+import csv
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -9,12 +11,13 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from staffgauge import storage
-from staffgauge.operators.reduce import stack
+from staffgauge.operators.columns import with_parsed
 from staffgauge.scratch import land
-from staffgauge.session import in_parallel, shuffle_tasks
+from staffgauge.session import in_parallel
+from staffgauge.sources.delimited import split_records
 
 log = logging.getLogger(__name__)
 
@@ -175,18 +178,36 @@ def _read_parquet(spark: SparkSession, path: str, export: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, export: str) -> DataFrame:
-    """Cells may hold line breaks, so Spark cannot split a file. Its rows are dealt out and stored once instead."""
-    starts = spark.read.text(path).where("_metadata.file_block_start = 0")
-    numbered = starts.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
-    headers = numbered.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    parts = []
-    for _, files in sorted(headers.groupBy("header").agg(F.collect_list("file")).collect()):
-        reader, paths = spark.read.options(**CSV_OPTIONS, enforceSchema=False), [unquote(file) for file in files]
-        parts.append(reader.csv(paths, _declared_types(export, reader.csv(paths).schema)))
-    if not parts:
+    """Many tasks parse each file, under its own header. The rows are stored, so that this happens once."""
+    headers, rows, cut_off = split_records(spark, path)
+    if damaged := cut_off.first():
+        raise FeedError(f"Feed {export} ends inside a quoted cell in {unquote(damaged.file)}")
+    texts = sorted(text for (text,) in headers.select(F.col("header").cast("binary")).distinct().collect())
+    if not texts:
         return spark.range(0).select()
-    lost = [name for name in needed_columns(export) if any(name not in part.columns for part in parts)]
-    return land(stack(parts).drop(*lost).repartition(shuffle_tasks(spark)), export)
+    layouts = {f"layout_{n}": _declared_types(export, _named_by(text, export)) for n, text in enumerate(texts)}
+    layout_of = F.coalesce(*(F.when(F.col("header").cast("binary") == t, name) for name, t in zip(layouts, texts)))
+    parsed = rows.join(headers.select("file", layout_of.alias("layout")), "file")
+    for name, schema in layouts.items():
+        cells = F.from_csv("record", schema.toDDL(), CSV_OPTIONS)
+        parsed = with_parsed(parsed, **{name: F.when(F.col("layout") == name, cells)})
+    columns = defaultdict(list)
+    for name, schema in layouts.items():
+        for column in schema.names:
+            columns[column].append(F.col(name)[column])
+    lost = [column for column in needed_columns(export) if len(columns.get(column, ())) < len(layouts)]
+    return land(parsed.select(*(F.coalesce(*cells).alias(name) for name, cells in columns.items())).drop(*lost), export)
+
+
+def _named_by(header: bytes, export: str) -> StructType:
+    """Text columns under the names in a header. Blank and repeated names are told apart by their position."""
+    try:
+        (names,) = csv.reader([header.decode(errors="replace")])
+    except csv.Error as error:
+        raise FeedError(f"Feed {export} has an unreadable header: {error}") from error
+    uses = Counter(name.lower() for name in names)
+    names = [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(names)]
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _declared_types(export: str, stored: StructType) -> StructType:
