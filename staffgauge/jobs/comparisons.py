@@ -17,7 +17,7 @@ from staffgauge.scratch import land
 from staffgauge.sources import conform
 from staffgauge.sources.files import only_chosen, two_newest
 from staffgauge.sources.layouts import REPORT_LAYOUTS, STORE_BUDGET, Layout
-from staffgauge.sources.workbooks import FILE_COLUMNS, decode_workbooks, grid_of
+from staffgauge.sources.workbooks import FILE_COLUMNS, grid_of, scan_workbooks
 
 # What identifies a row where that is not the person, and how fields are read where that is not as normal text.
 ROW_KEYS = {"store_budget": "store_code", "job_catalog": "job_title", "group_factors": "job_group"}
@@ -62,7 +62,7 @@ def export_drift(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     them, so another spelling of the same date or ID is no change.
     """
     pairs, table = land(two_newest(files), "export-pairs"), ["folder", "table_name"]
-    grid = land(grid_of(decode_workbooks(only_chosen(files, pairs))), "grid")
+    grid = land(grid_of(scan_workbooks(only_chosen(files, pairs))), "grid")
     expected = pairs.join(conform.layout_table(files.sparkSession, REPORT_LAYOUTS), "feed")
     located = conform.locate_tables(grid, REPORT_LAYOUTS, FILE_COLUMNS, rules)
     tables = expected.select(*FILE_COLUMNS, "table_name", "is_new").join(located, [*FILE_COLUMNS, "table_name"], "left")

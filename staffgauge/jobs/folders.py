@@ -20,7 +20,7 @@ from staffgauge.sinks.reports import ReportStore
 from staffgauge.sources import conform
 from staffgauge.sources.files import feed_of, latest_snapshot, only_chosen
 from staffgauge.sources.layouts import REPORT_LAYOUTS, STORE_BUDGET
-from staffgauge.sources.workbooks import decode_workbooks, grid_of, outcomes_of
+from staffgauge.sources.workbooks import grid_of, outcomes_of, scan_workbooks
 
 FILE_KEYS = ["folder", "file_name"]
 CHECK_COLUMNS = ("folder", "table_name", "file_name", "problem", "status", "folder_ok")
@@ -45,7 +45,7 @@ def choose_files(files: DataFrame, path: str) -> DataFrame:
 
 def land_workbooks(files: DataFrame, path: str) -> DataFrame:
     """Decode every file into a new stored table and return it. Unreadable files are in it with their reason."""
-    decoded = decode_workbooks(files)
+    decoded = scan_workbooks(files)
     decoded.write.parquet(path, partitionBy="kind")
     return files.sparkSession.read.schema(decoded.schema).parquet(path)
 
@@ -53,7 +53,7 @@ def land_workbooks(files: DataFrame, path: str) -> DataFrame:
 def check_folders(files: DataFrame, rules: Rules = DEFAULT_RULES, budget_sheet: str | None = None) -> Intake:
     """Decode each feed's newest file and check it. An older file never stands in for a broken newest one."""
     chosen = land(latest_snapshot(files), "chosen")
-    decoded = land(decode_workbooks(only_chosen(files, chosen)), "grid")
+    decoded = land(scan_workbooks(only_chosen(files, chosen)), "grid")
     return check_decoded(chosen, decoded, rules, budget_sheet)
 
 

@@ -14,7 +14,7 @@ from staffgauge.scratch import land
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sinks.workbooks import Sheet, write_workbooks
 from staffgauge.sources.conform import with_status
-from staffgauge.sources.workbooks import cells_of, decode_workbooks, grid_of
+from staffgauge.sources.workbooks import cells_of, grid_of, scan_workbooks
 from staffgauge.sources.xlsx import MAX_ROWS
 
 Headers = Mapping[str, Mapping[str, str]]
@@ -130,4 +130,4 @@ def verify_columns(exported: DataFrame, report: Report, headers: Headers) -> Dat
 
 
 def _read_back(exported: DataFrame) -> DataFrame:
-    return grid_of(decode_workbooks(exported.where("uri IS NOT NULL").withColumn("file_id", F.xxhash64("uri"))))
+    return grid_of(scan_workbooks(exported.where("uri IS NOT NULL").withColumn("file_id", F.xxhash64("uri"))))

@@ -59,7 +59,7 @@ def write_workbooks(
 ) -> DataFrame:
     """Write ``<folder>/<key>=<value>/<file_name>`` for each value in the only column of ``books``.
 
-    Returns each key with the ``uri`` of its file, or a null one if its rows don't fit a sheet: rows are never
+    Returns each key with the ``uri`` and ``size`` of its file, or nulls if its rows don't fit a sheet: rows are never
     cut. A file appears only when complete and replaces an earlier one, so retried tasks and reruns are safe.
     """
     ship_with_tasks()
@@ -77,7 +77,8 @@ def write_workbooks(
     )
     names = [sheet.name for sheet in sheets]
     write = partial(_write_books, root=storage.qualify(spark, folder), key=key, file_name=file_name, sheets=names)
-    return cut_lineage(stack([rows.mapInArrow(write, f"{key} string, uri string"), sizes.where(~fits).select(key)]))
+    written = rows.mapInArrow(write, f"{key} string, uri string, size bigint")
+    return land(stack([written, sizes.where(~fits).select(key)]), "written")
 
 
 def _sheet_rows(books: DataFrame, sheet: Sheet, index: int) -> DataFrame:
@@ -126,8 +127,9 @@ def _write_books(
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with files.open_output_stream(draft) as target:
             _write_package(target, sheets, book_rows)
+            size = target.tell()
         files.move(draft, f"{folder}/{file_name}")
-        yield pa.record_batch({key: [value], "uri": [f"{uri}/{quote(file_name)}"]})
+        yield pa.record_batch({key: [value], "uri": [f"{uri}/{quote(file_name)}"], "size": [size]})
 
 
 def _write_package(target: BinaryIO, sheets: list[str], rows: Iterable[tuple]) -> None:

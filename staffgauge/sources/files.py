@@ -1,7 +1,7 @@
 """Input folders: which files they hold, and which of them is each feed's newest export.
 
 A table of files has ``file_id``, ``folder``, ``file_name`` and ``modified_at``, and either the content in
-``file_bytes`` or its location in ``uri``.
+``file_bytes`` or its ``size`` and its location in ``uri``.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,8 @@ from staffgauge.sources.exports import FeedError
 from staffgauge.sources.layouts import FEED_PATTERNS
 
 _LISTING = pa.schema(
-    {"folder": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "uri": pa.string()}
+    {"folder": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC")}
+    | {"size": pa.int64(), "uri": pa.string()}
 )
 LISTING_SCHEMA = "file_id bigint, folder string, file_name string, modified_at timestamp, uri string, replaces boolean"
 # So many file IDs take about 100 MB as a broadcast.
@@ -119,8 +120,8 @@ def _list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.R
             uri = root if folder == "." else f"{root}/{quote(folder)}"
             files, path = storage.task_file_system(uri)
             rows = [
-                dict(zip(_LISTING.names, (folder, info.base_name, info.mtime, f"{uri}/{quote(info.base_name)}")))
+                (folder, info.base_name, info.mtime, info.size, f"{uri}/{quote(info.base_name)}")
                 for info in files.get_file_info(FileSelector(path))
                 if info.is_file
             ]
-            yield pa.RecordBatch.from_pylist(rows, _LISTING)
+            yield pa.RecordBatch.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)

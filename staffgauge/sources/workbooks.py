@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge import storage
-from staffgauge.operators.reduce import stack
 from staffgauge.session import ship_with_tasks
+from staffgauge.sources.balance import balanced
 from staffgauge.sources.xlsx import SheetRow, read_xlsx
 
 FILE_COLUMNS = ("file_id", "folder", "file_name")
@@ -25,8 +25,11 @@ DECODED_SCHEMA = (
 )
 _DECODED_TYPES = (pa.int64(), *[pa.string()] * 4, pa.int32(), pa.int64(), pa.list_(pa.string()), pa.string())
 ROWS_PER_BATCH = 10_000
-# Decoding a file costs about a hundred times as much as reading it, so this many tasks share each input split.
-LANES = 8
+
+
+def scan_workbooks(files: DataFrame) -> DataFrame:
+    """``decode_workbooks`` in tasks that are ``balanced`` by file size. Every file is read once."""
+    return decode_workbooks(balanced(files))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -37,8 +40,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     ship_with_tasks()
     content = "file_bytes" if "file_bytes" in files.columns else "uri"
-    lanes = stack(files.where(f"pmod(xxhash64(file_id), {LANES}) = {lane}") for lane in range(LANES))
-    return lanes.select(*FILE_COLUMNS, content).mapInArrow(_decode, DECODED_SCHEMA)
+    return files.select(*FILE_COLUMNS, content).mapInArrow(_decode, DECODED_SCHEMA)
 
 
 def grid_of(decoded: DataFrame) -> DataFrame:
@@ -82,8 +84,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for values in zip(*batch.columns):
             *file, content = (value.as_py() for value in values)
-            # A storage error says nothing about the file: it fails the task, which Spark then retries.
-            rows, reason = read_whole(_fetch(content) if isinstance(content, str) else content)
+            # Any other storage error says nothing about the file: it fails the task, which Spark then retries.
+            try:
+                rows, reason = read_whole(_fetch(content) if isinstance(content, str) else content)
+            except FileNotFoundError:
+                rows, reason = (), "the file was removed after it was listed"
             yield *file, "file", None, None, None, None, reason
             yield from ((*file, "row", *row, None) for row in rows)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staffgauge.sinks.versions import KeyedTable
 from staffgauge.sources.files import newest_files
 from staffgauge.sources.layouts import FEED_PATTERNS
-from staffgauge.sources.workbooks import DECODED_SCHEMA, FILE_COLUMNS, decode_workbooks
+from staffgauge.sources.workbooks import DECODED_SCHEMA, FILE_COLUMNS, scan_workbooks
 from staffgauge.streaming.base import StreamJob, store_updates
 
 
@@ -41,7 +41,7 @@ class WorkbookIngest(StreamJob):
     export = "workbooks"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        decoded = decode_workbooks(arrivals)
+        decoded = scan_workbooks(arrivals)
         return decoded.writeStream.format("parquet").partitionBy("kind").option("path", f"{self.folder}/landed")
 
     def landed(self) -> DataFrame:

@@ -17,7 +17,7 @@ from staffgauge.sinks.reports import ReportStore
 from staffgauge.sinks.versions import KeyedTable, VersionLog
 from staffgauge.sources.exports import FeedError
 from staffgauge.sources.files import latest_snapshot, only_chosen
-from staffgauge.sources.workbooks import DECODED_SCHEMA, decode_workbooks
+from staffgauge.sources.workbooks import DECODED_SCHEMA, scan_workbooks
 from staffgauge.streaming.base import StreamJob
 
 
@@ -83,7 +83,7 @@ class FolderReportRefresh(StreamJob):
         changed = self._choices.changed_in(batch)
         if changed.isEmpty():
             return
-        self._decoded.commit(batch, decode_workbooks(only_chosen(files, changed)))
+        self._decoded.commit(batch, scan_workbooks(only_chosen(files, changed)))
 
         chosen = land(self._choices.read(only=changed.select("folder")), "chosen")
         decoded = self._decoded.read(_batches_of(chosen)).join(chosen, "file_id", "left_semi").drop("version")
