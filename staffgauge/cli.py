@@ -61,14 +61,24 @@ def run_folders(spark: SparkSession, args: Namespace) -> None:
     if intake.usable_folders().isEmpty():
         folders.publish_input_check(files, intake, reports, as_of)
         raise FeedError(f"No folder is usable; see {reports.path('input_check', as_of)}")
+    # Once a date has workbooks, every rerun replaces them, or their readers would be left with stale ones.
+    settings = _workbook_settings(args) or reports.workbook_settings(as_of)
     with reports.publishing(as_of):
         published = folders.publish_folder_reports(files, intake, reports, as_of, rules)
         daily.publish_diagnostics(published.person_detail, reports, as_of, ["folder"])
         if args.chain:
             chain.consolidate(published, intake, reports, as_of)
-        if args.workbooks or args.readers_headers:
-            headers = handover.READERS_HEADERS if args.readers_headers else None
-            handover.export_workbooks(published, intake, reports, as_of, headers)
+        if args.trace:
+            reports.write("source_trace", as_of, folders.trace_to_cells(intake, as_of, rules))
+        if settings:
+            handover.export_workbooks(published, intake.checks, reports, as_of, **settings)
+
+
+def run_deliver(spark: SparkSession, args: Namespace) -> None:
+    """Write the workbooks of a date whose folder reports are published, or finish a delivery that was stopped."""
+    reports = ReportStore(spark, args.output)
+    settings = _workbook_settings(args) or reports.workbook_settings(args.as_of) or {}
+    handover.export_published(reports, args.as_of, **settings)
 
 
 def run_drift(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +91,7 @@ def run_locate(spark: SparkSession, args: Namespace) -> None:
     reports = ReportStore(spark, args.output)
     for table in sorted(reports.tables(args.as_of)):
         print(table, reports.path(table, args.as_of), sep="\t")
-    for path in reports.unused_runs(args.as_of):
+    for path in reports.unused_runs(args.as_of) + reports.workbooks.abandoned_drafts():
         print("(unused)", path, sep="\t")
 
 
@@ -104,7 +114,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the leave exports (Parquet) or folders of spreadsheet files that arrive in the input folder."""
     job = STREAM_JOBS[args.job](spark, args)
     if job.export == "workbooks" and not args.from_table:
-        job.follow_folders(args.input, args.every)
+        job.follow_folders(args.input, args.every, args.quiet_seconds)
     else:
         job.run(job.watch(args.input), args.every)
 
@@ -118,9 +128,7 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 STREAM_JOBS = {
     "ingest": lambda spark, args: WorkbookIngest(spark, args.output),
     "snapshots": lambda spark, args: SnapshotTracker(spark, args.output),
-    "folder-reports": lambda spark, args: FolderReportRefresh(
-        spark, args.output, args.as_of, _rules(args), args.budget_sheet
-    ),
+    "folder-reports": lambda spark, args: _folder_reports(spark, args),
     "leave-intake": lambda spark, args: LeaveIntakeMonitor(spark, args.output, _rules(args)),
     "priority-leave": lambda spark, args: PriorityLeaveTracker(spark, args.output, args.as_of, _rules(args)),
     "store-gap": lambda spark, args: StoreGapTracker(
@@ -130,13 +138,15 @@ STREAM_JOBS = {
 
 
 def build_parser() -> ArgumentParser:
-    dated, formatted, filed, ruled = (ArgumentParser(add_help=False) for _ in range(4))
+    dated, formatted, filed, ruled, handed = (ArgumentParser(add_help=False) for _ in range(5))
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="evaluation date (today)")
     formatted.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
     filed.add_argument("--from-table", action="store_true", help="take spreadsheet files from a workbooks table")
     ruled.add_argument("--long-leave-days", type=int, default=DEFAULT_RULES.long_leave_days)
     ruled.add_argument("--collapse-duplicates", action="store_true", help="count each person once per store")
     ruled.add_argument("--hr-titles-only", action="store_true", help="never fall back on the roster's titles")
+    handed.add_argument("--workbooks", action="store_true", help="keep each folder's report as .xlsx at a fixed path")
+    handed.add_argument("--readers-headers", action="store_true", help="write those under the readers' headers")
     fed = ArgumentParser(add_help=False, parents=[ruled])
     fed.add_argument("--budget-sheet", help="use this budget sheet instead of the latest month's")
 
@@ -145,9 +155,10 @@ def build_parser() -> ArgumentParser:
     parser.set_defaults(budget_sheet=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *options: ArgumentParser) -> ArgumentParser:
+    def command(name: str, run: Callable, *options: ArgumentParser, reads_input: bool = True) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
-        added.add_argument("--input", required=True)
+        if reads_input:
+            added.add_argument("--input", required=True)
         added.add_argument("--output", required=True)
         added.set_defaults(run=run)
         return added
@@ -157,21 +168,20 @@ def build_parser() -> ArgumentParser:
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)
     command("restate", run_restate, dated, ruled)
-    from_files = command("folders", run_folders, dated, filed, fed)
-    from_files.add_argument("--workbooks", action="store_true", help="also write each folder's report as .xlsx")
-    from_files.add_argument("--readers-headers", action="store_true", help="write those under the readers' headers")
+    from_files = command("folders", run_folders, dated, filed, fed, handed)
+    from_files.add_argument("--trace", action="store_true", help="also publish the source rows behind every FTE")
     from_files.add_argument("--chain", action="store_true", help="also merge the folders into one report")
     from_files.add_argument("--split-folders", action="store_true", help="give each folder its own output files")
     command("drift", run_drift, dated, filed)
-    locate = commands.add_parser("locate", help=run_locate.__doc__, description=run_locate.__doc__, parents=[dated])
-    locate.add_argument("--output", required=True)
-    locate.set_defaults(run=run_locate)
+    command("deliver", run_deliver, dated, handed, reads_input=False)
+    command("locate", run_locate, dated, reads_input=False)
     command("quarantine", run_quarantine, dated, fed)
     command("upsert-hr", run_upsert_hr)
     command("merge-rosters", run_merge_rosters)
-    stream = command("stream", run_stream, dated, filed, fed)
+    stream = command("stream", run_stream, dated, filed, fed, handed)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
+    stream.add_argument("--quiet-seconds", type=float, default=0, help="let files written to this recently wait")
     stream.add_argument("--feeds", help="folder of the other exports, for store-gap")
     query = command("query", run_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
@@ -208,6 +218,18 @@ def _rules(args: Namespace) -> Rules:
     )
 
 
+def _workbook_settings(args: Namespace) -> dict | None:
+    if args.readers_headers:
+        return {"headers": handover.READERS_HEADERS}
+    return {"headers": None} if args.workbooks else None
+
+
+def _folder_reports(spark: SparkSession, args: Namespace) -> FolderReportRefresh:
+    settings = _workbook_settings(args)
+    handed = {"delivery": ReportStore(spark, args.output).workbooks, **settings} if settings else {}
+    return FolderReportRefresh(spark, args.output, args.as_of, _rules(args), args.budget_sheet, **handed)
+
+
 def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_export(spark, args.input, "workbooks") if args.from_table else list_files(spark, args.input)
 

@@ -30,6 +30,7 @@ DERIVED_TABLES = (
     "workbooks",
     "export_check",
     "restatement",
+    "source_trace",
     "chain_person_detail",
     "chain_store_summary",
     "stores_set_aside",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.jobs.daily import Report, publish_report
 from staffgauge.plans.feeds import Feeds
+from staffgauge.plans.provenance import source_trace
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import land
 from staffgauge.session import side_by_side
@@ -123,6 +124,15 @@ def folder_feeds(intake: Intake, rules: Rules = DEFAULT_RULES) -> Feeds:
     return Feeds(raw, rules, scope=["folder"])
 
 
+def trace_to_cells(intake: Intake, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The ``source_trace`` of every usable folder, with the ``file_name`` and ``sheet`` that hold each row."""
+    places = intake.checks.select("folder", "table_name", "file_name", "sheet")
+    traced = source_trace(folder_feeds(intake, rules), as_of).join(places, ["folder", "table_name"])
+    return traced.select(
+        "folder", "roster_row", "table_name", "src_row", "file_name", "sheet", "person_id", "actual_fte", "is_deciding"
+    )
+
+
 def publish_input_check(files: DataFrame, intake: Intake, reports: ReportStore, as_of: date) -> None:
     """Publish as ``input_check`` the file and sheet chosen for each table, and its ``rejection_findings``."""
     checks = intake.checks.select(*CHECK_COLUMNS, "sheet", "missing_fields", "headers", "reason")

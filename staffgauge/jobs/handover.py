@@ -9,11 +9,14 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from staffgauge.functions.numbers import FTE_TOTAL
 from staffgauge.jobs.daily import Report
-from staffgauge.jobs.folders import Intake, publish_findings
+from staffgauge.jobs.folders import publish_findings
+from staffgauge.operators.reduce import stack
 from staffgauge.scratch import land
+from staffgauge.sinks.delivery import Delivery, Drafts
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sinks.workbooks import Sheet, write_workbooks
 from staffgauge.sources.conform import with_status
+from staffgauge.sources.exports import FeedError
 from staffgauge.sources.workbooks import cells_of, grid_of, scan_workbooks
 from staffgauge.sources.xlsx import MAX_ROWS
 
@@ -23,6 +26,7 @@ Headers = Mapping[str, Mapping[str, str]]
 # own formulas refer to, in the order of the columns.
 WORKBOOK_NAME = "FTE_resultado_{as_of:%Y-%m-%d}_000000.xlsx"
 DETAIL_SHEET, SUMMARY_SHEET, PIVOT_SHEET = "BASE_PERSONA", "RESUMEN_TIENDAS", "PIVOT"
+NOTICE_SHEET = "SIN_RESULTADO"
 READERS_HEADERS = {
     DETAIL_SHEET: {
         "person_id": "RUT",
@@ -63,18 +67,56 @@ READERS_HEADERS = {
 }
 
 
+def workbook_path(delivery: Delivery, folder: str, as_of: date) -> str:
+    """Where the readers of an input folder find a date's workbook, before and after any number of runs."""
+    return delivery.path(folder, WORKBOOK_NAME.format(as_of=as_of))
+
+
 def export_workbooks(
     report: Report,
-    intake: Intake,
+    checks: DataFrame,
     reports: ReportStore,
     as_of: date,
     headers: Headers | None = None,
     max_rows: int = MAX_ROWS,
 ) -> DataFrame:
-    """Publish as ``workbooks`` a three-sheet workbook for each usable input folder, in ``folder=<name>``.
+    """Deliver ``draft_workbooks`` to ``reports.workbooks``, and publish and return the outcome as ``export_check``.
+
+    Within a ``publishing`` block, the files are replaced when that block has published its tables.
+    """
+    with reports.publishing(as_of):
+        drafts = reports.draft_workbooks(as_of, headers=headers)
+        outcome = draft_workbooks(report, checks, reports.workbooks, drafts, as_of, headers, max_rows)
+        return publish_findings("export_check", outcome, reports, as_of)
+
+
+def export_published(reports: ReportStore, as_of: date, headers: Headers | None = None) -> DataFrame:
+    """``export_workbooks`` from a date's published tables: for a report without workbooks, or after a stop."""
+    if not {*Report._fields, "input_check"} <= reports.tables(as_of):
+        raise FeedError(f"{reports.folder} has no report of input folders for {as_of}")
+    report = Report(*(reports.read(table, as_of) for table in Report._fields))
+    checks = reports.read("input_check", as_of)
+    if checks.where("folder_ok").isEmpty():
+        raise FeedError(f"The last run for {as_of} found no usable folder; see {reports.path('input_check', as_of)}")
+    return export_workbooks(report, checks, reports, as_of, headers)
+
+
+def draft_workbooks(
+    report: Report,
+    checks: DataFrame,
+    delivery: Delivery,
+    drafts: Drafts,
+    as_of: date,
+    headers: Headers | None = None,
+    max_rows: int = MAX_ROWS,
+) -> DataFrame:
+    """Draft a three-sheet workbook for each folder that the input ``checks`` found usable.
 
     ``headers`` picks and names each sheet's columns; without it, all are written under their own names.
-    Returns each ``folder`` with the ``uri`` of its file, or with the ``problem`` that it has too many rows.
+    Returns each such ``folder`` with the ``uri`` of its file, or with the ``problem`` that it has too many rows.
+
+    A folder that has a workbook of this date but now gives none gets a notice of the reasons in its place, so that
+    nobody reads stale figures. Folders that ``checks`` does not name keep what they have.
     """
     sheets = [
         Sheet(DETAIL_SHEET, report.person_detail, "src_row", own_columns=("other_headers", "other_values")),
@@ -83,11 +125,40 @@ def export_workbooks(
     ]
     sheets = [sheet._replace(headers=(headers or {}).get(sheet.name)) for sheet in sheets]
     name = WORKBOOK_NAME.format(as_of=as_of)
-    with reports.publishing(as_of):
-        written = write_workbooks(intake.usable_folders(), sheets, reports.reserve("workbooks", as_of), name, max_rows)
-        problem = "IF(uri IS NULL, 'too_many_rows', NULL) AS problem"
-        outcome = written.selectExpr("*", f"'{name}' AS file_name", "'workbook' AS table_name", problem)
-        return publish_findings("export_check", with_status(outcome), reports, as_of)
+    delivered = delivery.files(name)
+    written = drafts.write(checks.where("folder_ok").select("folder").distinct(), sheets, name, max_rows)
+    problem = "IF(uri IS NULL, 'too_many_rows', NULL) AS problem"
+    outcome = with_status(written.selectExpr("*", f"'{name}' AS file_name", "'workbook' AS table_name", problem))
+
+    failures = stack([checks, outcome]).where("status = 'failed'").join(delivered, "folder", "left_semi")
+    if not failures.isEmpty():
+        notice = Sheet(NOTICE_SHEET, failures.select("folder", "table_name", "file_name", "problem"), "table_name")
+        drafts.write(failures.select("folder").distinct(), [notice], name)
+    return outcome
+
+
+def delivered_workbooks(delivery: Delivery) -> DataFrame:
+    """What readers find in a location: each workbook's ``folder``, ``as_of``, ``path``, ``state`` and totals.
+
+    The state is "report", "withdrawn" for a notice, or "unreadable". Either kind of headers is understood.
+    """
+    before, after = WORKBOOK_NAME.split("{as_of:%Y-%m-%d}")
+    files = delivery.files(f"{before}*{after}")
+    summary_row = f"sheet = '{SUMMARY_SHEET}' AND src_row > 0"
+    fte = f"try_cast(get(cells, {list(READERS_HEADERS[SUMMARY_SHEET]).index('actual_fte')}) AS {FTE_TOTAL})"
+    state = f"""CASE WHEN count(reason) > 0 THEN 'unreadable'
+                     WHEN any(sheet = '{NOTICE_SHEET}') THEN 'withdrawn'
+                     ELSE 'report' END AS state"""
+    totals = scan_workbooks(files).groupBy("file_id").agg(
+        F.expr(state),
+        F.expr(f"count_if(sheet = '{DETAIL_SHEET}' AND src_row > 0) AS detail_rows"),
+        F.expr(f"count_if({summary_row}) AS stores"),
+        F.expr(f"sum(IF({summary_row}, {fte}, 0)) AS actual_fte"),
+    )
+    as_of = f"try_cast(substr(file_name, {len(before) + 1}, 10) AS date) AS as_of"
+    found = files.selectExpr("file_id", "folder", as_of, "path", "file_name").join(totals, "file_id")
+    # The files may be replaced at any time, so they are read now.
+    return land(found.drop("file_id"), "delivered")
 
 
 def verify_workbooks(exported: DataFrame) -> DataFrame:

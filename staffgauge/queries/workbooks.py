@@ -46,6 +46,11 @@ def workbook_staffing_report(spark: SparkSession, data_dir: str, as_of: date = D
     return decimals_as_doubles(report.store_summary)
 
 
+def fte_source_trace(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The file, sheet and row of everything behind each roster row's FTE, and which of them decided it."""
+    return decimals_as_doubles(folders.trace_to_cells(folders.check_folders(_files(spark, data_dir)), as_of))
+
+
 def chain_consolidation(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Merge the folders' reports into one for the chain, with each store once, and return its summary."""
     return decimals_as_doubles(chain.consolidate(*_publish(spark, data_dir, as_of), as_of))
@@ -58,7 +63,8 @@ def budget_sheet_scenarios(spark: SparkSession, data_dir: str, as_of: date = DEF
 
 def export_report_workbooks(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write each usable folder's report as a three-sheet workbook, and return the totals read back from it."""
-    exported = handover.export_workbooks(*_publish(spark, data_dir, as_of), as_of)
+    report, intake, reports = _publish(spark, data_dir, as_of)
+    exported = handover.export_workbooks(report, intake.checks, reports, as_of)
     return decimals_as_doubles(handover.verify_workbooks(exported))
 
 
@@ -68,7 +74,7 @@ def readers_workbook_layout(spark: SparkSession, data_dir: str, as_of: date = DE
     Readers find the person sheet's columns by name, so only the other sheets have a ``cell_index``.
     """
     report, intake, reports = _publish(spark, data_dir, as_of)
-    exported = handover.export_workbooks(report, intake, reports, as_of, handover.READERS_HEADERS)
+    exported = handover.export_workbooks(report, intake.checks, reports, as_of, handover.READERS_HEADERS)
     position = f"IF(sheet = '{handover.DETAIL_SHEET}', NULL, cell_index) AS cell_index"
     columns = handover.verify_columns(exported, report, handover.READERS_HEADERS)
     return decimals_as_doubles(columns.selectExpr("folder", "sheet", "header", position, "filled_cells", "total"))

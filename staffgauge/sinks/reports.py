@@ -3,12 +3,14 @@
 A run writes its tables to ``runs/as_of=<date>/<run>/<table>`` and then adds a marker ``published/<date>/<n>``,
 which says where every table of that date lies. Readers follow the highest whole marker. Nothing is overwritten,
 so a run that stops at any point leaves the date as it was. A date has one writer at a time.
+
+Workbooks are opened by people, who follow no markers. They lie at fixed paths below ``workbooks``.
 """
 
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from datetime import date
 from typing import NamedTuple
 
@@ -19,8 +21,10 @@ from pyspark.sql.types import StructType
 from staffgauge import storage
 from staffgauge.operators.columns import quoted
 from staffgauge.operators.reduce import stack
+from staffgauge.sinks.delivery import Delivery, Drafts
 from staffgauge.sources.exports import CSV_OPTIONS, FeedError
 
+WORKBOOKS = "workbooks"
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": CSV_OPTIONS | {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"},
@@ -28,10 +32,11 @@ FORMAT_OPTIONS = {
 
 
 class _Run(NamedTuple):
-    """A run that is under way: its folder, and the marker that it will leave."""
+    """A run that is under way: its folder, the marker that it will leave, and what is to happen after that."""
 
     path: str
     tables: dict[str, dict]
+    afterwards: ExitStack
 
 
 class ReportStore:
@@ -46,6 +51,7 @@ class ReportStore:
         self.folder = folder
         self.file_format = file_format
         self.split_by = split_by
+        self.workbooks = Delivery(spark, f"{folder}/{WORKBOOKS}")
         self._running: dict[date, _Run] = {}
 
     @contextmanager
@@ -55,11 +61,12 @@ class ReportStore:
             yield
             return
         number = max(self._marker_numbers(as_of), default=0) + 1
-        run = _Run(f"runs/as_of={as_of}/{number}-{uuid.uuid4().hex[:8]}", self._published(as_of))
+        run = _Run(f"runs/as_of={as_of}/{number}-{uuid.uuid4().hex[:8]}", self._published(as_of), ExitStack())
         self._running[as_of] = run
         try:
-            yield
-            storage.write_text(self.spark, f"{self.folder}/published/{as_of}/{number}", json.dumps(run.tables))
+            with run.afterwards:
+                yield
+                storage.write_text(self.spark, f"{self.folder}/published/{as_of}/{number}", json.dumps(run.tables))
         finally:
             del self._running[as_of]
 
@@ -69,16 +76,22 @@ class ReportStore:
             nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
             rows = rows.withColumns({name: F.to_json(quoted(name)) for name in nested})
         with self.publishing(as_of):
-            path = self.reserve(table, as_of, format=self.file_format, schema=rows.schema.jsonValue())
+            run = self._running[as_of]
+            entry = {"path": f"{run.path}/{table}", "format": self.file_format, "schema": rows.schema.jsonValue()}
+            run.tables[table] = entry
             writer = rows.write.options(**FORMAT_OPTIONS[self.file_format])
-            writer.save(path, self.file_format, partitionBy=self.split_by)
-            return self._load(self._running[as_of].tables[table])
+            writer.save(self.path(table, as_of), self.file_format, partitionBy=self.split_by)
+            return self._load(entry)
 
-    def reserve(self, table: str, as_of: date, **description) -> str:
-        """Within ``publishing``: the new folder for a table whose files the caller writes."""
+    def draft_workbooks(self, as_of: date, **settings) -> Drafts:
+        """Within ``publishing``: drafts that are delivered right after the date's tables are published."""
         run = self._running[as_of]
-        run.tables[table] = {"path": f"{run.path}/{table}", **description}
-        return self.path(table, as_of)
+        run.tables[WORKBOOKS] = {"path": WORKBOOKS, "settings": settings}
+        return run.afterwards.enter_context(self.workbooks.drafting())
+
+    def workbook_settings(self, as_of: date) -> dict | None:
+        """The settings with which the workbooks of a published date were drafted, or None if it has none."""
+        return self._published(as_of).get(WORKBOOKS, {}).get("settings")
 
     def withdraw(self, as_of: date, *tables: str) -> None:
         """Stop publishing these tables for a date."""

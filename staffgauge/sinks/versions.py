@@ -19,6 +19,11 @@ from staffgauge.operators.reduce import keep_last
 HASH_BUCKETS = 1024
 
 
+def marker_of(folder: str, version: int) -> str:
+    """The file that commits a version of the log in ``folder``. It holds the name of the version's subfolder."""
+    return f"{folder}/_versions/{version // 100}/{version}"
+
+
 class VersionLog:
     """Numbered versions that all have one schema. Their rows are read with a ``version`` column."""
 
@@ -49,7 +54,7 @@ class VersionLog:
             return False
         name = f"{version}-{uuid.uuid4().hex}"
         rows.withColumn("version", F.lit(version)).to(self._schema).write.parquet(f"{self._folder}/{name}")
-        storage.write_text(self._spark, self._marker(version), name)
+        storage.write_text(self._spark, marker_of(self._folder, version), name)
         return True
 
     def read(self, versions: Sequence[int]) -> DataFrame:
@@ -60,10 +65,7 @@ class VersionLog:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _data_folder(self, version: int) -> str | None:
-        return storage.read_text(self._spark, self._marker(version))
-
-    def _marker(self, version: int) -> str:
-        return f"{self._folder}/_versions/{version // 100}/{version}"
+        return storage.read_text(self._spark, marker_of(self._folder, version))
 
     def _numbers_in(self, folder: str) -> list[int]:
         return sorted((int(name) for name in storage.list_names(self._spark, folder) if name.isdigit()), reverse=True)

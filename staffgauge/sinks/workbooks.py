@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from staffgauge import storage
 from staffgauge.operators.columns import quoted
 from staffgauge.operators.reduce import gather, row_count, stack
-from staffgauge.scratch import cut_lineage
+from staffgauge.scratch import cut_lineage, land
 from staffgauge.session import ship_with_tasks, shuffle_tasks
 from staffgauge.sources.xlsx import MAX_ROWS
 
@@ -81,6 +81,11 @@ def write_workbooks(
     return land(stack([written, sizes.where(~fits).select(key)]), "written")
 
 
+def book_folder(key: str, value: str) -> str:
+    """The name of a workbook's folder. Quoting keeps any value within that one name."""
+    return f"{key}={quote(value, safe='')}"
+
+
 def _sheet_rows(books: DataFrame, sheet: Sheet, index: int) -> DataFrame:
     """The ``xml`` of every row. Each book gets a header row, which has a null order and so sorts first."""
     (key,) = books.columns
@@ -120,8 +125,7 @@ def _write_books(
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for value, book_rows in groupby(rows, itemgetter(0)):
-        # The inner quoting keeps any value within one folder name; the outer makes that name part of a URI.
-        uri = f"{root}/{key}={quote(quote(value, safe=''))}"
+        uri = f"{root}/{quote(book_folder(key, value), safe='=')}"
         files, folder = storage.task_file_system(uri)
         files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"

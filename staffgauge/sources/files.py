@@ -25,14 +25,21 @@ _LISTING = pa.schema(
     {"folder": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us", "UTC")}
     | {"size": pa.int64(), "uri": pa.string()}
 )
-LISTING_SCHEMA = "file_id bigint, folder string, file_name string, modified_at timestamp, uri string, replaces boolean"
+LISTING_SCHEMA = "folder string, file_name string, modified_at timestamp, size bigint, uri string, file_id bigint"
 # So many file IDs take about 100 MB as a broadcast.
 BROADCAST_FILES = 4_000_000
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, deep: bool = False) -> DataFrame:
+    """``scan_folders``, stored, so that every later step has the same view whatever arrives during the run."""
+    return land(scan_folders(spark, root, deep), "listing")
+
+
+def scan_folders(spark: SparkSession, root: str, deep: bool = False) -> DataFrame:
     """The files in each folder directly below ``root``; files in ``root`` itself form the folder ``.``.
 
+    ``deep`` adds the files further down, whose ``file_name`` is then a path within their folder.
+
     Executors list the folders, and nothing is opened. Spark's binaryFile source would not do: it hides
     empty files, so an older export would stand in for a newest one that came out empty.
     """
@@ -40,28 +47,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     if not storage.exists(spark, root):
         raise FeedError(f"There is no input folder {root}")
     root = storage.qualify(spark, root).rstrip("/")
-    listing = (
+    return (
         spark.range(1, numPartitions=1)
         .mapInArrow(partial(_name_folders, root=root), "folder string")
         .repartition(spark.sparkContext.defaultParallelism, "folder")
-        .mapInArrow(partial(_list_folders, root=root), from_arrow_schema(_LISTING))
+        .mapInArrow(partial(_list_folders, root=root, deep=deep), from_arrow_schema(_LISTING))
+        .withColumn("file_id", F.xxhash64("uri", "modified_at", "size"))
     )
-    # Storing the listing gives every later step the same view, whatever arrives during the run.
-    return land(listing.withColumn("file_id", F.xxhash64("uri", "modified_at")), "listing")
-
-
-def record_arrivals(spark: SparkSession, root: str, ledger: str) -> None:
-    """Append the files below ``root`` that are not in it yet to the Parquet folder ``ledger``, which streams read.
-
-    A file that is saved again under its name arrives again, with a new ``file_id`` and with ``replaces`` set.
-    """
-    if not storage.exists(spark, ledger):
-        spark.createDataFrame([], LISTING_SCHEMA).write.parquet(ledger)
-    recorded = spark.read.schema(LISTING_SCHEMA).parquet(ledger)
-    known = recorded.selectExpr("uri", "true AS replaces").distinct()
-    files = list_files(spark, root).join(recorded, ["uri", "modified_at"], "left_anti")
-    if not files.isEmpty():
-        files.join(known, "uri", "left").write.parquet(ledger, mode="append")
 
 
 def feed_of(file_name: str = "file_name") -> Column:
@@ -114,14 +106,12 @@ def _name_folders(_: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordB
     yield pa.record_batch({"folder": [".", *folders]})
 
 
-def _list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _list_folders(batches: Iterator[pa.RecordBatch], root: str, deep: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
             uri = root if folder == "." else f"{root}/{quote(folder)}"
             files, path = storage.task_file_system(uri)
-            rows = [
-                (folder, info.base_name, info.mtime, info.size, f"{uri}/{quote(info.base_name)}")
-                for info in files.get_file_info(FileSelector(path))
-                if info.is_file
-            ]
+            found = files.get_file_info(FileSelector(path, allow_not_found=True, recursive=deep and folder != "."))
+            named = ((info.path.removeprefix(f"{path}/"), info) for info in found if info.is_file)
+            rows = [(folder, name, info.mtime, info.size, f"{uri}/{quote(name)}") for name, info in named]
             yield pa.RecordBatch.from_pylist([dict(zip(_LISTING.names, row)) for row in rows], _LISTING)

@@ -22,12 +22,13 @@ def qualify(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match; none if the folder does not exist."""
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in files.listStatus(location, matching))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -2,8 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from staffgauge.sinks.versions import KeyedTable
+from staffgauge.sources.arrivals import FolderWatch
 from staffgauge.sources.exports import TABLES, declared_schema, marking_absence
-from staffgauge.sources.files import LISTING_SCHEMA, record_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -69,8 +68,8 @@ class StreamJob(ABC):
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
-    def run(self, arrivals: DataFrame, every: str | None = None, poll: Callable[[], None] = lambda: None) -> None:
-        """``start`` the job and wait for its end, warning of unusable files and calling ``poll`` meanwhile."""
+    def run(self, arrivals: DataFrame, every: str | None = None) -> None:
+        """``start`` the job and wait for its end, warning of unusable files meanwhile."""
         query, warned = self.start(arrivals, every), -1
         try:
             while True:
@@ -82,12 +81,22 @@ class StreamJob(ABC):
                             log.warning("%s; that file is treated as empty", problem)
                 if ended:
                     return
-                poll()
         finally:
             query.stop()
 
-    def follow_folders(self, root: str, every: str | None = None) -> None:
-        """``run`` the job over the files that are moved whole into folders below ``root``, under new or old names."""
-        poll = partial(record_arrivals, self.spark, root, f"{self.folder}/arrivals")
-        poll()
-        self.run(self.spark.readStream.schema(LISTING_SCHEMA).parquet(f"{self.folder}/arrivals"), every, poll)
+    def watch_folders(self, root: str, quiet_seconds: float = 0) -> FolderWatch:
+        """This job's record of the files that have appeared in the folders below ``root``."""
+        return FolderWatch(self.spark, root, f"{self.folder}/arrivals", quiet_seconds)
+
+    def follow_folders(self, root: str, every: str | None = None, quiet_seconds: float = 0) -> None:
+        """Run over the files of ``watch_folders``: at an interval, or else until all that have arrived are applied."""
+        watch = self.watch_folders(root, quiet_seconds)
+        watch.poll()
+        # On a Python source, availableNow runs a single batch, and after a stop that may be a replayed one.
+        query = self.start(watch.stream(), every or "0 seconds")
+        try:
+            while every and not query.awaitTermination(POLL_SECONDS):
+                watch.poll()
+            query.processAllAvailable()
+        finally:
+            query.stop()

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from staffgauge.functions.numbers import FTE_TOTAL
 from staffgauge.jobs.daily import Report, publish_report
 from staffgauge.jobs.folders import Intake, check_decoded, folder_feeds
+from staffgauge.jobs.handover import Headers, draft_workbooks
 from staffgauge.operators.reduce import Fact, gather, row_count, stack
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import land
+from staffgauge.sinks.delivery import Delivery
 from staffgauge.sinks.problems import log_problems
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sinks.versions import KeyedTable, VersionLog
@@ -26,6 +28,7 @@ class FolderReportRefresh(StreamJob):
 
     A file is decoded once, and only if it becomes its feed's newest. Each batch writes the reports of the folders
     whose choice it changed, and then points those folders at them in one commit, so a stop leaves the old ones.
+    With a ``delivery``, the workbooks of those folders are replaced there just before that commit.
     """
 
     export = "workbooks"
@@ -37,9 +40,12 @@ class FolderReportRefresh(StreamJob):
         as_of: date,
         rules: Rules = DEFAULT_RULES,
         budget_sheet: str | None = None,
+        delivery: Delivery | None = None,
+        headers: Headers | None = None,
     ):
         super().__init__(spark, f"{folder}/as_of={as_of}")
         self._as_of, self._rules, self._budget_sheet = as_of, rules, budget_sheet
+        self._delivery, self._headers = delivery, headers
         choices = "folder string, feed string, file_id bigint, file_name string, modified_at timestamp, batch bigint"
         states = (
             "folder string, status string, inputs_at timestamp, detail_rows bigint, stores bigint, "
@@ -90,6 +96,10 @@ class FolderReportRefresh(StreamJob):
         intake = check_decoded(chosen, decoded, self._rules, self._budget_sheet)
         log_problems(intake.checks.where("problem != 'no_file'"), "folder", f"{self.folder}/folders")
         report = publish_report(folder_feeds(intake, self._rules), self._reports(batch), self._as_of)
+        if self._delivery:
+            with self._delivery.drafting() as drafts:
+                outcome = draft_workbooks(report, intake.checks, self._delivery, drafts, self._as_of, self._headers)
+                log_problems(outcome, "folder", self._delivery.location)
         self._states.upsert(_states_of(intake, report).withColumn("batch", F.lit(batch)), batch)
 
 
