@@ -31,7 +31,8 @@ def source_trace(feeds: Feeds, as_of: date) -> DataFrame:
 
     stores = staffing.matchable_stores(feeds).select(*feeds.scope, "store_key", "src_row")
     many = {"store_budget": lookup(staff, stores, "store_key", feeds.scope, "inner")}
-    many |= {table: fan_out(staff, rows, [*feeds.scope, "person_id"], table, "src_row") for table, rows in events.items()}
+    for table, rows in events.items():
+        many[table] = fan_out(staff, rows, [*feeds.scope, "person_id"], table, "src_row")
     sources = [rows.selectExpr(*about, f"'{table}' AS table_name", "src_row") for table, rows in many.items()]
     sources.append(staff.unpivot(about, list(_SINGLE_SOURCES), "table_name", "src_row"))
     return stack(sources).where("src_row IS NOT NULL").selectExpr(

@@ -205,7 +205,7 @@ OVERRIDE_RECONCILIATION_SQL = f"""
                 WHEN hr_fte != list_fte THEN 'different' ELSE 'equal' END AS status
     FROM ({CLEAN_OVERRIDES_SQL}) hr FULL JOIN ({CLEAN_OVERRIDE_LIST_SQL}) listed USING (person_id)"""
 
-_EVENTS = f"SELECT person_id, event_at FROM ({CLEAN_EMPLOYMENT_DATES_SQL}) WHERE person_id != ''"
+_EVENTS = f"SELECT src_row, person_id, event_at FROM ({CLEAN_EMPLOYMENT_DATES_SQL}) WHERE person_id != ''"
 # The clean tables under the names that the other modules use for them.
 CLEAN_TABLES = {
     "roster": CLEAN_ROSTER_SQL,

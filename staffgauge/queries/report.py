@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.jobs.daily import publish_report, run_daily
 from staffgauge.operators.columns import decimals_as_doubles
-from staffgauge.plans import diagnostics, gaps, history, staffing, timeline
+from staffgauge.plans import diagnostics, gaps, history, provenance, staffing, timeline
 from staffgauge.plans.feeds import Feeds
 from staffgauge.queries import DEFAULT_AS_OF
 from staffgauge.scratch import scratch_folder
@@ -32,6 +32,11 @@ def person_detail(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_O
     return decimals_as_doubles(detail.drop("leave_row", "leave_start"))
 
 
+def roster_source_trace(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The export rows behind each roster row's FTE, and which of them decided it."""
+    return decimals_as_doubles(provenance.source_trace(Feeds.read(spark, data_dir), as_of))
+
+
 def store_pivot(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Gap, actual and authorized FTE totalled by store code and name."""
     return decimals_as_doubles(staffing.store_pivot(staffing.store_summary(Feeds.read(spark, data_dir), as_of)))

@@ -56,6 +56,32 @@ PERSON_DETAIL_SQL = over_report("""
            leave_current, leave_days, is_medical, is_vacation, override_fte, has_override, actual_fte
     FROM detail""")
 
+_TRACED_SOURCES = {
+    "roster": "roster source USING (src_row)",
+    "store_budget": "(FROM stores WHERE store_key != '') source USING (store_key)",
+    "hires": "hires source USING (person_id)",
+    "terminations": "terminations source USING (person_id)",
+    "hr_titles": "hr_titles source USING (person_id)",
+    "overrides": "overrides source USING (person_id)",
+    "leaves": "chosen source USING (person_id)",
+    "job_catalog": "catalog source USING (job_title)",
+    "group_factors": "factors source USING (job_group)",
+}
+ROSTER_SOURCE_TRACE_SQL = over_report(
+    " UNION ALL ".join(
+        f"""SELECT staff.src_row AS roster_row, '{table}' AS table_name, source.src_row, staff.person_id, actual_fte,
+                   decided_by = table_name AS is_deciding
+            FROM staff JOIN {source}"""
+        for table, source in _TRACED_SOURCES.items()
+    ),
+    staff="""
+        SELECT DISTINCT src_row, person_id, store_key, job_title, job_group, actual_fte,
+               CASE WHEN has_override THEN 'overrides' WHEN on_long_leave THEN 'leaves'
+                    WHEN weight_source = 'group' THEN 'group_factors' WHEN weight_source = 'catalog' THEN 'job_catalog'
+                    ELSE 'roster' END AS decided_by
+        FROM detail""",
+)
+
 EXPORT_DETAIL_CSV_SQL = over_report("""
     SELECT src_row, nullif(person_id, '') AS person_id, nullif(full_name, '') AS full_name,
            nullif(remarks, '') AS remarks, store_code, hired_at, leave_current, nominal_fte, actual_fte

@@ -83,7 +83,7 @@ class Delivery:
                 "folder": F.expr("try_url_decode(regexp_extract(folder, '^folder=(.*)'))"),
                 "file_name": F.expr("split_part(file_name, '/', -1)"),
             }
-        ).where(matches_glob("file_name", pattern))
+        ).where(matches_glob(F.col("file_name"), pattern))
 
     def abandoned_drafts(self) -> list[str]:
         """The folders of runs that were killed, which a retention job may remove between runs."""
@@ -97,5 +97,6 @@ def _move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (files, draft), (_, target) = map(storage.task_file_system, (move["draft"], move["uri"]))
             # A retried task finds that its first attempt has moved some drafts already.
             if files.get_file_info(draft).is_file or not files.get_file_info(target).is_file:
+                files.create_dir(target.rpartition("/")[0])
                 files.move(draft, target)
         yield batch.select(["uri"])

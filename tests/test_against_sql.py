@@ -2,13 +2,14 @@
 
 import pytest
 
-from staffgauge.queries import feeds, feeds_sql, people, people_sql, report, report_sql, stores, stores_sql
+from staffgauge.cli import ready_made_queries
+from staffgauge.queries import feeds_sql, people_sql, report_sql, stores_sql, workbooks_sql
 from tests.support import assert_matches_sql
 
 CASES = [
     pytest.param(query, getattr(statements, f"{name.upper()}_SQL"), id=name)
-    for module, statements in [(feeds, feeds_sql), (report, report_sql), (people, people_sql), (stores, stores_sql)]
-    for name, query in vars(module).items()
+    for statements in (feeds_sql, report_sql, people_sql, stores_sql, workbooks_sql)
+    for name, query in ready_made_queries().items()
     if hasattr(statements, f"{name.upper()}_SQL")
 ]
 

@@ -1,12 +1,42 @@
-"""Streams over real folders whose exports are saved again under the same name."""
+"""Streams over real folders: what arrives, what a poll costs, and stops at every step."""
 
 import os
+import time
+from pathlib import Path
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from staffgauge import storage
+from staffgauge.sinks.versions import VersionLog, marker_of
+from staffgauge.sources import arrivals
+from staffgauge.sources.arrivals import ArrivalReader, FolderWatch
 from staffgauge.sources.files import latest_snapshot, list_files
-from staffgauge.streaming.files import SnapshotTracker
+from staffgauge.streaming.files import SnapshotTracker, WorkbookIngest
 from tests.support import assert_same_rows, rows_of
 
 
+@pytest.fixture
+def root(tmp_path):
+    return tmp_path / "in %20ñ"
+
+
+@pytest.fixture
+def watch(spark, root, tmp_path):
+    return FolderWatch(spark, str(root), str(tmp_path / "ledger %20ñ"))
+
+
+def save_as(root: Path, name: str, second: float = 1000, size: int = 0) -> None:
+    (root / name).parent.mkdir(parents=True, exist_ok=True)
+    (root / name).write_bytes(bytes(size))
+    os.utime(root / name, (second, second))
+
+
+def state_of(*folders: Path | str) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for folder in folders for path in Path(folder).rglob("*")}
+
+
 def test_a_replaced_export_becomes_the_newest_and_counts_once(spark, tmp_path):
     root, tracker = tmp_path / "districts", SnapshotTracker(spark, str(tmp_path / "job"))
     (root / "north").mkdir(parents=True)
@@ -29,4 +59,108 @@ def test_a_replaced_export_becomes_the_newest_and_counts_once(spark, tmp_path):
     assert [row[:3] for row in followed] == [("north", 2, 300)]
     listed = latest_snapshot(list_files(spark, str(root))).where("candidates > 0")
     assert_same_rows(listed.selectExpr(*columns), followed)
-    assert spark.read.parquet(f"{tracker.folder}/arrivals").count() == 3
+    assert tracker.watch_folders(str(root)).read().count() == 3
+
+
+def test_an_idle_poll_writes_nothing_and_reads_no_table(spark, root, watch, tmp_path, monkeypatch):
+    save_as(root, "north/a")
+    assert watch.poll()
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = state_of(tmp_path), set(scratch.iterdir())
+    monkeypatch.setattr(VersionLog, "read", None)
+    assert not watch.poll() and not watch.poll()
+    assert (state_of(tmp_path), set(scratch.iterdir())) == before
+
+
+def test_only_changed_folders_are_compared(root, watch, monkeypatch):
+    land, stored = arrivals.land, []
+
+    def land_and_note(rows, label):
+        stored.append(land(rows, label))
+        return stored[-1]
+
+    for number in range(20):
+        save_as(root, f"{number}/a")
+    watch.poll()
+    save_as(root, "7/b")
+    monkeypatch.setattr(arrivals, "land", land_and_note)
+    assert watch.poll()
+    assert [sorted(rows_of(rows.select("folder", "file_name"))) for rows in stored] == [
+        [("7", "a"), ("7", "b")],
+        [("7", "b")],
+    ]
+
+
+def test_old_and_grown_files_arrive_and_removed_ones_do_not(root, watch):
+    save_as(root, "north/a")
+    save_as(root, "loose")
+    assert watch.poll()
+    save_as(root, "north/copied with its time", second=5)
+    save_as(root, "north/a", size=9)
+    assert watch.poll()
+    (root / "loose").unlink()
+    assert not watch.poll()
+    expected = [(1, "a", False), (1, "loose", False), (2, "copied with its time", False), (2, "a", True)]
+    assert_same_rows(watch.read().select("batch", "file_name", "replaces"), expected)
+
+
+def test_a_file_that_is_still_being_written_waits(spark, root, tmp_path):
+    watch = FolderWatch(spark, str(root), str(tmp_path / "ledger"), quiet_seconds=600)
+    save_as(root, "north/growing", time.time())
+    save_as(root, "north/wrong clock", time.time() + 10**6)
+    watch.poll()
+    save_as(root, "north/growing", time.time() - 601)
+    watch.poll()
+    assert_same_rows(watch.read().select("batch", "file_name"), [(1, "wrong clock"), (2, "growing")])
+
+
+@pytest.mark.parametrize("step", ["/batches/", "/known/", "/digests"])
+def test_a_stopped_poll_loses_and_repeats_nothing(root, watch, monkeypatch, step):
+    write_text = storage.write_text
+
+    def stop_within(spark, path, text):
+        write_text(spark, path, "" if step in path else text)
+        if step in path:
+            raise InterruptedError
+
+    save_as(root, "north/a")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_text", stop_within)
+        watch.poll()
+    save_as(root, "north/b")
+    assert watch.poll() and not watch.poll()
+    assert_same_rows(watch.read().select("file_name", "replaces"), [("a", False), ("b", False)])
+
+
+def test_a_restart_applies_the_replayed_batch_and_the_later_ones(spark, root, tmp_path):
+    job = WorkbookIngest(spark, str(tmp_path / "job"))
+    save_as(root, "north/a")
+    job.follow_folders(str(root))
+    for name in ("0", ".0.crc"):
+        Path(job.folder, "checkpoint/commits", name).unlink()
+    save_as(root, "north/b")
+    job.watch_folders(str(root)).poll()
+    save_as(root, "south/c")
+    job.follow_folders(str(root))
+    assert_same_rows(job.landed().select("file_name"), zip("abc"))
+    assert Path(job.folder, "checkpoint/offsets/1").read_text().endswith('{"batch": 3}')
+
+
+def test_the_stream_gives_a_large_file_a_task_of_its_own(root, watch, tmp_path):
+    for number, size in enumerate([10**6, *[40_000] * 40]):
+        save_as(root, f"north/{number}", size=size)
+    watch.poll()
+    placed = watch.stream().withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    placed.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    streamed = watch.read().sparkSession.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(streamed.drop("task"), watch.read().drop("batch"))
+    assert (1, 10**6) in rows_of(streamed.groupBy("task").agg(F.count("*"), F.sum("size")).drop("task"))
+
+
+@pytest.mark.parametrize("batches", [0, 1, 2, 7, 300])
+def test_the_latest_offset_is_the_last_whole_marker(tmp_path, batches):
+    for batch in range(1, batches + 2):
+        marker = Path(marker_of(str(tmp_path), batch))
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.write_text("data" if batch <= batches else "")
+    assert ArrivalReader(tmp_path.as_uri(), pa.schema([])).latestOffset() == {"batch": batches}

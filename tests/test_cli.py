@@ -46,11 +46,11 @@ def test_backfill_as_csv_with_other_rules(chain_dir, tmp_path):
 
 
 def test_folders_to_workbooks_and_diagnostics(spark, sample_dir, tmp_path):
-    command = f"folders --from-table --readers-headers --chain --as-of {TODAY}"
+    command = f"folders --from-table --readers-headers --chain --trace --as-of {TODAY}"
     assert run(command, sample_dir, tmp_path) == 0
-    assert list(tmp_path.glob("runs/*/*/workbooks/folder=*/FTE_resultado_2026-02-05_000000.xlsx"))
+    assert list(tmp_path.glob("workbooks/folder=*/FTE_resultado_2026-02-05_000000.xlsx"))
     reports = ReportStore(spark, str(tmp_path))
-    assert {"chain_store_summary", "rejection_findings", "workbooks"} <= reports.tables(TODAY)
+    assert {"chain_store_summary", "rejection_findings", "source_trace", "workbooks"} <= reports.tables(TODAY)
     detail, profile, common = map(reports.read, ("person_detail", "fte_profile", "common_fte_values"))
     assert_same_rows(profile.select("folder", "row_count"), detail.groupBy("folder").count())
     most_often = detail.groupBy("folder", "nominal_fte").count().groupBy("folder").max("count")
@@ -67,7 +67,7 @@ def test_a_single_folder_of_spreadsheets(spark, tmp_path, caplog):
     for name, book in BOOKS.items():
         (source / f"{name}.xlsx").write_bytes(workbook(book))
     assert run(command, source, tmp_path) == 0
-    (result,) = tmp_path.glob("runs/*/*/workbooks/*/*.xlsx")
+    (result,) = tmp_path.glob("workbooks/*/*.xlsx")
     summary = [cells for name, _, _, cells in read_xlsx(result.read_bytes()) if name == "RESUMEN_TIENDAS"]
     assert [(code, name, *map(float, figures)) for code, name, *figures in summary[1:]] == SUMMARY
 

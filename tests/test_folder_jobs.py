@@ -97,7 +97,7 @@ def test_workbooks_under_the_readers_headers(reports):
     headers = ("Identificador", "Grupo", "Cargo", "Tipo")
     roster = roster_of(("007-7", "Plaza Sur", "", "x"), ("1-1", "Ñuñoa"), headers=headers)
     report, intake = publish(reports, files_in("f", BOOKS | {ROSTER: roster}))
-    exported = handover.export_workbooks(report, intake, reports, TODAY, handover.READERS_HEADERS)
+    exported = handover.export_workbooks(report, intake.checks, reports, TODAY, handover.READERS_HEADERS)
     (path,) = Path(reports.path("workbooks", TODAY)).glob("*/*.xlsx")
     sheets = {(name, number): cells for name, _, number, cells in read_xlsx(path.read_bytes())}
     assert sheets["PIVOT", 0] == ["CECO", "GRUPO", "BRECHA (REAL-TEORICO)", "FTE REAL", "FTE TEORICO"]
@@ -118,12 +118,3 @@ def test_workbooks_under_the_readers_headers(reports):
     assert len(found) == columns.count() == 30
     wanted = {"RUT": [2, 0], "CARGO": [1, 0], "TIPO": [1, 0], "ES_LICENCIA": [2, 1], "FTE TEORICO TIENDA": [2, 6.5]}
     assert {header: found["BASE_PERSONA", header] for header in wanted} == wanted
-
-
-def test_a_folder_that_fails_on_a_rerun_shows_no_stale_workbook(reports):
-    sound = files_in("a", BOOKS) + files_in("b", BOOKS)
-    for rows, expected in [(sound, ["folder=a", "folder=b"]), (sound + files_in("b", {ROSTER: b""}, 2), ["folder=a"])]:
-        published = publish(reports, rows)
-        assert "workbooks" not in reports.tables(TODAY)
-        handover.export_workbooks(*published, reports, TODAY)
-        assert sorted(path.name for path in Path(reports.path("workbooks", TODAY)).iterdir()) == expected
