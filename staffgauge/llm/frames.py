@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffgauge.operators.columns import free_name, quoted
+from staffgauge.operators.ranking import running_totals
 from staffgauge.scratch import land
 from staffgauge.session import ship_with_tasks
 
@@ -15,13 +16,17 @@ LARGEST_ID = 2**63 - 1
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A session that is built with these settings, at these values or others, is never changed by an operator.
+CORPUS_SETTINGS = {_ARROW_BATCH_BYTES: str(4 << 20), _SHUFFLE_CLEANUP: "true"}
+# IDs are put in order in ranges of so many bits.
+_RANGE_BITS = 10
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
     """Ship task code, and hand texts to Python 4 MiB at a time unless the session asks for another size."""
     ship_with_tasks()
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, str(4 << 20))
+        spark.conf.set(_ARROW_BATCH_BYTES, CORPUS_SETTINGS[_ARROW_BATCH_BYTES])
 
 
 def task_text(text: Column | str = "text") -> Column:
@@ -31,13 +36,15 @@ def task_text(text: Column | str = "text") -> Column:
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within this block, a query's shuffle files are released as soon as it ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    """Within this block, a query's shuffle files are released when it ends, unless the session has its own rule."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def finish_phase(rows: DataFrame, label: str) -> DataFrame:
@@ -66,8 +73,28 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*(columns | {name: value.alias(name) for name, value in results.items()}).values())
 
 
+def tie_breaker(docs: DataFrame) -> Column:
+    """A hash of all columns but ``text``, which orders rows with the same ID and text alike in every run."""
+    return F.xxhash64(F.to_json(F.struct(*map(quoted, docs.drop("text").columns))))
+
+
 def one_per_id(docs: DataFrame, *scope: str) -> DataFrame:
-    """One row for each ``doc_id`` that is not null: the one with the greatest text."""
+    """One row for each ``doc_id`` that is not null: that with the greatest text, then the least ``tie_breaker``."""
     rank = free_name("rank", docs)
-    place = F.row_number().over(Window.partitionBy(*scope, "doc_id").orderBy(F.desc("text")))
+    place = F.row_number().over(Window.partitionBy(*scope, "doc_id").orderBy(F.desc("text"), tie_breaker(docs)))
     return docs.where("doc_id IS NOT NULL").withColumn(rank, place).where(F.col(rank) == 1).drop(rank)
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` (null: empty) and the ``next_text`` by ``id_order`` and text; the last gets the first.
+
+    The texts are shuffled into ranges of IDs, and each range's first document is also lent to the range before.
+    """
+    texts = docs.select("doc_id", id_order().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    ranged = texts.withColumns({"range": F.shiftright("doc", _RANGE_BITS), "lent": F.lit(False)})
+    firsts = running_totals(ranged.groupBy("range").agg(F.min("doc").alias("doc")), ["range"], number=F.lit(1))
+    borrowers = firsts.selectExpr("range", "number % number_total + 1 AS number")
+    loans = finish_phase(firsts.select("doc", "number").join(borrowers, "number").drop("number"), "range-starts")
+    both = ranged.unionByName(texts.join(loans, "doc").withColumn("lent", F.lit(True)))
+    following = F.lead("text").over(Window.partitionBy("range").orderBy("lent", "doc", "text"))
+    return both.withColumn("next_text", following).where("NOT lent").select("doc_id", "text", "next_text")

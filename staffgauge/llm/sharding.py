@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffgauge.llm.frames import boxed, unboxed
+from staffgauge.llm.frames import boxed, tie_breaker, unboxed
 
 
 class Ring(NamedTuple):
@@ -55,7 +55,7 @@ def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:
     """Add each row's ``shard`` and its ``slot``, which numbers a shard's rows from 0 in shuffled order.
 
     A row without an ID is placed by its text; otherwise the text, be it null, empty or long, does not matter. Rows
-    with one ID each get a slot, in the order of their texts' hashes. ``docs`` is read twice and must not change.
+    with one ID each get a slot, in the order of their columns' hashes. ``docs`` is read twice and must not change.
     Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     if min(ring.shards, ring.virtual_nodes, ring.points) < 1 or ring.slack < 0:
@@ -64,7 +64,8 @@ def assign_shards(docs: DataFrame, ring: Ring) -> DataFrame:
     fields = pa.struct({name: pa.int64() for name in ("point", "first_rank", "taken", "shard", "first_slot")})
     walks = docs.sparkSession.createDataFrame(pa.Table.from_struct_array(pa.array(list(_walk(ring, counts)), fields)))
     rank = F.row_number().over(Window.partitionBy("point").orderBy("id", "version")) - 1
-    ranked = boxed(docs, point=ring.point(), id=F.col("doc_id"), version=F.xxhash64("text")).withColumn("rank", rank)
+    version = F.xxhash64("text", tie_breaker(docs))
+    ranked = boxed(docs, point=ring.point(), id=F.col("doc_id"), version=version).withColumn("rank", rank)
     placed = ranked.join(F.broadcast(walks), "point").where("rank >= first_rank AND rank < first_rank + taken")
     return unboxed(placed, shard=F.col("shard").cast("int"), slot=F.expr("first_slot + rank - first_rank"))
 
