@@ -1,8 +1,9 @@
 """Language identification by nearest centroid.
 
 A text is a unit TF-IDF vector of hashed character 1- to 3-grams. Each language has several centroids, found by
-spherical k-means, so that its scripts or registers need not resemble each other. Short texts lie far from every
-centroid, so the distance beyond which a text is rejected is measured against texts of its own size.
+spherical k-means, so that its scripts or registers need not resemble each other. A text is rejected if it lies
+clearly farther from its nearest centroid than nearly all held-out texts of that language do. Short texts lie far
+from every centroid, so that distance is measured for texts of several sizes.
 """
 
 from collections.abc import Iterator
@@ -14,97 +15,133 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import code_points
-from staffgauge.llm.frames import boxed, prepare_python_tasks, task_text, unboxed
+from staffgauge.llm.frames import boxed, finish_phase, prepare_python_tasks, task_text, unboxed
 
 UNDETERMINED = "und"
+HAS_LETTER = r"text RLIKE '\\p{L}'"
 FEATURES = 1 << 16
-# The model is broadcast. With four centroids it takes 1 MiB per language.
-MAX_LANGUAGES = 512
 KMEANS_STEPS = 8
-EXCERPT_LENGTHS = [4**power for power in range(1, 9)]
+EXCERPT_LENGTHS = [4, 8, 16, 32, 64, 128, 256]
+# So many of a language's examples may be mislabelled without widening what it accepts.
+OUTLIER_SHARE = 0.05
+TOLERANCE = 0.8
 
 Vector = tuple[np.ndarray, np.ndarray]
 
 
+class Centroids(NamedTuple):
+    """Sparse vectors filed by feature: from ``starts[feature]`` on, the ``numbers`` of those that have it."""
+
+    starts: np.ndarray
+    numbers: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: list[Vector]) -> "Centroids":
+        features, weights = (np.concatenate([np.zeros(0, np.uint16), *(v[part] for v in vectors)]) for part in (0, 1))
+        numbers = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(own) for own, _ in vectors])
+        order = np.argsort(features, kind="stable")
+        return cls(np.searchsorted(features[order], np.arange(FEATURES + 1)), numbers[order], weights[order])
+
+    def nearest(self, vector: Vector) -> tuple[int, float]:
+        """The number of the nearest centroid, the first of equally near ones, and the cosine to it."""
+        features, weights = vector
+        starts = self.starts.take(features)
+        sizes = self.starts.take(features + 1) - starts
+        at = np.repeat(starts + sizes - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        cosines = np.bincount(self.numbers.take(at), self.weights.take(at) * np.repeat(weights, sizes), 1)
+        return cosines.argmax(), min(float(cosines.max()), 1.0)
+
+
 class LanguageModel(NamedTuple):
-    """``centroids`` has a row per feature and a column per centroid, and ``owners`` each column's language.
+    """``owners`` gives each of the ``centroids`` its language.
 
-    ``profiles`` holds for each language some numbers of features, and the cosine that is usual with so many.
+    ``profiles`` holds for each language some numbers of features, and the cosine that held-out texts with so many
+    reach, all but the OUTLIER_SHARE.
     """
 
     languages: list[str]
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: Centroids
     owners: np.ndarray
     profiles: list[np.ndarray]
 
-    def classify(self, text: str | None, tolerance: float) -> tuple[str, float, bool]:
-        features, weights = _vector(text, self.idf)
+    def classify(self, text: str | None, tolerance: float = TOLERANCE) -> tuple[str, float, bool]:
+        features, weights = text_vector(text, self.idf)
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, True
-        cosines = weights @ self.centroids.take(features, axis=0)
-        language, cosine = self.owners[cosines.argmax()], min(float(cosines.max()), 1.0)
-        usual = np.interp(len(features), *self.profiles[language])
-        return self.languages[language], cosine, bool(cosine < tolerance * usual)
+        nearest, cosine = self.centroids.nearest((features, weights))
+        usual = np.interp(len(features), *self.profiles[self.owners[nearest]])
+        return self.languages[self.owners[nearest]], cosine, bool(cosine < tolerance * usual)
 
 
-def fit_languages(labelled: DataFrame, centroids: int = 4, sample_per_language: int = 1000) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, centroids: int = 4, sample_per_language: int = 1000, model_weights: int = 1 << 24
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a label or without a letter teach nothing.
 
     Document frequencies are counted over all labelled rows. The centroids of a language are fitted in one task,
     on at most ``sample_per_language`` distinct texts that are picked by hash.
+
+    There may be any number of languages. The model is broadcast, so their centroids share ``model_weights`` weights
+    of 8 bytes, and each keeps its heaviest ones. By default that is all of them for up to 64 languages.
     """
     prepare_python_tasks(labelled.sparkSession)
-    rows = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
+    rows = labelled.where(f"lang IS NOT NULL AND {HAS_LETTER}")
     rows = rows.select(F.col("lang").cast("string"), task_text().alias("text"))
-    distinct_texts = rows.groupBy("lang").agg(F.approx_count_distinct("text"), F.count("*"))
-    sizes = distinct_texts.limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    idf = _inverse_frequencies(rows, sum(size[2] for size in sizes))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"), F.count("*").alias("rows"))
+    sizes = finish_phase(sizes, "language-sizes")
+    languages, total = sizes.agg(F.count("*"), F.zeroifnull(F.sum("rows"))).first()
+    idf, kept = _inverse_frequencies(rows, total), max(model_weights // max(languages * centroids, 1), 1)
     # Thinning to about twice the sample first keeps all other texts out of the shuffle.
-    wanted = 2 * (sample_per_language + 16)
-    rates = F.create_map(*(F.lit(value) for lang, texts, _ in sizes for value in (lang, wanted / texts)))
-    drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    thinned = drawn.where(F.col("draw") <= rates.cast("map<string, double>")[F.col("lang")]).distinct()
+    drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).join(sizes, "lang")
+    thinned = drawn.where(f"draw * texts <= {2 * (sample_per_language + 16)}").select("lang", "draw", "text").distinct()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = thinned.withColumn("rank", rank).where(F.col("rank") <= sample_per_language)
-    schema = "lang string, centroids binary, profile array<array<double>>"
-    fitted = sorted(sample.groupBy("lang").applyInArrow(lambda texts: _fit(texts, idf, centroids), schema).collect())
-    matrices = [np.frombuffer(row.centroids, np.float32).reshape(FEATURES, -1) for row in fitted]
+    sample = thinned.withColumn("rank", rank).where(F.col("rank") <= sample_per_language).groupBy("lang")
+    schema = "lang string, features array<binary>, weights array<binary>, profile array<array<double>>"
+    fitted = sorted(sample.applyInArrow(lambda texts: _fit(texts, idf, centroids, kept), schema).collect())
+    packed = (pair for row in fitted for pair in zip(row.features, row.weights))
     return LanguageModel(
         languages=[row.lang for row in fitted],
         idf=idf,
-        centroids=np.hstack([np.zeros((FEATURES, 0), np.float32), *matrices]),
-        owners=np.repeat(np.arange(len(fitted)), [matrix.shape[1] for matrix in matrices]),
+        centroids=Centroids.of([(np.frombuffer(at, np.uint16), np.frombuffer(w, np.float32)) for at, w in packed]),
+        owners=np.repeat(np.arange(len(fitted)), [len(row.features) for row in fitted]),
         profiles=[np.array(row.profile) for row in fitted],
     )
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.35) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``lang_pred``, the language of the nearest centroid, the cosine to it as ``score``, and ``rejected``.
 
-    A text is rejected if its cosine is under ``tolerance`` times the usual one. Null texts, texts without a
-    letter, and all texts under a model that learned nothing are "und", score 0 and are rejected. A tie goes to
-    the first language by name. Only ``text`` is read, whole at any length, so repeated rows get the same answer.
+    A text is rejected if its cosine is under ``tolerance`` times that of the language's profile. Null texts, texts
+    without a letter, and all texts under a model that learned nothing are "und", score 0 and are rejected. A tie goes
+    to the first language by name. Only ``text`` is read, whole at any length, so repeated rows get the same answer.
     Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
     found = boxed(docs, found=_classifier(docs.sparkSession, model, tolerance))
     return unboxed(found, **{name: F.col("found")[name] for name in ("lang_pred", "score", "rejected")})
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = 0.35) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, tolerance: float = TOLERANCE) -> DataFrame:
     """The rows that ``identify_languages`` does not reject, unchanged."""
     return docs.where(~_classifier(docs.sparkSession, model, tolerance)["rejected"])
 
 
+def text_vector(text: str | None, idf: np.ndarray) -> Vector:
+    """The features of a text and their TF-IDF weights, of length 1 together."""
+    features, counts = _gram_counts(text)
+    weights = counts.astype(np.float32) * idf.take(features)
+    return features, weights / np.sqrt(weights @ weights)
+
+
 def _classifier(spark: SparkSession, model: LanguageModel, tolerance: float) -> Column:
     prepare_python_tasks(spark)
-    shared = spark.sparkContext.broadcast(tuple(model))
+    # A broadcast is pickled without this package's classes.
+    shared = spark.sparkContext.broadcast(model._asdict() | {"centroids": tuple(model.centroids)})
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def classify(texts: pa.Array) -> pa.Array:
-        fitted = LanguageModel(*shared.value)
+        fitted = LanguageModel(**shared.value | {"centroids": Centroids(*shared.value["centroids"])})
         answer = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
         return pa.array([fitted.classify(text, tolerance) for text in texts.to_pylist()], answer)
 
@@ -126,12 +163,6 @@ def _gram_counts(text: str | None) -> Vector:
     return np.unique(np.concatenate([singles[1:], pairs, triples]) >> np.uint32(16), return_counts=True)
 
 
-def _vector(text: str | None, idf: np.ndarray) -> Vector:
-    features, counts = _gram_counts(text)
-    weights = counts.astype(np.float32) * idf.take(features)
-    return features, weights / np.sqrt(weights @ weights)
-
-
 def _inverse_frequencies(rows: DataFrame, total: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents = np.zeros(FEATURES, np.int64)
@@ -147,34 +178,43 @@ def _inverse_frequencies(rows: DataFrame, total: int) -> np.ndarray:
     return (np.log((1 + total) / (1 + frequencies)) + 1).astype(np.float32)
 
 
-def _fit(sample: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
-    """One language's centroids, and the median size and cosine of its texts' excerpts at several lengths."""
+def _fit(sample: pa.Table, idf: np.ndarray, count: int, kept: int) -> pa.Table:
+    """One language's centroids and its profile, for which each half of the texts meets the other half's centroids."""
     texts = sample.sort_by("rank")["text"].to_pylist()
-    vectors = [_vector(text, idf) for text in texts]
-    centroids = _spherical_kmeans(vectors, count)
+    vectors = [text_vector(text, idf) for text in texts]
+    halves = [Centroids.of(_spherical_kmeans(vectors[1 - half :: 2] or vectors, count, kept)) for half in (0, 1)]
     profile = {0.0: 0.0}
     for length in EXCERPT_LENGTHS:
-        excerpts = [
-            whole if len(text) <= length else _vector(text[-length:], idf) for text, whole in zip(texts, vectors)
-        ]
-        size = np.median([len(features) for features, _ in excerpts])
-        profile[float(size)] = float(np.median(_cosines(excerpts, centroids).max(axis=1)))
-    curve = [list(axis) for axis in zip(*sorted(profile.items()))]
-    return pa.table({"lang": sample["lang"][:1], "centroids": [centroids.tobytes()], "profile": [curve]})
-
-
-def _spherical_kmeans(vectors: list[Vector], count: int) -> np.ndarray:
-    """At most ``count`` unit centroids as columns, starting from an even deal of the vectors."""
-    clusters = np.arange(len(vectors)) % count
+        excerpts = enumerate(text_vector(text[max(len(text) - length, 0) // 2 :][:length], idf) for text in texts)
+        if found := [(len(own[0]), halves[at % 2].nearest(own)[1]) for at, own in excerpts if len(own[0])]:
+            sizes, cosines = zip(*found)
+            profile[float(np.median(sizes))] = float(np.quantile(cosines, OUTLIER_SHARE))
+    features, weights = zip(*_spherical_kmeans(vectors, count, kept))
+    return pa.table(
+        {
+            "lang": sample["lang"][:1],
+            "features": [[own.astype(np.uint16).tobytes() for own in features]],
+            "weights": [[own.tobytes() for own in weights]],
+            "profile": [[list(axis) for axis in zip(*sorted(profile.items()))]],
+        }
+    )
+
+
+def _spherical_kmeans(vectors: list[Vector], count: int, kept: int) -> list[Vector]:
+    """At most ``count`` unit centroids of at most ``kept`` features, starting from an even deal of the vectors."""
+    clusters = [at % count for at in range(len(vectors))]
     for _ in range(KMEANS_STEPS):
-        sums = np.zeros((count, FEATURES), np.float32)
+        sums = np.zeros((max(clusters) + 1, FEATURES), np.float32)
         for cluster, (features, weights) in zip(clusters, vectors):
             sums[cluster, features] += weights
-        sums = sums[np.unique(clusters)]
-        centroids = np.ascontiguousarray(sums.T / np.maximum(np.linalg.norm(sums, axis=1), np.float32(1e-9)))
-        clusters = _cosines(vectors, centroids).argmax(axis=1)
+        centroids = [_heaviest(sums[cluster], kept) for cluster in sorted(set(clusters))]
+        filed, before = Centroids.of(centroids), clusters
+        if (clusters := [filed.nearest(vector)[0] for vector in vectors]) == before:
+            break
     return centroids
 
 
-def _cosines(vectors: list[Vector], centroids: np.ndarray) -> np.ndarray:
-    return np.array([weights @ centroids.take(features, axis=0) for features, weights in vectors])
+def _heaviest(weights: np.ndarray, kept: int) -> Vector:
+    features = np.flatnonzero(weights)
+    features = features[np.argsort(-weights[features], kind="stable")[:kept]]
+    return features, weights[features] / np.linalg.norm(weights[features])

@@ -1,18 +1,35 @@
 """Language identification on texts that the model has not seen."""
 
+import re
+import string
 import zlib
+from collections import Counter
+from math import hypot, log
 from random import Random
 
 import numpy as np
 import pytest
 
 from staffgauge.llm.language import drop_unidentified, fit_languages, identify_languages
-from staffgauge.llm.queries import predicted_languages
+from staffgauge.llm.queries import in_fold, predicted_languages, read_table
 from tests.llm.corpora import SYLLABLES, assert_clashes_survive, corpus, labelled, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 # Language "aa" is also written in a second script.
 SECOND_SCRIPT = str.maketrans("kalomitnurs", "каломитнурс")
+# Made-up sentences in languages that the sample lacks but that share its script.
+UNSEEN = [
+    "La settimana scorsa siamo andati al mercato del paese per comprare frutta e verdura fresca per tutti.",
+    "Vorige week zijn wij naar de markt in het dorp gegaan om verse groenten en fruit voor het gezin te kopen.",
+    "Minggu lalu kami pergi ke pasar desa untuk membeli buah dan sayuran segar bagi seluruh keluarga kami.",
+    "Viime viikolla menimme kylän torille ostamaan tuoreita hedelmiä ja vihanneksia koko perheelle.",
+    "W zeszłym tygodniu poszliśmy na wiejski targ, żeby kupić świeże owoce i warzywa dla całej rodziny.",
+    "Geçen hafta bütün aileye taze meyve ve sebze almak için köy pazarına gittik ve akşam eve döndük.",
+    "Wiki iliyopita tulikwenda sokoni kijijini kununua matunda na mboga mboga kwa ajili ya familia nzima.",
+    "Förra veckan gick vi till torget i byn för att köpa färsk frukt och grönsaker till hela familjen.",
+    "A múlt héten elmentünk a falusi piacra, hogy friss gyümölcsöt és zöldséget vegyünk az egész családnak.",
+    "Săptămâna trecută am mers la piața din sat ca să cumpărăm fructe și legume proaspete pentru toată familia.",
+]
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +71,51 @@ def test_other_languages_are_rejected(spark, model):
     assert {lang for (lang,) in rows_of(identify_languages(docs, model).select("lang_pred"))} <= set(SYLLABLES)
 
 
+def test_junk_and_unseen_languages_of_the_same_script_are_rejected(spark, sample_dir, sample_texts):
+    model, random = fit_languages(read_table(spark, sample_dir).where(~in_fold(0))), Random(0)
+    letters = ["".join(random.choices(string.ascii_lowercase + " " * 5, k=size)) for size in range(30, 3000, 30)]
+    dumps = [random.randbytes(size).hex(" ", 2) for size in range(20, 500, 20)]
+    for texts in (letters, dumps, UNSEEN):
+        assert np.mean([model.classify(text)[2] for text in texts]) >= 0.9
+    held_out = [text for doc, text in sample_texts.items() if zlib.crc32(str(doc).encode()) % 5 == 0]
+    assert np.mean([model.classify(text[:size])[2] for text in held_out for size in (100, 400, None)]) < 0.01
+
+
+def test_scores_are_the_cosines_of_plain_unhashed_vectors(spark):
+    def grams(text: str) -> Counter:
+        spaced = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+        return Counter(spaced[at : at + n] for n in (1, 2, 3) for at in range(n == 1, len(spaced) - n + 1))
+
+    def unit(weights: dict) -> Counter:
+        return Counter({gram: weight / hypot(*weights.values()) for gram, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        return unit({gram: n * (log((1 + len(rows)) / (1 + holders[gram])) + 1) for gram, n in grams(text).items()})
+
+    random = Random(2)
+    rows = [(doc, prose(random, 20, lang), lang) for doc, lang in enumerate([*SYLLABLES] * 8)]
+    holders = Counter(gram for _, text, _ in rows for gram in grams(text))
+    centroids = {own: unit(sum((vector(t) for _, t, lang in rows if lang == own), Counter())) for own in SYLLABLES}
+    model = fit_languages(labelled(spark, rows), centroids=1)
+    for text in [f"{prose(random, 9, first)}, {prose(random, 3, then)}!" for first in SYLLABLES for then in SYLLABLES]:
+        cosine, lang = max((sum(w * own[g] for g, w in vector(text).items()), lang) for lang, own in centroids.items())
+        assert model.classify(text)[:2] == (lang, pytest.approx(cosine, abs=0.02))
+
+
+def test_hundreds_of_languages_share_a_model_of_bounded_size(spark):
+    def written(lang: int, seed: int) -> str:
+        return "".join(Random(seed).choices([" ", *(chr(0x4E00 + 5 * lang + n) for n in range(5))], k=150))
+
+    rows = [(0, written(lang, seed), f"{lang}") for lang in range(520) for seed in (0, 1)]
+    model = fit_languages(labelled(spark, rows), centroids=1, model_weights=20_000)
+    assert len(model.centroids.weights) <= 20_000
+    assert [model.classify(written(lang, 2))[0] for lang in range(520)] == [f"{lang}" for lang in range(520)]
+
+
 def test_the_model_does_not_depend_on_row_order(spark, examples, model):
     again = fit_languages(labelled(spark, examples[::-1]), sample_per_language=40)
     assert again.languages == model.languages == sorted(SYLLABLES)
-    assert np.array_equal(again.centroids, model.centroids)
+    assert all(map(np.array_equal, again.centroids, model.centroids))
 
 
 def test_odd_rows(spark, model):
