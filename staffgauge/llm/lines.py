@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.frames import WORD, boxed, finish_phase, id_order, unboxed
+from staffgauge.operators.columns import with_parsed
 from staffgauge.operators.joins import join_splittable
 
 # The hash of the text tells apart rows that share an ID.
@@ -34,7 +35,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 1) -> DataFrame:
     keyed = boxed(docs, doc=id_order(), version=F.xxhash64("text"))
     lines = _lines(keyed).where(F.col("length") >= min_length)
     both = F.lit(0), F.lit(1)
-    halves = [_context(deleted, half, _half_width(deleted)) for deleted in both for half in both]
+    halves = [_half_context(deleted, half) for deleted in both for half in both]
     distinct = lines.groupBy("digest", "check", F.array(*halves).alias("contexts")).agg(
         F.min(F.struct(*PLACE)).alias("place"), F.count("*").alias("copies")
     )
@@ -58,15 +59,12 @@ def _lines(keyed: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORD.removesuffix("+"))).withColumns(hashes)
 
 
-def _half_width(deleted: Column) -> Column:
-    return F.shiftright(F.col("length") - deleted, 1) + 1
-
-
-def _context(deleted: Column, window: Column, width: Column) -> Column:
-    """A hash of the length and surroundings of the variants that lose ``deleted`` characters in a window."""
-    before = F.substr("line", F.lit(1), window * width)
-    after = F.substr("line", (window + 1) * width + deleted + 1)
-    return F.xxhash64(F.col("length") - deleted, window, before, after)
+def _half_context(deleted: Column, half: Column) -> Column:
+    """A hash of the length and the other half of the variants that lose ``deleted`` characters in one half."""
+    width = F.shiftright(F.col("length") - deleted, 1) + 1
+    before = F.substr("line", F.lit(1), half * width)
+    after = F.substr("line", (half + 1) * width + deleted + 1)
+    return F.xxhash64(F.col("length") - deleted, half, before, after)
 
 
 def _contested(windows: DataFrame) -> DataFrame:
@@ -89,21 +87,26 @@ def _variants(suspects: DataFrame) -> DataFrame:
 
     ``head`` and ``tail`` count the characters before and after the window.
     """
-    deleted, window, width = F.col("deleted"), F.col("window"), F.col("width")
-    windows = (
+    # A context is hashed from the hashes of the other windows, so a line's contexts take linear time together.
+    window = """struct(
+        at * width AS head,
+        greatest(length - deleted - (at + 1) * width, 0) AS tail,
+        xxhash64(length - deleted, at, slice(before, 1, at), slice(after, at + 2, size(after))) AS context,
+        concat_ws('', get(blocks, at), left(get(blocks, at + 1), deleted)) AS piece)"""
+    block = F.expr("'(?s).{1,' || width || '}+'")
+    measured = (
         suspects.withColumn("length", F.length("line"))
         .withColumn("deleted", F.explode(F.lit([0, 1])))
         .withColumn("width", F.expr("int(sqrt(length - deleted)) + 1"))
-        .withColumn("window", F.expr("explode(sequence(0, int((length - deleted) DIV width)))"))
-        .select(
-            "place",
-            "deleted",
-            F.expr("window * width AS head"),
-            F.expr("greatest(length - deleted - (window + 1) * width, 0) AS tail"),
-            _context(deleted, window, width).alias("context"),
-            F.substr("line", window * width + 1, width + deleted).alias("piece"),
-        )
     )
+    windows = with_parsed(
+        measured,
+        blocks=F.regexp_extract_all("line", block, 0),
+        shifted=F.regexp_extract_all(F.expr("substr(line, deleted + 1)"), block, 0),
+        before=F.expr("transform(blocks, block -> xxhash64(block))"),
+        after=F.expr("transform(shifted, block -> xxhash64(block))"),
+        windows=F.expr(f"transform(sequence(0, int((length - deleted) DIV width)), at -> {window})"),
+    ).select("place", "deleted", F.inline("windows"))
     cuts = _contested(finish_phase(windows, "line-windows")).withColumn(
         "cut", F.expr("explode(sequence(deleted, deleted * length(piece)))")
     )

@@ -59,6 +59,13 @@ def test_odd_rows(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines"), [*expected, (5, long, 1), (6, "", 1), (7, "ofur", 2)])
 
 
+def test_lines_of_millions_of_characters(spark):
+    line = "".join(Random(0).choices("ab ñ🙂\r", k=3_000_000))
+    texts = [line, line[:2_000_000] + line[2_000_001:], f"{line[:9]}!!{line[9:]}"]
+    cleaned = drop_repeated_lines(corpus(spark, enumerate(texts)))
+    assert_same_rows(cleaned.select("doc_id", "near_repeats"), [(0, []), (1, [0]), (2, [])])
+
+
 def test_short_lines_can_be_spared(spark):
     rows = [(1, "ñ🙂\n}\nabc\n}"), (2, "ñ🙂\n]\nñ🙂!\nab\nabd\nabc")]
     cleaned = drop_repeated_lines(corpus(spark, rows), min_length=3)
