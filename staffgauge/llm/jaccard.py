@@ -1,17 +1,21 @@
 """Exact n-gram Jaccard self-join, as a blocked sparse matrix product.
 
-With A the document-by-shingle incidence matrix, A·Aᵀ holds every overlap. Nearly all of it is zero or too small:
+With A the document-by-shingle incidence matrix, A·Aᵀ holds every overlap. Nearly all of it is zero, too small, or
+between rows that are already known to be in one class:
 
 1. Column counts show how many of a row's shingles occur anywhere else. Too few, and the row cannot link.
 2. Rows of one size with the same shared shingles overlap alike with all others, so one stands for them. That
    merges copies and filled-in templates. The rest are put into blocks of bounded weight, like rows together.
-3. Two rows can link only if they share one of their rarest shingles and their sizes leave room for it. A row
-   is sent to the tile (its block, another block) only if that holds for some row of the other block.
-4. Each tile is multiplied in one task, and returns a link count and one spanning edge per row, never its pairs.
+3. Each block of a family of like rows is multiplied with the family's first, and linked rows are contracted to
+   components. So a large group of near copies joins up in linear work.
+4. Rows of two components can link only if they share one of their rarest shingles and their sizes leave room for it.
+   A row is sent to the tile (its block, another block) only if that holds for some row of the other block.
 
-Shingles are compared by 64-bit hashes. Nothing else is approximate.
+Each tile is multiplied in one task, and returns one spanning edge per row, never its pairs. Shingles are compared by
+64-bit hashes. Nothing else is approximate.
 """
 
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import Runs, scramble, split_words, word_hashes
 from staffgauge.llm.frames import finish_phase, one_per_id
-from staffgauge.llm.stripes import ANSWERS, STRIPE_BYTES, Stripes, pack_answers, pack_questions, texts_of, unpack
+from staffgauge.llm.stripes import ANSWERS, FAN, STRIPE_BYTES, Stripes, pack_answers, texts_of, unpack
 from staffgauge.operators.components import connected_components
 from staffgauge.operators.joins import join_splittable
 
@@ -32,16 +36,21 @@ PANEL_COLUMNS = 2048
 
 
 class JaccardJoin(NamedTuple):
-    """Documents link at ``percent`` similarity of their shingles. The two sizes shape the work, not the result."""
+    """Documents link at ``percent`` similarity of their shingles. The three sizes shape the work, not the result.
+
+    ``count_links`` finds every link instead of enough of them, in time that grows with the square of a class.
+    """
 
     shingle_words: int = 5
     percent: int = 75
+    count_links: bool = False
     stripe_bytes: int = STRIPE_BYTES
-    block_weight: int = 1024 * ROW_WEIGHT
+    fan: int = FAN
+    block_weight: int = 256 * ROW_WEIGHT
 
 
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest ID reachable by links) and ``n_links``.
+    """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest ID reachable by links) and, if asked, ``n_links``.
 
     A text's set is its distinct runs of ``shingle_words`` words, A-Z lower-cased; a shorter text is one shingle.
     A similarity of exactly ``percent`` links. Null and blank texts have the empty set and link with nothing.
@@ -55,26 +64,23 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     sets = linkable.groupBy("digest", "anchor", "n_shingles", "n_shared").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    sets = finish_phase(_with_blocks(sets, join.block_weight), "jaccard-sets")
-    routes = _routes(sets.join(linkable.select("doc_id", "prefix"), "doc_id"), join.percent)
-    tiles = routes.join(linkable.select("doc_id", "text"), "doc_id").groupBy("low", "high")
-    stars = tiles.applyInArrow(lambda tile: _multiply(tile, join), "doc_id long, root long, n_links long")
-    linked = _components(finish_phase(stars, "jaccard-stars"))
+    sets = finish_phase(sets.selectExpr("*", "doc_id AS component", "0L AS n_links"), "jaccard-sets")
     # Merged rows have just their shared shingles in common with each other, which may be too few.
     mutual = f"{100 + join.percent} * n_shared >= {2 * join.percent} * n_shingles"
-    classes = sets.join(linked, "doc_id", "left").selectExpr(
+    classes = _linked(sets, linkable, join).selectExpr(
         "digest",
-        f"coalesce(component_id, if({mutual}, doc_id, NULL)) AS component_id",
-        f"coalesce(n_links, 0) + if({mutual}, copies - 1, 0) AS n_links",
+        f"if(n_links > 0 OR {mutual}, component, NULL) AS component_id",
+        f"n_links + if({mutual}, copies - 1, 0) AS n_links",
     )
     members = linkable.select("doc_id", "digest").join(classes, "digest")
+    counts = ["coalesce(n_links, 0) AS n_links"] if join.count_links else []
     return rows.select("doc_id", "n_shingles").join(members, "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
+        "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", *counts
     )
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """The one row with the smallest ID in each of the ``similarity_classes``, with all its columns."""
+    """The row with the smallest ID in each of the ``similarity_classes``, with all its columns. See ``one_per_id``."""
     firsts = similarity_classes(docs, join).where("doc_id = component_id").select("component_id")
     firsts = finish_phase(firsts, "jaccard-firsts")
     return one_per_id(docs.join(firsts, docs["doc_id"] == firsts["component_id"], "left_semi"))
@@ -100,43 +106,49 @@ def shingle_sets(texts: pa.Array, width: int) -> Runs:
 
 def _matrix_rows(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every document's set size; for those that share enough shingles to link, also what the product needs."""
-    dealt, buckets = Stripes.deal(docs.where("doc_id IS NOT NULL"), join.stripe_bytes)
-    stripes = Stripes(one_per_id(dealt, "stripe"), buckets)
+    dealt, route = Stripes.deal(docs.where("doc_id IS NOT NULL"), join.stripe_bytes, join.fan)
+    stripes = Stripes(one_per_id(dealt, "stripe"), route)
+    # A key that goes straight to its bucket need not name it.
+    key_type = np.uint32 if route.hops == 1 else np.uint64
 
     def counters(sets: Runs) -> np.ndarray:
         # A bucket and 32 bits. Shingles that share a counter look more common than they are, which loses nothing.
-        return sets.values % np.uint64(buckets << 32)
+        return sets.values % np.uint64(route.buckets << 32)
+
+    def home_of(keys: np.ndarray) -> np.ndarray:
+        return keys >> np.uint64(32)
+
+    def ask(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        asked, counts = np.unique(counters(shingle_sets(texts, join.shingle_words)), return_counts=True)
+        return home_of(asked), asked.astype(key_type), counts.astype(np.uint32)
 
-    def ask(stripe: pa.Table) -> pa.Table:
-        asked, counts = np.unique(counters(shingle_sets(texts_of(stripe), join.shingle_words)), return_counts=True)
-        return pack_questions(stripe, asked >> np.uint64(32), asked.astype(np.uint32), counts.astype(np.uint32))
+    def answer(questions: DataFrame) -> DataFrame:
+        return questions.groupBy("bucket").applyInArrow(lambda asked: _column_levels(asked, key_type), ANSWERS)
 
     def finish(stripe: pa.Table, answers: np.ndarray) -> pa.Table:
         sets = shingle_sets(texts_of(stripe), join.shingle_words)
         levels = answers[np.unique(counters(sets), return_inverse=True)[1]]
-        texts = stripe["text"].to_pylist()
-        rows = zip(texts, sets.split(), Runs(levels, sets.lengths).split())
-        described = [_describe(*row, join.percent) for row in rows]
+        described = [_describe(*row, join.percent) for row in zip(sets.split(), Runs(levels, sets.lengths).split())]
         fields = {"digest": pa.binary(), "anchor": pa.int64(), "n_shared": pa.int64(), "prefix": pa.list_(pa.int64())}
-        linkable = pa.array(described, pa.struct(fields | {"text": pa.string()}))
+        linkable = pa.array(described, pa.struct(fields | {"shared": pa.binary()}))
         return pa.table({"doc_id": stripe["doc_id"], "n_shingles": sets.lengths, "linkable": linkable})
 
-    answers = stripes.ask(ask).groupBy("bucket").applyInArrow(_column_levels, ANSWERS)
-    linkable = "struct<digest binary, anchor long, n_shared long, prefix array<long>, text string>"
+    answers = route.relay(stripes.ask(ask), answer, home_of, (key_type, np.uint8))
+    linkable = "struct<digest binary, anchor long, n_shared long, prefix array<long>, shared binary>"
     rows = stripes.receive(answers, np.uint8, finish, f"doc_id long, n_shingles long, linkable {linkable}")
     return rows.select("doc_id", "n_shingles", "linkable.*")
 
 
-def _column_levels(questions: pa.Table) -> pa.Table:
+def _column_levels(questions: pa.Table, key_type: type) -> pa.Table:
     """Answer with log2 of the number of documents per shingle, rounded down: 0 means that only one has it."""
-    keys = unpack(questions["keys"], np.uint32)
+    keys = unpack(questions["keys"], key_type)
     column = np.unique(keys.values, return_inverse=True)[1]
     totals = np.bincount(column, unpack(questions["counts"], np.uint32).values)
     return pack_answers(questions, Runs(np.log2(totals).astype(np.uint8)[column], keys.lengths))
 
 
-def _describe(text: str, shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple | None:
-    """A row's digest, anchor, shared count, prefix and text, or None if it cannot link.
+def _describe(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple | None:
+    """A row's digest, anchor, shared count, prefix and shared shingles, or None if it cannot link.
 
     In the common order of rarity, the first shingle that two linked rows share lies in the prefix of both. The
     anchor is the first shingle of the prefix's most common level, which near copies mostly agree on.
@@ -148,45 +160,104 @@ def _describe(text: str, shingles: np.ndarray, levels: np.ndarray, percent: int)
     prefix = np.argsort(levels, kind="stable")[len(shingles) - shared : len(shingles) - needed + 1]
     signed = shingles.view(np.int64)
     anchor = signed[prefix[levels[prefix].argmax()]]
-    digest = xxhash.xxh3_128_digest(shingles[levels > 0].tobytes(), seed=len(shingles))
-    return digest, anchor, shared, signed[prefix], text
-
-
-def _with_blocks(sets: DataFrame, block_weight: int) -> DataFrame:
-    """Add ``block``. The rows of one anchor are dealt into as many blocks as their weight asks for."""
-    pieces = sets.groupBy("anchor").agg(F.ceil(F.sum(F.col("n_shingles") + ROW_WEIGHT) / block_weight).alias("pieces"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "pieces"))
-    return join_splittable(sets, pieces, "anchor").withColumn("block", block).drop("anchor", "pieces")
-
-
-def _routes(sets: DataFrame, percent: int) -> DataFrame:
-    """The tiles (``low``, ``high``) in which each row may have a link.
+    packed = shingles[levels > 0].tobytes()
+    return xxhash.xxh3_128_digest(packed, seed=len(shingles)), anchor, shared, signed[prefix], packed
+
+
+def _linked(sets: DataFrame, linkable: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The sets with their final ``component``, and the ``n_links`` that were found on the way."""
+
+    def contracted(routes: DataFrame) -> DataFrame:
+        rows = sets.select("doc_id", "n_shingles", "copies", "component")
+        sent = join_splittable(routes, rows.join(linkable.select("doc_id", "shared"), "doc_id"), "doc_id")
+        schema = "doc_id long, component long, root long, n_links long"
+        stars = sent.groupBy("low", "high").applyInArrow(lambda tile: _multiply(tile, join), schema)
+        return _contract(sets, finish_phase(stars, "jaccard-stars"))
+
+    if not join.count_links:
+        families = sets.selectExpr("doc_id", "n_shingles", "anchor AS family", "false AS inside")
+        sets = contracted(_spanning_routes(_with_blocks(families, join.block_weight).where("members > 1")))
+    waiting = inf
+    while not (entries := finish_phase(_contested(sets, linkable, join.percent), "jaccard-prefixes")).isEmpty():
+        blocks = finish_phase(_with_blocks(_families(entries), join.block_weight), "jaccard-blocks")
+        crowded, waited = blocks.where("last_piece > 1"), waiting
+        waiting = 0 if join.count_links else crowded.where("NOT inside").count()
+        # Spanning tiles are tried for as long as they halve what is left. Whatever is left is then settled exactly.
+        if not 0 < waiting <= waited / 2:
+            return contracted(_all_routes(entries.join(blocks.select("doc_id", "block"), "doc_id")))
+        sets = contracted(_spanning_routes(crowded))
+    return sets
+
+
+def _contested(sets: DataFrame, linkable: DataFrame, percent: int) -> DataFrame:
+    """The rows' prefix shingles that may link two components, each with the ``major`` one that holds it most often.
 
     If a prefix shingle is the first that two rows share, their overlap is at most what remains from there on.
     ``reach`` is the size of the largest partner for which that would be enough.
     """
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "shingle")).withColumn(
-        "reach", F.expr(f"(n_shared - position) * {100 + percent} DIV {percent} - n_shingles")
+    reach = f"(n_shared - position) * {100 + percent} DIV {percent} - n_shingles AS reach"
+    entries = (
+        sets.join(linkable.select("doc_id", "prefix"), "doc_id")
+        .select("*", F.posexplode("prefix").alias("position", "shingle"))
+        .selectExpr("doc_id", "component", "n_shingles", "shingle", reach)
     )
-    holders = entries.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("reach").alias("farthest"), F.count("*").alias("holders")
+    bounds = F.min("n_shingles").alias("n_shingles"), F.max("reach").alias("reach")
+    holders = entries.groupBy("shingle", "component").agg(F.count("*").alias("held"), *bounds)
+    major = F.expr("struct(max(held) AS held, sum(held) AS total, max(struct(held, component)).component) AS major")
+    shingles = holders.groupBy("shingle").agg(major, *bounds).where("major.held < major.total AND n_shingles <= reach")
+    return join_splittable(entries, shingles.select("shingle", "major").hint("merge"), "shingle")
+
+
+def _families(entries: DataFrame) -> DataFrame:
+    """Each row's ``family``, which is the largest component that it meets, and whether it is ``inside`` that."""
+    rows = entries.groupBy("doc_id", "n_shingles", "component").agg(F.max("major")["component"].alias("family"))
+    return rows.withColumn("inside", F.expr("component = family"))
+
+
+def _with_blocks(rows: DataFrame, block_weight: int) -> DataFrame:
+    """Deal each family into numbered pieces, the blocks. Unless all fit in one, rows inside get 0 and below."""
+    weight = f"(n_shingles + {ROW_WEIGHT}) / {block_weight}"
+    families = rows.groupBy("family").agg(
+        F.count("*").alias("members"),
+        F.expr(f"sum({weight}) > 1 AS divided"),
+        F.expr(f"ceil(sum(if(inside, {weight}, 0))) AS inner"),
+        F.expr(f"ceil(sum(if(inside, 0, {weight}))) AS outer"),
     )
-    possible = "smallest <= reach AND n_shingles <= farthest AND (other != block OR holders > 1)"
-    return (
-        entries.join(holders.hint("merge"), "shingle")
-        .where(possible)
-        .selectExpr("doc_id", "copies", "block", "least(block, other) AS low", "greatest(block, other) AS high")
-        .distinct()
+    dealt = "if(inside, -pmod(xxhash64(doc_id), `inner`), pmod(xxhash64(doc_id), `outer`) + least(`inner`, 1))"
+    pieces = {"piece": f"if(divided, {dealt}, 0)", "last_piece": "if(divided, `outer` + least(`inner`, 1) - 1, 0)"}
+    numbered = join_splittable(rows, families, "family").withColumns({n: F.expr(sql) for n, sql in pieces.items()})
+    return numbered.withColumn("block", F.xxhash64("family", "piece"))
+
+
+def _spanning_routes(blocks: DataFrame) -> DataFrame:
+    """Piece 0 of each family meets itself and the later pieces."""
+    others = F.expr("explode(if(piece = 0, sequence(0L, last_piece), array(0L)))")
+    return _tiles(blocks.where("piece >= 0").withColumn("met", others).withColumn("other", F.xxhash64("family", "met")))
+
+
+def _all_routes(entries: DataFrame) -> DataFrame:
+    """The tiles in which a row may link with another component. Holders within a shingle's major one never meet."""
+    entries = entries.withColumn("is_major", F.expr("component = major.component"))
+    holders = entries.groupBy("shingle", "is_major", F.col("block").alias("other")).agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max("reach").alias("farthest"),
+        F.expr("if(min(component) = max(component), min(component), NULL) AS sole"),
     )
+    offered = holders.withColumn("is_major", F.expr("explode(if(is_major, array(false), array(false, true)))"))
+    possible = "smallest <= reach AND n_shingles <= farthest AND NOT component <=> sole"
+    return _tiles(entries.join(offered.hint("merge"), ["shingle", "is_major"]).where(possible)).distinct()
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    return meetings.selectExpr("doc_id", "block", "least(block, other) AS low", "greatest(block, other) AS high")
 
 
 def _multiply(tile: pa.Table, join: JaccardJoin) -> pa.Table:
-    """For each linked row of a tile, the documents it links to there and the smallest ID that it reaches."""
-    tile = tile.sort_by("doc_id")
-    ids, copies, block, low, high = (tile[name].to_numpy() for name in ("doc_id", "copies", "block", "low", "high"))
+    """For each linked row of a tile, the documents it links to there and the component of a ``root`` it reaches."""
+    names = ("doc_id", "component", "n_shingles", "copies", "block", "low", "high")
+    ids, components, n_shingles, copies, block, low, high = (tile[name].to_numpy() for name in names)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    sets = shingle_sets(texts_of(tile), join.shingle_words)
-    sizes = sets.lengths[left, None] + sets.lengths[right]
+    sets, sizes = unpack(tile["shared"], np.uint64), n_shingles[left, None] + n_shingles[right]
     links = ((100 + join.percent) * _overlaps(sets, left, right) >= join.percent * sizes) & (left[:, None] != right)
     n_links = np.zeros(len(ids), np.int64)
     n_links[left], n_links[right] = links @ copies[right], copies[left] @ links
@@ -196,8 +267,8 @@ def _multiply(tile: pa.Table, join: JaccardJoin) -> pa.Table:
         root[left] = np.minimum(root[left], np.where(links, root[right], len(ids)).min(1, initial=len(ids)))
         root[right] = np.minimum(root[right], np.where(links.T, root[left], len(ids)).min(1, initial=len(ids)))
         root = root[root]
-    linked = n_links > 0
-    return pa.table({"doc_id": ids[linked], "root": ids[root[linked]], "n_links": n_links[linked]})
+    found = pa.table({"doc_id": ids, "component": components, "root": components[root], "n_links": n_links})
+    return found.filter(n_links > 0)
 
 
 def _overlaps(sets: Runs, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -215,11 +286,15 @@ def _overlaps(sets: Runs, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return overlaps
 
 
-def _components(stars: DataFrame) -> DataFrame:
-    """Join up the tiles: per linked ``doc_id``, its ``component_id`` and its ``n_links`` in all tiles."""
-    edges = stars.where("doc_id != root").selectExpr("string(root) AS src", "string(doc_id) AS dst")
-    members = connected_components(edges).selectExpr("bigint(node) AS doc_id", "bigint(component) AS component")
+def _contract(sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """Join up the tiles: components that they link take the smallest ID among them, and the links are added on."""
+    edges = stars.where("component != root").selectExpr("string(root) AS src", "string(component) AS dst")
+    if edges.isEmpty():
+        return sets
+    members = connected_components(edges).selectExpr("bigint(node) AS component", "bigint(component) AS merged")
     members = finish_phase(members, "jaccard-components")
-    names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    totals = stars.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    return join_splittable(members, names, "component").join(totals, "doc_id")
+    renamed = join_splittable(members, members.groupBy("merged").agg(F.min("component").alias("name")), "merged")
+    found = stars.groupBy("doc_id").agg(F.sum("n_links").alias("found"))
+    updates = {"component": F.coalesce("name", "component"), "n_links": F.expr("n_links + zeroifnull(found)")}
+    joined = join_splittable(sets, renamed, "component", "left").join(found, "doc_id", "left")
+    return finish_phase(joined.withColumns(updates).select(*sets.columns), "jaccard-sets")

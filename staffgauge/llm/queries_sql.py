@@ -2,7 +2,7 @@
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
-NEAR_DUPLICATE_CLASSES_SQL = rf"""
+NEAR_DUPLICATE_LINKS_SQL = rf"""
     WITH RECURSIVE
     split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
     shingles AS (
@@ -25,6 +25,8 @@ NEAR_DUPLICATE_CLASSES_SQL = rf"""
            (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
     FROM sizes"""
 
+NEAR_DUPLICATE_CLASSES_SQL = f"SELECT * EXCLUDE n_links FROM ({NEAR_DUPLICATE_LINKS_SQL})"
+
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION_SQL = f"""

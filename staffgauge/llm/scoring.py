@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import Runs, split_words, word_hashes
 from staffgauge.llm.frames import finish_phase, prepare_python_tasks, task_text
-from staffgauge.llm.stripes import ANSWERS, STRIPE_BYTES, Stripes, pack_answers, pack_questions, texts_of, unpack
+from staffgauge.llm.stripes import ANSWERS, FAN, STRIPE_BYTES, Stripes, pack_answers, texts_of, unpack
 
 SYMBOLS = 256
 # No UTF-8 text has this byte. It ends a text, and fills the context before its start.
@@ -51,7 +51,9 @@ def count_corpus(training: DataFrame, order: int = 4) -> CorpusCounts:
     return CorpusCounts(finish_phase(partial.groupBy("key").agg(F.sum("n").alias("n")), "corpus-counts"), order)
 
 
-def score_documents(docs: DataFrame, model: CorpusCounts, stripe_bytes: int = STRIPE_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: CorpusCounts, stripe_bytes: int = STRIPE_BYTES, fan: int = FAN
+) -> DataFrame:
     """Per row: ``doc_id``, the PPM ``score`` (log10 of the text's probability), and that as ``bits_per_byte``.
 
     Beside them stands the ``base_score`` of word counts plus one half, in which all unknown words share a count:
@@ -61,22 +63,21 @@ def score_documents(docs: DataFrame, model: CorpusCounts, stripe_bytes: int = ST
     and other columns are ignored. Texts of any length are scored whole. An empty table gives no rows, and a model
     trained on one gives every byte 1/256.
     """
-    stripes = Stripes.deal(docs, stripe_bytes)
-    order, buckets = model.order, stripes.count
-    questions = finish_phase(stripes.ask(lambda stripe: _ask(stripe, order, buckets)), "scored-keys")
-    asked = questions.groupBy("bucket").applyInArrow(_asked_grams, "key long, n long")
-    grams = model.counts.where("key >= 0").unionByName(asked).groupBy("key").agg(F.sum("n").alias("n"))
-    words = model.counts.where("key < 0")
-    gains = words.selectExpr("key", "log10(2 * n + 1) AS value")
-    table = log_probabilities(finish_phase(grams, "trie"), order).unionByName(gains)
-    by_bucket = table.withColumn("bucket", F.pmod("key", F.lit(SPREAD)) % buckets).groupBy("bucket")
+    stripes = Stripes.deal(docs, stripe_bytes, fan)
+    order, buckets = model.order, stripes.route.buckets
+    answers = stripes.route.relay(
+        stripes.ask(lambda texts: _ask(texts, order, buckets)),
+        lambda questions: _answer(questions, model, buckets),
+        lambda keys: keys % SPREAD % buckets,
+        (np.int64, np.float64),
+    )
     sums = stripes.receive(
-        questions.groupBy("bucket").cogroup(by_bucket).applyInArrow(_look_up, ANSWERS),
+        answers,
         np.float64,
         lambda stripe, answers: _add_up(stripe, answers, order, buckets),
         "doc_id long, n_tokens long, n_known long, gain double, n_bytes long, score double",
     )
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens, distinct = model.counts.where("key < 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unknown = log10(0.5 / (tokens + 0.5 * (distinct + 1)))
     return sums.select(
         "doc_id",
@@ -142,15 +143,26 @@ def _asking_order(distinct: np.ndarray, buckets: int) -> np.ndarray:
     return by_key[np.argsort((distinct[by_key] % SPREAD % buckets).astype(np.min_scalar_type(buckets)), kind="stable")]
 
 
-def _ask(stripe: pa.Table, order: int, buckets: int) -> pa.Table:
-    distinct = np.concatenate([pc.unique(pa.array(keys.values)) for keys in _keys(texts_of(stripe), order)])
+def _ask(texts: pa.Array, order: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    distinct = np.concatenate([pc.unique(pa.array(keys.values)) for keys in _keys(texts, order)])
     asked = distinct[_asking_order(distinct, buckets)]
-    return pack_questions(stripe, asked % SPREAD % buckets, asked)
+    return asked % SPREAD % buckets, asked
+
+
+def _answer(questions: DataFrame, model: CorpusCounts, buckets: int) -> DataFrame:
+    """A bucket is given only the entries that it was asked for, however large the model is."""
+    questions = finish_phase(questions, "scored-keys")
+    asked = finish_phase(questions.groupBy("bucket").applyInArrow(_asked_keys, "key long"), "asked-keys")
+    grams = model.counts.unionByName(asked.withColumn("n", F.lit(0))).where("key >= 0")
+    trie = finish_phase(grams.groupBy("key").agg(F.sum("n").alias("n")), "trie")
+    gains = model.counts.where("key < 0").selectExpr("key", "log10(2 * n + 1) AS value")
+    entries = log_probabilities(trie, model.order).unionByName(gains).join(asked.hint("merge"), "key", "left_semi")
+    by_bucket = entries.withColumn("bucket", F.pmod("key", F.lit(SPREAD)) % buckets).groupBy("bucket")
+    return questions.groupBy("bucket").cogroup(by_bucket).applyInArrow(_look_up, ANSWERS)
 
 
-def _asked_grams(questions: pa.Table) -> pa.Table:
-    distinct = pc.unique(pa.array(unpack(questions["keys"], np.int64).values)).to_numpy()
-    return pa.table({"key": distinct[distinct >= 0], "n": np.zeros(np.count_nonzero(distinct >= 0), np.int64)})
+def _asked_keys(questions: pa.Table) -> pa.Table:
+    return pa.table({"key": pc.unique(pa.array(unpack(questions["keys"], np.int64).values))})
 
 
 def _look_up(questions: pa.Table, entries: pa.Table) -> pa.Table:

@@ -2,12 +2,16 @@
 
 A row per n-gram would shuffle many times the corpus. Instead, documents are dealt by ID into stripes of a few
 megabytes, and keys by hash into as many buckets. A stripe sends each bucket one packed row of its distinct keys
-and gets their values back in the same order. A key that is in every document costs one entry per stripe, and
-stripes and buckets keep their size as the corpus grows. The packed rows get thinner, though: beyond a terabyte,
-raise ``stripe_bytes`` as far as memory allows. A task needs about 50 times that much.
+and gets their values back in the same order.
+
+Where there are more than ``fan`` stripes, the keys reach their buckets in several hops, one per digit of the bucket's
+number, and each hop merges equal keys. So no group sends or gets over ``fan`` rows, or holds much more than one
+stripe's keys, even if a key is in every document. Three hops serve 4 PB. A task needs about 50 times ``stripe_bytes``.
 """
 
 from collections.abc import Callable
+from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -17,30 +21,107 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.arrays import Runs
-from staffgauge.llm.frames import prepare_python_tasks, task_text
+from staffgauge.llm.frames import finish_phase, prepare_python_tasks, task_text
 
 STRIPE_BYTES = 4 << 20
+FAN = 1024
 QUESTIONS = "bucket long, stripe long, keys binary, counts binary"
 ANSWERS = "stripe long, bucket long, answer binary"
 
 
+class Route(NamedTuple):
+    """The way from ``width ** hops`` stripes to as many buckets. Every hop sets one digit, the highest first."""
+
+    width: int
+    hops: int
+
+    @classmethod
+    def between(cls, stripes: int, fan: int) -> "Route":
+        if fan < 2:
+            raise ValueError("fan must be at least 2")
+        hops = next(hops for hops in count(1) if fan**hops >= stripes)
+        return cls(min(ceil(stripes ** (1 / hops)), fan), hops)
+
+    @property
+    def buckets(self) -> int:
+        return self.width**self.hops
+
+    def pack(
+        self, sender: int, homes: np.ndarray, keys: np.ndarray, counts: np.ndarray | None = None, hop: int = 1
+    ) -> pa.Table:
+        """One row of QUESTIONS for each next stop of keys that are sorted by their ``homes``, the final buckets."""
+        place = self.width ** (self.hops - hop)
+        digits, lengths = np.unique(homes.astype(np.int64) // place % self.width, return_counts=True)
+        return pa.table(
+            {
+                "bucket": sender + (digits - sender // place % self.width) * place,
+                "stripe": np.full(len(digits), sender),
+                "keys": _pack(Runs(keys, lengths)),
+                "counts": pa.nulls(len(digits), pa.binary()) if counts is None else _pack(Runs(counts, lengths)),
+            }
+        )
+
+    def relay(
+        self,
+        questions: DataFrame,
+        answer: Callable[[DataFrame], DataFrame],
+        home_of: Callable[[np.ndarray], np.ndarray],
+        types: tuple[type, type],
+        hop: int = 1,
+    ) -> DataFrame:
+        """ANSWERS to the stripes' questions. ``answer`` gets those that have reached their homes.
+
+        ``types`` are those of a key and of its answer. Counts are added up on the way, as far as 32 bits hold them.
+        """
+        if hop == self.hops:
+            return answer(questions)
+
+        def merge(received: pa.Table) -> tuple[np.ndarray, Runs]:
+            keys = unpack(received["keys"], types[0])
+            distinct, places = np.unique(keys.values, return_inverse=True)
+            by_home = np.argsort(home_of(distinct), kind="stable")
+            return distinct[by_home], Runs(np.argsort(by_home)[places], keys.lengths)
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            (keys, places), counts = merge(received), None
+            if not received["counts"].null_count:
+                sums = np.bincount(places.values, unpack(received["counts"], np.uint32).values)
+                counts = np.minimum(sums, 2**32 - 1).astype(np.uint32)
+            return self.pack(received["bucket"][0].as_py(), home_of(keys), keys, counts, hop + 1)
+
+        def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            _, places = merge(received)
+            return pack_answers(received, Runs(_in_asking_order(replies, types[1])[places.values], places.lengths))
+
+        stops = finish_phase(questions, "relayed-keys")
+        onward = stops.groupBy("bucket").applyInArrow(pass_on, QUESTIONS)
+        replies = self.relay(onward, answer, home_of, types, hop + 1)
+        return _again(stops).groupBy("bucket").cogroup(replies.groupBy("stripe")).applyInArrow(pass_back, ANSWERS)
+
+
 class Stripes(NamedTuple):
-    """The ``stripe``, ``doc_id`` and ``text`` of a corpus, and the number of stripes."""
+    """The ``stripe``, ``doc_id`` and ``text`` of a corpus, and the route of its questions."""
 
     rows: DataFrame
-    count: int
+    route: Route
 
     @classmethod
-    def deal(cls, docs: DataFrame, stripe_bytes: int) -> "Stripes":
+    def deal(cls, docs: DataFrame, stripe_bytes: int, fan: int) -> "Stripes":
         prepare_python_tasks(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), task_text().alias("text"))
         size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-        count = size // stripe_bytes + 1
-        stripe = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(count))
-        return cls(texts.withColumn("stripe", stripe).repartition("stripe"), count)
+        route = Route.between(size // stripe_bytes + 1, fan)
+        stripe = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(route.buckets))
+        return cls(texts.withColumn("stripe", stripe).repartition("stripe"), route)
+
+    def ask(self, questions_of: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> DataFrame:
+        """QUESTIONS from the homes, the keys and, if it likes, the counts that a function finds in a stripe's texts."""
+        route = self.route
 
-    def ask(self, questions_of: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        return self.rows.groupBy("stripe").applyInArrow(questions_of, QUESTIONS)
+        def packed(stripe: pa.Table) -> pa.Table:
+            return route.pack(stripe["stripe"][0].as_py(), *questions_of(texts_of(stripe)))
+
+        return self.rows.groupBy("stripe").applyInArrow(packed, QUESTIONS)
 
     def receive(
         self, answers: DataFrame, dtype: type, finish: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
@@ -48,32 +129,15 @@ class Stripes(NamedTuple):
         """Give ``finish`` each stripe and the answers to its keys, in the order in which it asked."""
 
         def with_answers(stripe: pa.Table, replies: pa.Table) -> pa.Table:
-            return finish(stripe, unpack(replies.sort_by("bucket")["answer"], dtype).values)
+            return finish(stripe, _in_asking_order(replies, dtype))
 
-        # Both readers of the stripes share one shuffle. The aliases only tell the two sides' columns apart.
-        again = self.rows.select(*(F.col(name).alias(name) for name in self.rows.columns))
-        return again.groupBy("stripe").cogroup(answers.groupBy("stripe")).applyInArrow(with_answers, schema)
+        return _again(self.rows).groupBy("stripe").cogroup(answers.groupBy("stripe")).applyInArrow(with_answers, schema)
 
 
 def texts_of(rows: pa.Table) -> pa.Array:
     return rows["text"].combine_chunks()
 
 
-def pack_questions(
-    stripe: pa.Table, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray | None = None
-) -> pa.Table:
-    """One row of QUESTIONS per bucket, from keys that are sorted by their ``buckets``."""
-    asked, lengths = np.unique(buckets.astype(np.int64), return_counts=True)
-    return pa.table(
-        {
-            "bucket": asked,
-            "stripe": pa.repeat(stripe["stripe"][0], len(asked)),
-            "keys": _pack(Runs(keys, lengths)),
-            "counts": pa.nulls(len(asked), pa.binary()) if counts is None else _pack(Runs(counts, lengths)),
-        }
-    )
-
-
 def pack_answers(questions: pa.Table, answers: Runs) -> pa.Table:
     return questions.select(["stripe", "bucket"]).append_column("answer", _pack(answers))
 
@@ -88,3 +152,12 @@ def unpack(packed: pa.ChunkedArray, dtype: type) -> Runs:
 def _pack(runs: Runs) -> pa.Array:
     offsets = pa.array(runs.offsets() * runs.values.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(runs.lengths), [None, offsets, pa.py_buffer(runs.values.tobytes())])
+
+
+def _in_asking_order(replies: pa.Table, dtype: type) -> np.ndarray:
+    return unpack(replies.sort_by("bucket")["answer"], dtype).values
+
+
+def _again(rows: DataFrame) -> DataFrame:
+    """The same rows for a second reader in one plan. The aliases only tell the two readers' columns apart."""
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns))

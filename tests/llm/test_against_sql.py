@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from staffgauge.llm import queries, queries_sql
+from staffgauge.llm.jaccard import JaccardJoin, similarity_classes
 from tests.support import assert_same_rows
 
 # The damage is made up for the test.
@@ -12,6 +13,10 @@ SPOILT_COPY = """
     FROM {documents} WHERE doc_id != 7"""
 
 
+def counted_links(spark, data_dir):
+    return similarity_classes(queries.read_table(spark, data_dir), JaccardJoin(count_links=True))
+
+
 def triples(spark, data_dir):
     return queries.training_triples(queries.read_table(spark, data_dir, "embeddings"))
 
@@ -25,11 +30,12 @@ def audit_of_a_spoilt_copy(spark, data_dir):
     ("query", "sql"),
     [
         (queries.near_duplicate_classes, queries_sql.NEAR_DUPLICATE_CLASSES_SQL),
+        (counted_links, queries_sql.NEAR_DUPLICATE_LINKS_SQL),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION_SQL),
         (triples, queries_sql.TRAINING_TRIPLES_SQL),
         (audit_of_a_spoilt_copy, queries_sql.MANIFEST_AUDIT_SQL),
     ],
-    ids=["near duplicates", "contamination", "triples", "manifest"],
+    ids=["near duplicates", "links", "contamination", "triples", "manifest"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, sql):
     result = query(spark, sample_dir)

@@ -6,11 +6,14 @@ from random import Random
 
 import pytest
 
+from staffgauge.llm import jaccard
 from staffgauge.llm.jaccard import ROW_WEIGHT, JaccardJoin, drop_near_duplicates, similarity_classes
 from staffgauge.llm.queries import near_duplicate_classes
 from tests.llm.corpora import assert_clashes_survive, corpus, prose, reworded, with_clashes, words_of
 from tests.support import assert_same_rows, rows_of
 
+COUNTING = JaccardJoin(count_links=True)
+
 
 def brute_force(texts: dict[int, str | None], width: int = 5, percent: int = 75) -> list[tuple]:
     sets = {}
@@ -35,7 +38,7 @@ def numbered(first: int, last: int) -> str:
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_texts):
-    assert_same_rows(near_duplicate_classes(spark, sample_dir), brute_force(sample_texts))
+    assert_same_rows(near_duplicate_classes(spark, sample_dir), [row[:3] for row in brute_force(sample_texts)])
 
 
 @pytest.mark.parametrize(("width", "percent"), [(5, 75), (2, 50)])
@@ -48,7 +51,34 @@ def test_large_groups_over_many_stripes_and_blocks(spark, planned_as_large, widt
     texts += [long, reworded(random, long, 0.01), reworded(random, long, 0.3)]
     texts = dict(zip(random.sample(range(-5000, 5000), len(texts)), texts))
     join = JaccardJoin(width, percent, stripe_bytes=40_000, block_weight=25 * ROW_WEIGHT)
-    assert_same_rows(similarity_classes(corpus(spark, texts.items()), join), brute_force(texts, width, percent))
+    docs, expected = corpus(spark, texts.items()), brute_force(texts, width, percent)
+    assert_same_rows(similarity_classes(docs, join._replace(count_links=True)), expected)
+    assert_same_rows(similarity_classes(docs, join._replace(fan=width + 1)), [row[:3] for row in expected])
+
+
+def test_doubling_a_group_of_near_copies_about_doubles_the_rows_sent_to_tiles(spark, monkeypatch):
+    join_splittable, sent = jaccard.join_splittable, Counter()
+
+    def counting(rows, *more):
+        sent[size] += rows.count() if "low" in rows.columns else 0
+        return join_splittable(rows, *more)
+
+    def near_copy(random: Random) -> str:
+        gone = random.sample(range(300), 3)
+        return " ".join(f"w{number}" for number in range(300) if number not in gone)
+
+    monkeypatch.setattr(jaccard, "join_splittable", counting)
+    for size in (4000, 8000):
+        docs = corpus(spark, [(doc, near_copy(Random(doc))) for doc in range(size)])
+        classes = similarity_classes(docs, JaccardJoin(block_weight=64 * ROW_WEIGHT))
+        assert rows_of(classes.groupBy("component_id").count()) == [(0, size)]
+    assert sent[8000] < 2.3 * sent[4000] < 2.3 * 3 * 4000
+
+
+def test_texts_larger_than_a_stripe_and_a_block_count_whole(spark):
+    texts = {1: numbered(0, 600_004), 2: numbered(0, 450_004), 3: numbered(150_001, 600_004)}
+    expected = [(1, 600_000, 1), (2, 450_000, 1), (3, 449_999, 3)]
+    assert_same_rows(similarity_classes(corpus(spark, texts.items())), expected)
 
 
 def test_filled_in_templates_link_with_each_other_through_their_template_or_not_at_all(spark):
@@ -57,8 +87,9 @@ def test_filled_in_templates_link_with_each_other_through_their_template_or_not_
         return [template + "".join(f" {first}-{doc}-{n}" for n in range(own_words)) for doc in range(9)]
 
     texts = dict(enumerate([*filled(0, 2), *filled(100, 10), numbered(100, 144), *filled(200, 10)]))
-    found = rows_of(similarity_classes(corpus(spark, texts.items())))
+    found = rows_of(similarity_classes(corpus(spark, texts.items()), COUNTING))
     assert_same_rows(found, brute_force(texts))
+    assert_same_rows(similarity_classes(corpus(spark, texts.items())), [row[:3] for row in found])
     assert Counter(links for *_, links in found) == {8: 9, 1: 9, 9: 1, 0: 9}
 
 
@@ -69,7 +100,7 @@ def test_odd_rows_and_the_threshold_itself(spark):
     expected = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 0, 3, 0), (4, 1, 4, 2), (5, 1, 4, 2), (6, 1, 6, 0), (7, 1, 7, 0)]
     expected += [(8, 1, 8, 0), (9, 4, 9, 1), (10, 3, 9, 1), (11, 2, 11, 0), (12, 1, 12, 1), (13, 1, 12, 1)]
     expected += [(14, 1, 4, 2), (15, 1, 15, 0), (2**63 - 1, 1, 2**63 - 1, 0)]
-    assert_same_rows(similarity_classes(with_clashes(corpus(spark, rows), "n_shingles")), expected)
+    assert_same_rows(similarity_classes(with_clashes(corpus(spark, rows), "n_shingles"), COUNTING), expected)
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):

@@ -40,18 +40,27 @@ class Textbook:
         return sum(log10(self.probability(*step)) for step in self.steps(text))
 
 
-@pytest.mark.parametrize("order", [0, 4, 6])
-def test_scores_are_those_of_the_textbook_model(spark, planned_as_large, order):
+@pytest.mark.parametrize(("order", "fan"), [(0, 2), (4, 5), (6, 1024)])
+def test_scores_are_those_of_the_textbook_model(spark, planned_as_large, order, fan):
     random = Random(order)
     training = [prose(random, random.randrange(60), lang) for lang in ["aa", "bb"] * 20] + [None, "", "a", "a"]
     texts = [prose(random, 30, lang) for lang in ["aa", "bb", "cc"] * 5] + training[:3]
     texts += [None, "", " \n", "K", "ka\x00🙂", "  KALO\tmi ", prose(random, 8000)]
     trie = count_corpus(corpus(spark, enumerate(training)), order)
-    found = score_documents(with_clashes(corpus(spark, enumerate(texts)), "score"), trie, stripe_bytes=4000)
+    found = score_documents(with_clashes(corpus(spark, enumerate(texts)), "score"), trie, stripe_bytes=4000, fan=fan)
     model = Textbook(training, order)
     assert dict(rows_of(found.select("doc_id", "score"))) == pytest.approx(dict(enumerate(map(model.score, texts))))
 
 
+def test_a_text_larger_than_a_stripe_is_scored_whole(spark):
+    training, passage, repeats = prose(Random(0), 300), prose(Random(1), 100) + " ", 10_000
+    once, twice = (Textbook([training], 2).score(passage * n) for n in (1, 2))
+    found = score_documents(corpus(spark, [(1, passage * repeats)]), count_corpus(corpus(spark, [(1, training)]), 2))
+    assert rows_of(found.select("n_tokens", "score")) == [
+        (100 * repeats + 1, pytest.approx(once + (repeats - 1) * (twice - once)))
+    ]
+
+
 def test_every_context_has_a_whole_distribution(spark):
     counts = dict(rows_of(count_corpus(corpus(spark, [(1, prose(Random(0), 300))]), order=2).counts.where("key >= 0")))
     contexts = [int.from_bytes(context) for context in (b"ka", b"za", b"zz", b"\xff\xff")]
