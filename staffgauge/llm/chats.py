@@ -1,13 +1,15 @@
 """Turning messages that quote each other into conversations in reply order.
 
-Lines are given their quote level, and passages are normalised and hashed. A quoted passage is joined to the
-message of its conversation that first said it, which tells what each message replies to. The replies form trees,
-whose depth-first order is found by pointer doubling. Everything here is a built-in Spark function.
+Lines are given their quote level, normalised and hashed. A quoted line is joined to the latest earlier message of its
+conversation that has the same line or, failing that, the same runs of words. That tells what each message replies to.
+The replies form trees, whose depth-first order is found by pointer doubling. Everything here is a built-in Spark
+function, and no conversation has to fit in one task.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffgauge.llm.frames import LARGEST_ID, finish_phase
@@ -16,20 +18,34 @@ from staffgauge.operators.joins import lookup
 from staffgauge.operators.ranking import running_totals
 from staffgauge.operators.reduce import stack
 
-# What may stand before a quoted line, and the blanks that passages are compared without.
+# What may stand before a quoted line, and the blanks that lines are compared without.
 QUOTE_MARKS, BLANKS = "> \t", " \t\xa0"
-# The line that introduces a quote, in English, French, German and Spanish.
-ATTRIBUTION = r"(?iU)\b(?:wrote|a écrit|schrieb|escribió)\b[^:]{0,200}:\s*\z"
+# The verb of a line that introduces a quote, in English, French, German and Spanish.
+ATTRIBUTION = r"(?iU)\b(?:wrote|a écrit|schrieb|escribió)\b"
 # The ChatML layout of one turn, from its role and text.
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
+_SENTENCE_END = r"\p{Ll}{4}[.!?]\s"
+_BEFORE_FENCE = r"\n(?=[ \t]*```)"
+_WORD = r"[\p{L}\p{N}\p{M}]+"
+# Part of a line is compared in runs of the most of these words that it has.
+_RUN_WIDTHS = (1, 2, 4, 8)
+# Only runs that fall into the same one of so many slots as a quoted run are shuffled.
+_SLOTS = 1024
+# Turns are searched for originals in blocks of so many.
+_BLOCK = "shiftright(id[0], 10)"
+_MESSAGE = ["conversation", "id"]
+
 
 def link_quotes(messages: DataFrame) -> DataFrame:
     """For messages (``conv_id``, ``turn``, ``role``, ``text``), each one's ``body`` without quotes, and its parent.
 
     The parent is the earlier message that it quotes at the outermost level; among several, the one quoted most,
-    then the latest. Case, spacing and wrapping of a quote do not matter. ``reply_to`` is the parent's turn, and
-    ``id`` and ``parent`` are keys that sort by turn. Quotes whose original is missing go too, but link nothing.
+    then the latest. Case, spacing and wrapping of a quote do not matter, and it may be part of a line. ``reply_to`` is
+    the parent's turn, and ``id`` and ``parent`` are keys that sort by turn.
+
+    Only what was said before is removed, along with a sentence that introduces it. Quoted lines without an original
+    stay, as do fenced code, ">=", and ">>> " in a message without other quotes.
 
     Equal rows are one message. A null text is empty, a null role is "unknown", and messages without a turn come
     last. Those without ``conv_id`` form one conversation. Equal turns are ordered by hash. Texts of any length
@@ -43,72 +59,169 @@ def build_conversations(messages: DataFrame, part_messages: int = 1000, template
     """One row per conversation, with the ``messages`` of ``link_quotes`` in reply order and their ``text``.
 
     Each message is followed by its replies, earliest first, and theirs. Messages that reply to none keep the order
-    of their turns. A conversation of over ``part_messages`` messages goes on in further rows, numbered by ``part``.
+    of their turns. A conversation of over ``part_messages`` messages goes on in further rows, numbered by ``part``,
+    where ``position`` counts on and ``reply_to`` may name a turn of an earlier part.
     """
     if part_messages < 1:
         raise ValueError("A part needs at least one message")
     parsed = _parse(messages)
-    numbered = running_totals(_branches(_links(parsed)), ["conversation", "branches", "id"], number=F.lit(1))
-    numbered = finish_phase(numbered.select("conversation", "id", "parent", "number"), "reply-order")
-    starts = numbered.groupBy("conversation").agg(F.min("number").alias("start"))
-    positions = lookup(numbered, starts, "conversation").withColumn("position", F.expr("number - start"))
-    placed = _with_bodies(positions, parsed)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", "role", "body")))
-    parts = placed.groupBy("conv_id", F.expr(f"position DIV {part_messages} AS part")).agg(in_order.alias("messages"))
-    turns = F.transform("messages", lambda message: F.format_string(template, message["role"], message["body"]))
-    return parts.withColumns({"n_messages": F.size("messages"), "text": F.array_join(turns, "")})
+    placed = _with_bodies(_with_parts(_branches(_links(parsed)), part_messages), parsed)
+    message = "struct(branches, id, turn, reply_to, role, body)"
+    parts = placed.groupBy("conv_id", "part").agg(F.expr(f"sort_array(collect_list({message})) AS messages"))
+    numbered = f"(m, at) -> struct(part * {part_messages} + at AS position, m.turn, m.reply_to, m.role, m.body)"
+    turns = F.transform("messages", lambda turn: F.format_string(template, turn["role"], turn["body"]))
+    return parts.withColumns(
+        {
+            "messages": F.expr(f"transform(messages, {numbered})"),
+            "n_messages": F.size("messages"),
+            "text": F.array_join(turns, ""),
+        }
+    )
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Each message's ``body`` and its ``passages``: all lines, and all paragraphs of several lines."""
+    """Each message with its ``lines``: their ``level``, and the ``length`` and hash (``passage``) of what they say.
+
+    A line that introduces a quote counts as a blank line of that quote.
+    """
 
-    def split_marks(line: Column) -> Column:
-        said = F.ltrim(line, F.lit(QUOTE_MARKS))
-        level = F.regexp_count(F.left(line, F.octet_length(line) - F.octet_length(said)), F.lit(">"))
+    def described(raw: Column, section: Column) -> Column:
+        said = F.ltrim(raw, F.lit(QUOTE_MARKS))
+        marks = F.left(raw, F.octet_length(raw) - F.octet_length(said) + 1)
+        level = F.when(section % 2 == 0, F.regexp_count(marks, F.lit(">(?!=)"))).otherwise(0)
         plain = F.lower(reduce(F.replace, map(F.lit, BLANKS), said))
-        return F.struct(level.alias("level"), plain.alias("plain"), line.alias("raw"))
+        return F.struct(level.alias("level"), plain.alias("plain"), raw.alias("raw"))
 
-    def mark_attribution(line: Column, number: Column) -> Column:
+    def lines_of(section: Column, number: Column) -> Column:
+        return F.transform(F.split(section, "\n"), lambda raw: described(raw, number))
+
+    def hashed(line: Column, number: Column) -> Column:
         following = F.when(F.get("lines", number + 1)["raw"] == "", number + 2).otherwise(number + 1)
-        introduces = (F.get("lines", following)["level"] > line["level"]) & line["raw"].rlike(ATTRIBUTION)
-        return F.when(introduces, line.withField("plain", F.lit("")).withField("level", F.lit(-1))).otherwise(line)
-
-    breaks = """filter(sequence(0, size(lines)), i -> i IN (0, size(lines))
-        OR lines[i].level != lines[i - 1].level OR lines[i].plain = '' OR lines[i - 1].plain = '')"""
-    paragraphs = """transform(
-        filter(zip_with(breaks, slice(breaks, 2, size(breaks)), (a, b) -> struct(a, b - a AS n)), run -> run.n > 1),
-        run -> struct(lines[run.a].level, array_join(slice(lines, run.a + 1, run.n).plain, '') AS plain, '' AS raw))"""
-    passages = f"""transform(filter(concat(lines, {paragraphs}), p -> p.plain != ''), p -> struct(
-        p.level, length(p.plain) AS length, xxhash64(p.plain) AS passage))"""
+        announces = line["plain"].endswith(":") & line["raw"].rlike(ATTRIBUTION) & ~line["raw"].rlike(_SENTENCE_END)
+        introduces = (F.get("lines", following)["level"] > line["level"]) & announces & F.col("has_quotes")
+        level = F.when(F.col("has_quotes"), line["level"]).otherwise(0)
+        said = _line(level, F.length(line["plain"]), F.xxhash64("conversation", line["plain"]))
+        return F.when(introduces, _line(line["level"] + 1, F.lit(0), F.lit(0))).otherwise(said)
+
     rows = messages.selectExpr(
         "conv_id",
         "to_json(array(conv_id)) AS conversation",
         "bigint(turn)",
         "coalesce(role, 'unknown') AS role",
-        r"replace(coalesce(text, ''), '\r\n', '\n') AS text",
+        r"'\n' || replace(coalesce(text, ''), '\r\n', '\n') AS text",
     )
-    digests = [F.xxhash64(F.lit(half), *rows.columns) for half in (0, 1)]
-    rows = rows.withColumn("id", F.array(F.coalesce("turn", F.lit(LARGEST_ID)), *digests))
-    rows = with_parsed(rows, lines=F.transform(F.split("text", "\n"), split_marks))
-    rows = with_parsed(rows, lines=F.transform("lines", mark_attribution), breaks=F.expr(breaks))
-    body = r"btrim(array_join(filter(lines, line -> line.level = 0).raw, '\n'), '\n') AS body"
-    parsed = rows.selectExpr("conv_id", "conversation", "turn", "role", "id", body, f"{passages} AS passages")
-    return finish_phase(parsed, "messages")
+    rows = rows.withColumn("id", F.array(F.coalesce("turn", F.lit(LARGEST_ID)), F.xxhash64(*rows.columns)))
+    rows = with_parsed(
+        rows,
+        lines=F.flatten(F.transform(F.split("text", _BEFORE_FENCE), lines_of)),
+        has_quotes=F.expr("exists(lines, line -> line.level > 0 AND NOT startswith(line.raw, '>>> '))"),
+    )
+    return finish_phase(rows.withColumn("lines", F.transform("lines", hashed)).drop("has_quotes"), "messages")
+
+
+def _line(level: Column, length: Column, passage: Column) -> Column:
+    return F.struct(level.alias("level"), length.alias("length"), passage.cast("long").alias("passage"))
+
+
+def _lines(parsed: DataFrame) -> DataFrame:
+    lines = parsed.select(*_MESSAGE, F.posexplode("lines").alias("line_no", "line"))
+    return lines.select(*_MESSAGE, "line_no", "line.*").where("length > 0")
 
 
 def _links(parsed: DataFrame) -> DataFrame:
-    """The ``conversation``, ``id`` and ``parent`` of each distinct message."""
-    passages, said = parsed.select("conversation", "id", F.inline("passages")), ["conversation", "passage"]
-    originals = finish_phase(passages.where("level = 0").groupBy(*said).agg(F.min("id").alias("parent")), "originals")
-    quoted = passages.where("level > 0").join(originals, said).where("parent < id")
-    evidence = quoted.groupBy("conversation", "id", "parent", "level").agg(F.sum("length").alias("length"))
-    choices = stack([evidence, parsed.select("conversation", "id")]).groupBy("conversation", "id")
-    return finish_phase(choices.agg(F.expr("max(struct(-level, length, parent)).parent AS parent")), "replies")
+    """The ``parent`` of each distinct message, and the numbers of its quoted lines that are ``unknown``."""
+    spread = F.expr(f"min({_BLOCK}) < max({_BLOCK}) AS is_long")
+    long = finish_phase(parsed.groupBy("conversation").agg(spread).where("is_long"), "long-conversations")
+
+    def own_lines(messages: DataFrame) -> DataFrame:
+        return _lines(messages).where("level = 0")
+
+    whole = _evidence(_lines(parsed).where("level > 0"), own_lines, parsed, long)
+    runs = finish_phase(_quoted_runs(whole.where("parent IS NULL"), parsed), "quoted-runs")
+    partial = _evidence(runs, lambda messages: _own_runs(messages, runs), parsed, long)
+    unknown = F.expr("flatten(collect_list(unknown)) AS unknown")
+    evidence = stack([whole.where("parent IS NOT NULL"), partial, parsed.select(*_MESSAGE)]).repartition(*_MESSAGE)
+    quoted = evidence.groupBy(*_MESSAGE, "level", "parent").agg(F.sum("length").alias("length"), unknown)
+    parent = F.expr("max(IF(parent IS NULL, NULL, struct(-level, length, parent))).parent AS parent")
+    return finish_phase(quoted.groupBy(*_MESSAGE).agg(parent, unknown), "replies")
+
+
+def _evidence(
+    quoted: DataFrame, originals_of: Callable[[DataFrame], DataFrame], parsed: DataFrame, long: DataFrame
+) -> DataFrame:
+    """The ``length`` that each message quotes of each ``parent`` at each ``level``, and the lines that have none.
+
+    This is an as-of join of quoted passages to the latest earlier original, made block by block. Only in ``long``
+    conversations, each block of a passage is also given the last original of the blocks before it.
+    """
+
+    def mentions(quotes: DataFrame, messages: DataFrame) -> DataFrame:
+        originals = originals_of(messages).select(*_MESSAGE, "passage")
+        return stack([quotes, originals]).withColumn("block", F.expr(_BLOCK))
+
+    def latest_before(partition: list[str], *order: Column | str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max(F.expr("IF(level IS NULL, id, NULL)")).over(window)
+
+    passage = ["conversation", "passage"]
+    blocks = mentions(*(lookup(rows, long, "conversation", how="left_semi") for rows in (quoted, parsed)))
+    lasts = blocks.groupBy(*passage, "block").agg(F.expr("max(IF(level IS NULL, id, NULL)) AS id"))
+    carried = lasts.withColumn("level", F.expr("int(NULL)")).withColumn("id", latest_before(passage, "block"))
+    parent = latest_before([*passage, "block"], "id", F.isnull("level"))
+    found = stack([mentions(quoted, parsed), carried]).withColumn("parent", parent).where("level IS NOT NULL")
+    evidence = found.groupBy(*_MESSAGE, "level", "parent").agg(
+        F.sum("length").alias("length"), F.expr("collect_set(IF(parent IS NULL, line_no, NULL)) AS unknown")
+    )
+    return finish_phase(evidence, "quotes")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
+def _quoted_runs(unmatched: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The runs of ``width`` words that cover each ``unknown`` line. The last one may overlap the one before."""
+    texts = unmatched.join(parsed.select(*_MESSAGE, "text"), _MESSAGE)
+    texts = with_parsed(texts, raw=F.split("text", "\n"))
+    lines = F.transform("unknown", lambda n: F.struct(n.alias("line_no"), _words(F.col("raw")[n]).alias("words")))
+    width = F.greatest(F.lit(1), *(F.when(F.size("words") >= width, width) for width in _RUN_WIDTHS))
+    cut = """transform(sequence(0, greatest(size(words) - 1, 0), width),
+        at -> slice(words, greatest(least(at, size(words) - width), 0) + 1, width))"""
+    runs = texts.select(*_MESSAGE, "level", F.inline(lines)).withColumn("width", width)
+    return runs.select(*_MESSAGE, "level", "line_no", "width", F.explode(F.expr(cut)).alias("run")).withColumns(
+        {"length": F.length(F.array_join("run", "")), "passage": F.xxhash64("conversation", "run")}
+    ).drop("run")
+
+
+def _own_runs(messages: DataFrame, quoted: DataFrame) -> DataFrame:
+    """The runs of each message's own words that may be among the ``quoted`` runs of its conversation."""
+    wanted = quoted.groupBy("conversation").agg(
+        F.collect_set("width").alias("widths"), F.expr(f"collect_set(pmod(passage, {_SLOTS})) AS slots")
+    )
+    own = F.expr(r"array_join(filter(split(text, '\n'), (raw, n) -> lines[n].level = 0), ' ')")
+    runs = f"""flatten(transform(widths, width -> filter(
+        transform(words, (word, at) -> xxhash64(conversation, slice(words, at + 1, width))),
+        passage -> array_contains(slots, pmod(passage, {_SLOTS})))))"""
+    said = with_parsed(lookup(messages, wanted, "conversation", how="inner"), words=_words(own))
+    said = with_parsed(said, runs=F.array_distinct(F.expr(runs)))
+    return said.select(*_MESSAGE, F.explode("runs").alias("passage"))
 
 
 def _with_bodies(links: DataFrame, parsed: DataFrame) -> DataFrame:
-    bodies = parsed.select("id", "conv_id", "turn", "role", "body").dropDuplicates(["id"])
-    return links.join(bodies, "id").withColumn("reply_to", F.col("parent")[0])
+    """Add each message's ``body``. Blank lines of a quote stay if an unknown line follows within two."""
+
+    def numbers(test: str) -> str:
+        return f"filter(sequence(0, size(lines) - 1), n -> lines[n].{test})"
+
+    before_unknown = "flatten(transform(unknown, n -> array(n - 1, n - 2)))"
+    kept = f"array_union({numbers('level = 0')} || unknown, array_intersect({numbers('length = 0')}, {before_unknown}))"
+    body = F.expr(rf"btrim(array_join(transform(sort_array({kept}), n -> raw[n]), '\n'), '\n')")
+    # Bodies are cut out before they are shuffled, which needs only the few messages with unknown lines.
+    unknown = finish_phase(links.where("size(unknown) > 0").select(*_MESSAGE, "unknown"), "unknown-quotes")
+    texts = parsed.join(unknown, _MESSAGE, "left").withColumn("unknown", F.expr("coalesce(unknown, array())"))
+    texts = with_parsed(texts, raw=F.split("text", "\n"))
+    bodies = texts.select(*_MESSAGE, "conv_id", "turn", "role", body.alias("body"))
+    return links.join(bodies.dropDuplicates(_MESSAGE), _MESSAGE).withColumn("reply_to", F.col("parent")[0])
 
 
 def _branches(links: DataFrame) -> DataFrame:
@@ -117,15 +230,29 @@ def _branches(links: DataFrame) -> DataFrame:
     They list the root, and each step down to a reply that is not its parent's first. A chain of first replies adds
     nothing, however long. Such a step comes after the chain that it leaves, and the later its parent the sooner.
     """
-    replies = links.where("parent IS NOT NULL")
-    firsts = finish_phase(replies.groupBy("parent").agg(F.min("id").alias("id")), "first-replies")
+    firsts = links.where("parent IS NOT NULL").groupBy("conversation", "parent").agg(F.min("id").alias("id"))
     step = "CASE WHEN parent IS NULL THEN id WHEN is_first THEN array() ELSE concat(transform(parent, n -> ~n), id) END"
-    paths = links.join(firsts.selectExpr("id", "true AS is_first"), "id", "left")
-    paths = finish_phase(paths.selectExpr(*links.columns, "parent AS above", f"{step} AS branches"), "reply-paths")
+    steps = links.join(firsts.selectExpr(*_MESSAGE, "true AS is_first"), _MESSAGE, "left")
+    paths = finish_phase(steps.selectExpr(*links.columns, "parent AS above", f"{step} AS branches"), "reply-paths")
+    finished = []
     while not (climbing := paths.where("above IS NOT NULL")).isEmpty():
-        ancestors = paths.selectExpr("id AS above", "above AS higher", "branches AS upper")
-        doubled = climbing.join(ancestors, "above").selectExpr(
+        ancestors = stack([*finished, paths])
+        ancestors = ancestors.selectExpr("conversation", "id AS above", "above AS higher", "branches AS upper")
+        doubled = climbing.join(ancestors, ["conversation", "above"]).selectExpr(
             *links.columns, "higher AS above", "concat(upper, branches) AS branches"
         )
-        paths = finish_phase(paths.where("above IS NULL").unionByName(doubled), "reply-paths")
-    return paths.drop("above")
+        finished.append(paths.where("above IS NULL"))
+        paths = finish_phase(doubled, "reply-paths")
+    return stack([*finished, paths]).drop("above")
+
+
+def _with_parts(paths: DataFrame, part_messages: int) -> DataFrame:
+    """Add each message's ``part``. Only the conversations that have several need to be numbered for it."""
+    sizes = paths.groupBy("conversation").count().where(f"count > {part_messages}")
+    if (sizes := finish_phase(sizes, "divided-conversations")).isEmpty():
+        return paths.withColumn("part", F.expr("0L"))
+    ends = running_totals(sizes, ["conversation"], end=F.col("count"))
+    placed = lookup(paths, ends.selectExpr("conversation", "end - count AS start"), "conversation")
+    numbered = running_totals(placed.where("start IS NOT NULL"), ["conversation", "branches", "id"], number=F.lit(1))
+    part = f"coalesce((number - 1 - start) DIV {part_messages}, 0) AS part"
+    return stack([placed.where("start IS NULL"), numbered]).selectExpr(*paths.columns, part)

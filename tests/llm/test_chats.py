@@ -1,6 +1,7 @@
 """Reply trees come back from their quotes. All messages here are made up for the tests."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -36,19 +37,69 @@ def test_random_trees_make_the_round_trip(spark, planned_as_large):
     parts = build_conversations(frame(spark, MESSAGES, random.sample(rows, len(rows))), part_messages=64)
     for row in parts.orderBy("conv_id", "part").collect():
         assert row.n_messages == len(row.messages) <= 64
+        assert row.messages[0].position == len(found[row.conv_id])
         found[row.conv_id] += [(message.turn, message.reply_to, message.body) for message in row.messages]
     assert found == expected
 
 
+def plain_links(texts: dict[int, str]) -> list[tuple]:
+    """The turn, parent and body of messages without code or attributions, by searching all earlier ones."""
+    said, links = {}, []
+    for turn, text in sorted(texts.items()):
+        quoted, body, own = Counter(), [], []
+        for line in text.split("\n"):
+            level, plain = re.match("[> ]*", line)[0].count(">"), re.sub("[> ]", "", line.lower())
+            words = re.findall(r"\w+", line.lower())
+            width = max(width for width in (1, 2, 4, 8) if width <= len(words))
+            runs = [words[min(at, len(words) - width) :][:width] for at in range(0, len(words), width)]
+            whole = [earlier for earlier, (lines, _) in said.items() if plain in lines]
+            parts = [([t for t, (_, all_words) in said.items() if f" {' '.join(r)} " in all_words], r) for r in runs]
+            found = [(whole, plain)] if whole else [(turns, "".join(run)) for turns, run in parts]
+            for turns, passage in found if level else []:
+                quoted[level, max(turns, default=None)] += len(passage)
+            own += [(plain, words)] * (level == 0)
+            body += [line] * (level == 0 or not all(turns for turns, _ in found))
+        said[turn] = {plain for plain, _ in own}, f" {' '.join(word for _, words in own for word in words)} "
+        choices = [(-level, length, parent) for (level, parent), length in quoted.items() if parent is not None]
+        links.append((turn, max(choices)[2] if choices else None, "\n".join(body)))
+    return links
+
+
+def test_partial_repeated_and_altered_quotes_link_as_by_a_plain_search(spark, planned_as_large):
+    random, rows, expected = Random(1), [], []
+    for conversation, (size, last_turn) in enumerate([(6, 6), (30, 30), (80, 5000), (40, 10**9)]):
+        lines, texts = [prose(random, 5)], {}
+        for turn in sorted(random.sample(range(-3, last_turn), size)):
+            quotes = []
+            for words in (line.split() for line in random.choices(lines, k=random.randrange(4))):
+                part = words[random.randrange(len(words)) :][: random.randint(1, 12)]
+                quote = " ".join(random.choice([words, words, part, part, [*words, "altered"]]))
+                quotes.append(random.choice(["> ", ">", "> > "]) + random.choice([quote, quote.upper()]))
+            lines += [f"{prose(random, random.randint(1, 25))}.", random.choice(lines)]
+            texts[turn] = "\n".join(random.sample(quotes + lines[-2:], len(quotes) + 2))
+        rows += [(conversation, turn, "user", text) for turn, text in texts.items()]
+        expected += [(conversation, *link) for link in plain_links(texts)]
+    linked = link_quotes(frame(spark, MESSAGES, rows + rows[::7]))
+    assert_same_rows(linked.select("conv_id", "turn", "reply_to", "body"), expected)
+
+
 def test_what_a_quote_links_to(spark):
+    def unchanged(text: str) -> tuple:
+        return text, None, text
+
     texts = {
         0: ("Shall we meet\non Friday?\n\nBring the keys.", None, "Shall we meet\non Friday?\n\nBring the keys."),
         1: ("> shall  WE\n> meet on friday?\nRewrapped.", 0, "Rewrapped."),
         2: ("On top.\r\n\r\nAnn schrieb am Montag:\r\n\r\n>> Bring the keys.\r\n> Rewrapped.", 1, "On top."),
         3: ("> On top.\nShort.\n> Bring the keys.\nLonger quote.", 0, "Short.\nLonger quote."),
-        4: ("> Nobody said this.\n> > On top.\nOnly the inner one is known.", 2, "Only the inner one is known."),
-        5: ("> Said later.\n> Said elsewhere.\nAs I wrote:\n1 > 0", None, "As I wrote:\n1 > 0"),
-        6: ("Said later.", None, "Said later."),
+        4: ("> Nobody said this.\n> > On top.\nInner one known.", 2, "> Nobody said this.\nInner one known."),
+        5: unchanged("Bo wrote:\n> Said later.\n>\n> Said elsewhere.\nAs I wrote:\n1 > 0"),
+        6: unchanged("Said later.\nWhich port? Call print(1) if 5 is needed."),
+        7: unchanged("Try this:\n>>> print(1)\n1\nand\n>= 5 is needed"),
+        8: ("> which port\n```\n> Said later.\n```\n> Said later.\n8080", 6, "```\n> Said later.\n```\n8080"),
+        9: unchanged("Bring the keys."),
+        10: (f"Ann wrote {'at length ' * 50}:\n> Bring the keys.\nThe latest one.", 9, "The latest one."),
+        11: ("That is wrong. Ann wrote:\n> The latest one.", 10, "That is wrong. Ann wrote:"),
     }
     rows = [(1, turn, "user", text) for turn, (text, *_) in texts.items()] + [(2, 0, "user", "Said elsewhere.")]
     linked = link_quotes(frame(spark, MESSAGES, rows)).where("conv_id = 1")
