@@ -1,43 +1,55 @@
 """Mixing a corpus to target shares of several attributes at once, by iterative proportional fitting.
 
 Tokens are summed per cell, a combination of source, language, topic or whatever else has a target. The cells'
-sampling rates are raked to one margin after another until they stand still (Deming and Stephan, 1940), and each
+sampling rates are raked to one margin after another until all are met (Deming and Stephan, 1940), and each
 document is drawn at the rate of its cell. Everything here is a built-in Spark function.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_, or_
+from math import inf
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.llm.frames import WORD, boxed, finish_phase, unboxed
+from staffgauge.llm.topics import Topics, find_topics
+from staffgauge.operators.joins import join_splittable, lookup
 
-SWEEPS_PER_CHECK = 4
+log = logging.getLogger(__name__)
+
+# Raking has stalled once a sweep leaves this much of the miss: the targets conflict, or tokens are lacking.
+STALLED = 0.99
+
+
+class MissedTargets(ValueError):
+    """A strict mixture could not be met."""
 
 
 class Margin(NamedTuple):
-    """Target token shares for the values of an attribute.
+    """Target token shares for the values of an attribute, or for ``Topics`` that are found in the texts.
 
     ``weights`` names them, and values that it leaves out get nothing. Without it, each value's share follows
     its own tokens to the power ``smoothing``: 1 keeps the shares as they are, 0 makes them equal.
     """
 
-    attribute: Column | str
+    attribute: Column | str | Topics
     weights: Mapping[str | None, float] | None = None
     smoothing: float = 1.0
 
 
 class Mixture(NamedTuple):
-    """``margins`` to meet with ``volume`` times the corpus's tokens, using no document over ``max_epochs`` times."""
+    """``margins`` to meet with ``volume`` times the corpus's tokens, using no document over ``max_epochs`` times.
+
+    A margin is met if each value's expected tokens are within ``tolerance`` of its target, as a share of that.
+    """
 
     margins: Sequence[Margin]
     volume: float = 0.5
     max_epochs: int = 1
     tolerance: float = 1e-3
-    max_sweeps: int = 40
+    strict: bool = False
 
 
 def token_count() -> Column:
@@ -45,20 +57,16 @@ def token_count() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long") + 1
 
 
-def keyword_topic(keywords: Mapping[str, Sequence[str]], otherwise: str) -> Column:
-    """The first topic with one of its keywords in ``text``, for corpora that bring no topic of their own."""
-    found = {topic: reduce(or_, map(F.col("text").contains, words)) for topic, words in keywords.items()}
-    return F.coalesce(*(F.when(test, topic) for topic, test in found.items()), F.lit(otherwise))
-
-
 def mix(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Draw documents at their ``calibrated_rates``. Adds ``rate``, and ``epoch``, which numbers a row's draws from 0.
 
-    The draw is a hash of ID, text and ``seed``, so it survives retries, and repeated rows share their fate. Null
-    is an attribute value like any other. A null or empty text weighs one token, and a long one all of its own.
+    A mixture with ``Topics`` also adds ``topic``. The draw is a hash of ID, text and ``seed``, so it survives retries,
+    and repeated rows share their fate. Null is an attribute value like any other. A null or empty text weighs one
+    token, and a long one all of its own.
     Other columns stay unless an added one has their name, and an empty table gives no rows.
     """
-    return unboxed(_draw(docs, mixture, seed), rate=F.col("rate"), epoch=F.col("epoch"))
+    drawn = _draw(docs, mixture, seed)
+    return unboxed(drawn, **{name: F.col(name) for name in ("rate", "epoch", "topic") if name in drawn.columns})
 
 
 def drawn_rows(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -66,58 +74,108 @@ def drawn_rows(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     return unboxed(_draw(docs, mixture, seed))
 
 
-def _draw(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
-    cells = _cell_of(mixture)
-    rates = calibrated_rates(docs, mixture).select(*(F.col(name).alias(f"rated_{name}") for name in cells), "rate")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
-    same_cell = reduce(and_, (F.col(name).eqNullSafe(F.col(f"rated_{name}")) for name in cells))
-    rated = boxed(docs, draw=draw, **cells).join(rates, same_cell).where("draw < rate")
-    return rated.withColumn("epoch", F.expr("explode(sequence(0, int(ceil(rate - draw)) - 1))"))
-
-
 def calibrated_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Per cell: its values ``margin_0``, ``margin_1``..., its ``tokens``, and the ``rate`` at which to draw them.
 
-    Weights of values that do not occur are shared among the rest. Where the corpus cannot meet all targets,
-    scarce cells are used ``max_epochs`` times, and later margins are met more closely than earlier ones.
+    Weights of values that do not occur are shared among the rest. Raking goes on for as long as it comes closer.
+    Where the corpus cannot meet all targets, scarce cells are used ``max_epochs`` times and later margins are met
+    more closely than earlier ones. The worst miss is then logged, or raised as ``MissedTargets`` if ``strict``.
     """
-    if not mixture.margins or mixture.volume < 0 or min(mixture.max_epochs, mixture.max_sweeps) < 1:
-        raise ValueError("A mixture needs a margin, a volume of 0 or more, and at least one epoch and sweep")
-    names = list(_cell_of(mixture))
-    tokens = boxed(docs, tokens=token_count(), **_cell_of(mixture)).groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    cells = _with_targets(finish_phase(tokens, "mixture-cells"), mixture).withColumn("factor", F.lit(mixture.volume))
-    rate = F.least("factor", F.lit(float(mixture.max_epochs)))
-    for done in range(0, mixture.max_sweeps, SWEEPS_PER_CHECK):
-        for _ in range(min(SWEEPS_PER_CHECK, mixture.max_sweeps - done)):
-            cells = cells.withColumn("before", rate)
-            for name in names:
-                reached = F.sum(rate * F.col("tokens")).over(Window.partitionBy(name))
-                raked = F.col("factor") * F.try_divide(f"{name}_target", reached)
-                cells = cells.withColumn("factor", F.coalesce(raked, F.lit(0.0)))
-        cells = finish_phase(cells, "mixture-rates")
-        if cells.where(F.abs(rate - F.col("before")) > mixture.tolerance * rate).isEmpty():
-            break
-    return cells.select(*names, "tokens", rate.alias("rate"))
-
-
-def _cell_of(mixture: Mixture) -> dict[str, Column]:
-    attributes = (margin.attribute for margin in mixture.margins)
-    columns = (F.col(attribute) if isinstance(attribute, str) else attribute for attribute in attributes)
-    return {f"margin_{number}": column.cast("string") for number, column in enumerate(columns)}
+    cells = _raked(_described(docs, mixture), mixture)
+    return cells.select(*(_value_of(name).alias(name) for name in _names(mixture)), "tokens", "rate")
+
+
+def margin_report(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per ``margin`` number and ``value``: its ``tokens``, its ``target``, and the tokens ``reached`` by the rates."""
+    margins = _margins(_raked(_described(docs, mixture), mixture._replace(strict=False)), mixture)
+    return margins.withColumn("value", _value_of("value"))
+
+
+def _draw(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
+    described, cell = _described(docs, mixture), F.to_json(F.array(*_names(mixture))).alias("cell")
+    rates = finish_phase(_raked(described, mixture).select(cell, "rate"), "mixture")
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), 11) / 2.0**53
+    rated = lookup(described.select("*", cell, draw.alias("draw")), rates, "cell").where("draw < rate")
+    return rated.withColumn("epoch", F.expr("explode(sequence(0, int(ceil(rate - draw)) - 1))"))
+
+
+def _names(mixture: Mixture) -> list[str]:
+    return [f"margin_{number}" for number in range(len(mixture.margins))]
+
+
+def _key_of(value: Column) -> Column:
+    """A value as a join key that is neither null nor blank."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("null"))
+
+
+def _value_of(key: str) -> Column:
+    return F.expr(f"IF({key} = 'null', NULL, substr({key}, 2))")
+
+
+def _described(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each ``row`` with its ``tokens`` and its key in every margin."""
+    attributes = {name: margin.attribute for name, margin in zip(_names(mixture), mixture.margins)}
+    found = {name: attributes.pop(name) for name in list(attributes) if isinstance(attributes[name], Topics)}
+    if not mixture.margins or len(found) > 1 or mixture.volume < 0 or mixture.max_epochs < 1:
+        raise ValueError("A mixture needs a margin, topics once at most, a volume of 0 or more, and at least one epoch")
+    keys = {name: _key_of(F.col(value) if isinstance(value, str) else value) for name, value in attributes.items()}
+    if not found:
+        return boxed(docs, tokens=token_count(), **keys)
+    ((name, topics),) = found.items()
+    rows = boxed(docs, tokens=token_count(), topic_key=topics.key(), **keys)
+    return join_splittable(rows, find_topics(docs, topics), "topic_key").withColumn(name, _key_of(F.col("topic")))
+
+
+def _raked(described: DataFrame, mixture: Mixture) -> DataFrame:
+    names = _names(mixture)
+    cells = finish_phase(described.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mixture-cells")
+    cells = finish_phase(_with_targets(cells, mixture).withColumn("factor", F.lit(mixture.volume)), "mixture-targets")
+    rate, missed = F.least("factor", F.lit(float(mixture.max_epochs))), inf
+    while True:
+        for name in names:
+            reached = cells.groupBy(name).agg(F.sum(rate * F.col("tokens")).alias("reached"))
+            factor = F.expr(f"zeroifnull(factor * try_divide({name}_target, reached))")
+            cells = lookup(cells, reached, name).withColumn("factor", factor).drop("reached")
+        cells, missed_before = finish_phase(cells.withColumn("rate", rate), "mixture-rates"), missed
+        missed, worst = _misses(_margins(cells, mixture))
+        if worst is None or worst.share <= mixture.tolerance:
+            return cells
+        if not missed < STALLED * missed_before:
+            problem = (
+                f"The mixture misses its targets by up to {worst.share:.1%}: value {worst.value!r} of margin "
+                f"{worst.margin} gets {worst.reached:,.0f} tokens instead of {worst.target:,.0f}"
+            )
+            if mixture.strict:
+                raise MissedTargets(problem)
+            log.warning(problem)
+            return cells
+
+
+def _margins(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    values = ", ".join(f"{number}, {name}, {name}_target" for number, name in enumerate(_names(mixture)))
+    parts = cells.selectExpr(f"stack({len(mixture.margins)}, {values}) AS (margin, value, target)", "tokens", "rate")
+    totals = ("sum(tokens) AS tokens", "max(target) AS target", "sum(rate * tokens) AS reached")
+    return parts.groupBy("margin", "value").agg(*map(F.expr, totals))
+
+
+def _misses(margins: DataFrame) -> tuple:
+    """The tokens by which all targets are missed together, and the value that misses its own by the largest share."""
+    miss = F.expr("abs(reached - target)")
+    share = F.zeroifnull(F.try_divide(miss, "target")).alias("share")
+    worst = F.max(F.struct(share, "margin", _value_of("value").alias("value"), "reached", "target"))
+    return margins.agg(F.sum(miss), worst).first()
 
 
 def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``<margin>_target``: the tokens wanted of all cells that have this cell's value."""
-    margins = dict(zip(_cell_of(mixture), mixture.margins))
-    for name, margin in margins.items():
-        value = Window.partitionBy(name)
+    targeted = cells
+    for name, margin in zip(_names(mixture), mixture.margins):
         if margin.weights is None:
-            weight = F.pow(F.sum("tokens").over(value), margin.smoothing)
+            weight = F.pow("tokens", margin.smoothing)
         else:
-            named = (F.when(F.col(name).eqNullSafe(key), float(share)) for key, share in margin.weights.items())
+            named = (F.when(_value_of(name).eqNullSafe(key), float(share)) for key, share in margin.weights.items())
             weight = F.coalesce(*named, F.lit(0.0))
-        cells = cells.withColumns({f"{name}_weight": weight, f"{name}_part": weight / F.count("*").over(value)})
-    tokens, *totals = cells.agg(F.sum("tokens"), *(F.sum(f"{name}_part") for name in margins)).first()
-    scales = (mixture.volume * tokens / total if total else 0.0 for total in totals)
-    targets = ((F.col(f"{name}_weight") * scale).alias(f"{name}_target") for name, scale in zip(margins, scales))
-    return cells.select(*margins, "tokens", *targets)
+        values = cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
+        scale = values.agg(F.zeroifnull(F.try_divide(mixture.volume * F.sum("tokens"), F.sum(weight)))).first()[0]
+        targeted = lookup(targeted, values.select(name, (weight * scale).alias(f"{name}_target")), name)
+    return targeted

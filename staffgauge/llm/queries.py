@@ -9,39 +9,34 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffgauge.llm.chats import build_conversations
 from staffgauge.llm.contamination import mark_contamination
+from staffgauge.llm.fingerprints import fingerprint_documents
+from staffgauge.llm.frames import with_next_text
 from staffgauge.llm.jaccard import similarity_classes
 from staffgauge.llm.language import fit_languages, identify_languages
 from staffgauge.llm.lines import drop_repeated_lines
 from staffgauge.llm.manifest import audit, build_manifest
-from staffgauge.llm.mixing import Margin, Mixture, keyword_topic, mix, token_count
+from staffgauge.llm.mixing import Margin, Mixture, mix, token_count
 from staffgauge.llm.negatives import mine_hard_negatives
 from staffgauge.llm.passages import drop_repeated_passages
 from staffgauge.llm.pieces import PieceModel, decode_ids, encode_texts
 from staffgauge.llm.scoring import count_corpus, score_documents
 from staffgauge.llm.sharding import Ring, assign_shards
+from staffgauge.llm.topics import Topics
 
 TRAINING_RING = Ring(shards=16)
 PIECE_MODEL = "piece_bpe_32k.model"
-# Text that marks a document's topic. The first topic that matches is taken.
-TOPIC_KEYWORDS = {
-    "legal": ["License", "license", "Copyright", "rights reserved"],
-    "technical": ["://", "_key", "_KEY", "password", "token"],
-    "contact": ["@"],
-}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def topic() -> Column:
-    return keyword_topic(TOPIC_KEYWORDS, otherwise="general")
-
-
 def training_mixture() -> Mixture:
-    """Half of the tokens, with small sources and languages raised and the topics' shares left as they are."""
-    return Mixture([Margin(topic()), Margin("lang", smoothing=0.7), Margin("source", smoothing=0.5)], volume=0.5)
+    """Half of the tokens, with small topics, languages and sources raised towards the large ones."""
+    margins = [Margin(Topics(), smoothing=0.3), Margin("lang", smoothing=0.7), Margin("source", smoothing=0.5)]
+    return Mixture(margins, volume=0.5)
 
 
 def in_fold(fold: int) -> Column:
@@ -50,10 +45,21 @@ def in_fold(fold: int) -> Column:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies (five-word shingles, Jaccard 0.75 or more) and its number of links."""
+    """Each document's class of near copies (five-word shingles, Jaccard 0.75 or more)."""
     return similarity_classes(read_table(spark, data_dir))
 
 
+def fingerprint_calibration(docs: DataFrame, edit: Column) -> DataFrame:
+    """Each document's fingerprint, and its likeness to an edit of the text and to a stranger, the next document.
+
+    A threshold for near copies belongs between the two. ``edit`` may use ``text``, ``n_chars`` and ``next_text``.
+    """
+    texts = with_next_text(docs).withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edit)
+    compared = fingerprint_documents(texts, against={"edited": F.col("edited"), "next": F.col("next_text")})
+    digest = F.sha2("edited", 256).alias("edited_sha256")
+    return compared.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one within one edit."""
     return drop_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
@@ -68,8 +74,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for the ``training_mixture``, with their topic, tokens and probability (``rate``)."""
-    drawn = mix(read_table(spark, data_dir), training_mixture())
-    return drawn.withColumns({"topic": topic(), "n_tokens": token_count()})
+    return mix(read_table(spark, data_dir), training_mixture()).withColumn("n_tokens", token_count())
+
+
+def chat_transcripts(messages: DataFrame) -> DataFrame:
+    """Each conversation as ChatML text, in reply order and without quotes, in rows of up to 1,000 messages."""
+    return build_conversations(messages, part_messages=1000)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

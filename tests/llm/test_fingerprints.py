@@ -1,5 +1,7 @@
 """Closed syncmers against their definition, and what edits do to likeness."""
 
+from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -18,6 +20,8 @@ from staffgauge.llm.fingerprints import (
     likeness_of,
     run_hashes,
 )
+from staffgauge.llm.frames import with_next_text
+from staffgauge.llm.queries import fingerprint_calibration, read_table
 from tests.llm.corpora import assert_clashes_survive, corpus, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -49,6 +53,46 @@ def test_likeness_is_a_symmetric_share(first, second):
     assert 0 <= likeness(*prints) == likeness(*reversed(prints)) <= 1
 
 
+def plain_likeness(first: str, second: str) -> float:
+    """The nth occurrences of equal anchors match, if they are not shifted or are shifted as a neighbouring pair is."""
+    places = [{}, {}]
+    for own, encoded in zip(places, (first, second)):
+        repeats = Counter()
+        for value, at in zip(*anchors(encoded)):
+            repeats[value] += 1
+            own[value, repeats[value]] = at
+    shifts = [None, *(places[1][anchor] - at for anchor, at in places[0].items() if anchor in places[1]), None]
+    matched = sum(shift in (0, before, after) for before, shift, after in zip(shifts, shifts[1:], shifts[2:]))
+    return 1.0 if first == second else 2 * matched / sum(map(len, places))
+
+
+@settings(deadline=None)
+@given(TEXTS, TEXTS, TEXTS)
+def test_likeness_is_that_of_a_plain_loop(before, common, after):
+    prints = fingerprint(before + common, SMALL), fingerprint(common + after + before, SMALL)
+    assert likeness(*prints) == plain_likeness(*prints)
+
+
+def test_edits_of_the_sample_are_nearer_than_strangers(spark, sample_dir, sample_texts):
+    ids, expected = sorted(sample_texts), []
+    for doc, following in zip(ids, ids[1:] + ids[:1]):
+        text, stranger = sample_texts[doc], sample_texts[following]
+        edited = stranger[:9] + text[: len(text) // 2]
+        own, *others = map(fingerprint, (text, edited, stranger))
+        near = [plain_likeness(own, other) for other in others]
+        expected.append((doc, len(text), sha256(edited.encode()).hexdigest(), own, others[0], *near))
+    edit = F.expr("left(next_text, 9) || left(text, int(n_chars DIV 2))")
+    assert_same_rows(fingerprint_calibration(read_table(spark, sample_dir), edit), expected)
+    assert sum(near_edited > near_next for *_, near_edited, near_next in expected) > 0.95 * len(ids)
+
+
+def test_each_text_is_followed_by_the_next_across_ranges_of_ids(spark, planned_as_large):
+    ids = [-(2**63), -1025, -1, *range(1000, 3100), 10**12, 10**12, None]
+    texts = [None, *(f"text {at:04}" for at in range(1, len(ids)))]
+    filled = ["", *texts[1:]]
+    assert_same_rows(with_next_text(corpus(spark, zip(ids, texts))), zip(ids, filled, filled[1:] + filled[:1]))
+
+
 def test_likeness_follows_the_share_of_text_in_common():
     random = Random(0)
     text, other = prose(random, 3000), prose(random, 3000)

@@ -1,5 +1,6 @@
 """Repeated passages are found wherever they stand, and nothing else is touched."""
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -42,13 +43,18 @@ def test_every_long_repeat_is_found_and_clean_texts_stay(spark, planned_as_large
 
 
 def test_in_the_sample_corpus_only_repeats_go_and_no_long_one_stays(spark, sample_dir, sample_texts):
-    earlier, seen, removals = "", set(), 0
+    earlier, seen, known, removals = "", set(), set(), 0
     for doc, kept, removed, spans in sorted(rows_of(deduplicated_passages(spark, sample_dir))):
         text, gone = sample_texts[doc], np.zeros(len(sample_texts[doc]), bool)
         for span in spans:
             gone[span["start"] : span["end"]] = True
             middle = (span["start"] + span["end"]) // 2
             assert text[middle : middle + 16] in earlier or text[middle : middle + 16] in text[: middle + 15]
+        said_before = np.zeros(len(text), bool)
+        for start, end in pairwise(chunks(text, 64)[0]):
+            said_before[start:end] = (chunk := text[max(start - 16, 0) : end]) in known
+            known.add(chunk)
+        assert said_before[gone].all()
         assert (kept, removed) == ("".join(c for c, out in zip(text, gone) if not out), gone.sum())
         stretches = [hash(text[at : at + ALWAYS_FOUND]) for at in range(len(text) - ALWAYS_FOUND + 1)]
         assert all(gone[at + ALWAYS_FOUND // 2] for at, stretch in enumerate(stretches) if stretch in seen)

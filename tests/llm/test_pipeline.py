@@ -48,6 +48,16 @@ def test_stage_by_stage(spark, folder):
     assert docs.select("doc_id").distinct().count() == docs.select("shard", "slot").distinct().count() == docs.count()
 
 
+def test_without_labels_no_language_is_dropped_and_the_command_line_asks_first(spark, folder, caplog, capsys):
+    rows = [(1, "kalo mita"), (2, "Γρήγορη"), (3, "12"), (4, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, labelled(spark, rows), folder)
+    assert sorted(rows_of(kept.select("doc_id"))) == [(1,), (2,)] and "none is dropped for its language" in caplog.text
+    pq.write_table(arrow_table(DOCUMENTS, rows), f"{folder}/documents.parquet")
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--input", folder, "--output", f"{folder}/shards"])
+    assert "No document has a lang" in capsys.readouterr().err
+
+
 def test_no_documents(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "text", "lang", "source", "shard", "slot"] and result.isEmpty()
