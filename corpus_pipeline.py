@@ -6,6 +6,7 @@ the last return some of their rows, with all columns unchanged. A table without
     spark-submit corpus_pipeline.py --input corpus/ --output shards/ --work stages/
 """
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 from functools import partial
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge import storage
 from staffgauge.llm.contamination import drop_contaminated
+from staffgauge.llm.frames import CORPUS_SETTINGS
 from staffgauge.llm.jaccard import drop_near_duplicates
-from staffgauge.llm.language import drop_unidentified, fit_languages
+from staffgauge.llm.language import HAS_LETTER, drop_unidentified, fit_languages
 from staffgauge.llm.mixing import drawn_rows
 from staffgauge.llm.queries import TRAINING_RING, read_table, training_mixture
 from staffgauge.llm.sharding import assign_shards, write_shards
@@ -23,32 +25,51 @@ from staffgauge.llm.stages import input_signature, stored_once
 from staffgauge.scratch import scratch_folder
 from staffgauge.session import build_session
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are far from every language that ``lang`` gives examples of.
 
-    A row without a label is judged by its text like any other, and repeated rows share their fate.
+    A text of any length is judged whole, with a label or without, and repeated rows share their fate. If no text has
+    a label there is nothing to be far from, so all texts with a letter stay, and a warning says so.
     """
-    return drop_unidentified(docs, fit_languages(docs))
+    if (model := fit_languages(docs)).languages:
+        return drop_unidentified(docs, model)
+    log.warning("No document has both a text and a lang, so none is dropped for its language")
+    return docs.where(HAS_LETTER)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ID of each group of exact and near copies, once. Rows without an ID go; blank texts stay."""
+    """Keep the smallest ID of each group of exact and near copies, once. Texts of any length are compared whole.
+
+    Rows without an ID go, and blank texts stay. Rows with one ID compete by text, then by a hash of their columns.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text has ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop every row that has ten consecutive words of a benchmark item anywhere in its text, however long that is.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of sources, languages and topics. Null is a source or language of its own."""
+    """Sample to the target shares of sources, languages and topics, and warn of shares that cannot be met.
+
+    Null is a source or language of its own. A text of any length weighs all its words and is drawn whole or not at
+    all. Repeated rows share their fate.
+    """
     return drawn_rows(docs, training_mixture())
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, however odd, a ``shard`` and a ``slot``. Earlier columns of those names are replaced."""
+    """Give every row a ``shard`` and a ``slot``, be it repeated or its text null, empty or very long.
+
+    Rows with one ID follow a hash of their columns. Earlier columns with the two names are replaced.
+    """
     return assign_shards(docs, TRAINING_RING)
 
 
@@ -88,9 +109,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("--output", required=True, help="new folder for the shards")
     parser.add_argument("--work", help="shared folder for the stages' results, from which a stopped run goes on")
-    args, spark = parser.parse_args(arguments), SparkSession.getActiveSession() or build_session()
+    parser.add_argument("--unlabelled", action="store_true", help="go on even if no document has a lang")
+    args, spark = parser.parse_args(arguments), SparkSession.getActiveSession() or build_session(None, CORPUS_SETTINGS)
     if storage.exists(spark, args.output):
         parser.error(f"{args.output} exists already")
+    if not args.unlabelled and read_table(spark, args.input).where("lang IS NOT NULL").isEmpty():
+        parser.error("No document has a lang to learn the wanted languages from; --unlabelled keeps all languages")
     results = {"input": read_table(spark, args.input)} | stage_results(spark, args.input, args.work)
     write_shards(results["sharding"], args.output)
     for name, docs in results.items():
