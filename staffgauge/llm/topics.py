@@ -1,10 +1,11 @@
 """Topics for the mixing of a corpus that brings none, found with built-in Spark functions.
 
-A document is the sum of its distinct words, hashed with random signs into a short vector. Words weigh most if many
-documents have them and most do not. What all documents of a language have in common is taken out, or the topics would
-be the languages. Spherical k-means then clusters all of these vectors. The texts are read once and never shuffled.
+A document is the sum of its longer words, hashed with random signs into a short vector. Words weigh most if they are
+frequent and yet missing from most documents. What all documents of a language have in common is taken out, or the
+topics would be the languages. Spherical k-means then clusters all of these vectors. No text is shuffled.
 """
 
+import json
 from collections.abc import Sequence
 from math import hypot
 from typing import NamedTuple
@@ -18,8 +19,8 @@ from staffgauge.operators.joins import join_splittable
 
 # Words are hashed to so many features, which bounds the broadcast table of their weights.
 FEATURES = 1 << 18
-# A run without ASCII blanks, digits and punctuation.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Shorter words are mostly grammar.
+TERM_BYTES = 5
 
 
 class Topics(NamedTuple):
@@ -42,52 +43,54 @@ def find_topics(docs: DataFrame, topics: Topics = Topics()) -> DataFrame:
     """The ``topic``, from 0, of each ``topic_key``. It depends on neither the order nor the partitions of the rows.
 
     Equal texts of one language have one topic. A tie goes to the smaller number, so texts that are null, empty or
-    share no word with another have topic 0. Texts of any length count whole, and an empty table gives no rows.
+    without a word that occurs twice have topic 0. Texts of any length count whole, and an empty table gives no rows.
     """
     if min(topics.count, topics.dimensions, topics.steps) < 1:
         raise ValueError("Topics need a count, dimensions and steps of at least 1")
-    axes = [f"x{axis}" for axis in range(topics.dimensions)]
-    vectors = finish_phase(_without_common_part(_hashed_words(docs, topics, axes), axes), "topic-vectors")
-    topic = F.pmod(F.xxhash64(*axes), F.lit(topics.count))
+    total = F.expr(f"array({', '.join(f'sum(vector[{axis}])' for axis in range(topics.dimensions))}) AS total")
+    sums = finish_phase(_hashed_words(docs, topics), "topic-sums")
+    vectors = finish_phase(_perpendicular(join_splittable(sums, sums.groupBy("group").agg(total), "group")), "vectors")
+    topic = F.pmod(F.xxhash64("vector"), F.lit(topics.count))
     for _ in range(topics.steps):
-        sums = sorted(vectors.groupBy(topic.alias("topic")).sum(*axes).collect())
-        topic = _nearest([centroid for _, *centroid in sums if any(centroid)], axes)
+        clusters = sorted(with_parsed(vectors, topic=topic).groupBy("topic").agg(total).collect())
+        topic = _nearest([centroid for _, centroid in clusters if any(centroid)])
     return finish_phase(vectors.select("topic_key", topic.alias("topic")), "topics")
 
 
-def _hashed_words(docs: DataFrame, topics: Topics, axes: list[str]) -> DataFrame:
-    """Each document's vector. All numbers are whole, so that their sums do not depend on the order of adding."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0)
-    features = F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(FEATURES))))
-    listed = docs.select(topics.key().alias("topic_key"), topics.group().alias("group"), features.alias("features"))
-    entries = finish_phase(listed, "topic-words").withColumn("feature", F.explode_outer("features"))
-    sign = f"IF(feature DIV {len(axes)} % 2 = 0, 1, -1)"
-    weight = F.expr(f"bigint(100 * ln(count(*)) * ln({docs.count()} / count(*))) * {sign} AS weight")
-    weighed = entries.join(F.broadcast(entries.groupBy("feature").agg(weight)), "feature", "left")
-    placed = weighed.withColumn("axis", F.col("feature") % len(axes))
-    sums = (F.expr(f"sum(IF(axis = {number}, weight, 0)) AS {axis}") for number, axis in enumerate(axes))
-    return finish_phase(placed.groupBy("topic_key", "group").agg(*sums), "topic-sums")
-
-
-def _without_common_part(vectors: DataFrame, axes: list[str]) -> DataFrame:
-    """The part of each vector that is perpendicular to the sum of its group, scaled to a length of 10,000."""
-    common = [f"common_{axis}" for axis in axes]
-    sums = vectors.groupBy("group").agg(*(F.sum(axis).cast("double").alias(name) for axis, name in zip(axes, common)))
-    along = F.expr(f"zeroifnull(try_divide({_dot(axes, common)}, {_dot(common, common)}))")
-    joined = with_parsed(join_splittable(vectors, sums, "group"), along=along)
-    rest = joined.selectExpr("topic_key", *(f"rint({axis} - along * common_{axis}) AS {axis}" for axis in axes))
-    scaled = with_parsed(rest, scale=F.expr(f"zeroifnull(try_divide(10000, sqrt({_dot(axes, axes)})))"))
-    return scaled.selectExpr("topic_key", *(f"int(rint({axis} * scale)) AS {axis}" for axis in axes))
-
-
-def _nearest(centroids: Sequence[Sequence[int]], axes: list[str]) -> Column:
-    units = ([f"{value / hypot(*centroid):.6f}D" for value in centroid] for centroid in centroids)
-    ranked = (f"struct({_dot(axes, unit)} AS cosine, {-number} AS rank)" for number, unit in enumerate(units))
-    return F.expr(f"-array_max(array({', '.join(ranked)})).rank" if centroids else "int(0)")
-
-
-def _dot(left: Sequence[str], right: Sequence[str]) -> str:
-    """SQL for an inner product. Adding up by halves keeps the expression shallow."""
-    if (half := len(left) // 2) == 0:
-        return f"{left[0]} * {right[0]}"
-    return f"({_dot(left[:half], right[:half])} + {_dot(left[half:], right[half:])})"
+def _hashed_words(docs: DataFrame, topics: Topics) -> DataFrame:
+    """Each document's ``vector``. All numbers are whole, so that their sums do not depend on the order of adding."""
+    keyed = with_parsed(docs.select("text", F.struct(topics.key(), topics.group()).alias("keys")), keys=F.col("keys"))
+    # One more word, which weighs nothing because all texts have it, keeps a row for those that have no other.
+    words = F.split(F.concat_ws(" ", "text", F.lit("_" * TERM_BYTES)), " ")
+    terms = keyed.select("keys.*", F.explode(words)).toDF("topic_key", "group", "word")
+    terms = terms.where(f"octet_length(word) >= {TERM_BYTES}")
+    entries = terms.withColumn("feature", F.expr(f"hash(word) & {FEATURES - 1}"))
+    sign = f"IF(feature DIV {topics.dimensions} % 2 = 0, 1, -1)"
+    weight = f"bigint(100 * ln(count) * greatest(ln({docs.count()} / count), 0)) * {sign} AS weight"
+    weights = entries.groupBy("feature").count().selectExpr("feature", f"feature % {topics.dimensions} AS axis", weight)
+    sums = ", ".join(f"zeroifnull(sum(weight) FILTER (WHERE axis = {axis}))" for axis in range(topics.dimensions))
+    weighed = entries.join(F.broadcast(finish_phase(weights, "word-weights")), "feature")
+    return weighed.groupBy("topic_key", "group").agg(F.expr(f"array({sums}) AS vector"))
+
+
+def _perpendicular(rows: DataFrame) -> DataFrame:
+    """The part of each ``vector`` that is perpendicular to its group's ``total``, scaled to a length of 10,000."""
+    measured = with_parsed(
+        rows,
+        common=F.col("total").cast("array<double>"),
+        along=F.zeroifnull(F.try_divide(_dot("vector", "common"), _dot("common", "common"))),
+        rest=F.expr("zip_with(vector, common, (own, shared) -> rint(own - along * shared))"),
+        scale=F.zeroifnull(F.try_divide(F.lit(10_000), F.sqrt(_dot("rest", "rest")))),
+    )
+    return measured.selectExpr("topic_key", "transform(rest, x -> int(rint(x * scale))) AS vector")
+
+
+def _nearest(centroids: Sequence[Sequence[int]]) -> Column:
+    units = [[value / hypot(*centroid) for value in centroid] for centroid in centroids]
+    listed = F.from_json(F.lit(json.dumps(units)), "array<array<double>>")
+    ranked = F.transform(listed, lambda unit, number: F.struct(-_dot("vector", unit), number.alias("number")))
+    return F.zeroifnull(F.array_min(ranked)["number"])
+
+
+def _dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
