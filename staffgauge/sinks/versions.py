@@ -72,10 +72,11 @@ class VersionLog:
 
 
 class KeyedTable:
-    """One row per key. Upserts and lookups touch only the rows concerned, so their cost does not grow with the table.
+    """One row per key. An upsert writes only its own rows, and a lookup of a few keys reads little of the table.
 
     Rows are stored in order of ``bucket``, a SQL expression over the keys that has a bounded number of integer
-    values; by default a hash of the first key. Parquet's indexes then let a lookup skip all other buckets.
+    values; by default a hash of the first key. Parquet's indexes then let a lookup skip the buckets below and above
+    its own. Keys from all over that range, as a large batch has, make it read the whole table.
     Every ``snapshot_every`` upserts the table is also written whole, which bounds what a reader must merge.
     Versions older than the latest snapshot are no longer read and may be expired.
     """

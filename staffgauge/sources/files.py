@@ -109,7 +109,7 @@ def _name_folders(_: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordB
 def _list_folders(batches: Iterator[pa.RecordBatch], root: str, deep: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for folder in batch["folder"].to_pylist():
-            uri = root if folder == "." else f"{root}/{quote(folder)}"
+            uri = root if folder == "." else f"{root}/{quote(folder, safe='=')}"
             files, path = storage.task_file_system(uri)
             found = files.get_file_info(FileSelector(path, allow_not_found=True, recursive=deep and folder != "."))
             named = ((info.path.removeprefix(f"{path}/"), info) for info in found if info.is_file)
