@@ -168,8 +168,9 @@ def _linked(sets: DataFrame, linkable: DataFrame, join: JaccardJoin) -> DataFram
     """The sets with their final ``component``, and the ``n_links`` that were found on the way."""
 
     def contracted(routes: DataFrame) -> DataFrame:
-        rows = sets.select("doc_id", "n_shingles", "copies", "component")
-        sent = join_splittable(routes, rows.join(linkable.select("doc_id", "shared"), "doc_id"), "doc_id")
+        # Stored routes have a measured size, so a few of them do not send every row's shingles through a shuffle.
+        rows = routes.join(sets.select("doc_id", "n_shingles", "copies", "component"), "doc_id")
+        sent = join_splittable(finish_phase(rows, "jaccard-routes"), linkable.select("doc_id", "shared"), "doc_id")
         schema = "doc_id long, component long, root long, n_links long"
         stars = sent.groupBy("low", "high").applyInArrow(lambda tile: _multiply(tile, join), schema)
         return _contract(sets, finish_phase(stars, "jaccard-stars"))
@@ -177,8 +178,8 @@ def _linked(sets: DataFrame, linkable: DataFrame, join: JaccardJoin) -> DataFram
     if not join.count_links:
         families = sets.selectExpr("doc_id", "n_shingles", "anchor AS family", "false AS inside")
         sets = contracted(_spanning_routes(_with_blocks(families, join.block_weight).where("members > 1")))
-    waiting = inf
-    while not (entries := finish_phase(_contested(sets, linkable, join.percent), "jaccard-prefixes")).isEmpty():
+    entries, waiting = _prefix_entries(sets, linkable, join.percent), inf
+    while not (entries := finish_phase(_contested(entries), "jaccard-prefixes")).isEmpty():
         blocks = finish_phase(_with_blocks(_families(entries), join.block_weight), "jaccard-blocks")
         crowded, waited = blocks.where("last_piece > 1"), waiting
         waiting = 0 if join.count_links else crowded.where("NOT inside").count()
@@ -186,21 +187,26 @@ def _linked(sets: DataFrame, linkable: DataFrame, join: JaccardJoin) -> DataFram
         if not 0 < waiting <= waited / 2:
             return contracted(_all_routes(entries.join(blocks.select("doc_id", "block"), "doc_id")))
         sets = contracted(_spanning_routes(crowded))
+        entries = entries.drop("component", "major").join(sets.select("doc_id", "component"), "doc_id")
     return sets
 
 
-def _contested(sets: DataFrame, linkable: DataFrame, percent: int) -> DataFrame:
-    """The rows' prefix shingles that may link two components, each with the ``major`` one that holds it most often.
+def _prefix_entries(sets: DataFrame, linkable: DataFrame, percent: int) -> DataFrame:
+    """One row for each ``shingle`` of each prefix.
 
     If a prefix shingle is the first that two rows share, their overlap is at most what remains from there on.
     ``reach`` is the size of the largest partner for which that would be enough.
     """
     reach = f"(n_shared - position) * {100 + percent} DIV {percent} - n_shingles AS reach"
-    entries = (
+    return (
         sets.join(linkable.select("doc_id", "prefix"), "doc_id")
         .select("*", F.posexplode("prefix").alias("position", "shingle"))
         .selectExpr("doc_id", "component", "n_shingles", "shingle", reach)
     )
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle may link two components, with the ``major`` one that holds it most often."""
     bounds = F.min("n_shingles").alias("n_shingles"), F.max("reach").alias("reach")
     holders = entries.groupBy("shingle", "component").agg(F.count("*").alias("held"), *bounds)
     major = F.expr("struct(max(held) AS held, sum(held) AS total, max(struct(held, component)).component) AS major")
