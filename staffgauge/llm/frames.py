@@ -20,6 +20,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CORPUS_SETTINGS = {_ARROW_BATCH_BYTES: str(4 << 20), _SHUFFLE_CLEANUP: "true"}
 # IDs are put in order in ranges of so many bits.
 _RANGE_BITS = 10
+# The starts of so many ranges take about 100 MB as a broadcast.
+_BROADCAST_RANGES = 2_000_000
 
 
 def prepare_python_tasks(spark: SparkSession) -> None:
@@ -95,6 +97,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     firsts = running_totals(ranged.groupBy("range").agg(F.min("doc").alias("doc")), ["range"], number=F.lit(1))
     borrowers = firsts.selectExpr("range", "number % number_total + 1 AS number")
     loans = finish_phase(firsts.select("doc", "number").join(borrowers, "number").drop("number"), "range-starts")
+    if loans.count() <= _BROADCAST_RANGES:
+        loans = F.broadcast(loans)
     both = ranged.unionByName(texts.join(loans, "doc").withColumn("lent", F.lit(True)))
     following = F.lead("text").over(Window.partitionBy("range").orderBy("lent", "doc", "text"))
     return both.withColumn("next_text", following).where("NOT lent").select("doc_id", "text", "next_text")
