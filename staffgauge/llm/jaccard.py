@@ -126,11 +126,12 @@ def _matrix_rows(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         return questions.groupBy("bucket").applyInArrow(lambda asked: _column_levels(asked, key_type), ANSWERS)
 
     def finish(stripe: pa.Table, answers: np.ndarray) -> pa.Table:
+        stripe = stripe.sort_by("doc_id")
         sets = shingle_sets(texts_of(stripe), join.shingle_words)
         levels = answers[np.unique(counters(sets), return_inverse=True)[1]]
         described = [_describe(*row, join.percent) for row in zip(sets.split(), Runs(levels, sets.lengths).split())]
         fields = {"digest": pa.binary(), "anchor": pa.int64(), "n_shared": pa.int64(), "prefix": pa.list_(pa.int64())}
-        linkable = pa.array(described, pa.struct(fields | {"shared": pa.binary()}))
+        linkable = pa.array(_without_repeats(described), pa.struct(fields | {"shared": pa.binary()}))
         return pa.table({"doc_id": stripe["doc_id"], "n_shingles": sets.lengths, "linkable": linkable})
 
     answers = route.relay(stripes.ask(ask), answer, home_of, (key_type, np.uint8))
@@ -164,6 +165,12 @@ def _describe(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple |
     return xxhash.xxh3_128_digest(packed, seed=len(shingles)), anchor, shared, signed[prefix], packed
 
 
+def _without_repeats(described: list[tuple | None]) -> list[tuple | None]:
+    """Only the first row with a digest can come to stand for the others, so they go without prefix and shingles."""
+    firsts = {}
+    return [row and (row if firsts.setdefault(row[0], row) is row else (*row[:3], None, None)) for row in described]
+
+
 def _linked(sets: DataFrame, linkable: DataFrame, join: JaccardJoin) -> DataFrame:
     """The sets with their final ``component``, and the ``n_links`` that were found on the way."""
 
