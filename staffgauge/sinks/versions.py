@@ -5,22 +5,35 @@ previous state readable, repeating a version changes nothing, and nothing is eve
 writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import islice, takewhile
+from math import isqrt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffgauge import storage
 from staffgauge.operators.reduce import keep_last
 
+# The buckets of an upsert or a small snapshot. Like every count of hash buckets, this is a power of two.
 HASH_BUCKETS = 1024
 
 
+def bucket_folders(size: int) -> int:
+    """The number of folders for ``size`` bytes. It grows with the root, and so does each folder's size.
+
+    A gigabyte gets about a thousand folders of a megabyte, and a terabyte 32,768 of 30 megabytes.
+    """
+    return 1 << isqrt(size >> 10).bit_length()
+
+
 def marker_of(folder: str, version: int) -> str:
-    """The file that commits a version of the log in ``folder``. It holds the name of the version's subfolder."""
+    """The file that commits a version of the log in ``folder``. Its first line names the version's subfolder."""
     return f"{folder}/_versions/{version // 100}/{version}"
 
 
@@ -48,37 +61,60 @@ class VersionLog:
     def has(self, version: int) -> bool:
         return bool(self._data_folder(version))
 
-    def commit(self, version: int, rows: DataFrame) -> bool:
-        """Store ``rows`` as a version. Returns false, without reading them, if it is already there."""
+    def commit(self, version: int, rows: DataFrame, partition_by: Sequence[str] = (), **notes: int | None) -> bool:
+        """Store ``rows`` and ``notes`` as a version. Returns false, without reading them, if it is already there."""
         if self.has(version):
             return False
         name = f"{version}-{uuid.uuid4().hex}"
-        rows.withColumn("version", F.lit(version)).to(self._schema).write.parquet(f"{self._folder}/{name}")
-        storage.write_text(self._spark, marker_of(self._folder, version), name)
+        writer = rows.withColumn("version", F.lit(version)).to(self._schema).write
+        writer.partitionBy(*partition_by).parquet(f"{self._folder}/{name}")
+        marker = f"{name}\n{json.dumps(notes)}" if notes else name
+        storage.write_text(self._spark, marker_of(self._folder, version), marker)
         return True
 
+    def notes(self, version: int) -> dict[str, int | None]:
+        return json.loads(self._marker(version).partition("\n")[2] or "{}")
+
+    def stored_bytes(self, version: int) -> int:
+        return storage.total_bytes(self._spark, f"{self._folder}/{self._data_folder(version)}")
+
     def read(self, versions: Sequence[int]) -> DataFrame:
         paths = [f"{self._folder}/{self._data_folder(version)}" for version in versions]
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
             return self._spark.range(1).select(*nulls).where("false")
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
 
-    def _data_folder(self, version: int) -> str | None:
-        return storage.read_text(self._spark, marker_of(self._folder, version))
+    def _marker(self, version: int) -> str:
+        return storage.read_text(self._spark, marker_of(self._folder, version)) or ""
+
+    def _data_folder(self, version: int) -> str:
+        return self._marker(version).partition("\n")[0]
 
     def _numbers_in(self, folder: str) -> list[int]:
         return sorted((int(name) for name in storage.list_names(self._spark, folder) if name.isdigit()), reverse=True)
 
 
+class Snapshot(NamedTuple):
+    """The last row of each key upserted up to ``version``: since the snapshot ``base``, or else from the start."""
+
+    version: int
+    base: int | None = None
+    buckets: int = HASH_BUCKETS
+
+
 class KeyedTable:
-    """One row per key. An upsert writes only its own rows, and a lookup of a few keys reads little of the table.
+    """One row per key. An upsert writes only its own rows, and a lookup reads only the buckets of its keys.
 
-    Rows are stored in order of ``bucket``, a SQL expression over the keys that has a bounded number of integer
-    values; by default a hash of the first key. Parquet's indexes then let a lookup skip the buckets below and above
-    its own. Keys from all over that range, as a large batch has, make it read the whole table.
-    Every ``snapshot_every`` upserts the table is also written whole, which bounds what a reader must merge.
-    Versions older than the latest snapshot are no longer read and may be expired.
+    A row's bucket is a hash of its first key. A snapshot of ``bulk_bytes`` or more has a folder for each bucket, and
+    more buckets the larger it is, so a batch of a given size reads a falling share of a growing table. Smaller files
+    are sorted by bucket, which lets Parquet's indexes serve lookups of a few keys. The same goes for all files if
+    ``bucket`` names a SQL expression over the keys, with integer values, in which a batch's keys lie close together.
+    A batch that touches over ``most_listed`` buckets is joined with all rows instead.
+
+    Every ``snapshot_every`` upserts are merged into a snapshot, together with those earlier snapshots that are at
+    most twice as large as what is merged so far. Small batches thus leave the bulk of the table untouched, and the
+    number of snapshots that a reader combines grows with the logarithm of its size.
     """
 
     def __init__(
@@ -89,13 +125,17 @@ class KeyedTable:
         keys: Sequence[str],
         bucket: str | None = None,
         snapshot_every: int = 20,
+        bulk_bytes: int = 16 << 20,
+        most_listed: int = 50_000,
     ):
         self._changes = VersionLog(spark, f"{folder}/changes", f"{schema}, bucket int")
         self._snapshots = VersionLog(spark, f"{folder}/snapshots", f"{schema}, bucket int")
         self._columns = self._changes.columns[:-1]
         self._keys = list(keys)
-        self._bucket = F.expr(bucket or f"pmod(xxhash64({keys[0]}), {HASH_BUCKETS})").cast("int").alias("bucket")
+        self._own_bucket = bucket
         self._snapshot_every = snapshot_every
+        self._bulk_bytes = bulk_bytes
+        self._most_listed = most_listed
 
     def has(self, version: int) -> bool:
         return self._changes.has(version)
@@ -103,14 +143,17 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Insert or replace ``rows``, which have distinct keys, as the given version or the next one.
 
-        Returns false, without reading ``rows``, if that version has been applied before.
+        Returns false, without reading ``rows``, if that version has been applied before. An upsert of ``bulk_bytes``
+        or more, as a first load may be, goes into a snapshot at once.
         """
-        snapshot, changes = self._live()
+        snapshots, changes = self._live()
+        merged_to = snapshots[0].version if snapshots else -1
         if version is None:
-            version = max([*snapshot, *changes], default=-1) + 1
-        is_new = self._changes.commit(version, self._clustered(rows))
-        if len(changes) + 1 >= self._snapshot_every:
-            self._snapshots.commit(version, self._clustered(self.read(before=version + 1)))
+            version = max([merged_to, *changes]) + 1
+        is_new = self._changes.commit(version, self._clustered(rows, HASH_BUCKETS))
+        is_due = len({version, *changes}) >= self._snapshot_every
+        if version > merged_to and (is_due or self._is_bulk(self._changes.stored_bytes(version))):
+            self._take_snapshot(version)
         return is_new
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -118,28 +161,62 @@ class KeyedTable:
 
         ``only`` limits them to the keys of a stored or cached table, which needs the key columns of the bucket.
         """
-        snapshot, changes = self._live(before)
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.union(self._snapshots.read(snapshot))
-        if only is not None and (snapshot or changes):
-            buckets = ", ".join(str(bucket) for (bucket,) in only.select(self._bucket).distinct().collect())
-            keys = [key for key in self._keys if key in only.columns]
-            touched = rows.where(f"bucket IN ({buckets})" if buckets else "false")
-            rows = touched.join(only.select(*keys), keys, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            rows = keep_last(rows, self._keys, [name for name in self._columns if name not in self._keys], "version")
-        return rows.select(*self._columns)
+        return self._merged(*self._live(before), only)
 
     def changed_in(self, version: int) -> DataFrame:
         """The rows that one upsert wrote."""
         return self._changes.read([version]).select(*self._columns)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, self._bucket).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    def _merged(self, snapshots: list[Snapshot], changes: list[int], only: DataFrame | None = None) -> DataFrame:
+        parts = [(self._changes.read(changes), HASH_BUCKETS)]
+        parts += [(self._snapshots.read([snapshot.version]), snapshot.buckets) for snapshot in snapshots]
+        if only is not None and (snapshots or changes):
+            rows = self._looked_up(parts, only)
+        else:
+            rows = reduce(DataFrame.union, (part for part, _ in parts))
+        if len(snapshots) + len(changes) > 1:
+            rows = keep_last(rows, self._keys, [name for name in self._columns if name not in self._keys], "version")
+        return rows.select(*self._columns)
 
-    def _live(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes since."""
-        snapshot = self._snapshots.latest(before)
-        taken_at = max(snapshot, default=-1)
-        return snapshot, list(takewhile(lambda version: version > taken_at, self._changes.newest_first(before)))
+    def _looked_up(self, parts: list[tuple[DataFrame, int]], only: DataFrame) -> DataFrame:
+        """The rows with the keys of ``only``, from stored ``parts`` that each come with their count of buckets."""
+        finest = self._bucket(max(buckets for _, buckets in parts))
+        touched = [bucket for (bucket,) in only.select(finest).distinct().take(self._most_listed + 1)]
+
+        def pruned(part: DataFrame, buckets: int) -> DataFrame:
+            if len(touched) > self._most_listed:
+                return part
+            wanted = touched if self._own_bucket else {bucket % buckets for bucket in touched}
+            return part.where(f"bucket IN ({', '.join(map(str, wanted))})" if wanted else "false")
+
+        keys = [key for key in self._keys if key in only.columns]
+        return reduce(DataFrame.union, (pruned(*part) for part in parts)).join(only.select(*keys), keys, "left_semi")
+
+    def _is_bulk(self, size: int) -> bool:
+        return not self._own_bucket and size >= self._bulk_bytes
+
+    def _take_snapshot(self, version: int) -> None:
+        older, changes = self._live(before=version + 1)
+        absorbed, size = [], sum(map(self._changes.stored_bytes, changes))
+        while older and (next_size := self._snapshots.stored_bytes(older[0].version)) <= 2 * size:
+            absorbed.append(older.pop(0))
+            size += next_size
+        buckets, folders = (bucket_folders(size), ["bucket"]) if self._is_bulk(size) else (HASH_BUCKETS, [])
+        rows = self._clustered(self._merged(absorbed, changes), buckets)
+        self._snapshots.commit(version, rows, folders, base=older[0].version if older else None, buckets=buckets)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.expr(self._own_bucket or f"pmod(xxhash64({self._keys[0]}), {buckets})").cast("int").alias("bucket")
+
+    def _clustered(self, rows: DataFrame, buckets: int) -> DataFrame:
+        bucketed = rows.select(*self._columns, self._bucket(buckets))
+        return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+
+    def _live(self, before: int | None = None) -> tuple[list[Snapshot], list[int]]:
+        """The latest snapshot with those that it builds on, and the changes since, both newest first."""
+        snapshots, latest = [], next(self._snapshots.newest_first(before), None)
+        while latest is not None:
+            snapshots.append(Snapshot(latest, **self._snapshots.notes(latest)))
+            latest = snapshots[-1].base
+        taken_at = snapshots[0].version if snapshots else -1
+        return snapshots, list(takewhile(lambda version: version > taken_at, self._changes.newest_first(before)))

@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in files.listStatus(location, matching))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a marker file, or None if there is no such file."""
     files, location = _locate(spark, path)

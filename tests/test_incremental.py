@@ -1,5 +1,6 @@
 """A small batch reads only a small part of what a job has stored."""
 
+import random
 from collections.abc import Callable
 from pathlib import Path
 
@@ -7,9 +8,10 @@ import pytest
 
 from staffgauge.jobs.masters import HrMaster
 from staffgauge.plans.feeds import Feeds
+from staffgauge.sinks.versions import KeyedTable
 from staffgauge.streaming.leaves import LeaveIntakeMonitor, StoreGapTracker
 from tests.small_chain import TODAY
-from tests.support import export, rows_of
+from tests.support import export, frame, rows_of
 
 ROWS = 100_000
 # Long IDs make the stored tables large without many rows.
@@ -67,3 +69,44 @@ def test_a_batch_of_the_store_gap(spark, chain_dir, tmp_path, share_read):
     leave = export(spark, "raw_leaves", [(1, "1", "Licencia", "1/2/2026", "28/2/2026")])
     assert share_read(deliver(job, tmp_path / "in", leave), tmp_path / "job") < 0.2
     assert dict(rows_of(job.read().select("store_code", "actual_fte"))) == {"50A01": ROWS / 2, "50B02": ROWS / 2 - 1}
+
+
+def test_a_batch_from_all_over_the_keys_reads_a_falling_share_of_a_growing_table(spark, tmp_path, share_read):
+    def share_of(size: int) -> float:
+        folder, people = tmp_path / str(size), spark.range(size).selectExpr(PERSON, "id")
+        table = KeyedTable(spark, str(folder), "person_id string, id long", ["person_id"])
+        table.upsert(people)
+        found = table.read(only=spark.range(100).selectExpr(PERSON))
+        assert sorted(row.id for row in found.collect()) == list(range(100))
+        live = folder / "snapshots" if (folder / "snapshots").exists() else folder
+        return share_read(found.select("*").collect, live)
+
+    small, medium, large = map(share_of, [ROWS, 4 * ROWS, 16 * ROWS])
+    assert small > 0.7 > medium > 0.3 > large
+
+
+def test_small_upserts_do_not_rewrite_the_bulk_of_a_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "person_id string, value int", ["person_id"], snapshot_every=2)
+    for version in range(8):
+        table.upsert(spark.range(10 if version else ROWS).selectExpr(PERSON, f"{version} AS value"))
+    assert {Path(path).parent.name.split("-")[0] for path in table.read().inputFiles()} == {"1", "7"}
+    assert dict(rows_of(table.read().groupBy("value").count())) == {0: ROWS - 10, 7: 10}
+
+
+def test_snapshots_of_unequal_sizes_read_like_a_dictionary(spark, tmp_path):
+    def opened(**settings) -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2, bulk_bytes=10_000, **settings)
+
+    schema, chance, states = "key long, value int", random.Random(5), [{}]
+    for version, size in enumerate([20_000, 3, 0, 3000, 5, 7, 2, 15_000, 4]):
+        changes = dict.fromkeys(chance.sample(range(25_000), size), version)
+        opened().upsert(frame(spark, schema, changes.items()))
+        states.append(states[-1] | changes)
+    assert not opened().upsert(frame(spark, schema, [(0, -1)]), version=3)
+    keys = spark.range(0, 26_000, 37).toDF("key")
+    for before in (1, 5, 7, 9):
+        wanted = {key: value for key, value in states[before].items() if key % 37 == 0}
+        assert dict(opened().read(before).collect()) == states[before]
+        assert dict(opened().read(before, only=keys).collect()) == wanted
+    assert dict(opened(most_listed=10).read(only=keys).collect()) == wanted
+    assert opened().read(only=keys.where("false")).isEmpty()
