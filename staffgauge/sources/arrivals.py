@@ -1,8 +1,8 @@
-"""Watched folders as a stream of arriving files.
+"""Watched folders as a stream of arriving and removed files.
 
 A poll lists the folders on the executors and boils the listing down to a fixed number of digests. If those are what
 they were, it reads and writes nothing more. Otherwise only the folders behind the changed digests are compared with
-their known files, and the new ones become the next numbered batch. These numbers are the stream's offsets.
+their known files, and the differences become the next numbered batch. These numbers are the stream's offsets.
 """
 
 import json
@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staffgauge import storage
+from staffgauge.operators.reduce import keep_last, stack
 from staffgauge.scratch import land
 from staffgauge.session import ship_with_tasks
 from staffgauge.sinks.versions import KeyedTable, VersionLog, marker_of
@@ -29,10 +30,11 @@ from staffgauge.sources.files import LISTING_SCHEMA, scan_folders
 ARRIVAL_SCHEMA = f"{LISTING_SCHEMA}, replaces boolean"
 DIGESTS = 1024
 _DIGEST_OF_FOLDER = f"int(pmod(xxhash64(folder), {DIGESTS}))"
+_NAME, _STATE = ["folder", "file_name"], ["modified_at", "size", "uri", "file_id"]
 
 
 class FolderWatch:
-    """The files that have appeared in the folders below ``root``, kept as numbered batches in the folder ``ledger``.
+    """The files that come and go in the folders below ``root``, kept as numbered batches in the folder ``ledger``.
 
     Files that were written to within ``quiet_seconds`` wait for a later poll, since they may still be growing.
     """
@@ -40,68 +42,96 @@ class FolderWatch:
     def __init__(self, spark: SparkSession, root: str, ledger: str, quiet_seconds: float = 0):
         self._spark, self._root, self._ledger, self._quiet_seconds = spark, root, ledger, quiet_seconds
         self._batches = VersionLog(spark, f"{ledger}/batches", ARRIVAL_SCHEMA)
-        known = "folder string, file_name string, file_id bigint"
-        self._known = KeyedTable(spark, f"{ledger}/known", known, ["folder", "file_name"])
+        self._known = KeyedTable(spark, f"{ledger}/known", f"part int, {LISTING_SCHEMA}", ["part", *_NAME])
 
     def poll(self) -> bool:
-        """Record the files that are new, whatever their time, as one batch. Returns whether there were any.
+        """Record the files that are gone or new, whatever their time, as one batch. Returns whether there were any.
 
         A file that is saved again under its name arrives again, with a new ``file_id`` and with ``replaces`` set.
-        A removed file is no arrival. A poll that stops at any point is made good by the next.
+        Until it has rested, its former state stands. A poll that stops at any point is made good by the next.
         """
         stored, listing = self._stored_digests(), scan_folders(self._spark, self._root)
-        if self._quiet_seconds:
-            listing = listing.where(f"abs(double(modified_at) - {time.time()}) >= {self._quiet_seconds}")
+        resting = F.expr(f"abs(double(modified_at) - {time.time()}) < {self._quiet_seconds}")
+        listing = listing.withColumn("resting", resting)
         changed = [part for part, digest in enumerate(_digests(listing)) if digest != stored[part]]
         if not changed:
             return False
-        last = max(self._batches.latest(), default=0)
+        last, parts = max(self._batches.latest(), default=0), ", ".join(map(str, changed))
         self._remember(last)
-        seen = land(listing.where(f"{_DIGEST_OF_FOLDER} IN ({', '.join(map(str, changed))})"), "listing")
-        known = self._known.read(only=seen.select("folder")).withColumnRenamed("file_id", "known_id")
-        new = seen.join(known, ["folder", "file_name"], "left").where("file_id IS DISTINCT FROM known_id")
-        new = land(new.withColumn("replaces", F.isnotnull("known_id")), "arrivals")
-        if arrived := not new.isEmpty():
-            self._batches.commit(last + 1, balanced(new))
-            self._remember(last + 1)
+        seen = land(listing.where(f"{_DIGEST_OF_FOLDER} IN ({parts})"), "listing")
+        # Known files are looked up by digest, since a folder that has lost all of its files is in no listing.
+        known = self._known.read(only=self._spark.sql(f"SELECT explode(array({parts})) AS part"))
+        both = seen.join(known.selectExpr(*_NAME, "file_id AS known_id"), _NAME, "full")
+        changes = both.where("resting IS NOT TRUE AND file_id IS DISTINCT FROM known_id").fillna(0, "size")
+        changes = land(changes.withColumn("replaces", F.isnotnull("known_id")), "arrivals")
+        if found := not changes.isEmpty():
+            last += 1
+            self._batches.commit(last, balanced(changes))
+            self._remember(last)
         # The digests must be those of the files that were compared, whatever has arrived since the first listing.
         compared = _digests(seen)
         for part in changed:
             stored[part] = compared[part]
-        storage.write_text(self._spark, f"{self._ledger}/digests", json.dumps(stored))
-        return arrived
+        storage.write_text(self._spark, f"{self._ledger}/digests", json.dumps({"batch": last, "digests": stored}))
+        return found
 
-    def stream(self) -> DataFrame:
-        """The recorded files as a stream, in partitions that take about equally long to decode."""
+    def changes(self) -> DataFrame:
+        """The stream of all that the polls record, with the number of its ``batch``. A removal has no ``file_id``."""
         ship_with_tasks()
         self._spark.dataSource.register(ArrivalSource)
         batches = storage.qualify(self._spark, f"{self._ledger}/batches").rstrip("/")
-        return self._spark.readStream.format(ArrivalSource.name()).option("batches", batches).load()
+        source = self._spark.readStream.format(ArrivalSource.name()).option("batches", batches)
+        return source.load().withColumnRenamed("version", "batch")
+
+    def stream(self) -> DataFrame:
+        """The arriving files as a stream, in partitions that take about equally long to decode."""
+        return self.changes().where("file_id IS NOT NULL").drop("batch")
 
     def read(self) -> DataFrame:
         """All arrivals so far, each with the number of its ``batch``."""
-        return self._batches.read(list(self._batches.newest_first())).withColumnRenamed("version", "batch")
+        return self.history().where("change != 'removed'").drop("change")
+
+    def history(self) -> DataFrame:
+        """Every ``change`` so far (added, replaced or removed), with the number of its ``batch``."""
+        recorded = self._batches.read(list(self._batches.newest_first())).withColumnRenamed("version", "batch")
+        change = "CASE WHEN file_id IS NULL THEN 'removed' WHEN replaces THEN 'replaced' ELSE 'added' END"
+        return recorded.withColumn("change", F.expr(change))
+
+    def listing_after(self, changes: DataFrame) -> DataFrame:
+        """All files of the folders in a micro-batch of ``changes``, as its last poll found them.
+
+        Later polls do not count, so a replay gets the same rows. A folder without files has one row of nulls.
+        """
+        folders = land(changes.groupBy("folder").agg(F.max("batch").alias("batch")), "changed-folders")
+        last = folders.agg(F.zeroifnull(F.max("batch"))).first()[0]
+        folders = folders.selectExpr(f"{_DIGEST_OF_FOLDER} AS part", "folder")
+        # A batch reaches the stream before it reaches the known files, but only after all earlier ones have.
+        earlier = self._known.read(before=last, only=folders).withColumn("version", F.lit(0))
+        files = keep_last(stack([earlier, self._batches.read([last] if last else [])]), _NAME, _STATE, "version")
+        return land(folders.join(files.where("file_id IS NOT NULL"), "folder", "left").drop("part"), "listing")
 
     def _remember(self, batch: int) -> None:
         if batch and not self._known.has(batch):
-            self._known.upsert(self._batches.read([batch]), batch)
+            self._known.upsert(self._batches.read([batch]).withColumn("part", F.expr(_DIGEST_OF_FOLDER)), batch)
 
-    def _stored_digests(self) -> list[int]:
-        # A file that was cut off is not valid JSON. Every folder is then compared once more.
+    def _stored_digests(self) -> list[int | None]:
+        # After a stop the file may be cut off, or a batch behind. Every folder is then compared once more.
         with suppress(json.JSONDecodeError):
-            return json.loads(storage.read_text(self._spark, f"{self._ledger}/digests") or "")
-        return [0] * DIGESTS
+            stored = json.loads(storage.read_text(self._spark, f"{self._ledger}/digests") or "")
+            if not self._batches.has(stored["batch"] + 1):
+                return stored["digests"]
+        return [None] * DIGESTS
 
 
 class ArrivalSource(DataSource):
-    """The stream behind ``FolderWatch.stream``. Its option ``batches`` is the URI of the recorded batches."""
+    """The stream behind ``FolderWatch.changes``. Its option ``batches`` is the URI of the recorded batches."""
 
     @classmethod
     def name(cls) -> str:
         return "staffgauge_arrivals"
 
     def schema(self) -> str:
-        return ARRIVAL_SCHEMA
+        return f"{ARRIVAL_SCHEMA}, version bigint"
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
         return ArrivalReader(self.options["batches"], to_arrow_schema(schema))
@@ -145,5 +175,7 @@ class ArrivalReader(DataSourceStreamReader):
 
 
 def _digests(files: DataFrame) -> list[int]:
-    found = dict(files.groupBy(F.expr(_DIGEST_OF_FOLDER)).agg(F.bit_xor("file_id")).collect())
+    """A resting file counts by its place alone, so its growth changes no digest and its removal does."""
+    digest = F.expr("bit_xor(IF(resting, xxhash64(uri), file_id))")
+    found = dict(files.groupBy(F.expr(_DIGEST_OF_FOLDER)).agg(digest).collect())
     return [found.get(part, 0) for part in range(DIGESTS)]

@@ -42,6 +42,10 @@ class StreamJob(ABC):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """The job over any stream that has the columns of its export."""
 
+    def folder_writer(self, watch: FolderWatch) -> DataStreamWriter:
+        """The job over watched folders. Unless a job says otherwise, it sees their arrivals and no removals."""
+        return self.writer(watch.stream())
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far, from the stored tables."""
@@ -64,9 +68,7 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or else until everything that has arrived is applied."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        return self._launch(self.writer(arrivals), every)
 
     def run(self, arrivals: DataFrame, every: str | None = None) -> None:
         """``start`` the job and wait for its end, warning of unusable files meanwhile."""
@@ -93,10 +95,14 @@ class StreamJob(ABC):
         watch = self.watch_folders(root, quiet_seconds)
         watch.poll()
         # On a Python source, availableNow runs a single batch, and after a stop that may be a replayed one.
-        query = self.start(watch.stream(), every or "0 seconds")
+        query = self._launch(self.folder_writer(watch), every or "0 seconds")
         try:
             while every and not query.awaitTermination(POLL_SECONDS):
                 watch.poll()
             query.processAllAvailable()
         finally:
             query.stop()
+
+    def _launch(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

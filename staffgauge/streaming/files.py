@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staffgauge.sinks.versions import KeyedTable
-from staffgauge.sources.files import newest_files
+from staffgauge.sources.arrivals import FolderWatch
+from staffgauge.sources.files import latest_snapshot, newest_files
 from staffgauge.sources.layouts import FEED_PATTERNS
 from staffgauge.sources.workbooks import DECODED_SCHEMA, FILE_COLUMNS, scan_workbooks
 from staffgauge.streaming.base import StreamJob, store_updates
@@ -27,9 +28,17 @@ class SnapshotTracker(StreamJob):
         choices = newest_files(arrivals).where("feed IS NOT NULL").select("*", "newest.*")
         return choices.writeStream.outputMode("update").foreachBatch(partial(store_updates, self._choices))
 
+    def folder_writer(self, watch: FolderWatch) -> DataStreamWriter:
+        """Choose anew among all files of each changed folder, so that a removed export gives way to the one before."""
+
+        def choose(changes: DataFrame, batch: int) -> None:
+            self._choices.upsert(latest_snapshot(watch.listing_after(changes)), batch)
+
+        return watch.changes().writeStream.foreachBatch(choose)
+
     def read(self) -> DataFrame:
         ready = F.expr(f"count(*) OVER (PARTITION BY folder) = {len(FEED_PATTERNS)}")
-        return self._choices.read().withColumn("folder_ready", ready)
+        return self._choices.read().where("candidates > 0").withColumn("folder_ready", ready)
 
 
 class WorkbookIngest(StreamJob):

@@ -17,6 +17,7 @@ from staffgauge.sinks.delivery import Delivery
 from staffgauge.sinks.problems import log_problems
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sinks.versions import KeyedTable, VersionLog
+from staffgauge.sources.arrivals import FolderWatch
 from staffgauge.sources.exports import FeedError
 from staffgauge.sources.files import latest_snapshot, only_chosen
 from staffgauge.sources.workbooks import DECODED_SCHEMA, scan_workbooks
@@ -26,7 +27,7 @@ from staffgauge.streaming.base import StreamJob
 class FolderReportRefresh(StreamJob):
     """Publishes a folder's report once its exports are complete, and redoes or withdraws it as newer ones arrive.
 
-    A file is decoded once, and only if it becomes its feed's newest. Each batch writes the reports of the folders
+    A file is decoded only when it becomes its feed's newest. Each batch writes the reports of the folders
     whose choice it changed, and then points those folders at them in one commit, so a stop leaves the old ones.
     With a ``delivery``, the workbooks of those folders are replaced there just before that commit.
     """
@@ -58,6 +59,14 @@ class FolderReportRefresh(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self._apply)
 
+    def folder_writer(self, watch: FolderWatch) -> DataStreamWriter:
+        """Here a removed export gives way to the one before it, and a report that loses a feed is withdrawn."""
+
+        def apply(changes: DataFrame, batch: int) -> None:
+            self._apply(watch.listing_after(changes), batch, whole_folders=True)
+
+        return watch.changes().writeStream.foreachBatch(apply)
+
     def read(self) -> DataFrame:
         """Each folder's ``status`` (waiting, failed or published), its ``reasons``, and the totals of its report."""
         return self._states.read().drop("batch")
@@ -77,14 +86,15 @@ class FolderReportRefresh(StreamJob):
     def _reports(self, batch: int) -> ReportStore:
         return ReportStore(self.spark, f"{self.folder}/reports/{batch}")
 
-    def _apply(self, files: DataFrame, batch: int) -> None:
+    def _apply(self, files: DataFrame, batch: int, whole_folders: bool = False) -> None:
         if self._states.has(batch):
             return
         offered = latest_snapshot(files)
         rank = "struct(file_id IS NULL, -unix_micros(modified_at), file_name, file_id)"
         stored = self._choices.read(before=batch, only=files.select("folder"))
         held = stored.selectExpr("folder", "feed", f"{rank} AS held")
-        winners = offered.join(held, ["folder", "feed"], "left").where(f"held IS NULL OR {rank} < held")
+        wins = f"{rank} IS DISTINCT FROM held" if whole_folders else f"held IS NULL OR {rank} < held"
+        winners = offered.join(held, ["folder", "feed"], "left").where(wins)
         self._choices.upsert(winners.withColumn("batch", F.lit(batch)), batch)
         changed = self._choices.changed_in(batch)
         if changed.isEmpty():
@@ -92,7 +102,9 @@ class FolderReportRefresh(StreamJob):
         self._decoded.commit(batch, scan_workbooks(only_chosen(files, changed)))
 
         chosen = land(self._choices.read(only=changed.select("folder")), "chosen")
-        decoded = self._decoded.read(_batches_of(chosen)).join(chosen, "file_id", "left_semi").drop("version")
+        # A file that became the newest twice was decoded in two batches.
+        decoded = self._decoded.read(_batches_of(chosen)).withColumnRenamed("version", "batch")
+        decoded = decoded.join(chosen, ["file_id", "batch"], "left_semi").drop("batch")
         intake = check_decoded(chosen, decoded, self._rules, self._budget_sheet)
         log_problems(intake.checks.where("problem != 'no_file'"), "folder", f"{self.folder}/folders")
         report = publish_report(folder_feeds(intake, self._rules), self._reports(batch), self._as_of)

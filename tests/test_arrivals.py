@@ -3,6 +3,7 @@
 import os
 import time
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -99,7 +100,8 @@ def test_old_and_grown_files_arrive_and_removed_ones_do_not(root, watch):
     save_as(root, "north/a", size=9)
     assert watch.poll()
     (root / "loose").unlink()
-    assert not watch.poll()
+    assert watch.poll() and not watch.poll()
+    assert_same_rows(watch.history().where("batch = 3").select("file_name", "change"), [("loose", "removed")])
     expected = [(1, "a", False), (1, "loose", False), (2, "copied with its time", False), (2, "a", True)]
     assert_same_rows(watch.read().select("batch", "file_name", "replaces"), expected)
 
@@ -132,6 +134,53 @@ def test_a_stopped_poll_loses_and_repeats_nothing(root, watch, monkeypatch, step
     assert_same_rows(watch.read().select("file_name", "replaces"), [("a", False), ("b", False)])
 
 
+def test_a_file_is_not_removed_while_it_is_saved_again(spark, root, tmp_path):
+    watch = FolderWatch(spark, str(root), str(tmp_path / "ledger"), quiet_seconds=600)
+    save_as(root, "north/a")
+    assert watch.poll()
+    save_as(root, "north/a", time.time())
+    assert not watch.poll()
+    (root / "north/a").unlink()
+    assert watch.poll()
+    assert_same_rows(watch.history().select("batch", "change"), [(1, "added"), (2, "removed")])
+
+
+def test_a_file_that_comes_and_goes_around_a_stop_is_removed(root, watch, monkeypatch):
+    def stop_after_a_batch(_, batch):
+        if batch:
+            raise InterruptedError
+
+    root.mkdir()
+    assert not watch.poll()
+    save_as(root, "north/a")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FolderWatch, "_remember", stop_after_a_batch)
+        watch.poll()
+    (root / "north/a").unlink()
+    assert watch.poll()
+    for batch, name in [(1, "a"), (2, None)]:
+        replayed = watch.listing_after(watch.history().where(f"batch = {batch}"))
+        assert rows_of(replayed.select("folder", "file_name")) == [("north", name)]
+
+
+def test_the_choices_are_those_of_a_fresh_listing_after_any_changes(spark, root, tmp_path):
+    random, tracker = Random(0), SnapshotTracker(spark, str(tmp_path / "job"))
+    feeds = "GestionAsistencia", "PermisosAsignados"
+    names = [f"{folder}/{feed} {copy}.xlsx" for folder in range(30) for feed in feeds for copy in range(2)]
+    for is_followed in (True, False, True):
+        for name in random.sample(names, 80):
+            if (root / name).exists() and random.random() < 0.7:
+                (root / name).unlink()
+            else:
+                save_as(root, name, second=random.randrange(1, 4))
+        tracker.watch_folders(str(root)).poll()
+        if is_followed:
+            tracker.follow_folders(str(root))
+            followed = tracker.read().drop("folder_ready")
+            listed = latest_snapshot(list_files(spark, str(root))).where("candidates > 0")
+            assert_same_rows(followed, listed.select(*followed.columns))
+
+
 def test_a_restart_applies_the_replayed_batch_and_the_later_ones(spark, root, tmp_path):
     job = WorkbookIngest(spark, str(tmp_path / "job"))
     save_as(root, "north/a")
