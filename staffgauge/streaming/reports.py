@@ -10,7 +10,7 @@ from staffgauge.functions.numbers import FTE_TOTAL
 from staffgauge.jobs.daily import Report, publish_report
 from staffgauge.jobs.folders import Intake, check_decoded, folder_feeds
 from staffgauge.jobs.handover import Headers, draft_workbooks
-from staffgauge.operators.reduce import Fact, gather, row_count, stack
+from staffgauge.operators.reduce import Fact, gather, row_count
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import land
 from staffgauge.sinks.delivery import Delivery
@@ -72,13 +72,15 @@ class FolderReportRefresh(StreamJob):
         return self._states.read().drop("batch")
 
     def report(self) -> Report:
-        """The three tables of all folders that are published now."""
+        """The three tables of all folders that are published now. Each is one scan, however many batches wrote it."""
         current = self._states.read().where("status = 'published'").select("folder", "batch")
         if not (batches := _batches_of(current)):
             raise FeedError(f"No folder is published in {self.folder}")
 
         def table(name: str) -> DataFrame:
-            rows = stack(self._reports(n).read(name, self._as_of).withColumn("batch", F.lit(n)) for n in batches)
+            rows = self.spark.read.parquet(*(self._reports(n).path(name, self._as_of) for n in batches))
+            batch = F.regexp_extract("_metadata.file_path", r".*/reports/(\d+)/runs/", 1)
+            rows = rows.withColumn("batch", batch.cast("long"))
             return rows.join(current, ["folder", "batch"], "left_semi").select(*rows.columns[:-1])
 
         return Report(*map(table, Report._fields))

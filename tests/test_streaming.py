@@ -81,7 +81,7 @@ def test_an_empty_newest_file_wins_as_in_the_batch_job(spark, tmp_path):
     assert rows_of(job.read().select("modified_at")) == [(at(2),)]
 
 
-def test_folder_reports_are_published_redone_and_withdrawn(spark, tmp_path, monkeypatch):
+def test_folder_reports_are_published_redone_and_withdrawn(spark, tmp_path, monkeypatch, capsys):
     def stop(*_):
         raise InterruptedError("stopped")
 
@@ -102,7 +102,10 @@ def test_folder_reports_are_published_redone_and_withdrawn(spark, tmp_path, monk
     deliver(job, inbox)
     states |= {"late": ("published", at(2), *whole), "spoilt": ("failed", at(3), *nothing)}
     assert_same_rows(job.read().drop("reasons"), [(name, *state) for name, state in states.items()])
-    assert_same_rows(job.report().store_summary, [(name, *row) for name in ("calm", "late") for row in SUMMARY])
+    summary = job.report().store_summary
+    summary.explain()
+    assert sum("FileScan" in step and "store_code" in step for step in capsys.readouterr().out.splitlines()) == 1
+    assert_same_rows(summary, [(name, *row) for name in ("calm", "late") for row in SUMMARY])
     assert job.read().where("folder = 'spoilt'").first().reasons == ["roster: unreadable"]
     redone = ReportStore(spark, f"{job.folder}/reports/1").read("store_summary", TODAY)
     assert set(rows_of(redone.select("folder"))) == {("late",)}
