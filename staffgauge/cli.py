@@ -86,6 +86,12 @@ def run_drift(spark: SparkSession, args: Namespace) -> None:
     ReportStore(spark, args.output).write("export_drift", args.as_of, comparisons.export_drift(_files(spark, args)))
 
 
+def run_fallbacks(spark: SparkSession, args: Namespace) -> None:
+    """Publish the latest sound export of each feed whose newest is faulty, for every folder in the input folder."""
+    fallbacks = comparisons.export_fallbacks(_files(spark, args))
+    ReportStore(spark, args.output).write("export_fallbacks", args.as_of, fallbacks)
+
+
 def run_locate(spark: SparkSession, args: Namespace) -> None:
     """Print where each published table of a date lies, and which run folders are no longer used."""
     reports = ReportStore(spark, args.output)
@@ -173,6 +179,7 @@ def build_parser() -> ArgumentParser:
     from_files.add_argument("--chain", action="store_true", help="also merge the folders into one report")
     from_files.add_argument("--split-folders", action="store_true", help="give each folder its own output files")
     command("drift", run_drift, dated, filed)
+    command("fallbacks", run_fallbacks, dated, filed)
     command("deliver", run_deliver, dated, handed, reads_input=False)
     command("locate", run_locate, dated, reads_input=False)
     command("quarantine", run_quarantine, dated, fed)

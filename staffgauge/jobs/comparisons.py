@@ -1,4 +1,4 @@
-"""What an input folder's report would be with another budget sheet, and how its exports differ from the last."""
+"""What an input folder's report would be with another budget sheet, and how its exports compare with earlier ones."""
 
 from datetime import date
 from functools import partial
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from staffgauge.functions.dates import parse_date, parse_timestamp
 from staffgauge.functions.numbers import parse_comma_number, parse_number
 from staffgauge.functions.text import normalize_id, normalize_text
-from staffgauge.jobs.folders import FILE_KEYS, Intake, folder_feeds
+from staffgauge.jobs.folders import FILE_KEYS, Intake, check_decoded, folder_feeds
 from staffgauge.operators.columns import with_parsed
 from staffgauge.plans import staffing
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import land
 from staffgauge.sources import conform
-from staffgauge.sources.files import only_chosen, two_newest
+from staffgauge.sources.files import feed_of, latest_snapshot, only_chosen, two_newest
 from staffgauge.sources.layouts import REPORT_LAYOUTS, STORE_BUDGET, Layout
 from staffgauge.sources.workbooks import FILE_COLUMNS, grid_of, scan_workbooks
 
@@ -82,6 +82,45 @@ def export_drift(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def export_fallbacks(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """For each feed whose newest export has ``problems``, the latest earlier one that has none.
+
+    The report never takes an older export by itself, because stale figures would pass for current ones. This tells
+    a folder's owner how far back the ``fallback_file`` lies and the number of ``files_to_remove`` for it to count.
+    All three are null without a sound export. Unless a problem ``stops_report``, it only empties an optional table.
+    Earlier exports are decoded for the faulty feeds alone.
+    """
+    feed, newest = ["folder", "feed"], latest_snapshot(files).where("candidates > 0").drop("candidates")
+    faulty = land(_with_problems(files, newest, rules).where("size(problems) > 0"), "faulty-exports")
+    listed = files.select(*FILE_COLUMNS, "modified_at", feed_of().alias("feed"))
+    earlier = _with_problems(files, listed.join(faulty, feed, "left_semi").join(faulty, "file_id", "left_anti"), rules)
+    earlier = earlier.withColumn("rank", F.expr("struct(-unix_micros(modified_at) AS age, file_name, file_id)"))
+    sound = earlier.where("size(problems) = 0").groupBy(*feed).agg(F.min("rank").alias("fallback"))
+    in_the_way = F.expr("count_if(rank < fallback) + 1 AS files_to_remove")
+    return faulty.join(earlier.join(sound, feed).groupBy(*feed, "fallback").agg(in_the_way), feed, "left").selectExpr(
+        *feed,
+        "file_name",
+        "problems",
+        "stops_report",
+        "fallback.file_name AS fallback_file",
+        "(unix_micros(modified_at) + fallback.age) / 3600e6 AS hours_older",
+        "files_to_remove",
+    )
+
+
+def _with_problems(files: DataFrame, exports: DataFrame, rules: Rules) -> DataFrame:
+    """Add to some ``exports`` among the files the ``problems`` that the report would find in each."""
+    exports = land(exports, "exports")
+    decoded = land(scan_workbooks(only_chosen(files, exports)), "grid")
+    # Each file stands in a folder of its own, so that several exports of a feed are checked in one pass.
+    alone = (rows.withColumn("folder", F.col("file_id").cast("string")) for rows in (exports, decoded))
+    found = check_decoded(*alone, rules).checks.groupBy(F.expr("bigint(folder) AS file_id")).agg(
+        F.expr("sort_array(collect_list(table_name || ': ' || problem)) AS problems"),
+        F.expr("any(status = 'failed') AS stops_report"),
+    )
+    return exports.join(found, "file_id")
+
+
 def _key_changes(rows: DataFrame, table: list[str]) -> DataFrame:
     per_table = (F.when(F.col("table_name") == layout.table_name, _as_read(layout)) for layout in REPORT_LAYOUTS)
     read = F.coalesce(*per_table)

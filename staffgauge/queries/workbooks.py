@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffgauge.jobs import chain, comparisons, folders, handover
 from staffgauge.jobs.daily import Report
@@ -40,6 +41,11 @@ def export_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.export_drift(_files(spark, data_dir))
 
 
+def export_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed whose newest export is faulty, the latest sound one and how many files stand in its way."""
+    return comparisons.export_fallbacks(_files(spark, data_dir)).withColumn("problems", F.array_join("problems", "; "))
+
+
 def workbook_staffing_report(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the report of every usable input folder from its files, and return the store summaries."""
     report, _, _ = _publish(spark, data_dir, as_of)

@@ -6,7 +6,9 @@ from zipfile import ZipFile
 
 import pytest
 
+from staffgauge.cli import main
 from staffgauge.jobs import chain, comparisons, folders, handover
+from staffgauge.queries.workbooks import export_fallbacks, input_folder_validation
 from staffgauge.sinks.reports import ReportStore
 from staffgauge.sources.xlsx import read_xlsx
 from tests.small_chain import SUMMARY, TODAY
@@ -77,6 +79,35 @@ def test_drift_ignores_spelling_and_sees_lost_rows(spark):
     assert_same_rows(comparisons.export_drift(export(spark, "workbooks", rows).coalesce(1)), expected)
 
 
+def test_the_fallback_is_the_latest_export_without_a_problem(spark):
+    unnamed = {"A": {0: ["Rut", "x"], 1: ["1", "y"]}}
+    rows = files_in("f", BOOKS, hour=1) + files_in("f", {ROSTER: BOOKS[ROSTER], LEAVES: unnamed}, hour=2)
+    rows += files_in("f", {ROSTER: unnamed}, hour=3) + files_in("f", {ROSTER: b"", "stray": b""}, hour=7)
+    rows += files_in("lost", {ROSTER: b""}, hour=1) + files_in("lost", {ROSTER: unnamed}, hour=2)
+    rows += files_in("mended", {ROSTER: b""}, hour=1) + files_in("mended", {ROSTER: BOOKS[ROSTER]}, hour=2)
+    rows += files_in("tied", {f"{ROSTER} a": b"", f"{ROSTER} b": BOOKS[ROSTER], f"{ROSTER} c": BOOKS[ROSTER]})
+    expected = [
+        ("f", "roster", f"{ROSTER} 7.xlsx", ["roster: unreadable"], True, f"{ROSTER} 2.xlsx", 5, 2),
+        ("f", "leaves", f"{LEAVES} 2.xlsx", ["leaves: missing_columns"], False, f"{LEAVES} 1.xlsx", 1, 1),
+        ("lost", "roster", f"{ROSTER} 2.xlsx", ["roster: no_sheet"], True, None, None, None),
+        ("tied", "roster", f"{ROSTER} a 1.xlsx", ["roster: unreadable"], True, f"{ROSTER} b 1.xlsx", 0, 1),
+    ]
+    found = comparisons.export_fallbacks(export(spark, "workbooks", rows).coalesce(1))
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_fallbacks_are_sought_for_the_files_that_validation_rejects(spark, sample_dir):
+    rejected = input_folder_validation(spark, sample_dir).where("problem != 'no_file'").select("folder", "file_name")
+    found = export_fallbacks(spark, sample_dir).collect()
+    assert found and sorted((row.folder, row.file_name) for row in found) == sorted(set(rows_of(rejected)))
+
+
+def test_a_folder_without_exports_has_no_fallbacks(reports, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert main(f"fallbacks --as-of {TODAY} --input {tmp_path}/in --output {reports.folder}".split()) == 0
+    assert rows_of(reports.read("export_fallbacks", TODAY)) == []
+
+
 def test_the_chain_takes_each_store_from_the_newest_roster(reports):
     later = BOOKS | {ROSTER: roster_of(("1-1", "Plaza Sur"), ("9-9", "Plaza Sur"))}
     rows = files_in("old", BOOKS, 1) + files_in("new b", later, 2) + files_in("new a", later, 2)
