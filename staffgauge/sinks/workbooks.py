@@ -104,11 +104,15 @@ def _sheet_rows(books: DataFrame, sheet: Sheet, index: int) -> DataFrame:
 def _cell(value: str, kind: T.DataType) -> str:
     """SQL for a value as cell XML: numbers, flags and dates keep their kind, and the rest is text."""
     if isinstance(kind, T.NumericType):
-        cell = f"IF(abs(double({value})) < double('inf'), concat('<c><v>', {value}, '</v></c>'), NULL)"
+        cell = f"concat('<c><v>', {value}, '</v></c>')"
+        if isinstance(kind, T.FloatType | T.DoubleType):
+            cell = f"IF(abs({value}) < double('inf'), {cell}, NULL)"
     elif isinstance(kind, T.BooleanType):
         cell = f"""concat('<c t="b"><v>', int({value}), '</v></c>')"""
     else:
-        text = f"regexp_replace(nullif(string({value}), ''), '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+        text = f"string({value})"
+        protected = f"regexp_replace({text}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+        text = f"IF(contains({text}, '_x'), {protected}, nullif({text}, ''))"
         text = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
         cell = f"concat('{_TEXT_OPEN}', {text}, '{_TEXT_CLOSE}')"
     if isinstance(kind, T.DateType | T.TimestampNTZType):
@@ -152,10 +156,18 @@ def _write_package(target: BinaryIO, sheets: list[str], rows: Iterable[tuple]) -
                 sheet.write(f"<worksheet {_MAIN}><sheetData>".encode())
                 for chunk in batched(sheet_rows, 1000):
                     text = "".join(f"<row>{cells}</row>" for *_, cells in chunk)
-                    sheet.write(text.translate(_UNSAFE).encode())
+                    sheet.write(_safe(text).encode())
                 sheet.write(b"</sheetData></worksheet>")
 
 
+def _safe(text: str) -> str:
+    """One search per unsafe character. ``translate`` would look up every character of a text with a single accent."""
+    for code, escaped in _UNSAFE.items():
+        if chr(code) in text:
+            text = text.replace(chr(code), escaped)
+    return text
+
+
 def _links(kinds: dict[str, str]) -> str:
     links = "".join(
         f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{part}"/>'

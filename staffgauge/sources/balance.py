@@ -15,6 +15,8 @@ from staffgauge.operators.ranking import running_totals
 OPENING_BYTES = 2048
 # About a minute of decoding.
 TASK_BYTES = 32 << 20
+# A file is small if a task's share holds so many of it.
+SMALL_FILES = 32
 
 
 def balanced(files: DataFrame) -> DataFrame:
@@ -40,11 +42,16 @@ def task_share(total: int, cores: int) -> int:
 
 
 def _packed(listing: DataFrame, cores: int) -> DataFrame:
-    """Cut the files, largest first, into runs of one share. A file larger than that has a task to itself."""
+    """Cut the files, largest first, into runs of one share. A file larger than that has a task to itself.
+
+    Small files are not sorted by size. A byte costs more in a file that compresses well, as the longer ones do, so
+    tasks take equally long only if each gets the same mixture.
+    """
     cost = F.col("size") + OPENING_BYTES
     total = listing.agg(F.zeroifnull(F.sum(cost))).first()[0]
     share = task_share(total, cores)
-    queued = running_totals(listing, [F.desc("size"), "file_id"], _queued=cost)
+    order = [F.greatest("size", F.lit(share // SMALL_FILES)).desc(), F.xxhash64("file_id"), "file_id"]
+    queued = running_totals(listing, order, _queued=cost)
     packed = queued.repartitionById(total // share + 1, ((F.col("_queued") - cost) / share).cast("int"))
     return packed.drop("_queued", "_queued_total")
 

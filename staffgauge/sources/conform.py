@@ -72,7 +72,7 @@ def locate_tables(
     """One row per file and table of its feed: the ``sheet``, null if absent, and what ``inspect_sheets`` adds."""
     named = F.when(F.col("sheet").isin(*(layout.wanted_sheet for layout in layouts)), F.col("sheet"))
     files = (
-        list_sheets(_of_feeds(grid, layouts), [*file_keys, "feed"], rules)
+        _of_feeds(list_sheets(grid, file_keys, rules), layouts)
         .groupBy(*file_keys, "feed")
         .agg(
             F.expr("min(struct(sheet_index, sheet)).sheet AS first_sheet"),

@@ -94,6 +94,12 @@ def test_a_listing_gets_more_tasks_as_it_grows_and_a_huge_file_its_own(spark):
     assert rows_of(balance.balanced(listing.where("false"))) == []
 
 
+def test_every_task_gets_the_same_mixture_of_small_files(spark, cores):
+    listing = spark.range(1000 * cores).selectExpr("id AS file_id", f"2000 + id div {cores} * 10 AS size", "'' uri")
+    counts = sorted(per_task(balance.balanced(listing).selectExpr("1 AS files"), "files"))
+    assert len(counts) == cores and counts[-1] < 1.2 * counts[0]
+
+
 def test_a_file_that_is_removed_after_the_listing_is_unreadable(spark, tmp_path):
     for name in ("kept", "removed"):
         (tmp_path / name).write_bytes(workbook({"A": {0: ["x"]}}))

@@ -1,6 +1,9 @@
 """Reading and writing workbooks. The files, the broken ones too, are made up for the tests."""
 
+import cProfile
 import io
+import pstats
+import tracemalloc
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from zipfile import ZipFile
@@ -10,8 +13,9 @@ from pyspark.sql import functions as F
 
 from staffgauge.jobs.folders import land_workbooks
 from staffgauge.queries.workbooks import workbook_scan
+from staffgauge.sinks import workbooks as writer
 from staffgauge.sinks.workbooks import Sheet, write_workbooks
-from staffgauge.sources import workbooks
+from staffgauge.sources import workbooks, xlsx
 from staffgauge.sources.xlsx import read_xlsx
 from tests.support import assert_same_rows, export, frame, read_rows, rows_of
 from tests.xlsx_files import package, workbook
@@ -69,6 +73,34 @@ def test_skipped_rows_cells_and_sheets_keep_their_places():
     assert list(read_xlsx(strict)) == [("Data", 1, 2, [None, "1", "2"]), ("Data", 1, 3, [*[None] * 26, "3"])]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 100])
+def test_rows_and_texts_may_be_cut_anywhere_between_chunks(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(xlsx, "CHUNK_BYTES", chunk_bytes)
+    row = '<row><c t="s"><v>2</v></c><c/><c t="inlineStr"><is><t>añ</t><r><t>o</t></r></is></c><c><v>007</v></c></row>'
+    expected = [("A", 0, number, ["rich", None, "año", "7"]) for number in range(9)]
+    assert list(read_xlsx(package({"A": row * 9}, STRINGS))) == expected
+
+
+def test_a_cell_takes_few_python_steps():
+    content, profile = workbook({"A": dict.fromkeys(range(500), ["text"] * 20)}), cProfile.Profile()
+    assert len(profile.runcall(list, read_xlsx(content))) == 500
+    steps = sum(calls for (file, *_), (_, calls, *_) in pstats.Stats(profile).stats.items() if file.endswith(".py"))
+    assert steps < 2 * 500 * 20
+
+
+def test_a_long_sheet_takes_no_more_memory_than_a_short_one():
+    def peak(rows: int) -> int:
+        content = package({"A": "<row><c><v>1</v></c></row>" * rows})
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in read_xlsx(content)) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(30_000) < 1.5 * peak(3000)
+
+
 def test_dates_counted_from_1904():
     content = package({"A": '<row><c s="1"><v>1</v></c></row>'}, styles=STYLES, options='<workbookPr date1904="1"/>')
     assert list(read_xlsx(content)) == [("A", 0, 0, ["1904-01-02 00:00:00"])]
@@ -127,6 +159,28 @@ def test_written_values_come_back_unchanged(spark, tmp_path):
     assert b"<c><v>0.681818</v></c>" in ZipFile(tmp_path / files[0]).read("xl/worksheets/sheet1.xml")
 
 
+def test_numbers_that_are_not_finite_leave_their_cells_empty(spark, tmp_path):
+    values = [1.5, float("nan"), float("inf"), float("-inf")]
+    rows = frame(spark, "folder string, n int, a double, b float", [("f", n, x, x) for n, x in enumerate(values)])
+    written = write_workbooks(rows.select("folder").distinct(), [Sheet("A", rows, "n")], str(tmp_path), "out.xlsx")
+    expected = [["n", "a", "b"], ["0", "1.5", "1.5"], ["1"], ["2"], ["3"]]
+    assert_same_rows(read_back(written).select("cells"), list(zip(expected)))
+
+
+def test_text_is_escaped_without_a_lookup_per_character(monkeypatch):
+    lookups = []
+
+    class Watched(dict):
+        def __getitem__(self, code: int) -> str:
+            lookups.append(code)
+            return super().__getitem__(code)
+
+    text, content = "ñ" + "long text " * 1000 + "".join(map(chr, writer._UNSAFE)), io.BytesIO()
+    monkeypatch.setattr(writer, "_UNSAFE", Watched(writer._UNSAFE))
+    writer._write_package(content, ["A"], [("f", 0, f'<c t="inlineStr"><is><t>{text}</t></is></c>')])
+    assert list(read_xlsx(content.getvalue())) == [("A", 0, 0, [text])] and len(lookups) < 100
+
+
 def test_a_sheet_of_few_wide_rows_is_written_as_zip64(spark, tmp_path):
     rows = frame(spark, "folder string, text string", [("a", "wide " * 6000)] * 3)
     write_workbooks(rows.select("folder").distinct(), [Sheet("A", rows, "text")], str(tmp_path), "out.xlsx")
