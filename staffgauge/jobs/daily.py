@@ -16,7 +16,7 @@ from staffgauge.plans import staffing
 from staffgauge.plans.audits import dropped_rows
 from staffgauge.plans.diagnostics import DIAGNOSTICS, weight_usage
 from staffgauge.plans.feeds import Feeds
-from staffgauge.plans.leaves import is_current, overlaps, repack_leave
+from staffgauge.plans.leaves import contending_leaves, repack_leave
 from staffgauge.rules import DEFAULT_RULES, Rules
 from staffgauge.scratch import cut_lineage, land
 from staffgauge.session import in_parallel, side_by_side
@@ -35,6 +35,8 @@ DERIVED_TABLES = (
     "chain_store_summary",
     "stores_set_aside",
 )
+# Dates that share a pass over the feeds each add a column to it, so a long range is taken a month at a time.
+DATES_PER_PASS = 31
 
 
 class Report(NamedTuple):
@@ -67,9 +69,7 @@ def publish_detail(
 
     with reports.publishing(as_of):
         reports.withdraw(as_of, *DERIVED_TABLES)
-        stored, budgets = side_by_side(
-            spark, partial(reports.write, "person_detail", as_of, detail), partial(land, budgets, "stores")
-        )
+        stored = reports.write("person_detail", as_of, detail)
         diagnostics = [partial(publish_diagnostics, stored, reports, as_of, scope)] if diagnose else []
         report, *_ = side_by_side(spark, publish_totals, *diagnostics)
     log.info("Published the report for %s in %s", as_of, reports.folder)
@@ -78,7 +78,8 @@ def publish_detail(
 
 def publish_report(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
     """Publish person detail, store summary and pivot under ``as_of``, replacing only that date."""
-    return publish_detail(staffing.person_detail(feeds, as_of), feeds.stores, reports, as_of, feeds.scope)
+    stores = land(feeds.stores, "stores")
+    return publish_detail(staffing.person_detail(feeds, as_of, stores), stores, reports, as_of, feeds.scope)
 
 
 def publish_diagnostics(detail: DataFrame, reports: ReportStore, as_of: date, scope: Sequence[str] = ()) -> None:
@@ -97,35 +98,29 @@ def publish_quarantine(feeds: Feeds, reports: ReportStore, as_of: date) -> DataF
 
 def run_daily(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
     """The daily run: the report and its diagnostics."""
-    detail = staffing.person_detail(feeds, as_of)
-    return publish_detail(detail, feeds.stores, reports, as_of, feeds.scope, diagnose=True)
+    stores = land(feeds.stores, "stores")
+    detail = staffing.person_detail(feeds, as_of, stores)
+    return publish_detail(detail, stores, reports, as_of, feeds.scope, diagnose=True)
 
 
 def backfill(feeds: Feeds, reports: ReportStore, first: date, last: date, at_once: int = 4) -> list[date]:
     """Publish every date of a range that is not complete yet, and return those dates.
 
-    Running it again after a stop skips the finished dates and redoes the rest. Only the deciding leave
-    depends on the date, so the feeds are joined once and each date weighs in the leaves current on it.
+    Running it again after a stop skips the finished dates and redoes the rest.
     """
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
     pending = [day for day in days if not reports.is_complete(day)]
     if not pending:
         return []
-    # On a day when none of a person's leaves is current, the one that decides is always the same.
-    fallback = staffing.leave_fact(feeds.leaves, F.lit(False))
-    undated, stores, leaves = side_by_side(
-        reports.spark,
-        lambda: land(staffing.undated_detail(feeds, fallback), "detail"),
-        lambda: land(feeds.stores, "stores"),
-        lambda: land(feeds.leaves.where(overlaps(pending[0], pending[-1])).drop("remarks"), "leaves"),
-    )
+    stores = land(feeds.stores, "stores")
 
-    def publish_day(day: date) -> None:
-        rows = staffing.weigh_in_leaves(undated, leaves.where(is_current(day)), day, feeds.scope)
-        publish_detail(staffing.finish_detail(rows, feeds.rules), stores, reports, day, feeds.scope)
+    def publish_day(details: dict[date, DataFrame], day: date) -> None:
+        publish_detail(details[day], stores, reports, day, feeds.scope)
 
-    for group in batched(pending, at_once):
-        in_parallel(reports.spark, publish_day, group)
+    for dates in batched(pending, DATES_PER_PASS):
+        details = _person_details(feeds, stores, dates)
+        for group in batched(dates, at_once):
+            in_parallel(reports.spark, partial(publish_day, details), group)
     return pending
 
 
@@ -177,3 +172,22 @@ def published_summaries(reports: ReportStore) -> DataFrame:
     keys = ["as_of", "store_code"]
     counts = reports.read("person_detail").groupBy(*keys).agg(F.expr("count(*) AS detail_rows"))
     return reports.read("store_summary").join(counts, keys)
+
+
+def _person_details(feeds: Feeds, stores: DataFrame, days: Sequence[date]) -> dict[date, DataFrame]:
+    """The person detail of each day, as projections of one stored table.
+
+    Only the deciding leave depends on the date, so that table has a column for each day's best current leave.
+    """
+    undated = staffing.undated_detail(feeds, stores=stores).withColumn("leave", F.lit(None))
+    leaves = contending_leaves(feeds.leaves, min(days), max(days), feeds.scope)
+    columns = {day: free_name(f"_leave_{day:%Y%m%d}", undated) for day in days}
+    current = [staffing.current_leave_fact(leaves, day, name) for day, name in columns.items()]
+    # On a day when none of a person's leaves is current, the one that decides is always the same.
+    stored = land(staffing.weigh_in_leaves(undated, leaves, None, feeds.scope, current), "detail")
+
+    def detail_on(day: date) -> DataFrame:
+        rows = stored.withColumn("leave", F.coalesce(columns[day], "leave")).drop(*columns.values())
+        return staffing.finish_detail(rows, feeds.rules)
+
+    return {day: detail_on(day) for day in days}

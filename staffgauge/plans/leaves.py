@@ -4,6 +4,7 @@ A leave travels as a struct that sorts by priority, so the deciding one is simpl
 aggregate, in streaming state, or against a choice that was stored earlier.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -81,6 +82,25 @@ def priority_leave(leaves: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES)
     )
 
 
+def contending_leaves(leaves: DataFrame, first: date, last: date, scope: Sequence[str] = ()) -> DataFrame:
+    """The leaves that can decide a day from ``first`` to ``last``, with the columns that rank them.
+
+    Of a person's leaves that cover the same of these days, or none of them, only the best stays.
+    """
+    bounds = f"greatest(start_date, DATE '{first}')", f"least(end_date, DATE '{last}')"
+    covered = [F.when(overlaps(first, last), F.expr(bound)) for bound in bounds]
+    best = leaves.groupBy(*scope, "person_id", *covered).agg(F.max(ranked_leave(F.lit(False))).alias("leave"))
+    return best.selectExpr(
+        *scope,
+        "person_id",
+        "~leave.inverted_row AS src_row",
+        "leave.raw_type",
+        "leave.start_date",
+        "date_add(leave.start_date, leave.leave_days - 1) AS end_date",
+        "leave.leave_days",
+    )
+
+
 def absence_stretches(leaves: DataFrame, first: date, last: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each person's ``absences`` from ``first`` to ``last``: ``away_on``, ``back_on`` and the deciding leave's flags.
 

@@ -96,6 +96,11 @@ def leave_fact(leaves: DataFrame, current: Column, name: str = "leave") -> Fact:
     return Fact(name, leaves, ranked_leave(current), F.max)
 
 
+def current_leave_fact(leaves: DataFrame, as_of: date, name: str) -> Fact:
+    """``leave_fact`` for the people who have a current leave on ``as_of``, and null for all others."""
+    return Fact(name, leaves, F.when(is_current(as_of), ranked_leave(F.lit(True))), F.max)
+
+
 def actual_fte(on_long_leave: Column) -> Column:
     """An override, zero included, beats everything. Otherwise a long medical leave zeroes the weight."""
     return F.coalesce("override_fte", F.when(on_long_leave, 0), "nominal_fte")
@@ -126,10 +131,11 @@ def posts(feeds: Feeds) -> DataFrame:
     )
 
 
-def undated_detail(feeds: Feeds, *facts: Fact) -> DataFrame:
+def undated_detail(feeds: Feeds, *facts: Fact, stores: DataFrame | None = None) -> DataFrame:
     """The rows of the person detail with everything that does not depend on the evaluation date.
 
     The roster's further columns can be long free text. They are joined on last, so they cross a single shuffle.
+    ``stores`` is a stored copy of the run's stores, where the caller has one.
     """
     events = {"hired_at": feeds.hires, "terminated_at": feeds.terminations}
     facts = (override_fact(feeds), *facts)
@@ -141,15 +147,20 @@ def undated_detail(feeds: Feeds, *facts: Fact) -> DataFrame:
         detail = roster_weights(feeds, *lanes, *facts)
         for time, rows in events.items():
             detail = fan_out(detail, rows, [*feeds.scope, "person_id"], f"_{time}_lanes", time)
-    stores = matchable_stores(feeds).select(*feeds.scope, "store_key", "store_code", "authorized_fte")
+    stores = matchable_stores(feeds, stores).select(*feeds.scope, "store_key", "store_code", "authorized_fte")
     detail = lookup(detail, stores, "store_key", feeds.scope).drop("group_fte", "weight_source")
     return _with_further_columns(detail, feeds)
 
 
-def weigh_in_leaves(rows: DataFrame, leaves: DataFrame, as_of: date, scope: Sequence[str] = ()) -> DataFrame:
-    """Let further leaves compete with the ranked ``leave`` that each row already has."""
-    rival = free_name("_rival", rows)
-    rivals = gather([*scope, "person_id"], [leave_fact(leaves, is_current(as_of), rival)])
+def weigh_in_leaves(
+    rows: DataFrame, leaves: DataFrame, as_of: date | None, scope: Sequence[str] = (), facts: Sequence[Fact] = ()
+) -> DataFrame:
+    """Let further leaves compete with the ranked ``leave`` that each row already has.
+
+    Without a date, none of them is current. Other ``facts`` about each row's person are added in the same join.
+    """
+    rival, current = free_name("_rival", rows), is_current(as_of) if as_of else F.lit(False)
+    rivals = gather([*scope, "person_id"], [leave_fact(leaves, current, rival), *facts])
     return lookup(rows, rivals, "person_id", scope).withColumn("leave", F.greatest("leave", rival)).drop(rival)
 
 
@@ -160,12 +171,13 @@ def finish_detail(rows: DataFrame, rules: Rules) -> DataFrame:
     return detail.selectExpr("src_row", *carried, *DETAIL_COLUMNS)
 
 
-def person_detail(feeds: Feeds, as_of: date) -> DataFrame:
+def person_detail(feeds: Feeds, as_of: date, stores: DataFrame | None = None) -> DataFrame:
     """Every roster row with its stores, hire and termination dates, weight, leave and resulting FTE.
 
     Rows without a store stay, and so do people who have been terminated but are still on the roster.
     """
-    return finish_detail(undated_detail(feeds, leave_fact(feeds.leaves, is_current(as_of))), feeds.rules)
+    leave = leave_fact(feeds.leaves, is_current(as_of))
+    return finish_detail(undated_detail(feeds, leave, stores=stores), feeds.rules)
 
 
 def matchable_stores(feeds: Feeds, stores: DataFrame | None = None) -> DataFrame:

@@ -44,6 +44,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The physical plan of every table that the test writes through Spark."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def write(rows, writer_of=frame_type.write.fget):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

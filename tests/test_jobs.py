@@ -123,6 +123,46 @@ def test_a_backfill_finishes_after_a_stop(spark, odd, reports):
         assert_same_rows(reports.read("person_detail", day), staffing.person_detail(odd, day))
 
 
+def test_a_backfill_reads_the_leaves_once_and_joins_nothing_per_date(chain, reports, written_plans):
+    daily.backfill(chain, reports, YESTERDAY, TOMORROW)
+    assert sum(plan.count("raw_leaves.parquet") for plan in written_plans) == 1
+    assert sum("raw_store_budget.parquet" in plan for plan in written_plans) == 1
+    details = [plan for plan in written_plans if "staffgauge-detail" in plan]
+    assert len(details) == 3 and not any("Exchange" in plan for plan in details)
+
+
+def test_a_backfill_in_several_passes_gives_the_daily_detail_for_odd_rows(spark, chain, reports, monkeypatch):
+    # Made up for the test: repeated, tied, open-ended, reversed and incomplete leaves, and rows without an ID.
+    leaves = [
+        *[(1, "11", "Licencia", "1/1/2026", "4/2/2026")] * 2,
+        (2, "11", "Vacaciones", "1/1/2026", "4/2/2026"),
+        (3, "11", None, "6/2/2026", None),
+        (4, "11", "Permiso", "1/1/2025", "31/12/2025"),
+        (5, "2K", "Licencia", "6/2/2026", "4/2/2026"),
+        (6, "33", "Licencia", "1/1/2026", None),
+        (7, "33", "Licencia", "20/1/2026", "6/2/2026"),
+        (None, "55", "Licencia", "1/2/2026", "28/2/2026"),
+        (8, None, "Licencia", "1/2/2026", "28/2/2026"),
+        (9, "77", "Licencia", None, "28/2/2026"),
+    ]
+    roster = chain.raw["roster"].union(export(spark, "raw_roster", [(9, None, "Plaza Sur"), (10, "11"), (11,)]))
+    raw = chain.raw | {
+        "leaves": export(spark, "raw_leaves", leaves),
+        "roster": roster.withColumns({"leave": F.lit("mine"), f"_leave_{TOMORROW:%Y%m%d}": F.lit("mine too")}),
+    }
+    raw = {table: rows.selectExpr("*", "explode(array('north', 'south')) AS folder") for table, rows in raw.items()}
+    feeds = Feeds(raw | {"leaves": raw["leaves"].where("folder = 'north' OR src_row > 1")}, scope=["folder"])
+    monkeypatch.setattr(daily, "DATES_PER_PASS", 2)
+    daily.publish_report(feeds, reports, TODAY)
+
+    days = [YESTERDAY, TOMORROW, TOMORROW + timedelta(1)]
+    assert daily.backfill(feeds, reports, days[0], days[-1]) == days
+    for day in days:
+        found, expected = reports.read("person_detail", day), staffing.person_detail(feeds, day)
+        assert sorted(found.dtypes) == sorted(expected.dtypes)
+        assert_same_rows(found.select(*expected.columns), expected)
+
+
 def test_a_restated_date_equals_a_fresh_run(odd, reports):
     late = F.expr("src_row % 3 != 0")
     daily.publish_report(odd.replace(leaves=odd.raw["leaves"].where(~late)), reports, TODAY)
