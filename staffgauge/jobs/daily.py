@@ -79,7 +79,8 @@ def publish_detail(
 def publish_report(feeds: Feeds, reports: ReportStore, as_of: date) -> Report:
     """Publish person detail, store summary and pivot under ``as_of``, replacing only that date."""
     stores = land(feeds.stores, "stores")
-    return publish_detail(staffing.person_detail(feeds, as_of, stores), stores, reports, as_of, feeds.scope)
+    detail = staffing.person_detail(feeds, as_of, stores, eager=True)
+    return publish_detail(detail, stores, reports, as_of, feeds.scope)
 
 
 def publish_diagnostics(detail: DataFrame, reports: ReportStore, as_of: date, scope: Sequence[str] = ()) -> None:

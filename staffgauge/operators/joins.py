@@ -32,9 +32,16 @@ def join_splittable(rows: DataFrame, table: DataFrame, key: str, how: str = "inn
     return _join_on_derived(rows, table, key, F.bitwise_not(key), (), how)
 
 
-def lanes_used(name: str, matches: DataFrame) -> Fact:
-    """The lanes in which a key has rows of ``matches``, as ``fan_out`` needs them. There are at most LANES."""
-    return Fact(name, matches, _lane(), F.collect_set)
+def lanes_used(name: str, matches: DataFrame, min_rows: int = 0) -> Fact:
+    """The lanes in which a key has rows of ``matches``, as ``fan_out`` needs them. There are at most LANES.
+
+    A key with fewer than ``min_rows`` rows gets null.
+    """
+
+    def combine(lane: str) -> Column:
+        return F.when(F.count(lane) >= min_rows, F.collect_set(lane)) if min_rows else F.collect_set(lane)
+
+    return Fact(name, matches, _lane(), combine)
 
 
 def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str], lanes: str, value: str) -> DataFrame:

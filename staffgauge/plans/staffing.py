@@ -5,7 +5,7 @@ only total the detail never build it: they keep one row per roster row and count
 Either way, all that is known about a person is gathered in one aggregate and joined to the roster once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from staffgauge.operators.reduce import Fact, gather, keep_last, row_count
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_current, is_long_medical, ranked_leave, unpack_leave
 from staffgauge.rules import Rules
+from staffgauge.scratch import land
 
 ROSTER_COLUMNS = ("src_row", "person_id", "store_label", "store_key", "job_title")
 # What the person detail adds after the roster's own columns. leave_row and leave_start identify the
@@ -131,17 +132,20 @@ def posts(feeds: Feeds) -> DataFrame:
     )
 
 
-def undated_detail(feeds: Feeds, *facts: Fact, stores: DataFrame | None = None) -> DataFrame:
+def undated_detail(feeds: Feeds, *facts: Fact, stores: DataFrame | None = None, eager: bool = False) -> DataFrame:
     """The rows of the person detail with everything that does not depend on the evaluation date.
 
     The roster's further columns can be long free text. They are joined on last, so they cross a single shuffle.
-    ``stores`` is a stored copy of the run's stores, where the caller has one.
+    ``stores`` is a stored copy of the run's stores, where the caller has one. ``eager`` suits a caller that needs the
+    whole detail: it stores the weighted roster at once, which spares most rows two shuffles.
     """
     events = {"hired_at": feeds.hires, "terminated_at": feeds.terminations}
     facts = (override_fact(feeds), *facts)
     if feeds.rules.collapse_duplicates:
         latest = [Fact(time, rows, F.col(time), F.max) for time, rows in events.items()]
         detail = roster_weights(feeds, *latest, *facts)
+    elif eager:
+        detail = _fan_out_repeats(feeds, events, facts)
     else:
         lanes = [lanes_used(f"_{time}_lanes", rows) for time, rows in events.items()]
         detail = roster_weights(feeds, *lanes, *facts)
@@ -171,13 +175,13 @@ def finish_detail(rows: DataFrame, rules: Rules) -> DataFrame:
     return detail.selectExpr("src_row", *carried, *DETAIL_COLUMNS)
 
 
-def person_detail(feeds: Feeds, as_of: date, stores: DataFrame | None = None) -> DataFrame:
+def person_detail(feeds: Feeds, as_of: date, stores: DataFrame | None = None, eager: bool = False) -> DataFrame:
     """Every roster row with its stores, hire and termination dates, weight, leave and resulting FTE.
 
     Rows without a store stay, and so do people who have been terminated but are still on the roster.
     """
     leave = leave_fact(feeds.leaves, is_current(as_of))
-    return finish_detail(undated_detail(feeds, leave, stores=stores), feeds.rules)
+    return finish_detail(undated_detail(feeds, leave, stores=stores, eager=eager), feeds.rules)
 
 
 def matchable_stores(feeds: Feeds, stores: DataFrame | None = None) -> DataFrame:
@@ -239,6 +243,24 @@ def _roster(feeds: Feeds) -> DataFrame:
     return roster
 
 
+def _fan_out_repeats(feeds: Feeds, events: Mapping[str, DataFrame], facts: Sequence[Fact]) -> DataFrame:
+    """``roster_weights`` with a row for every combination of the times in the person's ``events``.
+
+    A lone event comes along with the person's other facts, so only people with several go through the joins.
+    """
+    lanes = {time: f"_{time}_lanes" for time in events}
+    several = [lanes_used(lanes[time], rows, min_rows=2) for time, rows in events.items()]
+    latest = [Fact(time, rows, F.col(time), F.max) for time, rows in events.items()]
+    staff = land(roster_weights(feeds, *several, *latest, *facts), "staff")
+    is_whole = F.isnull(F.coalesce(*lanes.values()))
+    repeated = staff.where(~is_whole)
+    for time, rows in events.items():
+        repeated = repeated.withColumn("_lone", F.when(F.isnull(lanes[time]), F.col(time))).drop(time)
+        repeated = fan_out(repeated, rows, [*feeds.scope, "person_id"], lanes[time], time)
+        repeated = repeated.withColumn(time, F.coalesce(time, "_lone")).drop("_lone")
+    return staff.where(is_whole).drop(*lanes.values()).unionByName(repeated)
+
+
 def _with_further_columns(detail: DataFrame, feeds: Feeds) -> DataFrame:
     """Put back the roster's other columns. One with a name that the report needs gets the prefix ``roster_``."""
     row, roster = [*feeds.roster_scope, "src_row"], feeds.roster

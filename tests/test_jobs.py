@@ -65,6 +65,41 @@ def test_a_rerun_replaces_its_own_date_only_even_with_nothing(chain, reports):
     assert_same_rows(daily.published_totals(reports), expected)
 
 
+def test_publishing_joins_events_only_to_people_with_several(chain, reports, monkeypatch):
+    def fan_out(rows, *args, fan_out=staffing.fan_out):
+        joined.append(set(rows_of(rows.select("person_id"))))
+        return fan_out(rows, *args)
+
+    joined = []
+    monkeypatch.setattr(staffing, "fan_out", fan_out)
+    assert daily.publish_report(chain, reports, TODAY).person_detail.count() == 9
+    assert joined == [{("77",)}] * 2
+
+
+def test_the_published_detail_has_every_combination_of_odd_events(spark, chain, reports):
+    # Made up for the test: people with none, one or several events, repeated rows, unreadable times and missing IDs.
+    added = {
+        "roster": [(9, None, "Plaza Sur"), (10, "77"), (10, "77"), (11,), (None, "11")],
+        "hires": [
+            *[(3, "11", "2020-01-01")] * 2,
+            (4, "2K", "2021-01-01"),
+            (5, "33", "2022-01-01"),
+            (6, "33", "sin fecha"),
+            (7, "44"),
+            (None, "55", "2019-01-01"),
+            (8, None, "2018-01-01"),
+            (9, "", "2017-01-01"),
+        ],
+        "terminations": [(2, "2K", "2024-01-01"), (3, "2K"), (4, "77", "2024-02-01"), (5, "77", "2025-12-01"), (6,)],
+    }
+    raw = chain.raw | {name: chain.raw[name].union(export(spark, f"raw_{name}", rows)) for name, rows in added.items()}
+    raw = {table: rows.selectExpr("*", "explode(array('north', 'south')) AS folder") for table, rows in raw.items()}
+    feeds = Feeds(raw | {"hires": raw["hires"].where("folder = 'north' OR src_row > 1")}, scope=["folder"])
+    found, expected = daily.publish_report(feeds, reports, TODAY).person_detail, staffing.person_detail(feeds, TODAY)
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("stop_at", ["person_detail", "store_summary", "store_pivot", "marker"])
 def test_a_stopped_rerun_leaves_the_date_as_it_was(chain, reports, monkeypatch, stop_at):
     def write(table, as_of, rows, write=reports.write):
