stream_leave_intake: aggregate each batch once

Symptom: Every batch after the first grouped its records by leave twice, and shuffled and sorted both results again to meet the stored leaves.
Evidence: On 0.04 GB, four stages a batch each shuffled about 620,000 rows of the same leaves. The aggregate was not kept, and its key held one column more than the joins' key.
Fix: One aggregate on the leave's key gives both the first day of each leave and the records per day. It is cached in key order in place of the records, so both joins use it without another shuffle or sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 757 -> 647 s, shuffle 2.72 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 4.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2977 -> 1799 s, shuffle 16.14 -> 9.71 GB, spill 7.00 -> 2.77 GB, read 25.34 -> 26.13 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 1711 -> 1040 MB; with hot keys, at 1 GB of input CPU 708 -> 346 s, shuffle 2.35 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 3.88 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -11,7 +11,7 @@ from staffgauge.functions.dates import utc_day
 from staffgauge.functions.numbers import FTE, FTE_TOTAL
 from staffgauge.operators.reduce import stack
 from staffgauge.plans import staffing
-from staffgauge.plans.cleaning import screen_leaves
+from staffgauge.plans.cleaning import leave_kinds, screen_leaves
 from staffgauge.plans.feeds import Feeds
 from staffgauge.plans.leaves import is_current, is_long_medical, ranked_leave, unpack_leave
 from staffgauge.rules import DEFAULT_RULES, Rules
@@ -131,20 +131,33 @@ class LeaveIntakeMonitor(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         leaves = screen_leaves(arrivals.where("recorded_at IS NOT NULL"), self._rules).valid()
         records = leaves.withColumns(
-            {
-                "end_day": F.expr("coalesce(string(end_date), '')"),
-                "recorded_on": utc_day("recorded_at"),
-                "kind": F.expr("IF(is_medical, 'medical', IF(is_vacation, 'vacation', 'other'))"),
-            }
+            {"end_day": F.expr("coalesce(string(end_date), '')"), "recorded_on": utc_day("recorded_at")}
         )
-        return records.select(*self.LEAVE, *self.DAY).writeStream.foreachBatch(self._apply)
+        return records.select(*self.LEAVE, "recorded_on").writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
+    def _tally(self, records: DataFrame) -> DataFrame:
+        """The ``first_day`` of each leave and, in rows without a person, the ``records`` of each type and day.
+
+        Both come from one aggregate on the leave's key alone, so joins on that key need no further shuffle or sort.
+        """
+        groups = "stack(2, person_id, start_date, end_day, NULL, recorded_on, NULL) AS (person_id, start_date, end_day)"
+        kinds = leave_kinds("leave_type", self._rules)
+        kind = F.when(kinds["is_medical"], "medical").when(kinds["is_vacation"], "vacation").otherwise("other")
+        return (
+            records.selectExpr("leave_type", "recorded_on", groups)
+            .groupBy(*self.LEAVE)
+            .agg(F.expr("min(recorded_on) AS first_day"), F.expr("count(*) AS records"))
+            .withColumn("kind", kind)
+            .sortWithinPartitions(*self.LEAVE)
+        )
+
     def _apply(self, records: DataFrame, batch: int) -> None:
-        records.persist()
-        seen = records.groupBy(*self.LEAVE, "kind").agg(F.min("recorded_on").alias("first_day"))
+        tally = self._tally(records).persist()
+        entered = tally.where("person_id IS NULL").selectExpr("first_day AS recorded_on", "kind", "records")
+        seen = tally.where("person_id IS NOT NULL").drop("records")
         known = self._leaves.read(before=batch, only=seen).withColumnRenamed("first_day", "counted_on")
         moved = seen.join(known, self.LEAVE, "left").where("(first_day < counted_on) IS NOT FALSE").persist()
         try:
@@ -154,11 +167,11 @@ class LeaveIntakeMonitor(StreamJob):
             steps = entries.where("recorded_on IS NOT NULL").selectExpr(
                 *self.DAY, "step AS new_leaves", "IF(start_date < recorded_on, step, 0) AS backdated_leaves"
             )
-            changes = stack([records.selectExpr(*self.DAY, "1 AS records"), steps]).withColumn("touched", F.lit(True))
+            changes = stack([entered, steps]).withColumn("touched", F.lit(True))
             totals = stack([changes, self._days.read(before=batch)]).groupBy(*self.DAY)
             sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.COUNTS]
             self._leaves.upsert(moved, batch)
             self._days.upsert(totals.agg(*sums, F.expr("any(touched) AS touched")).where("touched"), batch)
         finally:
             moved.unpersist()
-            records.unpersist()
+            tally.unpersist()

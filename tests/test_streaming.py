@@ -1,7 +1,9 @@
 """Streams end where the batch jobs do, whatever the batches, their order, and stops in between."""
 
 import os
+import re
 from collections import Counter
+from datetime import UTC, date, datetime
 from pathlib import Path
 from random import Random
 
@@ -184,3 +186,37 @@ def test_late_records_correct_earlier_days(spark, odd, odd_dir, tmp_path):
             backdated[day, kind] += leave["start_date"] < day
     result = run_with_a_crash(LeaveIntakeMonitor(spark, str(tmp_path)), tmp_path / "in", rows)
     assert_same_rows(result, [(*key, count, new[key], backdated[key]) for key, count in records.items()])
+
+
+def entered(day: int | None, *leave: str | None) -> tuple:
+    """A leave record with its person, type, start and end, entered on a day of February 2026."""
+    return (1, *leave, None, day and datetime(2026, 2, day, tzinfo=UTC))
+
+
+def test_the_intake_shuffles_a_batch_and_its_history_by_leave_once_each(spark, tmp_path, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    batches = [[entered(day, "11", "Licencia", "1/2/2026", None)] for day in (3, 2)]
+    deliver(LeaveIntakeMonitor(spark, str(tmp_path)), tmp_path / "in", *batches)
+    assert len(set(re.findall(r"hashpartitioning\(person_id.*?\)", written_plans[-1]))) == 2
+
+
+def test_the_intake_counts_odd_records(spark, tmp_path, caplog):
+    # Made up for the test: repeated and incomplete records that share one row number, and a file without end dates.
+    job, inbox = LeaveIntakeMonitor(spark, str(tmp_path)), tmp_path / "in"
+    open_ended, untyped = ("11", "Licencia", "2/2/2026", None), ("22", None, "1/2/2026", "9/2/2026")
+    inbox.mkdir()
+    cut = arrow_table(declared_schema("raw_leaves"), [entered(1, *open_ended)]).drop_columns("end_date")
+    pq.write_table(cut, inbox / "cut.parquet")
+    others = [entered(3, *untyped), entered(3, "22", "Otro", "3/2/2026", "")]
+    deliver(job, inbox, [entered(4, *open_ended)] * 2 + others)
+    unusable = [entered(None, *untyped), entered(2, None, *open_ended[1:]), entered(2, "33", "Licencia", None, None)]
+    deliver(job, inbox, [], [*unusable, entered(2, *open_ended), entered(3, *open_ended), entered(5, *untyped)])
+    expected = [
+        (2, "medical", 1, 1, 0),
+        (3, "medical", 1, 0, 0),
+        (3, "other", 2, 2, 1),
+        (4, "medical", 2, 0, 0),
+        (5, "other", 1, 0, 0),
+    ]
+    assert_same_rows(job.read(), [(date(2026, 2, day), *counts) for day, *counts in expected])
+    assert "lacks end_date in cut.parquet" in caplog.text
